@@ -1,0 +1,38 @@
+-- The control totals straight from the submissions, without any surrogate key.
+WITH submissions AS (
+    SELECT *, make_timestamp(epoch_us(submitted_at))::DATE AS day,
+           split_part(questionnaire_id || ':f8:' || f8.kode, ':', 3) AS status,
+           split_part(questionnaire_id || ':f14:' || f14.kode, ':', 3) AS fit,
+           list_value(*COLUMNS('^r\d+$')) AS scores, list_value(*COLUMNS('^f16\d\d$')) AS ticks
+    FROM raw_responses WHERE id_alumni IS NOT NULL
+), dates AS (
+    SELECT tanggal_refresh FROM dim_waktu WHERE tanggal_refresh IS NOT NULL
+    UNION ALL
+    SELECT last_load + (7 * ((last_day - last_load) // 7 + 1))::INT
+    FROM (SELECT max(tanggal_refresh) AS last_load, (SELECT max(day) FROM submissions) AS last_day FROM dim_waktu)
+    WHERE last_day >= last_load
+), shown AS (
+    SELECT *, [x FOR x IN scores IF x BETWEEN 1 AND 5] AS valid_scores,
+           EXISTS (
+               FROM dim_prodi p WHERE p.id_prodi = s.id_prodi AND valid_from <= day AND coalesce(valid_to > day, true)
+           ) AS has_programme,
+           (SELECT arg_max(nilai_ump, ump_sk) FROM dim_ump
+            WHERE tahun = tahun_lulus AND nama_provinsi = s.perusahaan.nama_provinsi AND nilai_ump IS NOT NULL) AS wage
+    FROM (SELECT row_number() OVER (ORDER BY tanggal_refresh) AS id_waktu, tanggal_refresh FROM dates)
+    LEFT JOIN submissions s ON day < tanggal_refresh
+    QUALIFY row_number() OVER (PARTITION BY id_waktu, id_alumni ORDER BY submitted_at DESC, id_respons DESC) = 1
+)
+SELECT id_waktu, strftime(tanggal_refresh, '%G-W%V') AS minggu_snapshot, tanggal_refresh,
+       count(id_alumni) AS responses,
+       count(*) FILTER (status IN ('1', '3', '4', '6', '7')) AS absorbed,
+       count(*) FILTER (status IN ('1', '6') AND fit IN ('1', '2')) AS field_match,
+       sum(take_home_pay)::DOUBLE / count(take_home_pay) AS pay_avg,
+       count(*) FILTER (take_home_pay >= wage::DECIMAL(30, 2) * 1.2) AS wage_above,
+       count(*) FILTER (has_programme) AS with_programme,
+       count(perusahaan.id_perusahaan) AS with_employer,
+       count(wirausaha.id_wirausaha) AS with_business,
+       coalesce(sum(len(valid_scores)), 0)::BIGINT AS rating_count,
+       sum(list_sum(valid_scores)) / sum(len(valid_scores)) AS rating_avg,
+       coalesce(sum(len([x FOR x IN ticks IF x = 1])), 0)::BIGINT AS choice_count
+FROM shown
+GROUP BY ALL
