@@ -1,26 +1,17 @@
 """Every job that has a SQL statement beside it returns what that statement does."""
 
 from functools import partial
-from importlib import import_module
-from inspect import getmembers, isfunction
-from pkgutil import walk_packages
 
 import pytest
 
-import gradmart
+from gradmart.cli import all_jobs
 from gradmart.model.tables import CALENDAR
 from gradmart.operators.parallel import run_together
 from gradmart.sql_files import sql_for
 from tests.comparing import assert_same, run_sql
 from tests.warehouses import calendar
 
-MODULES = [import_module(found.name) for found in walk_packages(gradmart.__path__, "gradmart.")]
-JOBS = [
-    job
-    for module in MODULES
-    for _, job in getmembers(module, isfunction)
-    if job.__module__ == module.__name__ and sql_for(job)
-]
+JOBS = [job for job in all_jobs().values() if sql_for(job)]
 every_job = pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 
 
