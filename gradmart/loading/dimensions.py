@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from gradmart.functions.dates import utc_date
 from gradmart.functions.logic import all_set
+from gradmart.loading.keys_in_use import highest_keys
 from gradmart.loading.submissions import FILLING_ORDER, QUESTIONS, STUDY_KEY, chosen_option, last_submitted
-from gradmart.loading.working_copy import highest_keys, rewrite, working_copy
+from gradmart.loading.working_copy import rewrite, working_copy
 from gradmart.model.tables import (
     BUSINESSES,
     EMPLOYERS,
@@ -29,7 +30,7 @@ from gradmart.operators.ordering import assign_keys
 from gradmart.operators.rows import fan_out, first_per_key, union_all
 from gradmart.operators.upserts import overwrite_matching, unseen
 from gradmart.operators.versions import add_versions
-from gradmart.sources.warehouse import Source, Warehouse, open_warehouse
+from gradmart.sources.warehouse import Source, open_warehouse
 
 # The struct in which a submission reports each versioned dimension.
 REPORTED_IN = {EMPLOYERS: "perusahaan", BUSINESSES: "wirausaha"}
@@ -108,11 +109,9 @@ def load_new_options(spark: SparkSession, source: Source, target: str | None = N
     """Append the status and fit options that submissions bring for the first time, and return those."""
     warehouse = open_warehouse(spark, source)
     with working_copy(warehouse, target, [QUESTIONNAIRE]) as draft:
-        stored = Warehouse.from_edition(draft)
-        keys_above = highest_keys(stored, [QUESTIONNAIRE])[QUESTIONNAIRE]
-        options = new_options(stored[QUESTIONNAIRE], warehouse[SUBMISSIONS], keys_above)
-        questionnaire = rewrite(draft, QUESTIONNAIRE, union_all([stored[QUESTIONNAIRE], options]))
-    appended = questionnaire.where(F.col(QUESTIONNAIRE.key) > keys_above)
+        keys_above = highest_keys(draft, [QUESTIONNAIRE])[QUESTIONNAIRE]
+        options = new_options(draft.read(QUESTIONNAIRE.name), warehouse[SUBMISSIONS], keys_above)
+        appended = draft.put(QUESTIONNAIRE.name, f"keys-above-{keys_above}", options)
     return appended.select(QUESTIONNAIRE.key, "jenis", "kode_field", "label")
 
 
@@ -125,6 +124,5 @@ def _load_keyed(
 ) -> DataFrame:
     warehouse = open_warehouse(spark, source)
     with working_copy(warehouse, target, [table]) as draft:
-        stored = Warehouse.from_edition(draft)
-        keys_above = highest_keys(stored, [table])[table]
-        return rewrite(draft, table, next_state(stored[table], warehouse[SUBMISSIONS], keys_above))
+        keys_above = highest_keys(draft, [table])[table]
+        return rewrite(draft, table, next_state(draft.read(table.name), warehouse[SUBMISSIONS], keys_above))

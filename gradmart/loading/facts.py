@@ -28,27 +28,26 @@ from gradmart.sources.warehouse import Source, Warehouse, open_warehouse
 # The `jenis` of the questionnaire rows that are questions rather than answer options.
 INDICATOR_KIND = "indikator"
 
-_BY_SUBMISSION = [SUBMISSIONS.key]
-
 
 def with_versions(warehouse: Warehouse, answers: DataFrame) -> DataFrame:
     """Add the programme, employer and business versions that were valid on the day of filling in."""
-    found = {table: version_at(answers, warehouse[table], table, "submitted_on") for table in VERSIONED}
-    for table, versions in found.items():
-        answers = lookup(answers, versions, [table.business_key, "submitted_on"], _BY_SUBMISSION)
-    return answers
+    versioned = answers
+    for table in VERSIONED:
+        versions = version_at(answers, warehouse[table], table, "submitted_on")
+        versioned = lookup(versioned, versions, [table.business_key, "submitted_on"], probe=answers)
+    return versioned
 
 
 def with_outcome_keys(warehouse: Warehouse, answers: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Add every foreign key of an outcome but the snapshot, and the wage flag."""
     answers = with_versions(warehouse, answers)
     studies = warehouse[STUDIES].groupBy(*STUDY_KEY).agg(F.max(STUDIES.key).alias(STUDIES.key))
-    answers = lookup(answers, studies, STUDY_KEY, _BY_SUBMISSION)
+    answers = lookup(answers, studies, STUDY_KEY)
     items = warehouse[QUESTIONNAIRE].groupBy("kode_field").agg(F.max(QUESTIONNAIRE.key))
     for option in QUESTIONS:
         business_key = f"{option.role}_key"
-        answers = lookup(answers, items.toDF(business_key, option.foreign_key), [business_key], _BY_SUBMISSION)
-    return with_wage_flag(answers, warehouse[WAGES], _BY_SUBMISSION, policy)
+        answers = lookup(answers, items.toDF(business_key, option.foreign_key), [business_key])
+    return with_wage_flag(answers, warehouse[WAGES], policy)
 
 
 def to_ratings(answers: DataFrame, questionnaire: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -10,13 +10,14 @@ from gradmart.functions.logic import all_set
 from gradmart.loading.facts import UNPIVOTS, with_outcome_keys
 from gradmart.loading.rekeying import renumber
 from gradmart.loading.submissions import answers_of, last_submitted, without_copies
-from gradmart.loading.weekly import LOAD_INTERVAL, QUARANTINE, SUBMITTED_DIMENSIONS, dimension_after
-from gradmart.loading.working_copy import highest_keys, rewrite
+from gradmart.loading.weekly import LOAD_INTERVAL, SUBMITTED_DIMENSIONS, dimension_after
+from gradmart.loading.working_copy import rewrite
 from gradmart.model.policy import STANDARD_POLICY, Policy
 from gradmart.model.tables import (
     CALENDAR,
     FACTS,
     PROGRAMMES,
+    QUARANTINE,
     QUESTIONNAIRE,
     SCORE_FIELDS,
     SUBMISSIONS,
@@ -108,13 +109,13 @@ def _answer_spans(answers: DataFrame, load_dates: list[date]) -> DataFrame:
 
 
 def _rebuild_dimension(draft: Draft, table: Table, source: Warehouse, submissions: DataFrame) -> None:
-    rows, keys_above = inline_rows(draft.spark, [], table.schema), 0
+    """Master data is renumbered from 1, anything else starts empty; then the submissions add what they report."""
     if table in MASTER_DATA:
         rows = renumber(source[table], table, MASTER_DATA[table]).drop("old_sk")
-    if table in MASTER_DATA and table in SUBMITTED_DIMENSIONS:
-        keys_above = highest_keys(source.with_tables({table: rows}), [table])[table]
+    else:
+        rows = inline_rows(draft.spark, [], table.schema)
     if table in SUBMITTED_DIMENSIONS:
-        rows = dimension_after(table, rows, submissions, keys_above)
+        rows = dimension_after(table, rows, submissions, keys_above=rows.count())
     rewrite(draft, table, rows)
 
 

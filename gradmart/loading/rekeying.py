@@ -35,9 +35,9 @@ def rekey_dimension(draft: Draft, table: Table, order: Sequence[str]) -> DataFra
 
 
 def _repoint(draft: Draft, fact: Table, foreign_keys: Sequence[str], mapping: DataFrame) -> None:
-    rows = draft.read(fact.name)
+    rows = stored = draft.read(fact.name)
     for key in foreign_keys:
-        found = lookup(rows, mapping.withColumnRenamed("old_sk", key), [key], spread_by=[fact.key])
+        found = lookup(rows, mapping.withColumnRenamed("old_sk", key), [key], probe=stored)
         rows = found.withColumn(key, F.col("new_sk")).select(*fact.columns)
     rewrite(draft, fact, rows)
 

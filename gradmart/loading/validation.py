@@ -38,7 +38,7 @@ def with_broken_rules(submissions: DataFrame, programmes: DataFrame) -> DataFram
         for name, offences in _rules().items()
     ]
     broken = F.filter(F.array(*verdicts), lambda verdict: verdict["bad_fields"] > 0)
-    checked = lookup(submissions, known, ["id_prodi"], spread_by=[SUBMISSIONS.key])
+    checked = lookup(submissions, known, ["id_prodi"], probe=submissions)
     return checked.select(*submissions.columns, broken.alias("broken_rules"))
 
 

@@ -1,7 +1,5 @@
 """Comparing pay with the minimum wage of the graduation year and the employer's province."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +16,7 @@ from gradmart.sources.warehouse import Source, Warehouse, open_warehouse
 WAGE_KEY = ("tahun_lulus", "employer_province")
 
 
-def with_wage_flag(
-    rows: DataFrame, wages: DataFrame, spread_by: Sequence[str], policy: Policy = STANDARD_POLICY
-) -> DataFrame:
+def with_wage_flag(rows: DataFrame, wages: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Add `ump_sk`, `nilai_ump` and `flag_above_ump` to rows that have pay and the columns of `WAGE_KEY`.
 
     The flag is 1 from the threshold upwards, compared in decimals, 0 below it, and null without pay or wage.
@@ -29,13 +25,13 @@ def with_wage_flag(
     stated = wages.where(all_set("nilai_ump")).select("tahun", "nama_provinsi", WAGES.key, "nilai_ump")
     in_force = last_per_key(stated.toDF(*WAGE_KEY, WAGES.key, "nilai_ump"), WAGE_KEY, [WAGES.key])
     reaches = F.col("take_home_pay") >= F.col("nilai_ump") * policy.wage_factor
-    return lookup(rows, in_force, WAGE_KEY, spread_by).withColumn("flag_above_ump", reaches.cast("int"))
+    return lookup(rows, in_force, WAGE_KEY).withColumn("flag_above_ump", reaches.cast("int"))
 
 
 def submission_wage_flags(spark: SparkSession, source: Source, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Each submission's minimum wage, and whether its pay reaches the threshold."""
     warehouse = open_warehouse(spark, source)
-    flagged = with_wage_flag(answers_of(warehouse[SUBMISSIONS]), warehouse[WAGES], [SUBMISSIONS.key], policy)
+    flagged = with_wage_flag(answers_of(warehouse[SUBMISSIONS]), warehouse[WAGES], policy)
     return without_copies(flagged.select(SUBMISSIONS.key, WAGES.key, "nilai_ump", "flag_above_ump"))
 
 
@@ -50,8 +46,9 @@ def restate_wage_flags(
     old = {WAGES.key: "old_ump_sk", "flag_above_ump": "old_flag"}
     with working_copy(open_warehouse(spark, source), target, [OUTCOMES, GRADUATES, EMPLOYERS, WAGES]) as draft:
         stored = Warehouse.from_edition(draft)
-        placed = with_members(stored, stored[OUTCOMES].withColumnsRenamed(old), WAGE_KEY, Versions.AS_ANSWERED)
-        flagged = with_wage_flag(placed, stored[WAGES], [OUTCOMES.key], policy)
+        outcomes = stored[OUTCOMES].withColumnsRenamed(old)
+        placed = with_members(stored, outcomes, WAGE_KEY, Versions.AS_ANSWERED, probe=outcomes)
+        flagged = with_wage_flag(placed, stored[WAGES], policy)
         restated = rewrite(draft, OUTCOMES, flagged.select(*OUTCOMES.columns, *old.values()))
     return restated.where(differs(F.struct(*old), F.struct(*old.values()))).select(
         OUTCOMES.key,

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from gradmart.functions.logic import all_set
 from gradmart.loading.dimensions import graduates_after, new_options, studies_after, versions_after
 from gradmart.loading.facts import UNPIVOTS, with_outcome_keys
+from gradmart.loading.keys_in_use import highest_keys
 from gradmart.loading.submissions import answers_of, last_submitted, without_copies
-from gradmart.loading.working_copy import highest_keys, rewrite, working_copy
+from gradmart.loading.working_copy import rewrite, working_copy
 from gradmart.model.policy import STANDARD_POLICY, Policy
 from gradmart.model.tables import (
     BUSINESSES,
@@ -21,6 +22,7 @@ from gradmart.model.tables import (
     GRADUATES,
     GRAIN,
     OUTCOMES,
+    QUARANTINE,
     QUESTIONNAIRE,
     RATINGS,
     STUDIES,
@@ -40,7 +42,6 @@ from gradmart.sources.store import Draft
 from gradmart.sources.warehouse import Source, Warehouse, open_warehouse
 
 LOAD_INTERVAL = timedelta(days=7)
-QUARANTINE = Table("quarantine", SUBMISSIONS.schema)
 SUBMITTED_DIMENSIONS = (GRADUATES, STUDIES, QUESTIONNAIRE, EMPLOYERS, BUSINESSES)
 
 
@@ -76,7 +77,7 @@ class SnapshotLoad:
 
         self.before = Warehouse.from_edition(draft.as_it_stands())
         tables = [table for table in WAREHOUSE_TABLES if table in facts or table not in FACTS]
-        self._keys_above = highest_keys(self.before, tables)
+        self._keys_above = highest_keys(draft, tables)
         self._previous = earlier[-1]
         self.snapshot = Snapshot.of(replaced.key if replaced else self._keys_above[CALENDAR] + 1, load_date)
 

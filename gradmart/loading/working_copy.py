@@ -1,44 +1,37 @@
 """Bringing a warehouse into a table store, where loads can change it."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from gradmart.model.dimensions import reachable
-from gradmart.model.tables import CALENDAR, FACTS, WAREHOUSE_TABLES, Table
+from gradmart.model.tables import CALENDAR, FACTS, Table
 from gradmart.operators.parallel import run_together
-from gradmart.operators.rows import fan_out, union_all
-from gradmart.sources.parquet import table_path
 from gradmart.sources.store import Draft, TableStore
 from gradmart.sources.warehouse import Warehouse
 
 
 @contextmanager
-def working_copy(
-    source: Warehouse, target: str | None, tables: Iterable[Table] = WAREHOUSE_TABLES
-) -> Iterator[Draft]:
+def working_copy(source: Warehouse, target: str | None, tables: Sequence[Table] | None = None) -> Iterator[Draft]:
     """Edit the store `target`, after adding from `source` those of the tables that it does not have yet.
 
-    Parquet sources are cloned shallowly: the store shares their files and never writes to them, so a load
-    costs what it changes and not the size of the warehouse. Other sources are copied.
+    Parquet tables are cloned shallowly: the store shares their files and never writes to them, so a load
+    costs what it changes and not the size of the warehouse. Other tables are copied.
     """
     with TableStore(source.spark, target).edit() as draft:
-        missing = [table for table in tables if table.name not in draft]
-        if source.folder:
-            for table in missing:
-                draft.share(table.name, table_path(source.folder, table), source[table].schema)
-        else:
-            _copy(source, draft, missing)
+        missing = [table for table in tables or source.tables if table.name not in draft]
+        for table in missing:
+            if table in source.paths:
+                draft.share(table.name, source.paths[table], source[table].schema)
+        _copy(source, draft, [table for table in missing if table not in source.paths])
         yield draft
 
 
-def import_warehouse(source: Warehouse, store: TableStore, tables: Iterable[Table] = WAREHOUSE_TABLES) -> None:
-    """Copy the tables into a store in full, for instance to move them out of a relational database."""
+def import_warehouse(source: Warehouse, store: TableStore) -> None:
+    """Copy a warehouse into a store in full, for instance to move it out of a relational database."""
     with store.edit() as draft:
-        _copy(source, draft, tables)
+        _copy(source, draft, source.tables)
 
 
 def rewrite(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
@@ -49,20 +42,3 @@ def rewrite(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
 
 def _copy(source: Warehouse, draft: Draft, tables: Iterable[Table]) -> None:
     run_together(source.spark, [partial(rewrite, draft, table, source[table]) for table in tables])
-
-
-def highest_keys(warehouse: Warehouse, tables: Iterable[Table]) -> dict[Table, int]:
-    """For each table, the greatest of its keys that is in use; at least 0.
-
-    The foreign keys in the facts among `tables` count too, so that a new row never adopts an orphan.
-    """
-    tables = list(tables)
-    maxima = []
-    for table in tables:
-        links = reachable(table.columns) if table in FACTS else []
-        owners = {table.key: table} | {dimension.foreign_key: dimension.table for dimension in links}
-        greatest = warehouse[table].agg(*(F.max(column).alias(column) for column in owners))
-        entries = ({"table": F.lit(owner.name), "key": F.col(column)} for column, owner in owners.items())
-        maxima.append(fan_out(greatest, [], entries))
-    found = union_all(maxima).collect()
-    return {table: max(0, *(key or 0 for name, key in found if name == table.name)) for table in tables}

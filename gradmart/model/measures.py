@@ -6,7 +6,7 @@ from functools import cache
 from gradmart.model.policy import STANDARD_POLICY, Policy
 from gradmart.model.tables import CHOICES, FACTS, OUTCOMES, RATINGS, Table
 from gradmart.operators.filters import compare, equals, none_of, one_of
-from gradmart.operators.measures import Measure, count, count_distinct, greatest, least, mean, ratio, total
+from gradmart.operators.measures import Measure, count, count_distinct, greatest, least, mean, members_of, ratio, total
 
 JOB_WAIT = "masa_tunggu_bekerja"
 
@@ -73,6 +73,20 @@ def fact_of(name: str) -> Table:
     raise ValueError(f"unknown measure {name!r}")
 
 
+def facts_of(measures: Iterable[str | Measure]) -> set[Table]:
+    """The facts of the standard measures among these, whether given by name or as defined under some policy."""
+    facts = set()
+    for item in measures:
+        if isinstance(item, str):
+            facts.add(fact_of(item))
+            continue
+        for fact in FACTS:
+            standard = measures_of(fact).get(item.name)
+            if standard and members_of([standard]) == members_of([item]):
+                facts.add(fact)
+    return facts
+
+
 def measure(name: str, policy: Policy = STANDARD_POLICY) -> Measure:
     """A named measure as `policy` defines it."""
     return measures_of(fact_of(name), policy)[name]

@@ -21,21 +21,22 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     links = pairs.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
     links = materialize(links.where(F.col("high") != F.col("low")).distinct(), "links")
     while not _all_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
+        links = materialize(_small_star(_large_star(links), probe=links), "links")
     return links.toDF("node", "component")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of each link to that node's least neighbour."""
     lowest = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lowest"))
-    return lookup(links, lowest, ["low"]).select("high", F.coalesce("lowest", "low").alias("low"))
+    return lookup(links, lowest, ["low"], probe=links).select("high", F.coalesce("lowest", "low").alias("low"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, probe: DataFrame) -> DataFrame:
     """Attach each node, and all its lower neighbours, to the least of those."""
     lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
     attached = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return lookup(links, lowest, ["high"]).select(attached.alias("high"), F.col("lowest").alias("low")).distinct()
+    paired = lookup(links, lowest, ["high"], probe)
+    return paired.select(attached.alias("high"), F.col("lowest").alias("low")).distinct()
 
 
 def _all_stars(links: DataFrame) -> bool:

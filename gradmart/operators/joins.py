@@ -2,11 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradmart.functions.logic import all_set
 
+LANES = 1_024
+
+# A key is hot if it is among the most frequent in a sample, and not by chance.
+SAMPLE_FRACTION = 0.01
+MAX_HOT_KEYS = 100
+MIN_SAMPLED_ROWS = 20
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate of the table is within `spark.sql.autoBroadcastJoinThreshold`."""
@@ -14,32 +21,41 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str] | None = None
-) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], probe: DataFrame | None = None) -> DataFrame:
     """Add the columns of `table`, which has at most one row per key, to every row. Null matches nothing.
 
-    A table that is known to be small is broadcast. Otherwise both sides are shuffled on the key and a lane:
+    A table that is known to be small is broadcast. Otherwise both sides are shuffled on the key and a salt.
+    Rows with a null key, often most of a fact, and rows with a key that is hot in `probe` are spread over
+    many lanes, and the table's row for a hot key is repeated in each. `probe` is anything with the same keys
+    that is cheap to read, such as the fact before any join; leave it out for rows that are already aggregated.
 
-    * Rows without a key, often most of a fact, get a lane from the columns `spread_by` (default: all) and
-      so land evenly on all tasks.
-    * No neighbouring aggregation shares that partitioning, which is the condition under which adaptive
-      execution splits the partition of a hot key over several tasks.
+    The sample only decides where rows meet, never the result. Adaptive execution splits any skew that is
+    left: the salt keeps this shuffle apart from neighbouring aggregations, which would otherwise prevent that.
     """
+    keys = list(keys)
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(keys), "left")
-    theirs = {key: f"_lookup_{key}" for key in keys}
-    matches = [F.col(key) == F.col(other) for key, other in theirs.items()]
-    same_lane = _lane(keys, spread_by or rows.columns) == _lane(list(theirs.values()), list(theirs.values()))
-    return rows.join(table.withColumnsRenamed(theirs), [*matches, same_lane], "left").drop(*theirs.values())
+        return rows.join(F.broadcast(table), keys, "left")
+
+    fingerprint = F.xxhash64(*(F.col(key).cast(table.schema[key].dataType) for key in keys))
+    worth_sampling = probe is not None and not probe.isStreaming and not fits_broadcast(probe.select(*keys))
+    hot = _most_frequent(probe.where(all_set(*keys)).select(fingerprint)) if worth_sampling else []
+    spread = ~all_set(*keys) | fingerprint.isin(hot)
+    # The input partition makes a salt that is even for identical rows, and the same when a task is run again.
+    salted = rows.withColumn("_lane", F.when(spread, F.spark_partition_id() % LANES).otherwise(0))
+    last_lane = F.when(fingerprint.isin(hot), LANES - 1).otherwise(0)
+    repeated = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), last_lane)))
+    return salted.join(repeated, [*keys, "_lane"], "left").drop("_lane")
 
 
-def _lane(keys: Sequence[str], spread_by: Sequence[str]) -> Column:
-    return F.when(all_set(*keys), 0).otherwise(F.hash(*spread_by))
+def _most_frequent(values: DataFrame) -> list[int]:
+    counts = values.toDF("value").sample(SAMPLE_FRACTION, seed=0).groupBy("value").count()
+    frequent = counts.where(F.col("count") >= MIN_SAMPLED_ROWS).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+    return [value for value, _ in frequent.collect()]
 
 
-def lookup_group(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+def lookup_group(rows: DataFrame, groups: DataFrame, keys: Sequence[str], probe: DataFrame | None = None) -> DataFrame:
     """Like `lookup`, for a table with one row per group of `keys`: here null matches null."""
     group = F.struct(*keys).alias("_group")
     table = groups.select(group, *(column for column in groups.columns if column not in keys))
-    return lookup(rows.select("*", group), table, ["_group"], spread_by=keys).drop("_group")
+    probe = None if probe is None else probe.select(group)
+    return lookup(rows.select("*", group), table, ["_group"], probe).drop("_group")

@@ -30,7 +30,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFram
     sorted rows are checkpointed, so the ranges cannot move when a task is run again.
     """
     ranged = checkpoint(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
-    ranges = ranged._jdf.queryExecution().toRdd().getNumPartitions()
+    ranges = ranged.rdd.getNumPartitions()
     if ranges <= 1:
         return ranged.withColumn(name, F.col(name) + 1)
     range_no = F.shiftright(name, _ROW_BITS).cast("int")

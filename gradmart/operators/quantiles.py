@@ -5,10 +5,11 @@ from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from gradmart.functions.logic import some
-from gradmart.operators.joins import lookup_group
-from gradmart.sources.scratch import checkpoint
+from gradmart.operators.joins import fits_broadcast, lookup_group
+from gradmart.sources.scratch import materialize
 
 # The values in one bin differ by at most a thousandth.
 BINS_PER_LOG_UNIT = 1_000
@@ -25,7 +26,7 @@ def exact_quantiles(
     amount = F.col(value).cast("double")
     bin_no = F.floor(F.signum(amount) * F.log1p(F.abs(amount)) * BINS_PER_LOG_UNIT)
     distinct = rows.where(amount.isNotNull()).groupBy(*by, value).agg(F.count("*").alias("_copies"))
-    distinct = checkpoint(distinct).withColumn("_bin", bin_no)
+    distinct = materialize(distinct, "distinct-values").withColumn("_bin", bin_no)
     neighbours = {name: _neighbours(F.col(size), quantile) for name, quantile in quantiles.items()}
     ranks = [rank for lower, upper, _ in neighbours.values() for rank in (lower, upper)]
 
@@ -37,6 +38,9 @@ def exact_quantiles(
         .where(some(_holds(rank) for rank in ranks))
         .select(*by, "_bin", size, "_first")
     )
+    if not fits_broadcast(wanted_bins):
+        # Spark cannot foresee how few bins are left, and would shuffle all the values again to meet them.
+        wanted_bins = materialize(wanted_bins, "wanted-bins")
     ranked = (
         lookup_group(distinct, wanted_bins, [*by, "_bin"])
         .where(F.col(size).isNotNull())
@@ -58,7 +62,7 @@ def _neighbours(size: Column, quantile: Fraction) -> tuple[Column, Column, Colum
     return lower, lower + (remainder > 0).cast("long"), remainder / quantile.denominator
 
 
-def _copies_before(ordered) -> Column:
+def _copies_before(ordered: WindowSpec) -> Column:
     return F.sum("_copies").over(ordered.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_copies")
 
 

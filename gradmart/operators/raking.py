@@ -45,6 +45,6 @@ def _rake_in_memory(cells: list[Row], margins: Sequence[str], passes: int) -> li
 def _rake_distributed(cells: DataFrame, margins: Sequence[str], passes: int) -> DataFrame:
     factor = F.try_divide(F.sum("population"), F.sum(F.col("weight") * F.col("sample"))).alias("factor")
     for margin in list(margins) * passes:
-        scaled = lookup_group(cells, cells.groupBy(margin).agg(factor), [margin])
+        scaled = lookup_group(cells, cells.groupBy(margin).agg(factor), [margin], probe=cells)
         cells = materialize(scaled.withColumn("weight", F.col("weight") * F.col("factor")).drop("factor"), "raking")
     return cells

@@ -18,7 +18,7 @@ def overwrite_matching(
     change leaves the stored value.
     """
     attributes = [column for column in changes.columns if column not in keys]
-    paired = lookup(stored, changes.select(*keys, F.struct(*attributes).alias("_change")), keys)
+    paired = lookup(stored, changes.select(*keys, F.struct(*attributes).alias("_change")), keys, probe=stored)
     change = F.col("_change")
     after = {
         name: F.when((change[name] if keep_on_null else change).isNull(), F.col(name)).otherwise(change[name])

@@ -2,8 +2,8 @@
 
 A version is valid from `valid_from`, included, to `valid_to`, excluded or open if null, and is current only
 if its flag is true. Histories may be dirty: versions overlap, leave gaps, and none or several are current.
-Whatever is windowed or paired per business key has first been reduced to one row per date, so the work for
-one key is bounded by the calendar and not by that key's rows.
+Whatever is windowed per business key has first been reduced to its distinct dates, so the work for one
+key is bounded by the calendar and not by that key's rows.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 
 from gradmart.functions.logic import all_set, differs
 from gradmart.model.tables import VersionedTable
+from gradmart.operators.intervals import greatest_covering
 from gradmart.operators.joins import lookup
 from gradmart.operators.ordering import assign_keys
 from gradmart.operators.rows import last_per_key, union_all
 from gradmart.sources.scratch import checkpoint
 
+# The number of the last day that a date can hold.
+_FOREVER = (1 << 31) - 1
+
 
 def current_versions(versions: DataFrame, table: VersionedTable) -> DataFrame:
     """The versions whose flag is true."""
@@ -30,7 +34,7 @@ def restated_versions(versions: DataFrame, table: VersionedTable, stands_for: st
     keyed = versions.where(all_set(table.business_key))
     todays = last_per_key(current_versions(keyed, table), [table.business_key], [table.key])
     history = keyed.select(F.col(table.key).alias(stands_for), table.business_key)
-    return lookup(history, todays, [table.business_key]).where(all_set(table.key))
+    return lookup(history, todays, [table.business_key], probe=history).where(all_set(table.key))
 
 
 def version_at(rows: DataFrame, versions: DataFrame, table: VersionedTable, day: str) -> DataFrame:
@@ -38,16 +42,15 @@ def version_at(rows: DataFrame, versions: DataFrame, table: VersionedTable, day:
 
     Of several valid versions the latest start wins, then the greatest key. Flags do not matter.
     """
-    business_key = table.business_key
-    asked = rows.select(business_key, day).where(all_set(business_key, day)).distinct()
-    spans = versions.groupBy(business_key, "valid_from", "valid_to").agg(F.max(table.key).alias(table.key))
-    still_open = F.col("valid_to").isNull() | (F.col("valid_to") > F.col(day))
-    return (
-        asked.join(spans, business_key)
-        .where((F.col("valid_from") <= F.col(day)) & still_open)
-        .groupBy(business_key, day)
-        .agg(F.max(F.struct("valid_from", table.key))[table.key].alias(table.key))
+    spans = versions.select(
+        table.business_key,
+        F.unix_date("valid_from").alias("first"),
+        F.coalesce(F.unix_date("valid_to") - 1, F.lit(_FOREVER)).alias("last"),
+        F.struct("valid_from", table.key).alias("value"),
     )
+    asked = rows.select(table.business_key, F.unix_date(day).alias("point"))
+    found = greatest_covering(asked, spans, table.business_key)
+    return found.select(table.business_key, F.date_from_unix_date("point").alias(day), f"value.{table.key}")
 
 
 def add_versions(
@@ -64,7 +67,7 @@ def add_versions(
 
     first_changes = opened.groupBy(table.business_key).agg(F.min("valid_from").alias("closed_on"))
     closes = F.col(table.flag) & F.col("closed_on").isNotNull()
-    stored = lookup(versions, first_changes, [table.business_key], spread_by=[table.key]).withColumns(
+    stored = lookup(versions, first_changes, [table.business_key], probe=versions).withColumns(
         {
             "old_sk": F.col(table.key),
             "valid_to": F.when(closes, F.col("closed_on")).otherwise(F.col("valid_to")),

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from gradmart.model.dimensions import GRADUATE
-from gradmart.model.measures import fact_of, resolve
+from gradmart.model.measures import facts_of, resolve
 from gradmart.model.policy import STANDARD_POLICY, Policy
 from gradmart.model.tables import Table
 from gradmart.operators.aggregation import accumulate, aggregate, evaluate, merge
@@ -58,11 +58,12 @@ def measure_state(
 
     A dimension that only labels the groups is joined after the rows have been aggregated on its key. The
     fact is then grouped on a few integers instead of wide text, and a hot or missing employer shrinks to a
-    handful of rows before it meets a join. Graduates are joined first, as their key would not shrink a fact.
+    handful of rows before it meets a join. That gains nothing where the aggregation would not shrink the
+    fact, so graduates are always joined first, and so is everything when the state holds sets of them.
     """
     inputs = members_of(measures)
     needed_early = [GRADUATE, *owners(rows, [*inputs, *(item.member for item in where)])]
-    late = [dimension for dimension in owners(rows, by) if dimension not in needed_early]
+    late = [] if distinct_counts(measures) else [item for item in owners(rows, by) if item not in needed_early]
     present = set(rows.columns)
     late_members = [member for dimension in late for member in dimension.owned(by) if member not in present]
     early_members = [member for member in by if member not in late_members]
@@ -79,7 +80,7 @@ def measured_rows(
     versions: Versions = Versions.CURRENT,
 ) -> DataFrame:
     """The rows that a request measures. Joining two facts would inflate both, so that is refused."""
-    tables = {fact_of(item) for item in measures if isinstance(item, str)}
+    tables = facts_of(measures)
     if isinstance(over, Table):
         tables.add(over)
     if len(tables) > 1:

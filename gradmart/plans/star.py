@@ -52,9 +52,8 @@ def dimension_members(
 
 def owners(rows: DataFrame, members: Iterable[str]) -> list[Dimension]:
     """The dimensions that must be joined to `rows` for these members. Fails for any that none can give."""
-    present = set(rows.columns)
-    missing = [member for member in members if member not in present]
-    needed = [dimension for dimension in reachable(present) if dimension.owned(missing)]
+    missing = _missing(rows, members)
+    needed = [dimension for dimension in reachable(rows.columns) if dimension.owned(missing)]
     for member in missing:
         owner = next((dimension for dimension in DIMENSIONS if member in dimension.members), None)
         if owner is None:
@@ -80,25 +79,46 @@ def label(
     members = list(dict.fromkeys(members))
     rows, where = _prune_snapshots(warehouse, rows, where)
     tested = [item.member for item in where]
-    wanted = [*members, *tested]
-    dimensions = sorted(owners(rows, wanted), key=lambda dimension: _join_rank(dimension, tested))
-    keys = [dimension.foreign_key for dimension in dimensions]
-    own = [column for column in rows.columns if column in wanted or column in keys]
-    for dimension in dimensions:
-        owned = [member for member in dimension.owned(wanted) if member not in own]
+    missing = _missing(rows, [*members, *tested])
+    rows = unjoined = _passing(rows, where, rows.columns)
+    for dimension in sorted(owners(rows, missing), key=lambda dimension: _join_rank(dimension, tested)):
+        owned = dimension.owned(missing)
         labels = dimension_members(warehouse, dimension, owned, versions)
-        rows = lookup(rows, labels, [dimension.foreign_key], spread_by=own)
-    return (rows.where(all_of(where, rows.schema)) if where else rows).select(*members)
+        rows = _passing(lookup(rows, labels, [dimension.foreign_key], probe=unjoined), where, owned)
+    return rows.select(*members)
 
 
 def with_members(
-    warehouse: Warehouse, rows: DataFrame, members: Iterable[str], versions: Versions = Versions.CURRENT
+    warehouse: Warehouse,
+    rows: DataFrame,
+    members: Iterable[str],
+    versions: Versions = Versions.CURRENT,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
-    """All columns of `rows`, and these members besides."""
-    return label(warehouse, rows, [*rows.columns, *members], versions=versions)
+    """All columns of `rows`, and these members besides.
+
+    Unlike `label`, this does not read the rows a second time to find hot keys, so it suits the output of an
+    aggregation. Where hot keys remain, give as `probe` the table that they come from.
+    """
+    missing = _missing(rows, members)
+    for dimension in sorted(owners(rows, missing), key=_join_rank):
+        labels = dimension_members(warehouse, dimension, dimension.owned(missing), versions)
+        rows = lookup(rows, labels, [dimension.foreign_key], probe)
+    return rows
+
+
+def _missing(rows: DataFrame, members: Iterable[str]) -> list[str]:
+    present = set(rows.columns)
+    return [member for member in members if member not in present]
+
+
+def _passing(rows: DataFrame, where: Sequence[Filter], members: Sequence[str]) -> DataFrame:
+    """The rows that pass those of the filters that test one of `members`."""
+    due = [item for item in where if item.member in members]
+    return rows.where(all_of(due, rows.schema)) if due else rows
 
 
-def _join_rank(dimension: Dimension, tested: Sequence[str]) -> int:
+def _join_rank(dimension: Dimension, tested: Sequence[str] = ()) -> int:
     if dimension.owned(tested):
         return 1 if dimension.table.grows else 0
     return 2 if dimension.table.grows else 3

@@ -29,7 +29,7 @@ def same_employer_links(versions: DataFrame, placeholders: Sequence[str] = PLACE
     named = versions.select(EMPLOYER_ID, match_name("company_name").alias("match_name"), "nama_provinsi")
     named = named.where(all_set(EMPLOYER_ID, *signature) & ~F.col("match_name").isin("", *placeholders))
     least = named.groupBy(*signature).agg(F.min(EMPLOYER_ID).alias("least_id"))
-    return lookup(named, least, signature).select(EMPLOYER_ID, "least_id")
+    return lookup(named, least, signature, probe=named).select(EMPLOYER_ID, "least_id")
 
 
 def employer_duplicates(spark: SparkSession, source: Source) -> DataFrame:
@@ -45,5 +45,5 @@ def employer_duplicates(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("group_id", F.coalesce("group_id", EMPLOYER_ID))
     )
     totals = [F.count("*").alias("group_size"), F.sum("responses").alias("group_responses")]
-    grouped = lookup(employers, employers.groupBy("group_id").agg(*totals), ["group_id"])
+    grouped = lookup(employers, employers.groupBy("group_id").agg(*totals), ["group_id"], probe=employers)
     return grouped.select(EMPLOYER_ID, "group_id", "group_size", "group_responses")

@@ -39,7 +39,7 @@ def check_version_history(spark: SparkSession, source: Source) -> DataFrame:
     }
     found = F.array_compact(F.array(*(F.when(condition, name) for name, condition in problems.items())))
     listed = F.when(all_set("business_key"), found).otherwise(F.array(F.lit("no_key")))
-    placed = lookup_group(versions, _start_days(versions), [*HISTORY, "valid_from"])
+    placed = lookup_group(versions, _start_days(versions), [*HISTORY, "valid_from"], probe=versions)
     return placed.select("table_name", "version_sk", F.explode(listed).alias("problem"))
 
 

@@ -16,7 +16,7 @@ from gradmart.operators.rows import union_all, with_share
 from gradmart.plans.answers import RECENCY, outcome_class
 from gradmart.plans.hierarchy import Path, drill_trail, subtotals
 from gradmart.plans.requests import summarize
-from gradmart.plans.star import Versions, label
+from gradmart.plans.star import Versions, label, with_members
 from gradmart.sources.warehouse import Source, open_warehouse
 
 
@@ -129,5 +129,5 @@ def follow_up_list(spark: SparkSession, source: Source) -> DataFrame:
         .withColumnRenamed("tanggal_refresh", "last_seen")
     )
     contact = ["id_alumni", "nim", "nama", "tahun_lulus", "nama_prodi"]
-    columns = [*contact, "status_code", "last_seen", "last_absorbed"]
-    return label(warehouse, waiting, columns, versions=Versions.AS_ANSWERED)
+    listed = with_members(warehouse, waiting, contact, Versions.AS_ANSWERED)
+    return listed.select(*contact, "status_code", "last_seen", "last_absorbed")

@@ -61,7 +61,7 @@ def export(warehouse: Warehouse, rows: DataFrame, members: Sequence[str], store:
     """
     growing = [dimension for dimension in owners(rows, members) if dimension.table.grows]
     shuffled_members = [member for dimension in growing for member in dimension.owned(members)]
-    by_week = with_members(warehouse, rows, [*shuffled_members, WEEK]).hint("rebalance", WEEK)
+    by_week = with_members(warehouse, rows, [*shuffled_members, WEEK], probe=rows).hint("rebalance", WEEK)
     wide = label(warehouse, by_week.withColumn(WEEK_FOLDER, F.col(WEEK)), [*members, WEEK_FOLDER])
     with store.edit() as draft:
         return draft.replace(name, wide, partition_by=[WEEK_FOLDER]).drop(WEEK_FOLDER)

@@ -51,5 +51,5 @@ def nonresponse_weights(
     respondents = warehouse[OUTCOMES].select("id_alumni").distinct().withColumn("responded", F.lit(True))
     graduates = checkpoint(warehouse[GRADUATES].select("id_alumni", *margins).join(respondents, "id_alumni", "left"))
     cells = graduates.groupBy(*margins).agg(F.count("*").alias("population"), F.count("responded").alias("sample"))
-    weighted = lookup_group(graduates.where("responded"), rake(cells, margins, passes), margins)
+    weighted = lookup_group(graduates.where("responded"), rake(cells, margins, passes), margins, probe=graduates)
     return weighted.select("id_alumni", *margins, "weight")

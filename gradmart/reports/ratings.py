@@ -54,7 +54,7 @@ def ratings_by_outcome(spark: SparkSession, source: Source) -> DataFrame:
     answers = outcome_per_snapshot(warehouse[OUTCOMES], ["status_alumni_sk"])
     outcome = outcome_class(F.col("status_code")).alias("outcome")
     outcomes = label(warehouse, answers, [*grain, "status_code"]).select(*grain, outcome)
-    ratings = lookup(warehouse[RATINGS].select(*grain, "id_indikator_evaluasi", "skor"), outcomes, grain)
+    ratings = lookup(warehouse[RATINGS], outcomes, grain, probe=warehouse[RATINGS])
     scores = summarize(warehouse, ["rating_count", "rating_avg"], ["outcome", "kode_field"], over=ratings)
     return scores.fillna({"outcome": "no_outcome"})
 

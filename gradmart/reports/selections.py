@@ -14,9 +14,8 @@ from gradmart.operators.joins import lookup
 from gradmart.operators.rows import fan_out, union_all, with_share
 from gradmart.plans.access import Grants, granted_programmes, scoped
 from gradmart.plans.requests import summarize
-from gradmart.plans.snapshots import Calendar
+from gradmart.plans.snapshots import at_week
 from gradmart.plans.star import Versions, dimension_members, label, owners
-from gradmart.sources.inline import inline_rows
 from gradmart.sources.warehouse import Source, open_warehouse
 
 # Employed outside the public sector after a long search, and still paid under the wage threshold.
@@ -78,15 +77,13 @@ def employer_search(
 
 
 def week_against_latest(spark: SparkSession, source: Source, week: str | None = "2025-W50") -> DataFrame:
-    """Statuses per degree level in a named week and in the latest one. Every load of a week counts."""
+    """Statuses per degree level in a named week and in the latest one. Only those snapshots are read."""
     warehouse = open_warehouse(spark, source)
-    calendar = Calendar(warehouse)
-    weeks = {"named": calendar.of_week(week), "latest": calendar.of_week()}
-    chosen = [(load.key, selection, load.week) for selection, loads in weeks.items() for load in loads]
-    loads = inline_rows(spark, chosen, "id_waktu bigint, selection string, minggu_snapshot string")
-    rows = warehouse[OUTCOMES].where(F.col("id_waktu").isin([key for key, _, _ in chosen])).join(loads, "id_waktu")
+    outcomes = warehouse[OUTCOMES]
+    selections = {"named": at_week(warehouse, outcomes, week), "latest": at_week(warehouse, outcomes)}
+    selected = union_all(rows.withColumn("selection", F.lit(name)) for name, rows in selections.items())
     by = ["selection", "minggu_snapshot", "jenjang", "status_label"]
-    return summarize(warehouse, ["responses", "graduates"], by, over=rows)
+    return summarize(warehouse, ["responses", "graduates"], by, over=selected)
 
 
 def outcomes_per_principal(spark: SparkSession, source: Source, grants: Grants = DEFAULT_GRANTS) -> DataFrame:

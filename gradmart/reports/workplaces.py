@@ -11,11 +11,10 @@ from gradmart.model.dimensions import BUSINESS, EMPLOYER, HIERARCHY, PROGRAMME,
 from gradmart.model.policy import STANDARD_POLICY
 from gradmart.model.tables import EMPLOYERS, OUTCOMES
 from gradmart.operators.aggregation import add_counts
-from gradmart.operators.filters import equals, is_set, one_of
-from gradmart.operators.measures import count
-from gradmart.operators.rows import last_per_key, union_all
+from gradmart.operators.filters import is_set, one_of
+from gradmart.operators.rows import fan_out, last_per_key
 from gradmart.plans.requests import summarize
-from gradmart.plans.star import Versions, label, with_members
+from gradmart.plans.star import Versions, with_members
 from gradmart.sources.scratch import checkpoint
 from gradmart.sources.warehouse import Source, Warehouse, open_warehouse
 
@@ -54,22 +53,35 @@ def _by_version(
 
 
 def workplaces_by_place(spark: SparkSession, source: Source) -> DataFrame:
-    """Jobs and own businesses as one list of workplaces, counted by province, city and cohort."""
-    warehouse = open_warehouse(spark, source)
+    """Jobs and own businesses as one list of workplaces, counted by province, city and cohort.
 
-    def entries(role: str) -> DataFrame:
-        members = ["id_alumni", f"{role}_province", f"{role}_city"]
-        rows = label(warehouse, warehouse[OUTCOMES], members, [is_set(f"{role}_sk")])
-        return rows.toDF("id_alumni", "nama_provinsi", "nama_kota").withColumn("kind", F.lit(role))
-
-    measures = [
-        count("jobs", where=[equals("kind", EMPLOYER.role)]),
-        count("businesses", where=[equals("kind", BUSINESS.role)]),
-        count("workplaces"),
-        "graduates",
-    ]
-    workplaces = union_all([entries(EMPLOYER.role), entries(BUSINESS.role)])
-    return summarize(warehouse, measures, ["nama_provinsi", "nama_kota", "tahun_lulus"], over=workplaces)
+    A graduate reports the same workplace week after week, so those repeats are counted before any join.
+    """
+    warehouse = open_warehouse(spark, source)
+    kinds = {"jobs": EMPLOYER, "businesses": BUSINESS}
+    keys = [dimension.foreign_key for dimension in kinds.values()]
+    working = warehouse[OUTCOMES].where(some(map(all_set, keys)))
+    members = [f"{dimension.role}_{part}" for dimension in kinds.values() for part in ("sk", "province", "city")]
+    reported = working.groupBy("id_alumni", *keys).count()
+    entries = (
+        {
+            "kind": F.when(all_set(f"{dimension.role}_sk"), kind),
+            "nama_provinsi": F.col(f"{dimension.role}_province"),
+            "nama_kota": F.col(f"{dimension.role}_city"),
+        }
+        for kind, dimension in kinds.items()
+    )
+    placed = with_members(warehouse, reported, ["tahun_lulus", *members], probe=working)
+    return (
+        fan_out(placed, ["id_alumni", "tahun_lulus", "count"], entries)
+        .where(all_set("kind"))
+        .groupBy("nama_provinsi", "nama_kota", "tahun_lulus")
+        .agg(
+            *(add_counts(F.when(F.col("kind") == kind, F.col("count"))).alias(kind) for kind in kinds),
+            add_counts("count").alias("workplaces"),
+            F.count_distinct("id_alumni").alias("graduates"),
+        )
+    )
 
 
 def top_employers(spark: SparkSession, source: Source, places: int = 10) -> DataFrame:

@@ -58,4 +58,4 @@ def _shared_rows(warehouse: Warehouse, fact: Table, rollups: Sequence[Rollup]) -
     members = GRADUATE.owned(member for rollup in readers for member in rollup.members)
     if len(readers) < 2 or fits_broadcast(dimension_members(warehouse, GRADUATE, members)):
         return warehouse[fact]
-    return materialize(with_members(warehouse, warehouse[fact], members), "cohort-facts")
+    return materialize(with_members(warehouse, warehouse[fact], members, probe=warehouse[fact]), "cohort-facts")

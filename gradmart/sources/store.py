@@ -11,7 +11,7 @@ A store expects one writer at a time.
 """
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from uuid import uuid4
@@ -24,7 +24,7 @@ from gradmart.sources.files import SharedPath
 from gradmart.sources.inline import inline_rows
 from gradmart.sources.scratch import scratch_folder
 
-WHOLE = "whole"
+BULK = "bulk"
 
 
 class Edition:
@@ -40,20 +40,25 @@ class Edition:
     def __contains__(self, table: str) -> bool:
         return table in self.tables
 
-    def parts(self, table: str) -> list[str]:
-        """The names of the separately written pieces of a table."""
-        return list(self.tables[table]["parts"]) if table in self else []
+    def parts(self, table: str) -> dict[str, str]:
+        """The separately written pieces of a table: each one's name and its folder, whose files never change."""
+        return dict(self.tables[table]["parts"]) if table in self else {}
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, parts: Iterable[str] | None = None) -> DataFrame:
+        """The rows of a table, or of some of its parts."""
         if table not in self:
             raise FileNotFoundError(f"{self.root} has no table {table}")
-        entry = self.tables[table]
-        schema = T.StructType.fromJson(entry["schema"])
-        added = {part: f"{self.root}/{folder}" for part, folder in entry["parts"].items()}
+        schema, folders = T.StructType.fromJson(self.tables[table]["schema"]), self.parts(table)
+        paths = {part: self._resolve(folders[part]) for part in (folders if parts is None else parts)}
         # The bulk of a table may be split into partition folders, so it cannot share a scan with later parts.
-        bulk = [added.pop(WHOLE)] if WHOLE in added else entry["shared"]
-        scans = [self.spark.read.schema(schema).parquet(*paths) for paths in (bulk, added.values()) if paths]
-        return union_all(scans).select(*schema.names) if scans else inline_rows(self.spark, [], schema)
+        bulk = [paths.pop(BULK)] if BULK in paths else []
+        scans = [self.spark.read.schema(schema).parquet(*group) for group in (bulk, paths.values()) if group]
+        rows = union_all(scans) if scans else inline_rows(self.spark, [], schema)
+        return rows if rows.columns == schema.names else rows.select(*schema.names)
+
+    def _resolve(self, folder: str) -> str:
+        """Own folders are listed relative to the root, so that a store can be moved; shared ones by their URI."""
+        return folder if ":/" in folder else f"{self.root}/{folder}"
 
 
 class Draft(Edition):
@@ -65,12 +70,11 @@ class Draft(Edition):
 
     def declare(self, table: str, schema: T.StructType) -> None:
         """Start a table without rows, unless it exists."""
-        self.tables.setdefault(table, {"schema": schema.jsonValue(), "shared": [], "parts": {}})
+        self.tables.setdefault(table, {"schema": schema.jsonValue(), "parts": {}})
 
     def share(self, table: str, path: str, schema: T.StructType) -> None:
         """Start a table from Parquet files elsewhere without copying them. They are only ever read."""
-        shared = [SharedPath(self.spark, path).uri()]
-        self.tables[table] = {"schema": schema.jsonValue(), "shared": shared, "parts": {}}
+        self.tables[table] = {"schema": schema.jsonValue(), "parts": {BULK: SharedPath(self.spark, path).uri()}}
 
     def replace(
         self,
@@ -85,8 +89,7 @@ class Draft(Edition):
         each row, are for the caller.
         """
         folder, stored = self._write(table, rows, partition_by)
-        visible = (schema or stored.schema).jsonValue()
-        self.tables[table] = {"schema": visible, "shared": [], "parts": {WHOLE: folder}}
+        self.tables[table] = {"schema": (schema or stored.schema).jsonValue(), "parts": {BULK: folder}}
         return stored
 
     def put(self, table: str, part: str, rows: DataFrame) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradmart.model.tables import SUBMISSIONS, WAREHOUSE_TABLES, Table
+from gradmart.model.tables import QUARANTINE, SUBMISSIONS, WAREHOUSE_TABLES, Table
 from gradmart.sources.jdbc import Database
 from gradmart.sources.parquet import read_parquet, table_path
 from gradmart.sources.schema_check import conform
@@ -14,11 +14,21 @@ from gradmart.sources.store import Edition, TableStore
 
 
 class Warehouse:
-    """`warehouse[table]` gives a table's rows in its declared schema, all versions and repeats included."""
-
-    def __init__(self, spark: SparkSession, read: Callable[[Table], DataFrame], folder: str | None = None):
+    """`warehouse[table]` gives a table's rows in its declared schema, all versions and repeats included.
+
+    `tables` are those that a copy of the warehouse needs. `paths` locates the ones that are plain Parquet.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        read: Callable[[Table], DataFrame],
+        tables: Sequence[Table] = WAREHOUSE_TABLES,
+        paths: Mapping[Table, str] | None = None,
+    ):
         self.spark = spark
-        self.folder = folder
+        self.tables = tables
+        self.paths = paths or {}
         self._read = read
         self._opened: dict[Table, DataFrame] = {}
 
@@ -30,12 +40,14 @@ class Warehouse:
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> Warehouse:
         """Tables kept as `<folder>/<table>.parquet`."""
-        return cls(spark, lambda table: read_parquet(spark, table_path(folder, table), table), folder)
+        paths = {table: table_path(folder, table) for table in (*WAREHOUSE_TABLES, SUBMISSIONS)}
+        return cls(spark, lambda table: read_parquet(spark, table_path(folder, table), table), paths=paths)
 
     @classmethod
     def from_edition(cls, edition: Edition) -> Warehouse:
         """The tables of one edition of a store, which always belong together."""
-        return cls(edition.spark, lambda table: conform(table, edition.read(table.name)))
+        tables = [*WAREHOUSE_TABLES, QUARANTINE] if QUARANTINE.name in edition else WAREHOUSE_TABLES
+        return cls(edition.spark, lambda table: conform(table, edition.read(table.name)), tables)
 
     @classmethod
     def from_database(cls, spark: SparkSession, database: Database) -> Warehouse:
@@ -50,7 +62,12 @@ class Warehouse:
     def with_tables(self, tables: Mapping[Table, DataFrame]) -> Warehouse:
         """This warehouse with some tables replaced, for instance by filtered facts."""
         replaced = {table: conform(table, rows) for table, rows in tables.items()}
-        return Warehouse(self.spark, lambda table: replaced[table] if table in replaced else self[table])
+        paths = {table: path for table, path in self.paths.items() if table not in replaced}
+
+        def read(table: Table) -> DataFrame:
+            return replaced[table] if table in replaced else self[table]
+
+        return Warehouse(self.spark, read, self.tables, paths)
 
     def sql(self, statement: str) -> DataFrame:
         """The relation that a SELECT statement over the tables' names defines.

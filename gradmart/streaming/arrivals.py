@@ -8,7 +8,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from gradmart.model.tables import Table
-from gradmart.sources.parquet import table_path
 from gradmart.sources.scratch import scratch_folder
 from gradmart.sources.warehouse import Warehouse
 
@@ -26,8 +25,8 @@ def replay(warehouse: Warehouse, table: Table, batches: int = REPLAY_BATCHES) ->
     A table that already consists of that many files is streamed where it lies; any other is first cut up.
     """
     spark, rows = warehouse.spark, warehouse[table]
-    if warehouse.folder and len(rows.inputFiles()) >= max(batches, 2):
-        folder = table_path(warehouse.folder, table)
+    if table in warehouse.paths and len(rows.inputFiles()) >= max(batches, 2):
+        folder = warehouse.paths[table]
     else:
         folder = scratch_folder(spark, f"{table.name}-replay")
         rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(folder)
