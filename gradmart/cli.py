@@ -1,53 +1,40 @@
 """The command line: `python -m gradmart --help`, or the same through spark-submit."""
 
 import json
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
-from importlib import import_module
-from inspect import getdoc, getmembers, isfunction, signature
+from inspect import getdoc, signature
 from pathlib import Path
-from pkgutil import walk_packages
 
 from pyspark.sql import DataFrame, SparkSession
 
 import gradmart
+from gradmart.catalogue import JOBS, JOBS_BY_TOPIC
 from gradmart.dashboard import answer_request
 from gradmart.loading.weekly import load_week
 from gradmart.loading.working_copy import import_warehouse
 from gradmart.model.tables import SUBMISSIONS
-from gradmart.rollups.refresh import refresh_rollups
+from gradmart.plans.access import scoped
+from gradmart.rollups.refresh import refresh_rollups, rollup_drift
 from gradmart.session import build_session
 from gradmart.sources.jdbc import Database
 from gradmart.sources.parquet import read_parquet
+from gradmart.sources.split_questionnaire import with_merged_questionnaire
 from gradmart.sources.store import TableStore
 from gradmart.sources.warehouse import Warehouse, open_warehouse
 from gradmart.streaming.arrivals import read_arrivals
-from gradmart.streaming.views import LiveView
-
-LIVE_VIEWS = {view.name: view for view in LiveView.__subclasses__()}
-
-
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The library's ready-made jobs by name: its public functions from a session and a source to a DataFrame."""
-    modules = [import_module(found.name) for found in walk_packages(gradmart.__path__, "gradmart.")]
-    return {
-        name: function
-        for module in modules
-        for name, function in getmembers(module, isfunction)
-        if function.__module__ == module.__name__
-        and not name.startswith("_")
-        and list(signature(function).parameters)[:2] == ["spark", "source"]
-        and signature(function).return_annotation is DataFrame
-    }
+from gradmart.streaming.views import LIVE_VIEWS
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     if options.command == "jobs":
-        for name, job in all_jobs().items():
-            print(f"{name:34}{getdoc(job).splitlines()[0]}")
+        print(getdoc(JOBS[options.job]) if options.job else _job_list())
         return
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("gradmart").setLevel(logging.INFO)
     result = options.action(_open(build_session(), options), options)
     if result is not None and options.out:
         result.write.parquet(options.out)
@@ -55,22 +42,36 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=False)
 
 
+def _job_list() -> str:
+    lines = []
+    for topic, jobs in JOBS_BY_TOPIC.items():
+        lines += [topic, *(f"  {job.__name__:34}{getdoc(job).splitlines()[0]}" for job in jobs)]
+    return "\n".join(lines)
+
+
 def _open(spark: SparkSession, options: Namespace) -> Warehouse:
-    if not options.source.startswith("jdbc:"):
-        return open_warehouse(spark, options.source)
-    settings = json.loads(options.connection.read_text()) if options.connection else {}
-    return Warehouse.from_database(spark, Database(options.source, **settings))
+    if options.source.startswith("jdbc:"):
+        warehouse = Warehouse.from_database(spark, Database(options.source, **options.connection))
+    else:
+        warehouse = open_warehouse(spark, options.source)
+    return with_merged_questionnaire(warehouse) if options.split_questionnaire else warehouse
 
 
 def _run(warehouse: Warehouse, options: Namespace) -> DataFrame:
-    job = all_jobs()[options.job]
-    if options.target and "target" not in signature(job).parameters:
-        raise SystemExit(f"{options.job} takes no --target; use --out to keep its result")
-    return job(warehouse.spark, warehouse, **({"target": options.target} if options.target else {}))
+    job = JOBS[options.job]
+    arguments = options.arguments | ({"target": options.target} if options.target else {})
+    if unknown := [name for name in arguments if name not in signature(job).parameters]:
+        hint = "--target; use --out to keep its result" if "target" in unknown else ", ".join(unknown)
+        raise SystemExit(f"{options.job} takes no {hint}")
+    return job(warehouse.spark, warehouse, **arguments)
 
 
 def _request(warehouse: Warehouse, options: Namespace) -> DataFrame:
-    return answer_request(warehouse, json.loads(options.request.read_text()), options.rollups)
+    if (options.principal is None) != (options.grants is None):
+        raise SystemExit("--principal and --grants go together")
+    if options.principal is not None:
+        warehouse = scoped(warehouse, options.grants, options.principal)
+    return answer_request(warehouse, options.request, options.rollups, options.aliases)
 
 
 def _import(warehouse: Warehouse, options: Namespace) -> None:
@@ -83,7 +84,11 @@ def _load(warehouse: Warehouse, options: Namespace) -> DataFrame:
 
 
 def _refresh(warehouse: Warehouse, options: Namespace) -> DataFrame:
-    return refresh_rollups(warehouse, options.target, force=options.force)
+    return refresh_rollups(warehouse, options.target, force=options.force, incremental=options.incremental)
+
+
+def _drift(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    return rollup_drift(warehouse, options.rollups)
 
 
 def _follow(warehouse: Warehouse, options: Namespace) -> DataFrame:
@@ -96,26 +101,36 @@ def _follow(warehouse: Warehouse, options: Namespace) -> DataFrame:
     return view.read()
 
 
+def _json_file(path: str) -> dict:
+    return json.loads(Path(path).read_text(encoding="utf-8"))
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="gradmart", description=gradmart.__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("jobs", help="list the ready-made jobs")
+    jobs = commands.add_parser("jobs", help="list the ready-made jobs, or describe one")
+    jobs.add_argument("job", nargs="?", choices=JOBS, metavar="job")
 
     def command(name: str, action: Callable, summary: str) -> ArgumentParser:
         added = commands.add_parser(name, help=summary, description=summary)
-        added.set_defaults(action=action)
+        added.set_defaults(action=action, connection={})
         added.add_argument("source", help="the warehouse: a folder of Parquet tables, a table store or a JDBC URL")
-        added.add_argument("--connection", type=Path, help="JSON file of JDBC properties, table_names and slices")
+        added.add_argument("--connection", type=_json_file, help="JSON file of JDBC properties, table_names, slices")
+        added.add_argument("--split-questionnaire", action="store_true", help="options and indicators are 4 tables")
         added.add_argument("--out", help="write the whole result to this new Parquet folder instead of previewing it")
         return added
 
     run = command("run", _run, "run a ready-made job")
-    run.add_argument("job", choices=all_jobs(), metavar="job", help="a name from `gradmart jobs`")
+    run.add_argument("job", choices=JOBS, metavar="job", help="a name from `gradmart jobs`")
     run.add_argument("--target", help="where a job that stores tables keeps them")
+    run.add_argument("--arguments", type=json.loads, default={}, help='text, numbers and lists, as {"year": "2025"}')
 
     request = command("request", _request, "answer a dashboard request")
-    request.add_argument("request", type=Path, help="JSON file of measures, dimensions, filters and order")
+    request.add_argument("request", type=_json_file, help="JSON file of measures, dimensions, filters and order")
     request.add_argument("--rollups", help="folder of stored rollups to answer from where possible")
+    request.add_argument("--aliases", type=_json_file, help="JSON file of the dashboard's own names for tables")
+    request.add_argument("--principal", help="answer from the facts that this caller may see")
+    request.add_argument("--grants", type=_json_file, help="JSON file of each principal's [column, value] pairs")
 
     command("import", _import, "copy a warehouse into a table store").add_argument("--target", required=True)
 
@@ -124,9 +139,14 @@ def _parser() -> ArgumentParser:
     load.add_argument("--submissions", required=True, help="Parquet file or folder")
     load.add_argument("--date", required=True, type=date.fromisoformat, help="the snapshot's date, as 2026-02-09")
 
-    refresh = command("refresh", _refresh, "rebuild the rollups that are missing or stale")
+    refresh = command("refresh", _refresh, "bring the rollups that are missing or stale up to date")
     refresh.add_argument("--target", required=True, help="the folder of the rollups")
-    refresh.add_argument("--force", action="store_true", help="rebuild all, as after a change to a dimension")
+    how = refresh.add_mutually_exclusive_group()
+    how.add_argument("--force", action="store_true", help="rebuild all, as after a change to a dimension")
+    how.add_argument("--incremental", action="store_true", help="merge the new loads instead of rebuilding")
+
+    drift = command("drift", _drift, "list where late rows or renamed programmes have outdated the rollups")
+    drift.add_argument("--rollups", required=True, help="the folder of the rollups")
 
     follow = command("follow", _follow, "bring a live view up to date with arriving files")
     follow.add_argument("view", choices=LIVE_VIEWS)

@@ -9,22 +9,39 @@ A name is either the library's own, or a table and one of its columns or measure
 in snake case or camel case. The answer's columns always have the library's names.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
-from gradmart.model.dimensions import DIMENSIONS, Dimension
+from gradmart.model import dimensions
+from gradmart.model.dimensions import Dimension
 from gradmart.model.measures import fact_of
 from gradmart.model.tables import FACTS, Table
 from gradmart.operators import filters
 from gradmart.operators.filters import Filter
 from gradmart.plans.requests import summarize
-from gradmart.plans.snapshots import Calendar
 from gradmart.plans.star import dimension_members
-from gradmart.rollups.definitions import DASHBOARD_ROLLUPS
-from gradmart.rollups.stored import StoredRollup
+from gradmart.rollups.stored import covering_rollup
 from gradmart.sources.warehouse import Warehouse
 
+Owners = Mapping[str, Table | Dimension]
+
+# The names by which dashboards ask for the facts and dimensions.
+TABLE_NAMES: Owners = {
+    **{fact.name: fact for fact in FACTS},
+    "dim_alumni": dimensions.GRADUATE,
+    "dim_waktu": dimensions.SNAPSHOT,
+    "dim_prodi": dimensions.PROGRAMME,
+    "dim_status_alumni": dimensions.STATUS,
+    "dim_kesesuaian_bidang": dimensions.FIELD_FIT,
+    "dim_kesesuaian_level": dimensions.LEVEL_FIT,
+    "dim_perusahaan": dimensions.EMPLOYER,
+    "dim_studi_lanjut": dimensions.STUDY,
+    "dim_wirausaha": dimensions.BUSINESS,
+    "dim_indikator_evaluasi": dimensions.INDICATOR,
+    "dim_ump": dimensions.WAGE,
+}
+
 # The Indonesian names by which dashboards ask for the standard measures.
 MEASURE_NAMES = {
     "count_alumni": "responses",
@@ -79,54 +96,54 @@ OPERATORS = {
 }
 
 
-def answer_request(warehouse: Warehouse, request: Mapping, rollups: str | None = None) -> DataFrame:
+def answer_request(
+    warehouse: Warehouse, request: Mapping, rollups: str | None = None, aliases: Mapping[str, str] | None = None
+) -> DataFrame:
     """Answer a request, from an up-to-date rollup in the folder `rollups` if one has all that it names.
 
-    Rollups hold every programme, so leave `rollups` out when the warehouse is scoped to a caller.
+    `aliases` maps any other name that a dashboard has for a table to the one in `TABLE_NAMES`.
     """
     if unknown := set(request) - {"measures", "dimensions", "filters", "order"}:
         raise ValueError(f"a request cannot have {sorted(unknown)}")
-    names = {name: _measure(name) for name in request.get("measures", ())}
-    measures = list(names.values())
-    members = {name: _member(name) for name in request.get("dimensions", ())}
-    by = list(members.values())
-    where = [_filter(condition) for condition in request.get("filters", ())]
-    order = {(names | members).get(name, name): way for name, way in dict(request.get("order", {})).items()}
+    owners = _spellings(aliases or {})
+    measures = {name: _measure(name, owners) for name in request.get("measures", ())}
+    members = {name: _member(name, owners) for name in request.get("dimensions", ())}
+    where = [_filter(condition, owners) for condition in request.get("filters", ())]
+    order = {(measures | members).get(name, name): way for name, way in dict(request.get("order", {})).items()}
+    question = (list(measures.values()), list(members.values()), where)
 
     if not measures:
-        return summarize(warehouse, [], by, where, order, over=_listed_rows(warehouse, list(members)))
-    if rollups:
-        calendar = Calendar(warehouse)
-        for rollup in sorted(DASHBOARD_ROLLUPS, key=lambda rollup: len(rollup.members)):
-            stored = StoredRollup(warehouse.spark, rollup, rollups)
-            if not stored.lacks(measures, by, where) and stored.is_fresh(calendar):
-                return stored.answer(measures, by, where, order)
-    return summarize(warehouse, measures, by, where, order)
-
-
-def _owner(name: str) -> Table | Dimension | None:
-    """The fact or dimension before the dot. A dimension is named after its key: prodi_sk gives dim_prodi."""
-    qualifier = name.rpartition(".")[0]
-    if not qualifier:
-        return None
-    owners = {fact.name: fact for fact in FACTS}
-    owners |= {f"dim_{item.foreign_key.removeprefix('id_').removesuffix('_sk')}": item for item in DIMENSIONS}
-    for known, owner in owners.items():
-        if qualifier in (known, known.title().replace("_", "")):
-            return owner
-    raise ValueError(f"unknown table in {name!r}")
-
-
-def _measure(name: str) -> str:
-    written = name.rpartition(".")[2]
+        return summarize(warehouse, *question, order, over=_listed_rows(warehouse, members, owners))
+    if rollups and (stored := covering_rollup(warehouse, rollups, *question)):
+        return stored.answer(*question, order)
+    return summarize(warehouse, *question, order)
+
+
+def _spellings(aliases: Mapping[str, str]) -> Owners:
+    if unknown := set(aliases.values()) - set(TABLE_NAMES):
+        raise ValueError(f"unknown table in aliases: {sorted(unknown)}")
+    camel_case = {name.title().replace("_", ""): name for name in TABLE_NAMES}
+    return {**TABLE_NAMES, **{spelling: TABLE_NAMES[name] for spelling, name in {**camel_case, **aliases}.items()}}
+
+
+def _split(name: str, owners: Owners) -> tuple[Table | Dimension | None, str]:
+    """The fact or dimension before the dot, if there is one, and what comes after it."""
+    qualifier, _, written = name.rpartition(".")
+    if qualifier and qualifier not in owners:
+        raise ValueError(f"unknown table in {name!r}")
+    return owners.get(qualifier), written
+
+
+def _measure(name: str, owners: Owners) -> str:
+    owner, written = _split(name, owners)
     measure = MEASURE_NAMES.get(written, written)
-    if _owner(name) not in (None, fact_of(measure)):
+    if owner not in (None, fact_of(measure)):
         raise ValueError(f"unknown measure {name!r}")
     return measure
 
 
-def _member(name: str) -> str:
-    owner, written = _owner(name), name.rpartition(".")[2]
+def _member(name: str, owners: Owners) -> str:
+    owner, written = _split(name, owners)
     if owner is None:
         return written
     if isinstance(owner, Table):
@@ -140,17 +157,17 @@ def _member(name: str) -> str:
     return known[written]
 
 
-def _filter(condition: Mapping) -> Filter:
+def _filter(condition: Mapping, owners: Owners) -> Filter:
     if condition["operator"] not in OPERATORS:
         raise ValueError(f"unknown operator {condition['operator']!r}; use one of {', '.join(OPERATORS)}")
-    member = _member(condition.get("member") or condition["dimension"])
+    member = _member(condition.get("member") or condition["dimension"], owners)
     return OPERATORS[condition["operator"]](member, condition.get("values", ()))
 
 
-def _listed_rows(warehouse: Warehouse, names: list[str]) -> DataFrame:
+def _listed_rows(warehouse: Warehouse, names: Iterable[str], owners: Owners) -> DataFrame:
     """The rows behind a request without measures: the one fact that it names, or else its one dimension."""
-    owners = {_owner(name) for name in names} - {None}
-    candidates = owners.intersection(FACTS) or owners
+    named = {_split(name, owners)[0] for name in names} - {None}
+    candidates = named.intersection(FACTS) or named
     if len(candidates) != 1:
         raise ValueError("a request without measures must name columns of one fact, or of one dimension only")
     (owner,) = candidates

@@ -20,3 +20,8 @@ def id_bit(identifier: Column) -> Column:
     """A 64-bit word in which only the id's place in its block is set."""
     place = identifier.bitwiseAND((1 << BLOCK_BITS) - 1).cast("int")
     return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+
+def holds_id(bits: Column, identifier: Column) -> Column:
+    """Whether the word of an id's block holds that id. Null if either is null."""
+    return bits.bitwiseAND(id_bit(identifier)) != 0

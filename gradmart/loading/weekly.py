@@ -107,7 +107,7 @@ class SnapshotLoad:
             for origin, part in {"submitted": submitted, "carried": carried}.items()
         ).withColumn(CALENDAR.key, F.lit(self.snapshot.key).cast("long"))
         keyed = assign_keys(rows, fact.key, self._keys_above[fact], ["id_alumni"], then_by=values)
-        return self._draft.put(fact.name, self._part, keyed.select(*fact.columns, "origin"))
+        return self._draft.put(fact.name, self._part, keyed, partition_by=[CALENDAR.key])
 
     def write_calendar_row(self) -> None:
         """The last step: rollups take a new date in the calendar as the sign that a load is complete."""

@@ -47,6 +47,21 @@ def _blocks(measures: Sequence[Measure]) -> list[str]:
     return [ID_BLOCK] if distinct_counts(measures) else []
 
 
+def _with_block(rows: DataFrame, measures: Sequence[Measure]) -> DataFrame:
+    counted = sorted({item.member for item in distinct_counts(measures)})
+    if len(counted) > 1 or not all(isinstance(rows.schema[name].dataType, T.IntegralType) for name in counted):
+        raise ValueError(f"distinct counts can be merged for one integer member only, not for {counted}")
+    return rows.withColumn(ID_BLOCK, id_block(F.col(counted[0]))) if counted else rows
+
+
+def _at_every_depth(
+    rows: DataFrame, fixed: Sequence[str], levels: Sequence[str], aggregates: Sequence[Column]
+) -> DataFrame:
+    sets = [[*fixed, *levels[:depth]] for depth in range(len(levels) + 1)]
+    depth = (len(levels) - F.bit_count(F.grouping_id())).alias("depth")
+    return rows.groupingSets(sets, *fixed, *levels).agg(depth, *aggregates)
+
+
 def aggregate(rows: DataFrame, by: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
     """One row per group with its measures. Without measures, the distinct groups."""
     if not measures:
@@ -56,11 +71,8 @@ def aggregate(rows: DataFrame, by: Sequence[str], measures: Sequence[Measure]) -
 
 def accumulate(rows: DataFrame, by: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
     """Reduce rows to the mergeable state of the measures."""
-    counted = sorted({item.member for item in distinct_counts(measures)})
-    if len(counted) > 1 or not all(isinstance(rows.schema[name].dataType, T.IntegralType) for name in counted):
-        raise ValueError(f"distinct counts can be merged for one integer member only, not for {counted}")
-    blocks = [id_block(F.col(name)).alias(ID_BLOCK) for name in counted]
-    return rows.groupBy(*by, *blocks).agg(*_over_rows(_ACCUMULATE, rows, measures))
+    grouped = _with_block(rows, measures).groupBy(*by, *_blocks(measures))
+    return grouped.agg(*_over_rows(_ACCUMULATE, rows, measures))
 
 
 def merge(state: DataFrame, by: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
@@ -68,14 +80,19 @@ def merge(state: DataFrame, by: Sequence[str], measures: Sequence[Measure]) -> D
     return state.groupBy(*by, *_blocks(measures)).agg(*_over_state(_MERGE, measures))
 
 
+def accumulate_levels(
+    rows: DataFrame, within: Sequence[str], levels: Sequence[str], measures: Sequence[Measure]
+) -> DataFrame:
+    """Reduce rows to state at every depth of a hierarchy. `depth` tells a subtotal from a null label."""
+    fixed = [*within, *_blocks(measures)]
+    return _at_every_depth(_with_block(rows, measures), fixed, levels, _over_rows(_ACCUMULATE, rows, measures))
+
+
 def merge_levels(
     state: DataFrame, within: Sequence[str], levels: Sequence[str], measures: Sequence[Measure]
 ) -> DataFrame:
-    """Merge state at every depth of a hierarchy. `depth` tells a subtotal from a null label."""
-    fixed = [*within, *_blocks(measures)]
-    sets = [[*fixed, *levels[:depth]] for depth in range(len(levels) + 1)]
-    depth = (len(levels) - F.bit_count(F.grouping_id())).alias("depth")
-    return state.groupingSets(sets, *fixed, *levels).agg(depth, *_over_state(_MERGE, measures))
+    """Like `accumulate_levels`, from the state of the lowest level."""
+    return _at_every_depth(state, [*within, *_blocks(measures)], levels, _over_state(_MERGE, measures))
 
 
 def settle(state: DataFrame, by: Sequence[str], measures: Sequence[Measure]) -> DataFrame:

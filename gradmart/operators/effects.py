@@ -1,83 +1,108 @@
-"""Least squares of a value on categorical factors: a constant plus one effect per category."""
+"""Least squares of a value on categorical factors: a constant plus one effect per category.
 
-from collections.abc import Callable, Sequence
-from itertools import combinations_with_replacement
+Spark sums the normal equations in one pass. They have an entry for each two categories that occur together,
+however many rows there are, and are solved by conjugate gradients. Collinear factors make them singular, which
+does that method no harm.
+"""
+
+from collections.abc import Sequence
+from itertools import product
+from math import inf
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from gradmart.operators.joins import lookup_group
-from gradmart.operators.rows import fan_out, fetch_small
+from gradmart.operators.joins import lookup, lookup_group
+from gradmart.operators.rows import fan_out, fetch_up_to
 from gradmart.sources.inline import inline_rows
+from gradmart.sources.scratch import materialize
 
 EFFECTS_SCHEMA = "factor string, category string, effect double"
 
-# The normal equations grow with the number of categories, not with the number of rows.
-MAX_COEFFICIENTS = 2_000_000
+MAX_LOCAL_ENTRIES = 200_000
+MAX_STEPS_PER_TERM = 10
+# The fit is complete when no category's mean residual is larger.
 TOLERANCE = 1e-12
 
 
-def fit_effects(rows: DataFrame, factors: Sequence[str], value: str) -> DataFrame:
+def fit_effects(rows: DataFrame, factors: Sequence[str], value: str, local_limit: int = MAX_LOCAL_ENTRIES) -> DataFrame:
     """The effect of each category of the text columns `factors`; the row without a factor is the constant.
 
-    Null is a category. Spark sums the normal equations in one pass, and only those are solved in memory. The
-    effects of a factor average to zero over the rows, so zero is the neutral guess for an unseen category.
+    Null is a category. The effects of a factor average to zero over the rows, so zero is the neutral guess for
+    an unseen category. Equations of up to `local_limit` entries are solved in memory, larger ones by Spark.
     """
-    cells = rows.groupBy(*factors).agg(F.count(value).alias("rows"), F.sum(value).alias("total"))
-    pairs = (
-        {"a": F.lit(a), "a_category": F.col(a), "b": F.lit(b), "b_category": F.col(b)}
-        for a, b in combinations_with_replacement(factors, 2)
-    )
-    sums = (
-        fan_out(cells.where(F.col("rows") > 0), ["rows", "total"], pairs)
-        .groupBy("a", "a_category", "b", "b_category")
-        .agg(F.sum("rows"), F.sum("total"))
-    )
-    entries = fetch_small(sums, MAX_COEFFICIENTS, "pairs of categories that occur together")
-    return inline_rows(rows.sparkSession, _solve(entries), EFFECTS_SCHEMA)
+    equations = _normal_equations(rows, factors, value)
+    entries = fetch_up_to(equations, local_limit)
+    if entries is None:
+        return _solve_distributed(materialize(equations, "normal-equations"))
+    return inline_rows(rows.sparkSession, _solve_in_memory(entries) if entries else [], EFFECTS_SCHEMA)
 
 
 def with_fitted(rows: DataFrame, effects: DataFrame, factors: Sequence[str], name: str) -> DataFrame:
     """Add the value that the fitted `effects` predict for each row."""
     constant = effects.where(F.col("factor").isNull()).agg(F.sum("effect")).scalar()
-    rows = rows.withColumn(name, constant)
+    fitted = rows.withColumn(name, constant)
     for factor in factors:
         own = effects.where(F.col("factor") == factor).select(F.col("category").alias(factor), "effect")
         added = F.col(name) + F.coalesce("effect", F.lit(0.0))
-        rows = lookup_group(rows, own, [factor]).withColumn(name, added).drop("effect")
-    return rows
+        fitted = lookup_group(fitted, own, [factor], probe=rows).withColumn(name, added).drop("effect")
+    return fitted
 
 
-def _solve(entries: Sequence[tuple]) -> list[tuple]:
-    margins = {entry[:2]: entry[4:] for entry in entries if entry[0] == entry[2]}
-    if not margins:
-        return []
-    place = {category: index for index, category in enumerate(margins)}
-    sizes, totals = np.array(list(margins.values()), dtype=float).T
-    crossed = [(place[entry[:2]], place[entry[2:4]], entry[4]) for entry in entries if entry[0] != entry[2]]
-    a, b, together = np.array(crossed, dtype=np.int64).reshape(-1, 3).T
+def _normal_equations(rows: DataFrame, factors: Sequence[str], value: str) -> DataFrame:
+    """For each `term`, a factor with a category, and each `other`: the `rows` that have both and their `total`."""
 
-    def gram_times(vector: np.ndarray) -> np.ndarray:
-        others = np.bincount(a, together * vector[b], len(sizes)) + np.bincount(b, together * vector[a], len(sizes))
-        return sizes * vector + others
+    def term(factor: str) -> Column:
+        return F.struct(F.lit(factor).alias("factor"), F.col(factor).alias("category"))
+
+    valued = rows.where(F.col(value).isNotNull())
+    cells = valued.groupBy(*factors).agg(F.count("*").alias("rows"), F.sum(value).alias("total"))
+    entries = ({"term": term(first), "other": term(second)} for first, second in product(factors, factors))
+    sums = [F.sum(column).alias(column) for column in ("rows", "total")]
+    return fan_out(cells, ["rows", "total"], entries).groupBy("term", "other").agg(*sums)
 
-    constant = totals.sum() / sizes.sum()
-    effects = _conjugate_gradients(gram_times, totals - constant * sizes, sizes).tolist()
-    return [(None, None, float(constant)), *((*category, effect) for category, effect in zip(margins, effects))]
 
+def _solve_in_memory(entries: Sequence[Row]) -> list[tuple]:
+    margins = [entry for entry in entries if entry.term == entry.other]
+    place = {margin.term: index for index, margin in enumerate(margins)}
+    terms, others, together = np.array([(place[entry.term], place[entry.other], entry.rows) for entry in entries]).T
+    sizes, totals = np.array([(margin.rows, margin.total) for margin in margins], dtype=float).T
 
-def _conjugate_gradients(times: Callable, target: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
-    """Solve a consistent positive semi-definite system. Collinear factors make it singular, which is no harm."""
-    solution, residual = np.zeros_like(target), target
-    direction = residual / diagonal
-    energy = residual @ direction
-    for _ in range(10 * len(target)):
-        if np.abs(residual / diagonal).max() < TOLERANCE:
+    constant = totals.sum() / sizes.sum()
+    residual, previous_energy = totals - constant * sizes, inf
+    effects, direction = np.zeros((2, len(margins)))
+    for _ in range(MAX_STEPS_PER_TERM * len(margins)):
+        mean_residual = residual / sizes
+        if np.abs(mean_residual).max() < TOLERANCE:
             break
-        image = times(direction)
+        energy = residual @ mean_residual
+        direction = mean_residual + energy / previous_energy * direction
+        image = np.bincount(terms, together * direction[others])
         step = energy / (direction @ image)
-        solution, residual = solution + step * direction, residual - step * image
-        energy, previous = residual @ (residual / diagonal), energy
-        direction = residual / diagonal + energy / previous * direction
-    return solution
+        effects, residual, previous_energy = effects + step * direction, residual - step * image, energy
+    return [(None, None, float(constant)), *((*term, effect) for term, effect in zip(place, effects.tolist()))]
+
+
+def _solve_distributed(equations: DataFrame) -> DataFrame:
+    """The same steps with the vectors as the columns of a table, at a few Spark jobs each."""
+    size, effect, residual, direction, image = map(F.col, ["rows", "effect", "residual", "direction", "image"])
+    mean_residual = residual / size
+    margins = equations.where(F.col("term") == F.col("other")).drop("other")
+    terms, constant = margins.agg(F.count("*"), F.sum("total") / F.sum(size)).first()
+
+    start = {"effect": F.lit(0.0), "direction": F.lit(0.0), "residual": F.col("total") - constant * size}
+    vectors, previous_energy = margins.withColumns(start), inf
+    for _ in range(MAX_STEPS_PER_TERM * terms):
+        energy, largest = vectors.agg(F.sum(residual * mean_residual), F.max(F.abs(mean_residual))).first()
+        if largest < TOLERANCE:
+            break
+        vectors = vectors.withColumn("direction", mean_residual + energy / previous_energy * direction)
+        products = lookup(equations, vectors.select(F.col("term").alias("other"), direction), ["other"], equations)
+        images = products.groupBy("term").agg(F.sum(size * direction).alias("image"))
+        vectors = materialize(vectors.join(images, "term"), "effects")
+        step, previous_energy = energy / vectors.agg(F.sum(direction * image)).first()[0], energy
+        moved = {"effect": effect + step * direction, "residual": residual - step * image}
+        vectors = vectors.withColumns(moved).drop("image")
+    intercept = inline_rows(equations.sparkSession, [(None, None, constant)], EFFECTS_SCHEMA)
+    return intercept.unionByName(vectors.select("term.*", effect))

@@ -1,18 +1,22 @@
 """Many-to-one lookups that hold up under a hot or missing key."""
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradmart.functions.logic import all_set
 
+logger = logging.getLogger(__name__)
+
 LANES = 1_024
 
-# A key is hot if it is among the most frequent in a sample, and not by chance.
 SAMPLE_FRACTION = 0.01
-MAX_HOT_KEYS = 100
+# A key that is sampled less often than this may be frequent by chance.
 MIN_SAMPLED_ROWS = 20
+# A hot key holds at least one row in this many, so there cannot be more hot keys than that.
+MAX_HOT_KEYS = 1_000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -24,33 +28,23 @@ def fits_broadcast(table: DataFrame) -> bool:
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], probe: DataFrame | None = None) -> DataFrame:
     """Add the columns of `table`, which has at most one row per key, to every row. Null matches nothing.
 
-    A table that is known to be small is broadcast. Otherwise both sides are shuffled on the key and a salt.
-    Rows with a null key, often most of a fact, and rows with a key that is hot in `probe` are spread over
-    many lanes, and the table's row for a hot key is repeated in each. `probe` is anything with the same keys
-    that is cheap to read, such as the fact before any join; leave it out for rows that are already aggregated.
-
-    The sample only decides where rows meet, never the result. Adaptive execution splits any skew that is
-    left: the salt keeps this shuffle apart from neighbouring aggregations, which would otherwise prevent that.
+    A table that is known to be small is broadcast. Otherwise `probe` is sampled for hot keys. It is anything
+    with the same keys that is cheap to read, such as the fact before any join; leave it out for rows that are
+    already aggregated. Evenly spread keys get a plain join, which needs no shuffle if both sides are bucketed.
+    Hot and null keys are salted. The sample only decides where rows meet, never the result.
     """
     keys = list(keys)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, "left")
 
     fingerprint = F.xxhash64(*(F.col(key).cast(table.schema[key].dataType) for key in keys))
-    worth_sampling = probe is not None and not probe.isStreaming and not fits_broadcast(probe.select(*keys))
-    hot = _most_frequent(probe.where(all_set(*keys)).select(fingerprint)) if worth_sampling else []
-    spread = ~all_set(*keys) | fingerprint.isin(hot)
-    # The input partition makes a salt that is even for identical rows, and the same when a task is run again.
-    salted = rows.withColumn("_lane", F.when(spread, F.spark_partition_id() % LANES).otherwise(0))
-    last_lane = F.when(fingerprint.isin(hot), LANES - 1).otherwise(0)
-    repeated = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), last_lane)))
-    return salted.join(repeated, [*keys, "_lane"], "left").drop("_lane")
-
-
-def _most_frequent(values: DataFrame) -> list[int]:
-    counts = values.toDF("value").sample(SAMPLE_FRACTION, seed=0).groupBy("value").count()
-    frequent = counts.where(F.col("count") >= MIN_SAMPLED_ROWS).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    return [value for value, _ in frequent.collect()]
+    if probe is None or probe.isStreaming or fits_broadcast(probe.select(*keys)):
+        return _salted_lookup(rows, table, keys, is_hot=F.lit(False))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if hot := hot_values(probe, fingerprint, partitions):
+        logger.info("salting %d hot values of %s", len(hot), ", ".join(keys))
+        return _salted_lookup(rows, table, keys, is_hot=fingerprint.isin(hot))
+    return rows.join(table, keys, "left")
 
 
 def lookup_group(rows: DataFrame, groups: DataFrame, keys: Sequence[str], probe: DataFrame | None = None) -> DataFrame:
@@ -59,3 +53,28 @@ def lookup_group(rows: DataFrame, groups: DataFrame, keys: Sequence[str], probe:
     table = groups.select(group, *(column for column in groups.columns if column not in keys))
     probe = None if probe is None else probe.select(group)
     return lookup(rows.select("*", group), table, ["_group"], probe).drop("_group")
+
+
+def hot_values(rows: DataFrame, value: Column, partitions: int) -> list:
+    """The values, null included, that by a sample would each fill one of so many partitions on their own."""
+    sampled = rows.select(value.alias("value")).sample(SAMPLE_FRACTION, seed=0)
+    counts = sampled.rollup("value").agg(F.count("*").alias("rows"), F.grouping("value").alias("is_total"))
+    ranked = counts.orderBy(F.desc("is_total"), F.desc("rows")).limit(MAX_HOT_KEYS + 1).collect()
+    if not ranked:
+        return []
+    total, *leaders = ranked
+    threshold = max(total.rows / min(partitions, MAX_HOT_KEYS), MIN_SAMPLED_ROWS)
+    return [leader.value for leader in leaders if leader.rows >= threshold]
+
+
+def _salted_lookup(rows: DataFrame, table: DataFrame, keys: list[str], is_hot: Column) -> DataFrame:
+    """Spread the rows of hot and null keys over many lanes, and repeat the table's row for a hot key in each.
+
+    Adaptive execution splits any skew that is left: the salt keeps this shuffle apart from neighbouring
+    aggregations, which would otherwise prevent that.
+    """
+    # The input partition makes a salt that is even for identical rows, and the same when a task is run again.
+    lane = F.when(is_hot | ~all_set(*keys), F.spark_partition_id() % LANES).otherwise(0)
+    lanes = F.sequence(F.lit(0), F.when(is_hot, LANES - 1).otherwise(0))
+    repeated = table.withColumn("_lane", F.explode(lanes))
+    return rows.withColumn("_lane", lane).join(repeated, [*keys, "_lane"], "left").drop("_lane")

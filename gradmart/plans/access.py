@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradmart.model.tables import FACTS, PROGRAMMES, SUBMISSIONS, Table
+from gradmart.model.tables import FACTS, PROGRAMMES, QUARANTINE, SUBMISSIONS, Table
 from gradmart.operators.rows import fan_out
 from gradmart.sources.inline import inline_rows
 from gradmart.sources.warehouse import Warehouse
@@ -45,10 +45,11 @@ def scoped(warehouse: Warehouse, grants: Grants, principals: str | Iterable[str]
     versions = warehouse[PROGRAMMES].join(allowed, "id_prodi", "left_semi")
 
     def read(table: Table) -> DataFrame:
+        rows = warehouse[table]
         if table in FACTS:
-            return warehouse[table].join(versions, "prodi_sk", "left_semi").select(*table.columns)
-        if table is SUBMISSIONS:
-            return warehouse[table].join(allowed, "id_prodi", "left_semi").select(*table.columns)
-        return warehouse[table]
+            return rows.join(versions, "prodi_sk", "left_semi").select(*rows.columns)
+        if table in (SUBMISSIONS, QUARANTINE):
+            return rows.join(allowed, "id_prodi", "left_semi").select(*rows.columns)
+        return rows
 
-    return Warehouse(warehouse.spark, read)
+    return Warehouse(warehouse.spark, read, restricted=True)

@@ -16,6 +16,8 @@ from gradmart.sources.warehouse import Warehouse
 # A row of an unknown or undated snapshot is older than any other.
 RECENCY = ("tanggal_refresh", "id_fact")
 
+OUTCOME_CLASSES = ("absorbed", "not_absorbed", "unclassified")
+
 
 def outcome_per_snapshot(outcomes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each graduate's outcome in each snapshot. Of rows that were loaded twice the later key counts."""

@@ -9,10 +9,11 @@ from gradmart.functions.logic import some
 from gradmart.model.dimensions import HIERARCHY
 from gradmart.model.measures import resolve
 from gradmart.model.tables import Table
-from gradmart.operators.aggregation import evaluate, merge_levels, settle
+from gradmart.operators.aggregation import accumulate_levels, evaluate, merge_levels, settle
 from gradmart.operators.filters import Filter, all_of, equals
-from gradmart.operators.measures import Measure
+from gradmart.operators.measures import Measure, distinct_counts, members_of
 from gradmart.plans.requests import measure_state, measured_rows, summarize
+from gradmart.plans.star import label
 from gradmart.sources.warehouse import Warehouse
 
 Path = Sequence[str | None]
@@ -64,14 +65,18 @@ def subtotals(
 ) -> DataFrame:
     """Every level of the hierarchy for each combination of `within`, from the total (`depth` 0) downwards.
 
-    The fact is aggregated once, at the lowest level. The levels above merge that state, so means and
-    distinct counts are exact everywhere.
+    The fact is read once, and means and distinct counts are exact at every level. Sums are merged upwards from
+    the lowest level. Id sets would hardly have shrunk by then, so they are built for all levels in one step.
     """
     resolved = resolve(measures)
-    rows = measured_rows(warehouse, measures, over)
-    leaves = measure_state(warehouse, rows, resolved, [*within, *levels], where)
+    rows, lowest = measured_rows(warehouse, measures, over), [*within, *levels]
+    if distinct_counts(resolved):
+        labelled = label(warehouse, rows, [*lowest, *members_of(resolved)], where)
+        state = accumulate_levels(labelled, within, levels, resolved)
+    else:
+        state = merge_levels(measure_state(warehouse, rows, resolved, lowest, where), within, levels, resolved)
     groups = [*within, "depth", *levels]
-    return evaluate(settle(merge_levels(leaves, within, levels, resolved), groups, resolved), groups, resolved)
+    return evaluate(settle(state, groups, resolved), groups, resolved)
 
 
 def _path_filters(path: Path, levels: Sequence[str]) -> list[Filter]:

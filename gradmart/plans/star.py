@@ -63,6 +63,12 @@ def owners(rows: DataFrame, members: Iterable[str]) -> list[Dimension]:
     return needed
 
 
+def columns_behind(rows: DataFrame, members: Sequence[str]) -> list[str]:
+    """The columns of `rows` from which these members can be had: the members themselves, or foreign keys."""
+    present = [member for member in members if member in rows.columns]
+    return list(dict.fromkeys([*present, *(dimension.foreign_key for dimension in owners(rows, members))]))
+
+
 def label(
     warehouse: Warehouse,
     rows: DataFrame,

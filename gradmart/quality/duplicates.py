@@ -1,4 +1,4 @@
-"""Finding one employer that is registered under several business keys."""
+"""Finding one employer or graduate that is registered several times."""
 
 from collections.abc import Sequence
 
@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from gradmart.functions.logic import all_set
 from gradmart.functions.text import match_name
-from gradmart.model.tables import EMPLOYERS, OUTCOMES
+from gradmart.model.tables import EMPLOYERS, GRADUATES, OUTCOMES
 from gradmart.operators.aggregation import add_counts
 from gradmart.operators.components import connected_components
 from gradmart.operators.joins import lookup
-from gradmart.sources.scratch import checkpoint
+from gradmart.sources.scratch import checkpoint, materialize
 from gradmart.sources.warehouse import Source, open_warehouse
 
 # Match names of what graduates type instead of an employer: 'undisclosed' and '100% freelance'.
@@ -47,3 +47,22 @@ def employer_duplicates(spark: SparkSession, source: Source) -> DataFrame:
     totals = [F.count("*").alias("group_size"), F.sum("responses").alias("group_responses")]
     grouped = lookup(employers, employers.groupBy("group_id").agg(*totals), ["group_id"], probe=employers)
     return grouped.select(EMPLOYER_ID, "group_id", "group_size", "group_responses")
+
+
+def graduate_duplicates(spark: SparkSession, source: Source) -> DataFrame:
+    """The graduates who share a student number, ignoring case, spaces and punctuation.
+
+    One person under two keys counts twice among the graduates and lowers the response rate. `first_id` is the
+    least key with that number. Without `same_name` the number was more likely mistyped than registered twice.
+    """
+    graduates = open_warehouse(spark, source)[GRADUATES].withColumn("number", match_name("nim"))
+    numbered = graduates.where(F.col("number") != "")
+    name = F.coalesce(match_name("nama"), F.lit(""))
+    holders = numbered.groupBy("number").agg(
+        F.min(GRADUATES.key).alias("first_id"),
+        F.count("*").alias("registrations"),
+        ((F.min(name) == F.max(name)) & (F.min(name) != "")).alias("same_name"),
+    )
+    shared = materialize(holders.where(F.col("registrations") > 1), "shared-numbers")
+    found = lookup(numbered, shared, ["number"], probe=numbered).where(all_set("first_id"))
+    return found.select(GRADUATES.key, "nim", "nama", "tahun_lulus", "first_id", "registrations", "same_name")

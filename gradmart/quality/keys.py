@@ -1,47 +1,44 @@
-"""Do the facts point at dimension rows, and does each fact keep its grain?"""
-
-from functools import partial
+"""Do the facts point at dimension rows? Nothing enforces their foreign keys."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradmart.functions.logic import all_set, differs, some
-from gradmart.loading.working_copy import rewrite, working_copy
+from gradmart.functions.logic import all_set
 from gradmart.model.dimensions import STAR, reachable
-from gradmart.model.tables import FACTS, GRAIN, RATINGS, Table, VersionedTable
+from gradmart.model.tables import FACTS, Table, VersionedTable
 from gradmart.operators.aggregation import add_counts
-from gradmart.operators.parallel import run_together
-from gradmart.operators.rows import fan_out, union_all
+from gradmart.operators.rows import union_all
 from gradmart.sources.inline import inline_rows
 from gradmart.sources.warehouse import Source, Warehouse, open_warehouse
 
 LINKS = [(fact, dimension) for fact in FACTS for dimension in reachable(fact.columns, STAR)]
-_TARGETS = list(dict.fromkeys(dimension.table for dimension in STAR))
+LINK = ["fact_table", "key_column"]
 
 
 def check_star_keys(spark: SparkSession, source: Source) -> DataFrame:
     """For each link from a fact to a dimension: null keys, orphans, expired versions and repeated keys.
 
+    The first three explain the unlabelled group of a chart, and a repeated dimension key would double facts.
     Each fact is read once and reduced to a count per key before any join, so a hot key is a single row.
     """
     warehouse = open_warehouse(spark, source)
     links = inline_rows(
         spark,
-        [(no, _TARGETS.index(link.table), fact.name, link.foreign_key) for no, (fact, link) in enumerate(LINKS)],
-        "link int, target int, fact_table string, key_column string",
+        [(fact.name, dimension.foreign_key, dimension.table.name) for fact, dimension in LINKS],
+        "fact_table string, key_column string, dimension string",
     )
     known = _dimension_keys(warehouse)
-    repeated = known.groupBy("target").agg(F.count_if(F.col("copies") > 1).alias("repeated_keys"))
+    repeated = known.groupBy("dimension").agg(F.count_if(F.col("copies") > 1).alias("repeated_keys"))
     orphan = all_set("key") & F.col("copies").isNull()
 
     def rows_where(condition: Column) -> Column:
         return add_counts(F.when(condition, F.col("count")))
 
     findings = (
-        _foreign_keys(warehouse)
-        .join(links.select("link", "target"), "link")
-        .join(known, ["target", "key"], "left")
-        .groupBy("link")
+        union_all(_foreign_keys(warehouse, fact) for fact in FACTS)
+        .join(links, LINK)
+        .join(known, ["dimension", "key"], "left")
+        .groupBy(*LINK)
         .agg(
             add_counts("count").alias("fact_rows"),
             rows_where(F.col("key").isNull()).alias("null_rows"),
@@ -50,54 +47,23 @@ def check_star_keys(spark: SparkSession, source: Source) -> DataFrame:
             rows_where(F.col("expired")).alias("expired_rows"),
         )
     )
-    return links.join(findings, "link", "left").join(repeated, "target", "left").drop("link", "target").fillna(0)
-
+    return links.join(findings, LINK, "left").join(repeated, "dimension", "left").drop("dimension").fillna(0)
 
-def _foreign_keys(warehouse: Warehouse) -> DataFrame:
-    def keys_of(fact: Table) -> DataFrame:
-        own = [(no, link) for no, (owner, link) in enumerate(LINKS) if owner is fact]
-        return fan_out(warehouse[fact], [], ({"link": F.lit(no), "key": F.col(link.foreign_key)} for no, link in own))
 
-    return union_all(map(keys_of, FACTS)).groupBy("link", "key").count()
+def _foreign_keys(warehouse: Warehouse, fact: Table) -> DataFrame:
+    """The number of the fact's rows for each value of each foreign key."""
+    columns = [dimension.foreign_key for owner, dimension in LINKS if owner is fact]
+    counts = warehouse[fact].unpivot([], columns, "key_column", "key").groupBy("key_column", "key").count()
+    return counts.withColumn("fact_table", F.lit(fact.name))
 
 
 def _dimension_keys(warehouse: Warehouse) -> DataFrame:
+    """Each key of each dimension, with its number of `copies` and whether it is an `expired` version."""
+
     def keys_of(table: Table) -> DataFrame:
         expired = ~F.col(table.flag).eqNullSafe(True) if isinstance(table, VersionedTable) else F.lit(False)
-        keys = warehouse[table].select(F.lit(_TARGETS.index(table)), table.key, expired)
-        return keys.toDF("target", "key", "expired")
+        return warehouse[table].select(F.lit(table.name), table.key, expired).toDF("dimension", "key", "expired")
 
-    per_key = union_all(map(keys_of, _TARGETS)).groupBy("target", "key")
+    tables = dict.fromkeys(dimension.table for dimension in STAR)
+    per_key = union_all(map(keys_of, tables)).groupBy("dimension", "key")
     return per_key.agg(F.count("*").alias("copies"), F.bool_or("expired").alias("expired"))
-
-
-def at_grain(rows: DataFrame, fact: Table) -> DataFrame:
-    """The fact with one row per grain, the one with the greatest key, and its `copies` and `conflicting`.
-
-    A row with a null in its grain repeats nothing, so it forms a group of its own.
-    """
-    grain = GRAIN[fact]
-    values = [column for column in fact.columns[1:] if column not in grain]
-    varies = (differs(F.min(column), F.max(column)) | ~F.count(column).isin(0, F.count("*")) for column in values)
-    return (
-        rows.groupBy(*grain, F.when(~all_set(*grain), F.col(fact.key)).alias("alone"))
-        .agg(
-            F.max(fact.key).alias(fact.key),
-            *(F.max_by(column, fact.key).alias(column) for column in values),
-            F.count("*").alias("copies"),
-            some(varies).alias("conflicting"),
-        )
-        .select(*fact.columns, "copies", "conflicting")
-    )
-
-
-def check_fact_grain(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Store the three facts without rows that were loaded twice, and list the grains that had such rows."""
-    with working_copy(open_warehouse(spark, source), target, FACTS) as draft:
-        writes = [partial(rewrite, draft, fact, at_grain(draft.read(fact.name), fact)) for fact in FACTS]
-        cleaned = run_together(spark, writes)
-    repeats = union_all(
-        rows.where(F.col("copies") > 1).withColumns({"fact_table": F.lit(fact.name), "kept_key": F.col(fact.key)})
-        for fact, rows in zip(FACTS, cleaned)
-    )
-    return repeats.select("fact_table", *GRAIN[RATINGS], "copies", "kept_key", "conflicting")

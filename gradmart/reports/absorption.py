@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from gradmart.functions.logic import all_set
 from gradmart.model.dimensions import HIERARCHY
-from gradmart.model.measures import measure
+from gradmart.model.measures import JOB_WAIT, measure
+from gradmart.model.policy import STANDARD_POLICY
 from gradmart.model.tables import OUTCOMES
 from gradmart.operators.aggregation import add_counts
 from gradmart.operators.filters import equals, is_set, one_of
 from gradmart.operators.measures import count, difference, ratio
 from gradmart.operators.rows import union_all, with_share
-from gradmart.plans.answers import RECENCY, outcome_class
+from gradmart.plans.answers import RECENCY, latest_outcome, outcome_class
 from gradmart.plans.hierarchy import Path, drill_trail, subtotals
 from gradmart.plans.requests import summarize
 from gradmart.plans.star import Versions, label, with_members
@@ -64,6 +65,26 @@ def job_search_timing(spark: SparkSession, source: Source) -> DataFrame:
     return summarize(open_warehouse(spark, source), measures, by)
 
 
+def job_wait_curve(spark: SparkSession, source: Source, months: int = 24) -> DataFrame:
+    """Per degree level, cohort and month after graduating: the share of working graduates who had a job by then.
+
+    The three wait bands are points of this curve, which shows where a threshold might be set instead. Each
+    graduate counts once, with their latest outcome, if they work and gave a wait that is not negative.
+    """
+    warehouse = open_warehouse(spark, source)
+    by = ["jenjang", "tahun_lulus"]
+    latest = latest_outcome(warehouse, ["prodi_sk", "status_alumni_sk", JOB_WAIT]).where(F.col(JOB_WAIT) >= 0)
+    placed_by_month = F.array(*(F.count_if(F.col(JOB_WAIT) <= month) for month in range(months + 1)))
+    return (
+        with_members(warehouse, latest, [*by, "status_code"])
+        .where(F.col("status_code").isin(*STANDARD_POLICY.working))
+        .groupBy(*by)
+        .agg(F.count("*").alias("working"), placed_by_month.alias("placed_by_month"))
+        .select(*by, F.posexplode("placed_by_month").alias("month", "placed"), "working")
+        .withColumn("share", F.col("placed") / F.col("working"))
+    )
+
+
 def degree_level_comparison(
     spark: SparkSession, source: Source, levels: Sequence[str] = ("D3", "D4")
 ) -> DataFrame:

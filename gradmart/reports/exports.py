@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from gradmart.model.dimensions import HIERARCHY
 from gradmart.model.tables import CHOICES, OUTCOMES, RATINGS
-from gradmart.plans.star import label, owners, with_members
+from gradmart.operators.joins import fits_broadcast
+from gradmart.plans.star import dimension_members, label, owners, with_members
 from gradmart.sources.store import TableStore
 from gradmart.sources.warehouse import Source, Warehouse, open_warehouse
 
@@ -56,12 +57,20 @@ def export_choices(spark: SparkSession, source: Source, target: str | None = Non
 def export(warehouse: Warehouse, rows: DataFrame, members: Sequence[str], store: TableStore, name: str) -> DataFrame:
     """Store the members of every row by snapshot week, and return the stored rows.
 
-    Rebalancing by week gives few, evenly sized files and splits a large week over many tasks. It happens
-    before the small dimensions are joined, so their text never crosses a shuffle.
+    Facts lie in load order, so while every dimension can be broadcast each task writes a week or two and
+    nothing is shuffled. A join that has to shuffle scatters the weeks over all tasks. The rows are then
+    rebalanced by week, which gives few, evenly sized files, before the small dimensions add their text.
     """
     growing = [dimension for dimension in owners(rows, members) if dimension.table.grows]
-    shuffled_members = [member for dimension in growing for member in dimension.owned(members)]
-    by_week = with_members(warehouse, rows, [*shuffled_members, WEEK], probe=rows).hint("rebalance", WEEK)
+    shuffled = [
+        member
+        for dimension in growing
+        if not fits_broadcast(dimension_members(warehouse, dimension, dimension.owned(members)))
+        for member in dimension.owned(members)
+    ]
+    by_week = with_members(warehouse, rows, [*shuffled, WEEK], probe=rows)
+    if shuffled:
+        by_week = by_week.hint("rebalance", WEEK)
     wide = label(warehouse, by_week.withColumn(WEEK_FOLDER, F.col(WEEK)), [*members, WEEK_FOLDER])
     with store.edit() as draft:
         return draft.replace(name, wide, partition_by=[WEEK_FOLDER]).drop(WEEK_FOLDER)

@@ -6,15 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradmart.functions.logic import all_set
+from gradmart.model.policy import STANDARD_POLICY
 from gradmart.model.tables import CHOICES, GRADUATES, OUTCOMES, RATINGS
 from gradmart.operators.joins import lookup_group
 from gradmart.operators.raking import rake
 from gradmart.operators.rows import union_all
+from gradmart.plans.answers import latest_outcome
+from gradmart.plans.star import with_members
 from gradmart.sources.scratch import checkpoint
 from gradmart.sources.warehouse import Source, open_warehouse
 
 STRATA = ("tahun_lulus", "label_sumber_biaya")
 
+# Standard errors on either side of an estimate that hold 95% of a normal distribution.
+Z_95 = 1.96
+
 
 def response_rate(spark: SparkSession, source: Source, by: Sequence[str] = STRATA) -> DataFrame:
     """How many registered graduates answered each section of the questionnaire, and how many none."""
@@ -53,3 +59,27 @@ def nonresponse_weights(
     cells = graduates.groupBy(*margins).agg(F.count("*").alias("population"), F.count("responded").alias("sample"))
     weighted = lookup_group(graduates.where("responded"), rake(cells, margins, passes), margins, probe=graduates)
     return weighted.select("id_alumni", *margins, "weight")
+
+
+def weighted_absorption(spark: SparkSession, source: Source, by: Sequence[str] = ("jenjang", "jurusan")) -> DataFrame:
+    """Absorption as it would be had every registered graduate answered, beside the rate among those who did.
+
+    Each respondent counts once, with their latest outcome and their `nonresponse_weights`. `margin_of_error` is
+    half the 95% interval of the weighted rate, from Kish's effective number of respondents.
+    """
+    warehouse = open_warehouse(spark, source)
+    latest = latest_outcome(warehouse, ["prodi_sk", "status_alumni_sk"])
+    respondents = latest.join(nonresponse_weights(spark, warehouse), "id_alumni")
+    absorbed = F.when(F.col("status_code").isin(*STANDARD_POLICY.absorbed), 1.0).otherwise(0.0)
+    weight, rate = F.col("weight"), F.col("weighted_rate")
+    return (
+        with_members(warehouse, respondents, [*by, "status_code"])
+        .groupBy(*by)
+        .agg(
+            F.count("*").alias("respondents"),
+            F.avg(absorbed).alias("absorption_rate"),
+            (F.sum(weight * absorbed) / F.sum(weight)).alias("weighted_rate"),
+            (F.sum(weight) ** 2 / F.sum(weight * weight)).alias("effective_respondents"),
+        )
+        .withColumn("margin_of_error", Z_95 * F.sqrt(rate * (1 - rate) / F.col("effective_respondents")))
+    )

@@ -10,12 +10,14 @@ from gradmart.model.policy import STANDARD_POLICY, Policy
 from gradmart.model.tables import OUTCOMES
 from gradmart.operators.bands import measure_bands
 from gradmart.operators.filters import compare
+from gradmart.operators.joins import lookup_group
 from gradmart.operators.measures import count, total
 from gradmart.operators.quantiles import exact_quantiles
 from gradmart.operators.rows import fan_out
 from gradmart.plans.requests import summarize
 from gradmart.plans.star import label
 from gradmart.sources.inline import inline_rows
+from gradmart.sources.scratch import materialize
 from gradmart.sources.warehouse import Source, open_warehouse
 
 PAY = "take_home_pay"
@@ -84,6 +86,24 @@ def pay_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     return exact_quantiles(paid, by, PAY, PERCENTILES, size="pay_count")
 
 
+def pay_outliers(spark: SparkSession, source: Source, factor: int = 10) -> DataFrame:
+    """The outcomes whose pay is more than `factor` times, or less than one `factor`th of, their programme's median.
+
+    These are mostly amounts typed in millions or with extra zeros, and a few of them move `pay_avg` a long way.
+    `magnitude` is by how many powers of ten the pay is off.
+    """
+    warehouse = open_warehouse(spark, source)
+    by = ["jenjang", "nama_prodi"]
+    paid = label(warehouse, warehouse[OUTCOMES], ["id_fact", "id_alumni", *by, PAY], [IS_PAID])
+    medians = exact_quantiles(paid, by, PAY, {"pay_median": PERCENTILES["pay_median"]}, size="pay_count")
+    pay, median = F.col(PAY).cast("double"), F.col("pay_median")
+    return (
+        lookup_group(paid, materialize(medians.drop("pay_count"), "median-pay"), by, probe=paid)
+        .where((pay > median * factor) | (pay * factor < median))
+        .withColumn("magnitude", F.round(F.log10(pay / median)).cast("int"))
+    )
+
+
 def estimated_pay_quantiles(
     spark: SparkSession, source: Source, percents: Sequence[int] = (10, 25, 50, 75, 90)
 ) -> DataFrame:

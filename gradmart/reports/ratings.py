@@ -3,16 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradmart.functions.idsets import holds_id, id_block
 from gradmart.model.policy import HIGHEST_SCORE, LOWEST_SCORE
-from gradmart.model.tables import GRAIN, OUTCOMES, RATINGS
+from gradmart.model.tables import OUTCOMES, RATINGS
+from gradmart.operators.aggregation import ID_BLOCK, accumulate
 from gradmart.operators.comoments import integer_correlation, pair_sums
 from gradmart.operators.filters import equals, is_set, none_of, one_of
 from gradmart.operators.joins import lookup
-from gradmart.operators.measures import count, difference, mean
-from gradmart.plans.answers import outcome_class, outcome_per_snapshot
+from gradmart.operators.measures import count, count_distinct, difference, mean
+from gradmart.plans.answers import OUTCOME_CLASSES, outcome_class, outcome_per_snapshot
 from gradmart.plans.indicators import RATED, indicator_keys, score_sheets
 from gradmart.plans.requests import summarize
-from gradmart.plans.star import label
+from gradmart.plans.star import with_members
+from gradmart.sources.scratch import materialize
 from gradmart.sources.warehouse import Source, open_warehouse
 
 # The two categories in which each competency is rated: as held at graduation, and as the job needs it.
@@ -48,15 +51,26 @@ def competency_gap(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def ratings_by_outcome(spark: SparkSession, source: Source) -> DataFrame:
-    """Scores per indicator, split by what the graduate was doing in the same snapshot."""
+    """Scores per indicator, split by what the graduate was doing in the same snapshot.
+
+    Shows on which competencies absorbed and not absorbed graduates see themselves differently. A rating whose
+    graduate has no outcome in that snapshot counts under 'no_outcome', so every rating is counted once.
+
+    The outcomes are first packed into id sets, 64 graduates to a row. That side is then small enough to
+    broadcast at far larger volumes, and the ratings, the largest fact, are shuffled only beyond those.
+    """
     warehouse = open_warehouse(spark, source)
-    grain = GRAIN[OUTCOMES]
-    answers = outcome_per_snapshot(warehouse[OUTCOMES], ["status_alumni_sk"])
-    outcome = outcome_class(F.col("status_code")).alias("outcome")
-    outcomes = label(warehouse, answers, [*grain, "status_code"]).select(*grain, outcome)
-    ratings = lookup(warehouse[RATINGS], outcomes, grain, probe=warehouse[RATINGS])
-    scores = summarize(warehouse, ["rating_count", "rating_avg"], ["outcome", "kode_field"], over=ratings)
-    return scores.fillna({"outcome": "no_outcome"})
+    graduate = F.col("id_alumni")
+    answers = with_members(warehouse, outcome_per_snapshot(warehouse[OUTCOMES], ["status_alumni_sk"]), ["status_code"])
+    classed = answers.withColumn("outcome", outcome_class(F.col("status_code")))
+    per_class = [count_distinct(name, "id_alumni", [equals("outcome", name)]) for name in OUTCOME_CLASSES]
+    id_sets = materialize(accumulate(classed, ["id_waktu"], per_class), "outcome-sets")
+
+    ratings = warehouse[RATINGS].withColumn(ID_BLOCK, id_block(graduate))
+    memberships = [F.when(holds_id(F.col(name), graduate), name) for name in OUTCOME_CLASSES]
+    outcome = F.coalesce(*memberships, F.lit("no_outcome"))
+    placed = lookup(ratings, id_sets, ["id_waktu", ID_BLOCK], probe=ratings).withColumn("outcome", outcome)
+    return summarize(warehouse, ["rating_count", "rating_avg"], ["outcome", "kode_field"], over=placed)
 
 
 def rating_correlations(spark: SparkSession, source: Source) -> DataFrame:

@@ -111,7 +111,7 @@ def merge_latest_ratings(spark: SparkSession, source: Source, target: str | None
         earlier = ratings.where(~F.col(CALENDAR.key).eqNullSafe(latest.key)) if latest else ratings
         stored.build(warehouse, earlier, [snapshot for snapshot in calendar.snapshots if snapshot != latest])
     if latest:
-        stored.add_snapshot(warehouse, latest)
+        stored.add_snapshots(warehouse, [latest])
     return stored.rows(MERGED_ROWS.name)
 
 

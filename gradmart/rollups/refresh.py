@@ -1,45 +1,89 @@
 """Daily upkeep of the stored rollups."""
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradmart.model.dimensions import GRADUATE
+from gradmart.model.dimensions import GRADUATE, HIERARCHY
 from gradmart.model.tables import Table
 from gradmart.operators.aggregation import add_counts
 from gradmart.operators.joins import fits_broadcast
+from gradmart.operators.measures import members_of
 from gradmart.operators.parallel import run_together
 from gradmart.operators.rows import union_all
+from gradmart.plans.requests import summarize
 from gradmart.plans.snapshots import Calendar
-from gradmart.plans.star import dimension_members, with_members
+from gradmart.plans.star import columns_behind, dimension_members, with_members
 from gradmart.rollups.definitions import DASHBOARD_ROLLUPS, Rollup
 from gradmart.rollups.stored import FACT_ROWS, StoredRollup
 from gradmart.sources.scratch import materialize
 from gradmart.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 def refresh_rollups(
-    warehouse: Warehouse, folder: str, rollups: Sequence[Rollup] = DASHBOARD_ROLLUPS, force: bool = False
+    warehouse: Warehouse,
+    folder: str,
+    rollups: Sequence[Rollup] = DASHBOARD_ROLLUPS,
+    force: bool = False,
+    incremental: bool = False,
 ) -> DataFrame:
     """Rebuild the rollups in `folder` that are missing or were built before the latest load.
 
     On most days this reads the calendar and writes nothing. Each rollup records its refresh key when it is
-    published, so a run that stopped is finished by running it again. A change to a dimension relabels old
-    facts without moving the key; use `force` after one.
+    published, so a run that stopped is finished by running it again.
+
+    force: rebuild all. A change to a dimension relabels old facts without moving the key, so use it after one.
+    incremental: merge only the new loads into the rollups that exist, at the cost of one snapshot rather than
+        of all history. Earlier weeks stay as they were; `rollup_drift` shows when they are due for a rebuild.
 
-    Returns one row per rollup: whether it was 'built' or 'skipped', and what it now holds.
+    Returns one row per rollup: whether it was 'built', 'merged' or 'skipped', and what it now holds.
     """
     calendar = Calendar(warehouse)
+
+    def action_for(item: StoredRollup) -> str:
+        if force or not item.exists():
+            return "built"
+        if item.is_fresh(calendar):
+            return "skipped"
+        return "merged" if incremental and item.only_lacks_loads(calendar) else "built"
+
     stored = [StoredRollup(warehouse.spark, rollup, folder) for rollup in rollups]
-    stale = [item for item in stored if force or not item.is_fresh(calendar)]
+    actions = {item: action_for(item) for item in stored}
+    to_build, to_merge = ([item for item in stored if actions[item] == action] for action in ("built", "merged"))
+    logger.info("refresh key %s: %d rollups to build, %d to merge", calendar.refresh_key, len(to_build), len(to_merge))
 
-    definitions = [item.rollup for item in stale]
+    definitions = [item.rollup for item in to_build]
     facts = {fact: _shared_rows(warehouse, fact, definitions) for fact in {item.fact for item in definitions}}
-    builds = [partial(item.build, warehouse, facts[item.rollup.fact], calendar.snapshots) for item in stale]
-    run_together(warehouse.spark, builds)
-    return union_all(_report(item, "built" if item in stale else "skipped") for item in stored)
+    builds = [partial(item.build, warehouse, facts[item.rollup.fact], calendar.snapshots) for item in to_build]
+    merges = [partial(item.add_snapshots, warehouse, calendar.snapshots) for item in to_merge]
+    run_together(warehouse.spark, [*builds, *merges])
+    return union_all(_report(item, action) for item, action in actions.items())
+
+
+def rollup_drift(warehouse: Warehouse, folder: str, rollups: Sequence[Rollup] = DASHBOARD_ROLLUPS) -> DataFrame:
+    """The programmes and weeks in which a stored rollup covers another number of rows than its fact now has.
+
+    Rows that arrive late for an old snapshot, and programmes that are renamed or moved, do not change the
+    refresh key. This finds both from two key columns of each fact, far more cheaply than a rebuild would.
+    """
+    groups = [*HIERARCHY, "minggu_snapshot"]
+    counts = [
+        StoredRollup(warehouse.spark, rollup, folder)
+        .rows(FACT_ROWS.name)
+        .select(F.lit(rollup.name).alias("rollup_name"), *groups, FACT_ROWS.value().alias("covered_rows"))
+        for rollup in rollups
+    ]
+    for fact in dict.fromkeys(rollup.fact for rollup in rollups):
+        readers = F.explode(F.lit([rollup.name for rollup in rollups if rollup.fact is fact]))
+        counts.append(summarize(warehouse, [FACT_ROWS], groups, over=fact).withColumn("rollup_name", readers))
+    totals = [add_counts(name).alias(name) for name in ("covered_rows", FACT_ROWS.name)]
+    compared = union_all(counts).groupBy("rollup_name", *groups).agg(*totals)
+    return compared.where(F.col("covered_rows") != FACT_ROWS.value())
 
 
 def _report(stored: StoredRollup, action: str) -> DataFrame:
@@ -54,8 +98,10 @@ def _report(stored: StoredRollup, action: str) -> DataFrame:
 
 def _shared_rows(warehouse: Warehouse, fact: Table, rollups: Sequence[Rollup]) -> DataFrame:
     """The fact, joined to the graduates in advance if several rollups would each shuffle it for that."""
-    readers = [rollup for rollup in rollups if rollup.fact is fact and GRADUATE.owned(rollup.members)]
-    members = GRADUATE.owned(member for rollup in readers for member in rollup.members)
-    if len(readers) < 2 or fits_broadcast(dimension_members(warehouse, GRADUATE, members)):
+    needs = [[*rollup.members, *members_of(rollup.measures)] for rollup in rollups if rollup.fact is fact]
+    members = [member for need in needs for member in need]
+    joining = sum(bool(GRADUATE.owned(need)) for need in needs)
+    if joining < 2 or fits_broadcast(dimension_members(warehouse, GRADUATE, GRADUATE.owned(members))):
         return warehouse[fact]
-    return materialize(with_members(warehouse, warehouse[fact], members, probe=warehouse[fact]), "cohort-facts")
+    joined = with_members(warehouse, warehouse[fact], GRADUATE.owned(members), probe=warehouse[fact])
+    return materialize(joined.select(*columns_behind(joined, members)), "cohort-facts")

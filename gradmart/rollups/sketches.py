@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradmart.operators.aggregation import add_counts
-from gradmart.plans.star import owners, with_members
+from gradmart.plans.star import columns_behind, with_members
 from gradmart.sources.warehouse import Warehouse
 
 LOG2_REGISTERS = 14
@@ -18,9 +18,7 @@ LOG2_REGISTERS = 14
 
 def sketch_graduates(warehouse: Warehouse, rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per combination of the members: the exact `row_count` and a `sketch` of the graduates."""
-    keys = [member for member in by if member in rows.columns]
-    keys += [dimension.foreign_key for dimension in owners(rows, by) if dimension.foreign_key not in keys]
-    per_key = rows.groupBy(*keys).agg(
+    per_key = rows.groupBy(*columns_behind(rows, by)).agg(
         F.count("*").alias("row_count"), F.hll_sketch_agg("id_alumni", LOG2_REGISTERS).alias("sketch")
     )
     return merge_sketches(with_members(warehouse, per_key, by), by)

@@ -13,7 +13,7 @@ from gradmart.operators.filters import Filter, all_of
 from gradmart.operators.measures import Formula, Measure, aggregates_of, count, distinct_counts
 from gradmart.plans.requests import arrange, measure_state
 from gradmart.plans.snapshots import Calendar, Snapshot
-from gradmart.rollups.definitions import Rollup
+from gradmart.rollups.definitions import DASHBOARD_ROLLUPS, Rollup
 from gradmart.sources.store import Draft, Edition, TableStore
 from gradmart.sources.warehouse import Warehouse
 
@@ -48,6 +48,12 @@ class StoredRollup:
     def is_fresh(self, calendar: Calendar) -> bool:
         return self.exists() and self.refresh_key() == calendar.refresh_key
 
+    def only_lacks_loads(self, calendar: Calendar) -> bool:
+        """Whether merging can bring it up to date: no load that it covers has been withdrawn or dated anew."""
+        covered = set(self.store.latest().notes.get("snapshots", ()))
+        dates = [snapshot.loaded_on for snapshot in calendar.snapshots if snapshot.key in covered]
+        return len(dates) == len(covered) and max(filter(None, dates), default=None) == self.refresh_key()
+
     def build(
         self, warehouse: Warehouse, rows: DataFrame | None = None, snapshots: Iterable[Snapshot] | None = None
     ) -> "StoredRollup":
@@ -62,21 +68,22 @@ class StoredRollup:
             self._write(draft, state.withColumn(MERGED_ROWS.name, F.lit(0).cast("long")), snapshots)
         return self
 
-    def add_snapshot(self, warehouse: Warehouse, snapshot: Snapshot) -> bool:
-        """Merge the facts of one load into the stored groups, reading no other facts.
+    def add_snapshots(self, warehouse: Warehouse, snapshots: Iterable[Snapshot]) -> bool:
+        """Merge the facts of those loads that it does not cover yet into the stored groups, reading no others.
 
         The groups and the list of merged loads are published together, so a load that is offered again,
         after a stop or not, is merged exactly once. Returns whether anything was done.
         """
         with self.store.edit() as draft:
             stored = self._read_state(draft, self._kept)
-            if snapshot.key in draft.notes["snapshots"]:
-                return False
-            load = warehouse[self.rollup.fact].where(F.col(CALENDAR.key) == snapshot.key)
-            added = self._state(warehouse, load).withColumn(MERGED_ROWS.name, FACT_ROWS.value())
-            both = stored.select(*added.columns).unionByName(added)
-            self._write(draft, merge(both, self.rollup.members, self._kept), [snapshot])
-        return True
+            covered = set(draft.notes["snapshots"])
+            pending = [snapshot for snapshot in snapshots if snapshot.key not in covered]
+            if pending:
+                loads = warehouse[self.rollup.fact].where(F.col(CALENDAR.key).isin([load.key for load in pending]))
+                added = self._state(warehouse, loads).withColumn(MERGED_ROWS.name, FACT_ROWS.value())
+                both = stored.select(*added.columns).unionByName(added)
+                self._write(draft, merge(both, self.rollup.members, self._kept), pending)
+        return bool(pending)
 
     def rows(self, *extra: str) -> DataFrame:
         """The stored groups with their measures, and any `extra` stored columns."""
@@ -129,3 +136,23 @@ class StoredRollup:
             refresh_key=max(filter(None, [draft.notes.get("refresh_key"), *dates]), default=None),
             snapshots=sorted([*draft.notes.get("snapshots", []), *(snapshot.key for snapshot in added)]),
         )
+
+
+def covering_rollup(
+    warehouse: Warehouse,
+    folder: str,
+    measures: Sequence[str | Measure],
+    by: Sequence[str] = (),
+    where: Sequence[Filter] = (),
+) -> StoredRollup | None:
+    """The coarsest up-to-date rollup in `folder` that has everything a request names, if there is one.
+
+    Rollups hold every programme, so none is offered to a caller whose warehouse is restricted.
+    """
+    coarsest_first = sorted(DASHBOARD_ROLLUPS, key=lambda rollup: len(rollup.members))
+    stored = (StoredRollup(warehouse.spark, rollup, folder) for rollup in coarsest_first)
+    covering = [item for item in stored if not item.lacks(measures, by, where)]
+    if warehouse.restricted or not covering:
+        return None
+    calendar = Calendar(warehouse)
+    return next((item for item in covering if item.is_fresh(calendar)), None)

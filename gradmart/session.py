@@ -10,6 +10,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Beyond 2,000 shuffle partitions Spark reports only average block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A lookup whose partitions turn out this small is hashed, which spares sorting the fact.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # One rollup generates dozens of classes. With room for only 100, a session compiles every request anew.
+    "spark.sql.codegen.cache.maxEntries": "5000",
     # Recording the Python call site of every column expression takes longer than planning a report.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

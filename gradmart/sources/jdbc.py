@@ -20,7 +20,8 @@ class Database:
     """How to reach a database.
 
     `properties` go to Spark's JDBC source (user, password and so on). `table_names` maps a warehouse table
-    to its name in the database where that differs. `slices` is the number of parallel connections.
+    to its name in the database where that differs, or to `(SELECT ...) alias` where columns have to be renamed
+    or cast. `slices` is the number of parallel connections.
     """
 
     url: str = field(repr=False)

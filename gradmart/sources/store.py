@@ -4,13 +4,14 @@ Plain Parquet has no transactions, so nothing here is ever overwritten or delete
 and then one small numbered manifest that lists the folders of every table. Readers follow the newest
 manifest: they see the old tables until the job is complete, and a job that stops leaves nothing visible.
 
-    <root>/<table>/<random name>/part-*.parquet
+    <root>/<table>/write=<random name>/part-*.parquet
     <root>/_editions/00000001.json
 
 A store expects one writer at a time.
 """
 
 import json
+import logging
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
@@ -24,6 +25,8 @@ from gradmart.sources.files import SharedPath
 from gradmart.sources.inline import inline_rows
 from gradmart.sources.scratch import scratch_folder
 
+logger = logging.getLogger(__name__)
+
 BULK = "bulk"
 
 
@@ -50,9 +53,11 @@ class Edition:
             raise FileNotFoundError(f"{self.root} has no table {table}")
         schema, folders = T.StructType.fromJson(self.tables[table]["schema"]), self.parts(table)
         paths = {part: self._resolve(folders[part]) for part in (folders if parts is None else parts)}
-        # The bulk of a table may be split into partition folders, so it cannot share a scan with later parts.
-        bulk = [paths.pop(BULK)] if BULK in paths else []
-        scans = [self.spark.read.schema(schema).parquet(*group) for group in (bulk, paths.values()) if group]
+        # The bulk of a table may lie elsewhere or be partitioned otherwise, so it has a scan of its own.
+        scans = [self.spark.read.schema(schema).parquet(paths.pop(BULK))] if BULK in paths else []
+        if paths:
+            later = self.spark.read.schema(schema).option("basePath", self._resolve(table))
+            scans.append(later.parquet(*paths.values()))
         rows = union_all(scans) if scans else inline_rows(self.spark, [], schema)
         return rows if rows.columns == schema.names else rows.select(*schema.names)
 
@@ -92,9 +97,12 @@ class Draft(Edition):
         self.tables[table] = {"schema": (schema or stored.schema).jsonValue(), "parts": {BULK: folder}}
         return stored
 
-    def put(self, table: str, part: str, rows: DataFrame) -> DataFrame:
-        """Add `rows` to the table, in place of any earlier part of that name, and return them as stored."""
-        folder, stored = self._write(table, rows)
+    def put(self, table: str, part: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Add `rows` to the table, in place of any earlier part of that name, and return them as stored.
+
+        All parts that are added to one table must be partitioned alike.
+        """
+        folder, stored = self._write(table, rows, partition_by)
         self.declare(table, stored.schema)
         self.tables[table]["parts"][part] = folder
         return stored
@@ -103,8 +111,9 @@ class Draft(Edition):
         """Leave a part out of this edition. Its files stay for the readers of earlier ones."""
         del self.tables[table]["parts"][part]
 
-    def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> tuple[str, DataFrame]:
-        folder = f"{table}/{uuid4().hex}"
+    def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> tuple[str, DataFrame]:
+        # Named like a partition, because Spark looks for partition folders only below other partition folders.
+        folder = f"{table}/write={uuid4()}"
         rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
         return folder, self.spark.read.schema(rows.schema).parquet(f"{self.root}/{folder}")
 
@@ -134,6 +143,7 @@ class TableStore:
         yield draft
         if (after := _manifest_text(draft)) != before:
             self._manifest(draft.number).create_text(after)
+            logger.info("published edition %d of %s", draft.number, self.root)
 
     def _manifest(self, number: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.root}/_editions/{number:08d}.json")

@@ -12,11 +12,15 @@ from gradmart.sources.parquet import read_parquet, table_path
 from gradmart.sources.schema_check import conform
 from gradmart.sources.store import Edition, TableStore
 
+# The note that names the edition whose facts carry members of the graduates. Any later change outdates those.
+SERVING_EDITION = "serving_edition"
+
 
 class Warehouse:
     """`warehouse[table]` gives a table's rows in its declared schema, all versions and repeats included.
 
     `tables` are those that a copy of the warehouse needs. `paths` locates the ones that are plain Parquet.
+    A `restricted` warehouse shows one caller's share of the facts, so nothing stored for everyone may stand in.
     """
 
     def __init__(
@@ -25,10 +29,12 @@ class Warehouse:
         read: Callable[[Table], DataFrame],
         tables: Sequence[Table] = WAREHOUSE_TABLES,
         paths: Mapping[Table, str] | None = None,
+        restricted: bool = False,
     ):
         self.spark = spark
         self.tables = tables
         self.paths = paths or {}
+        self.restricted = restricted
         self._read = read
         self._opened: dict[Table, DataFrame] = {}
 
@@ -47,6 +53,8 @@ class Warehouse:
     def from_edition(cls, edition: Edition) -> Warehouse:
         """The tables of one edition of a store, which always belong together."""
         tables = [*WAREHOUSE_TABLES, QUARANTINE] if QUARANTINE.name in edition else WAREHOUSE_TABLES
+        if edition.notes.get(SERVING_EDITION) == edition.number:
+            return cls(edition.spark, lambda table: edition.read(table.name), tables)
         return cls(edition.spark, lambda table: conform(table, edition.read(table.name)), tables)
 
     @classmethod
@@ -67,7 +75,7 @@ class Warehouse:
         def read(table: Table) -> DataFrame:
             return replaced[table] if table in replaced else self[table]
 
-        return Warehouse(self.spark, read, self.tables, paths)
+        return Warehouse(self.spark, read, self.tables, paths, self.restricted)
 
     def sql(self, statement: str) -> DataFrame:
         """The relation that a SELECT statement over the tables' names defines.

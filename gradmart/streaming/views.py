@@ -181,6 +181,11 @@ class LiveAbsorption(LiveView):
         draft.replace(self.totals, totals.where(F.col("graduates") > 0))
 
 
+LIVE_VIEWS = {
+    view.name: view for view in (LiveOutcomes, LiveChoices, LiveSubmissionCounts, LiveAnswers, LiveAbsorption)
+}
+
+
 def _answers(submissions: DataFrame) -> DataFrame:
     return submissions.where(all_set("id_alumni")).select(
         "id_alumni",

@@ -4,14 +4,14 @@ from functools import partial
 
 import pytest
 
-from gradmart.cli import all_jobs
+from gradmart import catalogue
 from gradmart.model.tables import CALENDAR
 from gradmart.operators.parallel import run_together
 from gradmart.sql_files import sql_for
 from tests.comparing import assert_same, run_sql
 from tests.warehouses import calendar
 
-JOBS = [job for job in all_jobs().values() if sql_for(job)]
+JOBS = [job for job in catalogue.JOBS.values() if sql_for(job)]
 every_job = pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 
 

@@ -5,7 +5,8 @@ import json
 import pytest
 
 from gradmart import open_warehouse, summarize, tables
-from gradmart.cli import all_jobs, main
+from gradmart.catalogue import JOBS
+from gradmart.cli import main
 from gradmart.sources.parquet import table_path
 from tests.comparing import assert_rows, assert_same
 from tests.warehouses import submission, write_table
@@ -13,8 +14,29 @@ from tests.warehouses import submission, write_table
 
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["jobs"])
-    listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
-    assert listed.keys() == all_jobs().keys() >= {"load_week", "rollup_main", "drill_down", "live_answers"}
+    lines = capsys.readouterr().out.splitlines()
+    listed = dict(line.split(maxsplit=1) for line in lines if line.startswith(" "))
+    assert listed.keys() == JOBS.keys() >= {"load_week", "rollup_main", "drill_down", "live_answers"}
+
+    main(["jobs", "load_week"])
+    assert "carried over" in capsys.readouterr().out
+
+
+def test_a_job_takes_its_arguments_as_json(dirty_folder, capsys):
+    main(["run", dirty_folder, "pay_bands", "--arguments", '{"bands": [["any pay", 0, null]]}'])
+    assert "any pay" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="takes no colour"):
+        main(["run", dirty_folder, "pay_bands", "--arguments", '{"colour": "red"}'])
+
+
+def test_a_request_on_behalf_of_a_principal(spark, dirty_folder, tmp_path):
+    request, grants, out = (tmp_path / name for name in ("request.json", "grants.json", "out"))
+    request.write_text(json.dumps({"measures": ["responses"]}))
+    grants.write_text(json.dumps({"head": [["kode_prodi", "P01"]]}))
+    main(["request", dirty_folder, str(request), "--grants", str(grants), "--principal", "guest", "--out", str(out)])
+    assert_rows(spark.read.parquet(str(out)), [(0,)])
+    with pytest.raises(SystemExit, match="go together"):
+        main(["request", dirty_folder, str(request), "--grants", str(grants)])
 
 
 def test_import_load_refresh_and_request(spark, dirty_folder, tmp_path, capsys):

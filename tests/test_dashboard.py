@@ -2,7 +2,7 @@
 
 import pytest
 
-from gradmart import tables
+from gradmart import scoped, tables
 from gradmart.dashboard import MEASURE_NAMES, answer_request
 from gradmart.model.measures import fact_of
 from gradmart.plans.snapshots import Calendar
@@ -31,6 +31,13 @@ def test_a_request_gives_what_the_report_gives(spark, dirty):
     assert_same(answer_request(dirty, JOB_WAIT_REQUEST), overview.job_wait_by_programme(spark, dirty))
 
 
+def test_a_dashboard_may_have_its_own_name_for_a_table(dirty):
+    request = {"measures": ["Lulusan.count_alumni"]}
+    assert_rows(answer_request(dirty, request, aliases={"Lulusan": "fact_outcome"}), [(500,)])
+    with pytest.raises(ValueError, match="unknown table in aliases"):
+        answer_request(dirty, request, aliases={"Lulusan": "fact_lulusan"})
+
+
 def test_order_and_every_kind_of_filter(dirty, dirty_folder):
     request = {
         "measures": ["fact_outcome.count_alumni"],
@@ -89,6 +96,7 @@ def test_only_a_fresh_rollup_that_covers_the_request_answers_it(spark, dirty, ta
     assert not reads_fact(stored_answer)
     assert_same(stored_answer, answer_request(dirty, JOB_WAIT_REQUEST))
     assert reads_fact(answer_request(dirty, JOB_WAIT_REQUEST | {"dimensions": ["nim"]}, target))
+    assert answer_request(scoped(dirty, {}, "guest"), JOB_WAIT_REQUEST, target).isEmpty()
 
     earlier_loads = dirty[tables.CALENDAR].where(f"tanggal_refresh < '{Calendar(dirty).refresh_key}'")
     assert reads_fact(answer_request(dirty.with_tables({tables.CALENDAR: earlier_loads}), JOB_WAIT_REQUEST, target))

@@ -110,6 +110,12 @@ def test_collinear_factors_fit_and_unseen_categories_get_the_mean(spark):
     assert_rows(fitted.select("town", "fitted"), [("a", 2.0), ("a", 2.0), (None, 8.0), ("z", 4.0)])
 
 
+def test_equations_too_large_for_memory_give_the_same_fit(spark):
+    listed = [("a", "x", 1.0), ("a", "x", 2.0), ("a", None, 4.0), ("b", None, 9.0), (None, "x", 3.0), ("b", "x", None)]
+    rows, factors = inline_rows(spark, listed, "town string, trade string, value double"), ["town", "trade"]
+    assert_same(fit_effects(rows, factors, "value", local_limit=2), fit_effects(rows, factors, "value"))
+
+
 @pytest.mark.parametrize("pay, expected", [(0, []), (5, [(1, Decimal(5), 5.0, 1.0)])])
 def test_pay_model_on_one_graduate(spark, folder_of, pay, expected):
     assert_rows(pay_model(spark, folder_of({tables.OUTCOMES: [{"id_alumni": 1, "take_home_pay": pay}]})), expected)

@@ -13,8 +13,9 @@ from gradmart.loading.wages import restate_wage_flags
 from gradmart.loading.weekly import SnapshotLoad, load_outcome_snapshot, load_week
 from gradmart.loading.working_copy import working_copy
 from gradmart.plans.snapshots import Calendar, Snapshot
+from gradmart.quality.grain import check_fact_grain
 from gradmart.quality.histories import check_version_history
-from gradmart.quality.keys import check_fact_grain, check_star_keys
+from gradmart.quality.keys import check_star_keys
 from gradmart.sources.store import Draft
 from tests.comparing import assert_rows, assert_same, rows_of
 from tests.warehouses import calendar, submission, write_warehouse
@@ -138,6 +139,11 @@ def test_earlier_rows_stay_and_no_orphan_is_adopted(spark, source, loaded):
         assert after[fact].select(fact.key).distinct().count() == after[fact].count()
 
 
+def test_each_load_is_a_partition_that_readers_of_other_snapshots_skip(spark, loaded):
+    stored = open_warehouse(spark, loaded)[tables.RATINGS]
+    assert {Path(path).parent.name for path in stored.inputFiles() if loaded in path} == {"id_waktu=4"}
+
+
 def test_a_submission_without_a_graduate_is_only_quarantined(spark, loaded):
     warehouse = open_warehouse(spark, loaded)
     assert_rows(warehouse[tables.QUARANTINE].select("id_respons"), [(4,)])

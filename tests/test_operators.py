@@ -17,8 +17,9 @@ from gradmart.operators.ordering import assign_keys, number_rows
 from gradmart.operators.quantiles import exact_quantiles
 from gradmart.operators.raking import rake
 from gradmart.operators.rows import fetch_small
-from gradmart.quality.keys import check_fact_grain, check_star_keys
-from gradmart.reports.participation import nonresponse_weights
+from gradmart.quality.grain import check_fact_grain
+from gradmart.quality.keys import check_star_keys
+from gradmart.reports.participation import nonresponse_weights, weighted_absorption
 from gradmart.reports.pay import estimated_pay_quantiles
 from gradmart.reports.reasons import reason_sets
 from gradmart.sources.inline import inline_rows
@@ -124,6 +125,19 @@ def test_weights_equal_raking_person_by_person(spark, sample_folder, dirty_folde
         assert_rows(nonresponse_weights(spark, folder), [(*graduate, weight) for graduate, weight in weights.items()])
 
 
+def test_weights_lift_the_cohort_that_rarely_answers(spark, folder_of):
+    """Both graduates of one cohort answered and work. Of the six of the other, one answered and is searching."""
+    answers = [(1, 2), (1, 1), (2, 1), (3, 2), (None, 1), (99, 1)]
+    rows = {
+        tables.QUESTIONNAIRE: [{"kode_field": "1:f8:1"}, {"kode_field": "1:f8:5"}],
+        tables.GRADUATES: [{"tahun_lulus": "2023"}] * 2 + [{}] * 6,
+        tables.OUTCOMES: [{"id_alumni": graduate, "status_alumni_sk": status} for graduate, status in answers],
+    }
+    effective = (1 + 1 + 6) ** 2 / (1 + 1 + 6**2)
+    expected = (None, None, 3, 2 / 3, 2 / 8, effective, 1.96 * (2 / 8 * 6 / 8 / effective) ** 0.5)
+    assert_rows(weighted_absorption(spark, folder_of(rows)), [expected])
+
+
 def test_raking_gives_the_same_weights_when_the_cells_do_not_fit_in_memory(spark):
     listed = [("a", "x", 10, 2), ("a", None, 7, 3), (None, "x", 5, 1), (None, None, 4, 0), ("b", "y", 9, 0)]
     cells = inline_rows(spark, listed, "row string, col string, population bigint, sample bigint")

@@ -3,13 +3,14 @@
 import re
 from contextlib import redirect_stdout
 from io import StringIO
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
 
-from gradmart import compare, equals, open_warehouse, summarize
-from gradmart.operators.joins import lookup, lookup_group
-from gradmart.quality import histories, keys
+from gradmart import Warehouse, compare, equals, open_warehouse, summarize, tables
+from gradmart.operators.joins import hot_values, lookup, lookup_group
+from gradmart.quality import grain, histories, keys, values
 from gradmart.reports import absorption, history, pay, ratings, reasons, selections, workplaces
 from tests.comparing import assert_same
 
@@ -70,6 +71,7 @@ def test_a_dimension_is_broadcast_only_while_it_is_small(sample, settings):
         absorption.drill_down,
         absorption.programme_scorecard,
         absorption.follow_up_list,
+        absorption.job_wait_curve,
         history.snapshot_diff,
         history.status_spells,
         keys.check_star_keys,
@@ -79,12 +81,15 @@ def test_a_dimension_is_broadcast_only_while_it_is_small(sample, settings):
         selections.dashboard_tiles,
         selections.filter_options,
         selections.outcomes_per_principal,
+        values.check_fact_values,
         workplaces.top_employers,
         workplaces.workplaces_by_place,
     ],
     ids=lambda report: report.__name__,
 )
-def test_one_scan_of_the_outcomes_and_no_product_python_or_single_task(spark, sample, report, as_if_large):
+def test_one_scan_of_the_outcomes_and_no_product_python_or_single_task(spark, sample, report, as_if_large, monkeypatch):
+    # A step that is written out first would be missing from the plan.
+    monkeypatch.setattr(ratings, "materialize", lambda rows, purpose: rows)
     plan = plan_of(report(spark, sample))
     assert len(re.findall(r"Location: .*fact_outcome", plan)) == 1
     assert not re.search("CartesianProduct|NestedLoop|Python|InArrow|SinglePartition", plan)
@@ -126,3 +131,35 @@ def test_an_unprobed_hot_key_is_split_even_between_aggregations(skewed, as_if_la
         regrouped = found.groupBy("key", "value").agg(F.max("payload"))
         regrouped.collect()
         assert "skew=true" in plan_of(regrouped)
+
+
+@pytest.mark.parametrize("partitions, expected", [(2, set()), (8, {7, None}), (50_000, {7, None})])
+def test_a_value_is_hot_if_it_would_fill_a_partition(skewed, partitions, expected):
+    rows, _ = skewed
+    assert set(hot_values(rows, F.col("key"), partitions)) == expected
+    assert hot_values(rows.where("false"), F.col("key"), partitions) == []
+
+
+def test_tables_bucketed_by_graduate_are_joined_without_a_shuffle(spark, sample, as_if_large, tmp_path):
+    namespace = f"bucketed_{uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {namespace} LOCATION '{tmp_path}'")
+    for table in (tables.RATINGS, tables.GRADUATES):
+        sample[table].write.bucketBy(8, "id_alumni").saveAsTable(f"{namespace}.{table.name}")
+    request = (["rating_avg"], ["tahun_lulus"])
+    answer = summarize(Warehouse.from_catalog(spark, namespace), *request)
+    assert re.findall(r"hashpartitioning\((\w+)", plan_of(answer)) == ["tahun_lulus"]
+    assert_same(answer, summarize(sample, *request))
+
+
+def test_the_ratings_meet_their_outcomes_without_being_shuffled(spark, sample):
+    shuffled_by = re.findall(r"hashpartitioning\((\w+)", plan_of(ratings.ratings_by_outcome(spark, sample)))
+    assert set(shuffled_by) == {"outcome"}
+
+
+@pytest.mark.parametrize("fact", tables.FACTS, ids=lambda fact: fact.name)
+def test_repeats_are_removed_alike_whether_or_not_their_places_can_be_broadcast(dirty, fact, settings):
+    few = grain.at_grain(dirty[fact], fact)
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        many = grain.at_grain(dirty[fact], fact)
+        assert "LeftAnti" in plan_of(few) and "Join" not in plan_of(many)
+        assert_same(few, many)

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from gradmart import Policy, equals, measure, none_of, open_warehouse, summarize, tables
 from gradmart.plans.snapshots import Calendar
 from gradmart.rollups import definitions, jobs
-from gradmart.rollups.refresh import refresh_rollups
+from gradmart.rollups.refresh import refresh_rollups, rollup_drift
 from gradmart.rollups.sketches import estimate_graduates, sketch_graduates
 from gradmart.rollups.stored import StoredRollup
 from gradmart.sources.files import SharedPath
 from gradmart.sql_files import sql_for
-from tests.comparing import assert_same, rows_of, run_sql
+from tests.comparing import assert_rows, assert_same, rows_of, run_sql
 
 FEW = (definitions.JOB_WAIT, definitions.FURTHER_STUDY, definitions.REASONS)
 
@@ -92,6 +92,46 @@ def test_after_a_stop_the_old_rollup_serves_and_only_it_is_rebuilt(spark, dirty,
     assert actions(refresh_rollups(later, target, FEW)) == ["skipped", "skipped", "built"]
 
 
+def test_an_incremental_refresh_merges_new_loads_and_rebuilds_after_a_withdrawn_one(spark, dirty, target):
+    calendar = Calendar(dirty)
+    newest = [snapshot.key for snapshot in calendar.dated if snapshot.loaded_on == calendar.refresh_key]
+    is_new = F.col("id_waktu").isin(newest).eqNullSafe(True)
+    earlier = dirty.with_tables({table: dirty[table].where(~is_new) for table in (tables.CALENDAR, *tables.FACTS)})
+    without_history = dirty.with_tables({fact: dirty[fact].where(is_new) for fact in tables.FACTS})
+
+    assert actions(refresh_rollups(earlier, target, FEW, incremental=True)) == ["built"] * 3
+    assert actions(refresh_rollups(without_history, target, FEW, incremental=True)) == ["merged"] * 3
+    for rollup in FEW:
+        expected = summarize(dirty, rollup.measures, rollup.members, over=rollup.fact)
+        assert_same(StoredRollup(spark, rollup, target).rows(), expected)
+    assert actions(refresh_rollups(dirty, target, FEW, incremental=True)) == ["skipped"] * 3
+    assert actions(refresh_rollups(earlier, target, FEW, incremental=True)) == ["built"] * 3
+
+
+def test_late_rows_and_renamed_programmes_show_as_drift(spark, folder_of, target):
+    def warehouse(programme: str, ticks: int):
+        fact = {"prodi_sk": 1, "id_waktu": 1}
+        rows = {
+            tables.CALENDAR: [{"minggu_snapshot": "W"}],
+            tables.PROGRAMMES: [{"nama_prodi": programme, "flag_prodi": True}],
+            tables.OUTCOMES: [fact, {}],
+            tables.CHOICES: [{"id_waktu": 1}] * ticks,
+        }
+        return open_warehouse(spark, folder_of(rows))
+
+    rollups = FEW[1:]
+    refresh_rollups(warehouse("old", ticks=1), target, rollups)
+    assert rollup_drift(warehouse("old", ticks=1), target, rollups).isEmpty()
+    assert_rows(
+        rollup_drift(warehouse("new", ticks=3), target, rollups).drop("jenjang", "jurusan"),
+        [
+            ("rollup_further_study", "old", "W", 1, 0),
+            ("rollup_further_study", "new", "W", 0, 1),
+            ("rollup_choices", None, "W", 1, 3),
+        ],
+    )
+
+
 def test_a_missing_key_equals_a_missing_key_but_a_new_definition_rebuilds(spark, folder_of, target):
     warehouse = open_warehouse(spark, folder_of({tables.OUTCOMES: [{}]}))
     standard = definitions.define("own", tables.OUTCOMES, ["jenjang"], ["absorbed"])
@@ -118,10 +158,10 @@ def test_loads_merge_once_each_even_after_a_stop(spark, dirty, monkeypatch):
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(SharedPath, "create_text", stop)
-        stored.add_snapshot(dirty, snapshots[0])
+        stored.add_snapshots(dirty, snapshots[:1])
 
     offered = [snapshots[0], snapshots[0], snapshots[1], snapshots[0], snapshots[2]]
-    assert [stored.add_snapshot(dirty, snapshot) for snapshot in offered] == [True, False, True, False, False]
+    assert [stored.add_snapshots(dirty, [snapshot]) for snapshot in offered] == [True, False, True, False, False]
     assert_same(stored.rows(), summarize(dirty, rollup.measures, rollup.members, over=rollup.fact))
     merged = sum(row.merged_rows for row in stored.rows("merged_rows").collect())
     assert merged == dirty[tables.OUTCOMES].where(pending).count()
