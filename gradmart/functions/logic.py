@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 def every(conditions: Iterable[Column]) -> Column:
     """True if all conditions hold, as they do when there are none."""
-    return reduce(and_, conditions, F.lit(True))
+    return reduce(and_, list(conditions) or [F.lit(True)])
 
 
 def some(conditions: Iterable[Column]) -> Column:
     """True if any condition holds."""
-    return reduce(or_, conditions, F.lit(False))
+    return reduce(or_, list(conditions) or [F.lit(False)])
 
 
 def how_many(conditions: Iterable[Column]) -> Column:
@@ -25,7 +25,7 @@ def how_many(conditions: Iterable[Column]) -> Column:
 
 def all_set(*columns: str) -> Column:
     """True if none of the columns is null."""
-    return every(F.col(column).isNotNull() for column in columns)
+    return every(map(F.isnotnull, columns))
 
 
 def differs(left: Column, right: Column) -> Column:

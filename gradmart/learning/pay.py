@@ -24,7 +24,11 @@ def paid_graduates(warehouse: Warehouse) -> DataFrame:
 
 
 def pay_model(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Fit and store the effects of the factors on the logarithm of pay, and hold each graduate's pay to them."""
+    """Fit and store the effects of the factors on the logarithm of pay, and hold each graduate's pay to them.
+
+    The factors are degree level, cohort, and the employer's province and reach. A `pay_ratio` above 1 is more than
+    such graduates usually earn. `score_pay` applies the stored model to a later load.
+    """
     graduates = checkpoint(paid_graduates(open_warehouse(spark, source)))
     effects = fit_effects(graduates.withColumn("log_pay", F.log(PAY)), FACTORS, "log_pay")
     with TableStore(spark, target).edit() as draft:

@@ -81,32 +81,53 @@ def versions_after(
 
 
 def load_graduates(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Upsert the graduates, and return all of them with what happened to each."""
+    """Upsert the graduates, and return all of them with what happened to each.
+
+    A graduate's last submission overwrites their details, except where it leaves one null. The `action` is
+    'inserted', 'updated' or 'unchanged'.
+    """
     warehouse = open_warehouse(spark, source)
     with working_copy(warehouse, target, [GRADUATES]) as draft:
         return rewrite(draft, GRADUATES, graduates_after(draft.read(GRADUATES.name), warehouse[SUBMISSIONS]))
 
 
 def load_further_study(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Upsert the places of further study by institution and programme, and return all of them."""
+    """Upsert the places of further study by institution and programme, and return all of them.
+
+    The dimension keeps no history: the last report overwrites a place's funding, and another spelling is another
+    place. `old_id` is null for a row that is new.
+    """
     return _load_keyed(spark, source, target, STUDIES, studies_after)
 
 
 def load_employers(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Turn every reported change of an employer into a version from the day of the report; return all versions."""
+    """Turn every reported change of an employer into a version from the day of the report; return all versions.
+
+    The last report of a day speaks for that day. If it differs from the current version it closes that and opens a
+    new one. Reports that are not later than the newest stored version are ignored, so history is never rewritten.
+    `old_sk` is null for a new version.
+    """
     return _load_keyed(spark, source, target, EMPLOYERS, partial(versions_after, table=EMPLOYERS))
 
 
 def load_businesses(
     spark: SparkSession, source: Source, target: str | None = None, load_date: date = DEFAULT_LOAD_DATE
 ) -> DataFrame:
-    """Give every changed own business one new version from the load date; return all versions."""
+    """Give every changed own business one new version from the load date; return all versions.
+
+    Only the last report of a business counts. If it differs from the current version, or there is none, all current
+    versions are closed and exactly one is opened. `old_sk` is null for a new version.
+    """
     next_state = partial(versions_after, table=BUSINESSES, as_of=load_date)
     return _load_keyed(spark, source, target, BUSINESSES, next_state)
 
 
 def load_new_options(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Append the status and fit options that submissions bring for the first time, and return those."""
+    """Append the status and fit options that submissions bring for the first time, and return those.
+
+    A new edition of the questionnaire then appears on dashboards without any change of code. Stored options keep
+    their keys and wording.
+    """
     warehouse = open_warehouse(spark, source)
     with working_copy(warehouse, target, [QUESTIONNAIRE]) as draft:
         keys_above = highest_keys(draft, [QUESTIONNAIRE])[QUESTIONNAIRE]

@@ -62,7 +62,8 @@ def to_choices(answers: DataFrame, questionnaire: DataFrame, keep: Sequence[str]
     return _with_indicator(boxes.where(F.col("tick") == TICKED).drop("tick"), questionnaire)
 
 
-UNPIVOTS: dict = {RATINGS: to_ratings, CHOICES: to_choices}
+# The facts that have a row per column of a submission.
+UNPIVOTS = {RATINGS: to_ratings, CHOICES: to_choices}
 
 
 def _one_per_field(answers: DataFrame, fields: Sequence[str], keep: Sequence[str], value: str) -> DataFrame:
@@ -75,7 +76,11 @@ def _with_indicator(rows: DataFrame, questionnaire: DataFrame) -> DataFrame:
 
 
 def submission_versions(spark: SparkSession, source: Source) -> DataFrame:
-    """Each submission's programme, employer and business version. A late arrival gets the old ones."""
+    """Each submission's programme, employer and business version. A late arrival gets the old ones.
+
+    A version is looked up by business key and by the UTC date of filling in. It is null for an unknown key, or for
+    a date in a gap of the history.
+    """
     warehouse = open_warehouse(spark, source)
     asked = [SUBMISSIONS.key, "submitted_on"]
     answers = answers_of(warehouse[SUBMISSIONS]).select(*asked, *(table.business_key for table in VERSIONED))
@@ -83,13 +88,19 @@ def submission_versions(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def load_ratings(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Store `submitted_ratings`: the valid scores of each graduate's last submission."""
+    """Store `submitted_ratings`: the valid scores of each graduate's last submission.
+
+    One row per graduate and scored question. A skipped question stays skipped, whatever an earlier submission said.
+    """
     ratings = _store_unpivoted(spark, source, target, "submitted_ratings", SCORE_FIELDS, to_ratings)
     return ratings.select("id_alumni", "kode_field", INDICATOR.foreign_key, SUBMISSIONS.key, "skor")
 
 
 def load_choices(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Store `submitted_choices`: the ticked boxes of each graduate's last submission."""
+    """Store `submitted_choices`: the ticked boxes of each graduate's last submission.
+
+    One row per graduate and ticked reason. A tick that is only in an earlier submission has been withdrawn.
+    """
     choices = _store_unpivoted(spark, source, target, "submitted_choices", TICK_FIELDS, to_choices)
     return choices.select("id_alumni", "kode_field", INDICATOR.foreign_key, SUBMISSIONS.key)
 

@@ -43,7 +43,11 @@ def _repoint(draft: Draft, fact: Table, foreign_keys: Sequence[str], mapping: Da
 
 
 def rebuild_employer_keys(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Renumber the employer versions and repoint the outcomes; list each key's old and new value and its facts."""
+    """Renumber the employer versions and repoint the outcomes; list each key's old and new value and its facts.
+
+    Weekly loads leave gaps between keys. The new ones run from 1, in order of employer and start date. Dimension
+    and fact are published together, so no reader mixes old and new keys and no measure changes.
+    """
     with working_copy(open_warehouse(spark, source), target, [EMPLOYERS, OUTCOMES]) as draft:
         mapping = rekey_dimension(draft, EMPLOYERS, [EMPLOYERS.business_key, "valid_from"])
     per_key = draft.read(OUTCOMES.name).groupBy(F.col(EMPLOYERS.key).alias("new_sk"))

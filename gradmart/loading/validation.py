@@ -43,7 +43,12 @@ def with_broken_rules(submissions: DataFrame, programmes: DataFrame) -> DataFram
 
 
 def validate_submissions(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Store every submission once, either as clean or in quarantine with its rules; list the broken rules."""
+    """Store every submission once, either as clean or in quarantine with its rules; list the broken rules.
+
+    A submission needs a graduate, a known programme and a status. Its scores must be on the scale, its ticks 0 or 1
+    and its amounts not negative. The list has one row per submission and broken rule, with the number of
+    `bad_fields`.
+    """
     warehouse = open_warehouse(spark, source)
     checked = with_broken_rules(warehouse[SUBMISSIONS], warehouse[PROGRAMMES])
     is_clean = F.size("broken_rules") == 0

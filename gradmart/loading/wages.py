@@ -29,7 +29,11 @@ def with_wage_flag(rows: DataFrame, wages: DataFrame, policy: Policy = STANDARD_
 
 
 def submission_wage_flags(spark: SparkSession, source: Source, policy: Policy = STANDARD_POLICY) -> DataFrame:
-    """Each submission's minimum wage, and whether its pay reaches the threshold."""
+    """Each submission's minimum wage, and whether its pay reaches the threshold.
+
+    The wage is that of the graduation year in the employer's province. The load stores the flag in the fact, so
+    that requests need no join for it.
+    """
     warehouse = open_warehouse(spark, source)
     flagged = with_wage_flag(answers_of(warehouse[SUBMISSIONS]), warehouse[WAGES], policy)
     return without_copies(flagged.select(SUBMISSIONS.key, WAGES.key, "nilai_ump", "flag_above_ump"))

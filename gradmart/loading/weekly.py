@@ -31,6 +31,7 @@ from gradmart.model.tables import (
     Table,
 )
 from gradmart.operators.aggregation import add_counts
+from gradmart.operators.joins import lookup
 from gradmart.operators.ordering import assign_keys
 from gradmart.operators.parallel import run_together
 from gradmart.operators.rows import last_per_key, union_all
@@ -92,7 +93,7 @@ class SnapshotLoad:
 
     def with_keys(self, answers: DataFrame, policy: Policy) -> DataFrame:
         """The answers with their foreign keys into the dimensions as they have been updated so far."""
-        return with_outcome_keys(Warehouse.from_edition(self._draft), answers, policy)
+        return materialize(with_outcome_keys(Warehouse.from_edition(self._draft), answers, policy), "keyed-answers")
 
     def write_fact(self, fact: Table, answers: DataFrame) -> DataFrame:
         """Add the fact's new snapshot, and return it with each row's `origin`: 'submitted' or 'carried'."""
@@ -101,7 +102,7 @@ class SnapshotLoad:
             submitted = UNPIVOTS[fact](answers, self.before[QUESTIONNAIRE], ["id_alumni", "prodi_sk"])
         else:
             submitted = answers
-        carried = self._previous_rows(fact).join(answers.select("id_alumni"), "id_alumni", "left_anti")
+        carried = self._carried_rows(fact, answers)
         rows = union_all(
             part.select(*values, F.lit(origin).alias("origin"))
             for origin, part in {"submitted": submitted, "carried": carried}.items()
@@ -113,10 +114,12 @@ class SnapshotLoad:
         """The last step: rollups take a new date in the calendar as the sign that a load is complete."""
         self._draft.put(CALENDAR.name, self._part, inline_rows(self._draft.spark, [self.snapshot], CALENDAR.schema))
 
-    def _previous_rows(self, fact: Table) -> DataFrame:
+    def _carried_rows(self, fact: Table, answers: DataFrame) -> DataFrame:
+        """The previous snapshot of the graduates who sent nothing, without rows that were loaded twice."""
         identity = [column for column in GRAIN[fact] if column != CALENDAR.key]
-        rows = self.before[fact].where((F.col(CALENDAR.key) == self._previous.key) & all_set(*identity))
-        return last_per_key(rows, identity, [fact.key])
+        previous = self.before[fact].where((F.col(CALENDAR.key) == self._previous.key) & all_set(*identity))
+        matched = lookup(previous, answers.select("id_alumni", SUBMISSIONS.key), ["id_alumni"], probe=previous)
+        return last_per_key(matched.where(~all_set(SUBMISSIONS.key)).select(*fact.columns), identity, [fact.key])
 
     def _withdraw(self, snapshot: Snapshot, tables: list[Table]) -> None:
         if self._part in self._draft.parts(QUARANTINE.name):
@@ -162,7 +165,7 @@ def load_week(
         last, *_ = run_together(
             spark, [partial(_last_answers, accepted), partial(load.quarantine, submissions), *updates]
         )
-        answers = materialize(load.with_keys(last, policy), "keyed-answers")
+        answers = load.with_keys(last, policy)
         added = run_together(spark, [partial(load.write_fact, fact, answers) for fact in FACTS])
         load.write_calendar_row()
     return _row_counts(load.before, dict(zip(FACTS, added)), Warehouse.from_edition(draft))

@@ -40,7 +40,7 @@ def _over_rows(functions: dict, rows: DataFrame, measures: Sequence[Measure]) ->
 
 
 def _over_state(functions: dict, measures: Sequence[Measure]) -> list[Column]:
-    return [functions[item.function](item.value()).alias(item.name) for item in aggregates_of(measures)]
+    return [functions[item.function](item.name).alias(item.name) for item in aggregates_of(measures)]
 
 
 def _blocks(measures: Sequence[Measure]) -> list[str]:

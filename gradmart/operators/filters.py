@@ -55,6 +55,8 @@ class Filter:
 
     def _literal(self, value: object, kind: T.DataType) -> Column:
         """Convert the value, never the column: a year such as '2021/2022' cannot be read as a number."""
+        if isinstance(kind, T.StringType) and isinstance(value, str):
+            return F.lit(value)
         if not isinstance(kind, T.NumericType):
             return F.lit(value).cast(kind)
         try:

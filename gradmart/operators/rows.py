@@ -1,6 +1,6 @@
 """Picking, stacking and fetching rows."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -21,7 +21,7 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _pick(F.min_by, rows, keys, order)
 
 
-def _pick(choose, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _pick(choose: Callable[..., Column], rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     values = [column for column in rows.columns if column not in keys]
     if len(order) == 1:
         # One aggregate per column keeps numeric rows in Spark's hash aggregation; a struct would need a sort.

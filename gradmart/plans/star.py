@@ -43,11 +43,8 @@ def dimension_members(
     else:
         rows, key = table_rows(warehouse, table, versions), table.key
     sources = {member: dimension.members[member] for member in members}
-    columns = [
-        (option_code("kode_field") if source == OPTION_CODE else F.col(source)).alias(member)
-        for member, source in sources.items()
-    ]
-    return rows.select(F.col(key).alias(dimension.foreign_key), *columns)
+    columns = [option_code("kode_field") if source == OPTION_CODE else source for source in sources.values()]
+    return rows.select(key, *columns).toDF(dimension.foreign_key, *sources)
 
 
 def owners(rows: DataFrame, members: Iterable[str]) -> list[Dimension]:

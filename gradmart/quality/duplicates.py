@@ -33,7 +33,12 @@ def same_employer_links(versions: DataFrame, placeholders: Sequence[str] = PLACE
 
 
 def employer_duplicates(spark: SparkSession, source: Source) -> DataFrame:
-    """Each business key with its group: all keys joined to it by a chain of shared names, renames included."""
+    """Each business key with its group: all keys joined to it by a chain of shared names, renames included.
+
+    An employer that is registered several times has its graduates split in every ranking. Names are compared by
+    their letters and digits, within one province. `group_id` is the least key of the group, and `group_responses`
+    what the employer would have if the keys were merged.
+    """
     warehouse = open_warehouse(spark, source)
     versions = warehouse[EMPLOYERS].where(all_set(EMPLOYER_ID))
     components = connected_components(same_employer_links(versions)).toDF(EMPLOYER_ID, "group_id")

@@ -13,7 +13,17 @@ HISTORY = ("table_name", "business_key")
 
 
 def check_version_history(spark: SparkSession, source: Source) -> DataFrame:
-    """One row per version and problem: overlaps, gaps, bad dates, and no or several current versions."""
+    """One row per version and problem: overlaps, gaps, bad dates, and no or several current versions.
+
+    A history is the versions of one business key, by start date and then by key. A broken one leaves facts without
+    labels, or gives a submission the wrong version. The problems are:
+
+    no_key: the version has no business key, and so gets no other check.
+    no_start, empty_span: it has no start, or ends no later than it starts.
+    overlap, gap: it ends after, or before, the start of the next version.
+    several_current: it is one of several current versions.
+    no_current: it is the last version of a history in which none is current.
+    """
     warehouse = open_warehouse(spark, source)
     versions = union_all(
         warehouse[table].select(

@@ -13,7 +13,10 @@ from gradmart.sources.warehouse import Source, open_warehouse
 
 
 def column_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """Rows and nulls in every declared column. Fails, naming table and column, if a schema has drifted."""
+    """Rows and nulls in every declared column. Fails, naming table and column, if a schema has drifted.
+
+    Run it after a change to the warehouse, and before offering a member as a filter.
+    """
     warehouse = open_warehouse(spark, source)
 
     def profile(table: Table) -> DataFrame:

@@ -22,18 +22,30 @@ from gradmart.sources.warehouse import Source, open_warehouse
 
 
 def absorption_rate(spark: SparkSession, source: Source) -> DataFrame:
-    """Absorbed, not absorbed and unclassified responses per programme, cohort and week."""
+    """Absorbed, not absorbed and unclassified responses per programme, cohort and week.
+
+    The three counts add up to `responses`. A missing answer is unclassified, while a code that the policy does not
+    know is not absorbed. `absorption_rate` is the absorbed share of all responses.
+    """
     measures = ["responses", "absorbed", "not_absorbed", "unclassified", "absorption_rate"]
     return summarize(open_warehouse(spark, source), measures, [*HIERARCHY, "tahun_lulus", "minggu_snapshot"])
 
 
 def drill_down(spark: SparkSession, source: Source, path: Path = ("D3", "Sistem Digital")) -> DataFrame:
-    """Absorption at each click of a drill from degree level to department to programme."""
+    """Absorption at each click of a drill from degree level to department to programme.
+
+    `path` holds the labels that were clicked, None for the unlabelled group. Rows of `depth` 1 are the degree
+    levels; each further depth breaks the clicked `member` above it down.
+    """
     return drill_trail(open_warehouse(spark, source), ["responses", "absorbed", "absorption_rate"], path)
 
 
 def hierarchy_subtotals(spark: SparkSession, source: Source) -> DataFrame:
-    """Each week's total, with subtotals per degree level and department down to the programmes."""
+    """Each week's total, with subtotals per degree level and department down to the programmes.
+
+    With this a dashboard can open any branch without another request. `depth` runs from 0 for the total to 3 for a
+    programme, and tells a subtotal's null from a missing label.
+    """
     measures = ["responses", "graduates", "absorbed", "absorption_rate", "pay_avg"]
     return subtotals(open_warehouse(spark, source), measures, within=["minggu_snapshot"])
 
@@ -54,7 +66,11 @@ def cohort_trend(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def job_search_timing(spark: SparkSession, source: Source) -> DataFrame:
-    """Months before graduating that the job search began, and months after it that a job was found."""
+    """Months before graduating that the job search began, and months after it that a job was found.
+
+    One row per programme, cohort and tuition funding. Graduates skip either question, so each mean comes with the
+    number of answers behind it.
+    """
     measures = [
         "search_lead_avg",
         count("search_lead_count", "bulan_sebelum_lulus"),
@@ -88,7 +104,10 @@ def job_wait_curve(spark: SparkSession, source: Source, months: int = 24) -> Dat
 def degree_level_comparison(
     spark: SparkSession, source: Source, levels: Sequence[str] = ("D3", "D4")
 ) -> DataFrame:
-    """The absorption of two degree levels side by side, and how far the second is ahead of the first."""
+    """The absorption of two degree levels side by side, and how far the second is ahead of the first.
+
+    One row per department, cohort and week. Where a level has no responses, its rate and the difference are null.
+    """
     responses, rates = [], []
     for level in levels:
         prefix, of_level = level.lower(), equals("jenjang", level)

@@ -49,7 +49,11 @@ def _career() -> WindowSpec:
 
 
 def snapshot_trend(spark: SparkSession, source: Source) -> DataFrame:
-    """Per load: the graduates present, new and gone, and how absorption moved since the load before."""
+    """Per load: the graduates present, new and gone, and how absorption moved since the load before.
+
+    `first_seen` are in no earlier load, `dropped` were in the load just before, and `seen_so_far` is everyone up to
+    now. A load without facts has a row too, which is how a failed one shows.
+    """
     timeline = Timeline(open_warehouse(spark, source))
     step = F.col("step")
     per_step = (
@@ -83,7 +87,11 @@ def snapshot_trend(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def snapshot_diff(spark: SparkSession, source: Source, watched: Sequence[str] = WATCHED_COLUMNS) -> DataFrame:
-    """The change feed between successive snapshots: who was added, removed, or changed in a watched column."""
+    """The change feed between successive snapshots: who was added, removed, or changed in a watched column.
+
+    Lets another system follow the warehouse without reading full snapshots. Each row has the later snapshot, the
+    `change_kind`, the names of the `changed_columns`, and the keys of the two rows that were compared.
+    """
     timeline = Timeline(open_warehouse(spark, source))
     step, before, no_row = F.col("step"), F.col("before"), F.lit(None).cast("long")
     neighbours = timeline.appearances(watched).withColumns(
@@ -115,7 +123,11 @@ def snapshot_diff(spark: SparkSession, source: Source, watched: Sequence[str] =
 
 
 def status_transitions(spark: SparkSession, source: Source) -> DataFrame:
-    """How graduates move between statuses from one appearance to the next. Staying put is a step too."""
+    """How graduates move between statuses from one appearance to the next. Staying put is a step too.
+
+    One row per `from_code` and `to_code`. Its `share` of all steps from that code estimates, for instance, the
+    chance that a job seeker has found work by the next load.
+    """
     previous = {"from_code": F.lag("status_code").over(_career()), "from_step": F.lag("step").over(_career())}
     moves = (
         Timeline(open_warehouse(spark, source))
@@ -129,7 +141,11 @@ def status_transitions(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def status_spells(spark: SparkSession, source: Source) -> DataFrame:
-    """Each graduate's unbroken spells in one status. A change of code or a skipped snapshot ends a spell."""
+    """Each graduate's unbroken spells in one status. A change of code or a skipped snapshot ends a spell.
+
+    Condenses weekly repeats into one row per spell, with its dates and length. A spell is `ongoing` if it reaches
+    the last load.
+    """
     timeline = Timeline(open_warehouse(spark, source))
     skipped = differs(F.lag("step").over(_career()), F.col("step") - 1)
     switched = differs(F.lag("status_code").over(_career()), F.col("status_code"))

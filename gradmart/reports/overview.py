@@ -29,7 +29,11 @@ GRADUATE_HISTORIES = """
 
 
 def responses_by_programme_year(spark: SparkSession, source: Source) -> DataFrame:
-    """Responses per programme and snapshot year, largest first."""
+    """Responses per programme and snapshot year, largest first.
+
+    A response is an outcome row, so a graduate counts once in every snapshot. Programmes that share a name share a
+    row, and `position` numbers the rows from 1.
+    """
     return summarize(
         open_warehouse(spark, source),
         ["responses"],
@@ -49,7 +53,10 @@ def job_wait_by_programme(spark: SparkSession, source: Source, status_words: str
 
 
 def rating_by_indicator(spark: SparkSession, source: Source) -> DataFrame:
-    """The mean score of each rated question, in order of category."""
+    """The mean score of each rated question, in order of category.
+
+    Scores count as stored, even those off the scale; `check_fact_values` says how many those are.
+    """
     return summarize(
         open_warehouse(spark, source),
         ["rating_avg"],
@@ -61,7 +68,10 @@ def rating_by_indicator(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def absorption_for_year(spark: SparkSession, source: Source, year: str = "2026") -> DataFrame:
-    """Absorbed responses per programme in the snapshots of one calendar year."""
+    """Absorbed responses per programme in the snapshots of one calendar year.
+
+    Only that year's snapshots are read. A programme with responses but nobody absorbed shows 0.
+    """
     return summarize(open_warehouse(spark, source), ["absorbed"], ["nama_prodi"], [equals("tahun_snapshot", year)])
 
 
@@ -71,7 +81,11 @@ def outcomes_by_funding_and_employer(
     degree_levels: Sequence[str] = ("D3", "D4"),
     cohorts: Sequence[str] = ("2022", "2023", "2024"),
 ) -> DataFrame:
-    """Absorption and pay of some degree levels and cohorts, by department, tuition funding and employer kind."""
+    """Absorption and pay of some degree levels and cohorts, by department, tuition funding and employer kind.
+
+    A request that uses every part of `summarize`: measures, members of three dimensions, filters on members that
+    are not shown, and an order. Call that function for any other combination.
+    """
     return summarize(
         open_warehouse(spark, source),
         ["responses", "absorbed", "pay_avg"],
@@ -100,7 +114,11 @@ def choice_measures(spark: SparkSession, source: Source) -> DataFrame:
 def policy_comparison(
     spark: SparkSession, source: Source, policy: Policy = LENIENT_POLICY, added: Sequence[Measure] = (OWNER_PAY,)
 ) -> DataFrame:
-    """Field match and fast placement under the standard policy and another, plus the caller's own measures."""
+    """Field match and fast placement under the standard policy and another, plus the caller's own measures.
+
+    Shows what a change of code lists or thresholds would do to each degree level and cohort before it is adopted.
+    All variants come from one scan.
+    """
     measures = [
         "field_match",
         measure("field_match", policy).named("field_match_wide"),

@@ -23,7 +23,11 @@ Z_95 = 1.96
 
 
 def response_rate(spark: SparkSession, source: Source, by: Sequence[str] = STRATA) -> DataFrame:
-    """How many registered graduates answered each section of the questionnaire, and how many none."""
+    """How many registered graduates answered each section of the questionnaire, and how many none.
+
+    One row per cohort and tuition funding, over all snapshots. It tells how far an indicator speaks for a group,
+    and where reminders are needed.
+    """
     warehouse = open_warehouse(spark, source)
     sections = {
         "with_outcome": (OUTCOMES, F.lit(True)),
@@ -52,7 +56,11 @@ def response_rate(spark: SparkSession, source: Source, by: Sequence[str] = STRAT
 def nonresponse_weights(
     spark: SparkSession, source: Source, margins: Sequence[str] = STRATA, passes: int = 20
 ) -> DataFrame:
-    """A weight per respondent, so that respondents add up to all registered graduates on each margin."""
+    """A weight per respondent, so that respondents add up to all registered graduates on each margin.
+
+    Some cohorts and funding groups answer less often than others. The weights are raked to cohort and funding in
+    turn, on counts per combination of the two rather than on the graduates themselves, and are not trimmed.
+    """
     warehouse = open_warehouse(spark, source)
     respondents = warehouse[OUTCOMES].select("id_alumni").distinct().withColumn("responded", F.lit(True))
     graduates = checkpoint(warehouse[GRADUATES].select("id_alumni", *margins).join(respondents, "id_alumni", "left"))

@@ -43,7 +43,11 @@ QUANTILE_ACCURACY = 1_000
 
 
 def wage_rates(spark: SparkSession, source: Source) -> DataFrame:
-    """The share paid at or above the wage threshold, and the share for whom that can be judged."""
+    """The share paid at or above the wage threshold, and the share for whom that can be judged.
+
+    One row per department, cohort and week. The first share is taken over the responses that have both pay and a
+    minimum wage, so it should be read together with the second.
+    """
     measures = ["responses", "wage_comparable", "wage_above", "wage_above_rate", "wage_coverage_rate"]
     by = ["jenjang", "jurusan", "tahun_lulus", "minggu_snapshot"]
     return summarize(open_warehouse(spark, source), measures, by)
@@ -71,7 +75,11 @@ def pay_to_wage_ratio(spark: SparkSession, source: Source, policy: Policy = STAN
 def pay_bands(
     spark: SparkSession, source: Source, bands: Sequence[Sequence] = PAY_BANDS, schema: str = PAY_BAND_SCHEMA
 ) -> DataFrame:
-    """Responses and total pay in each of the caller's bands: rows of name, lower bound and upper bound."""
+    """Responses and total pay in each of the caller's bands: rows of name, lower bound and upper bound.
+
+    A band includes its lower bound and not its upper, and a null bound is open. Bands may overlap, and an empty one
+    is listed too.
+    """
     outcomes = open_warehouse(spark, source)[OUTCOMES]
     measures = [count("responses"), total("pay_total", PAY)]
     totals = measure_bands(outcomes, PAY, inline_rows(spark, bands, schema), measures)
@@ -79,7 +87,10 @@ def pay_bands(
 
 
 def pay_percentiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Exact pay quartiles per programme and week, which mistyped amounts do not distort as they do the mean."""
+    """Exact pay quartiles per programme and week, which mistyped amounts do not distort as they do the mean.
+
+    Only positive pay counts. The 90th percentile is given as well, and all are interpolated between neighbours.
+    """
     warehouse = open_warehouse(spark, source)
     by = ["jenjang", "nama_prodi", "minggu_snapshot"]
     paid = label(warehouse, warehouse[OUTCOMES], [*by, PAY], [IS_PAID])
@@ -107,7 +118,11 @@ def pay_outliers(spark: SparkSession, source: Source, factor: int = 10) -> DataF
 def estimated_pay_quantiles(
     spark: SparkSession, source: Source, percents: Sequence[int] = (10, 25, 50, 75, 90)
 ) -> DataFrame:
-    """Pay quantiles per degree level and cohort from one pass with a mergeable summary of bounded size."""
+    """Pay quantiles per degree level and cohort from one pass with a mergeable summary of bounded size.
+
+    One row per group and percent, over positive pay. An estimate is off by at most a thousandth in rank, which is
+    plenty for a chart; `pay_percentiles` is exact.
+    """
     warehouse = open_warehouse(spark, source)
     by = ["jenjang", "tahun_lulus"]
     fractions = [percent / 100 for percent in percents]

@@ -24,7 +24,11 @@ NEEDED_AT_WORK = "Kompetensi_B"
 
 
 def rating_distribution(spark: SparkSession, source: Source) -> DataFrame:
-    """The histogram and the total of scores per indicator, degree level and week."""
+    """The histogram and the total of scores per indicator, degree level and week.
+
+    Shows whether a middling mean hides a split. Missing scores and those off the scale have their own counts, so
+    the bars add up to `rating_count`.
+    """
     scale = range(LOWEST_SCORE, HIGHEST_SCORE + 1)
     measures = [
         "rating_count",
@@ -37,7 +41,11 @@ def rating_distribution(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def competency_gap(spark: SparkSession, source: Source) -> DataFrame:
-    """By how much each competency as needed at work (b) is rated above the one held at graduation (a)."""
+    """By how much each competency as needed at work (b) is rated above the one held at graduation (a).
+
+    One row per programme, cohort and competency. A positive `gap` marks something that the curriculum should teach
+    more of. The two means are separate, so a graduate need not have scored both.
+    """
     held, needed = ([equals("kategori_pertanyaan", category)] for category in (AT_GRADUATION, NEEDED_AT_WORK))
     held_avg, needed_avg = mean("a_avg", "skor", held), mean("b_avg", "skor", needed)
     gap = difference("gap", needed_avg, held_avg)
@@ -74,7 +82,12 @@ def ratings_by_outcome(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def rating_correlations(spark: SparkSession, source: Source) -> DataFrame:
-    """The correlation of every two indicators, over the questionnaires in which both were scored."""
+    """The correlation of every two indicators, over the questionnaires in which both were scored.
+
+    Shows which teaching methods go with which competencies. `pairs` is the number of such questionnaires, and the
+    correlation is null where either score never varies. Ratings are never joined to each other: each questionnaire
+    becomes one vector, and tasks add those up as matrix products.
+    """
     warehouse = open_warehouse(spark, source)
     indicators = indicator_keys(warehouse, RATED)
     keys = F.lit(indicators).cast("array<bigint>")

@@ -20,7 +20,11 @@ REASON = "id_indikator_evaluasi"
 
 
 def mismatch_reasons(spark: SparkSession, source: Source, policy: Policy = STANDARD_POLICY) -> DataFrame:
-    """Per snapshot and reason, ticked or not: the share of graduates in an unrelated job who gave it."""
+    """Per snapshot and reason, ticked or not: the share of graduates in an unrelated job who gave it.
+
+    The base is those who are employed and call the job barely or not at all related to their field. They may tick
+    several reasons, so a snapshot's shares can add up to more than 1.
+    """
     warehouse = open_warehouse(spark, source)
     grain = list(GRAIN[OUTCOMES])
     reasons = indicator_keys(warehouse, TICK_BOX)

@@ -57,7 +57,11 @@ TILES = {
 def facts_behind_chart(
     spark: SparkSession, source: Source, where: Sequence[Filter] = UNDERPAID_AFTER_LONG_SEARCH
 ) -> DataFrame:
-    """The individual outcome rows that pass a list of filters."""
+    """The individual outcome rows that pass a list of filters.
+
+    This is what opens when somebody clicks a bar. By default it lists those who searched long and are still paid
+    under the wage threshold outside the public sector.
+    """
     warehouse = open_warehouse(spark, source)
     labels = ["nim", "tahun_lulus", "status_label", "company_name", "label_jenis_perusahaan"]
     members = ["id_fact", *labels, "masa_tunggu_bekerja", "take_home_pay"]
@@ -67,7 +71,10 @@ def facts_behind_chart(
 def employer_search(
     spark: SparkSession, source: Source, fragments: Sequence[str] = ("café", "100%", "pt. ")
 ) -> DataFrame:
-    """The employers whose current name contains any of the fragments, with the graduates who work there."""
+    """The employers whose current name contains any of the fragments, with the graduates who work there.
+
+    Case is ignored in any script. Fragments are literal, so '%' and '.' stand for themselves.
+    """
     return summarize(
         open_warehouse(spark, source),
         ["responses", "graduates"],
@@ -77,7 +84,11 @@ def employer_search(
 
 
 def week_against_latest(spark: SparkSession, source: Source, week: str | None = "2025-W50") -> DataFrame:
-    """Statuses per degree level in a named week and in the latest one. Only those snapshots are read."""
+    """Statuses per degree level in a named week and in the latest one. Only those snapshots are read.
+
+    `selection` is 'named' or 'latest'. A week that was loaded twice contributes both loads, which shows as more
+    `responses` than `graduates`.
+    """
     warehouse = open_warehouse(spark, source)
     outcomes = warehouse[OUTCOMES]
     selections = {"named": at_week(warehouse, outcomes, week), "latest": at_week(warehouse, outcomes)}

@@ -33,7 +33,11 @@ def outcomes_as_answered(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def outcomes_restated(spark: SparkSession, source: Source) -> DataFrame:
-    """All history under today's programme and employer labels. `restated` counts the responses that moved."""
+    """All history under today's programme and employer labels. `restated` counts the responses that moved.
+
+    A fact on an expired version follows its business key to the current one, so a renamed programme keeps an
+    unbroken history. Labels are null only where nothing is current.
+    """
     dimensions = [PROGRAMME, EMPLOYER]
     moved = some(F.col(f"{dimension.role}_sk") != F.col(dimension.foreign_key) for dimension in dimensions)
     by = [*HIERARCHY, "employer_province"]
@@ -85,7 +89,11 @@ def workplaces_by_place(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def top_employers(spark: SparkSession, source: Source, places: int = 10) -> DataFrame:
-    """The employers that took on the most graduates of each programme, across renames of either."""
+    """The employers that took on the most graduates of each programme, across renames of either.
+
+    An employed graduate counts once per employer, in however many snapshots. Ties go to the lesser business key,
+    and an employer is shown under its newest name.
+    """
     warehouse = open_warehouse(spark, source)
     pair = ["id_prodi", "id_perusahaan"]
     employed = [one_of("status_code", STANDARD_POLICY.employed), *map(is_set, ["id_alumni", *pair])]

@@ -1,6 +1,8 @@
 """Jobs that store a rollup and return what was stored, or an answer from it.
 
-`target` is the folder of the rollups. Without one, a job writes to a new folder on shared storage.
+Each of the nine dashboard rollups is grouped by programme, cohort and snapshot week besides its own members;
+`definitions` lists them. It is stored with the sums and counts behind its means and with the refresh key that
+it was built at. `target` is the folder of the rollups; without one, a job writes to a new folder on shared storage.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -71,7 +73,10 @@ def rollup_choices(spark: SparkSession, source: Source, target: str | None = Non
 def pay_from_rollup(
     spark: SparkSession, source: Source, target: str | None = None, degree_levels: Sequence[str] = ("D3", "D4")
 ) -> DataFrame:
-    """Store the pay rollup, then answer from it alone: pay by department and cohort at some degree levels."""
+    """Store the pay rollup, then answer from it alone: pay by department and cohort at some degree levels.
+
+    The mean is worked out from the stored sums and counts, so the answer is exactly that of the facts.
+    """
     return _built(spark, source, definitions.PAY, target).answer(
         ["responses", "pay_avg", "pay_min", "pay_max", "wage_above", "wage_comparable"],
         by=["jurusan", "tahun_lulus"],
@@ -80,14 +85,21 @@ def pay_from_rollup(
 
 
 def respondents_from_rollup(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Store the choices rollup, then count distinct graduates exactly per reason, per level and overall."""
+    """Store the choices rollup, then count distinct graduates exactly per reason, per level and overall.
+
+    Stored counts of graduates cannot be added up, because one graduate is in many groups. The rollup keeps sets of
+    their ids, and those are merged instead.
+    """
     stored = _built(spark, source, definitions.REASONS, target)
     grains = {"option": "kode_field", "level": "jenjang", "all": None}
     return _at_grains(lambda by: stored.answer(["choice_count", "choice_respondents"], by), grains)
 
 
 def respondents_from_sketches(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Store sketches of who ticked what, then estimate distinct graduates per reason, level, week and overall."""
+    """Store sketches of who ticked what, then estimate distinct graduates per reason, level, week and overall.
+
+    For when the exact id sets of `respondents_from_rollup` are too large to keep. Ticks are still counted exactly.
+    """
     warehouse = open_warehouse(spark, source)
     summaries = sketch_graduates(warehouse, warehouse[CHOICES], ["kode_field", "jenjang", "minggu_snapshot"])
     with TableStore(spark, target and f"{target}/{CHOICE_SKETCHES}").edit() as draft:

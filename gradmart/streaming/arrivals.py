@@ -2,13 +2,14 @@
 
 from collections.abc import Iterator, Sequence
 from math import ceil
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from gradmart.model.tables import Table
-from gradmart.sources.scratch import scratch_folder
+from gradmart.sources.store import TableStore
 from gradmart.sources.warehouse import Warehouse
 
 REPLAY_BATCHES = 3
@@ -19,21 +20,28 @@ def read_arrivals(spark: SparkSession, folder: str, table: Table, files_per_batc
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay(warehouse: Warehouse, table: Table, batches: int = REPLAY_BATCHES) -> DataFrame:
+def replay(warehouse: Warehouse, table: Table, staging: str | None = None, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stored table as a stream of about `batches` batches, to fill a new live table with what came before it.
 
-    A table that already consists of that many files is streamed where it lies; any other is first cut up.
+    A table that already consists of that many files is streamed where it lies. Any other is first cut up into
+    the folder `staging`, once: a replay that is started again finds the same files and goes on where it stopped.
     """
     spark, rows = warehouse.spark, warehouse[table]
-    if table in warehouse.paths and len(rows.inputFiles()) >= max(batches, 2):
-        folder = warehouse.paths[table]
-    else:
-        folder = scratch_folder(spark, f"{table.name}-replay")
-        rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(folder)
+    with TableStore(spark, staging).edit() as draft:
+        if table.name not in draft.notes:
+            in_place = table in warehouse.paths and len(rows.inputFiles()) >= max(batches, 2)
+            draft.notes[table.name] = warehouse.paths[table] if in_place else _cut_up(rows, draft.root, batches)
+    folder = draft.notes[table.name]
     files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
     return read_arrivals(spark, folder, table, files_per_batch=max(ceil(files / batches), 1))
 
 
+def _cut_up(rows: DataFrame, parent: str, least_files: int) -> str:
+    folder = f"{parent}/{uuid4().hex}"
+    rows.write.option("maxRecordsPerFile", ceil(rows.count() / least_files)).parquet(folder)
+    return folder
+
+
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The first row of each key, however long after it a copy comes.
 

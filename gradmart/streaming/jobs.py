@@ -1,4 +1,8 @@
-"""Jobs that fill a new live view by streaming a stored table through it, and return the view."""
+"""Jobs that fill a live view by streaming a stored table through it, and return the view.
+
+`target` is the folder of the live views. A job that is run again with the same one resumes after its last
+complete batch, and neither loses nor doubles a row.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,31 +18,32 @@ from gradmart.streaming.views import (
 )
 
 
-def live_outcomes(spark: SparkSession, source: Source) -> DataFrame:
+def live_outcomes(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Stream the outcomes into the headline measures per programme and week."""
-    return _filled(spark, source, LiveOutcomes)
+    return _filled(spark, source, target, LiveOutcomes)
 
 
-def live_choices(spark: SparkSession, source: Source) -> DataFrame:
+def live_choices(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Stream the ticked reasons into ticks and distinct graduates per reason and month."""
-    return _filled(spark, source, LiveChoices)
+    return _filled(spark, source, target, LiveChoices)
 
 
-def live_submission_counts(spark: SparkSession, source: Source) -> DataFrame:
+def live_submission_counts(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Stream the submissions into counts per programme and day, free of redelivered copies."""
-    return _filled(spark, source, LiveSubmissionCounts)
+    return _filled(spark, source, target, LiveSubmissionCounts)
 
 
-def live_answers(spark: SparkSession, source: Source) -> DataFrame:
+def live_answers(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Stream the submissions into each graduate's current answers."""
-    return _filled(spark, source, LiveAnswers)
+    return _filled(spark, source, target, LiveAnswers)
 
 
-def live_absorption(spark: SparkSession, source: Source) -> DataFrame:
+def live_absorption(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Stream the submissions into absorption per programme, taking back answers that are replaced."""
-    return _filled(spark, source, LiveAbsorption)
+    return _filled(spark, source, target, LiveAbsorption)
 
 
-def _filled(spark: SparkSession, source: Source, view: type[LiveView]) -> DataFrame:
+def _filled(spark: SparkSession, source: Source, target: str | None, kind: type[LiveView]) -> DataFrame:
     warehouse = open_warehouse(spark, source)
-    return view(warehouse).catch_up(replay(warehouse, view.feeds_on))
+    view = kind(warehouse, target)
+    return view.catch_up(replay(warehouse, view.feeds_on, staging=f"{view.table.store.root}/replay"))

@@ -102,3 +102,19 @@ def test_a_table_is_replayed_in_several_batches(spark, dirty, tmp_path, files):
     query.awaitTermination()
     sizes = [progress.numInputRows for progress in query.recentProgress]
     assert len(sizes) == 3 and sum(sizes) == dirty[tables.SUBMISSIONS].count()
+
+
+def test_a_replay_that_stopped_resumes_from_its_target(spark, dirty, dirty_folder, target, monkeypatch):
+    upsert, offered = LiveTable.upsert, []
+
+    def stop_once(table, draft, changes, batch_id):
+        offered.append(batch_id)
+        if offered == [0, 1]:
+            raise ConnectionError
+        return upsert(table, draft, changes, batch_id)
+
+    monkeypatch.setattr(LiveTable, "upsert", stop_once)
+    with pytest.raises(StreamingQueryException):
+        jobs.live_outcomes(spark, dirty, target)
+    assert_same(jobs.live_outcomes(spark, dirty, target), run_sql(dirty_folder, sql_for(jobs.live_outcomes)))
+    assert offered == [0, 1, 1, 2]
