@@ -7,7 +7,7 @@ from gradmart.operators.filters import compare, contains, equals, is_set, none_o
 from gradmart.operators.measures import count, count_distinct, difference, greatest, least, mean, ratio, total
 from gradmart.plans.access import scoped
 from gradmart.plans.hierarchy import drill, drill_trail, subtotals
-from gradmart.plans.requests import summarize
+from gradmart.plans.requests import summarize, summarize_across
 from gradmart.plans.snapshots import at_week
 from gradmart.plans.star import Versions, label
 from gradmart.session import build_session
@@ -44,6 +44,7 @@ __all__ = [
     "scoped",
     "subtotals",
     "summarize",
+    "summarize_across",
     "tables",
     "total",
 ]

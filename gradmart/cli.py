@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 import gradmart
 from gradmart.catalogue import JOBS, JOBS_BY_TOPIC
 from gradmart.dashboard import answer_request
+from gradmart.loading.master_data import load_programmes, load_wages
 from gradmart.loading.weekly import load_week
 from gradmart.loading.working_copy import import_warehouse
-from gradmart.model.tables import SUBMISSIONS
+from gradmart.model.tables import PROGRAMME_LIST, SUBMISSIONS, WAGE_LIST
 from gradmart.plans.access import scoped
 from gradmart.rollups.refresh import refresh_rollups, rollup_drift
 from gradmart.session import build_session
@@ -83,6 +84,15 @@ def _load(warehouse: Warehouse, options: Namespace) -> DataFrame:
     return load_week(warehouse.spark, warehouse, options.target, options.date, submissions)
 
 
+def _programmes(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    listed = read_parquet(warehouse.spark, options.list, PROGRAMME_LIST)
+    return load_programmes(warehouse, listed, options.target, options.date)
+
+
+def _wages(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    return load_wages(warehouse, read_parquet(warehouse.spark, options.list, WAGE_LIST), options.target)
+
+
 def _refresh(warehouse: Warehouse, options: Namespace) -> DataFrame:
     return refresh_rollups(warehouse, options.target, force=options.force, incremental=options.incremental)
 
@@ -139,6 +149,12 @@ def _parser() -> ArgumentParser:
     load.add_argument("--submissions", required=True, help="Parquet file or folder")
     load.add_argument("--date", required=True, type=date.fromisoformat, help="the snapshot's date, as 2026-02-09")
 
+    programmes = command("programmes", _programmes, "update the programmes from the registrar's complete list")
+    programmes.add_argument("--date", required=True, type=date.fromisoformat, help="when the changes take effect")
+    for master_data in (programmes, command("wages", _wages, "add new and revised minimum wages")):
+        master_data.add_argument("--list", required=True, help="Parquet file or folder")
+        master_data.add_argument("--target", required=True, help="the table store to update")
+
     refresh = command("refresh", _refresh, "bring the rollups that are missing or stale up to date")
     refresh.add_argument("--target", required=True, help="the folder of the rollups")
     how = refresh.add_mutually_exclusive_group()

@@ -1,19 +1,18 @@
 """A graduate's chance of being absorbed, by logistic regression on programme, cohort, funding and ratings."""
 
+from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradmart.model.policy import HIGHEST_SCORE, LOWEST_SCORE
-from gradmart.operators.rows import union_all
 from gradmart.plans.answers import latest_outcome, outcome_class
 from gradmart.plans.indicators import RATED, indicator_keys, mean_scores
-from gradmart.plans.star import Versions, with_members
+from gradmart.plans.star import Versions
 from gradmart.sources.inline import inline_rows
 from gradmart.sources.scratch import checkpoint
 from gradmart.sources.store import TableStore
@@ -21,7 +20,6 @@ from gradmart.sources.warehouse import Source, Warehouse, open_warehouse
 
 MODEL = "absorption_model"
 CATEGORIES = ("tahun_lulus", "label_sumber_biaya", "id_prodi", "jenjang", "jurusan")
-SCORE_PREFIX = "score_"
 
 HOLD_OUT_ONE_IN = 5
 HASHED_FEATURES = 1 << 14
@@ -31,30 +29,27 @@ PENALTY = 10.0
 CERTAINTY_LIMIT = 1e-6
 
 
-def absorption_features(warehouse: Warehouse, indicators: list[int]) -> DataFrame:
-    """Per graduate: the model's inputs from the latest outcome, and `absorbed`, null if it is not known."""
-    latest = latest_outcome(warehouse, ["status_alumni_sk", "prodi_sk"])
-    graduates = with_members(warehouse, latest, ["status_code", *CATEGORIES], Versions.AS_ANSWERED)
+def absorption_features(warehouse: Warehouse, indicators: Sequence[int]) -> DataFrame:
+    """Per graduate: the model's `features`, and `absorbed` by the latest outcome, null if that is not known."""
+    latest = latest_outcome(warehouse, ["status_code", *CATEGORIES], Versions.AS_ANSWERED)
+    graduates = latest.join(mean_scores(warehouse, indicators), "id_alumni", "left")
     outcome, scores = outcome_class(F.col("status_code")), F.col("scores")
     middle = (LOWEST_SCORE + HIGHEST_SCORE) / 2
-    return graduates.join(mean_scores(warehouse, indicators), "id_alumni", "left").select(
-        "id_alumni",
-        F.when(outcome != "unclassified", outcome == "absorbed").alias("absorbed"),
-        *(F.col(category).cast("string") for category in CATEGORIES),
-        scores.isNull().cast("double").alias("unrated"),
-        *(
-            F.coalesce(scores[place] - middle, F.lit(0.0)).alias(f"{SCORE_PREFIX}{key}")
-            for place, key in enumerate(indicators)
-        ),
-    )
+    inputs = {
+        **{category: F.col(category).cast("string") for category in CATEGORIES},
+        "unrated": scores.isNull().cast("double"),
+        **{f"score_{key}": F.coalesce(scores[place] - middle, F.lit(0.0)) for place, key in enumerate(indicators)},
+    }
+    absorbed = F.when(outcome != "unclassified", outcome == "absorbed").alias("absorbed")
+    return _with_features(graduates, inputs).select("id_alumni", absorbed, "features")
 
 
-def fit_absorption_model(training: DataFrame) -> PipelineModel:
+def fit_absorption_model(training: DataFrame) -> LogisticRegressionModel:
     """Fit the model to `absorption_features` whose outcome is known."""
-    inputs = [*CATEGORIES, "unrated", *(column for column in training.columns if column.startswith(SCORE_PREFIX))]
+    examples = training.select("features", F.col("absorbed").cast("double").alias("label"), F.lit(1.0).alias("weight"))
     # A trace of each outcome keeps the fit defined when the training rows hold only one, or none.
     traces = inline_rows(training.sparkSession, [(0.0, 1e-4), (1.0, 1e-4)], "label double, weight double")
-    examples = training.select(*inputs, F.col("absorbed").cast("double").alias("label"), F.lit(1.0).alias("weight"))
+    traces = _with_features(traces, {"unrated": F.lit(0.0)}).drop("unrated")
     regression = LogisticRegression(
         weightCol="weight",
         regParam=PENALTY / max(training.count(), 1),
@@ -62,11 +57,10 @@ def fit_absorption_model(training: DataFrame) -> PipelineModel:
         maxIter=MAX_ITERATIONS,
         tol=1e-4,
     )
-    hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=HASHED_FEATURES)
-    return Pipeline(stages=[hasher, regression]).fit(union_all([examples, traces]))
+    return regression.fit(examples.unionByName(traces))
 
 
-def with_probability(model: PipelineModel, features: DataFrame) -> DataFrame:
+def with_probability(model: LogisticRegressionModel, features: DataFrame) -> DataFrame:
     """Add the `probability` of absorption, strictly between 0 and 1."""
     chance = vector_to_array("probability")[1]
     bounded = F.least(F.greatest(chance, F.lit(CERTAINTY_LIMIT)), F.lit(1 - CERTAINTY_LIMIT))
@@ -74,30 +68,40 @@ def with_probability(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def predict_absorption(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Train and store the model, and score every graduate with a known outcome.
+    """Train and store the model of absorption, and score every graduate with a known outcome.
 
-    One graduate in five is `held_out` from training, so that the scores can be judged honestly.
+    The career office can then offer help first to those with a low `probability`. One graduate in five is
+    `held_out` from training, so that the scores can be judged honestly. `score_absorption` applies the stored
+    model to a later load.
     """
     warehouse = open_warehouse(spark, source)
-    features = absorption_features(warehouse, indicator_keys(warehouse, RATED))
-    known = checkpoint(features.where(F.col("absorbed").isNotNull()))
+    indicators = indicator_keys(warehouse, RATED)
+    known = checkpoint(absorption_features(warehouse, indicators).where(F.col("absorbed").isNotNull()))
     held_out = F.col("id_alumni") % HOLD_OUT_ONE_IN == 0
-    store = TableStore(spark, target)
+    store, folder = TableStore(spark, target), f"{MODEL}/{uuid4().hex}"
     with store.edit() as draft:
-        draft.notes[MODEL] = f"{MODEL}/{uuid4().hex}"
-        fit_absorption_model(known.where(~held_out)).save(f"{store.root}/{draft.notes[MODEL]}")
-    scored = with_probability(stored_model(store), known)
-    return scored.select("id_alumni", "absorbed", held_out.alias("held_out"), "probability")
+        fit_absorption_model(known.where(~held_out)).save(f"{store.root}/{folder}")
+        draft.notes[MODEL] = {"folder": folder, "indicators": indicators}
+    model, _ = stored_model(store)
+    return with_probability(model, known).select("id_alumni", "absorbed", held_out.alias("held_out"), "probability")
+
 
+def stored_model(store: TableStore) -> tuple[LogisticRegressionModel, list[int]]:
+    """The model last trained into a store, and the indicators that it was trained on.
 
-def stored_model(store: TableStore) -> PipelineModel:
-    """The model last trained into a store. Unlike a freshly fitted one, it holds no session or training rows."""
-    return PipelineModel.load(f"{store.root}/{store.latest().notes[MODEL]}")
+    Unlike a freshly fitted model it holds no session or training rows, so it can be sent to executors.
+    """
+    noted = store.latest().notes[MODEL]
+    return LogisticRegressionModel.load(f"{store.root}/{noted['folder']}"), noted["indicators"]
 
 
 def score_absorption(warehouse: Warehouse, store: TableStore) -> DataFrame:
     """Score every graduate of a later load with the stored model, without training."""
-    model = stored_model(store)
-    inputs = model.stages[0].getInputCols()
-    indicators = [int(name.removeprefix(SCORE_PREFIX)) for name in inputs if name.startswith(SCORE_PREFIX)]
+    model, indicators = stored_model(store)
     return with_probability(model, absorption_features(warehouse, indicators)).select("id_alumni", "probability")
+
+
+def _with_features(rows: DataFrame, inputs: dict[str, Column]) -> DataFrame:
+    """Hashing needs no list of categories, so the model keeps its size however many there are or come later."""
+    hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=HASHED_FEATURES)
+    return hasher.transform(rows.withColumns(inputs))

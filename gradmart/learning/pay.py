@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradmart.model.tables import OUTCOMES
 from gradmart.operators.effects import fit_effects, with_fitted
 from gradmart.plans.answers import latest_outcome
-from gradmart.plans.star import Versions, with_members
+from gradmart.plans.star import Versions
 from gradmart.sources.scratch import checkpoint
 from gradmart.sources.store import TableStore
 from gradmart.sources.warehouse import Source, Warehouse, open_warehouse
@@ -18,9 +17,7 @@ FACTORS = ("jenjang", "tahun_lulus", "employer_province", "employer_reach")
 
 def paid_graduates(warehouse: Warehouse) -> DataFrame:
     """The pay and the factors of each graduate whose latest outcome has a positive pay."""
-    paid = latest_outcome(warehouse, ["prodi_sk", "perusahaan_sk", PAY]).where(F.col(PAY) > 0)
-    placed = with_members(warehouse, paid, FACTORS, Versions.AS_ANSWERED, probe=warehouse[OUTCOMES])
-    return placed.select("id_alumni", PAY, *FACTORS)
+    return latest_outcome(warehouse, [PAY, *FACTORS], Versions.AS_ANSWERED).where(F.col(PAY) > 0)
 
 
 def pay_model(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

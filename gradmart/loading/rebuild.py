@@ -28,7 +28,7 @@ from gradmart.model.tables import (
 from gradmart.operators.measures import count
 from gradmart.operators.ordering import assign_keys
 from gradmart.operators.parallel import run_together
-from gradmart.plans.requests import summarize
+from gradmart.plans.requests import summarize_across
 from gradmart.plans.snapshots import Calendar, Snapshot
 from gradmart.sources.inline import inline_rows
 from gradmart.sources.scratch import materialize
@@ -83,9 +83,8 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
         ["rating_count", "rating_avg"],
         ["choice_count"],
     )
-    totals = warehouse[CALENDAR].select(CALENDAR.key, "minggu_snapshot", "tanggal_refresh")
-    for measures in per_fact:
-        totals = totals.join(summarize(warehouse, measures, [CALENDAR.key]), CALENDAR.key, "left")
+    loads = warehouse[CALENDAR].select(CALENDAR.key, "minggu_snapshot", "tanggal_refresh")
+    totals = loads.join(summarize_across(warehouse, per_fact, [CALENDAR.key]), CALENDAR.key, "left")
     return totals.fillna(0, [name for name, kind in totals.dtypes if kind == "bigint"])
 
 

@@ -13,17 +13,23 @@ from gradmart.operators.rows import last_per_key
 from gradmart.plans.star import Versions, with_members
 from gradmart.sources.warehouse import Source, Warehouse, open_warehouse
 
-WAGE_KEY = ("tahun_lulus", "employer_province")
+# What identifies a minimum wage, and the columns of an answer that must equal those.
+WAGE_IDENTITY = ["tahun", "nama_provinsi"]
+WAGE_KEY = ["tahun_lulus", "employer_province"]
+
+
+def wages_in_force(wages: DataFrame) -> DataFrame:
+    """The key and amount of the wage for each year and province. Of a wage and its revision the greater key counts."""
+    stated = wages.where(all_set("nilai_ump")).select(*WAGE_IDENTITY, WAGES.key, "nilai_ump")
+    return last_per_key(stated, WAGE_IDENTITY, [WAGES.key])
 
 
 def with_wage_flag(rows: DataFrame, wages: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Add `ump_sk`, `nilai_ump` and `flag_above_ump` to rows that have pay and the columns of `WAGE_KEY`.
 
     The flag is 1 from the threshold upwards, compared in decimals, 0 below it, and null without pay or wage.
-    Of a wage and its revision the greater key counts.
     """
-    stated = wages.where(all_set("nilai_ump")).select("tahun", "nama_provinsi", WAGES.key, "nilai_ump")
-    in_force = last_per_key(stated.toDF(*WAGE_KEY, WAGES.key, "nilai_ump"), WAGE_KEY, [WAGES.key])
+    in_force = wages_in_force(wages).withColumnsRenamed(dict(zip(WAGE_IDENTITY, WAGE_KEY)))
     reaches = F.col("take_home_pay") >= F.col("nilai_ump") * policy.wage_factor
     return lookup(rows, in_force, WAGE_KEY).withColumn("flag_above_ump", reaches.cast("int"))
 

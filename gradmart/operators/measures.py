@@ -131,6 +131,11 @@ def members_of(measures: Iterable[Measure]) -> list[str]:
     return [member for member in dict.fromkeys(members) if member]
 
 
+def is_count(measure: Measure) -> bool:
+    """Whether the measure is 0, and not null, over no rows."""
+    return isinstance(measure, Aggregate) and measure.function in ("count", DISTINCT)
+
+
 def distinct_counts(measures: Iterable[Measure]) -> list[Aggregate]:
     """The aggregates whose values do not add up across groups."""
     return [aggregate for aggregate in aggregates_of(measures) if aggregate.function == DISTINCT]

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from gradmart.functions.logic import some
-from gradmart.operators.joins import fits_broadcast, lookup_group
-from gradmart.sources.scratch import materialize
+from gradmart.operators.joins import lookup_group
 
 # The values in one bin differ by at most a thousandth.
 BINS_PER_LOG_UNIT = 1_000
@@ -21,12 +20,13 @@ def exact_quantiles(
     """Per group, the number of non-null values as `size` and each named quantile, interpolated linearly.
 
     Spark's `percentile` gathers the values of a group in one task. Here a histogram first finds the few bins
-    that hold a wanted rank, and only the distinct values in those bins are ever sorted.
+    that hold a wanted rank, and only the distinct values in those bins are ever sorted. Both steps read one
+    shuffle of the distinct values, so the rows are scanned once.
     """
     amount = F.col(value).cast("double")
     bin_no = F.floor(F.signum(amount) * F.log1p(F.abs(amount)) * BINS_PER_LOG_UNIT)
-    distinct = rows.where(amount.isNotNull()).groupBy(*by, value).agg(F.count("*").alias("_copies"))
-    distinct = materialize(distinct, "distinct-values").withColumn("_bin", bin_no)
+    counted = rows.where(amount.isNotNull()).groupBy(*by, value).agg(F.count("*").alias("_copies"))
+    distinct = counted.withColumn("_bin", bin_no)
     neighbours = {name: _neighbours(F.col(size), quantile) for name, quantile in quantiles.items()}
     ranks = [rank for lower, upper, _ in neighbours.values() for rank in (lower, upper)]
 
@@ -38,9 +38,6 @@ def exact_quantiles(
         .where(some(_holds(rank) for rank in ranks))
         .select(*by, "_bin", size, "_first")
     )
-    if not fits_broadcast(wanted_bins):
-        # Spark cannot foresee how few bins are left, and would shuffle all the values again to meet them.
-        wanted_bins = materialize(wanted_bins, "wanted-bins")
     ranked = (
         lookup_group(distinct, wanted_bins, [*by, "_bin"])
         .where(F.col(size).isNotNull())

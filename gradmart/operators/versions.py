@@ -6,7 +6,7 @@ Whatever is windowed per business key has first been reduced to its distinct dat
 key is bounded by the calendar and not by that key's rows.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradmart.functions.logic import all_set, differs
@@ -66,15 +66,20 @@ def add_versions(
     opened = checkpoint(assign_keys(opened, table.key, keys_above, [table.business_key, "valid_from"]))
 
     first_changes = opened.groupBy(table.business_key).agg(F.min("valid_from").alias("closed_on"))
-    closes = F.col(table.flag) & F.col("closed_on").isNotNull()
-    stored = lookup(versions, first_changes, [table.business_key], probe=versions).withColumns(
+    stored = lookup(versions, first_changes, [table.business_key], probe=versions)
+    closed = close_versions(stored, table, F.col("closed_on")).withColumn("old_sk", F.col(table.key))
+    return union_all([closed, opened]).select(table.key, "old_sk", *table.columns[1:])
+
+
+def close_versions(versions: DataFrame, table: VersionedTable, day: Column) -> DataFrame:
+    """End each current version on `day`, unless that is null for it."""
+    closes = F.col(table.flag) & day.isNotNull()
+    return versions.withColumns(
         {
-            "old_sk": F.col(table.key),
-            "valid_to": F.when(closes, F.col("closed_on")).otherwise(F.col("valid_to")),
+            "valid_to": F.when(closes, day).otherwise(F.col("valid_to")),
             table.flag: F.when(closes, False).otherwise(F.col(table.flag)),
         }
     )
-    return union_all([stored, opened]).select(table.key, "old_sk", *table.columns[1:])
 
 
 def _opened_versions(

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradmart.functions.logic import all_set
+from gradmart.model.dimensions import GRADUATE
 from gradmart.model.policy import STANDARD_POLICY, Policy
 from gradmart.model.tables import GRAIN, OUTCOMES
 from gradmart.operators.filters import is_set
 from gradmart.operators.rows import last_per_key
-from gradmart.plans.star import label
+from gradmart.plans.star import Versions, columns_behind, dimension_members, label, owners, with_members
 from gradmart.sources.warehouse import Warehouse
 
 # A row of an unknown or undated snapshot is older than any other.
@@ -25,10 +26,16 @@ def outcome_per_snapshot(outcomes: DataFrame, columns: Sequence[str]) -> DataFra
     return last_per_key(outcomes.where(all_set(*grain)).select(*grain, "id_fact", *columns), grain, ["id_fact"])
 
 
-def latest_outcome(warehouse: Warehouse, columns: Sequence[str]) -> DataFrame:
-    """Each graduate's most recent outcome row: id_alumni and the given columns."""
-    dated = label(warehouse, warehouse[OUTCOMES], ["id_alumni", *RECENCY, *columns], [is_set("id_alumni")])
-    return last_per_key(dated, ["id_alumni"], RECENCY).select("id_alumni", *columns)
+def latest_outcome(warehouse: Warehouse, members: Sequence[str], versions: Versions = Versions.CURRENT) -> DataFrame:
+    """Each graduate's most recent outcome: id_alumni and the given members, which are looked up for that row only."""
+    outcomes = warehouse[OUTCOMES]
+    needed = ["id_alumni", *RECENCY, *columns_behind(outcomes, members)]
+    latest = last_per_key(label(warehouse, outcomes, needed, [is_set("id_alumni")]), ["id_alumni"], RECENCY)
+    if GRADUATE in owners(latest, members):
+        # With one row per graduate no key is hot, and a plain join keeps the partitioning of the aggregation.
+        missing = [member for member in GRADUATE.owned(members) if member not in latest.columns]
+        latest = latest.join(dimension_members(warehouse, GRADUATE, missing), "id_alumni", "left")
+    return with_members(warehouse, latest, members, versions, probe=outcomes).select("id_alumni", *members)
 
 
 def outcome_class(status_code: Column, policy: Policy = STANDARD_POLICY) -> Column:

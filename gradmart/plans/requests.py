@@ -1,8 +1,10 @@
 """The main entry point: measures of one fact, grouped and filtered by members of its dimensions."""
 
 from collections.abc import Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gradmart.model.dimensions import GRADUATE
 from gradmart.model.measures import facts_of, resolve
@@ -10,8 +12,9 @@ from gradmart.model.policy import STANDARD_POLICY, Policy
 from gradmart.model.tables import Table
 from gradmart.operators.aggregation import accumulate, aggregate, evaluate, merge
 from gradmart.operators.filters import Filter
-from gradmart.operators.measures import Measure, aggregates_of, distinct_counts, members_of
+from gradmart.operators.measures import Measure, aggregates_of, distinct_counts, is_count, members_of
 from gradmart.operators.ordering import number_rows, sort_order
+from gradmart.operators.rows import union_all
 from gradmart.plans.star import Versions, label, owners, table_rows, with_members
 from gradmart.sources.warehouse import Warehouse
 
@@ -46,6 +49,18 @@ def summarize(
     return arrange(answer, by, order, position)
 
 
+def summarize_across(warehouse: Warehouse, measures: Sequence[Sequence[str | Measure]], by: Sequence[str]) -> DataFrame:
+    """Measures of several facts side by side, by members that all of them reach. `measures` has a list per fact.
+
+    Each fact is aggregated on its own before they meet, so that none inflates another. Where a fact has no rows
+    in a group, its counts are 0 and its other measures null.
+    """
+    stacked = union_all(summarize(warehouse, of_one_fact, by) for of_one_fact in measures)
+    resolved = resolve(chain.from_iterable(measures))
+    combined = stacked.groupBy(*by).agg(*(F.max(measure.name).alias(measure.name) for measure in resolved))
+    return combined.fillna(0, [measure.name for measure in resolved if is_count(measure)])
+
+
 def measure_state(
     warehouse: Warehouse,
     rows: DataFrame,
@@ -85,7 +100,7 @@ def measured_rows(
         tables.add(over)
     if len(tables) > 1:
         names = " and ".join(sorted(table.name for table in tables))
-        raise ValueError(f"a request measures one fact, not {names}; summarize each and join the results")
+        raise ValueError(f"a request measures one fact, not {names}; use summarize_across for several")
     if isinstance(over, DataFrame):
         return over
     if not tables:

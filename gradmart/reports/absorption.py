@@ -10,13 +10,12 @@ from gradmart.model.dimensions import HIERARCHY
 from gradmart.model.measures import JOB_WAIT, measure
 from gradmart.model.policy import STANDARD_POLICY
 from gradmart.model.tables import OUTCOMES
-from gradmart.operators.aggregation import add_counts
 from gradmart.operators.filters import equals, is_set, one_of
 from gradmart.operators.measures import count, difference, ratio
-from gradmart.operators.rows import union_all, with_share
+from gradmart.operators.rows import with_share
 from gradmart.plans.answers import RECENCY, latest_outcome, outcome_class
 from gradmart.plans.hierarchy import Path, drill_trail, subtotals
-from gradmart.plans.requests import summarize
+from gradmart.plans.requests import summarize, summarize_across
 from gradmart.plans.star import Versions, label, with_members
 from gradmart.sources.warehouse import Source, open_warehouse
 
@@ -89,11 +88,10 @@ def job_wait_curve(spark: SparkSession, source: Source, months: int = 24) -> Dat
     """
     warehouse = open_warehouse(spark, source)
     by = ["jenjang", "tahun_lulus"]
-    latest = latest_outcome(warehouse, ["prodi_sk", "status_alumni_sk", JOB_WAIT]).where(F.col(JOB_WAIT) >= 0)
     placed_by_month = F.array(*(F.count_if(F.col(JOB_WAIT) <= month) for month in range(months + 1)))
     return (
-        with_members(warehouse, latest, [*by, "status_code"])
-        .where(F.col("status_code").isin(*STANDARD_POLICY.working))
+        latest_outcome(warehouse, [*by, "status_code", JOB_WAIT])
+        .where(F.col("status_code").isin(*STANDARD_POLICY.working) & (F.col(JOB_WAIT) >= 0))
         .groupBy(*by)
         .agg(F.count("*").alias("working"), placed_by_month.alias("placed_by_month"))
         .select(*by, F.posexplode("placed_by_month").alias("month", "placed"), "working")
@@ -127,24 +125,14 @@ def degree_level_comparison(
 def programme_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     """Measures of all three facts per current programme and week, ranked by absorption.
 
-    Each fact is aggregated on its own before they meet, so that none inflates another.
+    Each measure is what its fact alone would give. Equal rates share a rank, and a programme that has ratings or
+    ticks but no outcome that week has none.
     """
     warehouse = open_warehouse(spark, source)
-    card = ["prodi_sk", "minggu_snapshot"]
     per_fact = (["responses", "absorption_rate"], ["rating_count", "rating_avg"], ["choice_respondents"])
-    cards = (
-        union_all(summarize(warehouse, measures, card) for measures in per_fact)
-        .where(all_set(*card))
-        .groupBy(*card)
-        .agg(
-            add_counts("responses").alias("responses"),
-            F.max("absorption_rate").alias("absorption_rate"),
-            add_counts("rating_count").alias("rating_count"),
-            F.max("rating_avg").alias("rating_avg"),
-            add_counts("choice_respondents").alias("choice_respondents"),
-        )
-    )
-    current = label(warehouse, cards, ["prodi_sk", "nama_prodi", *cards.columns], [is_set("programme_sk")])
+    cards = summarize_across(warehouse, per_fact, ["prodi_sk", "minggu_snapshot"]).where(all_set("minggu_snapshot"))
+    named = with_members(warehouse, cards, ["programme_sk", "nama_prodi"])
+    current = named.where(all_set("programme_sk")).select("prodi_sk", "nama_prodi", *cards.columns[1:])
     rank = F.rank().over(Window.partitionBy("minggu_snapshot").orderBy(F.desc_nulls_last("absorption_rate")))
     return current.withColumn("absorption_rank", F.when(all_set("absorption_rate"), rank).cast("long"))
 

@@ -12,7 +12,6 @@ from gradmart.operators.joins import lookup_group
 from gradmart.operators.raking import rake
 from gradmart.operators.rows import union_all
 from gradmart.plans.answers import latest_outcome
-from gradmart.plans.star import with_members
 from gradmart.sources.scratch import checkpoint
 from gradmart.sources.warehouse import Source, open_warehouse
 
@@ -76,12 +75,12 @@ def weighted_absorption(spark: SparkSession, source: Source, by: Sequence[str] =
     half the 95% interval of the weighted rate, from Kish's effective number of respondents.
     """
     warehouse = open_warehouse(spark, source)
-    latest = latest_outcome(warehouse, ["prodi_sk", "status_alumni_sk"])
-    respondents = latest.join(nonresponse_weights(spark, warehouse), "id_alumni")
+    weights = nonresponse_weights(spark, warehouse).select("id_alumni", "weight")
     absorbed = F.when(F.col("status_code").isin(*STANDARD_POLICY.absorbed), 1.0).otherwise(0.0)
     weight, rate = F.col("weight"), F.col("weighted_rate")
     return (
-        with_members(warehouse, respondents, [*by, "status_code"])
+        latest_outcome(warehouse, [*by, "status_code"])
+        .join(weights, "id_alumni")
         .groupBy(*by)
         .agg(
             F.count("*").alias("respondents"),

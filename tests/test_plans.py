@@ -163,3 +163,10 @@ def test_repeats_are_removed_alike_whether_or_not_their_places_can_be_broadcast(
         many = grain.at_grain(dirty[fact], fact)
         assert "LeftAnti" in plan_of(few) and "Join" not in plan_of(many)
         assert_same(few, many)
+
+
+def test_exact_quantiles_scan_the_outcomes_once(spark, sample):
+    percentiles = pay.pay_percentiles(spark, sample)
+    percentiles.collect()
+    executed = plan_of(percentiles).split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in executed and executed.count("Scan parquet") == len(tables_read(percentiles))

@@ -22,6 +22,7 @@ from gradmart import (
     scoped,
     subtotals,
     summarize,
+    summarize_across,
     tables,
     total,
 )
@@ -200,3 +201,13 @@ def test_subtotals_work_for_any_fact_and_hierarchy(dirty):
     for depth in range(3):
         shown = tree.where(f"depth = {depth}").select(*levels[:depth], *measures)
         assert_same(shown, summarize(dirty, measures, levels[:depth]))
+
+
+def test_facts_stand_side_by_side_without_inflating_each_other(spark, folder_of):
+    rows = {
+        tables.OUTCOMES: [{"prodi_sk": 1}, {"prodi_sk": 1}, {}],
+        tables.RATINGS: [{"prodi_sk": 2, "skor": 5}, {"skor": 1}, {"skor": 2}],
+    }
+    per_fact = (["responses"], ["rating_count", "rating_avg"])
+    answer = summarize_across(open_warehouse(spark, folder_of(rows)), per_fact, ["prodi_sk"])
+    assert_rows(answer, [(1, 2, 0, None), (2, 0, 1, 5.0), (None, 1, 2, 1.5)])
