@@ -35,6 +35,7 @@ from gradmart.sources.warehouse import Source, open_warehouse
 # The struct in which a submission reports each versioned dimension.
 REPORTED_IN = {EMPLOYERS: "perusahaan", BUSINESSES: "wirausaha"}
 
+# For a run of `load_businesses` on its own, which reads no calendar. The weekly load takes its date from there.
 DEFAULT_LOAD_DATE = date(2026, 2, 9)
 
 

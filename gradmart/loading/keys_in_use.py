@@ -1,6 +1,7 @@
 """Where the unused surrogate keys of each table begin."""
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,23 +17,15 @@ NOTE = "greatest_keys"
 def highest_keys(draft: Draft, tables: Sequence[Table]) -> dict[Table, int]:
     """For each table, the greatest of its keys that is in use; at least 0.
 
-    The foreign keys in the facts among `tables` count too, so that a new row never adopts an orphan. What is
-    found in a folder is noted in the store, so a weekly load reads the last snapshot and not all of history.
+    The foreign keys in the draft's facts count too, so that a new row never adopts an orphan.
     """
-    noted = draft.notes.setdefault(NOTE, {})
-    parts = [(table, part, folder) for table in tables for part, folder in draft.parts(table.name).items()]
-    unread = [_greatest(draft.read(table.name, [part]), table, at) for table, part, at in parts if at not in noted]
-    if unread:
-        noted.update(map(tuple, union_all(unread).collect()))
-
+    holders = list(dict.fromkeys([*tables, *FACTS]))
+    greatest = _greatest_per_folder(draft, holders)
     highest = dict.fromkeys(tables, 0)
-    for table, _, folder in parts:
-        for column, owner in _key_columns(table).items():
+    for holder in holders:
+        for folder, (column, owner) in product(draft.parts(holder.name).values(), _key_columns(holder).items()):
             if owner in highest:
-                highest[owner] = max(highest[owner], noted[folder][column] or 0)
-
-    in_use = {folder for name in draft.tables for folder in draft.parts(name).values()}
-    draft.notes[NOTE] = {folder: keys for folder, keys in noted.items() if folder in in_use}
+                highest[owner] = max(highest[owner], greatest[folder][column] or 0)
     return highest
 
 
@@ -42,8 +35,25 @@ def _key_columns(table: Table) -> dict[str, Table]:
     return {table.key: table} | {dimension.foreign_key: dimension.table for dimension in links}
 
 
-def _greatest(rows: DataFrame, table: Table, folder: str) -> DataFrame:
-    columns = list(_key_columns(table))
-    return rows.agg(
-        F.lit(folder).alias("folder"), F.map_from_arrays(F.lit(columns), F.array(*map(F.max, columns))).alias("keys")
-    )
+def _greatest_per_folder(draft: Draft, tables: Sequence[Table]) -> dict[str, dict[str, int | None]]:
+    """The greatest value of each key column in each of the tables' folders.
+
+    A folder never changes, so what is found in it is noted in the store. A weekly load then reads the keys of
+    the last snapshot and not those of all history.
+    """
+    listed = {folder for name in draft.tables for folder in draft.parts(name).values()}
+    known = {folder: found for folder, found in draft.notes.get(NOTE, {}).items() if folder in listed}
+    unread = [
+        _greatest(draft.read(table.name, [part]), list(_key_columns(table))).withColumn("folder", F.lit(folder))
+        for table in tables
+        for part, folder in draft.parts(table.name).items()
+        if folder not in known
+    ]
+    if unread:
+        known |= {row.folder: row.greatest for row in union_all(unread).collect()}
+    draft.notes[NOTE] = known
+    return known
+
+
+def _greatest(rows: DataFrame, columns: list[str]) -> DataFrame:
+    return rows.agg(F.map_from_arrays(F.lit(columns), F.array(*map(F.max, columns))).alias("greatest"))

@@ -13,7 +13,7 @@ from gradmart.functions.logic import all_set
 from gradmart.loading.keys_in_use import highest_keys
 from gradmart.loading.wages import WAGE_IDENTITY, wages_in_force
 from gradmart.loading.working_copy import rewrite, working_copy
-from gradmart.model.tables import FACTS, PROGRAMME_LIST, PROGRAMMES, WAGE_LIST, WAGES, Table
+from gradmart.model.tables import PROGRAMME_LIST, PROGRAMMES, WAGE_LIST, WAGES, Table
 from gradmart.operators.joins import lookup
 from gradmart.operators.ordering import assign_keys
 from gradmart.operators.rows import union_all
@@ -33,7 +33,7 @@ def load_programmes(warehouse: Warehouse, listed: DataFrame, target: str, effect
     if listed.isEmpty():
         raise ValueError("an empty list would close every programme")
     with working_copy(warehouse, target) as draft:
-        keys_above = highest_keys(draft, [PROGRAMMES, *FACTS])[PROGRAMMES]
+        keys_above = highest_keys(draft, [PROGRAMMES])[PROGRAMMES]
         reports = listed.withColumn("valid_from", F.lit(effective))
         versions = add_versions(draft.read(PROGRAMMES.name), reports, PROGRAMMES, keys_above, skip_stale=False)
         still_listed = listed.select(PROGRAMMES.business_key, F.lit(True).alias("listed"))
@@ -50,7 +50,7 @@ def load_wages(warehouse: Warehouse, listed: DataFrame, target: str) -> DataFram
     """
     stated = _checked(listed, WAGE_LIST, WAGE_IDENTITY).where(all_set("nilai_ump"))
     with working_copy(warehouse, target) as draft:
-        keys_above = highest_keys(draft, [WAGES, *FACTS])[WAGES]
+        keys_above = highest_keys(draft, [WAGES])[WAGES]
         stored = draft.read(WAGES.name)
         changes = unseen(wages_in_force(stored), stated, [*WAGE_IDENTITY, "nilai_ump"])
         added = assign_keys(changes, WAGES.key, keys_above, WAGE_IDENTITY)

@@ -67,19 +67,11 @@ class SnapshotLoad:
     def __init__(self, draft: Draft, load_date: date, facts: tuple[Table, ...] = FACTS):
         self._draft = draft
         self._part = f"load-{load_date}"
-        earlier = list(Calendar(Warehouse.from_edition(draft)).dated)
-        if earlier and earlier[-1].loaded_on > load_date:
-            raise ValueError(f"cannot load {load_date}: the snapshot of {earlier[-1].loaded_on} is later")
-        replaced = earlier.pop() if earlier and earlier[-1].loaded_on == load_date else None
-        if not earlier:
-            raise ValueError(f"there is no snapshot dated before {load_date} to continue from")
+        self._previous, replaced = _neighbouring_loads(Calendar(Warehouse.from_edition(draft)), load_date)
         if replaced:
             self._withdraw(replaced, [*facts, CALENDAR])
-
         self.before = Warehouse.from_edition(draft.as_it_stands())
-        tables = [table for table in WAREHOUSE_TABLES if table in facts or table not in FACTS]
-        self._keys_above = highest_keys(draft, tables)
-        self._previous = earlier[-1]
+        self._keys_above = highest_keys(draft, [*facts, *SUBMITTED_DIMENSIONS, CALENDAR])
         self.snapshot = Snapshot.of(replaced.key if replaced else self._keys_above[CALENDAR] + 1, load_date)
 
     def quarantine(self, submissions: DataFrame) -> None:
@@ -194,6 +186,17 @@ def load_outcome_snapshot(
     return label(Warehouse.from_edition(draft), snapshot, [*answer, *dates])
 
 
+def _neighbouring_loads(calendar: Calendar, load_date: date) -> tuple[Snapshot, Snapshot | None]:
+    """The snapshot that a load continues from, and the one of its own date that it replaces, if there is one."""
+    earlier = list(calendar.dated)
+    if earlier and earlier[-1].loaded_on > load_date:
+        raise ValueError(f"cannot load {load_date}: the snapshot of {earlier[-1].loaded_on} is later")
+    replaced = earlier.pop() if earlier and earlier[-1].loaded_on == load_date else None
+    if not earlier:
+        raise ValueError(f"there is no snapshot dated before {load_date} to continue from")
+    return earlier[-1], replaced
+
+
 def _last_answers(submissions: DataFrame) -> DataFrame:
     return materialize(last_submitted(answers_of(submissions), ["id_alumni"]), "last-answers")
 

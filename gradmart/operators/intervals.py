@@ -14,10 +14,13 @@ def greatest_covering(points: DataFrame, intervals: DataFrame, key: str) -> Data
 
     `intervals` has the columns `first` and `last`, both included, and `value`. They may overlap in any way.
 
-    Each interval is cut at the multiple of the highest power of two in it, into the tail of one aligned block and the
-    head of the next, both of size 2**scale. All pieces in a block then reach the same edge, so a running maximum
-    towards that edge gives every point its answer at that scale. An interval makes two rows and a point one per
-    scale in use, and equal rows are merged before the shuffle: a hot key costs no more than its distinct points.
+    Each interval is cut at the multiple of the highest power of two in it, into the tail of one aligned block and
+    the head of the next, both of size 2**scale. So 5..10 is cut at 8, into the tail of 0..7 and the head of 8..15.
+    All pieces in a block then reach the same edge, and a running maximum towards that edge gives every point its
+    answer at that scale.
+
+    An interval makes two rows and a point one per scale in use, and equal rows are merged before the shuffle. A
+    key with a million intervals therefore costs no more than the distinct points at which they start and end.
     """
     first, last, point = (F.col(name).cast("long") + _LIFT for name in ("first", "last", "point"))
     scale = F.length(F.bin(first.bitwiseXOR(last))) - 1
@@ -29,6 +32,7 @@ def greatest_covering(points: DataFrame, intervals: DataFrame, key: str) -> Data
     is_asked = F.col("scale").isNull()
     scales = F.when(is_asked, F.collect_set("scale").over(Window.partitionBy(key))).otherwise(F.array("scale"))
     block = F.call_function("shiftright", point, F.col("at_scale"))
+    # Tails lie in even blocks and run up to the edge; heads lie in odd blocks and run down to it.
     to_edge = Window.partitionBy(key, "at_scale", block).orderBy(F.when(block % 2 == 0, point).otherwise(-point))
     return (
         events.groupBy(key, "scale", "point")

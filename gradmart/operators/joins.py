@@ -7,23 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradmart.functions.logic import all_set
+from gradmart.operators.sizing import fits_broadcast, hot_values
 
 logger = logging.getLogger(__name__)
 
 LANES = 1_024
 
-SAMPLE_FRACTION = 0.01
-# A key that is sampled less often than this may be frequent by chance.
-MIN_SAMPLED_ROWS = 20
-# A hot key holds at least one row in this many, so there cannot be more hot keys than that.
-MAX_HOT_KEYS = 1_000
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate of the table is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], probe: DataFrame | None = None) -> DataFrame:
     """Add the columns of `table`, which has at most one row per key, to every row. Null matches nothing.
@@ -34,7 +23,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], probe: DataFr
     Hot and null keys are salted. The sample only decides where rows meet, never the result.
     """
     keys = list(keys)
-    if fits_broadcast(table):
+    if fits_broadcast(table, to=probe):
         return rows.join(F.broadcast(table), keys, "left")
 
     fingerprint = F.xxhash64(*(F.col(key).cast(table.schema[key].dataType) for key in keys))
@@ -55,18 +44,6 @@ def lookup_group(rows: DataFrame, groups: DataFrame, keys: Sequence[str], probe:
     return lookup(rows.select("*", group), table, ["_group"], probe).drop("_group")
 
 
-def hot_values(rows: DataFrame, value: Column, partitions: int) -> list:
-    """The values, null included, that by a sample would each fill one of so many partitions on their own."""
-    sampled = rows.select(value.alias("value")).sample(SAMPLE_FRACTION, seed=0)
-    counts = sampled.rollup("value").agg(F.count("*").alias("rows"), F.grouping("value").alias("is_total"))
-    ranked = counts.orderBy(F.desc("is_total"), F.desc("rows")).limit(MAX_HOT_KEYS + 1).collect()
-    if not ranked:
-        return []
-    total, *leaders = ranked
-    threshold = max(total.rows / min(partitions, MAX_HOT_KEYS), MIN_SAMPLED_ROWS)
-    return [leader.value for leader in leaders if leader.rows >= threshold]
-
-
 def _salted_lookup(rows: DataFrame, table: DataFrame, keys: list[str], is_hot: Column) -> DataFrame:
     """Spread the rows of hot and null keys over many lanes, and repeat the table's row for a hot key in each.
 

@@ -36,6 +36,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFram
     range_no = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(ranged.groupBy(range_no).count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(ranges)), initial=1)
+    # One text literal, because a list would become an expression with a child for each of thousands of ranges.
     start = F.from_json(F.lit(str(list(starts))), "array<bigint>")[range_no]
     return ranged.withColumn(name, start + F.col(name).bitwiseAND((1 << _ROW_BITS) - 1))
 

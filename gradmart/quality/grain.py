@@ -10,10 +10,10 @@ from gradmart.functions.logic import all_set, differs, some
 from gradmart.loading.working_copy import rewrite, working_copy
 from gradmart.model.tables import FACTS, GRAIN, RATINGS, Table
 from gradmart.operators.aggregation import ID_BLOCK, accumulate
-from gradmart.operators.joins import fits_broadcast
 from gradmart.operators.measures import count, count_distinct
 from gradmart.operators.parallel import run_together
 from gradmart.operators.rows import union_all
+from gradmart.operators.sizing import fits_broadcast
 from gradmart.sources.scratch import materialize
 from gradmart.sources.store import Draft
 from gradmart.sources.warehouse import Source, open_warehouse
@@ -37,7 +37,7 @@ def at_grain(rows: DataFrame, fact: Table) -> DataFrame:
     those places are shuffled and the rest pass straight through. Beyond that the whole fact is grouped.
     """
     suspects = materialize(_places_with_repeats(rows, fact), "repeats")
-    if not fits_broadcast(suspects):
+    if not fits_broadcast(suspects, to=rows):
         return _collapse(rows, fact)
     placed = rows.withColumn(ID_BLOCK, id_block(F.col(GRAIN[fact][-1])))
     sound = placed.join(F.broadcast(suspects), suspects.columns, "left_anti")

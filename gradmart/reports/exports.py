@@ -5,19 +5,17 @@ An export is stored in one folder per snapshot week, under the table's name in t
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradmart.model.dimensions import HIERARCHY
 from gradmart.model.tables import CHOICES, OUTCOMES, RATINGS
-from gradmart.operators.joins import fits_broadcast
+from gradmart.operators.sizing import fits_broadcast
 from gradmart.plans.star import dimension_members, label, owners, with_members
 from gradmart.sources.store import TableStore
 from gradmart.sources.warehouse import Source, Warehouse, open_warehouse
 
 WEEK = "minggu_snapshot"
-
-# A folder name cannot tell an empty label from a missing one, so the folders go by a copy of the week.
 WEEK_FOLDER = "week"
 
 
@@ -65,17 +63,23 @@ def export(warehouse: Warehouse, rows: DataFrame, members: Sequence[str], store:
     shuffled = [
         member
         for dimension in growing
-        if not fits_broadcast(dimension_members(warehouse, dimension, dimension.owned(members)))
+        if not fits_broadcast(dimension_members(warehouse, dimension, dimension.owned(members)), to=rows)
         for member in dimension.owned(members)
     ]
     by_week = with_members(warehouse, rows, [*shuffled, WEEK], probe=rows)
     if shuffled:
         by_week = by_week.hint("rebalance", WEEK)
-    wide = label(warehouse, by_week.withColumn(WEEK_FOLDER, F.col(WEEK)), [*members, WEEK_FOLDER])
+    wide = label(warehouse, by_week.withColumn(WEEK_FOLDER, _folder_of(F.col(WEEK))), [*members, WEEK_FOLDER])
     with store.edit() as draft:
         return draft.replace(name, wide, partition_by=[WEEK_FOLDER]).drop(WEEK_FOLDER)
 
 
 def read_week(store: TableStore, name: str, week: str) -> DataFrame:
     """One week of an export. No other week's files are opened."""
-    return store.read(name).where(F.col(WEEK_FOLDER) == week).drop(WEEK_FOLDER)
+    in_folder = F.col(WEEK_FOLDER).eqNullSafe(_folder_of(F.lit(week)))
+    return store.read(name).where(in_folder & (F.col(WEEK) == week)).drop(WEEK_FOLDER)
+
+
+def _folder_of(week: Column) -> Column:
+    """The week's label, unless that is unfit to name a folder. Such rows lie with those that have no week."""
+    return F.when(week.rlike(r"^[\w-]{1,64}$"), week)

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from gradmart.model.dimensions import GRADUATE, HIERARCHY
 from gradmart.model.tables import Table
 from gradmart.operators.aggregation import add_counts
-from gradmart.operators.joins import fits_broadcast
 from gradmart.operators.measures import members_of
 from gradmart.operators.parallel import run_together
 from gradmart.operators.rows import union_all
+from gradmart.operators.sizing import fits_broadcast
 from gradmart.plans.requests import summarize
 from gradmart.plans.snapshots import Calendar
 from gradmart.plans.star import columns_behind, dimension_members, with_members

@@ -16,6 +16,7 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "5000",
     # Recording the Python call site of every column expression takes longer than planning a report.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -1,7 +1,5 @@
-"""The distributed operators and the estimates, against brute force."""
+"""The distributed operators, against brute force."""
 
-from bisect import bisect_left, bisect_right
-from collections import Counter
 from fractions import Fraction
 from random import Random
 
@@ -9,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gradmart import count, open_warehouse, tables, total
+from gradmart import count, total
 from gradmart.operators.bands import measure_bands
 from gradmart.operators.components import connected_components
 from gradmart.operators.intervals import greatest_covering
@@ -17,14 +15,8 @@ from gradmart.operators.ordering import assign_keys, number_rows
 from gradmart.operators.quantiles import exact_quantiles
 from gradmart.operators.raking import rake
 from gradmart.operators.rows import fetch_small
-from gradmart.quality.grain import check_fact_grain
-from gradmart.quality.keys import check_star_keys
-from gradmart.reports.participation import nonresponse_weights, weighted_absorption
-from gradmart.reports.pay import estimated_pay_quantiles
-from gradmart.reports.reasons import reason_sets
 from gradmart.sources.inline import inline_rows
-from gradmart.sql_files import sql_for
-from tests.comparing import assert_rows, assert_same, rows_of, run_sql
+from tests.comparing import assert_rows, assert_same, rows_of
 
 
 def test_rows_are_numbered_across_partitions(spark, as_if_large):
@@ -88,19 +80,6 @@ def test_exact_quantiles_of_awkward_groups(spark, as_if_large):
     assert_rows(found, [(name, len(group), *np.quantile(group, fractions).tolist()) for name, group in groups.items()])
 
 
-def test_estimated_quantiles_are_within_one_percent_in_rank(spark, data_root, dirty_folder):
-    for folder in (str(data_root / "sf0.1"), dirty_folder):
-        exact = rows_of(run_sql(folder, sql_for(estimated_pay_quantiles, "sorted_pay_per_cohort")))
-        pay = {(level, cohort): values for level, cohort, values in exact}
-        estimates = estimated_pay_quantiles(spark, folder).collect()
-        assert len(estimates) == 5 * len(pay)
-        for level, cohort, percent, size, estimate in estimates:
-            values = pay[level, cohort]
-            assert size == len(values) and values[0] <= estimate <= values[-1]
-            assert bisect_left(values, estimate) <= (percent + 1) * size / 100 + 1
-            assert bisect_right(values, estimate) >= (percent - 1) * size / 100 - 1
-
-
 def test_bands_may_overlap_be_open_or_be_empty(spark):
     rows = inline_rows(spark, [(value,) for value in (-5, 0, 9, 10, 10, 99, None)], "value int")
     listed = [("all", None, None), ("below", None, 0), ("low", 0, 10), ("wide", 5, 50), ("none", 7, 7), ("back", 9, 1)]
@@ -111,67 +90,12 @@ def test_bands_may_overlap_be_open_or_be_empty(spark):
     )
 
 
-def test_weights_equal_raking_person_by_person(spark, sample_folder, dirty_folder):
-    for folder in (sample_folder, dirty_folder):
-        warehouse = open_warehouse(spark, folder)
-        graduates = warehouse[tables.GRADUATES].select("id_alumni", "tahun_lulus", "label_sumber_biaya").collect()
-        answered = {row.id_alumni for row in warehouse[tables.OUTCOMES].select("id_alumni").collect()}
-        weights = {graduate: 1.0 for graduate in graduates if graduate.id_alumni in answered}
-        for margin in ["tahun_lulus", "label_sumber_biaya"] * 20:
-            registered, reached = Counter(graduate[margin] for graduate in graduates), Counter()
-            for graduate, weight in weights.items():
-                reached[graduate[margin]] += weight
-            weights = {g: weight * registered[g[margin]] / reached[g[margin]] for g, weight in weights.items()}
-        assert_rows(nonresponse_weights(spark, folder), [(*graduate, weight) for graduate, weight in weights.items()])
-
-
-def test_weights_lift_the_cohort_that_rarely_answers(spark, folder_of):
-    """Both graduates of one cohort answered and work. Of the six of the other, one answered and is searching."""
-    answers = [(1, 2), (1, 1), (2, 1), (3, 2), (None, 1), (99, 1)]
-    rows = {
-        tables.QUESTIONNAIRE: [{"kode_field": "1:f8:1"}, {"kode_field": "1:f8:5"}],
-        tables.GRADUATES: [{"tahun_lulus": "2023"}] * 2 + [{}] * 6,
-        tables.OUTCOMES: [{"id_alumni": graduate, "status_alumni_sk": status} for graduate, status in answers],
-    }
-    effective = (1 + 1 + 6) ** 2 / (1 + 1 + 6**2)
-    expected = (None, None, 3, 2 / 3, 2 / 8, effective, 1.96 * (2 / 8 * 6 / 8 / effective) ** 0.5)
-    assert_rows(weighted_absorption(spark, folder_of(rows)), [expected])
-
-
 def test_raking_gives_the_same_weights_when_the_cells_do_not_fit_in_memory(spark):
     listed = [("a", "x", 10, 2), ("a", None, 7, 3), (None, "x", 5, 1), (None, None, 4, 0), ("b", "y", 9, 0)]
     cells = inline_rows(spark, listed, "row string, col string, population bigint, sample bigint")
     assert_same(rake(cells, ["row", "col"], passes=3, local_limit=2), rake(cells, ["row", "col"], passes=3))
 
 
-def test_a_reason_set_exactly_on_the_threshold_is_kept(spark, folder_of):
-    """In floating point, one percent of 700 is slightly more than 7."""
-    ticks = [(graduate, 1) for graduate in range(700)] + [(graduate, 2) for graduate in range(7)]
-    ticks += [(graduate, 3) for graduate in range(6)] * 2
-    rows = {
-        tables.QUESTIONNAIRE: [{"kode_field": field, "jenis_skala": "multi_select"} for field in "abc"],
-        tables.CHOICES: [{"id_alumni": who, "id_waktu": 1, "id_indikator_evaluasi": what} for who, what in ticks],
-    }
-    assert_rows(reason_sets(spark, folder_of(rows)), [("a", 1, 700, 1.0), ("b", 1, 7, 0.01), ("a,b", 2, 7, 0.01)])
-
-
-def test_cleaned_facts_keep_the_last_row_of_each_grain_and_all_with_a_null(spark, dirty, target):
-    check_fact_grain(spark, dirty, target)
-    for fact, grain in tables.GRAIN.items():
-        kept = {}
-        for row in sorted(dirty[fact].collect()):
-            identity = tuple(row[column] for column in grain)
-            kept[row[0] if None in identity else identity] = row
-        assert_rows(open_warehouse(spark, target)[fact], list(kept.values()))
-
-
-def test_a_repeated_dimension_key_is_reported_without_inflating_the_facts(spark, dirty):
-    studies = dirty[tables.STUDIES]
-    doubled = dirty.with_tables({tables.STUDIES: studies.union(studies.where("id_studi_lanjut <= 2"))})
-    findings = check_star_keys(spark, doubled).where("repeated_keys > 0")
-    assert_rows(findings.select("key_column", "fact_rows", "repeated_keys"), [("id_studi_lanjut", 500, 2)])
-
-
 def test_a_table_that_should_be_small_is_never_truncated(spark):
     assert len(fetch_small(spark.range(3), 3, "rows")) == 3
     with pytest.raises(ValueError, match="at most 3 rows"):

@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from gradmart import Warehouse, compare, equals, open_warehouse, summarize, tables
-from gradmart.operators.joins import hot_values, lookup, lookup_group
+from gradmart.operators.joins import lookup, lookup_group
+from gradmart.operators.sizing import fits_broadcast, hot_values
 from gradmart.quality import grain, histories, keys, values
 from gradmart.reports import absorption, history, pay, ratings, reasons, selections, workplaces
+from gradmart.sources.scratch import materialize
 from tests.comparing import assert_same
 
 
@@ -64,6 +66,15 @@ def test_a_dimension_is_broadcast_only_while_it_is_small(sample, settings):
         assert "Broadcast" not in plan_of(summarize(sample, ["responses"], ["tahun_lulus"]))
 
 
+@pytest.mark.parametrize("length, admitted", [(1, True), (500, False)])
+def test_a_table_beyond_the_threshold_is_admitted_by_its_size_in_memory(spark, sample, settings, length, admitted):
+    """The two tables take the same room on disk, where a repeated text is stored once."""
+    table = materialize(spark.range(0, 4_000, 1, 1).withColumn("name", F.lit("x" * length)), "names")
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "15k"}):
+        assert not fits_broadcast(table) and not fits_broadcast(table, to=table)
+        assert fits_broadcast(table, to=sample[tables.RATINGS]) is admitted
+
+
 @pytest.mark.parametrize(
     "report",
     [

@@ -156,6 +156,17 @@ def test_one_week_of_an_export_is_read_from_its_own_folder(spark, sample_folder,
     assert {Path(path).parent.name for (path,) in opened} == {"week=2025-W50"}
 
 
+def test_weeks_that_cannot_name_a_folder_are_exported_and_found(spark, folder_of, target):
+    weeks = ["", "x" * 400, "minggu ke-５"]
+    rows = {
+        tables.CALENDAR: [{"minggu_snapshot": week} for week in weeks],
+        tables.CHOICES: [{"id_waktu": key} for key in (1, 2, 3, None)],
+    }
+    assert export_choices(spark, folder_of(rows), target).count() == 4
+    for key, week in enumerate(weeks, start=1):
+        assert_rows(read_week(TableStore(spark, target), "choices", week).select("id_multi_select"), [(key,)])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings: dict) -> SimpleNamespace:
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
