@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from gradmart.operators.joins import lookup
 from gradmart.plans.indicators import RATED, indicator_keys, mean_scores
 from gradmart.sources.inline import inline_rows
 from gradmart.sources.scratch import checkpoint
@@ -49,10 +50,12 @@ def rating_segments(spark: SparkSession, source: Source, target: str | None = No
         centres, summary = fill_empty_segments(profiles, [centre.tolist() for centre in fitted], segments)
     described = [(row.segment, row.graduates, indicators, row.mean_profile) for row in summary]
     with TableStore(spark, target).edit() as draft:
-        stored = draft.replace(SEGMENT_TABLE, inline_rows(spark, described, SEGMENT_SCHEMA))
-    placed = lookup(_with_nearest(profiles, centres), stored.select("segment", "mean_profile"), ["segment"])
-    distance = _squared_distance(F.col("profile"), F.col("mean_profile"))
-    return placed.select("id_alumni", "indicators_scored", "segment", distance.alias("distance"))
+        draft.replace(SEGMENT_TABLE, inline_rows(spark, described, SEGMENT_SCHEMA))
+
+    means = {row.segment: row.mean_profile for row in summary}
+    to_means = _squared_distances([means.get(segment, centre) for segment, centre in enumerate(centres)])
+    placed = _with_nearest(profiles.withColumn("to_means", to_means), centres)
+    return placed.select("id_alumni", "indicators_scored", "segment", F.get("to_means", "segment").alias("distance"))
 
 
 def fill_empty_segments(profiles: DataFrame, centres: Centres, segments: int) -> tuple[Centres, list[Row]]:
@@ -62,30 +65,30 @@ def fill_empty_segments(profiles: DataFrame, centres: Centres, segments: int) ->
     at most `segments` moves.
     """
     mean_profile = F.array(*(F.avg(F.col("profile")[place]) for place in range(len(centres[0]))))
-    totals = [
-        F.count("*").alias("graduates"),
-        mean_profile.alias("mean_profile"),
-        F.max(F.struct("to_centre", "profile")).alias("farthest"),
-    ]
+    totals = [F.count("*").alias("graduates"), mean_profile.alias("mean_profile"), F.max("to_centre").alias("radius")]
     while True:
-        summary = _with_nearest(profiles, centres).groupBy("segment").agg(*totals).collect()
-        to_centre, farthest = max(row.farthest for row in summary)
-        if len(summary) == segments or to_centre == 0:
+        placed = _with_nearest(profiles, centres)
+        summary = placed.groupBy("segment").agg(*totals).collect()
+        if len(summary) == segments or not any(row.radius for row in summary):
             return centres, summary
+        farthest = placed.orderBy(F.desc("to_centre"), "profile").first().profile
         centres = [*(centres[segment] for segment in sorted(row.segment for row in summary)), farthest]
 
 
 def _with_nearest(profiles: DataFrame, centres: Centres) -> DataFrame:
-    candidates = [
-        F.struct(
-            _squared_distance(F.col("profile"), F.lit(list(centre)).cast("array<double>")).alias("to_centre"),
-            F.lit(segment).alias("segment"),
-        )
-        for segment, centre in enumerate(centres)
-    ]
-    return profiles.withColumn("nearest", F.array_min(F.array(*candidates))).select(*profiles.columns, "nearest.*")
-
-
-def _squared_distance(left: Column, right: Column) -> Column:
-    squares = F.zip_with(left, right, lambda a, b: (a - b) * (a - b))
-    return F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
+    """Add the `segment` of the nearest centre, and the squared distance `to_centre`."""
+    nearest = F.array_min("to_centres")
+    found = {"to_centre": nearest, "segment": F.array_position("to_centres", nearest).cast("int") - 1}
+    return profiles.withColumn("to_centres", _squared_distances(centres)).withColumns(found)
+
+
+def _squared_distances(points: Centres) -> Column:
+    """The distances from the profile to each of the points. Spark's array lambdas are interpreted, and far slower."""
+    matrix = np.array(points)
+
+    @F.pandas_udf("array<double>")
+    def distances(profiles: pd.Series) -> pd.Series:
+        offsets = np.stack(profiles)[:, np.newaxis] - matrix
+        return pd.Series(list((offsets * offsets).sum(axis=2)))
+
+    return distances("profile")

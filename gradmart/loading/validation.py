@@ -11,6 +11,7 @@ from gradmart.model.policy import HIGHEST_SCORE, LOWEST_SCORE, TICKED
 from gradmart.model.tables import AMOUNTS, PROGRAMMES, SCORE_FIELDS, SUBMISSIONS, TICK_FIELDS
 from gradmart.operators.joins import lookup
 from gradmart.operators.parallel import run_together
+from gradmart.operators.repeats import collapse_repeats
 from gradmart.sources.store import TableStore
 from gradmart.sources.warehouse import Source, open_warehouse
 
@@ -50,9 +51,14 @@ def validate_submissions(spark: SparkSession, source: Source, target: str | None
     `bad_fields`.
     """
     warehouse = open_warehouse(spark, source)
-    checked = with_broken_rules(warehouse[SUBMISSIONS], warehouse[PROGRAMMES])
+    deliveries = warehouse[SUBMISSIONS]
+    redelivered = deliveries.groupBy(SUBMISSIONS.key).count().where(F.col("count") > 1).select(SUBMISSIONS.key)
+    checked = with_broken_rules(deliveries, warehouse[PROGRAMMES])
     is_clean = F.size("broken_rules") == 0
-    tables = {CLEAN: checked.where(is_clean).drop("broken_rules"), REJECTED: checked.where(~is_clean)}
+    tables = {
+        CLEAN: collapse_repeats(checked.where(is_clean).drop("broken_rules"), redelivered, without_copies),
+        REJECTED: without_copies(checked.where(~is_clean)),
+    }
     with TableStore(spark, target).edit() as draft:
-        run_together(spark, [partial(draft.replace, name, without_copies(rows)) for name, rows in tables.items()])
+        run_together(spark, [partial(draft.replace, name, rows) for name, rows in tables.items()])
     return draft.read(REJECTED).select(SUBMISSIONS.key, F.inline("broken_rules"))

@@ -12,9 +12,8 @@ from gradmart.model.tables import FACTS, GRAIN, RATINGS, Table
 from gradmart.operators.aggregation import ID_BLOCK, accumulate
 from gradmart.operators.measures import count, count_distinct
 from gradmart.operators.parallel import run_together
+from gradmart.operators.repeats import collapse_repeats
 from gradmart.operators.rows import union_all
-from gradmart.operators.sizing import fits_broadcast
-from gradmart.sources.scratch import materialize
 from gradmart.sources.store import Draft
 from gradmart.sources.warehouse import Source, open_warehouse
 
@@ -31,19 +30,16 @@ def check_fact_grain(spark: SparkSession, source: Source, target: str | None = N
 
 
 def at_grain(rows: DataFrame, fact: Table) -> DataFrame:
-    """The fact with one row per grain, the one with the greatest key, and its `copies` and `conflicting`.
+    """The fact with one row per grain: of several, the one with the greatest key, with `copies` and `conflicting`.
 
-    Repeats are normally rare. While the places that have any are few enough to broadcast, only the rows of
-    those places are shuffled and the rest pass straight through. Beyond that the whole fact is grouped.
+    Repeats are found by comparing the rows with the ids in each id block of the last grain column. A whole sheet
+    of ratings is one such block, so it crosses the shuffle as a single row.
     """
-    suspects = materialize(_places_with_repeats(rows, fact), "repeats")
-    if not fits_broadcast(suspects, to=rows):
-        return _collapse(rows, fact)
-    placed = rows.withColumn(ID_BLOCK, id_block(F.col(GRAIN[fact][-1])))
-    sound = placed.join(F.broadcast(suspects), suspects.columns, "left_anti")
-    doubtful = placed.join(F.broadcast(suspects), suspects.columns, "left_semi")
-    single = sound.select(*fact.columns, F.lit(1).alias("copies"), F.lit(False).alias("conflicting"))
-    return _collapse(doubtful, fact).unionByName(single)
+    *owner, item = GRAIN[fact]
+    blocks = accumulate(rows.where(all_set(*GRAIN[fact])), owner, [count("rows"), count_distinct("ids", item)])
+    overfull = blocks.where(F.col("rows") > F.bit_count("ids")).select(*owner, ID_BLOCK)
+    kept = collapse_repeats(rows.withColumn(ID_BLOCK, id_block(F.col(item))), overfull, partial(_collapse, fact=fact))
+    return kept.fillna({"copies": 1, "conflicting": False})
 
 
 def _clean(draft: Draft, fact: Table) -> DataFrame:
@@ -51,13 +47,6 @@ def _clean(draft: Draft, fact: Table) -> DataFrame:
     return stored.where(F.col("copies") > 1).withColumns({"fact_table": F.lit(fact.name), "kept_key": F.col(fact.key)})
 
 
-def _places_with_repeats(rows: DataFrame, fact: Table) -> DataFrame:
-    """The id blocks of the last grain column that hold more rows than ids. A sheet of ratings is one such block."""
-    *owner, item = GRAIN[fact]
-    blocks = accumulate(rows.where(all_set(*GRAIN[fact])), owner, [count("rows"), count_distinct("ids", item)])
-    return blocks.where(F.col("rows") > F.bit_count("ids")).select(*owner, ID_BLOCK)
-
-
 def _collapse(rows: DataFrame, fact: Table) -> DataFrame:
     """Group the rows by grain. A row with a null in its grain repeats nothing, so it forms a group of its own."""
     grain = GRAIN[fact]
