@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Streams start one at a time, or one could take these settings out of the session while another is copying them.
+_STARTING = Lock()
 
 
 class LiveTable:
@@ -87,7 +90,7 @@ class LiveTable:
                     draft.notes["last_batch"] = batch_id
 
         writer = changes.writeStream.outputMode("update").foreachBatch(apply_once).trigger(**trigger)
-        with _unless_set(changes.sparkSession, STATE_SETTINGS):
+        with _STARTING, _unless_set(changes.sparkSession, STATE_SETTINGS):
             return writer.option("checkpointLocation", f"{self.store.root}/_progress").start()
 
 

@@ -20,25 +20,28 @@ def run_sql(folder: str, statement: str) -> pa.Table:
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples in a fixed order, which tiny differences between floats do not upset."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    rows = zip(*([_plain(value) for value in column.to_pylist()] for column in table.columns))
-    return sorted(rows, key=_sort_key)
+    return sorted(_tuples(result), key=_sort_key)
 
 
 def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     """Both have the same column names, kinds of value and rows. Floats may differ in the ninth digit."""
     assert actual.columns == expected.schema.names
-    assert_rows(actual, rows_of(expected), same_types=True)
+    assert_rows(actual, _tuples(expected), same_types=True)
 
 
 def assert_rows(actual: DataFrame, expected: list[tuple], same_types: bool = False) -> None:
     found, wanted = rows_of(actual), sorted(map(tuple, expected), key=_sort_key)
     for got, want in zip(found, wanted):
-        assert len(got) == len(want) and all(map(_equal, got, want)), f"{got} != {want}"
+        assert got == want or (len(got) == len(want) and all(map(_equal, got, want))), f"{got} != {want}"
         assert not same_types or list(map(type, got)) == list(map(type, want)), f"{got} is not typed like {want}"
     assert len(found) == len(wanted)
 
 
+def _tuples(result: DataFrame | pa.Table) -> list[tuple]:
+    table = result.toArrow() if isinstance(result, DataFrame) else result
+    return list(zip(*(map(_plain, column.to_pylist()) for column in table.columns)))
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(timezone.utc).replace(tzinfo=None)

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from gradmart import build_session, open_warehouse
-from tests.warehouses import dirty_rows, write_warehouse
+from tests.warehouses import AS_IF_LARGE, dirty_rows, write_warehouse
 
 
 @pytest.fixture(scope="session")
@@ -78,7 +78,5 @@ def settings(spark):
 
 @pytest.fixture
 def as_if_large(settings):
-    """Plan as on a cluster, where nothing is small enough to broadcast or to merge into one partition."""
-    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(large):
+    with settings(AS_IF_LARGE):
         yield

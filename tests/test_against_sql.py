@@ -1,37 +1,52 @@
 """Every job that has a SQL statement beside it returns what that statement does."""
 
-from functools import partial
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark import inheritable_thread_target
 
-from gradmart import catalogue
+from gradmart.catalogue import JOBS
 from gradmart.model.tables import CALENDAR
-from gradmart.operators.parallel import run_together
 from gradmart.sql_files import sql_for
 from tests.comparing import assert_same, run_sql
-from tests.warehouses import calendar
-
-JOBS = [job for job in catalogue.JOBS.values() if sql_for(job)]
-every_job = pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-
-
-def check(job, spark, folder):
-    try:
-        assert_same(job(spark, folder), run_sql(folder, sql_for(job)))
-    except AssertionError as difference:
-        raise AssertionError(f"{job.__name__}: {difference}") from difference
-
-
-@every_job
-def test_on_the_sample_warehouse(job, spark, sample_folder):
-    check(job, spark, sample_folder)
-
-
-def test_on_dirty_rows_with_every_join_shuffled(spark, dirty_folder, as_if_large, settings):
-    with settings({"spark.sql.session.timeZone": "Asia/Jakarta"}):
-        run_together(spark, [partial(check, job, spark, dirty_folder) for job in JOBS])
-
-
-def test_on_a_warehouse_without_facts_or_submissions(spark, folder_of):
-    folder = folder_of({CALENDAR: calendar("2026-02-02")})
-    run_together(spark, [partial(check, job, spark, folder) for job in JOBS])
+from tests.warehouses import AS_IF_LARGE, calendar, write_warehouse
+
+# Each warehouse's fixture and its settings. The dirty one has every join shuffled, in a time zone that is not UTC.
+WAREHOUSES = {
+    "sample_folder": {},
+    "dirty_folder": AS_IF_LARGE | {"spark.sql.session.timeZone": "Asia/Jakarta"},
+    "empty_folder": {},
+}
+
+
+@pytest.fixture(scope="module")
+def empty_folder(tmp_path_factory) -> str:
+    """No facts or submissions; only the dated snapshot without which a load fails."""
+    return write_warehouse(tmp_path_factory.mktemp("empty"), {CALENDAR: calendar("2026-02-02")})
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark) -> dict[tuple[str, str], Future]:
+    """The selected cases, run side by side: one small job alone leaves most cores idle."""
+    folders = {warehouse: request.getfixturevalue(warehouse) for warehouse in WAREHOUSES}
+    sessions = {warehouse: spark.newSession() for warehouse in WAREHOUSES}
+    for warehouse, session in sessions.items():
+        for key, value in WAREHOUSES[warehouse].items():
+            session.conf.set(key, value)
+
+    def compare(warehouse: str, name: str) -> None:
+        job, folder = JOBS[name], folders[warehouse]
+        assert_same(job(sessions[warehouse], folder), run_sql(folder, sql_for(job)))
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(8) as pool:
+        return {
+            (case["warehouse"], case["name"]): pool.submit(inheritable_thread_target(spark)(compare), **case)
+            for case in cases
+        }
+
+
+@pytest.mark.parametrize("warehouse", WAREHOUSES)
+@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if sql_for(job)])
+def test_a_job_returns_what_its_sql_does(comparisons, warehouse, name):
+    comparisons[warehouse, name].result()

@@ -18,6 +18,9 @@ from gradmart.sources.parquet import table_path
 
 Rows = Mapping[Table, list[dict]]
 
+# Plan as on a cluster, where nothing is small enough to broadcast or to merge into one partition.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def instant(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
