@@ -143,9 +143,14 @@ def load_week(
 ) -> DataFrame:
     """Run the whole weekly load on the store `target`, which starts as a copy of `source`.
 
-    Submissions, by default those of `source`, update the dimensions and give a new snapshot of all three
-    facts; graduates who sent nothing are carried over. Everything is published at once, and loading the same
-    date again leaves the same tables. Returns the row counts of each table that the load adds to.
+    1. Submissions, by default those of `source`, go to quarantine if they name no graduate.
+    2. The rest update the graduates, places of study, answer options, employers and businesses.
+    3. Each graduate's last submission gets the keys that were valid when it was filled in, and its wage flag.
+    4. Those answers make a new snapshot of all three facts. Graduates who sent nothing are carried over.
+    5. The calendar gets the row of `load_date`, by default a week after the latest snapshot of `source`.
+
+    Everything is published at once, and loading the same date again leaves the same tables. Returns the row
+    counts, before and after, of each table that the load adds to.
     """
     warehouse = open_warehouse(spark, source)
     submissions = warehouse[SUBMISSIONS] if submissions is None else submissions
@@ -170,7 +175,11 @@ def load_outcome_snapshot(
     load_date: date | None = None,
     policy: Policy = STANDARD_POLICY,
 ) -> DataFrame:
-    """Add the next snapshot of the outcomes alone, with any new answer options, and return it as stored."""
+    """Add the next snapshot of the outcomes alone, with any new answer options, and return it as stored.
+
+    For when absorption is wanted before the dimensions have been updated. Each graduate has one row, whose `origin`
+    says whether it was 'submitted' or 'carried' over. Running the same date again replaces that snapshot.
+    """
     warehouse = open_warehouse(spark, source)
     accepted = warehouse[SUBMISSIONS].where(all_set("id_alumni"))
     tables = [table for table in WAREHOUSE_TABLES if table not in (RATINGS, CHOICES)]

@@ -13,9 +13,11 @@ SETTINGS = {
     # A lookup whose partitions turn out this small is hashed, which spares sorting the fact.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # One rollup generates dozens of classes. With room for only 100, a session compiles every request anew.
-    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression takes longer than planning a report.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The smallest piece into which a file is split. The default of 4 MB holds most of a million ratings.
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -19,27 +19,45 @@ from gradmart.streaming.views import (
 
 
 def live_outcomes(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Stream the outcomes into the headline measures per programme and week."""
+    """Stream the outcomes into the headline measures per programme and week.
+
+    Keeps the main chart current without a weekly rebuild. Rows of old snapshots count however late they come.
+    """
     return _filled(spark, source, target, LiveOutcomes)
 
 
 def live_choices(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Stream the ticked reasons into ticks and distinct graduates per reason and month."""
+    """Stream the ticked reasons into ticks and distinct graduates per reason and month.
+
+    The count of graduates is exact: one who comes in several batches or loads of a month counts once.
+    """
     return _filled(spark, source, target, LiveChoices)
 
 
 def live_submission_counts(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Stream the submissions into counts per programme and day, free of redelivered copies."""
+    """Stream the submissions into counts per programme and day, free of redelivered copies.
+
+    For watching a campaign. A submission counts on the UTC day that it was filled in, and is late if it was
+    received more than 24 hours after that.
+    """
     return _filled(spark, source, target, LiveSubmissionCounts)
 
 
 def live_answers(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Stream the submissions into each graduate's current answers."""
+    """Stream the submissions into each graduate's current answers.
+
+    What was filled in last counts, so an older submission that arrives late replaces nothing. Submissions without a
+    graduate go to a quarantine table.
+    """
     return _filled(spark, source, target, LiveAnswers)
 
 
 def live_absorption(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Stream the submissions into absorption per programme, taking back answers that are replaced."""
+    """Stream the submissions into absorption per programme, taking back answers that are replaced.
+
+    Shows between two loads what the next snapshot's submitters will add. A graduate who submits again under another
+    programme moves there.
+    """
     return _filled(spark, source, target, LiveAbsorption)
 
 

@@ -21,6 +21,8 @@ from tests.comparing import assert_rows, assert_same, rows_of
 from tests.warehouses import calendar, submission, write_warehouse
 
 LOAD_DATE = date(2026, 2, 9)
+
+# The graduates, the employer and their answers are made up for the tests.
 EMPLOYER = {"id_perusahaan": "E", "company_name": "Maju", "nama_provinsi": "Barat"}
 ROWS = {
     tables.CALENDAR: calendar("2026-02-02", "2026-01-26"),

@@ -38,6 +38,7 @@ def test_four_tables_with_the_same_keys_become_one_questionnaire(spark, folder_o
 
 
 def test_a_database_table_with_other_columns_is_read_through_a_select(spark):
+    # A graduate made up for the test.
     stored = [(1, "Ani", "7", 2024, "Beasiswa"), (9, None, None, None, None)]
     schema = "id_alumni int, nama string, nim string, year int, funding string"
     adapted = """(SELECT "id_alumni", "nama", "nim", TRIM(CHAR("year")) AS "tahun_lulus",
