@@ -70,6 +70,7 @@ def rollup_drift(warehouse: Warehouse, folder: str, rollups: Sequence[Rollup] =
 
     Rows that arrive late for an old snapshot, and programmes that are renamed or moved, do not change the
     refresh key. This finds both from two key columns of each fact, far more cheaply than a rebuild would.
+    The rollups must be grouped by programme and week, as those of the dashboard are.
     """
     groups = [*HIERARCHY, "minggu_snapshot"]
     counts = [

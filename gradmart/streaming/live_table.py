@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gradmart.operators.rows import last_per_key
+from gradmart.sources.scratch import is_single_machine
 from gradmart.sources.store import Draft, Edition, TableStore
 
 Trigger = Mapping[str, object]
@@ -90,13 +91,17 @@ class LiveTable:
                     draft.notes["last_batch"] = batch_id
 
         writer = changes.writeStream.outputMode("update").foreachBatch(apply_once).trigger(**trigger)
-        with _STARTING, _unless_set(changes.sparkSession, STATE_SETTINGS):
+        with _STARTING, _state_settings(changes.sparkSession):
             return writer.option("checkpointLocation", f"{self.store.root}/_progress").start()
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so they are needed only for that moment."""
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Supply those that the session has not set. A stream copies them when it starts, so that moment is enough."""
+    defaults = dict(STATE_SETTINGS)
+    if is_single_machine(spark):
+        # Partitions of state are never merged, and each commits files in every batch. The default is 200.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     missing = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     for key, value in missing.items():
         spark.conf.set(key, value)

@@ -118,3 +118,15 @@ def test_a_replay_that_stopped_resumes_from_its_target(spark, dirty, dirty_folde
         jobs.live_outcomes(spark, dirty, target)
     assert_same(jobs.live_outcomes(spark, dirty, target), run_sql(dirty_folder, sql_for(jobs.live_outcomes)))
     assert offered == [0, 1, 1, 2]
+
+
+def test_on_one_machine_state_is_split_by_core_unless_the_session_says_otherwise(spark, dirty_folder, inbox):
+    deliver(inbox, tables.OUTCOMES, [{}])
+    by_default, by_choice = spark.newSession(), spark.newSession()
+    by_default.conf.unset("spark.sql.shuffle.partitions")
+    by_choice.conf.set("spark.sql.shuffle.partitions", "3")
+    for session, expected in ((by_default, spark.sparkContext.defaultParallelism), (by_choice, 3)):
+        view = views.LiveOutcomes(open_warehouse(session, dirty_folder))
+        (query,) = view.follow(read_arrivals(session, str(inbox), tables.OUTCOMES))
+        query.awaitTermination()
+        assert query.lastProgress.stateOperators[0].numShufflePartitions == expected
