@@ -10,5 +10,7 @@ from importlib.resources import files
 def sql_for(job: Callable, name: str | None = None) -> str | None:
     """The SQL that states a job's result, or None where SQL cannot. `name` picks another file beside it."""
     package = job.__module__.rpartition(".")[0]
+    if not package:
+        return None
     statement = files(package) / "sql" / f"{name or job.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
