@@ -2,13 +2,13 @@
 
 Unlabelled examples are a mix of both classes in which positives have the share `prior`. So the risk on negatives
 is that on the unlabelled less `prior` times that on the positives. A model that learns its positives by heart drives
-this estimate below zero, which no true risk can be, so only its part above zero is minimised.
+this estimate below zero, which no true risk can be; training then steps back until it is zero again.
 """
 
 import numpy as np
 
-STEPS = 300
-LEARNING_RATE = 0.1
+STEPS = 200
+LEARNING_RATE = 0.3
 # Adam's decay rates for the mean and the mean square of the gradient.
 MOMENTUM = 0.9
 SQUARE_MOMENTUM = 0.99
@@ -40,9 +40,8 @@ def fit_non_negative(positives: np.ndarray, unlabelled: np.ndarray, prior: float
         positive_scores, positive_slope = scores_and_slope(positives)
         unlabelled_scores, unlabelled_slope = scores_and_slope(unlabelled)
         _, negative_risk = risks(positive_scores, unlabelled_scores, prior)
-        gradient = -prior * positive_slope
-        if negative_risk > 0:
-            gradient += unlabelled_slope - prior * positive_slope
+        negative_slope = unlabelled_slope - prior * positive_slope
+        gradient = negative_slope - prior * positive_slope if negative_risk >= 0 else -negative_slope
         gradient[:-1] += penalty
 
         mean += (1 - MOMENTUM) * (gradient - mean)

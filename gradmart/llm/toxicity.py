@@ -1,8 +1,8 @@
 """A toxicity classifier that needs confirmed toxic documents, but no confirmed clean ones.
 
-The features are the words that the confirmed documents hold more often than the corpus does. The whole corpus is the
-unlabelled set: it is dealt into random bags, a task fits one positive-unlabelled classifier to each bag, and the
-classifiers are averaged.
+The features are the terms that the confirmed documents hold more often than the corpus does: whole words, and the
+beginnings of words, since abuse is inflected. The whole corpus is the unlabelled set. It is dealt into random bags,
+a task fits one positive-unlabelled classifier to each bag, and the classifiers are averaged.
 """
 
 from collections.abc import Iterator
@@ -16,42 +16,47 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradmart.llm.arrays import from_binary, offsets_of, owners, run_starts, to_binary, to_lists
+from gradmart.llm.arrays import from_binary, offsets_of, owners, ranges, run_starts, runs, to_binary
 from gradmart.llm.documents import decodable, texts_of
 from gradmart.llm.positive_unlabelled import fit_non_negative, sigmoid
 from gradmart.llm.staging import keep, workspace
 from gradmart.llm.words import Words, small_batches
 
-# The commonest words of the confirmed documents, whose frequency in the corpus is then counted.
-CANDIDATE_WORDS = 32_768
+STEM_BYTES = range(3, 9)
+# The commonest terms of the confirmed documents, whose frequency in the corpus is then counted.
+CANDIDATE_TERMS = 32_768
+# One use of a term may be a mention. Beyond this many, more say nothing new.
+TELLING_USES = 3
 BAG_DOCUMENTS = 20_000
 
+_BATCH_BYTES = 1 << 21
+_TYPICAL_WORDS = 256
 _BLANK_PUNCTUATION = bytes.maketrans(punctuation.encode(), b" " * len(punctuation))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the telling `words`, and a weight for each followed by the bias."""
+    """The hashes of the telling `terms`, and `weights`: one for each, one for a text's brevity, and the bias."""
 
-    words: np.ndarray
+    terms: np.ndarray
     weights: np.ndarray
 
     @classmethod
     def constant(cls, score: float) -> "ToxicityModel":
         with np.errstate(divide="ignore"):
-            return cls(np.empty(0, np.int64), np.log([score]) - np.log1p([-score]))
+            return cls(np.empty(0, np.int64), np.array([0, np.log(score) - np.log1p(-score)]))
 
     def score(self, documents: DataFrame) -> DataFrame:
         """`doc_id` and `score`, from 0 to 1, for each row of any corpus."""
-        return self.score_marked(_mark(decodable(texts_of(documents)), self.words))
+        return self.score_uses(_count_uses(decodable(texts_of(documents)), self.terms))
 
-    def score_marked(self, marked: DataFrame) -> DataFrame:
+    def score_uses(self, counted: DataFrame) -> DataFrame:
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                margins = _unpack(batch["marks"], len(self.words)) @ self.weights[:-1] + self.weights[-1]
+                margins = _features(batch) @ self.weights[:-1] + self.weights[-1]
                 yield pa.record_batch({"doc_id": batch["doc_id"], "score": sigmoid(margins)})
 
-        return marked.mapInArrow(apply, "doc_id long, score double")
+        return counted.mapInArrow(apply, "doc_id long, score double")
 
 
 def score_toxicity(
@@ -59,16 +64,16 @@ def score_toxicity(
     confirmed: DataFrame,
     prior: float,
     max_positives: int = 10_000,
-    max_words: int = 256,
-    penalty: float = 2e-5,
+    max_terms: int = 384,
+    penalty: float = 3e-6,
 ) -> tuple[DataFrame, ToxicityModel]:
     """Learn from the documents whose `doc_id` is in `confirmed`; return each row's `doc_id` and `score`, and the model.
 
     `prior` is the share of toxic documents in the corpus. At most `max_positives` confirmed documents are used,
-    chosen by a hash of their ids, and at most `max_words` words; all documents are used as unlabelled ones. Only the
+    chosen by a hash of their ids, and at most `max_terms` terms; all documents are used as unlabelled ones. Only the
     text is an input of the score, and it is read whole, without regard to case and ASCII punctuation.
 
-    A null or empty text scores as one without telling words. Every row is scored, even one with a null or repeated
+    A null or empty text scores as one without telling terms. Every row is scored, even one with a null or repeated
     `doc_id`; repeated and unknown confirmations add nothing. Without confirmed documents, or with a prior of 0 or 1,
     every score is the prior. Other columns are ignored, and no rows give no rows.
     """
@@ -83,89 +88,113 @@ def score_toxicity(
         if not positive_count or prior in (0, 1):
             model = ToxicityModel.constant(prior)
             return model.score(documents), model
-        words = _telling_words(positives, positive_count, texts, max_words)
-        examples = _mark(positives, words).toArrow().sort_by("doc_id")["marks"].combine_chunks()
-    marked = keep(_mark(texts, words), "toxic-words")
-    model = ToxicityModel(words, _average_over_bags(examples, marked, len(words), prior, penalty))
-    return model.score_marked(marked), model
+        terms, evidence = _telling_terms(positives, positive_count, texts, max_terms)
+        (examples,) = _count_uses(positives, terms).toArrow().sort_by("doc_id").combine_chunks().to_batches()
+    counted = keep(_count_uses(texts, terms), "toxic-terms")
+    model = ToxicityModel(terms, _average_over_bags(examples, counted, evidence, prior, penalty))
+    return model.score_uses(counted), model
+
+
+class _Terms:
+    """The terms of a batch of texts. They are worked out once for each distinct word."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        words = Words(pc.utf8_lower(batch["text"]), _BLANK_PUNCTUATION)
+        distinct = pa.array(words.hashes).dictionary_encode()
+        self.word_counts, self._kind = words.counts, distinct.indices.to_numpy()
+        example = np.empty(len(distinct.dictionary), np.int64)
+        example[self._kind] = np.arange(len(self._kind))
+        terms = np.column_stack([words.hashes[example], *(words.prefixes(example, length) for length in STEM_BYTES)])
+        long_enough = words.lengths[example, None] >= np.array([0, *STEM_BYTES])
+        self.hashes, self._of_kind = pa.array(terms[long_enough].view(np.int64)), owners(long_enough.sum(axis=1))
+
+    def uses(self, vocabulary: np.ndarray) -> np.ndarray:
+        """For every use of a term of the vocabulary, its cell in a matrix of texts by terms; sorted."""
+        places = pc.index_in(self.hashes, value_set=pa.array(vocabulary)).fill_null(-1).to_numpy()
+        per_kind = np.bincount(self._of_kind, places >= 0).astype(np.int64)
+        found = np.flatnonzero(per_kind[self._kind])
+        kind, text = self._kind[found], owners(self.word_counts)[found]
+        term = places[places >= 0][ranges(offsets_of(per_kind)[kind], per_kind[kind])]
+        return np.sort(np.repeat(text * len(vocabulary), per_kind[kind]) + term)
+
+    def holders(self, vocabulary: np.ndarray) -> np.ndarray:
+        """How many of the texts hold each term of the vocabulary."""
+        cells = self.uses(vocabulary)
+        return np.bincount(cells[run_starts(cells)] % max(len(vocabulary), 1), minlength=len(vocabulary))
+
+
+def _telling_terms(
+    positives: DataFrame, positive_count: int, texts: DataFrame, max_terms: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The terms whose frequency among the positives the corpus explains least, and each one's likelihood ratio."""
 
-
-def _telling_words(positives: DataFrame, positive_count: int, texts: DataFrame, max_words: int) -> np.ndarray:
-    """The words whose frequency among the positives the corpus explains least, by likelihood ratio."""
-
-    def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            words = _words(batch)
-            yield pa.record_batch({"words": to_lists(words.hashes.view(np.int64), words.offsets)})
-
-    held = positives.mapInArrow(list_words, "words array<long>").selectExpr("explode(array_distinct(words)) as word")
-    candidates = held.groupBy("word").count().orderBy(F.desc("count"), "word").limit(CANDIDATE_WORDS).toArrow()
-    words, among_positives = candidates["word"].to_numpy(), candidates["count"].to_numpy() / (positive_count + 0.5)
-    holders, documents = _document_frequencies(texts, words)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for terms in map(_Terms, small_batches(batches, size=_BATCH_BYTES)):
+            vocabulary = terms.hashes.unique().to_numpy()
+            yield pa.record_batch({"term": vocabulary, "holders": terms.holders(vocabulary)})
+
+    counts = positives.mapInArrow(count, "term long, holders long").groupBy("term").agg(F.sum("holders").alias("count"))
+    candidates = counts.orderBy(F.desc("count"), "term").limit(CANDIDATE_TERMS).toArrow()
+    terms, among_positives = candidates["term"].to_numpy(), candidates["count"].to_numpy() / (positive_count + 0.5)
+    holders, documents = _document_frequencies(texts, terms)
     in_corpus = (holders + 0.5) / (documents + 1)
     evidence = among_positives * np.log(among_positives / in_corpus)
     evidence += (1 - among_positives) * np.log((1 - among_positives) / (1 - in_corpus))
     ranked = np.argsort(-evidence, kind="stable")
-    # More words than this could single out every positive by chance.
-    return words[ranked[among_positives[ranked] > in_corpus[ranked]][: min(max_words, 2 * positive_count)]]
+    # With few positives, many terms would single each of them out by chance.
+    best = ranked[((among_positives > in_corpus) & (evidence > 0))[ranked]][: min(max_terms, 4 * positive_count)]
+    return terms[best], evidence[best]
 
 
 def _document_frequencies(texts: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, int]:
-    """How many documents hold each word, and how many there are."""
-    slots = len(vocabulary) + 1
+    """How many documents hold each term, and how many there are."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(slots, np.int64)
-        for batch in small_batches(batches):
-            row, word = _known_words(batch, vocabulary)
-            pairs = np.sort(row * slots + word)
-            counts += np.bincount(pairs[run_starts(pairs)] % slots, minlength=slots)
-            counts[-1] += batch.num_rows
+        counts = np.zeros(len(vocabulary) + 1, np.int64)
+        for batch in small_batches(batches, size=_BATCH_BYTES):
+            counts += np.append(_Terms(batch).holders(vocabulary), batch.num_rows)
         yield pa.record_batch({"slot": np.flatnonzero(counts), "count": counts[counts > 0]})
 
     totals = texts.mapInArrow(count, "slot long, count long").groupBy("slot").sum("count").toArrow()
-    counts = np.zeros(slots, np.int64)
+    counts = np.zeros(len(vocabulary) + 1, np.int64)
     counts[totals.column(0).to_numpy()] = totals.column(1).to_numpy()
     return counts[:-1], int(counts[-1])
 
 
-def _mark(texts: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-    """`doc_id` and `marks`, a bit for each word of the vocabulary that says whether the text holds it."""
+def _count_uses(texts: DataFrame, vocabulary: np.ndarray) -> DataFrame:
+    """`doc_id`, `n_words` and `uses`: a byte for each term of the vocabulary that says how often the text has it."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, size=_BATCH_BYTES):
+            terms, matrix = _Terms(batch), np.zeros(batch.num_rows * len(vocabulary), np.uint8)
+            cells = terms.uses(vocabulary)
+            firsts, times = runs(cells)
+            matrix[cells[firsts]] = np.minimum(times, TELLING_USES)
+            uses = to_binary(matrix, np.arange(batch.num_rows + 1) * len(vocabulary))
+            yield pa.record_batch({"doc_id": batch["doc_id"], "n_words": terms.word_counts, "uses": uses})
 
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            held = np.zeros((batch.num_rows, len(vocabulary)), bool)
-            held[_known_words(batch, vocabulary)] = True
-            bits = np.packbits(held, axis=1)
-            marks = to_binary(bits.ravel(), offsets_of(np.full(len(bits), bits.shape[1])))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "marks": marks})
+    return texts.mapInArrow(count, "doc_id long, n_words long, uses binary")
 
-    return texts.mapInArrow(mark, "doc_id long, marks binary")
 
+def _average_over_bags(
+    positives: pa.RecordBatch, counted: DataFrame, evidence: np.ndarray, prior: float, penalty: float
+) -> np.ndarray:
+    """Each term is scaled by its evidence, so that a doubtful one gains weight only where no sure one will do."""
+    scales = np.append(evidence / evidence[:1], 1).astype(np.float32)
 
-def _average_over_bags(positives: pa.Array, marked: DataFrame, width: int, prior: float, penalty: float) -> np.ndarray:
     def fit(bag: pa.Table) -> pa.Table:
-        unlabelled = _unpack(bag["marks"].combine_chunks().sort(), width)
-        weights = fit_non_negative(_unpack(positives, width), unlabelled, prior, penalty)
-        return pa.table({"slot": np.arange(width + 1), "weight": weights})
+        (unlabelled,) = bag.sort_by("doc_id").combine_chunks().to_batches()
+        weights = fit_non_negative(_features(positives) * scales, _features(unlabelled) * scales, prior, penalty)
+        return pa.table({"slot": np.arange(len(weights)), "weight": weights * np.append(scales, 1)})
 
-    bags = ceil(marked.count() / BAG_DOCUMENTS)
-    dealt = marked.distinct().withColumn("bag", F.pmod(F.xxhash64("doc_id", "marks"), F.lit(bags)).cast("int"))
+    bags = ceil(counted.count() / BAG_DOCUMENTS)
+    dealt = counted.distinct().withColumn("bag", F.pmod(F.xxhash64(*counted.columns), F.lit(bags)).cast("int"))
     fitted = dealt.repartitionById(bags, "bag").groupBy("bag").applyInArrow(fit, "slot long, weight double")
     return np.array([weight for _, weight in sorted(fitted.groupBy("slot").avg("weight").collect())])
 
 
-def _words(batch: pa.RecordBatch) -> Words:
-    return Words(pc.utf8_lower(batch["text"]), _BLANK_PUNCTUATION)
-
-
-def _known_words(batch: pa.RecordBatch, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The row, and the place in the vocabulary, of every occurrence of one of its words."""
-    words = _words(batch)
-    places = pc.index_in(pa.array(words.hashes.view(np.int64)), value_set=pa.array(vocabulary)).fill_null(-1).to_numpy()
-    return owners(words.counts)[places >= 0], places[places >= 0]
-
-
-def _unpack(marks: pa.Array, width: int) -> np.ndarray:
-    bits = from_binary(marks)[0].reshape(len(marks), (width + 7) // 8)
-    return np.unpackbits(bits, axis=1, count=width).astype(np.float32)
+def _features(counted: pa.RecordBatch) -> np.ndarray:
+    """The uses of each term, and brevity: a long text holds more terms by chance."""
+    uses, offsets = from_binary(counted["uses"])
+    brevity = -np.log1p(counted["n_words"].to_numpy() / _TYPICAL_WORDS).astype(np.float32)
+    return np.column_stack([uses.reshape(counted.num_rows, offsets[1]), brevity])

@@ -65,6 +65,10 @@ class Words:
             hashes[long] += np.add.reduceat(parts, offsets_of(further)[:-1])
         return hashes
 
+    def prefixes(self, words: np.ndarray, length: int) -> np.ndarray:
+        """A hash of the first `length` bytes, at most eight, of some of the words. None equals a whole word's."""
+        return mix(mix(self._read(self.starts[words], np.minimum(self.lengths[words], length))))
+
     def ngrams(self, n: int, keep_short: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of all `n` consecutive words, in text order, and how many each text has.
 
