@@ -91,12 +91,22 @@ def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -
     """Every link between different sets, and which documents have each set. Odd rows count as for the groups.
 
     Links have `left_id` < `right_id`, `overlap` and `jaccard`, and name each set by its `representative`: the least
-    `doc_id` that has it. Members have `doc_id`, `n_shingles` and `representative`. The links of many near copies
-    grow with the square of their number; where the groups will do, use `near_duplicate_groups`.
+    `doc_id` that has it. Members have `doc_id`, `n_shingles`, `representative` and `n_links`, the number of documents
+    that they link with, copies included. The links of many near copies grow with the square of their number; where
+    the groups will do, use `near_duplicate_groups`.
     """
     with workspace(documents.sparkSession, "jaccard") as stage:
         join = _Join(documents, similarity, stage)
-        return keep(join.count(join.pairs_across(None)), "similar-pairs"), keep(join.members, "similar-members")
+        links = keep(join.count(join.pairs_across(None)), "similar-pairs")
+        return links, keep(_with_link_counts(stage(join.members), links), "similar-members")
+
+
+def _with_link_counts(members: DataFrame, links: DataFrame) -> DataFrame:
+    copies = members.groupBy("representative").count()
+    ends = links.select(F.inline(F.expr("array(struct(left_id a, right_id b), struct(right_id a, left_id b))")))
+    partners = lookup(ends, copies.toDF("b", "count"), ["b"]).select("a", "count")
+    counts = copies.union(partners).groupBy("representative").agg((F.sum("count") - 1).alias("n_links"))
+    return lookup(members, counts, ["representative"]).select(*members.columns, "n_links")
 
 
 class _Join:
