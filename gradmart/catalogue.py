@@ -89,6 +89,7 @@ JOBS_BY_TOPIC = {
         exports.export_outcomes,
         exports.export_ratings,
         exports.export_choices,
+        exports.coded_answers,
         serving.publish_serving_copy,
     ),
     "Rollups": (

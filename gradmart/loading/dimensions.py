@@ -27,7 +27,7 @@ from gradmart.model.tables import (
     VersionedTable,
 )
 from gradmart.operators.ordering import assign_keys
-from gradmart.operators.rows import fan_out, first_per_key, union_all
+from gradmart.operators.rows import fan_out, first_per_key, union_by_name
 from gradmart.operators.upserts import overwrite_matching, unseen
 from gradmart.operators.versions import add_versions
 from gradmart.sources.warehouse import Source, open_warehouse
@@ -44,7 +44,7 @@ def graduates_after(stored: DataFrame, submissions: DataFrame) -> DataFrame:
     details = submissions.select(*FILLING_ORDER, *GRADUATES.columns)
     changes = last_submitted(details, [GRADUATES.key]).select(*GRADUATES.columns)
     updated = overwrite_matching(stored, changes, [GRADUATES.key], keep_on_null=True)
-    return union_all([updated, unseen(stored, changes, [GRADUATES.key])])
+    return union_by_name([updated, unseen(stored, changes, [GRADUATES.key])])
 
 
 def studies_after(stored: DataFrame, submissions: DataFrame, keys_above: int) -> DataFrame:
@@ -52,7 +52,7 @@ def studies_after(stored: DataFrame, submissions: DataFrame, keys_above: int) ->
     changes = last_submitted(submissions.select(*FILLING_ORDER, "studi_lanjut.*"), STUDY_KEY).drop(*FILLING_ORDER)
     updated = overwrite_matching(stored, changes, STUDY_KEY).withColumn("old_id", F.col(STUDIES.key))
     inserted = assign_keys(unseen(stored, changes, STUDY_KEY), STUDIES.key, keys_above, STUDY_KEY)
-    return union_all([updated, inserted]).select(STUDIES.key, "old_id", *STUDIES.columns[1:], "action")
+    return union_by_name([updated, inserted]).select(STUDIES.key, "old_id", *STUDIES.columns[1:], "action")
 
 
 def new_options(stored: DataFrame, submissions: DataFrame, keys_above: int) -> DataFrame:

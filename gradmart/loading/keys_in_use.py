@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gradmart.model.dimensions import reachable
 from gradmart.model.tables import FACTS, Table
-from gradmart.operators.rows import union_all
+from gradmart.operators.rows import union_by_name
 from gradmart.sources.store import Draft
 
 NOTE = "greatest_keys"
@@ -50,7 +50,7 @@ def _greatest_per_folder(draft: Draft, tables: Sequence[Table]) -> dict[str, dic
         if folder not in known
     ]
     if unread:
-        known |= {row.folder: row.greatest for row in union_all(unread).collect()}
+        known |= {row.folder: row.greatest for row in union_by_name(unread).collect()}
     draft.notes[NOTE] = known
     return known
 

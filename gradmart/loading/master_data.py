@@ -16,7 +16,7 @@ from gradmart.loading.working_copy import rewrite, working_copy
 from gradmart.model.tables import PROGRAMME_LIST, PROGRAMMES, WAGE_LIST, WAGES, Table
 from gradmart.operators.joins import lookup
 from gradmart.operators.ordering import assign_keys
-from gradmart.operators.rows import union_all
+from gradmart.operators.rows import union_by_name
 from gradmart.operators.upserts import unseen
 from gradmart.operators.versions import add_versions, close_versions
 from gradmart.sources.schema_check import conform
@@ -54,7 +54,7 @@ def load_wages(warehouse: Warehouse, listed: DataFrame, target: str) -> DataFram
         stored = draft.read(WAGES.name)
         changes = unseen(wages_in_force(stored), stated, [*WAGE_IDENTITY, "nilai_ump"])
         added = assign_keys(changes, WAGES.key, keys_above, WAGE_IDENTITY)
-        return rewrite(draft, WAGES, union_all([stored, added]).fillna({"action": "unchanged"}))
+        return rewrite(draft, WAGES, union_by_name([stored, added]).fillna({"action": "unchanged"}))
 
 
 def _checked(listed: DataFrame, table: Table, identity: list[str]) -> DataFrame:

@@ -14,7 +14,7 @@ from gradmart.loading.working_copy import rewrite
 from gradmart.model.tables import CALENDAR, FACTS, WAREHOUSE_TABLES, Table
 from gradmart.operators.measures import count
 from gradmart.operators.parallel import run_together
-from gradmart.operators.rows import union_all
+from gradmart.operators.rows import union_by_name
 from gradmart.plans.requests import summarize
 from gradmart.plans.star import with_members
 from gradmart.sources.store import Draft, TableStore
@@ -37,7 +37,7 @@ def publish_serving_copy(spark: SparkSession, source: Source, target: str | None
         draft.notes[SERVING_EDITION] = draft.number
     copy = Warehouse.from_edition(draft)
     totals = {fact.name: summarize(copy, [count("fact_rows")], CARRIED_MEMBERS, over=fact) for fact in FACTS}
-    return union_all(rows.select(F.lit(name).alias("fact_table"), "*") for name, rows in totals.items())
+    return union_by_name(rows.select(F.lit(name).alias("fact_table"), "*") for name, rows in totals.items())
 
 
 def _copy(warehouse: Warehouse, draft: Draft, table: Table, carried: Sequence[str]) -> None:

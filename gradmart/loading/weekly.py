@@ -34,7 +34,7 @@ from gradmart.operators.aggregation import add_counts
 from gradmart.operators.joins import lookup
 from gradmart.operators.ordering import assign_keys
 from gradmart.operators.parallel import run_together
-from gradmart.operators.rows import last_per_key, union_all
+from gradmart.operators.rows import last_per_key, union_by_name
 from gradmart.plans.snapshots import Calendar, Snapshot
 from gradmart.plans.star import label
 from gradmart.sources.inline import inline_rows
@@ -57,7 +57,7 @@ def dimension_after(table: Table, stored: DataFrame, submissions: DataFrame, key
     if table is STUDIES:
         return studies_after(stored, submissions, keys_above)
     if table is QUESTIONNAIRE:
-        return union_all([stored, new_options(stored, submissions, keys_above)])
+        return union_by_name([stored, new_options(stored, submissions, keys_above)])
     return versions_after(stored, submissions, keys_above, table)
 
 
@@ -95,7 +95,7 @@ class SnapshotLoad:
         else:
             submitted = answers
         carried = self._carried_rows(fact, answers)
-        rows = union_all(
+        rows = union_by_name(
             part.select(*values, F.lit(origin).alias("origin"))
             for origin, part in {"submitted": submitted, "carried": carried}.items()
         ).withColumn(CALENDAR.key, F.lit(self.snapshot.key).cast("long"))
@@ -224,5 +224,5 @@ def _row_counts(before: Warehouse, snapshots: dict[Table, DataFrame], after: War
     ]
     sums = [add_counts(name).alias(name) for name in ("rows_before", "rows_carried", "rows_after")]
     new = (F.col("rows_after") - F.col("rows_before") - F.col("rows_carried")).alias("rows_new")
-    counts = union_all(tallies).groupBy("table_name").agg(*sums)
+    counts = union_by_name(tallies).groupBy("table_name").agg(*sums)
     return counts.select("table_name", "rows_before", "rows_carried", new, "rows_after")

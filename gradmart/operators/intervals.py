@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradmart.operators.rows import union_all
+from gradmart.operators.rows import union_by_name
 
 # Lifts every 32-bit point to zero or above, so that its bits sort as the number does.
 _LIFT = 1 << 31
@@ -27,7 +27,7 @@ def greatest_covering(points: DataFrame, intervals: DataFrame, key: str) -> Data
     ends = intervals.where(first <= last).select(
         key, scale.alias("scale"), F.explode(F.array("first", "last")).alias("point"), "value"
     )
-    events = union_all([ends, points.select(key, "point")]).dropna(subset=[key, "point"])
+    events = union_by_name([ends, points.select(key, "point")]).dropna(subset=[key, "point"])
 
     is_asked = F.col("scale").isNull()
     scales = F.when(is_asked, F.collect_set("scale").over(Window.partitionBy(key))).otherwise(F.array("scale"))

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradmart.operators.rows import union_all
+from gradmart.operators.rows import union_by_name
 from gradmart.operators.sizing import fits_broadcast
 from gradmart.sources.scratch import materialize
 
@@ -21,4 +21,4 @@ def collapse_repeats(rows: DataFrame, suspects: DataFrame, collapse: Callable[[D
         return collapse(rows)
     doubtful, sound = (rows.join(F.broadcast(suspects), suspects.columns, how) for how in ("left_semi", "left_anti"))
     collapsed = collapse(doubtful)
-    return union_all([collapsed, sound]).select(*collapsed.columns)
+    return union_by_name([collapsed, sound]).select(*collapsed.columns)

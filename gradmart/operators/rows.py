@@ -31,6 +31,15 @@ def _pick(choose: Callable[..., Column], rows: DataFrame, keys: Sequence[str], o
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames, repeats kept. Columns match by position and are named as in the first frame."""
+    frames = list(frames)
+    widths = [len(frame.columns) for frame in frames]
+    if len(set(widths)) != 1:
+        raise ValueError(f"need one or more relations with the same number of columns, not {widths}")
+    return reduce(lambda left, right: left.union(right), frames)
+
+
+def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, repeats kept. Columns match by name and are null where a frame lacks them."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 

@@ -14,7 +14,7 @@ from gradmart.model.tables import VersionedTable
 from gradmart.operators.intervals import greatest_covering
 from gradmart.operators.joins import lookup
 from gradmart.operators.ordering import assign_keys
-from gradmart.operators.rows import last_per_key, union_all
+from gradmart.operators.rows import last_per_key, union_by_name
 from gradmart.sources.scratch import checkpoint
 
 # The number of the last day that a date can hold.
@@ -68,7 +68,7 @@ def add_versions(
     first_changes = opened.groupBy(table.business_key).agg(F.min("valid_from").alias("closed_on"))
     stored = lookup(versions, first_changes, [table.business_key], probe=versions)
     closed = close_versions(stored, table, F.col("closed_on")).withColumn("old_sk", F.col(table.key))
-    return union_all([closed, opened]).select(table.key, "old_sk", *table.columns[1:])
+    return union_by_name([closed, opened]).select(table.key, "old_sk", *table.columns[1:])
 
 
 def close_versions(versions: DataFrame, table: VersionedTable, day: Column) -> DataFrame:

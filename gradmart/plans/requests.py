@@ -14,7 +14,7 @@ from gradmart.operators.aggregation import accumulate, aggregate, evaluate, merg
 from gradmart.operators.filters import Filter
 from gradmart.operators.measures import Measure, aggregates_of, distinct_counts, is_count, members_of
 from gradmart.operators.ordering import number_rows, sort_order
-from gradmart.operators.rows import union_all
+from gradmart.operators.rows import union_by_name
 from gradmart.plans.star import Versions, label, owners, table_rows, with_members
 from gradmart.sources.warehouse import Warehouse
 
@@ -55,7 +55,7 @@ def summarize_across(warehouse: Warehouse, measures: Sequence[Sequence[str | Mea
     Each fact is aggregated on its own before they meet, so that none inflates another. Where a fact has no rows
     in a group, its counts are 0 and its other measures null.
     """
-    stacked = union_all(summarize(warehouse, of_one_fact, by) for of_one_fact in measures)
+    stacked = union_by_name(summarize(warehouse, of_one_fact, by) for of_one_fact in measures)
     resolved = resolve(chain.from_iterable(measures))
     combined = stacked.groupBy(*by).agg(*(F.max(measure.name).alias(measure.name) for measure in resolved))
     return combined.fillna(0, [measure.name for measure in resolved if is_count(measure)])

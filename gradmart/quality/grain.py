@@ -13,7 +13,7 @@ from gradmart.operators.aggregation import ID_BLOCK, accumulate
 from gradmart.operators.measures import count, count_distinct
 from gradmart.operators.parallel import run_together
 from gradmart.operators.repeats import collapse_repeats
-from gradmart.operators.rows import union_all
+from gradmart.operators.rows import union_by_name
 from gradmart.sources.store import Draft
 from gradmart.sources.warehouse import Source, open_warehouse
 
@@ -26,7 +26,7 @@ def check_fact_grain(spark: SparkSession, source: Source, target: str | None = N
     """
     with working_copy(open_warehouse(spark, source), target, FACTS) as draft:
         repeats = run_together(spark, [partial(_clean, draft, fact) for fact in FACTS])
-    return union_all(repeats).select("fact_table", *GRAIN[RATINGS], "copies", "kept_key", "conflicting")
+    return union_by_name(repeats).select("fact_table", *GRAIN[RATINGS], "copies", "kept_key", "conflicting")
 
 
 def at_grain(rows: DataFrame, fact: Table) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gradmart.functions.logic import all_set
 from gradmart.model.tables import VERSIONED
 from gradmart.operators.joins import lookup_group
-from gradmart.operators.rows import union_all
+from gradmart.operators.rows import union_by_name
 from gradmart.sources.warehouse import Source, open_warehouse
 
 HISTORY = ("table_name", "business_key")
@@ -25,7 +25,7 @@ def check_version_history(spark: SparkSession, source: Source) -> DataFrame:
     no_current: it is the last version of a history in which none is current.
     """
     warehouse = open_warehouse(spark, source)
-    versions = union_all(
+    versions = union_by_name(
         warehouse[table].select(
             F.lit(table.name).alias("table_name"),
             F.col(table.business_key).cast("string").alias("business_key"),

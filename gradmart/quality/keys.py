@@ -7,7 +7,7 @@ from gradmart.functions.logic import all_set
 from gradmart.model.dimensions import STAR, reachable
 from gradmart.model.tables import FACTS, Table, VersionedTable
 from gradmart.operators.aggregation import add_counts
-from gradmart.operators.rows import union_all
+from gradmart.operators.rows import union_by_name
 from gradmart.sources.inline import inline_rows
 from gradmart.sources.warehouse import Source, Warehouse, open_warehouse
 
@@ -35,7 +35,7 @@ def check_star_keys(spark: SparkSession, source: Source) -> DataFrame:
         return add_counts(F.when(condition, F.col("count")))
 
     findings = (
-        union_all(_foreign_keys(warehouse, fact) for fact in FACTS)
+        union_by_name(_foreign_keys(warehouse, fact) for fact in FACTS)
         .join(links, LINK)
         .join(known, ["dimension", "key"], "left")
         .groupBy(*LINK)
@@ -65,5 +65,5 @@ def _dimension_keys(warehouse: Warehouse) -> DataFrame:
         return warehouse[table].select(F.lit(table.name), table.key, expired).toDF("dimension", "key", "expired")
 
     tables = dict.fromkeys(dimension.table for dimension in STAR)
-    per_key = union_all(map(keys_of, tables)).groupBy("dimension", "key")
+    per_key = union_by_name(map(keys_of, tables)).groupBy("dimension", "key")
     return per_key.agg(F.count("*").alias("copies"), F.bool_or("expired").alias("expired"))

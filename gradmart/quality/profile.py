@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gradmart.functions.options import option_code
 from gradmart.model.dimensions import FIELD_FIT, LEVEL_FIT, STATUS
 from gradmart.model.tables import CALENDAR, FACTS, OUTCOMES, QUESTIONNAIRE, VERSIONED, WAREHOUSE_TABLES, Table
-from gradmart.operators.rows import fan_out, union_all
+from gradmart.operators.rows import fan_out, union_by_name
 from gradmart.plans.snapshots import Calendar
 from gradmart.plans.star import table_rows
 from gradmart.sources.warehouse import Source, open_warehouse
@@ -24,7 +24,7 @@ def column_profile(spark: SparkSession, source: Source) -> DataFrame:
         counts = warehouse[table].agg(F.count("*").alias("row_count"), filled.alias("filled"))
         return counts.withColumn("table_name", F.lit(table.name))
 
-    columns = union_all(map(profile, WAREHOUSE_TABLES)).select("*", F.explode("filled").alias("column_name", "values"))
+    columns = union_by_name(map(profile, WAREHOUSE_TABLES)).select("*", F.explode("filled").alias("column_name", "values"))
     nulls = F.col("row_count") - F.col("values")
     return columns.select("table_name", "column_name", "row_count", nulls.alias("null_count"))
 
@@ -34,7 +34,7 @@ def freshness(spark: SparkSession, source: Source) -> DataFrame:
     warehouse = open_warehouse(spark, source)
     calendar = Calendar(warehouse)
     snapshot = F.col(CALENDAR.key)
-    return union_all(
+    return union_by_name(
         warehouse[fact].agg(
             F.lit(fact.name).alias("fact_table"),
             F.lit(calendar.refresh_key).cast("date").alias("refresh_key"),
@@ -49,7 +49,7 @@ def freshness(spark: SparkSession, source: Source) -> DataFrame:
 def current_version_list(spark: SparkSession, source: Source) -> DataFrame:
     """The programme, employer and business versions that are current, and so can label a fact."""
     warehouse = open_warehouse(spark, source)
-    return union_all(
+    return union_by_name(
         table_rows(warehouse, table).select(
             F.lit(table.name).alias("table_name"),
             F.col(table.key).alias("version_sk"),

@@ -10,7 +10,7 @@ from gradmart.model.policy import HIGHEST_SCORE, LOWEST_SCORE, STANDARD_POLICY
 from gradmart.model.tables import CHOICES, OUTCOMES, RATINGS, Table
 from gradmart.operators.filters import Filter, compare, equals, is_set, none_of
 from gradmart.operators.measures import count, ratio, total
-from gradmart.operators.rows import union_all
+from gradmart.operators.rows import union_by_name
 from gradmart.plans.indicators import RATED, TICK_BOX
 from gradmart.plans.requests import summarize
 from gradmart.sources.warehouse import Source, open_warehouse
@@ -52,7 +52,7 @@ def check_fact_values(spark: SparkSession, source: Source, rules: Rules = IMPLAU
         kept = [F.lit(fact.name).alias("fact_table"), "minggu_snapshot", "fact_rows"]
         return weeks.unpivot(kept, list(rules[fact]), "rule_name", "offending_rows")
 
-    return union_all(map(findings, rules)).withColumn("share", F.col("offending_rows") / F.col("fact_rows"))
+    return union_by_name(map(findings, rules)).withColumn("share", F.col("offending_rows") / F.col("fact_rows"))
 
 
 def check_uniform_ratings(spark: SparkSession, source: Source, min_scores: int = 10) -> DataFrame:

@@ -8,8 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradmart.model.dimensions import HIERARCHY
-from gradmart.model.tables import CHOICES, OUTCOMES, RATINGS
+from gradmart.model.dimensions import FIELD_FIT, HIERARCHY, INDICATOR, LEVEL_FIT, STATUS, Dimension
+from gradmart.model.tables import CHOICES, OUTCOMES, RATINGS, Table
+from gradmart.operators.rows import union_all
 from gradmart.operators.sizing import fits_broadcast
 from gradmart.plans.star import dimension_members, label, owners, with_members
 from gradmart.sources.store import TableStore
@@ -52,6 +53,23 @@ def export_choices(spark: SparkSession, source: Source, target: str | None = Non
     return export(warehouse, warehouse[CHOICES], members, TableStore(spark, target), "choices")
 
 
+def coded_answers(spark: SparkSession, source: Source) -> DataFrame:
+    """Every chosen option, score and tick of the three facts as one long table, for statistics packages.
+
+    `answer_value` is the score of a rating, and 1 for anything else. A row without an item gives no answer.
+    """
+    warehouse = open_warehouse(spark, source)
+
+    def answers(name: str, fact: Table, item: Dimension) -> DataFrame:
+        answered = warehouse[fact].where(F.col(item.foreign_key).isNotNull())
+        value = "skor" if fact is RATINGS else F.lit(1)
+        return answered.select(F.lit(name), "id_alumni", "id_waktu", "prodi_sk", item.foreign_key, value)
+
+    options = [answers(option.role, OUTCOMES, option) for option in (STATUS, FIELD_FIT, LEVEL_FIT)]
+    stacked = union_all([*options, answers("rating", RATINGS, INDICATOR), answers("choice", CHOICES, INDICATOR)])
+    return stacked.toDF("source", "id_alumni", "id_waktu", "prodi_sk", "item_sk", "answer_value")
+
+
 def export(warehouse: Warehouse, rows: DataFrame, members: Sequence[str], store: TableStore, name: str) -> DataFrame:
     """Store the members of every row by snapshot week, and return the stored rows.
 

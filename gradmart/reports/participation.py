@@ -10,7 +10,7 @@ from gradmart.model.policy import STANDARD_POLICY
 from gradmart.model.tables import CHOICES, GRADUATES, OUTCOMES, RATINGS
 from gradmart.operators.joins import lookup_group
 from gradmart.operators.raking import rake
-from gradmart.operators.rows import union_all
+from gradmart.operators.rows import union_by_name
 from gradmart.plans.answers import latest_outcome
 from gradmart.sources.scratch import checkpoint
 from gradmart.sources.warehouse import Source, open_warehouse
@@ -35,7 +35,7 @@ def response_rate(spark: SparkSession, source: Source, by: Sequence[str] = STRAT
     }
     marks = [warehouse[fact].select("id_alumni", answered.alias(name)) for name, (fact, answered) in sections.items()]
     heard_from = (
-        union_all(marks)
+        union_by_name(marks)
         .groupBy("id_alumni")
         .agg(F.lit(True).alias("heard"), *(F.bool_or(name).alias(name) for name in sections))
     )

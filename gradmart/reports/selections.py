@@ -11,7 +11,7 @@ from gradmart.model.policy import STANDARD_POLICY
 from gradmart.model.tables import OUTCOMES
 from gradmart.operators.filters import Filter, all_of, compare, contains, equals, is_set, none_of, one_of
 from gradmart.operators.joins import lookup
-from gradmart.operators.rows import fan_out, union_all, with_share
+from gradmart.operators.rows import fan_out, union_by_name, with_share
 from gradmart.plans.access import Grants, granted_programmes, scoped
 from gradmart.plans.requests import summarize
 from gradmart.plans.snapshots import at_week
@@ -92,7 +92,7 @@ def week_against_latest(spark: SparkSession, source: Source, week: str | None =
     warehouse = open_warehouse(spark, source)
     outcomes = warehouse[OUTCOMES]
     selections = {"named": at_week(warehouse, outcomes, week), "latest": at_week(warehouse, outcomes)}
-    selected = union_all(rows.withColumn("selection", F.lit(name)) for name, rows in selections.items())
+    selected = union_by_name(rows.withColumn("selection", F.lit(name)) for name, rows in selections.items())
     by = ["selection", "minggu_snapshot", "jenjang", "status_label"]
     return summarize(warehouse, ["responses", "graduates"], by, over=selected)
 
@@ -152,7 +152,7 @@ def dashboard_tiles(
     kept = label(warehouse, outcomes, [dimension.foreign_key for dimension in dimensions.values()], where)
     keys = ({"tile": F.lit(tile), "key": F.col(dimension.foreign_key)} for tile, dimension in dimensions.items())
     counts = fan_out(kept, [], keys).groupBy("tile", "key").count()
-    labels = union_all(
+    labels = union_by_name(
         dimension_members(warehouse, dimension, [tiles[tile]])
         .toDF("key", "label")
         .select(F.lit(tile).alias("tile"), "key", F.col("label").cast("string"))

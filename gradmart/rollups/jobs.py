@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gradmart.model.dimensions import BUSINESS, EMPLOYER, Dimension
 from gradmart.model.tables import CALENDAR, CHOICES, RATINGS
 from gradmart.operators.filters import one_of
-from gradmart.operators.rows import union_all
+from gradmart.operators.rows import union_by_name
 from gradmart.plans.snapshots import Calendar
 from gradmart.rollups import definitions
 from gradmart.rollups.definitions import Rollup
@@ -144,4 +144,4 @@ def _at_grains(answer: Callable[[list[str]], DataFrame], grains: Mapping[str, st
         label = (F.col(member) if member else F.lit(None).cast("string")).alias("member")
         values = [column for column in rows.columns if column != member]
         stacked.append(rows.select(F.lit(grain).alias("grain"), label, *values))
-    return union_all(stacked)
+    return union_by_name(stacked)

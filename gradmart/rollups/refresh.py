@@ -12,7 +12,7 @@ from gradmart.model.tables import Table
 from gradmart.operators.aggregation import add_counts
 from gradmart.operators.measures import members_of
 from gradmart.operators.parallel import run_together
-from gradmart.operators.rows import union_all
+from gradmart.operators.rows import union_by_name
 from gradmart.operators.sizing import fits_broadcast
 from gradmart.plans.requests import summarize
 from gradmart.plans.snapshots import Calendar
@@ -62,7 +62,7 @@ def refresh_rollups(
     builds = [partial(item.build, warehouse, facts[item.rollup.fact], calendar.snapshots) for item in to_build]
     merges = [partial(item.add_snapshots, warehouse, calendar.snapshots) for item in to_merge]
     run_together(warehouse.spark, [*builds, *merges])
-    return union_all(_report(item, action) for item, action in actions.items())
+    return union_by_name(_report(item, action) for item, action in actions.items())
 
 
 def rollup_drift(warehouse: Warehouse, folder: str, rollups: Sequence[Rollup] = DASHBOARD_ROLLUPS) -> DataFrame:
@@ -83,7 +83,7 @@ def rollup_drift(warehouse: Warehouse, folder: str, rollups: Sequence[Rollup] =
         readers = F.explode(F.lit([rollup.name for rollup in rollups if rollup.fact is fact]))
         counts.append(summarize(warehouse, [FACT_ROWS], groups, over=fact).withColumn("rollup_name", readers))
     totals = [add_counts(name).alias(name) for name in ("covered_rows", FACT_ROWS.name)]
-    compared = union_all(counts).groupBy("rollup_name", *groups).agg(*totals)
+    compared = union_by_name(counts).groupBy("rollup_name", *groups).agg(*totals)
     return compared.where(F.col("covered_rows") != FACT_ROWS.value())
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradmart.model.tables import FACTS, KEY, QUESTIONNAIRE, TEXT, Table, fields
-from gradmart.operators.rows import union_all
+from gradmart.operators.rows import union_by_name
 from gradmart.sources.warehouse import Warehouse
 
 
@@ -39,7 +39,7 @@ def with_merged_questionnaire(split: Warehouse) -> Warehouse:
 
     def read(table: Table) -> DataFrame:
         if table is QUESTIONNAIRE:
-            items = union_all(_as_items(split[part], kind) for kind, part in SPLIT_TABLES.items())
+            items = union_by_name(_as_items(split[part], kind) for kind, part in SPLIT_TABLES.items())
             return items.select(*QUESTIONNAIRE.columns)
         if table in FACTS:
             return split[table].withColumns({key: _item_key(key) for key in _KEYS if key in table.columns})

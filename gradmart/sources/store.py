@@ -20,7 +20,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from gradmart.operators.rows import union_all
+from gradmart.operators.rows import union_by_name
 from gradmart.sources.files import SharedPath
 from gradmart.sources.inline import inline_rows
 from gradmart.sources.scratch import scratch_folder
@@ -58,7 +58,7 @@ class Edition:
         if paths:
             later = self.spark.read.schema(schema).option("basePath", self._resolve(table))
             scans.append(later.parquet(*paths.values()))
-        rows = union_all(scans) if scans else inline_rows(self.spark, [], schema)
+        rows = union_by_name(scans) if scans else inline_rows(self.spark, [], schema)
         return rows if rows.columns == schema.names else rows.select(*schema.names)
 
     def _resolve(self, folder: str) -> str:

@@ -19,7 +19,7 @@ from gradmart.model.measures import measure, resolve
 from gradmart.model.tables import CHOICES, OUTCOMES, SUBMISSIONS, Table
 from gradmart.operators.aggregation import accumulate, aggregate, evaluate, merge
 from gradmart.operators.measures import aggregates_of, count, members_of, ratio
-from gradmart.operators.rows import union_all
+from gradmart.operators.rows import union_by_name
 from gradmart.plans.star import label
 from gradmart.sources.store import Draft
 from gradmart.sources.warehouse import Warehouse
@@ -86,7 +86,7 @@ class LiveChoices(LiveView):
     def changes(self, stream: DataFrame) -> DataFrame:
         ticks = label(self.warehouse, stream, [*self.keys, "id_alumni"])
         newcomers = first_arrivals(ticks.where(all_set("id_alumni")), ticks.columns)
-        events = union_all([ticks.withColumn("is_tick", F.lit(True)), newcomers.withColumn("is_tick", F.lit(False))])
+        events = union_by_name([ticks.withColumn("is_tick", F.lit(True)), newcomers.withColumn("is_tick", F.lit(False))])
         return events.groupBy(*self.keys).agg(
             F.count_if("is_tick").alias("choice_count"), F.count_if(~F.col("is_tick")).alias("choice_respondents")
         )
@@ -177,7 +177,7 @@ class LiveAbsorption(LiveView):
             replaced = accumulate(self.table.read(before, among=current), ["id_prodi"], self.measures)
             taken_back = replaced.withColumns({item.name: -item.value() for item in aggregates_of(self.measures)})
             states += [before.read(self.totals), taken_back]
-        totals = merge(union_all(states), ["id_prodi"], self.measures)
+        totals = merge(union_by_name(states), ["id_prodi"], self.measures)
         draft.replace(self.totals, totals.where(F.col("graduates") > 0))
 
 

@@ -14,7 +14,7 @@ from gradmart.operators.intervals import greatest_covering
 from gradmart.operators.ordering import assign_keys, number_rows
 from gradmart.operators.quantiles import exact_quantiles
 from gradmart.operators.raking import rake
-from gradmart.operators.rows import fetch_small
+from gradmart.operators.rows import fetch_small, union_all
 from gradmart.sources.inline import inline_rows
 from tests.comparing import assert_rows, assert_same, rows_of
 
@@ -100,3 +100,12 @@ def test_a_table_that_should_be_small_is_never_truncated(spark):
     assert len(fetch_small(spark.range(3), 3, "rows")) == 3
     with pytest.raises(ValueError, match="at most 3 rows"):
         fetch_small(spark.range(4), 3, "rows")
+
+
+def test_relations_are_stacked_by_position_and_must_be_equally_wide(spark):
+    first, second = (inline_rows(spark, [(1, 2)], schema) for schema in ("a int, b int", "b int, a int"))
+    stacked = union_all([first, second, first])
+    assert stacked.columns == ["a", "b"]
+    assert_rows(stacked, [(1, 2)] * 3)
+    with pytest.raises(ValueError, match="same number of columns"):
+        union_all([first, second.drop("a")])

@@ -28,7 +28,7 @@ from gradmart import (
 )
 from gradmart.model.dimensions import STAR, reachable
 from gradmart.operators.filters import all_of
-from gradmart.operators.rows import union_all
+from gradmart.operators.rows import union_by_name
 from gradmart.sources.inline import inline_rows
 from tests.comparing import assert_rows, assert_same, rows_of
 from tests.warehouses import calendar
@@ -162,7 +162,7 @@ def test_rows_come_in_the_order_of_their_position(dirty, as_if_large):
 
 def test_a_union_of_literal_rows_keeps_repeats_and_can_be_measured(spark, dirty):
     grants = inline_rows(spark, [("travel", 40), ("travel", 40), ("books", 15)], "purpose string, amount int")
-    answer = summarize(dirty, [count("grants"), total("spent", "amount")], ["purpose"], over=union_all([grants] * 2))
+    answer = summarize(dirty, [count("grants"), total("spent", "amount")], ["purpose"], over=union_by_name([grants] * 2))
     assert_rows(answer, [("travel", 4, 160), ("books", 2, 30)])
 
 
