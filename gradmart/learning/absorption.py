@@ -44,8 +44,8 @@ def absorption_features(warehouse: Warehouse, indicators: Sequence[int]) -> Data
     return _with_features(graduates, inputs).select("id_alumni", absorbed, "features")
 
 
-def fit_absorption_model(training: DataFrame) -> LogisticRegressionModel:
-    """Fit the model to `absorption_features` whose outcome is known."""
+def fit_absorption_model(training: DataFrame, iterations: int = MAX_ITERATIONS) -> LogisticRegressionModel:
+    """Fit the model to `absorption_features` whose outcome is known, in at most so many passes over them."""
     examples = training.select("features", F.col("absorbed").cast("double").alias("label"), F.lit(1.0).alias("weight"))
     # A trace of each outcome keeps the fit defined when the training rows hold only one, or none.
     traces = inline_rows(training.sparkSession, [(0.0, 1e-4), (1.0, 1e-4)], "label double, weight double")
@@ -54,7 +54,7 @@ def fit_absorption_model(training: DataFrame) -> LogisticRegressionModel:
         weightCol="weight",
         regParam=PENALTY / max(training.count(), 1),
         standardization=False,
-        maxIter=MAX_ITERATIONS,
+        maxIter=iterations,
         tol=1e-4,
     )
     return regression.fit(examples.unionByName(traces))
@@ -67,12 +67,14 @@ def with_probability(model: LogisticRegressionModel, features: DataFrame) -> Dat
     return model.transform(features).select(*features.columns, bounded.alias("probability"))
 
 
-def predict_absorption(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def predict_absorption(
+    spark: SparkSession, source: Source, target: str | None = None, iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Train and store the model of absorption, and score every graduate with a known outcome.
 
     The career office can then offer help first to those with a low `probability`. One graduate in five is
     `held_out` from training, so that the scores can be judged honestly. `score_absorption` applies the stored
-    model to a later load.
+    model to a later load. Training stops after `iterations` passes if it has not settled by then.
     """
     warehouse = open_warehouse(spark, source)
     indicators = indicator_keys(warehouse, RATED)
@@ -80,7 +82,7 @@ def predict_absorption(spark: SparkSession, source: Source, target: str | None =
     held_out = F.col("id_alumni") % HOLD_OUT_ONE_IN == 0
     store, folder = TableStore(spark, target), f"{MODEL}/{uuid4().hex}"
     with store.edit() as draft:
-        fit_absorption_model(known.where(~held_out)).save(f"{store.root}/{folder}")
+        fit_absorption_model(known.where(~held_out), iterations).save(f"{store.root}/{folder}")
         draft.notes[MODEL] = {"folder": folder, "indicators": indicators}
     model, _ = stored_model(store)
     return with_probability(model, known).select("id_alumni", "absorbed", held_out.alias("held_out"), "probability")

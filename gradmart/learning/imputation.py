@@ -37,11 +37,10 @@ def fit_score_model(sheets: DataFrame, column: str, width: int) -> ScoreModel:
     """Estimate the model from arrays of `width` scores. An indicator that nobody scored sits mid-scale."""
     means = np.full(width, (LOWEST_SCORE + HIGHEST_SCORE) / 2)
     covariance = np.zeros((width, width))
-    for pair in pair_sums(sheets, column, width).collect():
-        joint = (pair.sum_ab - pair.sum_a * pair.sum_b / pair.n) / (pair.n + SHRINKAGE * (pair.a != pair.b))
-        covariance[pair.a, pair.b] = covariance[pair.b, pair.a] = joint
-        if pair.a == pair.b:
-            means[pair.a] = pair.sum_a / pair.n
+    sums = pair_sums(sheets, column, width).select("a", "b", "n", "sum_a", "sum_b", "sum_ab").toArrow()
+    a, b, n, sum_a, sum_b, sum_ab = (values.to_numpy() for values in sums.columns)
+    covariance[a, b] = covariance[b, a] = (sum_ab - sum_a * sum_b / n) / (n + SHRINKAGE * (a != b))
+    means[a[a == b]] = (sum_a / n)[a == b]
     variances, directions = np.linalg.eigh(covariance)
     return ScoreModel(means, (directions * np.maximum(variances, NOISE_FLOOR)) @ directions.T)
 

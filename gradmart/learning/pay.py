@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradmart.operators.effects import fit_effects, with_fitted
+from gradmart.operators.effects import MAX_LOCAL_ENTRIES, fit_effects, with_fitted
 from gradmart.plans.answers import latest_outcome
 from gradmart.plans.star import Versions
 from gradmart.sources.scratch import checkpoint
@@ -20,14 +20,17 @@ def paid_graduates(warehouse: Warehouse) -> DataFrame:
     return latest_outcome(warehouse, [PAY, *FACTORS], Versions.AS_ANSWERED).where(F.col(PAY) > 0)
 
 
-def pay_model(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def pay_model(
+    spark: SparkSession, source: Source, target: str | None = None, local_limit: int = MAX_LOCAL_ENTRIES
+) -> DataFrame:
     """Fit and store the effects of the factors on the logarithm of pay, and hold each graduate's pay to them.
 
     The factors are degree level, cohort, and the employer's province and reach. A `pay_ratio` above 1 is more than
-    such graduates usually earn. `score_pay` applies the stored model to a later load.
+    such graduates usually earn. `score_pay` applies the stored model to a later load. Equations of more than
+    `local_limit` entries are solved by Spark.
     """
     graduates = checkpoint(paid_graduates(open_warehouse(spark, source)))
-    effects = fit_effects(graduates.withColumn("log_pay", F.log(PAY)), FACTORS, "log_pay")
+    effects = fit_effects(graduates.withColumn("log_pay", F.log(PAY)), FACTORS, "log_pay", local_limit)
     with TableStore(spark, target).edit() as draft:
         return _against_expected(graduates, draft.replace(MODEL, effects))
 

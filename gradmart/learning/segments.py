@@ -37,16 +37,19 @@ def rating_profiles(warehouse: Warehouse) -> tuple[DataFrame, list[int]]:
     return profiles, [indicators[place] for place in scored]
 
 
-def rating_segments(spark: SparkSession, source: Source, target: str | None = None, segments: int = 4) -> DataFrame:
+def rating_segments(
+    spark: SparkSession, source: Source, target: str | None = None, segments: int = 4, iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Cluster the profiles by k-means and store each segment's size and mean profile.
 
-    Returns every graduate's segment and the squared distance to its mean.
+    Returns every graduate's segment and the squared distance to its mean. The centres move at most `iterations`
+    times; whenever they stop, every graduate goes to the nearest.
     """
     profiles, indicators = rating_profiles(open_warehouse(spark, source))
     centres, summary = [[]], []
     if indicators:
         vectors = profiles.select(array_to_vector("profile").alias("features"))
-        fitted = KMeans(k=segments, maxIter=MAX_ITERATIONS, seed=SEED).fit(vectors).clusterCenters()
+        fitted = KMeans(k=segments, maxIter=iterations, seed=SEED).fit(vectors).clusterCenters()
         centres, summary = fill_empty_segments(profiles, [centre.tolist() for centre in fitted], segments)
     described = [(row.segment, row.graduates, indicators, row.mean_profile) for row in summary]
     with TableStore(spark, target).edit() as draft:

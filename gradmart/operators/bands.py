@@ -2,31 +2,25 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradmart.functions.logic import how_many
+from gradmart.functions.search import with_rank_among
 from gradmart.operators.aggregation import accumulate, finish
 from gradmart.operators.measures import Measure
-from gradmart.operators.rows import fetch_small
-
-MAX_BANDS = 100
 
 
 def measure_bands(rows: DataFrame, value: str, bands: DataFrame, measures: Sequence[Measure]) -> DataFrame:
     """The measures of the rows in each band, empty bands included. A row counts in every band that holds it.
 
-    `bands` has three columns: a name, a lower bound (included) and an upper bound (excluded); a null bound is
-    open. The bounds cut the axis into segments. Rows are aggregated per segment, and a band adds its own up.
+    `bands` are the caller's literal rows, of any number: a name, a lower bound (included) and an upper bound
+    (excluded); a null bound is open. The bounds cut the axis into segments. Rows are aggregated per segment, and a
+    band adds its own up.
     """
     name, lower, upper = bands.columns
-    bounds = {bound for row in fetch_small(bands.select(lower, upper), MAX_BANDS, "bands") for bound in row}
-    cuts = sorted(bounds - {None})
-
-    def segment(column: str) -> Column:
-        return how_many(F.col(column) >= cut for cut in cuts)
-
-    valued = rows.where(F.col(value).isNotNull()).withColumn("_segment", segment(value))
-    first, last = segment(lower), F.when(F.col(upper).isNull(), len(cuts)).otherwise(segment(upper) - 1)
-    covered = bands.select(name, F.explode_outer(F.when(first <= last, F.sequence(first, last))).alias("_segment"))
+    cuts = sorted({bound for row in bands.select(lower, upper).collect() for bound in row} - {None})
+    valued = with_rank_among(rows.where(F.col(value).isNotNull()), "_segment", F.col(value), cuts)
+    ranged = with_rank_among(with_rank_among(bands, "_first", F.col(lower), cuts), "_end", F.col(upper), cuts)
+    first, last = F.col("_first"), F.when(F.col(upper).isNull(), len(cuts)).otherwise(F.col("_end") - 1)
+    covered = ranged.select(name, F.explode_outer(F.when(first <= last, F.sequence(first, last))).alias("_segment"))
     return finish(covered.join(accumulate(valued, ["_segment"], measures), "_segment", "left"), [name], measures)

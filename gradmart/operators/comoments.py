@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 _SUMS = ("n", "sum_a", "sum_b", "sum_aa", "sum_bb", "sum_ab")
 
+# At this width a task's sums take 32 MB, and there are half a million pairs.
+MAX_WIDTH = 1_000
+
 
 def pair_sums(vectors: DataFrame, column: str, width: int) -> DataFrame:
     """For positions `a` <= `b`, the count `n` and the sums of values, squares and products where both are set.
@@ -16,6 +19,8 @@ def pair_sums(vectors: DataFrame, column: str, width: int) -> DataFrame:
     `column` holds arrays of `width` doubles, null where a value is missing. No pairs of values are emitted:
     each task folds its vectors into a few matrix products and sends one row per pair of positions.
     """
+    if width > MAX_WIDTH:
+        raise ValueError(f"cannot relate {width:,} positions to each other; the most is {MAX_WIDTH:,}")
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, sums, squares, products = np.zeros((4, width, width))

@@ -26,11 +26,16 @@ MAX_STEPS_PER_TERM = 10
 TOLERANCE = 1e-12
 
 
+class NotConvergedError(ArithmeticError):
+    """The steps ran out before every category's mean residual was within the tolerance."""
+
+
 def fit_effects(rows: DataFrame, factors: Sequence[str], value: str, local_limit: int = MAX_LOCAL_ENTRIES) -> DataFrame:
     """The effect of each category of the text columns `factors`; the row without a factor is the constant.
 
     Null is a category. The effects of a factor average to zero over the rows, so zero is the neutral guess for
     an unseen category. Equations of up to `local_limit` entries are solved in memory, larger ones by Spark.
+    A fit that has not converged after `MAX_STEPS_PER_TERM` steps for each category raises `NotConvergedError`.
     """
     equations = _normal_equations(rows, factors, value)
     entries = fetch_up_to(equations, local_limit)
@@ -81,6 +86,8 @@ def _solve_in_memory(entries: Sequence[Row]) -> list[tuple]:
         image = np.bincount(terms, together * direction[others])
         step = energy / (direction @ image)
         effects, residual, previous_energy = effects + step * direction, residual - step * image, energy
+    else:
+        raise NotConvergedError(f"the effects of {len(margins)} categories did not settle")
     return [(None, None, float(constant)), *((*term, effect) for term, effect in zip(place, effects.tolist()))]
 
 
@@ -104,5 +111,7 @@ def _solve_distributed(equations: DataFrame) -> DataFrame:
         step, previous_energy = energy / vectors.agg(F.sum(direction * image)).first()[0], energy
         moved = {"effect": effect + step * direction, "residual": residual - step * image}
         vectors = vectors.withColumns(moved).drop("image")
+    else:
+        raise NotConvergedError(f"the effects of {terms} categories did not settle")
     intercept = inline_rows(equations.sparkSession, [(None, None, constant)], EFFECTS_SCHEMA)
     return intercept.unionByName(vectors.select("term.*", effect))

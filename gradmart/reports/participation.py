@@ -9,7 +9,7 @@ from gradmart.functions.logic import all_set
 from gradmart.model.policy import STANDARD_POLICY
 from gradmart.model.tables import CHOICES, GRADUATES, OUTCOMES, RATINGS
 from gradmart.operators.joins import lookup_group
-from gradmart.operators.raking import rake
+from gradmart.operators.raking import MAX_LOCAL_CELLS, rake
 from gradmart.operators.rows import union_by_name
 from gradmart.plans.answers import latest_outcome
 from gradmart.sources.scratch import checkpoint
@@ -53,18 +53,24 @@ def response_rate(spark: SparkSession, source: Source, by: Sequence[str] = STRAT
 
 
 def nonresponse_weights(
-    spark: SparkSession, source: Source, margins: Sequence[str] = STRATA, passes: int = 20
+    spark: SparkSession,
+    source: Source,
+    margins: Sequence[str] = STRATA,
+    passes: int = 20,
+    local_limit: int = MAX_LOCAL_CELLS,
 ) -> DataFrame:
     """A weight per respondent, so that respondents add up to all registered graduates on each margin.
 
     Some cohorts and funding groups answer less often than others. The weights are raked to cohort and funding in
-    turn, on counts per combination of the two rather than on the graduates themselves, and are not trimmed.
+    turn, on counts per combination of the two rather than on the graduates themselves, and are not trimmed. More
+    than `local_limit` combinations are raked by Spark.
     """
     warehouse = open_warehouse(spark, source)
     respondents = warehouse[OUTCOMES].select("id_alumni").distinct().withColumn("responded", F.lit(True))
     graduates = checkpoint(warehouse[GRADUATES].select("id_alumni", *margins).join(respondents, "id_alumni", "left"))
     cells = graduates.groupBy(*margins).agg(F.count("*").alias("population"), F.count("responded").alias("sample"))
-    weighted = lookup_group(graduates.where("responded"), rake(cells, margins, passes), margins, probe=graduates)
+    weights = rake(cells, margins, passes, local_limit)
+    weighted = lookup_group(graduates.where("responded"), weights, margins, probe=graduates)
     return weighted.select("id_alumni", *margins, "weight")
 
 

@@ -12,7 +12,7 @@ from gradmart.learning.absorption import predict_absorption, score_absorption
 from gradmart.learning.imputation import impute_ratings
 from gradmart.learning.pay import pay_model, score_pay
 from gradmart.learning.segments import SEGMENT_TABLE, fill_empty_segments, rating_segments
-from gradmart.operators.effects import fit_effects, with_fitted
+from gradmart.operators.effects import NotConvergedError, fit_effects, with_fitted
 from gradmart.sources.inline import inline_rows
 from tests.comparing import assert_rows, assert_same, run_sql
 
@@ -179,3 +179,16 @@ def test_hidden_scores_are_predicted_well_without_being_seen(spark, sample_folde
     reversed_scale = F.expr("if((id_alumni + id_indikator_evaluasi) % 10 = 0, 6 - skor, skor)")
     altered = warehouse.with_tables({tables.RATINGS: warehouse[tables.RATINGS].withColumn("skor", reversed_scale)})
     assert_same(impute_ratings(spark, altered).drop("actual"), imputed.drop("actual"))
+
+
+@pytest.mark.parametrize("local_limit", [1_000, 1], ids=["in memory", "by Spark"])
+def test_the_pay_model_gives_geometric_means_or_says_that_it_has_not_settled(spark, folder_of, local_limit, monkeypatch):
+    rows = {
+        tables.GRADUATES: [{"tahun_lulus": cohort} for cohort in ("2023", "2023", "2024")],
+        tables.OUTCOMES: [{"id_alumni": key, "take_home_pay": pay} for key, pay in enumerate((2, 8, 9), start=1)],
+    }
+    fitted = pay_model(spark, folder_of(rows), local_limit=local_limit)
+    assert_rows(fitted.drop("take_home_pay"), [(1, 4.0, 0.5), (2, 4.0, 2.0), (3, 9.0, 1.0)])
+    monkeypatch.setattr("gradmart.operators.effects.MAX_STEPS_PER_TERM", 0)
+    with pytest.raises(NotConvergedError):
+        pay_model(spark, folder_of(rows), local_limit=local_limit)

@@ -109,3 +109,9 @@ def test_relations_are_stacked_by_position_and_must_be_equally_wide(spark):
     assert_rows(stacked, [(1, 2)] * 3)
     with pytest.raises(ValueError, match="same number of columns"):
         union_all([first, second.drop("a")])
+
+
+def test_a_thousand_overlapping_bands(spark):
+    bands = inline_rows(spark, [(at, 3 * at, 3 * at + 7) for at in range(1_000)], "band int, low long, high long")
+    counted = measure_bands(spark.range(3_001), "id", bands, [count("rows")])
+    assert_rows(counted, [(at, min(7, 3_001 - 3 * at)) for at in range(1_000)])

@@ -60,3 +60,12 @@ def test_a_reason_set_exactly_on_the_threshold_is_kept(spark, folder_of):
         tables.CHOICES: [{"id_alumni": who, "id_waktu": 1, "id_indikator_evaluasi": what} for who, what in ticks],
     }
     assert_rows(reason_sets(spark, folder_of(rows)), [("a", 1, 700, 1.0), ("b", 1, 7, 0.01), ("a,b", 2, 7, 0.01)])
+
+
+def test_weights_raked_by_spark_restore_each_cohort(spark, folder_of):
+    rows = {
+        tables.GRADUATES: [{"tahun_lulus": "2023"}] * 2 + [{}] * 6,
+        tables.OUTCOMES: [{"id_alumni": graduate} for graduate in (1, 2, 3)],
+    }
+    weights = nonresponse_weights(spark, folder_of(rows), passes=1, local_limit=1)
+    assert_rows(weights.select("id_alumni", "weight"), [(1, 1.0), (2, 1.0), (3, 6.0)])
