@@ -18,6 +18,7 @@ from gradmart.reports import (
     workplaces,
 )
 from gradmart.rollups import jobs as rollups
+from gradmart.rollups import policy
 from gradmart.streaming import jobs as streams
 
 JOBS_BY_TOPIC = {
@@ -106,6 +107,7 @@ JOBS_BY_TOPIC = {
         rollups.respondents_from_rollup,
         rollups.respondents_from_sketches,
         rollups.merge_latest_ratings,
+        policy.change_policy,
     ),
     "Loading": (
         weekly.load_week,

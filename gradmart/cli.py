@@ -16,6 +16,7 @@ from gradmart.dashboard import answer_request
 from gradmart.loading.master_data import load_programmes, load_wages
 from gradmart.loading.weekly import load_week
 from gradmart.loading.working_copy import import_warehouse
+from gradmart.model.policy import Policy
 from gradmart.model.tables import PROGRAMME_LIST, SUBMISSIONS, WAGE_LIST
 from gradmart.plans.access import scoped
 from gradmart.rollups.refresh import refresh_rollups, rollup_drift
@@ -55,6 +56,7 @@ def _open(spark: SparkSession, options: Namespace) -> Warehouse:
         warehouse = Warehouse.from_database(spark, Database(options.source, **options.connection))
     else:
         warehouse = open_warehouse(spark, options.source)
+    warehouse = warehouse.under(Policy.from_json(options.policy))
     return with_merged_questionnaire(warehouse) if options.split_questionnaire else warehouse
 
 
@@ -127,6 +129,7 @@ def _parser() -> ArgumentParser:
         added.add_argument("source", help="the warehouse: a folder of Parquet tables, a table store or a JDBC URL")
         added.add_argument("--connection", type=_json_file, help="JSON file of JDBC properties, table_names, slices")
         added.add_argument("--split-questionnaire", action="store_true", help="options and indicators are 4 tables")
+        added.add_argument("--policy", type=_json_file, default={}, help="JSON file of code lists and thresholds")
         added.add_argument("--out", help="write the whole result to this new Parquet folder instead of previewing it")
         return added
 

@@ -33,7 +33,7 @@ def absorption_features(warehouse: Warehouse, indicators: Sequence[int]) -> Data
     """Per graduate: the model's `features`, and `absorbed` by the latest outcome, null if that is not known."""
     latest = latest_outcome(warehouse, ["status_code", *CATEGORIES], Versions.AS_ANSWERED)
     graduates = latest.join(mean_scores(warehouse, indicators), "id_alumni", "left")
-    outcome, scores = outcome_class(F.col("status_code")), F.col("scores")
+    outcome, scores = outcome_class(F.col("status_code"), warehouse.policy), F.col("scores")
     middle = (LOWEST_SCORE + HIGHEST_SCORE) / 2
     inputs = {
         **{category: F.col(category).cast("string") for category in CATEGORIES},

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gradmart.loading.submissions import QUESTIONS, STUDY_KEY, answers_of, last_submitted, without_copies
 from gradmart.loading.wages import with_wage_flag
 from gradmart.model.dimensions import INDICATOR
-from gradmart.model.policy import HIGHEST_SCORE, LOWEST_SCORE, STANDARD_POLICY, TICKED, Policy
+from gradmart.model.policy import HIGHEST_SCORE, LOWEST_SCORE, TICKED
 from gradmart.model.tables import (
     CHOICES,
     QUESTIONNAIRE,
@@ -38,7 +38,7 @@ def with_versions(warehouse: Warehouse, answers: DataFrame) -> DataFrame:
     return versioned
 
 
-def with_outcome_keys(warehouse: Warehouse, answers: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
+def with_outcome_keys(warehouse: Warehouse, answers: DataFrame) -> DataFrame:
     """Add every foreign key of an outcome but the snapshot, and the wage flag."""
     answers = with_versions(warehouse, answers)
     studies = warehouse[STUDIES].groupBy(*STUDY_KEY).agg(F.max(STUDIES.key).alias(STUDIES.key))
@@ -47,7 +47,7 @@ def with_outcome_keys(warehouse: Warehouse, answers: DataFrame, policy: Policy =
     for option in QUESTIONS:
         business_key = f"{option.role}_key"
         answers = lookup(answers, items.toDF(business_key, option.foreign_key), [business_key])
-    return with_wage_flag(answers, warehouse[WAGES], policy)
+    return with_wage_flag(answers, warehouse[WAGES], warehouse.policy)
 
 
 def to_ratings(answers: DataFrame, questionnaire: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -12,7 +12,6 @@ from gradmart.loading.rekeying import renumber
 from gradmart.loading.submissions import answers_of, last_submitted, without_copies
 from gradmart.loading.weekly import LOAD_INTERVAL, SUBMITTED_DIMENSIONS, dimension_after
 from gradmart.loading.working_copy import rewrite
-from gradmart.model.policy import STANDARD_POLICY, Policy
 from gradmart.model.tables import (
     CALENDAR,
     FACTS,
@@ -44,7 +43,7 @@ MASTER_DATA = {
 
 
 def rebuild_warehouse(
-    spark: SparkSession, source: Source, target: str | None = None, policy: Policy = STANDARD_POLICY
+    spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
     """Build every table anew in the store `target`, from the submissions, calendar and master data of `source`.
 
@@ -69,7 +68,7 @@ def rebuild_warehouse(
                 partial(rewrite, draft, QUARANTINE, without_copies(submissions.where(~all_set("id_alumni")))),
             ],
         )
-        keyed = materialize(with_outcome_keys(Warehouse.from_edition(draft), spans, policy), "keyed-answers")
+        keyed = materialize(with_outcome_keys(Warehouse.from_edition(draft).under(warehouse.policy), spans), "keyed-answers")
         run_together(spark, [partial(_rebuild_fact, draft, fact, keyed, len(calendar)) for fact in FACTS])
         rewrite(draft, CALENDAR, inline_rows(spark, calendar, CALENDAR.schema).coalesce(1))
     return control_totals(Warehouse.from_edition(draft))

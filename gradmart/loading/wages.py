@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gradmart.functions.logic import all_set, differs
 from gradmart.loading.submissions import answers_of, without_copies
 from gradmart.loading.working_copy import rewrite, working_copy
-from gradmart.model.policy import STANDARD_POLICY, Policy
+from gradmart.model.policy import Policy
 from gradmart.model.tables import EMPLOYERS, GRADUATES, OUTCOMES, SUBMISSIONS, WAGES
 from gradmart.operators.joins import lookup
 from gradmart.operators.rows import last_per_key
@@ -24,7 +24,7 @@ def wages_in_force(wages: DataFrame) -> DataFrame:
     return last_per_key(stated, WAGE_IDENTITY, [WAGES.key])
 
 
-def with_wage_flag(rows: DataFrame, wages: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
+def with_wage_flag(rows: DataFrame, wages: DataFrame, policy: Policy) -> DataFrame:
     """Add `ump_sk`, `nilai_ump` and `flag_above_ump` to rows that have pay and the columns of `WAGE_KEY`.
 
     The flag is 1 from the threshold upwards, compared in decimals, 0 below it, and null without pay or wage.
@@ -34,31 +34,30 @@ def with_wage_flag(rows: DataFrame, wages: DataFrame, policy: Policy = STANDARD_
     return lookup(rows, in_force, WAGE_KEY).withColumn("flag_above_ump", reaches.cast("int"))
 
 
-def submission_wage_flags(spark: SparkSession, source: Source, policy: Policy = STANDARD_POLICY) -> DataFrame:
+def submission_wage_flags(spark: SparkSession, source: Source) -> DataFrame:
     """Each submission's minimum wage, and whether its pay reaches the threshold.
 
     The wage is that of the graduation year in the employer's province. The load stores the flag in the fact, so
     that requests need no join for it.
     """
     warehouse = open_warehouse(spark, source)
-    flagged = with_wage_flag(answers_of(warehouse[SUBMISSIONS]), warehouse[WAGES], policy)
+    flagged = with_wage_flag(answers_of(warehouse[SUBMISSIONS]), warehouse[WAGES], warehouse.policy)
     return without_copies(flagged.select(SUBMISSIONS.key, WAGES.key, "nilai_ump", "flag_above_ump"))
 
 
-def restate_wage_flags(
-    spark: SparkSession, source: Source, target: str | None = None, policy: Policy = STANDARD_POLICY
-) -> DataFrame:
+def restate_wage_flags(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Correct the outcomes whose wage row or flag is outdated, and list them with old and new values.
 
     A revised wage touches every snapshot, so the fact is rewritten in one pass. The old values are kept
     beside the new ones, out of sight of other readers, and the list is read back from there.
     """
     old = {WAGES.key: "old_ump_sk", "flag_above_ump": "old_flag"}
-    with working_copy(open_warehouse(spark, source), target, [OUTCOMES, GRADUATES, EMPLOYERS, WAGES]) as draft:
+    warehouse = open_warehouse(spark, source)
+    with working_copy(warehouse, target, [OUTCOMES, GRADUATES, EMPLOYERS, WAGES]) as draft:
         stored = Warehouse.from_edition(draft)
         outcomes = stored[OUTCOMES].withColumnsRenamed(old)
         placed = with_members(stored, outcomes, WAGE_KEY, Versions.AS_ANSWERED, probe=outcomes)
-        flagged = with_wage_flag(placed, stored[WAGES], policy)
+        flagged = with_wage_flag(placed, stored[WAGES], warehouse.policy)
         restated = rewrite(draft, OUTCOMES, flagged.select(*OUTCOMES.columns, *old.values()))
     return restated.where(differs(F.struct(*old), F.struct(*old.values()))).select(
         OUTCOMES.key,

@@ -12,7 +12,7 @@ from gradmart.loading.facts import UNPIVOTS, with_outcome_keys
 from gradmart.loading.keys_in_use import highest_keys
 from gradmart.loading.submissions import answers_of, last_submitted, without_copies
 from gradmart.loading.working_copy import rewrite, working_copy
-from gradmart.model.policy import STANDARD_POLICY, Policy
+from gradmart.model.policy import Policy
 from gradmart.model.tables import (
     BUSINESSES,
     CALENDAR,
@@ -85,7 +85,8 @@ class SnapshotLoad:
 
     def with_keys(self, answers: DataFrame, policy: Policy) -> DataFrame:
         """The answers with their foreign keys into the dimensions as they have been updated so far."""
-        return materialize(with_outcome_keys(Warehouse.from_edition(self._draft), answers, policy), "keyed-answers")
+        updated = Warehouse.from_edition(self._draft).under(policy)
+        return materialize(with_outcome_keys(updated, answers), "keyed-answers")
 
     def write_fact(self, fact: Table, answers: DataFrame) -> DataFrame:
         """Add the fact's new snapshot, and return it with each row's `origin`: 'submitted' or 'carried'."""
@@ -139,7 +140,6 @@ def load_week(
     target: str | None = None,
     load_date: date | None = None,
     submissions: DataFrame | None = None,
-    policy: Policy = STANDARD_POLICY,
 ) -> DataFrame:
     """Run the whole weekly load on the store `target`, which starts as a copy of `source`.
 
@@ -162,18 +162,14 @@ def load_week(
         last, *_ = run_together(
             spark, [partial(_last_answers, accepted), partial(load.quarantine, submissions), *updates]
         )
-        answers = load.with_keys(last, policy)
+        answers = load.with_keys(last, warehouse.policy)
         added = run_together(spark, [partial(load.write_fact, fact, answers) for fact in FACTS])
         load.write_calendar_row()
     return _row_counts(load.before, dict(zip(FACTS, added)), Warehouse.from_edition(draft))
 
 
 def load_outcome_snapshot(
-    spark: SparkSession,
-    source: Source,
-    target: str | None = None,
-    load_date: date | None = None,
-    policy: Policy = STANDARD_POLICY,
+    spark: SparkSession, source: Source, target: str | None = None, load_date: date | None = None
 ) -> DataFrame:
     """Add the next snapshot of the outcomes alone, with any new answer options, and return it as stored.
 
@@ -188,7 +184,7 @@ def load_outcome_snapshot(
         last, _ = run_together(
             spark, [partial(_last_answers, accepted), partial(load.update_dimension, QUESTIONNAIRE, accepted)]
         )
-        snapshot = load.write_fact(OUTCOMES, load.with_keys(last, policy))
+        snapshot = load.write_fact(OUTCOMES, load.with_keys(last, warehouse.policy))
         load.write_calendar_row()
     answer = ["id_alumni", "origin", "status_key", "masa_tunggu_bekerja", "take_home_pay"]
     dates = ["tanggal_refresh", "minggu_snapshot", "bulan_snapshot", "tahun_snapshot"]

@@ -1,5 +1,6 @@
 """The code lists and thresholds that an institution decides on. They are not in the data."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -32,5 +33,11 @@ class Policy:
     long_wait_months: int = 6
     wage_factor: Decimal = Decimal("1.2")
 
+    @classmethod
+    def from_json(cls, changes: Mapping[str, object]) -> "Policy":
+        """The standard policy with the fields that a JSON object names."""
+        fields = {name: tuple(map(str, value)) if isinstance(value, list) else value for name, value in changes.items()}
+        return cls(**fields | {"wage_factor": Decimal(str(fields.get("wage_factor", cls.wage_factor)))})
+
 
 STANDARD_POLICY = Policy()

@@ -52,4 +52,6 @@ def scoped(warehouse: Warehouse, grants: Grants, principals: str | Iterable[str]
             return rows.join(allowed, "id_prodi", "left_semi").select(*rows.columns)
         return rows
 
-    return Warehouse(warehouse.spark, read, restricted=True)
+    share = warehouse.derived(read)
+    share.restricted = True
+    return share

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gradmart.functions.logic import all_set
 from gradmart.model.dimensions import GRADUATE
-from gradmart.model.policy import STANDARD_POLICY, Policy
+from gradmart.model.policy import Policy
 from gradmart.model.tables import GRAIN, OUTCOMES
 from gradmart.operators.filters import is_set
 from gradmart.operators.rows import last_per_key
@@ -38,7 +38,7 @@ def latest_outcome(warehouse: Warehouse, members: Sequence[str], versions: Versi
     return with_members(warehouse, latest, members, versions, probe=outcomes).select("id_alumni", *members)
 
 
-def outcome_class(status_code: Column, policy: Policy = STANDARD_POLICY) -> Column:
+def outcome_class(status_code: Column, policy: Policy) -> Column:
     """'absorbed', 'unclassified' where there is no answer, and 'not_absorbed' for any other code."""
     return (
         F.when(status_code.isin(*policy.absorbed), "absorbed")

@@ -68,7 +68,7 @@ def subtotals(
     The fact is read once, and means and distinct counts are exact at every level. Sums are merged upwards from
     the lowest level. Id sets would hardly have shrunk by then, so they are built for all levels in one step.
     """
-    resolved = resolve(measures)
+    resolved = resolve(measures, warehouse.policy)
     rows, lowest = measured_rows(warehouse, measures, over), [*within, *levels]
     if distinct_counts(resolved):
         labelled = label(warehouse, rows, [*lowest, *members_of(resolved)], where)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gradmart.model.dimensions import GRADUATE
 from gradmart.model.measures import facts_of, resolve
-from gradmart.model.policy import STANDARD_POLICY, Policy
+from gradmart.model.policy import Policy
 from gradmart.model.tables import Table
 from gradmart.operators.aggregation import accumulate, aggregate, evaluate, merge
 from gradmart.operators.filters import Filter
@@ -29,7 +29,7 @@ def summarize(
     position: str | None = None,
     over: Table | DataFrame | None = None,
     versions: Versions = Versions.CURRENT,
-    policy: Policy = STANDARD_POLICY,
+    policy: Policy | None = None,
 ) -> DataFrame:
     """Answer a request: one row per combination of the members `by`, with the measures. No row limit.
 
@@ -38,9 +38,10 @@ def summarize(
     order: {output column: 'asc' or 'desc'}. Null sorts as the largest value and `by` breaks ties.
     position: the name of a column that numbers the sorted rows from 1.
     over: the table or DataFrame to measure, where it is not the fact of the named measures.
+    policy: the code lists and thresholds behind the named measures, where they are not the warehouse's.
     """
     rows = measured_rows(warehouse, measures, over, versions)
-    resolved = resolve(measures, policy)
+    resolved = resolve(measures, policy or warehouse.policy)
     _check_names(by, resolved)
     if resolved and not distinct_counts(resolved):
         answer = evaluate(measure_state(warehouse, rows, resolved, by, where, versions), by, resolved)
@@ -49,16 +50,25 @@ def summarize(
     return arrange(answer, by, order, position)
 
 
-def summarize_across(warehouse: Warehouse, measures: Sequence[Sequence[str | Measure]], by: Sequence[str]) -> DataFrame:
+def summarize_across(
+    warehouse: Warehouse,
+    measures: Sequence[Sequence[str | Measure]],
+    by: Sequence[str],
+    versions: Versions = Versions.CURRENT,
+) -> DataFrame:
     """Measures of several facts side by side, by members that all of them reach. `measures` has a list per fact.
 
     Each fact is aggregated on its own before they meet, so that none inflates another. Where a fact has no rows
     in a group, its counts are 0 and its other measures null.
     """
-    stacked = union_by_name(summarize(warehouse, of_one_fact, by) for of_one_fact in measures)
-    resolved = resolve(chain.from_iterable(measures))
-    combined = stacked.groupBy(*by).agg(*(F.max(measure.name).alias(measure.name) for measure in resolved))
-    return combined.fillna(0, [measure.name for measure in resolved if is_count(measure)])
+    answers = [summarize(warehouse, of_one_fact, by, versions=versions) for of_one_fact in measures]
+    return side_by_side(answers, by, resolve(chain.from_iterable(measures)))
+
+
+def side_by_side(answers: Sequence[DataFrame], by: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
+    """One row per group of answers that each hold some of the measures."""
+    combined = union_by_name(answers).groupBy(*by).agg(*(F.max(item.name).alias(item.name) for item in measures))
+    return combined.fillna(0, [measure.name for measure in measures if is_count(measure)])
 
 
 def measure_state(

@@ -24,7 +24,8 @@ def column_profile(spark: SparkSession, source: Source) -> DataFrame:
         counts = warehouse[table].agg(F.count("*").alias("row_count"), filled.alias("filled"))
         return counts.withColumn("table_name", F.lit(table.name))
 
-    columns = union_by_name(map(profile, WAREHOUSE_TABLES)).select("*", F.explode("filled").alias("column_name", "values"))
+    profiles = union_by_name(map(profile, WAREHOUSE_TABLES))
+    columns = profiles.select("*", F.explode("filled").alias("column_name", "values"))
     nulls = F.col("row_count") - F.col("values")
     return columns.select("table_name", "column_name", "row_count", nulls.alias("null_count"))
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from gradmart.functions.logic import all_set
 from gradmart.model.dimensions import HIERARCHY
 from gradmart.model.measures import JOB_WAIT, measure
-from gradmart.model.policy import STANDARD_POLICY
 from gradmart.model.tables import OUTCOMES
 from gradmart.operators.filters import equals, is_set, one_of
 from gradmart.operators.measures import count, difference, ratio
@@ -91,7 +90,7 @@ def job_wait_curve(spark: SparkSession, source: Source, months: int = 24) -> Dat
     placed_by_month = F.array(*(F.count_if(F.col(JOB_WAIT) <= month) for month in range(months + 1)))
     return (
         latest_outcome(warehouse, [*by, "status_code", JOB_WAIT])
-        .where(F.col("status_code").isin(*STANDARD_POLICY.working) & (F.col(JOB_WAIT) >= 0))
+        .where(F.col("status_code").isin(*warehouse.policy.working) & (F.col(JOB_WAIT) >= 0))
         .groupBy(*by)
         .agg(F.count("*").alias("working"), placed_by_month.alias("placed_by_month"))
         .select(*by, F.posexplode("placed_by_month").alias("month", "placed"), "working")
@@ -106,15 +105,16 @@ def degree_level_comparison(
 
     One row per department, cohort and week. Where a level has no responses, its rate and the difference are null.
     """
+    warehouse = open_warehouse(spark, source)
     responses, rates = [], []
     for level in levels:
         prefix, of_level = level.lower(), equals("jenjang", level)
-        absorbed = count(f"{prefix}_absorbed", where=[of_level, *measure("absorbed").where])
+        absorbed = count(f"{prefix}_absorbed", where=[of_level, *measure("absorbed", warehouse.policy).where])
         responses.append(count(f"{prefix}_responses", where=[of_level]))
         rates.append(ratio(f"{prefix}_rate", absorbed, responses[-1]))
     first, second = rates
     return summarize(
-        open_warehouse(spark, source),
+        warehouse,
         [*responses, *rates, difference("rate_difference", second, first)],
         by=["jurusan", "tahun_lulus", "minggu_snapshot"],
         where=[one_of("jenjang", levels)],
@@ -144,7 +144,7 @@ def follow_up_list(spark: SparkSession, source: Source) -> DataFrame:
     """
     warehouse = open_warehouse(spark, source)
     answer = [*RECENCY, "status_code", "prodi_sk"]
-    outcome = outcome_class(F.col("status_code"))
+    outcome = outcome_class(F.col("status_code"), warehouse.policy)
     waiting = (
         label(warehouse, warehouse[OUTCOMES], ["id_alumni", *answer], [is_set("id_alumni")])
         .groupBy("id_alumni")

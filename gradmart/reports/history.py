@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from gradmart.functions.logic import differs
-from gradmart.model.policy import STANDARD_POLICY
 from gradmart.model.tables import OUTCOMES
 from gradmart.operators.joins import lookup
 from gradmart.operators.rows import fan_out, with_share
@@ -54,7 +53,8 @@ def snapshot_trend(spark: SparkSession, source: Source) -> DataFrame:
     `first_seen` are in no earlier load, `dropped` were in the load just before, and `seen_so_far` is everyone up to
     now. A load without facts has a row too, which is how a failed one shows.
     """
-    timeline = Timeline(open_warehouse(spark, source))
+    warehouse = open_warehouse(spark, source)
+    timeline = Timeline(warehouse)
     step = F.col("step")
     per_step = (
         timeline.statuses()
@@ -64,7 +64,7 @@ def snapshot_trend(spark: SparkSession, source: Source) -> DataFrame:
             F.count("*").alias("graduates"),
             F.count_if(F.col("previous_step").isNull()).alias("first_seen"),
             F.count_if(F.col("previous_step") == step - 1).alias("stayed"),
-            F.count_if(F.col("status_code").isin(*STANDARD_POLICY.absorbed)).alias("absorbed"),
+            F.count_if(F.col("status_code").isin(*warehouse.policy.absorbed)).alias("absorbed"),
         )
     )
     # From here on there is one row per load, and the calendar's size has been checked.

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradmart.functions.logic import all_set
-from gradmart.model.policy import STANDARD_POLICY
 from gradmart.model.tables import CHOICES, GRADUATES, OUTCOMES, RATINGS
 from gradmart.operators.joins import lookup_group
 from gradmart.operators.raking import MAX_LOCAL_CELLS, rake
@@ -82,7 +81,7 @@ def weighted_absorption(spark: SparkSession, source: Source, by: Sequence[str] =
     """
     warehouse = open_warehouse(spark, source)
     weights = nonresponse_weights(spark, warehouse).select("id_alumni", "weight")
-    absorbed = F.when(F.col("status_code").isin(*STANDARD_POLICY.absorbed), 1.0).otherwise(0.0)
+    absorbed = F.when(F.col("status_code").isin(*warehouse.policy.absorbed), 1.0).otherwise(0.0)
     weight, rate = F.col("weight"), F.col("weighted_rate")
     return (
         latest_outcome(warehouse, [*by, "status_code"])

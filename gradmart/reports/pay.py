@@ -6,7 +6,6 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradmart.model.policy import STANDARD_POLICY, Policy
 from gradmart.model.tables import OUTCOMES
 from gradmart.operators.bands import measure_bands
 from gradmart.operators.filters import compare
@@ -53,12 +52,12 @@ def wage_rates(spark: SparkSession, source: Source) -> DataFrame:
     return summarize(open_warehouse(spark, source), measures, by)
 
 
-def pay_to_wage_ratio(spark: SparkSession, source: Source, policy: Policy = STANDARD_POLICY) -> DataFrame:
+def pay_to_wage_ratio(spark: SparkSession, source: Source) -> DataFrame:
     """Pay as a multiple of the minimum wage, per province and wage year. The edges are compared in decimals."""
     warehouse = open_warehouse(spark, source)
     members = ["wage_province", "wage_year", PAY, "nilai_ump"]
     pay, wage = F.col(PAY), F.col("nilai_ump")
-    threshold = wage * policy.wage_factor
+    threshold = wage * warehouse.policy.wage_factor
     return (
         label(warehouse, warehouse[OUTCOMES], members, [IS_PAID, compare("nilai_ump", ">", 0)])
         .groupBy(F.col("wage_province").alias("nama_provinsi"), F.col("wage_year").alias("tahun"))

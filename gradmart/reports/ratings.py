@@ -70,7 +70,7 @@ def ratings_by_outcome(spark: SparkSession, source: Source) -> DataFrame:
     warehouse = open_warehouse(spark, source)
     graduate = F.col("id_alumni")
     answers = with_members(warehouse, outcome_per_snapshot(warehouse[OUTCOMES], ["status_alumni_sk"]), ["status_code"])
-    classed = answers.withColumn("outcome", outcome_class(F.col("status_code")))
+    classed = answers.withColumn("outcome", outcome_class(F.col("status_code"), warehouse.policy))
     per_class = [count_distinct(name, "id_alumni", [equals("outcome", name)]) for name in OUTCOME_CLASSES]
     id_sets = materialize(accumulate(classed, ["id_waktu"], per_class), "outcome-sets")
 

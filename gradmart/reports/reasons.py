@@ -7,7 +7,6 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradmart.model.policy import STANDARD_POLICY, Policy
 from gradmart.model.tables import CHOICES, GRAIN, OUTCOMES
 from gradmart.operators.filters import equals, is_set, one_of
 from gradmart.plans.answers import outcome_per_snapshot
@@ -19,14 +18,14 @@ from gradmart.sources.warehouse import Source, open_warehouse
 REASON = "id_indikator_evaluasi"
 
 
-def mismatch_reasons(spark: SparkSession, source: Source, policy: Policy = STANDARD_POLICY) -> DataFrame:
+def mismatch_reasons(spark: SparkSession, source: Source) -> DataFrame:
     """Per snapshot and reason, ticked or not: the share of graduates in an unrelated job who gave it.
 
     The base is those who are employed and call the job barely or not at all related to their field. They may tick
     several reasons, so a snapshot's shares can add up to more than 1.
     """
     warehouse = open_warehouse(spark, source)
-    grain = list(GRAIN[OUTCOMES])
+    policy, grain = warehouse.policy, list(GRAIN[OUTCOMES])
     reasons = indicator_keys(warehouse, TICK_BOX)
     answers = outcome_per_snapshot(warehouse[OUTCOMES], ["status_alumni_sk", "kesesuaian_bidang_sk"])
     unrelated_job = [one_of("status_code", policy.employed), one_of("field_fit_code", policy.field_mismatch)]

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from gradmart.functions.logic import all_set, some
 from gradmart.model.dimensions import BUSINESS, EMPLOYER, HIERARCHY, PROGRAMME, Dimension
-from gradmart.model.policy import STANDARD_POLICY
 from gradmart.model.tables import EMPLOYERS, OUTCOMES
 from gradmart.operators.aggregation import add_counts
 from gradmart.operators.filters import is_set, one_of
@@ -96,7 +95,7 @@ def top_employers(spark: SparkSession, source: Source, places: int = 10) -> Data
     """
     warehouse = open_warehouse(spark, source)
     pair = ["id_prodi", "id_perusahaan"]
-    employed = [one_of("status_code", STANDARD_POLICY.employed), *map(is_set, ["id_alumni", *pair])]
+    employed = [one_of("status_code", warehouse.policy.employed), *map(is_set, ["id_alumni", *pair])]
     hires = summarize(warehouse, ["graduates"], pair, employed, versions=Versions.AS_ANSWERED)
     # Spark applies the rank filter before the shuffle too, so each task sends `places` rows per programme.
     ranking = Window.partitionBy("id_prodi").orderBy(F.desc("graduates"), "id_perusahaan")

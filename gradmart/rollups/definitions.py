@@ -1,7 +1,7 @@
 """The nine dashboard rollups. Each is one stored grouping of one fact."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from hashlib import sha256
 
 from gradmart.model.dimensions import HIERARCHY
@@ -13,12 +13,20 @@ from gradmart.operators.measures import Measure
 
 @dataclass(frozen=True)
 class Rollup:
-    """Which measures of a fact are stored, and by which members."""
+    """Which measures of a fact are stored, and by which members. `policy` defines those that are asked by name."""
 
     name: str
     fact: Table
     members: tuple[str, ...]
-    measures: tuple[Measure, ...]
+    asked: tuple[str | Measure, ...]
+    policy: Policy = STANDARD_POLICY
+
+    @property
+    def measures(self) -> tuple[Measure, ...]:
+        return tuple(resolve(self.asked, self.policy))
+
+    def under(self, policy: Policy) -> "Rollup":
+        return replace(self, policy=policy)
 
     @property
     def fingerprint(self) -> str:
@@ -27,14 +35,14 @@ class Rollup:
 
 
 def define(
-    name: str,
-    fact: Table,
-    members: Sequence[str],
-    measures: Sequence[str | Measure],
-    policy: Policy = STANDARD_POLICY,
+    name: str, fact: Table, members: Sequence[str], measures: Sequence[str | Measure], policy: Policy | None = None
 ) -> Rollup:
-    """A rollup of named measures, of the caller's own, or of both."""
-    return Rollup(name, fact, tuple(members), tuple(resolve(measures, policy)))
+    """A rollup of named measures, of the caller's own, or of both.
+
+    Named measures follow the policy of the warehouse that refreshes the rollup, unless `policy` fixes them.
+    """
+    asked = tuple(resolve(measures, policy) if policy else measures)
+    return Rollup(name, fact, tuple(members), asked, policy or STANDARD_POLICY)
 
 
 # Every dashboard can be filtered by programme, cohort and snapshot week, so every rollup has these members.

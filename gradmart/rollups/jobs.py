@@ -128,7 +128,8 @@ def merge_latest_ratings(spark: SparkSession, source: Source, target: str | None
 
 
 def _built(spark: SparkSession, source: Source, rollup: Rollup, target: str | None) -> StoredRollup:
-    return StoredRollup(spark, rollup, target).build(open_warehouse(spark, source))
+    warehouse = open_warehouse(spark, source)
+    return StoredRollup(spark, rollup.under(warehouse.policy), target).build(warehouse)
 
 
 def _column_names(rows: DataFrame, dimension: Dimension) -> DataFrame:

@@ -52,7 +52,7 @@ def refresh_rollups(
             return "skipped"
         return "merged" if incremental and item.only_lacks_loads(calendar) else "built"
 
-    stored = [StoredRollup(warehouse.spark, rollup, folder) for rollup in rollups]
+    stored = [StoredRollup(warehouse.spark, rollup.under(warehouse.policy), folder) for rollup in rollups]
     actions = {item: action_for(item) for item in stored}
     to_build, to_merge = ([item for item in stored if actions[item] == action] for action in ("built", "merged"))
     logger.info("refresh key %s: %d rollups to build, %d to merge", calendar.refresh_key, len(to_build), len(to_merge))

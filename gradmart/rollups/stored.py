@@ -96,8 +96,9 @@ class StoredRollup:
         """The members and measures of a request that this rollup cannot give."""
         kept = aggregates_of(self._kept)
         members = [*by, *(item.member for item in where)]
+        resolved = resolve(measures, self.rollup.policy)
         return [member for member in members if member not in self.rollup.members] + [
-            measure.name for measure in resolve(measures) if any(item not in kept for item in measure.aggregates)
+            measure.name for measure in resolved if any(item not in kept for item in measure.aggregates)
         ]
 
     def answer(
@@ -110,7 +111,7 @@ class StoredRollup:
         """Answer a request from the store alone, with exactly the result that the fact would give."""
         if lacking := self.lacks(measures, by, where):
             raise ValueError(f"{self.rollup.name} cannot answer this request: it lacks {', '.join(lacking)}")
-        resolved = resolve(measures)
+        resolved = resolve(measures, self.rollup.policy)
         state = self._read_state(self.store.latest(), resolved)
         chosen = state.where(all_of(where, state.schema))
         return arrange(finish(chosen, by, resolved) if resolved else chosen.select(*by).distinct(), by, order)
@@ -150,7 +151,7 @@ def covering_rollup(
     Rollups hold every programme, so none is offered to a caller whose warehouse is restricted.
     """
     coarsest_first = sorted(DASHBOARD_ROLLUPS, key=lambda rollup: len(rollup.members))
-    stored = (StoredRollup(warehouse.spark, rollup, folder) for rollup in coarsest_first)
+    stored = (StoredRollup(warehouse.spark, rollup.under(warehouse.policy), folder) for rollup in coarsest_first)
     covering = [item for item in stored if not item.lacks(measures, by, where)]
     if warehouse.restricted or not covering:
         return None

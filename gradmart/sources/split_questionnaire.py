@@ -45,7 +45,7 @@ def with_merged_questionnaire(split: Warehouse) -> Warehouse:
             return split[table].withColumns({key: _item_key(key) for key in _KEYS if key in table.columns})
         return split[table]
 
-    return Warehouse(split.spark, read, split.tables, restricted=split.restricted)
+    return split.derived(read)
 
 
 def _as_items(rows: DataFrame, kind: str) -> DataFrame:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gradmart.model.policy import STANDARD_POLICY, Policy
 from gradmart.model.tables import QUARANTINE, SUBMISSIONS, WAREHOUSE_TABLES, Table
 from gradmart.sources.jdbc import Database
 from gradmart.sources.parquet import read_parquet, table_path
@@ -19,8 +21,10 @@ SERVING_EDITION = "serving_edition"
 class Warehouse:
     """`warehouse[table]` gives a table's rows in its declared schema, all versions and repeats included.
 
-    `tables` are those that a copy of the warehouse needs. `paths` locates the ones that are plain Parquet.
+    `tables` are those that a copy of the warehouse needs. `paths` locates the ones that are plain Parquet, and
+    `edition` is the stored edition, if the tables are exactly one. `notes` are what loads recorded about them.
     A `restricted` warehouse shows one caller's share of the facts, so nothing stored for everyone may stand in.
+    Every job takes its code lists and thresholds from `policy`.
     """
 
     def __init__(
@@ -29,12 +33,15 @@ class Warehouse:
         read: Callable[[Table], DataFrame],
         tables: Sequence[Table] = WAREHOUSE_TABLES,
         paths: Mapping[Table, str] | None = None,
-        restricted: bool = False,
+        edition: Edition | None = None,
     ):
         self.spark = spark
         self.tables = tables
         self.paths = paths or {}
-        self.restricted = restricted
+        self.edition = edition
+        self.notes = edition.notes if edition else {}
+        self.restricted = False
+        self.policy = STANDARD_POLICY
         self._read = read
         self._opened: dict[Table, DataFrame] = {}
 
@@ -54,8 +61,8 @@ class Warehouse:
         """The tables of one edition of a store, which always belong together."""
         tables = [*WAREHOUSE_TABLES, QUARANTINE] if QUARANTINE.name in edition else WAREHOUSE_TABLES
         if edition.notes.get(SERVING_EDITION) == edition.number:
-            return cls(edition.spark, lambda table: edition.read(table.name), tables)
-        return cls(edition.spark, lambda table: conform(table, edition.read(table.name)), tables)
+            return cls(edition.spark, lambda table: edition.read(table.name), tables, edition=edition)
+        return cls(edition.spark, lambda table: conform(table, edition.read(table.name)), tables, edition=edition)
 
     @classmethod
     def from_database(cls, spark: SparkSession, database: Database) -> Warehouse:
@@ -75,7 +82,19 @@ class Warehouse:
         def read(table: Table) -> DataFrame:
             return replaced[table] if table in replaced else self[table]
 
-        return Warehouse(self.spark, read, self.tables, paths, self.restricted)
+        return self.derived(read, paths)
+
+    def derived(self, read: Callable[[Table], DataFrame], paths: Mapping[Table, str] | None = None) -> Warehouse:
+        """A warehouse whose tables `read` makes from this one's. Policy, notes and any restriction carry over."""
+        derived = Warehouse(self.spark, read, self.tables, paths)
+        derived.policy, derived.notes, derived.restricted = self.policy, self.notes, self.restricted
+        return derived
+
+    def under(self, policy: Policy) -> Warehouse:
+        """The same tables under another policy, which then holds for every request, rollup, view and load."""
+        changed = copy(self)
+        changed.policy = policy
+        return changed
 
     def sql(self, statement: str) -> DataFrame:
         """The relation that a SELECT statement over the tables' names defines.
@@ -94,9 +113,12 @@ class Warehouse:
 Source = Warehouse | str
 
 
-def open_warehouse(spark: SparkSession, source: Source) -> Warehouse:
-    """The warehouse that `source` names: a folder of Parquet tables, a table store, or an open warehouse."""
-    if isinstance(source, Warehouse):
-        return source
-    edition = TableStore(spark, source).latest()
-    return Warehouse.from_edition(edition) if edition.number else Warehouse.from_parquet(spark, str(source))
+def open_warehouse(spark: SparkSession, source: Source, policy: Policy | None = None) -> Warehouse:
+    """The warehouse that `source` names: a folder of Parquet tables, a table store, or an open warehouse.
+
+    Without a `policy`, an open warehouse keeps its own and any other has the standard one.
+    """
+    if not isinstance(source, Warehouse):
+        edition = TableStore(spark, source).latest()
+        source = Warehouse.from_edition(edition) if edition.number else Warehouse.from_parquet(spark, str(source))
+    return source.under(policy) if policy else source

@@ -7,15 +7,7 @@ complete batch, and neither loses nor doubles a row.
 from pyspark.sql import DataFrame, SparkSession
 
 from gradmart.sources.warehouse import Source, open_warehouse
-from gradmart.streaming.arrivals import replay
-from gradmart.streaming.views import (
-    LiveAbsorption,
-    LiveAnswers,
-    LiveChoices,
-    LiveOutcomes,
-    LiveSubmissionCounts,
-    LiveView,
-)
+from gradmart.streaming.views import LiveAbsorption, LiveAnswers, LiveChoices, LiveOutcomes, LiveSubmissionCounts
 
 
 def live_outcomes(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -23,7 +15,7 @@ def live_outcomes(spark: SparkSession, source: Source, target: str | None = None
 
     Keeps the main chart current without a weekly rebuild. Rows of old snapshots count however late they come.
     """
-    return _filled(spark, source, target, LiveOutcomes)
+    return LiveOutcomes(open_warehouse(spark, source), target).fill()
 
 
 def live_choices(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -31,7 +23,7 @@ def live_choices(spark: SparkSession, source: Source, target: str | None = None)
 
     The count of graduates is exact: one who comes in several batches or loads of a month counts once.
     """
-    return _filled(spark, source, target, LiveChoices)
+    return LiveChoices(open_warehouse(spark, source), target).fill()
 
 
 def live_submission_counts(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -40,7 +32,7 @@ def live_submission_counts(spark: SparkSession, source: Source, target: str | No
     For watching a campaign. A submission counts on the UTC day that it was filled in, and is late if it was
     received more than 24 hours after that.
     """
-    return _filled(spark, source, target, LiveSubmissionCounts)
+    return LiveSubmissionCounts(open_warehouse(spark, source), target).fill()
 
 
 def live_answers(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -49,7 +41,7 @@ def live_answers(spark: SparkSession, source: Source, target: str | None = None)
     What was filled in last counts, so an older submission that arrives late replaces nothing. Submissions without a
     graduate go to a quarantine table.
     """
-    return _filled(spark, source, target, LiveAnswers)
+    return LiveAnswers(open_warehouse(spark, source), target).fill()
 
 
 def live_absorption(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -58,10 +50,4 @@ def live_absorption(spark: SparkSession, source: Source, target: str | None = No
     Shows between two loads what the next snapshot's submitters will add. A graduate who submits again under another
     programme moves there.
     """
-    return _filled(spark, source, target, LiveAbsorption)
-
-
-def _filled(spark: SparkSession, source: Source, target: str | None, kind: type[LiveView]) -> DataFrame:
-    warehouse = open_warehouse(spark, source)
-    view = kind(warehouse, target)
-    return view.catch_up(replay(warehouse, view.feeds_on, staging=f"{view.table.store.root}/replay"))
+    return LiveAbsorption(open_warehouse(spark, source), target).fill()

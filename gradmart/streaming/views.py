@@ -5,7 +5,9 @@ size of the batches and restarts make no difference to the result.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from datetime import timedelta
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,30 +17,35 @@ from gradmart.functions.dates import utc_date
 from gradmart.functions.logic import all_set
 from gradmart.loading.submissions import FILLING_ORDER, last_submitted, without_copies
 from gradmart.model.dimensions import HIERARCHY
-from gradmart.model.measures import measure, resolve
+from gradmart.model.measures import resolve
 from gradmart.model.tables import CHOICES, OUTCOMES, SUBMISSIONS, Table
 from gradmart.operators.aggregation import accumulate, aggregate, evaluate, merge
-from gradmart.operators.measures import aggregates_of, count, members_of, ratio
+from gradmart.operators.measures import Measure, aggregates_of, count, members_of, ratio
 from gradmart.operators.rows import union_by_name
 from gradmart.plans.star import label
 from gradmart.sources.store import Draft
 from gradmart.sources.warehouse import Warehouse
-from gradmart.streaming.arrivals import first_arrivals
+from gradmart.streaming.arrivals import first_arrivals, replay
 from gradmart.streaming.live_table import CATCH_UP, LiveTable, Trigger
 
 LATE_AFTER = timedelta(hours=24)
 
 
 class LiveView(ABC):
-    """A result that is kept current from a stream of `feeds_on` rows. The dimensions stand still meanwhile."""
+    """A result that is kept current from a stream of `feeds_on` rows. The dimensions stand still meanwhile.
+
+    Its folder is named after its definition, so under a policy that changes a measure it starts afresh.
+    """
 
     name: str
     feeds_on: Table
     keys: tuple[str, ...]
+    measures: Sequence[Measure] = ()
 
     def __init__(self, warehouse: Warehouse, folder: str | None = None):
         self.warehouse = warehouse
-        self.table = LiveTable(warehouse.spark, folder, self.name, self.keys)
+        definition = sha256(repr((self.keys, tuple(self.measures))).encode()).hexdigest()[:16]
+        self.table = LiveTable(warehouse.spark, folder, f"{self.name}-{definition}", self.keys)
 
     @abstractmethod
     def changes(self, stream: DataFrame) -> DataFrame:
@@ -51,6 +58,10 @@ class LiveView(ABC):
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def fill(self) -> DataFrame:
+        """Stream the warehouse's own rows that the view has not had yet through it, and return the view."""
+        return self.catch_up(replay(self.warehouse, self.feeds_on, staging=f"{self.table.store.root}/replay"))
+
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, and return the view."""
         queries = self.follow(stream)
@@ -64,12 +75,20 @@ class LiveView(ABC):
 
 
 class LiveOutcomes(LiveView):
-    """The headline outcome measures per programme and week."""
+    """Outcome measures by any members; by default the headline ones per programme and week."""
 
     name = "live_outcomes"
     feeds_on = OUTCOMES
-    keys = (*HIERARCHY, "minggu_snapshot")
-    measures = resolve(["responses", "absorbed", "fast_placement", "pay_avg"])
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        folder: str | None = None,
+        measures: Sequence[str | Measure] = ("responses", "absorbed", "fast_placement", "pay_avg"),
+        by: Sequence[str] = (*HIERARCHY, "minggu_snapshot"),
+    ):
+        self.keys, self.measures = tuple(by), resolve(measures, warehouse.policy)
+        super().__init__(warehouse, folder)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         labelled = label(self.warehouse, stream, [*self.keys, *members_of(self.measures)])
@@ -86,7 +105,7 @@ class LiveChoices(LiveView):
     def changes(self, stream: DataFrame) -> DataFrame:
         ticks = label(self.warehouse, stream, [*self.keys, "id_alumni"])
         newcomers = first_arrivals(ticks.where(all_set("id_alumni")), ticks.columns)
-        events = union_by_name([ticks.withColumn("is_tick", F.lit(True)), newcomers.withColumn("is_tick", F.lit(False))])
+        events = ticks.withColumn("is_tick", F.lit(True)).union(newcomers.withColumn("is_tick", F.lit(False)))
         return events.groupBy(*self.keys).agg(
             F.count_if("is_tick").alias("choice_count"), F.count_if(~F.col("is_tick")).alias("choice_respondents")
         )
@@ -153,12 +172,11 @@ class LiveAbsorption(LiveView):
     feeds_on = SUBMISSIONS
     keys = ("id_alumni",)
     totals = "programme_totals"
-    measures = [
-        count("graduates"),
-        measure("absorbed"),
-        ratio("absorption_rate", measure("absorbed"), count("graduates")),
-        measure("pay_avg"),
-    ]
+
+    def __init__(self, warehouse: Warehouse, folder: str | None = None):
+        graduates, absorbed, pay_avg = resolve([count("graduates"), "absorbed", "pay_avg"], warehouse.policy)
+        self.measures = [graduates, absorbed, ratio("absorption_rate", absorbed, graduates), pay_avg]
+        super().__init__(warehouse, folder)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return last_submitted(_answers(stream).drop("id_perusahaan"), self.keys)

@@ -182,7 +182,7 @@ def test_hidden_scores_are_predicted_well_without_being_seen(spark, sample_folde
 
 
 @pytest.mark.parametrize("local_limit", [1_000, 1], ids=["in memory", "by Spark"])
-def test_the_pay_model_gives_geometric_means_or_says_that_it_has_not_settled(spark, folder_of, local_limit, monkeypatch):
+def test_the_pay_model_gives_geometric_means_or_says_it_has_not_settled(spark, folder_of, local_limit, monkeypatch):
     rows = {
         tables.GRADUATES: [{"tahun_lulus": cohort} for cohort in ("2023", "2023", "2024")],
         tables.OUTCOMES: [{"id_alumni": key, "take_home_pay": pay} for key, pay in enumerate((2, 8, 9), start=1)],
