@@ -24,6 +24,14 @@ class SharedPath:
         status = self._files.getFileStatus(self._path)
         return status.getModificationTime(), status.getLen()
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files in the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def folders(self) -> list[str]:
+        """The names of the folders directly in this one."""
+        return [status.getPath().getName() for status in self._files.listStatus(self._path) if status.isDirectory()]
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

@@ -61,6 +61,10 @@ class Edition:
         rows = union_by_name(scans) if scans else inline_rows(self.spark, [], schema)
         return rows if rows.columns == schema.names else rows.select(*schema.names)
 
+    def size(self, table: str, part: str) -> int:
+        """The bytes that a part takes."""
+        return SharedPath(self.spark, self._resolve(self.parts(table)[part])).size()
+
     def _resolve(self, folder: str) -> str:
         """Own folders are listed relative to the root, so that a store can be moved; shared ones by their URI."""
         return folder if ":/" in folder else f"{self.root}/{folder}"

@@ -2,58 +2,119 @@
 
 from collections.abc import Iterator, Sequence
 from math import ceil
+from urllib.parse import unquote
 from uuid import uuid4
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from gradmart.model.tables import Table
+from gradmart.sources.files import SharedPath
 from gradmart.sources.store import TableStore
 from gradmart.sources.warehouse import Warehouse
 
 REPLAY_BATCHES = 3
 
+# By default Spark passes over a file that is dated a week before the newest, such as one moved in from an archive.
+_ANY_AGE = "36500d"
+
+
+class UntrackedSourceError(RuntimeError):
+    """A replay cannot tell which rows of its source are new. Fill a new target, or follow a folder of arrivals."""
+
 
 def read_arrivals(spark: SparkSession, folder: str, table: Table, files_per_batch: int = 1_000) -> DataFrame:
     """The Parquet files that are or come to be in `folder`, as a stream with the table's declared schema."""
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    reader = spark.readStream.schema(table.schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+    return reader.parquet(folder)
 
 
 def replay(warehouse: Warehouse, table: Table, staging: str | None = None, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a stream of about `batches` batches, to fill a new live table with what came before it.
+    """A stored table as a stream, to fill a live table with what came before it.
 
-    A table that already consists of that many files is streamed where it lies. Any other is first cut up into
-    the folder `staging`, once: a replay that is started again finds the same files and goes on where it stopped.
+    Every call cuts the files that no earlier call has taken into about `batches` batches in the folder `staging`,
+    and records them in the same step. The stream holds all deliveries, so it goes on wherever it stopped. If a file
+    that was taken has changed or gone, or the table is not made of files, a later call fails rather than miss rows.
     """
-    spark, rows = warehouse.spark, warehouse[table]
+    spark = warehouse.spark
+    files = {file: list(SharedPath(spark, unquote(file)).stamp()) for file in warehouse[table].inputFiles()}
     with TableStore(spark, staging).edit() as draft:
-        if table.name not in draft.notes:
-            in_place = table in warehouse.paths and len(rows.inputFiles()) >= max(batches, 2)
-            draft.notes[table.name] = warehouse.paths[table] if in_place else _cut_up(rows, draft.root, batches)
-    folder = draft.notes[table.name]
-    files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    return read_arrivals(spark, folder, table, files_per_batch=max(ceil(files / batches), 1))
+        taken, deliveries = draft.notes.get("taken", {}), draft.notes.get("deliveries", [])
+        if altered := [file for file, stamp in taken.items() if files.get(file) != stamp]:
+            raise UntrackedSourceError(f"{altered[0]} has changed or gone since it was streamed")
+        if deliveries and not files and not warehouse[table].isEmpty():
+            raise UntrackedSourceError(f"{table.name} is not made of files, so its additions cannot be told")
+        new = sorted(set(files) - set(taken))
+        if new or not deliveries:
+            rows = _rows_in(warehouse, table, new) if taken else warehouse[table]
+            deliveries = [*deliveries, _cut_up(rows, draft.root, batches)]
+            draft.notes.update(taken=files, deliveries=deliveries)
+    newest = spark.read.schema(table.schema).parquet(f"{draft.root}/{deliveries[-1]}").inputFiles()
+    return read_arrivals(spark, f"{draft.root}/{{{','.join(deliveries)}}}", table, max(ceil(len(newest) / batches), 1))
+
+
+def _rows_in(warehouse: Warehouse, table: Table, files: Sequence[str]) -> DataFrame:
+    """The table's rows that come from some of its files. Of plain Parquet no other file is opened."""
+    if table not in warehouse.paths:
+        return warehouse[table].where(F.input_file_name().isin(files))
+    reader = warehouse.spark.read.schema(table.schema).option("basePath", warehouse.paths[table])
+    return reader.parquet(*map(unquote, files))
 
 
 def _cut_up(rows: DataFrame, parent: str, least_files: int) -> str:
-    folder = f"{parent}/{uuid4().hex}"
-    rows.write.option("maxRecordsPerFile", ceil(rows.count() / least_files)).parquet(folder)
-    return folder
+    name = uuid4().hex
+    rows.write.option("maxRecordsPerFile", ceil(rows.count() / least_files)).parquet(f"{parent}/{name}")
+    return name
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The first row of each key, however long after it a copy comes.
+    """The first row of each key, however long after it a copy comes."""
+    return _one_per_nearby_key(stream, keys).dropDuplicates(list(keys))
 
-    Streaming deduplication has no map-side step, so a key with millions of copies would send them all to one
-    task. Dropping the copies within each Arrow batch first leaves one in ten thousand.
+
+def replacements(stream: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """What each batch changes in the last row per key: the new row with `sign` 1, and the one it replaces with -1.
+
+    `key` and the `order` columns are whole numbers that are never null, and are left out of the result. The last
+    row is kept in the stream's keyed state, so a batch touches only its own keys.
+    """
+    values = F.struct(*(column for column in stream.columns if column not in (key, *order)))
+    # As text, because pandas would turn whole numbers into floats as soon as one is null.
+    packed = stream.select(key, *order, F.to_json(values).alias("row"))
+
+    def replace(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        *place, row = max(offer[1:] for batch in batches for offer in batch.to_numpy(object).tolist())
+        *held_place, held = state.get if state.exists else [None]
+        if place > held_place:
+            state.update((*place, row))
+            yield pd.DataFrame({"row": [row, held], "sign": [1, -1]})
+
+    latest = _one_per_nearby_key(packed, [key], order).groupBy(key)
+    changed = latest.applyInPandasWithState(
+        replace, "row string, sign int", packed.drop(key).schema, "update", GroupStateTimeout.NoTimeout
+    )
+    unpacked = F.from_json("row", stream.select(values).schema[0].dataType).alias("row")
+    return changed.dropna().select(unpacked, "sign").select("row.*", "sign")
+
+
+def _one_per_nearby_key(stream: DataFrame, keys: Sequence[str], greatest: Sequence[str] = ()) -> DataFrame:
+    """Within each Arrow batch, keep only a key's first row, or its `greatest` in some columns.
+
+    Streaming state has no map-side step, so a key with millions of rows would send them all to one task. This
+    leaves one in ten thousand.
     """
     keys = list(keys)
 
-    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if greatest:
+                batch = batch.sort_by([(column, "descending") for column in greatest])
             numbered = pa.table(batch).select(keys).append_column("_row", [np.arange(batch.num_rows)])
             firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])["_row_min"]
             yield batch.take(firsts.to_numpy())
 
-    return stream.mapInArrow(drop_nearby_copies, stream.schema).dropDuplicates(keys)
+    return stream.mapInArrow(thin, stream.schema)

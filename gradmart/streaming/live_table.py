@@ -34,8 +34,9 @@ _STARTING = Lock()
 class LiveTable:
     """The table `name` in the store `<folder>/<name>`, with one row per value of `keys`.
 
-    An upsert writes only the rows that changed, and a reader takes the newest version of each key. Every
-    `compact_after` batches the versions are folded into one, which keeps both writing and reading cheap.
+    An upsert writes only the rows that changed, and a reader takes the newest version of each key. Beyond
+    `compact_after` parts the newest are folded into one. An older part is taken in only if it is no larger than all
+    newer ones together, so the cost of small batches does not follow the size of the table.
     """
 
     def __init__(
@@ -51,23 +52,29 @@ class LiveTable:
         self.keys = list(keys)
         self.compact_after = compact_after
 
-    def read(self, edition: Edition | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `among`, only those whose key occurs in it."""
+    def read(self, edition: Edition | None = None) -> DataFrame:
+        """The current rows."""
         edition = edition or self.store.latest()
         versions = edition.read(self.name)
-        if among is not None:
-            versions = versions.join(among.select(*self.keys), self.keys, "left_semi")
         if len(edition.parts(self.name)) > 1:
             versions = last_per_key(versions, self.keys, [BATCH])
         return versions.drop(BATCH)
 
-    def upsert(self, draft: Draft, changes: DataFrame, batch_id: int) -> DataFrame:
-        """Insert or replace the rows of `changes`, which has one per key, and return them as stored."""
-        stamp = F.lit(batch_id).cast("long")
-        stored = draft.put(self.name, f"batch-{batch_id}", changes.withColumn(BATCH, stamp))
+    def upsert(self, draft: Draft, changes: DataFrame, batch_id: int) -> None:
+        """Insert or replace the rows of `changes`, which has one per key."""
+        draft.put(self.name, f"batch-{batch_id:012d}", changes.withColumn(BATCH, F.lit(batch_id).cast("long")))
         if len(draft.parts(self.name)) > self.compact_after:
-            draft.replace(self.name, self.read(draft).withColumn(BATCH, stamp))
-        return stored.drop(BATCH)
+            self._compact(draft)
+
+    def _compact(self, draft: Draft) -> None:
+        *older, last_but_one, last = sorted(draft.parts(self.name))
+        folded = {part: draft.size(self.name, part) for part in (last_but_one, last)}
+        while older and (size := draft.size(self.name, older[-1])) <= sum(folded.values()):
+            folded[older.pop()] = size
+        versions = last_per_key(draft.read(self.name, folded), self.keys, [BATCH])
+        for part in folded:
+            draft.withdraw(self.name, part)
+        draft.put(self.name, last, versions)
 
     def follow(
         self,

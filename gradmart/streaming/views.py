@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gradmart.functions.dates import utc_date
 from gradmart.functions.logic import all_set
-from gradmart.loading.submissions import FILLING_ORDER, last_submitted, without_copies
+from gradmart.loading.submissions import FILLING_ORDER, without_copies
 from gradmart.model.dimensions import HIERARCHY
 from gradmart.model.measures import resolve
 from gradmart.model.tables import CHOICES, OUTCOMES, SUBMISSIONS, Table
@@ -25,7 +25,7 @@ from gradmart.operators.rows import union_by_name
 from gradmart.plans.star import label
 from gradmart.sources.store import Draft
 from gradmart.sources.warehouse import Warehouse
-from gradmart.streaming.arrivals import first_arrivals, replay
+from gradmart.streaming.arrivals import first_arrivals, replacements, replay
 from gradmart.streaming.live_table import CATCH_UP, LiveTable, Trigger
 
 LATE_AFTER = timedelta(hours=24)
@@ -49,7 +49,7 @@ class LiveView(ABC):
 
     @abstractmethod
     def changes(self, stream: DataFrame) -> DataFrame:
-        """The streaming aggregation, whose every batch holds the rows that changed."""
+        """The stream whose every batch holds the rows that changed."""
 
     def follow(self, stream: DataFrame, trigger: Trigger = CATCH_UP) -> list[StreamingQuery]:
         """Start the view's streaming queries, from where they last stopped."""
@@ -164,14 +164,13 @@ class LiveAnswers(LiveView):
 class LiveAbsorption(LiveView):
     """Absorption per programme over each graduate's last submission.
 
-    Beside the answers the store holds each programme's sums and counts. A batch adds its graduates' new
-    answers to those and subtracts the ones they replace, so the other graduates are never aggregated again.
+    The store holds each programme's sums and counts, and the stream's state each graduate's answer. A batch adds
+    its graduates' new answers and subtracts the ones they replace, so no other graduate is read.
     """
 
     name = "live_absorption"
     feeds_on = SUBMISSIONS
-    keys = ("id_alumni",)
-    totals = "programme_totals"
+    keys = ("id_prodi",)
 
     def __init__(self, warehouse: Warehouse, folder: str | None = None):
         graduates, absorbed, pay_avg = resolve([count("graduates"), "absorbed", "pay_avg"], warehouse.policy)
@@ -179,24 +178,23 @@ class LiveAbsorption(LiveView):
         super().__init__(warehouse, folder)
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return last_submitted(_answers(stream).drop("id_perusahaan"), self.keys)
+        answers = _answers(stream).drop("id_perusahaan").withColumn("submitted_at", F.unix_micros("submitted_at"))
+        return replacements(answers, "id_alumni", FILLING_ORDER)
 
     def follow(self, stream: DataFrame, trigger: Trigger = CATCH_UP) -> list[StreamingQuery]:
         return [self.table.follow(self.changes(stream), trigger, self._apply)]
 
     def read(self) -> DataFrame:
-        return evaluate(self.table.store.read(self.totals), ["id_prodi"], self.measures)
+        return evaluate(self.table.read(), self.keys, self.measures)
 
     def _apply(self, draft: Draft, batch: DataFrame, batch_id: int) -> None:
-        before = draft.as_it_stands()
-        current = self.table.upsert(draft, batch, batch_id)
-        states = [accumulate(current, ["id_prodi"], self.measures)]
-        if self.totals in before:
-            replaced = accumulate(self.table.read(before, among=current), ["id_prodi"], self.measures)
-            taken_back = replaced.withColumns({item.name: -item.value() for item in aggregates_of(self.measures)})
-            states += [before.read(self.totals), taken_back]
-        totals = merge(union_by_name(states), ["id_prodi"], self.measures)
-        draft.replace(self.totals, totals.where(F.col("graduates") > 0))
+        negated = {item.name: F.when(F.col("sign") < 0, -item.value()) for item in aggregates_of(self.measures)}
+        changes = accumulate(batch, [*self.keys, "sign"], self.measures)
+        states = [changes.withColumns({name: F.coalesce(value, name) for name, value in negated.items()})]
+        if self.table.name in draft:
+            states.append(self.table.read(draft))
+        totals = merge(union_by_name(states), self.keys, self.measures)
+        draft.replace(self.table.name, totals.where(F.col("graduates") > 0))
 
 
 LIVE_VIEWS = {

@@ -1,17 +1,21 @@
 """Live views give the batch result, whatever the order of arrival and wherever the stream stops."""
 
+import os
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from gradmart import open_warehouse, tables
+from gradmart import Policy, TableStore, open_warehouse, tables
+from gradmart.operators.parallel import run_together
 from gradmart.sources.files import SharedPath
+from gradmart.sources.inline import inline_rows
 from gradmart.sources.parquet import table_path
 from gradmart.sql_files import sql_for
 from gradmart.streaming import jobs, views
-from gradmart.streaming.arrivals import read_arrivals, replay
+from gradmart.streaming.arrivals import UntrackedSourceError, read_arrivals, replay
 from gradmart.streaming.live_table import STATE_SETTINGS, LiveTable
 from tests.comparing import assert_rows, assert_same, run_sql
 from tests.warehouses import dirty_rows, submission, write_table
@@ -130,3 +134,65 @@ def test_on_one_machine_state_is_split_by_core_unless_the_session_says_otherwise
         (query,) = view.follow(read_arrivals(session, str(inbox), tables.OUTCOMES))
         query.awaitTermination()
         assert query.lastProgress.stateOperators[0].numShufflePartitions == expected
+
+
+@pytest.mark.parametrize("view", VIEWS, ids=lambda view: view.name)
+def test_a_file_added_to_a_source_of_any_size_reaches_the_view(spark, view, dirty_folder, tmp_path):
+    def run_add_and_run_again(files: int):
+        source, rows = tmp_path / f"{files} files", dirty_rows(seed=1)[view.feeds_on]
+        (growing := Path(table_path(str(source), view.feeds_on))).mkdir(parents=True)
+        for table in set(Path(dirty_folder).iterdir()) - {Path(dirty_folder) / growing.name}:
+            (source / table.name).symlink_to(table)
+        for part in range(files):
+            deliver(growing, view.feeds_on, rows[part :: files + 1])
+        VIEWS[view](spark, str(source), str(source / "views"))
+        deliver(growing, view.feeds_on, rows[files :: files + 1])
+        return VIEWS[view](spark, str(source), str(source / "views"))
+
+    for filled in run_together(spark, [partial(run_add_and_run_again, files) for files in (1, 2, 3)]):
+        assert_same(filled, run_sql(dirty_folder, sql_for(VIEWS[view])))
+
+
+def test_a_part_added_to_a_store_reaches_the_view_and_a_rewritten_table_is_refused(spark, dirty, tmp_path, target):
+    store, name = TableStore(spark, str(tmp_path / "source")), tables.SUBMISSIONS.name
+    for part, expected in enumerate([30, 60]):
+        with store.edit() as draft:
+            draft.put(name, str(part), dirty[tables.SUBMISSIONS].where(F.col("id_respons") % 2 == part))
+        assert sum(row.submissions for row in jobs.live_submission_counts(spark, store.root, target).collect()) == expected
+    with store.edit() as draft:
+        draft.replace(name, draft.read(name))
+    with pytest.raises(UntrackedSourceError, match="changed or gone"):
+        jobs.live_submission_counts(spark, store.root, target)
+
+
+def test_a_source_without_files_is_replayed_only_once(spark, dirty, target):
+    in_memory = dirty.with_tables({tables.CHOICES: inline_rows(spark, [(1,) * 5], tables.CHOICES.schema)})
+    replay(in_memory, tables.CHOICES, target)
+    with pytest.raises(UntrackedSourceError, match="not made of files"):
+        replay(in_memory, tables.CHOICES, target)
+
+
+def test_a_small_batch_touches_only_its_own_graduates_however_old_its_file(dirty, inbox, target):
+    view, programme = views.LiveAbsorption(dirty, target), 2**60 + 1
+    deliver(inbox, tables.SUBMISSIONS, [submission(key, key, id_prodi=programme if key else None) for key in range(50)])
+    catch_up(view, inbox)
+    deliver(inbox, tables.SUBMISSIONS, [submission(99, 7, f8={"kode": "1"})])
+    os.utime(inbox / "1.parquet", (10**9, 10**9))
+    (query,) = view.follow(read_arrivals(dirty.spark, str(inbox), tables.SUBMISSIONS))
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.numRowsUpdated, view.table.read().count()) == (50, 1, 2)
+    assert_rows(view.read(), [(programme, 48, 0, 0.0, None), (None, 2, 1, 0.5, None)])
+    with pytest.raises(FileNotFoundError):
+        views.LiveAbsorption(dirty.under(Policy(absorbed=("4",))), target).read()
+
+
+def test_compaction_leaves_a_large_part_alone(spark, target):
+    table = LiveTable(spark, target, "latest", ["id"], compact_after=2)
+    for batch, size in enumerate([50_000, 1, 2, 1]):
+        with table.store.edit() as draft:
+            table.upsert(draft, spark.range(size, numPartitions=1).withColumn("value", F.lit(batch)), batch)
+        if not batch:
+            large = set(table.read().inputFiles())
+    assert large < set(table.read().inputFiles())
+    assert_rows(table.read().where("id < 3"), [(0, 3), (1, 2), (2, 0)])
