@@ -15,3 +15,8 @@ def contains_any_case(text: Column, fragment: str) -> Column:
 def match_name(name: Column | str) -> Column:
     """A name reduced to its ASCII letters and digits, in lower case."""
     return F.translate(F.regexp_replace(name, "[^A-Za-z0-9]", ""), ascii_uppercase, ascii_lowercase)
+
+
+def person_name(name: Column | str) -> Column:
+    """A name reduced to its letters and digits in any script, which compares without regard to case and accents."""
+    return F.collate(F.regexp_replace(name, r"[^\p{L}\p{N}]", ""), "UNICODE_CI_AI")

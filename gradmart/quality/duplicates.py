@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradmart.functions.logic import all_set
-from gradmart.functions.text import match_name
+from gradmart.functions.text import match_name, person_name
 from gradmart.model.tables import EMPLOYERS, GRADUATES, OUTCOMES
 from gradmart.operators.aggregation import add_counts
 from gradmart.operators.components import connected_components
@@ -58,11 +58,12 @@ def graduate_duplicates(spark: SparkSession, source: Source) -> DataFrame:
     """The graduates who share a student number, ignoring case, spaces and punctuation.
 
     One person under two keys counts twice among the graduates and lowers the response rate. `first_id` is the
-    least key with that number. Without `same_name` the number was more likely mistyped than registered twice.
+    least key with that number. Without `same_name` the number was more likely mistyped than registered twice;
+    names are compared by their letters and digits, without case and accents.
     """
     graduates = open_warehouse(spark, source)[GRADUATES].withColumn("number", match_name("nim"))
     numbered = graduates.where(F.col("number") != "")
-    name = F.coalesce(match_name("nama"), F.lit(""))
+    name = person_name(F.coalesce("nama", F.lit("")))
     holders = numbered.groupBy("number").agg(
         F.min(GRADUATES.key).alias("first_id"),
         F.count("*").alias("registrations"),

@@ -1,10 +1,24 @@
 WITH outcomes AS (
     SELECT *, split_part(kode_field, ':', 3) NOT IN ('1', '3', '6', '7') AS not_working
     FROM fact_outcome LEFT JOIN dim_kuesioner ON item_sk = status_alumni_sk
+), month_counts AS (
+    SELECT id_waktu, unnest(['wait', 'business_wait', 'search_lead', 'hire_lag']) AS name,
+           unnest([masa_tunggu_bekerja, masa_tunggu_wirausaha, bulan_sebelum_lulus, bulan_sesudah_lulus]) AS months
+    FROM fact_outcome
+), items AS (
+    SELECT *, item_sk IS NOT NULL AND jenis_skala IS NULL AS is_option
+    FROM (SELECT 'fact_range_evaluasi' AS fact_table, id_waktu, id_indikator_evaluasi FROM fact_range_evaluasi
+          UNION ALL
+          SELECT 'fact_multi_select', id_waktu, id_indikator_evaluasi FROM fact_multi_select)
+    LEFT JOIN dim_kuesioner ON item_sk = id_indikator_evaluasi
 ), verdicts(fact_table, id_waktu, rule_name, offends) AS (
-    SELECT 'fact_outcome', id_waktu, 'negative_wait', masa_tunggu_bekerja < 0 FROM outcomes
+    SELECT 'fact_outcome', id_waktu, 'negative_' || name, months < 0 FROM month_counts
     UNION ALL
-    SELECT 'fact_outcome', id_waktu, 'placeholder_wait', masa_tunggu_bekerja > 120 FROM outcomes
+    SELECT 'fact_outcome', id_waktu, 'placeholder_' || name, months > 120 FROM month_counts
+    UNION ALL
+    SELECT 'fact_outcome', id_waktu, 'unknown_wage_flag', flag_above_ump NOT IN (0, 1) FROM outcomes
+    UNION ALL
+    SELECT fact_table, id_waktu, 'not_a_question', is_option FROM items
     UNION ALL
     SELECT 'fact_outcome', id_waktu, 'wait_without_work', masa_tunggu_bekerja IS NOT NULL AND not_working FROM outcomes
     UNION ALL

@@ -1,6 +1,6 @@
 WITH graduates AS (
     SELECT *, lower(regexp_replace(nim, '[^A-Za-z0-9]', '', 'g')) AS number,
-           nullif(lower(regexp_replace(nama, '[^A-Za-z0-9]', '', 'g')), '') AS plain_name
+           nullif(lower(regexp_replace(strip_accents(nama), '[^\pL\pN]', '', 'g')), '') AS plain_name
     FROM dim_alumni
 )
 SELECT id_alumni, nim, nama, tahun_lulus,

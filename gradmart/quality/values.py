@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradmart.functions.logic import all_set
-from gradmart.model.policy import HIGHEST_SCORE, LOWEST_SCORE, STANDARD_POLICY
+from gradmart.model.policy import HIGHEST_SCORE, LOWEST_SCORE, Policy
 from gradmart.model.tables import CHOICES, OUTCOMES, RATINGS, Table
 from gradmart.operators.filters import Filter, compare, equals, is_set, none_of
 from gradmart.operators.measures import count, ratio, total
@@ -18,33 +18,49 @@ from gradmart.sources.warehouse import Source, open_warehouse
 Rules = Mapping[Table, Mapping[str, Sequence[Filter]]]
 
 # Nobody waits ten years for a first job; forms are filled with 999 for 'not yet'.
-LONGEST_WAIT_MONTHS = 120
-
-# For each fact: the name of a finding, and the filters that an offending row passes.
-IMPLAUSIBLE: Rules = {
-    OUTCOMES: {
-        "negative_wait": [compare("masa_tunggu_bekerja", "<", 0)],
-        "placeholder_wait": [compare("masa_tunggu_bekerja", ">", LONGEST_WAIT_MONTHS)],
-        "wait_without_work": [is_set("masa_tunggu_bekerja"), none_of("status_code", STANDARD_POLICY.working)],
-        "pay_not_positive": [compare("take_home_pay", "<=", 0)],
-        "pay_without_work": [is_set("take_home_pay"), none_of("status_code", STANDARD_POLICY.working)],
-        "wage_flag_without_pay": [is_set("flag_above_ump"), equals("take_home_pay", None)],
-    },
-    RATINGS: {
-        "score_off_scale": [none_of("skor", range(LOWEST_SCORE, HIGHEST_SCORE + 1))],
-        "not_a_rated_question": [none_of("jenis_skala", [RATED])],
-    },
-    CHOICES: {"not_a_tick_box": [none_of("jenis_skala", [TICK_BOX])]},
+MOST_MONTHS = 120
+
+# The columns that count months, by what the findings call them.
+MONTH_COUNTS = {
+    "wait": "masa_tunggu_bekerja",
+    "business_wait": "masa_tunggu_wirausaha",
+    "search_lead": "bulan_sebelum_lulus",
+    "hire_lag": "bulan_sesudah_lulus",
 }
 
 
-def check_fact_values(spark: SparkSession, source: Source, rules: Rules = IMPLAUSIBLE) -> DataFrame:
+def implausible(policy: Policy) -> Rules:
+    """For each fact: the name of a finding, and the filters that an offending row passes."""
+    not_working = none_of("status_code", policy.working)
+    # A row of the questionnaire without a scale is an answer option. Keys that match no row are the key audit's.
+    not_a_question = [is_set("indicator_sk"), equals("jenis_skala", None)]
+    return {
+        OUTCOMES: {
+            **{f"negative_{name}": [compare(column, "<", 0)] for name, column in MONTH_COUNTS.items()},
+            **{f"placeholder_{name}": [compare(column, ">", MOST_MONTHS)] for name, column in MONTH_COUNTS.items()},
+            "wait_without_work": [is_set("masa_tunggu_bekerja"), not_working],
+            "pay_not_positive": [compare("take_home_pay", "<=", 0)],
+            "pay_without_work": [is_set("take_home_pay"), not_working],
+            "wage_flag_without_pay": [is_set("flag_above_ump"), equals("take_home_pay", None)],
+            "unknown_wage_flag": [none_of("flag_above_ump", [0, 1])],
+        },
+        RATINGS: {
+            "score_off_scale": [none_of("skor", range(LOWEST_SCORE, HIGHEST_SCORE + 1))],
+            "not_a_rated_question": [none_of("jenis_skala", [RATED])],
+            "not_a_question": not_a_question,
+        },
+        CHOICES: {"not_a_tick_box": [none_of("jenis_skala", [TICK_BOX])], "not_a_question": not_a_question},
+    }
+
+
+def check_fact_values(spark: SparkSession, source: Source, rules: Rules | None = None) -> DataFrame:
     """Per fact, week and rule: how many rows hold an implausible answer, and what share of the week that is.
 
     Such rows bend the mean wait, pay and score, and a jump from one week to the next points to a faulty load.
     All rules of a fact are counted in one scan.
     """
     warehouse = open_warehouse(spark, source)
+    rules = rules or implausible(warehouse.policy)
 
     def findings(fact: Table) -> DataFrame:
         measures = [count("fact_rows"), *(count(name, where=where) for name, where in rules[fact].items())]

@@ -14,7 +14,7 @@ from gradmart.operators.measures import count, total
 from gradmart.operators.quantiles import exact_quantiles
 from gradmart.operators.rows import fan_out
 from gradmart.plans.requests import summarize
-from gradmart.plans.star import label
+from gradmart.plans.star import Versions, label
 from gradmart.sources.inline import inline_rows
 from gradmart.sources.scratch import materialize
 from gradmart.sources.warehouse import Source, open_warehouse
@@ -100,11 +100,13 @@ def pay_outliers(spark: SparkSession, source: Source, factor: int = 10) -> DataF
     """The outcomes whose pay is more than `factor` times, or less than one `factor`th of, their programme's median.
 
     These are mostly amounts typed in millions or with extra zeros, and a few of them move `pay_avg` a long way.
-    `magnitude` is by how many powers of ten the pay is off.
+    `magnitude` is by how many powers of ten the pay is off. A programme has one median over all its versions, and
+    a row shows the name that it was answered under.
     """
     warehouse = open_warehouse(spark, source)
-    by = ["jenjang", "nama_prodi"]
-    paid = label(warehouse, warehouse[OUTCOMES], ["id_fact", "id_alumni", *by, PAY], [IS_PAID])
+    by = ["id_prodi"]
+    members = ["id_fact", "id_alumni", *by, "jenjang", "nama_prodi", PAY]
+    paid = label(warehouse, warehouse[OUTCOMES], members, [IS_PAID], Versions.AS_ANSWERED)
     medians = exact_quantiles(paid, by, PAY, {"pay_median": PERCENTILES["pay_median"]}, size="pay_count")
     pay, median = F.col(PAY).cast("double"), F.col("pay_median")
     return (

@@ -1,8 +1,11 @@
 """What the audits store, and findings that the sample warehouses cannot have."""
 
 from gradmart import open_warehouse, tables
+from gradmart.quality.duplicates import graduate_duplicates
 from gradmart.quality.grain import check_fact_grain
 from gradmart.quality.keys import check_star_keys
+from gradmart.quality.values import check_fact_values
+from gradmart.reports.pay import pay_outliers
 from tests.comparing import assert_rows
 
 
@@ -21,3 +24,45 @@ def test_a_repeated_dimension_key_is_reported_without_inflating_the_facts(spark,
     doubled = dirty.with_tables({tables.STUDIES: studies.union(studies.where("id_studi_lanjut <= 2"))})
     findings = check_star_keys(spark, doubled).where("repeated_keys > 0")
     assert_rows(findings.select("key_column", "fact_rows", "repeated_keys"), [("id_studi_lanjut", 500, 2)])
+
+
+def test_pay_on_an_expired_version_is_judged_by_its_own_programme(spark, folder_of):
+    """Programme 1 pays about 100 and programme 2 about 5,000. Version 2 and version 4 are their expired ones."""
+    versions = [(1, "new", True), (1, "old", False), (2, "other", True), (2, "former", False)]
+    pay = [(1, 100), (1, 100), (1, 100), (2, 5_000), (3, 5_000), (4, 5_000), (4, 5_000)]
+    rows = {
+        tables.PROGRAMMES: [{"id_prodi": key, "nama_prodi": name, "flag_prodi": flag} for key, name, flag in versions],
+        tables.OUTCOMES: [{"prodi_sk": version, "take_home_pay": amount} for version, amount in pay],
+    }
+    outliers = pay_outliers(spark, folder_of(rows)).select("id_fact", "nama_prodi", "pay_median", "magnitude")
+    assert_rows(outliers, [(4, "old", 100.0, 2)])
+
+
+def test_every_month_count_a_strange_flag_and_an_answer_to_an_option_are_findings(spark, folder_of):
+    months = ["masa_tunggu_bekerja", "masa_tunggu_wirausaha", "bulan_sebelum_lulus", "bulan_sesudah_lulus"]
+    outcomes = [{column: value} for times, column in enumerate(months, 1) for value in [-1, *[999] * times, 0, 120]]
+    rows = {
+        tables.QUESTIONNAIRE: [{"jenis": "status"}, {"jenis_skala": "range"}],
+        tables.OUTCOMES: outcomes + [{"flag_above_ump": flag, "take_home_pay": 1} for flag in (0, 1, 2)],
+        tables.RATINGS: [{"id_indikator_evaluasi": item} for item in (1, 2, 99, None)],
+        tables.CHOICES: [{"id_indikator_evaluasi": 1}],
+    }
+    findings = check_fact_values(spark, folder_of(rows)).where("offending_rows > 0")
+    assert_rows(
+        findings.select("rule_name", "offending_rows"),
+        [
+            *[("negative_wait", 1), ("placeholder_wait", 1)],
+            *[("negative_business_wait", 1), ("placeholder_business_wait", 2)],
+            *[("negative_search_lead", 1), ("placeholder_search_lead", 3)],
+            *[("negative_hire_lag", 1), ("placeholder_hire_lag", 4)],
+            *[("unknown_wage_flag", 1), ("not_a_question", 1), ("not_a_question", 1)],
+        ],
+    )
+
+
+def test_a_name_is_the_same_with_a_composed_a_decomposed_or_no_accent(spark, folder_of):
+    # The graduates are made up for the test.
+    names = {"1": ["Ren\u00e9 A.", "rene\u0301  a", "RENE A"], "2": ["Ren\u00e9", "Ren"], "3": ["李明", "李 明"]}
+    rows = {tables.GRADUATES: [{"nim": number, "nama": name} for number, typed in names.items() for name in typed]}
+    found = graduate_duplicates(spark, folder_of(rows)).select("nim", "same_name").distinct()
+    assert_rows(found, [("1", True), ("2", False), ("3", True)])
