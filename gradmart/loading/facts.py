@@ -19,6 +19,7 @@ from gradmart.model.tables import (
     TICK_FIELDS,
     VERSIONED,
     WAGES,
+    Table,
 )
 from gradmart.operators.joins import lookup
 from gradmart.operators.versions import version_at
@@ -66,6 +67,16 @@ def to_choices(answers: DataFrame, questionnaire: DataFrame, keep: Sequence[str]
 UNPIVOTS = {RATINGS: to_ratings, CHOICES: to_choices}
 
 
+def fact_rows(fact: Table, answers: DataFrame, questionnaire: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The rows that answers give in a fact. Each gets a unique `row_no` by arithmetic from its `answer_no`."""
+    if fact not in UNPIVOTS:
+        return answers.withColumn("row_no", F.col("answer_no"))
+    fields = [*SCORE_FIELDS, *TICK_FIELDS]
+    rows = UNPIVOTS[fact](answers, questionnaire, ["answer_no", "id_alumni", "prodi_sk", *keep])
+    place = F.array_position(F.lit(fields), F.col("kode_field"))
+    return rows.withColumn("row_no", F.col("answer_no") * len(fields) + place)
+
+
 def _one_per_field(answers: DataFrame, fields: Sequence[str], keep: Sequence[str], value: str) -> DataFrame:
     return answers.unpivot(list(keep), list(fields), "kode_field", value)
 

@@ -1,17 +1,19 @@
-"""Where the unused surrogate keys of each table begin."""
+"""Where the unused surrogate keys of each table begin, and how many rows it has, without reading its history."""
 
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gradmart.loading.working_copy import snapshot_part, snapshots_apart
 from gradmart.model.dimensions import reachable
 from gradmart.model.tables import FACTS, Table
-from gradmart.operators.rows import union_by_name
+from gradmart.operators.rows import union_all
 from gradmart.sources.store import Draft
 
-NOTE = "greatest_keys"
+NOTE = "folder_summaries"
+ROWS = "rows"
 
 
 def highest_keys(draft: Draft, tables: Sequence[Table]) -> dict[Table, int]:
@@ -20,7 +22,7 @@ def highest_keys(draft: Draft, tables: Sequence[Table]) -> dict[Table, int]:
     The foreign keys in the draft's facts count too, so that a new row never adopts an orphan.
     """
     holders = list(dict.fromkeys([*tables, *FACTS]))
-    greatest = _greatest_per_folder(draft, holders)
+    greatest = _folder_summaries(draft, holders)
     highest = dict.fromkeys(tables, 0)
     for holder in holders:
         for folder, (column, owner) in product(draft.parts(holder.name).values(), _key_columns(holder).items()):
@@ -29,31 +31,42 @@ def highest_keys(draft: Draft, tables: Sequence[Table]) -> dict[Table, int]:
     return highest
 
 
+def row_counts(draft: Draft, tables: Sequence[Table]) -> dict[Table, int]:
+    """How many rows each table has in its files."""
+    summaries = _folder_summaries(draft, tables)
+    return {table: sum(summaries[folder][ROWS] for folder in draft.parts(table.name).values()) for table in tables}
+
+
 def _key_columns(table: Table) -> dict[str, Table]:
     """A table's key columns, and whose keys each of them holds."""
     links = reachable(table.columns) if table in FACTS else []
     return {table.key: table} | {dimension.foreign_key: dimension.table for dimension in links}
 
 
-def _greatest_per_folder(draft: Draft, tables: Sequence[Table]) -> dict[str, dict[str, int | None]]:
-    """The greatest value of each key column in each of the tables' folders.
+def _folder_summaries(draft: Draft, tables: Sequence[Table]) -> dict[str, dict[str, int | None]]:
+    """The number of rows, and the greatest value of each key column, in each of the tables' folders.
 
     A folder never changes, so what is found in it is noted in the store. A weekly load then reads the keys of
     the last snapshot and not those of all history.
     """
     listed = {folder for name in draft.tables for folder in draft.parts(name).values()}
     known = {folder: found for folder, found in draft.notes.get(NOTE, {}).items() if folder in listed}
-    unread = [
-        _greatest(draft.read(table.name, [part]), list(_key_columns(table))).withColumn("folder", F.lit(folder))
-        for table in tables
-        for part, folder in draft.parts(table.name).items()
-        if folder not in known
-    ]
+    unread = []
+    for table in tables:
+        parts = {part: folder for part, folder in draft.parts(table.name).items() if folder not in known}
+        apart = {key: snapshot_part(key) for key in snapshots_apart(parts)}
+        for part in set(parts) - set(apart.values()):
+            unread.append(draft.read(table.name, [part]).agg(F.lit(parts[part]), _summary(table)))
+        if apart:
+            folders = F.map_from_arrays(F.lit(list(apart)), F.lit([parts[part] for part in apart.values()]))
+            by_snapshot = draft.read(table.name, apart.values()).groupBy(CALENDAR.key).agg(_summary(table))
+            unread.append(by_snapshot.select(folders.cast("map<long,string>")[F.col(CALENDAR.key)], "summary"))
     if unread:
-        known |= {row.folder: row.greatest for row in union_by_name(unread).collect()}
+        known |= dict(union_all(unread).collect())
     draft.notes[NOTE] = known
     return known
 
 
-def _greatest(rows: DataFrame, columns: list[str]) -> DataFrame:
-    return rows.agg(F.map_from_arrays(F.lit(columns), F.array(*map(F.max, columns))).alias("greatest"))
+def _summary(table: Table) -> Column:
+    keys = list(_key_columns(table))
+    return F.map_from_arrays(F.lit([ROWS, *keys]), F.array(F.count("*"), *map(F.max, keys))).alias("summary")

@@ -1,48 +1,82 @@
-"""A copy of the warehouse in which dashboard requests shuffle no fact.
+"""A copy of the warehouse in which dashboard requests need not join a fact to the graduates.
 
 Every dashboard filters by cohort, which only the graduates know, and that dimension soon outgrows a broadcast.
-Each request would then shuffle a whole fact to learn one year per row. Here that join is made once per load.
+Each request would then shuffle a whole fact to learn one year per row. Here that join is made once per snapshot.
 """
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradmart.loading.working_copy import rewrite
-from gradmart.model.tables import CALENDAR, FACTS, WAREHOUSE_TABLES, Table
+from gradmart.functions.logic import differs
+from gradmart.loading.working_copy import copy_tables, replace_parts, snapshots_apart
+from gradmart.model.tables import FACTS, GRADUATES, WAREHOUSE_TABLES, Table
 from gradmart.operators.measures import count
 from gradmart.operators.parallel import run_together
 from gradmart.operators.rows import union_by_name
+from gradmart.operators.sizing import fits_broadcast
 from gradmart.plans.requests import summarize
 from gradmart.plans.star import with_members
-from gradmart.sources.store import Draft, TableStore
-from gradmart.sources.warehouse import SERVING_EDITION, Source, Warehouse, open_warehouse
+from gradmart.sources.store import BULK, Draft, TableStore
+from gradmart.sources.warehouse import CORRECTIONS, SERVING_EDITION, Source, Warehouse, open_warehouse
 
 CARRIED_MEMBERS = ("tahun_lulus", "label_sumber_biaya")
 
+# The table of what the copy's facts say of each graduate, and the note of the source's folders behind those facts.
+CARRIED = "carried_members"
+COPIED_PARTS = "copied_parts"
+
 
 def publish_serving_copy(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Store a copy of the warehouse whose facts carry each graduate's cohort and tuition funding.
 
     Open `target` like any other warehouse. It gives the same answers, and a request or rollup that needs no more
-    of the graduates is a scan with a map-side aggregation. Publish it again after each load.
+    of the graduates is a scan with a map-side aggregation. Only a distinct count still shuffles their ids.
+
+    Publish it again after each load. From a table store only new and changed snapshots are then copied. Graduates
+    whose details have changed go to a table of corrections, which readers apply; when that outgrows a broadcast,
+    all snapshots are copied anew.
 
     Returns the copy's rows per fact, cohort and funding, as control totals.
     """
     warehouse = open_warehouse(spark, source)
     with TableStore(spark, target).edit() as draft:
-        run_together(spark, [partial(_copy, warehouse, draft, table, CARRIED_MEMBERS) for table in WAREHOUSE_TABLES])
+        copy_tables(warehouse, draft, [table for table in WAREHOUSE_TABLES if table not in FACTS])
+        continued = warehouse.edition and CARRIED in draft and draft.notes.get(SERVING_EDITION) == draft.number - 1
+        if not (continued and _store_corrections(draft)):
+            draft.notes[COPIED_PARTS] = {}
+            for name in (CARRIED, CORRECTIONS, *(fact.name for fact in FACTS)):
+                draft.tables.pop(name, None)
+        copies = run_together(spark, [partial(_copy_changed_parts, warehouse, draft, fact) for fact in FACTS])
+        if warehouse.edition:
+            said = [*copies, draft.read(CARRIED)] if CARRIED in draft else copies
+            draft.replace(CARRIED, union_by_name(said).select(GRADUATES.key, *CARRIED_MEMBERS).distinct())
         draft.notes[SERVING_EDITION] = draft.number
     copy = Warehouse.from_edition(draft)
     totals = {fact.name: summarize(copy, [count("fact_rows")], CARRIED_MEMBERS, over=fact) for fact in FACTS}
     return union_by_name(rows.select(F.lit(name).alias("fact_table"), "*") for name, rows in totals.items())
 
 
-def _copy(warehouse: Warehouse, draft: Draft, table: Table, carried: Sequence[str]) -> None:
-    rows = warehouse[table]
-    if table in FACTS:
-        draft.replace(table.name, with_members(warehouse, rows, carried, probe=rows).sortWithinPartitions(CALENDAR.key))
-    else:
-        rewrite(draft, table, rows)
+def _store_corrections(draft: Draft) -> bool:
+    """List the graduates of whom a copied fact says something else than the dimension, and tell if they are few."""
+    present = draft.read(GRADUATES.name).select(GRADUATES.key, *CARRIED_MEMBERS)
+    said = draft.read(CARRIED).select(GRADUATES.key, F.struct(*CARRIED_MEMBERS).alias("said"))
+    compared = said.join(present, GRADUATES.key, "left").withColumn("corrected", F.struct(*CARRIED_MEMBERS))
+    outdated = compared.where(differs(F.col("said"), F.col("corrected"))).select(GRADUATES.key, "corrected")
+    return fits_broadcast(draft.replace(CORRECTIONS, outdated.distinct()))
+
+
+def _copy_changed_parts(warehouse: Warehouse, draft: Draft, fact: Table) -> DataFrame:
+    """Copy the parts that the source has written since the last time, or all of a source that has no parts."""
+    changed, rows = [BULK], warehouse[fact]
+    if warehouse.edition:
+        copied, parts = draft.notes[COPIED_PARTS].get(fact.name, {}), warehouse.edition.parts(fact.name)
+        changed = [part for part, folder in parts.items() if copied.get(part) != folder]
+        rows = warehouse.edition.read(fact.name, changed).select(*fact.columns)
+        for part in set(copied) - set(parts):
+            draft.withdraw(fact.name, part)
+        draft.notes[COPIED_PARTS][fact.name] = parts
+    rows = with_members(warehouse, rows, CARRIED_MEMBERS, probe=rows)
+    draft.declare(fact.name, rows.schema)
+    return replace_parts(draft, fact, rows, changed, snapshots_apart(changed)) if changed else rows

@@ -47,6 +47,7 @@ def answers_of(submissions: DataFrame) -> DataFrame:
     return submissions.select(
         *FILLING_ORDER,
         utc_date("submitted_at").alias("submitted_on"),
+        utc_date("received_at").alias("received_on"),
         "id_alumni",
         "id_prodi",
         "tahun_lulus",

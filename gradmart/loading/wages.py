@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from gradmart.functions.logic import all_set, differs
 from gradmart.loading.submissions import answers_of, without_copies
-from gradmart.loading.working_copy import rewrite, working_copy
+from gradmart.loading.working_copy import parts_holding, rewrite, snapshots_apart, working_copy
 from gradmart.model.policy import Policy
-from gradmart.model.tables import EMPLOYERS, GRADUATES, OUTCOMES, SUBMISSIONS, WAGES
+from gradmart.model.tables import CALENDAR, EMPLOYERS, GRADUATES, OUTCOMES, SUBMISSIONS, WAGES
 from gradmart.operators.joins import lookup
 from gradmart.operators.rows import last_per_key
 from gradmart.plans.star import Versions, with_members
@@ -48,19 +48,33 @@ def submission_wage_flags(spark: SparkSession, source: Source) -> DataFrame:
 def restate_wage_flags(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Correct the outcomes whose wage row or flag is outdated, and list them with old and new values.
 
-    A revised wage touches every snapshot, so the fact is rewritten in one pass. The old values are kept
-    beside the new ones, out of sight of other readers, and the list is read back from there.
+    They are found from a few columns of the fact. Only the snapshots that hold one are rewritten, and if there is
+    none the store is left as it is.
     """
-    old = {WAGES.key: "old_ump_sk", "flag_above_ump": "old_flag"}
     warehouse = open_warehouse(spark, source)
-    with working_copy(warehouse, target, [OUTCOMES, GRADUATES, EMPLOYERS, WAGES]) as draft:
-        stored = Warehouse.from_edition(draft)
-        outcomes = stored[OUTCOMES].withColumnsRenamed(old)
-        placed = with_members(stored, outcomes, WAGE_KEY, Versions.AS_ANSWERED, probe=outcomes)
-        flagged = with_wage_flag(placed, stored[WAGES], warehouse.policy)
-        restated = rewrite(draft, OUTCOMES, flagged.select(*OUTCOMES.columns, *old.values()))
-    return restated.where(differs(F.struct(*old), F.struct(*old.values()))).select(
+    with working_copy(warehouse, target, [OUTCOMES, GRADUATES, EMPLOYERS, WAGES, CALENDAR]) as draft:
+        outdated = materialize(_outdated(Warehouse.from_edition(draft).under(warehouse.policy)), "outdated-wages")
+        apart = F.col(CALENDAR.key).isin(snapshots_apart(draft.parts(OUTCOMES.name)))
+        touched = [key for (key,) in outdated.select(F.when(apart, F.col(CALENDAR.key))).distinct().collect()]
+        if parts := parts_holding(draft, OUTCOMES, touched):
+            corrections = outdated.select(OUTCOMES.key, F.struct("new_ump_sk", "new_flag").alias("correction"))
+            matched = lookup(draft.read(OUTCOMES.name, parts), corrections, [OUTCOMES.key])
+            values = {
+                column: F.when(all_set("correction"), F.col(f"correction.{new}")).otherwise(F.col(column))
+                for column, new in ((WAGES.key, "new_ump_sk"), ("flag_above_ump", "new_flag"))
+            }
+            rewrite(draft, OUTCOMES, matched.withColumns(values).select(*OUTCOMES.columns), parts)
+    return outdated.drop(CALENDAR.key)
+
+
+def _outdated(warehouse: Warehouse) -> DataFrame:
+    old = {WAGES.key: "old_ump_sk", "flag_above_ump": "old_flag"}
+    outcomes = warehouse[OUTCOMES].withColumnsRenamed(old)
+    placed = with_members(warehouse, outcomes, WAGE_KEY, Versions.AS_ANSWERED, probe=outcomes)
+    flagged = with_wage_flag(placed, warehouse[WAGES], warehouse.policy)
+    return flagged.where(differs(F.struct(*old), F.struct(*old.values()))).select(
         OUTCOMES.key,
+        CALENDAR.key,
         "old_ump_sk",
         F.col(WAGES.key).alias("new_ump_sk"),
         "old_flag",

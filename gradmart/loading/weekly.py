@@ -2,16 +2,17 @@
 
 from datetime import date, timedelta
 from functools import partial
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradmart.functions.logic import all_set
 from gradmart.loading.dimensions import graduates_after, new_options, studies_after, versions_after
-from gradmart.loading.facts import UNPIVOTS, with_outcome_keys
-from gradmart.loading.keys_in_use import highest_keys
+from gradmart.loading.facts import fact_rows, with_outcome_keys
+from gradmart.loading.keys_in_use import highest_keys, row_counts
 from gradmart.loading.submissions import answers_of, last_submitted, without_copies
-from gradmart.loading.working_copy import rewrite, working_copy
+from gradmart.loading.working_copy import parts_holding, rewrite, snapshot_part, working_copy
 from gradmart.model.policy import Policy
 from gradmart.model.tables import (
     BUSINESSES,
@@ -30,12 +31,11 @@ from gradmart.model.tables import (
     WAREHOUSE_TABLES,
     Table,
 )
-from gradmart.operators.aggregation import add_counts
 from gradmart.operators.joins import lookup
 from gradmart.operators.ordering import assign_keys
 from gradmart.operators.parallel import run_together
 from gradmart.operators.rows import last_per_key, union_by_name
-from gradmart.plans.snapshots import Calendar, Snapshot
+from gradmart.plans.snapshots import PARTIAL_LOADS, Calendar, Snapshot
 from gradmart.plans.star import label
 from gradmart.sources.inline import inline_rows
 from gradmart.sources.scratch import materialize
@@ -45,6 +45,10 @@ from gradmart.sources.warehouse import Source, Warehouse, open_warehouse
 LOAD_INTERVAL = timedelta(days=7)
 SUBMITTED_DIMENSIONS = (GRADUATES, STUDIES, QUESTIONNAIRE, EMPLOYERS, BUSINESSES)
 
+# The tables that a load adds rows to, and what it reports of them.
+COUNTED = (*FACTS, GRADUATES, CALENDAR, QUARANTINE)
+COUNTS_SCHEMA = "table_name string, rows_before long, rows_carried long, rows_new long, rows_after long"
+
 
 def dimension_after(table: Table, stored: DataFrame, submissions: DataFrame, keys_above: int) -> DataFrame:
     """The next state of one of the `SUBMITTED_DIMENSIONS`.
@@ -67,12 +71,15 @@ class SnapshotLoad:
     def __init__(self, draft: Draft, load_date: date, facts: tuple[Table, ...] = FACTS):
         self._draft = draft
         self._part = f"load-{load_date}"
-        self._previous, replaced = _neighbouring_loads(Calendar(Warehouse.from_edition(draft)), load_date)
+        self._calendar = Calendar(Warehouse.from_edition(draft))
+        self._earlier, replaced = _neighbouring_loads(self._calendar, load_date)
+        loaded_before = [fact for fact in FACTS if replaced and self._calendar.covers(replaced, fact)]
         if replaced:
-            self._withdraw(replaced, [*facts, CALENDAR])
+            self._withdraw(replaced, [fact for fact in facts if fact in loaded_before])
         self.before = Warehouse.from_edition(draft.as_it_stands())
         self._keys_above = highest_keys(draft, [*facts, *SUBMITTED_DIMENSIONS, CALENDAR])
         self.snapshot = Snapshot.of(replaced.key if replaced else self._keys_above[CALENDAR] + 1, load_date)
+        self._left_out = [fact.name for fact in FACTS if fact not in (*facts, *loaded_before)]
 
     def quarantine(self, submissions: DataFrame) -> None:
         """Set aside the submissions without a graduate that no earlier load has set aside."""
@@ -84,46 +91,57 @@ class SnapshotLoad:
         rewrite(self._draft, table, dimension_after(table, self.before[table], submissions, self._keys_above[table]))
 
     def with_keys(self, answers: DataFrame, policy: Policy) -> DataFrame:
-        """The answers with their foreign keys into the dimensions as they have been updated so far."""
+        """The answers with an `answer_no`, and their foreign keys into the dimensions as they have been updated so far."""
         updated = Warehouse.from_edition(self._draft).under(policy)
-        return materialize(with_outcome_keys(updated, answers), "keyed-answers")
+        return materialize(assign_keys(with_outcome_keys(updated, answers), "answer_no", 0, ["id_alumni"]), "answers")
 
     def write_fact(self, fact: Table, answers: DataFrame) -> DataFrame:
-        """Add the fact's new snapshot, and return it with each row's `origin`: 'submitted' or 'carried'."""
-        values = [column for column in fact.columns if column not in (fact.key, CALENDAR.key)]
-        if fact in UNPIVOTS:
-            submitted = UNPIVOTS[fact](answers, self.before[QUESTIONNAIRE], ["id_alumni", "prodi_sk"])
-        else:
-            submitted = answers
-        carried = self._carried_rows(fact, answers)
-        rows = union_by_name(
-            part.select(*values, F.lit(origin).alias("origin"))
-            for origin, part in {"submitted": submitted, "carried": carried}.items()
-        ).withColumn(CALENDAR.key, F.lit(self.snapshot.key).cast("long"))
-        keyed = assign_keys(rows, fact.key, self._keys_above[fact], ["id_alumni"], then_by=values)
-        return self._draft.put(fact.name, self._part, keyed, partition_by=[CALENDAR.key])
+        """Add the fact's new snapshot, and return it with each row's `origin`: 'submitted' or 'carried'.
+
+        Carried rows, most of the snapshot, take their former keys plus a constant, and submitted rows come after
+        them. So no row is sorted for its key, and a carried one is shuffled once.
+        """
+        previous = self._previous_rows(fact)
+        least, greatest = previous.agg(F.min(fact.key), F.max(fact.key)).fillna(0).first()
+        first_key = self._keys_above[fact] + 1
+        carried = self._without_submitters(fact, previous, answers).withColumn("row_no", F.col(fact.key) - greatest)
+        origins = {"submitted": fact_rows(fact, answers, self.before[QUESTIONNAIRE]), "carried": carried}
+        rows = union_by_name(part.withColumn("origin", F.lit(origin)) for origin, part in origins.items())
+        keys = {fact.key: F.col("row_no") + (first_key + greatest - least), CALENDAR.key: F.lit(self.snapshot.key)}
+        keyed = rows.withColumns({name: key.cast("long") for name, key in keys.items()})
+        return self._draft.put_each(fact.name, keyed.select(*fact.columns, "origin"), CALENDAR.key)
 
     def write_calendar_row(self) -> None:
         """The last step: rollups take a new date in the calendar as the sign that a load is complete."""
         self._draft.put(CALENDAR.name, self._part, inline_rows(self._draft.spark, [self.snapshot], CALENDAR.schema))
+        partial_loads = self._draft.notes.get(PARTIAL_LOADS, {}) | {str(self.snapshot.key): self._left_out}
+        self._draft.notes[PARTIAL_LOADS] = {key: facts for key, facts in partial_loads.items() if facts}
+
+    def _previous_rows(self, fact: Table) -> DataFrame:
+        """The fact's rows in the last earlier snapshot that was loaded with it."""
+        complete = [snapshot.key for snapshot in self._earlier if self._calendar.covers(snapshot, fact)]
+        return self.before[fact].where(F.col(CALENDAR.key).isin(complete[-1:]) & all_set(*GRAIN[fact]))
 
-    def _carried_rows(self, fact: Table, answers: DataFrame) -> DataFrame:
-        """The previous snapshot of the graduates who sent nothing, without rows that were loaded twice."""
+    def _without_submitters(self, fact: Table, previous: DataFrame, answers: DataFrame) -> DataFrame:
+        """The rows of the graduates who sent nothing, without those that were loaded twice."""
         identity = [column for column in GRAIN[fact] if column != CALENDAR.key]
-        previous = self.before[fact].where((F.col(CALENDAR.key) == self._previous.key) & all_set(*identity))
         matched = lookup(previous, answers.select("id_alumni", SUBMISSIONS.key), ["id_alumni"], probe=previous)
         return last_per_key(matched.where(~all_set(SUBMISSIONS.key)).select(*fact.columns), identity, [fact.key])
 
-    def _withdraw(self, snapshot: Snapshot, tables: list[Table]) -> None:
-        if self._part in self._draft.parts(QUARANTINE.name):
-            self._draft.withdraw(QUARANTINE.name, self._part)
-        for table in tables:
-            if self._part in self._draft.parts(table.name):
-                self._draft.withdraw(table.name, self._part)
-            else:
-                # The table was rewritten since that load, so its rows are no longer a part of their own.
-                others = self._draft.read(table.name).where(~F.col(CALENDAR.key).eqNullSafe(snapshot.key))
-                rewrite(self._draft, table, others)
+    def _withdraw(self, snapshot: Snapshot, facts: list[Table]) -> None:
+        draft, others = self._draft, ~F.col(CALENDAR.key).eqNullSafe(snapshot.key)
+        if QUARANTINE.name in draft and len(facts) == len(FACTS):
+            draft.withdraw(QUARANTINE.name, self._part)
+        for fact in facts:
+            parts = parts_holding(draft, fact, [snapshot.key])
+            if parts == [snapshot_part(snapshot.key)]:
+                draft.withdraw(fact.name, *parts)
+            elif parts:
+                rewrite(draft, fact, draft.read(fact.name, parts).where(others), parts)
+        if self._part in draft.parts(CALENDAR.name):
+            draft.withdraw(CALENDAR.name, self._part)
+        else:
+            rewrite(draft, CALENDAR, draft.read(CALENDAR.name).where(others))
 
 
 def next_load_date(warehouse: Warehouse) -> date:
@@ -146,11 +164,13 @@ def load_week(
     1. Submissions, by default those of `source`, go to quarantine if they name no graduate.
     2. The rest update the graduates, places of study, answer options, employers and businesses.
     3. Each graduate's last submission gets the keys that were valid when it was filled in, and its wage flag.
-    4. Those answers make a new snapshot of all three facts. Graduates who sent nothing are carried over.
+    4. Those answers make a new snapshot of all three facts. Graduates who sent nothing are carried over, in each
+       fact from the last snapshot that was loaded with it.
     5. The calendar gets the row of `load_date`, by default a week after the latest snapshot of `source`.
 
     Everything is published at once, and loading the same date again leaves the same tables. Returns the row
-    counts, before and after, of each table that the load adds to.
+    counts, before and after, of each table that the load adds to. They are counted in the written files, so the
+    report doubles as a check that nothing was lost.
     """
     warehouse = open_warehouse(spark, source)
     submissions = warehouse[SUBMISSIONS] if submissions is None else submissions
@@ -158,6 +178,7 @@ def load_week(
     with working_copy(warehouse, target) as draft:
         draft.declare(QUARANTINE.name, QUARANTINE.schema)
         load = SnapshotLoad(draft, load_date or next_load_date(warehouse))
+        before = row_counts(draft, COUNTED)
         updates = [partial(load.update_dimension, table, accepted) for table in SUBMITTED_DIMENSIONS]
         last, *_ = run_together(
             spark, [partial(_last_answers, accepted), partial(load.quarantine, submissions), *updates]
@@ -165,7 +186,13 @@ def load_week(
         answers = load.with_keys(last, warehouse.policy)
         added = run_together(spark, [partial(load.write_fact, fact, answers) for fact in FACTS])
         load.write_calendar_row()
-    return _row_counts(load.before, dict(zip(FACTS, added)), Warehouse.from_edition(draft))
+        after = row_counts(draft, COUNTED)
+    carried = run_together(spark, [rows.where(F.col("origin") == "carried").count for rows in added])
+    counts = [
+        (table.name, before[table], kept, after[table] - before[table] - kept, after[table])
+        for table, kept in zip_longest(COUNTED, carried, fillvalue=0)
+    ]
+    return inline_rows(spark, counts, COUNTS_SCHEMA)
 
 
 def load_outcome_snapshot(
@@ -174,7 +201,8 @@ def load_outcome_snapshot(
     """Add the next snapshot of the outcomes alone, with any new answer options, and return it as stored.
 
     For when absorption is wanted before the dimensions have been updated. Each graduate has one row, whose `origin`
-    says whether it was 'submitted' or 'carried' over. Running the same date again replaces that snapshot.
+    says whether it was 'submitted' or 'carried' over. Running the same date again replaces that snapshot. The store
+    notes that the snapshot has no ratings and choices, so the next full load carries those from an earlier one.
     """
     warehouse = open_warehouse(spark, source)
     accepted = warehouse[SUBMISSIONS].where(all_set("id_alumni"))
@@ -191,34 +219,16 @@ def load_outcome_snapshot(
     return label(Warehouse.from_edition(draft), snapshot, [*answer, *dates])
 
 
-def _neighbouring_loads(calendar: Calendar, load_date: date) -> tuple[Snapshot, Snapshot | None]:
-    """The snapshot that a load continues from, and the one of its own date that it replaces, if there is one."""
+def _neighbouring_loads(calendar: Calendar, load_date: date) -> tuple[list[Snapshot], Snapshot | None]:
+    """The snapshots that a load continues from, and the one of its own date that it replaces, if there is one."""
     earlier = list(calendar.dated)
     if earlier and earlier[-1].loaded_on > load_date:
         raise ValueError(f"cannot load {load_date}: the snapshot of {earlier[-1].loaded_on} is later")
     replaced = earlier.pop() if earlier and earlier[-1].loaded_on == load_date else None
     if not earlier:
         raise ValueError(f"there is no snapshot dated before {load_date} to continue from")
-    return earlier[-1], replaced
+    return earlier, replaced
 
 
 def _last_answers(submissions: DataFrame) -> DataFrame:
     return materialize(last_submitted(answers_of(submissions), ["id_alumni"]), "last-answers")
-
-
-def _row_counts(before: Warehouse, snapshots: dict[Table, DataFrame], after: Warehouse) -> DataFrame:
-    """Count what is really stored, so that the report doubles as a check that nothing was lost."""
-
-    def tally(table: Table, name: str, rows: DataFrame) -> DataFrame:
-        return rows.agg(F.lit(table.name).alias("table_name"), F.count("*").alias(name))
-
-    tables = (*FACTS, GRADUATES, CALENDAR, QUARANTINE)
-    tallies = [
-        *(tally(table, "rows_before", before[table]) for table in tables),
-        *(tally(fact, "rows_carried", rows.where(F.col("origin") == "carried")) for fact, rows in snapshots.items()),
-        *(tally(table, "rows_after", after[table]) for table in tables),
-    ]
-    sums = [add_counts(name).alias(name) for name in ("rows_before", "rows_carried", "rows_after")]
-    new = (F.col("rows_after") - F.col("rows_before") - F.col("rows_carried")).alias("rows_new")
-    counts = union_by_name(tallies).groupBy("table_name").agg(*sums)
-    return counts.select("table_name", "rows_before", "rows_carried", new, "rows_after")

@@ -1,16 +1,25 @@
-"""Bringing a warehouse into a table store, where loads can change it."""
+"""Bringing a warehouse into a table store, where loads can change it.
 
-from collections.abc import Iterable, Iterator, Sequence
+A fact is kept there as one part per snapshot, so that a job rewrites only the snapshots that it changes. Its bulk
+holds the rest: rows of no known snapshot, or the shared files of a source until a job first rewrites them.
+"""
+
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gradmart.model.tables import CALENDAR, FACTS, Table
 from gradmart.operators.parallel import run_together
-from gradmart.sources.store import Draft, TableStore
+from gradmart.operators.rows import union_by_name
+from gradmart.plans.snapshots import PARTIAL_LOADS, Calendar
+from gradmart.sources.store import BULK, Draft, Edition, TableStore
 from gradmart.sources.warehouse import Warehouse
 
+_SNAPSHOT_PART = f"{CALENDAR.key}="
+
 
 @contextmanager
 def working_copy(source: Warehouse, target: str | None, tables: Sequence[Table] | None = None) -> Iterator[Draft]:
@@ -24,21 +33,62 @@ def working_copy(source: Warehouse, target: str | None, tables: Sequence[Table]
         for table in missing:
             if table in source.paths:
                 draft.share(table.name, source.paths[table], source[table].schema)
-        _copy(source, draft, [table for table in missing if table not in source.paths])
+        copy_tables(source, draft, [table for table in missing if table not in source.paths])
         yield draft
 
 
 def import_warehouse(source: Warehouse, store: TableStore) -> None:
     """Copy a warehouse into a store in full, for instance to move it out of a relational database."""
     with store.edit() as draft:
-        _copy(source, draft, source.tables)
+        copy_tables(source, draft, source.tables)
+
+
+def copy_tables(source: Warehouse, draft: Draft, tables: Sequence[Table]) -> None:
+    """Copy the dimensions first, because the calendar says which snapshots the facts have."""
+    if CALENDAR in tables:
+        draft.notes[PARTIAL_LOADS] = dict(source.notes.get(PARTIAL_LOADS, {}))
+    for of_facts in (False, True):
+        chosen = [table for table in tables if (table in FACTS) == of_facts]
+        run_together(source.spark, [partial(rewrite, draft, table, source[table]) for table in chosen])
+
+
+def rewrite(draft: Draft, table: Table, rows: DataFrame, parts: Collection[str] | None = None) -> DataFrame:
+    """Replace a warehouse table, or some `parts` of a fact, and return the rows as stored."""
+    if table not in FACTS:
+        return draft.replace(table.name, rows, table.schema)
+    snapshots = set(snapshots_apart(draft.parts(table.name)))
+    if CALENDAR.name in draft:
+        snapshots |= {snapshot.key for snapshot in Calendar(Warehouse.from_edition(draft)).snapshots}
+    draft.declare(table.name, table.schema)
+    return replace_parts(draft, table, rows, {BULK, *draft.parts(table.name)} if parts is None else parts, snapshots)
+
+
+def replace_parts(
+    draft: Draft, fact: Table, rows: DataFrame, parts: Collection[str], snapshots: Collection[int]
+) -> DataFrame:
+    """Store `rows` in place of `parts`: those of the `snapshots` each in its own part, and the others as the bulk."""
+    for part in parts:
+        draft.withdraw(fact.name, part)
+    apart, stored = F.col(CALENDAR.key).isin(sorted(snapshots)), []
+    if snapshots:
+        stored.append(draft.put_each(fact.name, rows.where(apart), CALENDAR.key))
+    if len(parts) > len(snapshots_apart(parts)):
+        others = rows.where(~apart | F.col(CALENDAR.key).isNull())
+        stored.append(draft.put(fact.name, BULK, others.sortWithinPartitions(CALENDAR.key)))
+    return union_by_name(stored)
+
+
+def snapshot_part(snapshot: int | None) -> str:
+    return f"{_SNAPSHOT_PART}{snapshot}"
 
 
-def rewrite(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
-    """Replace a warehouse table. Facts are clustered by snapshot, so that a reader of one can skip the rest."""
-    clustered = rows.sortWithinPartitions(CALENDAR.key) if table in FACTS else rows
-    return draft.replace(table.name, clustered, table.schema)
+def snapshots_apart(parts: Iterable[str]) -> list[int]:
+    """The snapshots that have one of the parts to themselves."""
+    return [int(part.removeprefix(_SNAPSHOT_PART)) for part in parts if part.startswith(_SNAPSHOT_PART)]
 
 
-def _copy(source: Warehouse, draft: Draft, tables: Iterable[Table]) -> None:
-    run_together(source.spark, [partial(rewrite, draft, table, source[table]) for table in tables])
+def parts_holding(edition: Edition, fact: Table, snapshots: Iterable[int | None]) -> list[str]:
+    """The parts of a fact in which rows of these snapshots can lie."""
+    parts, wanted = edition.parts(fact.name), set(map(snapshot_part, snapshots))
+    elsewhere = not wanted <= set(parts)
+    return [part for part in parts if part in wanted or elsewhere and not part.startswith(_SNAPSHOT_PART)]

@@ -6,13 +6,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradmart.model.tables import CALENDAR
+from gradmart.model.tables import CALENDAR, Table
 from gradmart.operators.rows import fetch_small
 from gradmart.sources.warehouse import Warehouse
 
 # Daily loads for well over a century.
 MAX_SNAPSHOTS = 50_000
 
+# The note that lists, by snapshot key, the facts that a load left out.
+PARTIAL_LOADS = "partial_loads"
+
 
 class Snapshot(NamedTuple):
     """A calendar row."""
@@ -37,6 +40,11 @@ class Calendar:
         self.snapshots = [Snapshot(*row) for row in fetch_small(warehouse[CALENDAR], MAX_SNAPSHOTS, "loads")]
         dated = (snapshot for snapshot in self.snapshots if snapshot.loaded_on is not None)
         self.dated = sorted(dated, key=lambda snapshot: (snapshot.loaded_on, snapshot.key))
+        self._partial = warehouse.notes.get(PARTIAL_LOADS, {})
+
+    def covers(self, snapshot: Snapshot, fact: Table) -> bool:
+        """False if the snapshot was loaded without this fact, so that having no rows there means nothing."""
+        return fact.name not in self._partial.get(str(snapshot.key), ())
 
     @property
     def latest(self) -> Snapshot | None:

@@ -111,9 +111,17 @@ class Draft(Edition):
         self.tables[table]["parts"][part] = folder
         return stored
 
+    def put_each(self, table: str, rows: DataFrame, column: str) -> DataFrame:
+        """Like `put`, with a part named `<column>=<value>` for each value that the rows have."""
+        folder, stored = self._write(table, rows, [column])
+        self.declare(table, stored.schema)
+        for part in SharedPath(self.spark, self._resolve(folder)).folders():
+            self.tables[table]["parts"][part] = f"{folder}/{part}"
+        return stored
+
     def withdraw(self, table: str, part: str) -> None:
-        """Leave a part out of this edition. Its files stay for the readers of earlier ones."""
-        del self.tables[table]["parts"][part]
+        """Leave a part out of this edition, if it has it. Its files stay for the readers of earlier ones."""
+        self.tables[table]["parts"].pop(part, None)
 
     def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> tuple[str, DataFrame]:
         # Named like a partition, because Spark looks for partition folders only below other partition folders.

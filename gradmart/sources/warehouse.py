@@ -6,9 +6,11 @@ from collections.abc import Callable, Mapping, Sequence
 from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gradmart.model.policy import STANDARD_POLICY, Policy
-from gradmart.model.tables import QUARANTINE, SUBMISSIONS, WAREHOUSE_TABLES, Table
+from gradmart.model.tables import FACTS, GRADUATES, QUARANTINE, SUBMISSIONS, WAREHOUSE_TABLES, Table
+from gradmart.operators.joins import lookup
 from gradmart.sources.jdbc import Database
 from gradmart.sources.parquet import read_parquet, table_path
 from gradmart.sources.schema_check import conform
@@ -16,6 +18,8 @@ from gradmart.sources.store import Edition, TableStore
 
 # The note that names the edition whose facts carry members of the graduates. Any later change outdates those.
 SERVING_EDITION = "serving_edition"
+# That edition's table of the few graduates whose members have been `corrected` since their facts were written.
+CORRECTIONS = "corrected_members"
 
 
 class Warehouse:
@@ -61,7 +65,7 @@ class Warehouse:
         """The tables of one edition of a store, which always belong together."""
         tables = [*WAREHOUSE_TABLES, QUARANTINE] if QUARANTINE.name in edition else WAREHOUSE_TABLES
         if edition.notes.get(SERVING_EDITION) == edition.number:
-            return cls(edition.spark, lambda table: edition.read(table.name), tables, edition=edition)
+            return cls(edition.spark, lambda table: _served(edition, table), tables, edition=edition)
         return cls(edition.spark, lambda table: conform(table, edition.read(table.name)), tables, edition=edition)
 
     @classmethod
@@ -110,6 +114,16 @@ class Warehouse:
         return self.spark.sql(f"WITH {bindings} SELECT * FROM (\n{body}\n)", **named)
 
 
+def _served(edition: Edition, table: Table) -> DataFrame:
+    rows = edition.read(table.name)
+    if table not in FACTS or CORRECTIONS not in edition:
+        return rows
+    matched, corrected = lookup(rows, edition.read(CORRECTIONS), [GRADUATES.key], probe=rows), F.col("corrected")
+    members = matched.schema["corrected"].dataType.names
+    values = {member: F.when(corrected.isNull(), F.col(member)).otherwise(corrected[member]) for member in members}
+    return matched.withColumns(values).select(*rows.columns)
+
+
 Source = Warehouse | str
 
 

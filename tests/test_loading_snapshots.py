@@ -6,19 +6,20 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from gradmart import TableStore, Versions, label, open_warehouse, tables
+from gradmart import TableStore, Versions, label, open_warehouse, summarize, tables
 from gradmart.loading.keys_in_use import highest_keys
 from gradmart.loading.rebuild import rebuild_warehouse
+from gradmart.loading.serving import publish_serving_copy
 from gradmart.loading.wages import restate_wage_flags
 from gradmart.loading.weekly import SnapshotLoad, load_outcome_snapshot, load_week
-from gradmart.loading.working_copy import working_copy
+from gradmart.loading.working_copy import import_warehouse, rewrite, working_copy
 from gradmart.plans.snapshots import Calendar, Snapshot
 from gradmart.quality.grain import check_fact_grain
 from gradmart.quality.histories import check_version_history
 from gradmart.quality.keys import check_star_keys
 from gradmart.sources.store import Draft
 from tests.comparing import assert_rows, assert_same, rows_of
-from tests.warehouses import calendar, submission, write_warehouse
+from tests.warehouses import calendar, instant, submission, write_warehouse
 
 LOAD_DATE = date(2026, 2, 9)
 
@@ -228,3 +229,75 @@ def test_a_rebuilt_warehouse_is_sound_and_can_be_loaded_into(spark, sample_folde
         # Loading the same submissions on top must reproduce the last rebuilt snapshot.
         values = [column for column in fact.columns[1:] if column != "id_waktu"]
         assert_same(snapshot_of(warehouse, fact, values, date(2026, 2, 16)), snapshot_of(warehouse, fact, values))
+
+
+def files_by_snapshot(spark, folder: str, fact) -> dict[str, str]:
+    return TableStore(spark, folder).latest().parts(fact.name)
+
+
+@pytest.mark.parametrize("into", ["the same store", "another store"])
+def test_a_full_load_after_one_of_outcomes_alone_keeps_everyones_ratings_and_choices(
+    spark, source, loaded, target, tmp_path, into
+):
+    nothing = open_warehouse(spark, source)[tables.SUBMISSIONS].limit(0)
+    load_outcome_snapshot(spark, open_warehouse(spark, loaded).with_tables({tables.SUBMISSIONS: nothing}), target)
+    final = target if into == "the same store" else str(tmp_path / "other")
+    report = load_week(spark, target, final, submissions=nothing)
+    carried = {row.table_name: row.rows_carried for row in report.collect()}
+    assert [carried[fact.name] for fact in tables.FACTS] == [3, 2, 1]
+    ratings = snapshot_of(open_warehouse(spark, final), tables.RATINGS, ["id_alumni", "skor"], date(2026, 2, 23))
+    assert_rows(ratings, [(1, 5), (2, None)])
+
+
+def test_carried_rows_are_shuffled_once(spark, source, target, as_if_large, monkeypatch):
+    put_each, plans = Draft.put_each, {}
+
+    def watch(draft, table, rows, column):
+        plans[table] = rows._jdf.queryExecution().executedPlan().toString()
+        return put_each(draft, table, rows, column)
+
+    monkeypatch.setattr(Draft, "put_each", watch)
+    load_week(spark, source, target)
+    # The second exchange is that of the submitters' ids.
+    assert [plan.count("Exchange hashpartitioning(id_alumni") for plan in plans.values()] == [2, 2, 2]
+    assert plans[tables.OUTCOMES.name].count("Exchange") == 2 and not any("Window" in plan for plan in plans.values())
+
+
+def test_a_restatement_rewrites_only_the_snapshots_that_change_and_a_second_none(spark, folder_of, target):
+    outcomes = [{"id_waktu": 1}, {"id_waktu": 2}, {"id_waktu": 2, "flag_above_ump": 1}, {"id_waktu": 9}, {}]
+    source = folder_of({tables.CALENDAR: calendar("2026-01-26", "2026-02-02"), tables.OUTCOMES: outcomes})
+    import_warehouse(open_warehouse(spark, source), TableStore(spark, target))
+    before = files_by_snapshot(spark, target, tables.OUTCOMES)
+
+    assert_rows(restate_wage_flags(spark, target, target), [(3, None, None, 1, None)])
+    after, written = files_by_snapshot(spark, target, tables.OUTCOMES), set(Path(target).rglob("*"))
+    assert [part for part in before if after[part] != before[part]] == ["id_waktu=2"]
+    restated = open_warehouse(spark, target)[tables.OUTCOMES].select("id_fact", "id_waktu", "flag_above_ump")
+    assert_rows(restated, [(1, 1, None), (2, 2, None), (3, 2, None), (4, 9, None), (5, None, None)])
+    assert restate_wage_flags(spark, target, target).isEmpty() and set(Path(target).rglob("*")) == written
+
+
+def test_a_serving_copy_takes_only_the_new_snapshot_and_still_follows_changed_graduates(
+    spark, source, target, tmp_path, settings
+):
+    def assert_same_answers():
+        for measure in ("responses", "rating_count", "choice_respondents"):
+            assert_same(*(summarize(open_warehouse(spark, at), [measure], ["tahun_lulus"]) for at in (serving, target)))
+
+    serving = str(tmp_path / "serving")
+    import_warehouse(open_warehouse(spark, source), TableStore(spark, target))
+    publish_serving_copy(spark, target, serving)
+    before = files_by_snapshot(spark, serving, tables.RATINGS)
+
+    load_week(spark, source, target)
+    with TableStore(spark, target).edit() as draft:
+        cohorts = F.when(F.col("id_alumni") == 2, "2025")
+        rewrite(draft, tables.GRADUATES, draft.read(tables.GRADUATES.name).withColumn("tahun_lulus", cohorts))
+    publish_serving_copy(spark, target, serving)
+    assert before.items() < files_by_snapshot(spark, serving, tables.RATINGS).items()
+    assert_same_answers()
+
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        publish_serving_copy(spark, target, serving)
+    assert not before.items() & files_by_snapshot(spark, serving, tables.RATINGS).items()
+    assert_same_answers()
