@@ -124,7 +124,7 @@ JOBS_BY_TOPIC = {
         dimensions.load_businesses,
         dimensions.load_new_options,
         rekeying.rebuild_employer_keys,
-        rebuild.rebuild_warehouse,
+        rebuild.rebuild_with_interim_loads,
     ),
     "Audits": (
         profile.column_profile,

@@ -14,6 +14,7 @@ import gradmart
 from gradmart.catalogue import JOBS, JOBS_BY_TOPIC
 from gradmart.dashboard import answer_request
 from gradmart.loading.master_data import load_programmes, load_wages
+from gradmart.loading.rebuild import rebuild_warehouse
 from gradmart.loading.weekly import load_week
 from gradmart.loading.working_copy import import_warehouse
 from gradmart.model.policy import Policy
@@ -86,6 +87,10 @@ def _load(warehouse: Warehouse, options: Namespace) -> DataFrame:
     return load_week(warehouse.spark, warehouse, options.target, options.date, submissions)
 
 
+def _rebuild(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    return rebuild_warehouse(warehouse.spark, warehouse, options.target, options.date)
+
+
 def _programmes(warehouse: Warehouse, options: Namespace) -> DataFrame:
     listed = read_parquet(warehouse.spark, options.list, PROGRAMME_LIST)
     return load_programmes(warehouse, listed, options.target, options.date)
@@ -152,6 +157,10 @@ def _parser() -> ArgumentParser:
     load.add_argument("--submissions", required=True, help="Parquet file or folder")
     load.add_argument("--date", required=True, type=date.fromisoformat, help="the snapshot's date, as 2026-02-09")
 
+    rebuild = command("rebuild", _rebuild, "build every table anew from the history of submissions")
+    rebuild.add_argument("--target", required=True, help="the table store to build")
+    rebuild.add_argument("--date", action="append", default=[], type=date.fromisoformat, help="a further load date")
+
     programmes = command("programmes", _programmes, "update the programmes from the registrar's complete list")
     programmes.add_argument("--date", required=True, type=date.fromisoformat, help="when the changes take effect")
     for master_data in (programmes, command("wages", _wages, "add new and revised minimum wages")):

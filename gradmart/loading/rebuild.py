@@ -1,39 +1,33 @@
 """Rebuilding the whole warehouse from the history of submissions, all snapshots in one pass."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradmart.functions.logic import all_set
-from gradmart.loading.facts import UNPIVOTS, with_outcome_keys
+from gradmart.functions.search import with_rank_among
+from gradmart.loading.facts import fact_rows, with_outcome_keys
 from gradmart.loading.rekeying import renumber
 from gradmart.loading.submissions import answers_of, last_submitted, without_copies
 from gradmart.loading.weekly import LOAD_INTERVAL, SUBMITTED_DIMENSIONS, dimension_after
 from gradmart.loading.working_copy import rewrite
-from gradmart.model.tables import (
-    CALENDAR,
-    FACTS,
-    PROGRAMMES,
-    QUARANTINE,
-    QUESTIONNAIRE,
-    SCORE_FIELDS,
-    SUBMISSIONS,
-    TICK_FIELDS,
-    WAGES,
-    Table,
-)
-from gradmart.operators.measures import count
+from gradmart.model.tables import CALENDAR, FACTS, PROGRAMMES, QUARANTINE, QUESTIONNAIRE, SUBMISSIONS, WAGES, Table
+from gradmart.operators.measures import total
 from gradmart.operators.ordering import assign_keys
 from gradmart.operators.parallel import run_together
 from gradmart.plans.requests import summarize_across
-from gradmart.plans.snapshots import Calendar, Snapshot
+from gradmart.plans.snapshots import MAX_SNAPSHOTS, PARTIAL_LOADS, Calendar, Snapshot
+from gradmart.plans.star import Versions
 from gradmart.sources.inline import inline_rows
 from gradmart.sources.scratch import materialize
 from gradmart.sources.store import Draft, TableStore
 from gradmart.sources.warehouse import Source, Warehouse, open_warehouse
 
+INTERIM_LOADS = ("2026-02-04", "2026-02-06")
+
 # The dimensions that are maintained by hand rather than reported, and the order of their new keys.
 MASTER_DATA = {
     PROGRAMMES: ("id_prodi", "valid_from"),
@@ -43,19 +37,21 @@ MASTER_DATA = {
 
 
 def rebuild_warehouse(
-    spark: SparkSession, source: Source, target: str | None = None
+    spark: SparkSession, source: Source, target: str | None = None, further_loads: Sequence[date] = ()
 ) -> DataFrame:
     """Build every table anew in the store `target`, from the submissions, calendar and master data of `source`.
 
-    A snapshot holds each graduate's last submission that was filled in before its date. If some were filled
-    in after the last load, one more snapshot is added to hold them. All surrogate keys are new.
+    The loads are those of the calendar, continued weekly until past the last receipt, and any `further_loads`. As
+    when loading date by date, a submission comes with the first load after the day it was received, whatever date
+    it bears, and replaces the graduate's answers from earlier loads; within one load the last filled in counts. All
+    surrogate keys are new, and all tables are published together.
 
-    Returns control totals per snapshot, read from the rebuilt tables; they do not depend on the keys.
+    Returns the `control_totals` of the rebuilt tables.
     """
     warehouse = open_warehouse(spark, source)
     submissions = warehouse[SUBMISSIONS]
     accepted = submissions.where(all_set("id_alumni"))
-    load_dates = _load_dates(warehouse, answers_of(accepted))
+    load_dates = sorted({*_weekly_loads(warehouse), *further_loads})
     calendar = [Snapshot.of(key, day) for key, day in enumerate(load_dates, start=1)]
 
     with TableStore(spark, target).edit() as draft:
@@ -68,39 +64,48 @@ def rebuild_warehouse(
                 partial(rewrite, draft, QUARANTINE, without_copies(submissions.where(~all_set("id_alumni")))),
             ],
         )
-        keyed = materialize(with_outcome_keys(Warehouse.from_edition(draft).under(warehouse.policy), spans), "keyed-answers")
+        keyed = materialize(with_outcome_keys(Warehouse.from_edition(draft).under(warehouse.policy), spans), "answers")
         run_together(spark, [partial(_rebuild_fact, draft, fact, keyed, len(calendar)) for fact in FACTS])
         rewrite(draft, CALENDAR, inline_rows(spark, calendar, CALENDAR.schema).coalesce(1))
-    return control_totals(Warehouse.from_edition(draft))
+        draft.notes.pop(PARTIAL_LOADS, None)
+    return control_totals(Warehouse.from_edition(draft).under(warehouse.policy))
+
+
+def rebuild_with_interim_loads(
+    spark: SparkSession, source: Source, target: str | None = None, dates: Sequence[str] = INTERIM_LOADS
+) -> DataFrame:
+    """Rebuild the warehouse from all submissions, with extra snapshots that show how a campaign week went.
+
+    With no `dates` it is a plain `rebuild_warehouse`.
+    """
+    return rebuild_warehouse(spark, source, target, [date.fromisoformat(day) for day in dates])
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
-    """Headline measures of all three facts for each snapshot, to compare two builds of a warehouse."""
-    linked = {"with_programme": "prodi_sk", "with_employer": "perusahaan_sk", "with_business": "wirausaha_sk"}
-    per_fact = (
-        ["responses", "absorbed", "field_match", "pay_avg", "wage_above", *(count(*link) for link in linked.items())],
-        ["rating_count", "rating_avg"],
-        ["choice_count"],
-    )
-    loads = warehouse[CALENDAR].select(CALENDAR.key, "minggu_snapshot", "tanggal_refresh")
-    totals = loads.join(summarize_across(warehouse, per_fact, [CALENDAR.key]), CALENDAR.key, "left")
-    return totals.fillna(0, [name for name, kind in totals.dtypes if kind == "bigint"])
-
-
-def _load_dates(warehouse: Warehouse, answers: DataFrame) -> list[date]:
+    """Headline measures of all three facts per load and programme. No key enters them, so two builds compare."""
+    outcomes = ["responses", "absorbed", "wage_above", total("pay_total", "take_home_pay")]
+    by = ["tanggal_refresh", "jenjang", "nama_prodi"]
+    per_fact = (outcomes, ["rating_count", "rating_sum"], ["choice_count"])
+    totals = summarize_across(warehouse, per_fact, by, Versions.AS_ANSWERED)
+    return totals.withColumn("pay_total", F.col("pay_total").cast("decimal(28,2)"))
+
+
+def _weekly_loads(warehouse: Warehouse) -> list[date]:
     dates = [snapshot.loaded_on for snapshot in Calendar(warehouse).dated]
     if not dates:
         raise ValueError("the calendar has no dated snapshot to rebuild")
-    (last_day,) = answers.agg(F.max("submitted_on")).first()
-    if last_day and last_day >= dates[-1]:
-        dates.append(dates[-1] + LOAD_INTERVAL * ((last_day - dates[-1]) // LOAD_INTERVAL + 1))
+    (last_receipt,) = answers_of(warehouse[SUBMISSIONS]).agg(F.max("received_on")).first()
+    while last_receipt and dates[-1] <= last_receipt:
+        if len(dates) >= MAX_SNAPSHOTS:
+            raise ValueError(f"a receipt on {last_receipt} would need more than {MAX_SNAPSHOTS:,} loads")
+        dates.append(dates[-1] + LOAD_INTERVAL)
     return dates
 
 
 def _answer_spans(answers: DataFrame, load_dates: list[date]) -> DataFrame:
     """The answers that some snapshot shows, with an `answer_no` and the first and last snapshot that does."""
-    loads_before = F.size(F.filter(F.lit(load_dates), lambda loaded_on: loaded_on <= F.col("submitted_on")))
-    shown = last_submitted(answers.withColumn("first_load", loads_before + 1), ["id_alumni", "first_load"])
+    received = with_rank_among(answers, "loads_before", F.col("received_on"), load_dates)
+    shown = last_submitted(received.withColumn("first_load", F.col("loads_before") + 1), ["id_alumni", "first_load"])
     replaced_in = F.lead("first_load").over(Window.partitionBy("id_alumni").orderBy("first_load"))
     spans = shown.withColumn("last_load", F.coalesce(replaced_in - 1, F.lit(len(load_dates))))
     return assign_keys(spans, "answer_no", 0, ["id_alumni"], then_by=["first_load"])
@@ -119,17 +124,10 @@ def _rebuild_dimension(draft: Draft, table: Table, source: Warehouse, submission
 
 def _rebuild_fact(draft: Draft, fact: Table, answers: DataFrame, loads: int) -> None:
     """Repeat each answer over its snapshots. Keys follow by arithmetic, so the large facts are never shuffled."""
-    row_no = F.col("answer_no")
-    if fact in UNPIVOTS:
-        keep = ["answer_no", "first_load", "last_load", "id_alumni", "prodi_sk"]
-        answers = UNPIVOTS[fact](answers, draft.read(QUESTIONNAIRE.name), keep)
-        row_no = _per_field(row_no)
+    rows = fact_rows(fact, answers, draft.read(QUESTIONNAIRE.name), ["first_load", "last_load"])
     snapshots = F.sequence(F.col("first_load").cast("long"), F.col("last_load").cast("long"))
-    rows = answers.withColumn(CALENDAR.key, F.explode(snapshots))
-    keyed = rows.withColumn(fact.key, row_no * loads + F.col(CALENDAR.key)).select(*fact.columns)
-    draft.replace(fact.name, keyed, fact.schema, partition_by=[CALENDAR.key])
-
-
-def _per_field(answer_no: Column) -> Column:
-    fields = [*SCORE_FIELDS, *TICK_FIELDS]
-    return answer_no * len(fields) + F.array_position(F.lit(fields), F.col("kode_field"))
+    rows = rows.withColumn(CALENDAR.key, F.explode(snapshots))
+    keyed = rows.withColumn(fact.key, F.col("row_no") * loads + F.col(CALENDAR.key)).select(*fact.columns)
+    draft.tables.pop(fact.name, None)
+    draft.declare(fact.name, fact.schema)
+    draft.put_each(fact.name, keyed, CALENDAR.key)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gradmart import TableStore, Versions, label, open_warehouse, summarize, tables
 from gradmart.loading.keys_in_use import highest_keys
-from gradmart.loading.rebuild import rebuild_warehouse
+from gradmart.loading.rebuild import control_totals, rebuild_warehouse
 from gradmart.loading.serving import publish_serving_copy
 from gradmart.loading.wages import restate_wage_flags
 from gradmart.loading.weekly import SnapshotLoad, load_outcome_snapshot, load_week
@@ -301,3 +301,27 @@ def test_a_serving_copy_takes_only_the_new_snapshot_and_still_follows_changed_gr
         publish_serving_copy(spark, target, serving)
     assert not before.items() & files_by_snapshot(spark, serving, tables.RATINGS).items()
     assert_same_answers()
+
+
+def test_a_rebuild_equals_two_loads_with_a_late_and_a_misdated_submission(spark, folder_of, target):
+    def sent(key: int, graduate: int, filled_in: str, received: str, code: str, score: int) -> dict:
+        answers = {"id_prodi": 501, "f8": {"kode": code}, "take_home_pay": 10 * key, "r1": score, "f1601": key % 2}
+        return submission(key, graduate, filled_in, received_at=instant(received), **answers)
+
+    history = [
+        sent(1, 1, "2026-02-03 08:00", "2026-02-03 09:00", "1", 5),
+        sent(2, 2, "2062-02-03 08:00", "2026-02-08 23:59", "1", 4),
+        sent(3, 1, "2025-11-01 08:00", "2026-02-09 00:00", "5", 1),
+    ]
+    source = folder_of({table: rows for table, rows in ROWS.items() if not table.grows} | {tables.SUBMISSIONS: history})
+    submissions = open_warehouse(spark, source)[tables.SUBMISSIONS]
+    load_week(spark, source, target, LOAD_DATE, submissions.where("id_respons < 3"))
+    load_week(spark, source, target, date(2026, 2, 16), submissions.where("id_respons = 3"))
+
+    expected = [
+        (LOAD_DATE, None, "new", 2, 2, 0, 30, 2, 9, 1),
+        (date(2026, 2, 16), None, "new", 1, 1, 0, 20, 1, 4, 0),
+        (date(2026, 2, 16), None, "old", 1, 0, 0, 30, 1, 1, 1),
+    ]
+    assert_rows(rebuild_warehouse(spark, source), expected)
+    assert_rows(control_totals(open_warehouse(spark, target)), expected)
