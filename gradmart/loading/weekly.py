@@ -91,7 +91,7 @@ class SnapshotLoad:
         rewrite(self._draft, table, dimension_after(table, self.before[table], submissions, self._keys_above[table]))
 
     def with_keys(self, answers: DataFrame, policy: Policy) -> DataFrame:
-        """The answers with an `answer_no`, and their foreign keys into the dimensions as they have been updated so far."""
+        """The answers with an `answer_no`, and their foreign keys into the dimensions as updated so far."""
         updated = Warehouse.from_edition(self._draft).under(policy)
         return materialize(assign_keys(with_outcome_keys(updated, answers), "answer_no", 0, ["id_alumni"]), "answers")
 

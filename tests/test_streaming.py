@@ -158,7 +158,8 @@ def test_a_part_added_to_a_store_reaches_the_view_and_a_rewritten_table_is_refus
     for part, expected in enumerate([30, 60]):
         with store.edit() as draft:
             draft.put(name, str(part), dirty[tables.SUBMISSIONS].where(F.col("id_respons") % 2 == part))
-        assert sum(row.submissions for row in jobs.live_submission_counts(spark, store.root, target).collect()) == expected
+        counts = jobs.live_submission_counts(spark, store.root, target)
+        assert sum(row.submissions for row in counts.collect()) == expected
     with store.edit() as draft:
         draft.replace(name, draft.read(name))
     with pytest.raises(UntrackedSourceError, match="changed or gone"):
