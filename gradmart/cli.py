@@ -171,9 +171,9 @@ def _parser() -> ArgumentParser:
     refresh.add_argument("--target", required=True, help="the folder of the rollups")
     how = refresh.add_mutually_exclusive_group()
     how.add_argument("--force", action="store_true", help="rebuild all, as after a change to a dimension")
-    how.add_argument("--incremental", action="store_true", help="merge the new loads instead of rebuilding")
+    how.add_argument("--incremental", action="store_true", help="merge the missing loads instead of rebuilding")
 
-    drift = command("drift", _drift, "list where late rows or renamed programmes have outdated the rollups")
+    drift = command("drift", _drift, "list where late rows, corrections or renames have outdated the rollups")
     drift.add_argument("--rollups", required=True, help="the folder of the rollups")
 
     follow = command("follow", _follow, "bring a live view up to date with arriving files")

@@ -110,9 +110,10 @@ def respondents_from_sketches(spark: SparkSession, source: Source, target: str |
 
 
 def merge_latest_ratings(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Merge the latest load into the yearly ratings rollup, which is first built from the rest if missing.
+    """Merge the loads that the yearly ratings rollup lacks into it, reading no earlier ratings.
 
-    `merged_rows` says how many of a group's ratings came by merging.
+    A missing rollup is first built from all but the latest load. `merged_rows` says how many of a group's ratings
+    came by merging.
     """
     warehouse = open_warehouse(spark, source)
     calendar = Calendar(warehouse)
@@ -122,8 +123,7 @@ def merge_latest_ratings(spark: SparkSession, source: Source, target: str | None
         ratings = warehouse[RATINGS]
         earlier = ratings.where(~F.col(CALENDAR.key).eqNullSafe(latest.key)) if latest else ratings
         stored.build(warehouse, earlier, [snapshot for snapshot in calendar.snapshots if snapshot != latest])
-    if latest:
-        stored.add_snapshots(warehouse, [latest])
+    stored.add_snapshots(warehouse, calendar.snapshots)
     return stored.rows(MERGED_ROWS.name)
 
 

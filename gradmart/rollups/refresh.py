@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gradmart.functions.logic import differs
 from gradmart.model.dimensions import GRADUATE, HIERARCHY
 from gradmart.model.tables import Table
 from gradmart.operators.aggregation import add_counts
@@ -14,16 +15,17 @@ from gradmart.operators.measures import members_of
 from gradmart.operators.parallel import run_together
 from gradmart.operators.rows import union_by_name
 from gradmart.operators.sizing import fits_broadcast
-from gradmart.plans.requests import summarize
 from gradmart.plans.snapshots import Calendar
 from gradmart.plans.star import columns_behind, dimension_members, with_members
 from gradmart.rollups.definitions import DASHBOARD_ROLLUPS, Rollup
-from gradmart.rollups.stored import FACT_ROWS, StoredRollup
+from gradmart.rollups.stored import FACT_ROWS, MERGED_ROWS, StoredRollup
 from gradmart.sources.scratch import materialize
 from gradmart.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+WEEK = "minggu_snapshot"
+
 
 def refresh_rollups(
     warehouse: Warehouse,
@@ -38,8 +40,8 @@ def refresh_rollups(
     published, so a run that stopped is finished by running it again.
 
     force: rebuild all. A change to a dimension relabels old facts without moving the key, so use it after one.
-    incremental: merge only the new loads into the rollups that exist, at the cost of one snapshot rather than
-        of all history. Earlier weeks stay as they were; `rollup_drift` shows when they are due for a rebuild.
+    incremental: merge the loads that a rollup lacks, older ones too, at the cost of those rather than of all
+        history. The other weeks stay as they were; `rollup_drift` shows when they are due for a rebuild.
 
     Returns one row per rollup: whether it was 'built', 'merged' or 'skipped', and what it now holds.
     """
@@ -48,43 +50,75 @@ def refresh_rollups(
     def action_for(item: StoredRollup) -> str:
         if force or not item.exists():
             return "built"
-        if item.is_fresh(calendar):
+        if item.is_fresh(calendar) and not (incremental and item.missing_loads(calendar)):
             return "skipped"
         return "merged" if incremental and item.only_lacks_loads(calendar) else "built"
 
-    stored = [StoredRollup(warehouse.spark, rollup.under(warehouse.policy), folder) for rollup in rollups]
+    stored = _stored(warehouse, folder, rollups)
     actions = {item: action_for(item) for item in stored}
     to_build, to_merge = ([item for item in stored if actions[item] == action] for action in ("built", "merged"))
     logger.info("refresh key %s: %d rollups to build, %d to merge", calendar.refresh_key, len(to_build), len(to_merge))
 
-    definitions = [item.rollup for item in to_build]
-    facts = {fact: _shared_rows(warehouse, fact, definitions) for fact in {item.fact for item in definitions}}
+    facts = _facts_of(warehouse, [item.rollup for item in to_build])
     builds = [partial(item.build, warehouse, facts[item.rollup.fact], calendar.snapshots) for item in to_build]
     merges = [partial(item.add_snapshots, warehouse, calendar.snapshots) for item in to_merge]
     run_together(warehouse.spark, [*builds, *merges])
     return union_by_name(_report(item, action) for item, action in actions.items())
 
 
+def catch_up_rollups(warehouse: Warehouse, folder: str, rollups: Sequence[Rollup] = DASHBOARD_ROLLUPS) -> DataFrame:
+    """Merge into each rollup in `folder` every load that it lacks, and return control totals from the store.
+
+    One row per rollup, week and measure: the `total` of that column over the week's `stored_rows` groups, and how
+    many of the week's facts came by merging.
+    """
+    refresh_rollups(warehouse, folder, rollups, incremental=True)
+    return union_by_name(map(_weekly_totals, _stored(warehouse, folder, rollups)))
+
+
 def rollup_drift(warehouse: Warehouse, folder: str, rollups: Sequence[Rollup] = DASHBOARD_ROLLUPS) -> DataFrame:
-    """The programmes and weeks in which a stored rollup covers another number of rows than its fact now has.
+    """The programmes and weeks in which a stored rollup differs from a fresh one, whatever its refresh key.
 
-    Rows that arrive late for an old snapshot, and programmes that are renamed or moved, do not change the
-    refresh key. This finds both from two key columns of each fact, far more cheaply than a rebuild would.
-    The rollups must be grouped by programme and week, as those of the dashboard are.
+    Late rows, corrections, a reload of the same date and renamed programmes all leave that key as it is. Groups
+    are `missing` from the store, `surplus` in it, or `changed` in their row count or any measure; means are compared
+    by their exact sums and counts. Nothing is changed. A label that a rollup is not grouped by is null.
     """
-    groups = [*HIERARCHY, "minggu_snapshot"]
-    counts = [
-        StoredRollup(warehouse.spark, rollup, folder)
-        .rows(FACT_ROWS.name)
-        .select(F.lit(rollup.name).alias("rollup_name"), *groups, FACT_ROWS.value().alias("covered_rows"))
-        for rollup in rollups
-    ]
-    for fact in dict.fromkeys(rollup.fact for rollup in rollups):
-        readers = F.explode(F.lit([rollup.name for rollup in rollups if rollup.fact is fact]))
-        counts.append(summarize(warehouse, [FACT_ROWS], groups, over=fact).withColumn("rollup_name", readers))
-    totals = [add_counts(name).alias(name) for name in ("covered_rows", FACT_ROWS.name)]
-    compared = union_by_name(counts).groupBy("rollup_name", *groups).agg(*totals)
-    return compared.where(F.col("covered_rows") != FACT_ROWS.value())
+    checked = _stored(warehouse, folder, rollups)
+    facts = _facts_of(warehouse, [item.rollup for item in checked])
+    labels, stored, fresh = [*HIERARCHY, WEEK], F.col("stored"), F.col("fresh")
+    findings = {
+        "missing_groups": stored.isNull(),
+        "surplus_groups": fresh.isNull(),
+        "changed_groups": stored.isNotNull() & fresh.isNotNull() & differs(stored, fresh),
+    }
+    counts = findings | {"stored_facts": stored[FACT_ROWS.name], "fresh_facts": fresh[FACT_ROWS.name]}
+    groups = union_by_name(
+        item.compared_with(warehouse, facts[item.rollup.fact]).select(
+            F.lit(item.rollup.name).alias("rollup_name"),
+            *(label if label in item.rollup.members else F.lit(None).cast("string").alias(label) for label in labels),
+            *(count.cast("long").alias(name) for name, count in counts.items()),
+        )
+        for item in checked
+    )
+    totals = groups.groupBy("rollup_name", *labels).agg(*(add_counts(name).alias(name) for name in counts))
+    return totals.where(F.greatest(*findings) > 0)
+
+
+def _stored(warehouse: Warehouse, folder: str, rollups: Sequence[Rollup]) -> list[StoredRollup]:
+    return [StoredRollup(warehouse.spark, rollup.under(warehouse.policy), folder) for rollup in rollups]
+
+
+def _weekly_totals(stored: StoredRollup) -> DataFrame:
+    measures = [measure.name for measure in stored.rollup.measures]
+    sizes = [F.count("*").alias("stored_rows"), add_counts(MERGED_ROWS.name).alias(MERGED_ROWS.name)]
+    totals = [F.sum(name).cast("double").alias(name) for name in measures]
+    return (
+        stored.rows(MERGED_ROWS.name)
+        .groupBy(WEEK)
+        .agg(*totals, *sizes)
+        .unpivot([WEEK, "stored_rows", MERGED_ROWS.name], measures, "measure", "total")
+        .select(F.lit(stored.rollup.name).alias("rollup_name"), WEEK, "measure", "total", "stored_rows", "merged_rows")
+    )
 
 
 def _report(stored: StoredRollup, action: str) -> DataFrame:
@@ -97,6 +131,10 @@ def _report(stored: StoredRollup, action: str) -> DataFrame:
     )
 
 
+def _facts_of(warehouse: Warehouse, rollups: Sequence[Rollup]) -> dict[Table, DataFrame]:
+    return {fact: _shared_rows(warehouse, fact, rollups) for fact in {rollup.fact for rollup in rollups}}
+
+
 def _shared_rows(warehouse: Warehouse, fact: Table, rollups: Sequence[Rollup]) -> DataFrame:
     """The fact, joined to the graduates in advance if several rollups would each shuffle it for that."""
     needs = [[*rollup.members, *members_of(rollup.measures)] for rollup in rollups if rollup.fact is fact]

@@ -11,6 +11,7 @@ from gradmart.model.tables import CALENDAR
 from gradmart.operators.aggregation import finish, merge, settle
 from gradmart.operators.filters import Filter, all_of
 from gradmart.operators.measures import Formula, Measure, aggregates_of, count, distinct_counts
+from gradmart.operators.rows import union_all
 from gradmart.plans.requests import arrange, measure_state
 from gradmart.plans.snapshots import Calendar, Snapshot
 from gradmart.rollups.definitions import DASHBOARD_ROLLUPS, Rollup
@@ -48,6 +49,11 @@ class StoredRollup:
     def is_fresh(self, calendar: Calendar) -> bool:
         return self.exists() and self.refresh_key() == calendar.refresh_key
 
+    def missing_loads(self, calendar: Calendar) -> list[Snapshot]:
+        """The loads, however old, whose facts the stored rollup does not hold."""
+        covered = set(self.store.latest().notes.get("snapshots", ()))
+        return [snapshot for snapshot in calendar.snapshots if snapshot.key not in covered]
+
     def only_lacks_loads(self, calendar: Calendar) -> bool:
         """Whether merging can bring it up to date: no load that it covers has been withdrawn or dated anew."""
         covered = set(self.store.latest().notes.get("snapshots", ()))
@@ -116,6 +122,18 @@ class StoredRollup:
         chosen = state.where(all_of(where, state.schema))
         return arrange(finish(chosen, by, resolved) if resolved else chosen.select(*by).distinct(), by, order)
 
+    def compared_with(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+        """Each group with its sums, counts and extremes as `stored`, and `fresh` from the `rows`; null if absent."""
+        members, measures = self.rollup.members, [*self.rollup.measures, FACT_ROWS]
+        states = {
+            "stored": self._read_state(self.store.latest(), []),
+            "fresh": settle(self._state(warehouse, rows), members, measures),
+        }
+        values = [item.name for item in aggregates_of(measures)]
+        both = union_all(state.select(*members, *values, F.lit(side).alias("side")) for side, state in states.items())
+        sides = {side: [F.max(F.when(both.side == side, both[name])).alias(name) for name in values] for side in states}
+        return both.groupBy(*members).agg(*(F.struct(*columns).alias(side) for side, columns in sides.items()))
+
     def _state(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
         return measure_state(warehouse, rows, [*self.rollup.measures, FACT_ROWS], self.rollup.members)
 
@@ -156,4 +174,4 @@ def covering_rollup(
     if warehouse.restricted or not covering:
         return None
     calendar = Calendar(warehouse)
-    return next((item for item in covering if item.is_fresh(calendar)), None)
+    return next((item for item in covering if item.is_fresh(calendar) and not item.missing_loads(calendar)), None)

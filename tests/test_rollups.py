@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from gradmart import Policy, equals, measure, none_of, open_warehouse, summarize, tables
 from gradmart.plans.snapshots import Calendar
 from gradmart.rollups import definitions, jobs
-from gradmart.rollups.refresh import refresh_rollups, rollup_drift
+from gradmart.rollups.policy import change_policy
+from gradmart.rollups.refresh import catch_up_rollups, refresh_rollups, rollup_drift
 from gradmart.rollups.sketches import estimate_graduates, sketch_graduates
-from gradmart.rollups.stored import StoredRollup
+from gradmart.rollups.stored import StoredRollup, covering_rollup
 from gradmart.sources.files import SharedPath
 from gradmart.sql_files import sql_for
 from tests.comparing import assert_rows, assert_same, rows_of, run_sql
@@ -27,6 +28,11 @@ def files_in(folder: str) -> set[Path]:
     return set(Path(folder).rglob("*"))
 
 
+def without_loads(warehouse, snapshots):
+    others = ~F.col("id_waktu").isin([snapshot.key for snapshot in snapshots]).eqNullSafe(True)
+    return warehouse.with_tables({table: warehouse[table].where(others) for table in (tables.CALENDAR, *tables.FACTS)})
+
+
 def a_week_later(warehouse):
     later = warehouse[tables.CALENDAR].withColumn("tanggal_refresh", F.date_add("tanggal_refresh", 7))
     return warehouse.with_tables({tables.CALENDAR: later})
@@ -125,9 +131,9 @@ def test_late_rows_and_renamed_programmes_show_as_drift(spark, folder_of, target
     assert_rows(
         rollup_drift(warehouse("new", ticks=3), target, rollups).drop("jenjang", "jurusan"),
         [
-            ("rollup_further_study", "old", "W", 1, 0),
-            ("rollup_further_study", "new", "W", 0, 1),
-            ("rollup_choices", None, "W", 1, 3),
+            ("rollup_further_study", "old", "W", 0, 1, 0, 1, 0),
+            ("rollup_further_study", "new", "W", 1, 0, 0, 0, 1),
+            ("rollup_choices", None, "W", 0, 0, 1, 1, 3),
         ],
     )
 
@@ -188,3 +194,43 @@ def test_sketches_stay_small_and_close_for_many_graduates(spark, dirty):
     summaries = sketch_graduates(dirty, rows, ["prodi_sk", "jenjang"])
     assert max(len(row.sketch) for row in summaries.collect()) < 17_000
     assert estimate_graduates(summaries, []).first() == (900_000, pytest.approx(300_007, rel=0.03))
+
+
+def test_a_reload_that_changes_values_but_no_count_shows_as_drift(spark, folder_of, target):
+    def warehouse(*pay: int):
+        return open_warehouse(spark, folder_of({tables.OUTCOMES: [{"take_home_pay": amount} for amount in pay]}))
+
+    rollups = [definitions.PAY, definitions.JOB_FIT, definitions.define("own", tables.OUTCOMES, [], ["pay_avg"])]
+    refresh_rollups(warehouse(1, 5, 9), target, rollups)
+    drift = rollup_drift(warehouse(1, 6, 9), target, rollups)
+    assert_rows(drift, [(name, None, None, None, None, 0, 0, 1, 3, 3) for name in ("rollup_pay", "own")])
+
+
+def test_a_ratings_rollup_that_is_three_loads_behind_catches_up_with_all(spark, dirty, target):
+    jobs.merge_latest_ratings(spark, without_loads(dirty, Calendar(dirty).dated[-3:]), target)
+    rollup, merged = definitions.YEARLY_SCORES, jobs.merge_latest_ratings(spark, dirty, target)
+    assert_same(merged.drop("merged_rows"), summarize(dirty, rollup.measures, rollup.members))
+
+
+def test_an_old_load_is_merged_although_the_refresh_key_has_not_moved(spark, dirty, target):
+    refresh_rollups(without_loads(dirty, Calendar(dirty).dated[:1]), target, FEW)
+    assert covering_rollup(dirty, target, ["choice_count"]) is None
+    totals = rows_of(catch_up_rollups(dirty, target, FEW))
+    assert rollup_drift(dirty, target, FEW).isEmpty() and covering_rollup(dirty, target, ["choice_count"])
+    written = files_in(target)
+    assert_rows(catch_up_rollups(dirty, target, FEW), totals)
+    assert files_in(target) == written
+
+
+def test_a_changed_policy_rebuilds_only_the_rollups_that_it_touches_and_holds_on_every_route(spark, folder_of, target):
+    rows = {
+        tables.QUESTIONNAIRE: [{"kode_field": "1:f8:1"}, {"kode_field": "1:f8:8"}],
+        tables.OUTCOMES: [{"status_alumni_sk": 1, "masa_tunggu_bekerja": 7}, {"status_alumni_sk": 2}],
+    }
+    figures = change_policy(spark, folder_of(rows), target, Policy(absorbed=("1", "8"), long_wait_months=7))
+    routes = ("request", "drill", "subtotals", "rollup", "live")
+    assert_rows(figures, [(route, None, 2, 2, 0, 0, 0, 1, 0) for route in routes])
+    stored = [StoredRollup(spark, rollup, target) for rollup in definitions.DASHBOARD_ROLLUPS]
+    assert [item.rollup.name for item in stored if item.store.latest().number > 1] == ["rollup_main", "rollup_job_wait"]
+    with pytest.raises(FileNotFoundError, match="as now defined"):
+        stored[0].answer(["absorbed"])
