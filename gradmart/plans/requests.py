@@ -15,7 +15,7 @@ from gradmart.operators.filters import Filter
 from gradmart.operators.measures import Measure, aggregates_of, distinct_counts, is_count, members_of
 from gradmart.operators.ordering import number_rows, sort_order
 from gradmart.operators.rows import union_by_name
-from gradmart.plans.star import Versions, label, owners, table_rows, with_members
+from gradmart.plans.star import Versions, label, one_key_per_label, owners, table_rows, with_members
 from gradmart.sources.warehouse import Warehouse
 
 
@@ -84,18 +84,27 @@ def measure_state(
     A dimension that only labels the groups is joined after the rows have been aggregated on its key. The
     fact is then grouped on a few integers instead of wide text, and a hot or missing employer shrinks to a
     handful of rows before it meets a join. That gains nothing where the aggregation would not shrink the
-    fact, so graduates are always joined first, and so is everything when the state holds sets of them.
+    fact, so graduates are always joined first. Sets of ids hardly shrink it either, and must not be shuffled a
+    second time to merge keys with equal labels; for them, such keys are made one beforehand.
     """
     inputs = members_of(measures)
     needed_early = [GRADUATE, *owners(rows, [*inputs, *(item.member for item in where)])]
-    late = [] if distinct_counts(measures) else [item for item in owners(rows, by) if item not in needed_early]
+    late = [item for item in owners(rows, by) if item not in needed_early]
+    if distinct_counts(measures):
+        late = [item for item in late if not item.table.grows and item.foreign_key not in (*by, *inputs)]
     present = set(rows.columns)
     late_members = [member for dimension in late for member in dimension.owned(by) if member not in present]
     early_members = [member for member in by if member not in late_members]
     keys = list(dict.fromkeys([*early_members, *(dimension.foreign_key for dimension in late)]))
 
-    state = accumulate(label(warehouse, rows, [*keys, *inputs], where, versions), keys, measures)
-    return merge(with_members(warehouse, state, late_members, versions), by, measures) if late else state
+    keyed = label(warehouse, rows, [*keys, *inputs], where, versions)
+    if distinct_counts(measures):
+        for dimension in late:
+            keyed = one_key_per_label(warehouse, keyed, dimension, dimension.owned(late_members), versions)
+    state = with_members(warehouse, accumulate(keyed, keys, measures), late_members, versions)
+    if late and not distinct_counts(measures):
+        return merge(state, by, measures)
+    return state.select(*by, *(column for column in state.columns if column not in (*by, *keys)))
 
 
 def measured_rows(

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from enum import Enum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradmart.functions.options import option_code
@@ -110,6 +110,19 @@ def with_members(
     return rows
 
 
+def one_key_per_label(
+    warehouse: Warehouse, rows: DataFrame, dimension: Dimension, members: Sequence[str], versions: Versions
+) -> DataFrame:
+    """The rows with a fixed dimension's foreign key replaced by the least one that has the same `members`.
+
+    Grouping by that key is grouping by the members, but far narrower. Where they are all null, so is the key.
+    """
+    key = dimension.foreign_key
+    labelled = dimension_members(warehouse, dimension, members, versions).dropna("all", subset=members)
+    stand_ins = labelled.select(key, F.min(key).over(Window.partitionBy(*members)).alias("_least"))
+    return lookup(rows, stand_ins, [key]).withColumn(key, F.col("_least")).drop("_least")
+
+
 def _missing(rows: DataFrame, members: Iterable[str]) -> list[str]:
     present = set(rows.columns)
     return [member for member in members if member not in present]

@@ -92,7 +92,7 @@ def respondents_from_rollup(spark: SparkSession, source: Source, target: str | N
     """
     stored = _built(spark, source, definitions.REASONS, target)
     grains = {"option": "kode_field", "level": "jenjang", "all": None}
-    return _at_grains(lambda by: stored.answer(["choice_count", "choice_respondents"], by), grains)
+    return stored.answer_each(["choice_count", "choice_respondents"], grains)
 
 
 def respondents_from_sketches(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

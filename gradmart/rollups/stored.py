@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from gradmart.model.measures import resolve
 from gradmart.model.tables import CALENDAR
-from gradmart.operators.aggregation import finish, merge, settle
+from gradmart.operators.aggregation import ID_BLOCK, finish, merge, settle
 from gradmart.operators.filters import Filter, all_of
 from gradmart.operators.measures import Formula, Measure, aggregates_of, count, distinct_counts
-from gradmart.operators.rows import union_all
+from gradmart.operators.rows import fan_out, union_all, union_by_name
 from gradmart.plans.requests import arrange, measure_state
 from gradmart.plans.snapshots import Calendar, Snapshot
 from gradmart.rollups.definitions import DASHBOARD_ROLLUPS, Rollup
+from gradmart.sources.inline import inline_rows
 from gradmart.sources.store import Draft, Edition, TableStore
 from gradmart.sources.warehouse import Warehouse
 
@@ -115,13 +116,26 @@ class StoredRollup:
         order: Mapping[str, str] | None = None,
     ) -> DataFrame:
         """Answer a request from the store alone, with exactly the result that the fact would give."""
-        if lacking := self.lacks(measures, by, where):
-            raise ValueError(f"{self.rollup.name} cannot answer this request: it lacks {', '.join(lacking)}")
-        resolved = resolve(measures, self.rollup.policy)
+        resolved = self._answerable(measures, by, where)
         state = self._read_state(self.store.latest(), resolved)
         chosen = state.where(all_of(where, state.schema))
         return arrange(finish(chosen, by, resolved) if resolved else chosen.select(*by).distinct(), by, order)
 
+    def answer_each(self, measures: Sequence[str | Measure], grains: Mapping[str, str | None]) -> DataFrame:
+        """The measures by each of several members, from one scan: the `grain`, and its `member`'s value as text.
+
+        `grains` names the members. One without a member is the overall total, which has a row even without facts.
+        """
+        members = [member for member in grains.values() if member]
+        resolved, by = self._answerable(measures, members), ["grain", "member"]
+        state = self._read_state(self.store.latest(), resolved)
+        entries = (
+            {"grain": F.lit(grain), "member": (F.col(member) if member else F.lit(None)).cast("string")}
+            for grain, member in grains.items()
+        )
+        totals = inline_rows(self.store.spark, [[grain] for grain in grains if not grains[grain]], "grain string")
+        return finish(union_by_name([fan_out(state, state.columns, entries), totals]), by, resolved)
+
     def compared_with(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
         """Each group with its sums, counts and extremes as `stored`, and `fresh` from the `rows`; null if absent."""
         members, measures = self.rollup.members, [*self.rollup.measures, FACT_ROWS]
@@ -134,6 +148,13 @@ class StoredRollup:
         sides = {side: [F.max(F.when(both.side == side, both[name])).alias(name) for name in values] for side in states}
         return both.groupBy(*members).agg(*(F.struct(*columns).alias(side) for side, columns in sides.items()))
 
+    def _answerable(
+        self, measures: Sequence[str | Measure], by: Sequence[str], where: Sequence[Filter] = ()
+    ) -> list[Measure]:
+        if lacking := self.lacks(measures, by, where):
+            raise ValueError(f"{self.rollup.name} cannot answer this request: it lacks {', '.join(lacking)}")
+        return resolve(measures, self.rollup.policy)
+
     def _state(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
         return measure_state(warehouse, rows, [*self.rollup.measures, FACT_ROWS], self.rollup.members)
 
@@ -144,7 +165,8 @@ class StoredRollup:
 
     def _write(self, draft: Draft, state: DataFrame, added: Iterable[Snapshot]) -> None:
         if distinct_counts(self._kept):
-            state = draft.replace(ID_SETS, state)
+            # In this order a group's labels are stored once for all its blocks.
+            state = draft.replace(ID_SETS, state.sortWithinPartitions(*self.rollup.members, ID_BLOCK))
         formulas = {item.name: item.value() for item in self.rollup.measures if isinstance(item, Formula)}
         draft.replace(GROUPS, settle(state, self.rollup.members, self._kept).withColumns(formulas))
 

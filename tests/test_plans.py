@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 from gradmart import Warehouse, compare, equals, open_warehouse, summarize, tables
 from gradmart.operators.joins import lookup, lookup_group
 from gradmart.operators.sizing import fits_broadcast, hot_values
+from gradmart.plans.requests import measure_state
 from gradmart.quality import grain, histories, keys, values
 from gradmart.reports import absorption, history, pay, ratings, reasons, selections, workplaces
+from gradmart.rollups.definitions import REASONS
+from gradmart.rollups.jobs import respondents_from_rollup
 from gradmart.sources.scratch import materialize
 from tests.comparing import assert_same
 
@@ -181,3 +184,11 @@ def test_exact_quantiles_scan_the_outcomes_once(spark, sample):
     percentiles.collect()
     executed = plan_of(percentiles).split("== Initial Plan ==")[0]
     assert "ReusedExchange" in executed and executed.count("Scan parquet") == len(tables_read(percentiles))
+
+
+def test_id_sets_are_shuffled_once_under_narrow_keys_and_scanned_once_for_all_grains(spark, sample):
+    state = measure_state(sample, sample[tables.CHOICES], REASONS.measures, REASONS.members)
+    (shuffle,) = [keys for keys in re.findall(r"hashpartitioning\((.*)\)", plan_of(state)) if "id_block" in keys]
+    narrow = {"tahun_lulus", "prodi_sk", "id_waktu", "id_indikator_evaluasi", "id_block"}
+    assert set(re.findall(r"(\w+)#", shuffle)) == narrow
+    assert len(re.findall("Location: ", plan_of(respondents_from_rollup(spark, sample)))) == 1
