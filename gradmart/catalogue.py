@@ -3,7 +3,7 @@
 from gradmart.learning import absorption as absorption_model
 from gradmart.learning import imputation, segments
 from gradmart.learning import pay as pay_effects
-from gradmart.loading import dimensions, facts, rebuild, rekeying, serving, validation, wages, weekly
+from gradmart.loading import dimensions, facts, master_data, rebuild, rekeying, serving, validation, wages, weekly
 from gradmart.quality import database, duplicates, grain, histories, keys, profile, values
 from gradmart.reports import (
     absorption,
@@ -123,6 +123,7 @@ JOBS_BY_TOPIC = {
         dimensions.load_employers,
         dimensions.load_businesses,
         dimensions.load_new_options,
+        master_data.load_programme_history,
         rekeying.rebuild_employer_keys,
         rebuild.rebuild_with_interim_loads,
     ),

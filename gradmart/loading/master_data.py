@@ -1,26 +1,27 @@
 """Updating the dimensions that come from lists and not from submissions: programmes and minimum wages.
 
-Both jobs continue from what is in the table store `target`, or else from `warehouse`. Applying the same list
+The jobs continue from what is in the table store `target`, or else from the warehouse. Applying the same list
 again changes nothing.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradmart.functions.logic import all_set
 from gradmart.loading.keys_in_use import highest_keys
 from gradmart.loading.wages import WAGE_IDENTITY, wages_in_force
 from gradmart.loading.working_copy import rewrite, working_copy
-from gradmart.model.tables import PROGRAMME_LIST, PROGRAMMES, WAGE_LIST, WAGES, Table
+from gradmart.model.tables import PROGRAMME_EXTRACTS, PROGRAMME_LIST, PROGRAMMES, WAGE_LIST, WAGES, Table
 from gradmart.operators.joins import lookup
 from gradmart.operators.ordering import assign_keys
-from gradmart.operators.rows import union_by_name
+from gradmart.operators.rows import fetch_small, last_per_key, union_by_name
 from gradmart.operators.upserts import unseen
-from gradmart.operators.versions import add_versions, close_versions
+from gradmart.operators.versions import add_versions, close_versions, follow_lists
+from gradmart.plans.snapshots import MAX_SNAPSHOTS
 from gradmart.sources.schema_check import conform
-from gradmart.sources.warehouse import Warehouse
+from gradmart.sources.warehouse import Source, Warehouse, open_warehouse
 
 
 def load_programmes(warehouse: Warehouse, listed: DataFrame, target: str, effective: date) -> DataFrame:
@@ -42,6 +43,22 @@ def load_programmes(warehouse: Warehouse, listed: DataFrame, target: str, effect
         return rewrite(draft, PROGRAMMES, closed.select(*versions.columns))
 
 
+def load_programme_history(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Keep programme history from the registrar's dated lists, through renames, moves, closures and reopenings.
+
+    Each date of `raw_programmes` is one complete list, in which a programme's last line counts. All lists are
+    applied at once, in date order. Returns every version, with `old_sk`: the stored key, or null for a new one.
+    """
+    warehouse = open_warehouse(spark, source)
+    lines, key = warehouse[PROGRAMME_EXTRACTS].withColumnRenamed("extracted_on", "valid_from"), PROGRAMMES.business_key
+    dates = sorted(day for (day,) in fetch_small(lines.select("valid_from").distinct(), MAX_SNAPSHOTS, "lists"))
+    entries = last_per_key(lines.where(all_set(key)), [key, "valid_from"], [PROGRAMME_EXTRACTS.key])
+    with working_copy(warehouse, target) as draft:
+        keys_above = highest_keys(draft, [PROGRAMMES])[PROGRAMMES]
+        versions = follow_lists(draft.read(PROGRAMMES.name), entries, dates, PROGRAMMES, keys_above)
+        return rewrite(draft, PROGRAMMES, versions)
+
+
 def load_wages(warehouse: Warehouse, listed: DataFrame, target: str) -> DataFrame:
     """Add the listed minimum wages that are new or revised, and return all wages.
 

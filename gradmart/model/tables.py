@@ -164,6 +164,9 @@ QUARANTINE = Table("quarantine", SUBMISSIONS.schema)
 
 # The lists by which programmes and minimum wages are kept up to date.
 PROGRAMME_LIST = Table("programme_list", fields(id_prodi=KEY, **_typed(TEXT, *PROGRAMMES.attributes)), grows=False)
+PROGRAMME_EXTRACTS = Table(
+    "raw_programmes", T.StructType([*fields(id_row=KEY, extracted_on=DATE), *PROGRAMME_LIST.schema]), grows=False
+)
 WAGE_LIST = Table("wage_list", fields(id_ump=KEY, tahun=TEXT, nama_provinsi=TEXT, nilai_ump=MONEY), grows=False)
 
 FACTS = (OUTCOMES, RATINGS, CHOICES)

@@ -6,15 +6,19 @@ Whatever is windowed per business key has first been reduced to its distinct dat
 key is bounded by the calendar and not by that key's rows.
 """
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradmart.functions.logic import all_set, differs
+from gradmart.functions.search import with_rank_among
 from gradmart.model.tables import VersionedTable
 from gradmart.operators.intervals import greatest_covering
 from gradmart.operators.joins import lookup
 from gradmart.operators.ordering import assign_keys
-from gradmart.operators.rows import last_per_key, union_by_name
+from gradmart.operators.rows import last_per_key, union_all, union_by_name
 from gradmart.sources.scratch import checkpoint
 
 # The number of the last day that a date can hold.
@@ -64,8 +68,42 @@ def add_versions(
     """
     opened = _opened_versions(versions, reports, table, skip_stale)
     opened = checkpoint(assign_keys(opened, table.key, keys_above, [table.business_key, "valid_from"]))
+    return _after_changes(versions, opened, opened, table)
+
+
+def follow_lists(
+    versions: DataFrame, entries: DataFrame, dates: Sequence[date], table: VersionedTable, keys_above: int
+) -> DataFrame:
+    """Like `add_versions`, for complete lists: a key that a list lacks is closed, and reopened if it returns.
 
-    first_changes = opened.groupBy(table.business_key).agg(F.min("valid_from").alias("closed_on"))
+    `entries` are as the reports there, and `dates` are those of all lists, ascending. For each key, the lists that
+    are not later than every date in its stored history are passed over.
+    """
+    key, values, day = table.business_key, F.struct(*table.attributes), F.col("valid_from")
+    heads = versions.where(all_set(key)).groupBy(key).agg(
+        F.max_by(values, F.when(F.col(table.flag), F.col(table.key))).alias("head"),
+        F.max(F.greatest("valid_from", "valid_to")).alias("settled_on"),
+    )
+    # A key can go missing only in the list right after one that has it, or after its stored history.
+    seen = union_all([entries.select(key, day), heads.select(key, "settled_on")])
+    next_list = F.get(F.lit(list(dates)).cast("array<date>"), "_lists").alias("valid_from")
+    expected = with_rank_among(seen, "_lists", day, dates).select(key, next_list).dropna()
+    days = union_by_name([entries.select(key, day, values.alias("listed")), expected]).groupBy(key, day)
+    pending = days.agg(F.max("listed").alias("listed")).join(heads, key, "left")
+    pending = pending.where(F.col("settled_on").isNull() | (day > F.col("settled_on")))
+
+    history = Window.partitionBy(key).orderBy(day)
+    before = F.when(F.row_number().over(history) == 1, F.col("head")).otherwise(F.lag("listed").over(history))
+    changes = pending.withColumn("before", before).where(differs(F.col("listed"), F.col("before")))
+    changes = changes.withColumn("valid_to", F.lead(day).over(history)).withColumn(table.flag, F.isnull("valid_to"))
+    changes = checkpoint(assign_keys(changes, table.key, keys_above, [key, "valid_from"]))
+    opened = changes.where(all_set("listed")).select(table.key, key, "listed.*", day, "valid_to", table.flag)
+    return _after_changes(versions, changes, opened, table)
+
+
+def _after_changes(versions: DataFrame, changes: DataFrame, opened: DataFrame, table: VersionedTable) -> DataFrame:
+    """The stored versions, the current ones closed on their key's first change, and the `opened` ones."""
+    first_changes = changes.groupBy(table.business_key).agg(F.min("valid_from").alias("closed_on"))
     stored = lookup(versions, first_changes, [table.business_key], probe=versions)
     closed = close_versions(stored, table, F.col("closed_on")).withColumn("old_sk", F.col(table.key))
     return union_by_name([closed, opened]).select(table.key, "old_sk", *table.columns[1:])

@@ -7,10 +7,10 @@ import pytest
 
 from gradmart import open_warehouse, tables
 from gradmart.cli import main
-from gradmart.loading.master_data import load_programmes
+from gradmart.loading.master_data import load_programme_history, load_programmes
 from gradmart.loading.wages import restate_wage_flags
 from gradmart.sources.inline import inline_rows
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_of
 from tests.warehouses import write_table
 
 FOUNDED, CHANGED = date(2020, 1, 1), date(2026, 8, 1)
@@ -64,3 +64,35 @@ def test_a_revised_wage_is_added_once_and_then_restates_the_facts(spark, folder_
     (revision,) = open_warehouse(spark, target)[tables.WAGES].where("ump_sk > 2").collect()
     assert (revision.nama_provinsi, revision.nilai_ump) == ("Barat", Decimal(101))
     assert_rows(restate_wage_flags(spark, target, target), [(1, 1, revision.ump_sk, 1, 0)])
+
+
+def history_list_by_list(stored: list, lines: list) -> list[tuple]:
+    versions, attributes = [row.asDict() for row in sorted(stored)], tables.PROGRAMMES.attributes
+    for day in sorted({line.extracted_on for line in lines}):
+        listed = {line.id_prodi: line for line in sorted(lines) if line.extracted_on == day}
+        for key in {*listed, *(version["id_prodi"] for version in versions)} - {None}:
+            if any(end and day <= end for row in stored if row.id_prodi == key for end in (row.valid_from, row.valid_to)):
+                continue
+            current = [version for version in versions if version["id_prodi"] == key and version["flag_prodi"]]
+            if current and key in listed and all(current[-1][name] == listed[key][name] for name in attributes):
+                continue
+            for version in current:
+                version.update(valid_to=day, flag_prodi=False)
+            if key in listed:
+                versions.append(dict(zip(tables.PROGRAMMES.columns, [None, *listed[key][2:], day, None, True])))
+    return [tuple(version.values()) for version in versions]
+
+
+@pytest.mark.parametrize("folder", ["sample_folder", "dirty_folder"])
+def test_dated_lists_give_the_history_of_applying_them_one_by_one(spark, request, folder, target):
+    warehouse = open_warehouse(spark, request.getfixturevalue(folder))
+    stored, lines = (warehouse[table].collect() for table in (tables.PROGRAMMES, tables.PROGRAMME_EXTRACTS))
+    versions = load_programme_history(spark, warehouse, target)
+    assert_rows(versions.drop("prodi_sk"), history_list_by_list(stored, lines))
+    assert versions.select("prodi_sk").distinct().count() == versions.count() > len(stored)
+    assert rows_of(load_programme_history(spark, warehouse, target).drop("old_sk")) == rows_of(versions.drop("old_sk"))
+
+
+def test_without_any_list_no_programme_is_closed(spark, folder_of):
+    folder = folder_of({tables.PROGRAMMES: [{"id_prodi": 501, "flag_prodi": True}]})
+    assert_rows(load_programme_history(spark, folder).select("old_sk", "flag_prodi"), [(1, True)])

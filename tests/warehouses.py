@@ -45,7 +45,7 @@ def write_table(path: str | Path, table: Table, rows: list[dict]) -> None:
 
 
 def write_warehouse(folder: Path, rows: Rows) -> str:
-    for table in (*tables.WAREHOUSE_TABLES, tables.SUBMISSIONS):
+    for table in (*tables.WAREHOUSE_TABLES, tables.SUBMISSIONS, tables.PROGRAMME_EXTRACTS):
         write_table(table_path(str(folder), table), table, rows.get(table, []))
     return str(folder)
 
@@ -166,4 +166,7 @@ def dirty_rows(seed: int) -> Rows:
     rows[tables.SUBMISSIONS] = submissions + random.choices(submissions, k=25)
     for table_rows in rows.values():
         random.shuffle(table_rows)
+    lines = [row(tables.PROGRAMME_LIST.schema) | {"id_prodi": key} for key in [None, *range(501, 511), 501, 510]]
+    days = [_DAYS[-1] + timedelta(days=offset) for offset in (-12, 0, 1, 2, 5, 8, 9, 30)]
+    rows[tables.PROGRAMME_EXTRACTS] = [line | {"extracted_on": day} for day in days for line in random.sample(lines, 9)]
     return rows
