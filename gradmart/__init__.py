@@ -11,12 +11,14 @@ from gradmart.plans.requests import summarize, summarize_across
 from gradmart.plans.snapshots import at_week
 from gradmart.plans.star import Versions, label
 from gradmart.session import build_session
+from gradmart.sources.export import Export
 from gradmart.sources.jdbc import Database
 from gradmart.sources.store import TableStore
 from gradmart.sources.warehouse import Warehouse, open_warehouse
 
 __all__ = [
     "Database",
+    "Export",
     "Policy",
     "TableStore",
     "Versions",

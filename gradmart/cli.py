@@ -22,6 +22,7 @@ from gradmart.model.tables import PROGRAMME_LIST, SUBMISSIONS, WAGE_LIST
 from gradmart.plans.access import scoped
 from gradmart.rollups.refresh import refresh_rollups, rollup_drift
 from gradmart.session import build_session
+from gradmart.sources.export import Export
 from gradmart.sources.jdbc import Database
 from gradmart.sources.parquet import read_parquet
 from gradmart.sources.split_questionnaire import with_merged_questionnaire
@@ -55,6 +56,8 @@ def _job_list() -> str:
 def _open(spark: SparkSession, options: Namespace) -> Warehouse:
     if options.source.startswith("jdbc:"):
         warehouse = Warehouse.from_database(spark, Database(options.source, **options.connection))
+    elif options.layout is not None:
+        warehouse = Warehouse.from_export(spark, Export(options.source, **options.layout))
     else:
         warehouse = open_warehouse(spark, options.source)
     warehouse = warehouse.under(Policy.from_json(options.policy))
@@ -133,6 +136,7 @@ def _parser() -> ArgumentParser:
         added.set_defaults(action=action, connection={})
         added.add_argument("source", help="the warehouse: a folder of Parquet tables, a table store or a JDBC URL")
         added.add_argument("--connection", type=_json_file, help="JSON file of JDBC properties, table_names, slices")
+        added.add_argument("--layout", type=_json_file, help="JSON file of an export's table_names and column_names")
         added.add_argument("--split-questionnaire", action="store_true", help="options and indicators are 4 tables")
         added.add_argument("--policy", type=_json_file, default={}, help="JSON file of code lists and thresholds")
         added.add_argument("--out", help="write the whole result to this new Parquet folder instead of previewing it")

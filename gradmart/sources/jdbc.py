@@ -4,16 +4,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
-from gradmart.model.tables import Table
-from gradmart.sources.schema_check import conform
+from gradmart.model.tables import INSTANT, Table
+from gradmart.sources.schema_check import adapt, conform
 
 # Without a fetch size, some databases send a whole slice to the executor's memory at once.
 _TRANSFER = {"fetchsize": "10000", "batchsize": "10000"}
 
-_INTEGERS = [T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType()]
-
 
 @dataclass(frozen=True)
 class Database:
@@ -32,8 +29,10 @@ class Database:
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
         """Read a table; one that grows is read in ranges of its key that together hold each row once."""
         ranges = self._key_ranges(spark, table) if table.grows and self.slices > 1 else {}
-        rows = spark.read.jdbc(self.url, self._name(table), properties=self._options(), **ranges)
-        return conform(table, _widen(rows, table))
+        # A date that is kept as a timestamp without zone must not be shifted by the zone of this machine.
+        as_written = {"preferTimestampNTZ": str(all(column.dataType != INSTANT for column in table.schema))}
+        rows = spark.read.jdbc(self.url, self._name(table), properties=as_written | self._options(), **ranges)
+        return adapt(table, rows)
 
     def create(self, table: Table, rows: DataFrame) -> None:
         """Copy rows into a new database table. Fails if the table exists."""
@@ -53,19 +52,3 @@ class Database:
         if first is None:
             return {}
         return {"column": table.key, "lowerBound": first, "upperBound": last, "numPartitions": self.slices}
-
-
-def _widen(rows: DataFrame, table: Table) -> DataFrame:
-    """Cast the columns that the database holds in a narrower type, such as 32-bit serial keys."""
-    stored = {column.name: column.dataType for column in rows.schema}
-    narrow = [column for column in table.schema if _fits_in(stored.get(column.name), column.dataType)]
-    return rows.withColumns({column.name: rows[column.name].cast(column.dataType) for column in narrow})
-
-
-def _fits_in(stored: T.DataType | None, declared: T.DataType) -> bool:
-    if stored in _INTEGERS and declared in _INTEGERS:
-        return _INTEGERS.index(stored) <= _INTEGERS.index(declared)
-    if isinstance(stored, T.DecimalType) and isinstance(declared, T.DecimalType):
-        whole_digits_fit = stored.precision - stored.scale <= declared.precision - declared.scale
-        return whole_digits_fit and stored.scale <= declared.scale
-    return False

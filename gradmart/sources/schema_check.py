@@ -1,9 +1,12 @@
 """Holding stored tables to their declared schemas."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
 
-from gradmart.model.tables import Table
+from gradmart.functions.dates import utc_date
+from gradmart.model.tables import DATE, INSTANT, Table
+
+_INTEGERS = [T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType()]
 
 
 class SchemaDriftError(ValueError):
@@ -22,6 +25,30 @@ def conform(table: Table, rows: DataFrame) -> DataFrame:
     return rows.select(*table.columns)
 
 
+def adapt(table: Table, rows: DataFrame) -> DataFrame:
+    """Like `conform`, for another system's table. Narrower numbers are widened, and timestamps give their dates."""
+    stored = {column.name: column.dataType for column in rows.schema}
+
+    def converted(name: str, declared: T.DataType) -> Column:
+        if (stored[name], declared) == (INSTANT, DATE):
+            return utc_date(rows[name])
+        if (stored[name], declared) == (T.TimestampNTZType(), DATE) or _fits_in(stored[name], declared):
+            return rows[name].cast(declared)
+        return rows[name]
+
+    present = [column for column in table.schema if column.name in stored]
+    return conform(table, rows.withColumns({field.name: converted(field.name, field.dataType) for field in present}))
+
+
+def _fits_in(stored: T.DataType, declared: T.DataType) -> bool:
+    if stored in _INTEGERS and declared in _INTEGERS:
+        return _INTEGERS.index(stored) <= _INTEGERS.index(declared)
+    if isinstance(stored, T.DecimalType) and isinstance(declared, T.DecimalType):
+        whole_digits_fit = stored.precision - stored.scale <= declared.precision - declared.scale
+        return whole_digits_fit and stored.scale <= declared.scale
+    return False
+
+
 def _differences(owner: str, declared: T.StructType, stored: T.StructType) -> list[str]:
     problems = []
     for field in declared:

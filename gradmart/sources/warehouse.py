@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gradmart.model.policy import STANDARD_POLICY, Policy
 from gradmart.model.tables import FACTS, GRADUATES, QUARANTINE, SUBMISSIONS, WAREHOUSE_TABLES, Table
 from gradmart.operators.joins import lookup
+from gradmart.sources.export import Export
 from gradmart.sources.jdbc import Database
 from gradmart.sources.parquet import read_parquet, table_path
 from gradmart.sources.schema_check import conform
@@ -73,6 +74,11 @@ class Warehouse:
         """Tables in a relational database."""
         return cls(spark, lambda table: database.read(spark, table))
 
+    @classmethod
+    def from_export(cls, spark: SparkSession, export: Export) -> Warehouse:
+        """Parquet tables under another system's names."""
+        return cls(spark, lambda table: export.read(spark, table))
+
     @classmethod
     def from_catalog(cls, spark: SparkSession, namespace: str) -> Warehouse:
         """Tables or views in a namespace of the session's catalog."""

@@ -2,19 +2,18 @@
 
 from datetime import datetime, timezone
 from math import isclose
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gradmart.model.tables import SUBMISSIONS, WAREHOUSE_TABLES
-from gradmart.sources.parquet import table_path
-
 
 def run_sql(folder: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in (*WAREHOUSE_TABLES, SUBMISSIONS):
-            connection.read_parquet(table_path(folder, table)).create_view(table.name)
+        for path in Path(folder).glob("*.parquet"):
+            if path.stem in statement:
+                connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 

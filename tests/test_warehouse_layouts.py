@@ -1,14 +1,19 @@
 """Other layouts of a warehouse give the same answers: a split questionnaire, and the serving copy."""
 
+from datetime import date
+
 import pytest
+from pyspark.sql import functions as F
 
-from gradmart import Database, Warehouse, label, open_warehouse, scoped, summarize, tables
+from gradmart import Database, Export, Warehouse, label, open_warehouse, scoped, summarize, tables
 from gradmart.loading.dimensions import load_graduates
 from gradmart.loading.serving import publish_serving_copy
 from gradmart.quality.database import embedded_database
+from gradmart.quality.links import questionnaire_links
 from gradmart.rollups.definitions import BY_EMPLOYER, MAIN, REASONS, SCORES
 from gradmart.sources.inline import inline_rows
 from gradmart.sources.parquet import table_path
+from gradmart.sources.schema_check import SchemaDriftError
 from gradmart.sources.split_questionnaire import SPLIT_TABLES, with_merged_questionnaire
 from tests.comparing import assert_rows, assert_same, rows_of
 from tests.warehouses import write_table
@@ -35,6 +40,38 @@ def test_four_tables_with_the_same_keys_become_one_questionnaire(spark, folder_o
     )
     rated = label(warehouse, warehouse[tables.RATINGS], ["kode_field", "label_pertanyaan", "jenis_skala", "grup_gap"])
     assert_rows(rated, [("r1", "Ethics", "range", "ethics")])
+    assert_rows(
+        questionnaire_links(warehouse).where("label is not null").drop("tanggal_refresh", "rating_avg"),
+        [
+            ("status", "1:f8:1", "working", 1, 1, 1),
+            ("field_fit", "1:f14:2", "close", 1, 1, 1),
+            ("level_fit", "1:f15:1", "equal", 1, 1, 1),
+            ("rating", "r1", "Ethics", 1, None, None),
+        ],
+    )
+
+
+@pytest.mark.parametrize("loaded", ["TIMESTAMP '2026-02-02 23:30:00Z'", "TIMESTAMP_NTZ '2026-02-02 23:30:00'"])
+def test_an_export_is_read_under_the_callers_names_with_dates_as_timestamps(spark, tmp_path, settings, loaded):
+    texts = [F.lit("x").alias(column) for column in tables.CALENDAR.columns[1:4]]
+    spark.sql(f"SELECT 7 AS `load.id`, {loaded} AS loaded").select("*", *texts).write.parquet(f"{tmp_path}/t.parquet")
+
+    def opened(**columns: str) -> Warehouse:
+        return Warehouse.from_export(spark, Export(str(tmp_path), {"dim_waktu": "t"}, {"dim_waktu": columns}))
+
+    with settings({"spark.sql.session.timeZone": "Asia/Jakarta"}):
+        loads = opened(id_waktu="load.id", tanggal_refresh="loaded")[tables.CALENDAR]
+        assert_rows(loads, [(7, "x", "x", "x", date(2026, 2, 2))])
+    with pytest.raises(SchemaDriftError, match="^t.refreshed is missing$"):
+        opened(id_waktu="load.id", tanggal_refresh="refreshed")[tables.CALENDAR]
+
+
+def test_a_database_may_keep_load_dates_as_timestamps(spark, dirty):
+    loads = dirty[tables.CALENDAR]
+    with embedded_database(spark) as database:
+        stamped = loads.withColumn("tanggal_refresh", F.col("tanggal_refresh").cast("timestamp_ntz"))
+        stamped.write.jdbc(database.url, tables.CALENDAR.name)
+        assert_same(database.read(spark, tables.CALENDAR), loads)
 
 
 def test_a_database_table_with_other_columns_is_read_through_a_select(spark):
