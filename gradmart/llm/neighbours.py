@@ -21,7 +21,9 @@ SHARD_VECTORS = 8_192
 MIN_SHARDS = 4
 BLOCK_QUERIES = 16_384
 
-_NODE = "dimensions int, shard int, node int, vec_ids array<long>, vector array<double>, edges array<int>, entry boolean"
+_NODE = (
+    "dimensions int, shard int, node int, vec_ids array<long>, vector array<double>, edges array<int>, entry boolean"
+)
 
 
 def build_index(

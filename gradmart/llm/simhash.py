@@ -46,7 +46,8 @@ def window_fingerprints(rows: DataFrame, sizes: Collection[int]) -> DataFrame:
     carried, widest = rows.columns, max(STRIDES[size] for size in sizes)
     lengths = sorted({size // STRIDES[size] for size in sizes})
     planes = [f"plane_{plane}" for plane in range(widest.bit_length())]
-    rows = _counts_per_stride(rows, sizes, planes).withColumn("step", F.expr(f"explode(sequence(0, size({planes[-1]})))"))
+    rows = _counts_per_stride(rows, sizes, planes)
+    rows = rows.withColumn("step", F.explode(F.sequence(F.lit(0), F.size(planes[-1]))))
 
     total = []
     for steps in range(1, lengths[-1] + 1):
