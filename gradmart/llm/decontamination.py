@@ -109,7 +109,7 @@ def _candidates(windows: DataFrame, index: DataFrame, radius: int) -> DataFrame:
     near = windows.join(F.broadcast(index), "key").where(F.expr("bit_count(fingerprint ^ indexed)") <= radius)
     start = F.greatest(F.col("position") - F.col("offset"), F.lit(0))
     passage = F.array_join(F.slice("words", start + 1, F.col("length")), " ")
-    return near.select("doc_id", "item", start.alias("start"), passage.alias("passage")).distinct()
+    return near.groupBy("doc_id", "item", passage.alias("passage")).agg(F.min(start).alias("start"))
 
 
 def _shingle_weights(items: DataFrame, shingle_words: int, item_count: int) -> DataFrame:

@@ -15,7 +15,8 @@ BLOCKS = 4
 BLOCK_BITS = 64 // BLOCKS
 
 # The sizes that a window can have, in words, and how many words apart the windows of each size start.
-STRIDES = {1: 1, 2: 1, 3: 1} | {steps * stride: stride for stride in (1, 2, 4, 8, 16) for steps in (4, 5, 6, 7)}
+STRIDES = {1: 1, 2: 1, 3: 1, 4: 2, 6: 2, 8: 4}
+STRIDES |= {steps * stride: stride for stride in (4, 8, 16, 32) for steps in (3, 4, 5)}
 
 
 def window_size(words: Column) -> Column:
