@@ -1,19 +1,27 @@
 """Searching a short sorted list that is known in advance, such as band edges or load dates."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-def with_rank_among(rows: DataFrame, name: str, value: Column, ascending: Sequence) -> DataFrame:
-    """Add how many of the `ascending` values are at most `value`; none are at most null.
+class SortedValues:
+    """Distinct numbers, dates or texts of one `kind`, ascending, as a single `array` expression."""
 
-    This is a binary search in one array, with an expression for each halving, so it stays in generated code.
-    """
-    listed, rank = F.lit(list(ascending)), F.col(name)
-    rows = rows.withColumn(name, F.lit(0))
-    for bit in reversed(range(len(ascending).bit_length())):
-        further = rank + (1 << bit)
-        rows = rows.withColumn(name, F.when(F.get(listed, further - 1) <= value, further).otherwise(rank))
-    return rows
+    def __init__(self, values: Iterable, kind: T.DataType):
+        ascending = sorted(set(values) - {None})
+        self.count = len(ascending)
+        # One text literal, because a list would become an expression with a child for each value.
+        listed = F.split(F.lit("\0".join(map(str, ascending))), "\0")
+        self.array = F.slice(listed, 1, self.count).cast(T.ArrayType(kind))
+
+    def rank(self, value: Column) -> Column:
+        """How many of the values are at most `value`, by binary search. None are at most null."""
+        steps = F.lit([1 << bit for bit in reversed(range(max(self.count.bit_length(), 1)))])
+
+        def advance(rank: Column, step: Column) -> Column:
+            return F.when(F.get(self.array, rank + step - 1) <= value, rank + step).otherwise(rank)
+
+        return F.aggregate(steps, F.lit(0), advance)

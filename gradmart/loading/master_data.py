@@ -51,7 +51,7 @@ def load_programme_history(spark: SparkSession, source: Source, target: str | No
     """
     warehouse = open_warehouse(spark, source)
     lines, key = warehouse[PROGRAMME_EXTRACTS].withColumnRenamed("extracted_on", "valid_from"), PROGRAMMES.business_key
-    dates = sorted(day for (day,) in fetch_small(lines.select("valid_from").distinct(), MAX_SNAPSHOTS, "lists"))
+    dates = [day for (day,) in fetch_small(lines.select("valid_from").distinct(), MAX_SNAPSHOTS, "lists")]
     entries = last_per_key(lines.where(all_set(key)), [key, "valid_from"], [PROGRAMME_EXTRACTS.key])
     with working_copy(warehouse, target) as draft:
         keys_above = highest_keys(draft, [PROGRAMMES])[PROGRAMMES]

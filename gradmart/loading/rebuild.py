@@ -6,9 +6,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gradmart.functions.logic import all_set
-from gradmart.functions.search import with_rank_among
+from gradmart.functions.search import SortedValues
 from gradmart.loading.facts import fact_rows, with_outcome_keys
 from gradmart.loading.rekeying import renumber
 from gradmart.loading.submissions import answers_of, last_submitted, without_copies
@@ -104,8 +105,8 @@ def _weekly_loads(warehouse: Warehouse) -> list[date]:
 
 def _answer_spans(answers: DataFrame, load_dates: list[date]) -> DataFrame:
     """The answers that some snapshot shows, with an `answer_no` and the first and last snapshot that does."""
-    received = with_rank_among(answers, "loads_before", F.col("received_on"), load_dates)
-    shown = last_submitted(received.withColumn("first_load", F.col("loads_before") + 1), ["id_alumni", "first_load"])
+    loads_before = SortedValues(load_dates, T.DateType()).rank(F.col("received_on"))
+    shown = last_submitted(answers.withColumn("first_load", loads_before + 1), ["id_alumni", "first_load"])
     replaced_in = F.lead("first_load").over(Window.partitionBy("id_alumni").orderBy("first_load"))
     spans = shown.withColumn("last_load", F.coalesce(replaced_in - 1, F.lit(len(load_dates))))
     return assign_keys(spans, "answer_no", 0, ["id_alumni"], then_by=["first_load"])

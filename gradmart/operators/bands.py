@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradmart.functions.search import with_rank_among
+from gradmart.functions.search import SortedValues
 from gradmart.operators.aggregation import accumulate, finish
 from gradmart.operators.measures import Measure
 
@@ -18,9 +18,10 @@ def measure_bands(rows: DataFrame, value: str, bands: DataFrame, measures: Seque
     band adds its own up.
     """
     name, lower, upper = bands.columns
-    cuts = sorted({bound for row in bands.select(lower, upper).collect() for bound in row} - {None})
-    valued = with_rank_among(rows.where(F.col(value).isNotNull()), "_segment", F.col(value), cuts)
-    ranged = with_rank_among(with_rank_among(bands, "_first", F.col(lower), cuts), "_end", F.col(upper), cuts)
-    first, last = F.col("_first"), F.when(F.col(upper).isNull(), len(cuts)).otherwise(F.col("_end") - 1)
-    covered = ranged.select(name, F.explode_outer(F.when(first <= last, F.sequence(first, last))).alias("_segment"))
+    bounds = bands.select(F.explode(F.array(lower, upper)).alias("bound"))
+    cuts = SortedValues((row.bound for row in bounds.collect()), bounds.schema["bound"].dataType)
+    valued = rows.where(F.col(value).isNotNull()).withColumn("_segment", cuts.rank(F.col(value)))
+    first = cuts.rank(F.col(lower))
+    last = F.when(F.col(upper).isNull(), cuts.count).otherwise(cuts.rank(F.col(upper)) - 1)
+    covered = bands.select(name, F.explode_outer(F.when(first <= last, F.sequence(first, last))).alias("_segment"))
     return finish(covered.join(accumulate(valued, ["_segment"], measures), "_segment", "left"), [name], measures)

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradmart.functions.logic import all_set, differs
-from gradmart.functions.search import with_rank_among
-from gradmart.model.tables import VersionedTable
+from gradmart.functions.search import SortedValues
+from gradmart.model.tables import DATE, VersionedTable
 from gradmart.operators.intervals import greatest_covering
 from gradmart.operators.joins import lookup
 from gradmart.operators.ordering import assign_keys
@@ -76,7 +76,7 @@ def follow_lists(
 ) -> DataFrame:
     """Like `add_versions`, for complete lists: a key that a list lacks is closed, and reopened if it returns.
 
-    `entries` are as the reports there, and `dates` are those of all lists, ascending. For each key, the lists that
+    `entries` are as the reports there, and `dates` are those of all lists. For each key, the lists that
     are not later than every date in its stored history are passed over.
     """
     key, values, day = table.business_key, F.struct(*table.attributes), F.col("valid_from")
@@ -86,8 +86,8 @@ def follow_lists(
     )
     # A key can go missing only in the list right after one that has it, or after its stored history.
     seen = union_all([entries.select(key, day), heads.select(key, "settled_on")])
-    next_list = F.get(F.lit(list(dates)).cast("array<date>"), "_lists").alias("valid_from")
-    expected = with_rank_among(seen, "_lists", day, dates).select(key, next_list).dropna()
+    lists = SortedValues(dates, DATE)
+    expected = seen.select(key, F.get(lists.array, lists.rank(day)).alias("valid_from")).dropna()
     days = union_by_name([entries.select(key, day, values.alias("listed")), expected]).groupBy(key, day)
     pending = days.agg(F.max("listed").alias("listed")).join(heads, key, "left")
     pending = pending.where(F.col("settled_on").isNull() | (day > F.col("settled_on")))
