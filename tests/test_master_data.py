@@ -71,7 +71,8 @@ def history_list_by_list(stored: list, lines: list) -> list[tuple]:
     for day in sorted({line.extracted_on for line in lines}):
         listed = {line.id_prodi: line for line in sorted(lines) if line.extracted_on == day}
         for key in {*listed, *(version["id_prodi"] for version in versions)} - {None}:
-            if any(end and day <= end for row in stored if row.id_prodi == key for end in (row.valid_from, row.valid_to)):
+            ends = [end for row in stored if row.id_prodi == key for end in (row.valid_from, row.valid_to) if end]
+            if ends and day <= max(ends):
                 continue
             current = [version for version in versions if version["id_prodi"] == key and version["flag_prodi"]]
             if current and key in listed and all(current[-1][name] == listed[key][name] for name in attributes):
