@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradmart.model.measures import resolve
@@ -145,8 +145,12 @@ class StoredRollup:
         }
         values = [item.name for item in aggregates_of(measures)]
         both = union_all(state.select(*members, *values, F.lit(side).alias("side")) for side, state in states.items())
-        sides = {side: [F.max(F.when(both.side == side, both[name])).alias(name) for name in values] for side in states}
-        return both.groupBy(*members).agg(*(F.struct(*columns).alias(side) for side, columns in sides.items()))
+
+        def values_on(side: str) -> Column:
+            found = (F.max(F.when(both.side == side, both[name])).alias(name) for name in values)
+            return F.when(F.bool_or(both.side == side), F.struct(*found)).alias(side)
+
+        return both.groupBy(*members).agg(*map(values_on, states))
 
     def _answerable(
         self, measures: Sequence[str | Measure], by: Sequence[str], where: Sequence[Filter] = ()
