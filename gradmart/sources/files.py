@@ -40,11 +40,14 @@ class SharedPath:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create(text.encode())
+
+    def create(self, content: bytes) -> None:
         """Create the file whole or not at all. An existing file is never replaced."""
         pending = self._path.suffix(f".{uuid4().hex}.pending")
         stream = self._files.create(pending, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._files.rename(pending, self._path):

@@ -3,6 +3,8 @@
 from pathlib import Path
 from shutil import copytree
 from types import SimpleNamespace
+from urllib.parse import urlparse
+from zipfile import ZipFile
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from gradmart.reports.exports import export_choices, read_week
 from gradmart.sources.parquet import read_parquet
 from gradmart.sources.schema_check import SchemaDriftError
 from gradmart.sources.scratch import shared_folder
+from gradmart.sources.shipping import ship_library
 from tests.comparing import assert_rows, assert_same
 
 
@@ -175,3 +178,11 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(session({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session({}))
+
+
+def test_the_library_is_shipped_to_the_executors_once(spark):
+    for session in (spark, spark.newSession()):
+        ship_library(session)
+    (archive,) = [file for file in spark.sparkContext.listFiles if "/library-" in file]
+    with ZipFile(urlparse(archive).path) as shipped:
+        assert "gradmart/sources/shipping.py" in shipped.namelist()
