@@ -21,6 +21,8 @@ WORD_START = "▁"
 COST_SCALE = 1 << 16
 # A byte that no piece covers is a token of its own, which costs this many nats more than the rarest piece.
 FALLBACK_PENALTY = 10.0
+# Below this many branches a step on arrays costs more than walking each branch on its own.
+FEW_BRANCHES = 32
 
 
 def read_pieces(path: str) -> dict[str, float]:
@@ -67,7 +69,7 @@ class UnigramModel:
             for byte in piece.encode():
                 state = moves.setdefault(state << 8 | byte, len(moves) + 1)
             costs[state] = round(-log_probability * COST_SCALE)
-        ordered = sorted(moves.items())
+        self._move_to, self._cost_of, ordered = moves, costs, sorted(moves.items())
         self._moves = np.array([move for move, _ in ordered] + [np.iinfo(np.int64).max])
         self._targets = np.array([state for _, state in ordered], np.int64)
         self._costs = np.array([costs.get(state, -1) for state in range(len(moves) + 1)])
@@ -82,7 +84,7 @@ class UnigramModel:
         word = word[np.diff(offsets)[word] > 0]
         place, node = offsets[word], np.zeros(len(word), np.int64)
         level = _Level.root()
-        while len(word):
+        while len(word) > FEW_BRANCHES:
             edge = node << 8 | data[place]
             new = run_starts(edge)
             node, level = np.cumsum(new) - 1, self._descend(level, edge[new] >> 8, edge[new] & 0xFF)
@@ -90,8 +92,24 @@ class UnigramModel:
             ended, terminal = word[~goes_on], node[~goes_on]
             counts[ended], costs[ended] = level.count[terminal], level.cost[terminal]
             word, place, node = word[goes_on], place[goes_on] + 1, node[goes_on]
+        for long, at, branch in zip(word, place, node):
+            begun = level.begun[:, level.begun_offsets[branch] : level.begun_offsets[branch + 1]].T.tolist()
+            costs[long], counts[long] = self._walk(begun, data[at : offsets[long + 1]].tobytes())
         return counts, costs
 
+    def _walk(self, begun: list, rest: bytes) -> tuple[int, int]:
+        """The same steps along one branch, from the pieces under way at its node: the cost and count at its end."""
+        for byte in rest:
+            _, cost, count = begun[0]
+            best, extended = (cost + self.fallback_cost, count + 1), []
+            for state, cost, count in begun:
+                if state := self._move_to.get(state << 8 | byte):
+                    extended.append((state, cost, count))
+                    if state in self._cost_of:
+                        best = min(best, (cost + self._cost_of[state], count + 1))
+            begun = [(0, *best), *extended]
+        return begun[0][1:]
+
     def _descend(self, above: _Level, parent: np.ndarray, byte: np.ndarray) -> _Level:
         """Score the nodes that each add a byte to a parent, by extending the pieces that are under way there."""
         inherited = np.diff(above.begun_offsets)[parent]

@@ -47,7 +47,7 @@ def odd_rows() -> Rows:
         (6, "Émile zegt \x00 日本語 \U0001f393 <|endoftext|> it's\x1c1,5"),
         (7, long),
         (8, long + " and more"),
-        (9, "x" * 3_000),
+        (9, "x" * 20_000),
         (10, plain),
         (10, plain),
         (None, plain),

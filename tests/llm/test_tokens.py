@@ -3,6 +3,7 @@
 import os
 from pathlib import Path
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -106,11 +107,13 @@ def test_no_documents_give_no_token_files(spark, target):
 @given(
     st.dictionaries(st.text("abé", min_size=1, max_size=4), st.sampled_from([-1.0, -2.0, -3.0]), max_size=20),
     st.lists(st.text("abcé", max_size=10), max_size=30),
+    st.integers(0, 4),
 )
 @settings(deadline=None, database=None)
-def test_the_trie_segments_each_word_as_a_search_of_its_own_would(vocabulary, texts):
+def test_the_trie_segments_each_word_as_a_search_of_its_own_would(vocabulary, texts, few_branches):
     model = UnigramModel(vocabulary)
-    counts, costs = model.segment(pa.array(texts, pa.string()))
+    with patch("gradmart.llm.unigram.FEW_BRANCHES", few_branches):
+        counts, costs = model.segment(pa.array(texts, pa.string()))
     expected = [viterbi(text.encode(), costs_of(vocabulary), model.fallback_cost) for text in texts]
     assert list(zip(costs, counts)) == expected
 
