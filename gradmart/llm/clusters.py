@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradmart.operators.components import connected_components
+from gradmart.sources.shipping import ship_library
 
 LINKS_PER_BLOCK = 1 << 19
 
@@ -19,6 +20,7 @@ def clusters_of(links: DataFrame) -> DataFrame:
     documents. That shortens the chains which the distributed search must then follow, at a pass for each halving.
     A document that is the least of its component has no row.
     """
+    ship_library(links.sparkSession)
     blocks = max(1, ceil(links.count() / LINKS_PER_BLOCK))
     dealt = links.select("left_id", "right_id", F.pmod(F.xxhash64("left_id", "right_id"), F.lit(blocks)).alias("block"))
     stars = dealt.groupBy("block").applyInArrow(_stars, "doc_id long, least long")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from gradmart.llm.arrays import lists_to_matrix, matrix_to_lists, offsets_of, ranges, to_lists
 from gradmart.llm.proximity_graph import SEARCHES_AT_ONCE, GraphSettings, ProximityGraph
 from gradmart.llm.staging import keep
+from gradmart.sources.shipping import ship_library
 
 SHARD_VECTORS = 8_192
 MIN_SHARDS = 4
@@ -53,6 +54,7 @@ def build_index(
             }
         )
 
+    ship_library(embeddings.sparkSession)
     shards = max(MIN_SHARDS, ceil(embeddings.count() / shard_vectors))
     dealt = _usable(embeddings).withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
     graphs = dealt.repartitionById(shards, "shard").groupBy("dimensions", "shard").applyInArrow(build, _NODE)
@@ -113,6 +115,7 @@ def _search(index: DataFrame, queries: DataFrame, k: int, propose: Callable) ->
         cells = rows.withColumn("cell", F.col("shard") * blocks + F.col("block"))
         return cells.repartitionById(shards * blocks, "cell").groupBy("cell", "dimensions")
 
+    ship_library(index.sparkSession)
     shards = 1 + index.agg(F.coalesce(F.max("shard"), F.lit(0))).first()[0]
     blocks = max(1, ceil(queries.count() / BLOCK_QUERIES))
     nodes = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))

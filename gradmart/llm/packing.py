@@ -17,6 +17,7 @@ from gradmart.llm.documents import decodable, quoted, texts_of
 from gradmart.llm.staging import keep
 from gradmart.llm.tokenizing import encoder_for, ship_tokenizer
 from gradmart.llm.words import small_batches
+from gradmart.sources.shipping import ship_library
 
 # Pieces are packed in random groups of about this many. Each group leaves about one sequence part empty.
 GROUP_PIECES = 16_384
@@ -57,6 +58,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIEC
     pieces are all placed, and no pieces give no rows. The pieces are stored first, so that a task that is run again
     packs the same ones in the same way.
     """
+    ship_library(pieces.sparkSession)
     kept = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
     numbered = pieces.select(
         F.monotonically_increasing_id().alias("number"),

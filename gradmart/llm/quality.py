@@ -18,6 +18,7 @@ from gradmart.llm.documents import known_labels, texts_of
 from gradmart.llm.staging import keep, workspace
 from gradmart.llm.text_statistics import STATISTICS, text_statistics
 from gradmart.llm.words import small_batches
+from gradmart.sources.shipping import ship_library
 
 # Ridge scores are rounded to this step, and clipped to between -1 and 2, before they are calibrated.
 CALIBRATION_STEP = 0.001
@@ -62,6 +63,7 @@ class QualityModel:
                 score = np.interp(features @ self.weights, self.raw_scores, self.probabilities)
                 yield pa.record_batch({"doc_id": batch["doc_id"], "score": score})
 
+        ship_library(described.sparkSession)
         return described.mapInArrow(apply, "doc_id long, score double")
 
 
@@ -84,6 +86,7 @@ def describe_documents(documents: DataFrame) -> DataFrame:
             statistics = matrix_to_lists(text_statistics(batch["text"]))
             yield pa.record_batch({"doc_id": batch["doc_id"], "statistics": statistics})
 
+    ship_library(documents.sparkSession)
     return texts_of(documents).mapInArrow(describe, "doc_id long, statistics array<double>")
 
 
@@ -97,6 +100,7 @@ def fit_quality(
     seed: int = 0,
 ) -> QualityModel:
     """Fit a model to rows of `describe_documents`. `bandwidth` is the kernel's, in standard deviations."""
+    ship_library(described.sparkSession)
     with workspace(described.sparkSession, "quality") as stage:
         examples = stage(described.join(known_labels(labels, label), "doc_id").select("statistics", "label"))
         spreads = examples.agg(*(F.stddev_pop(F.col("statistics")[i]) for i in range(len(STATISTICS)))).first()

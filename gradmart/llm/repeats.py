@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from gradmart.llm.arrays import offsets_of, ranges, runs
 from gradmart.llm.words import small_batches
+from gradmart.sources.shipping import ship_library
 
 # The text whose n-grams fill one range: about a million of them, which a task sorts in memory.
 TEXT_BYTES_PER_RANGE = 1 << 23
@@ -54,6 +55,7 @@ def find_repeats(
 
     Each such occurrence is reported exactly once. Its source is the earliest that its step knew of.
     """
+    ship_library(texts.sparkSession)
     (size,) = texts.agg(F.sum(F.octet_length("text"))).first()
     steps = _ranges_by_step(ceil((size or 0) / TEXT_BYTES_PER_RANGE))
 

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from gradmart.llm.documents import quoted
 from gradmart.llm.hypergeometric import matrix_row
+from gradmart.sources.shipping import ship_library
 
 
 def shuffle_into_shards(
@@ -34,6 +35,7 @@ def shuffle_into_shards(
     """
     if shards < 1 or seed < 0:
         raise ValueError("need at least one shard, and a seed that is not negative")
+    ship_library(rows.sparkSession)
     kept = [name for name in rows.columns if name.lower() not in ("shard", "slot")]
     held = rows.select(
         F.spark_partition_id().alias("sender"),

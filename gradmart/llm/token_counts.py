@@ -11,6 +11,7 @@ from gradmart.llm.arrays import offsets_of, row_sums
 from gradmart.llm.documents import decodable, texts_of
 from gradmart.llm.unigram import COST_SCALE, WORD_START, UnigramModel
 from gradmart.llm.words import small_batches
+from gradmart.sources.shipping import ship_library
 
 # The text whose distinct words share one trie.
 TRIE_BYTES = 1 << 24
@@ -26,6 +27,7 @@ def count_tokens(documents: DataFrame, log_probabilities: Mapping[str, float]) -
     A null or empty text has zeros. Every row is counted, even one with a null or repeated `doc_id`. Other columns
     are ignored, no rows give no rows, and texts and words of any length are counted whole.
     """
+    ship_library(documents.sparkSession)
     model = documents.sparkSession.sparkContext.broadcast(UnigramModel(log_probabilities))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

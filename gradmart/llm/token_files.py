@@ -34,6 +34,7 @@ from gradmart.llm.staging import workspace
 from gradmart.llm.tokenizing import ID_TYPE, encoder_for, ship_tokenizer
 from gradmart.llm.words import small_batches
 from gradmart.sources.files import SharedPath
+from gradmart.sources.shipping import ship_library
 
 MAGIC = b"GMT1"
 HEADER = struct.Struct("<4sIII")
@@ -77,6 +78,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Per stored document: `doc_id`, `start` (the tokens before it) and `ids`, as little-endian 32-bit integers."""
+    ship_library(spark)
     ranking = spark.read.parquet(f"{folder}/ranking").toArrow().sort_by("rank")
     token_of, uri = ranking["token_id"].to_numpy().astype(ID_TYPE), SharedPath(spark, folder).uri()
 

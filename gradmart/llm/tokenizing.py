@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from gradmart.llm.arrays import offsets_of, ranges
+from gradmart.sources.shipping import ship_library
 
 # Token ids travel as the bytes of this type.
 ID_TYPE = np.dtype("<u4")
@@ -31,6 +32,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def ship_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     """Send a tokenizer's definition to the executors, which need no copy of the file. Its size is its vocabulary's."""
+    ship_library(spark)
     with open(path, encoding="utf-8") as file:
         return spark.sparkContext.broadcast(file.read())
 

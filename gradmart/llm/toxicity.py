@@ -21,6 +21,7 @@ from gradmart.llm.documents import decodable, texts_of
 from gradmart.llm.positive_unlabelled import fit_non_negative, sigmoid
 from gradmart.llm.staging import keep, workspace
 from gradmart.llm.words import Words, small_batches
+from gradmart.sources.shipping import ship_library
 
 STEM_BYTES = range(3, 9)
 # The commonest terms of the confirmed documents, whose frequency in the corpus is then counted.
@@ -48,6 +49,7 @@ class ToxicityModel:
 
     def score(self, documents: DataFrame) -> DataFrame:
         """`doc_id` and `score`, from 0 to 1, for each row of any corpus."""
+        ship_library(documents.sparkSession)
         return self.score_uses(_count_uses(decodable(texts_of(documents)), self.terms))
 
     def score_uses(self, counted: DataFrame) -> DataFrame:
@@ -79,6 +81,7 @@ def score_toxicity(
     """
     if not 0 <= prior <= 1:
         raise ValueError("the prior is a share, from 0 to 1")
+    ship_library(documents.sparkSession)
     texts = decodable(texts_of(documents))
     chosen = confirmed.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_positives)
     with workspace(documents.sparkSession, "toxicity") as stage:
