@@ -19,7 +19,14 @@ ID_TYPE = np.dtype("<u4")
 CACHE_BYTES = 32 << 20
 
 _TEXTS_PER_CALL = 1_024
-_SPACING_PROBE = " It's 12 3 ,, . a\nb\t\tc \r\nd\x0be\x0cf  é "
+_ID_LISTS = pa.list_(pa.uint32())
+
+# A plain word is a run of these letters, followed by any of these marks.
+_LETTERS = "".join(letter for letter in map(chr, [*range(0x41, 0x7B), *range(0xC0, 0x100)]) if letter.isalpha())
+_MARKS = ".,;:!?*#$%&"
+_PROBE = " ".join(
+    [" It's 12 3 ,, . a\nb\t\tc \r\nd\x0be\x0cf ", _LETTERS + _MARKS, *_LETTERS, *(f"Word{mark}" for mark in _MARKS)]
+)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -46,8 +53,9 @@ def encoder_for(definition: str) -> "Encoder":
 class Encoder:
     """Gives the library's ids for whole texts, without special tokens, truncation or padding.
 
-    A tokenizer that splits at white space and drops it gives a word the same ids wherever it stands. It is then
-    asked once per distinct word, which is several times faster. Any other is given the whole texts.
+    Many tokenizers drop white space, ignore case, and part letters from punctuation. They give a word the same ids
+    wherever it stands, so they are asked once for each distinct one, which is ten times faster. A tokenizer that
+    does not encode a probe of all those cases in the same way word by word is given the whole texts.
     """
 
     def __init__(self, definition: str):
@@ -57,15 +65,17 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.largest_id = max(self._tokenizer.get_vocab().values())
-        whole, by_word = (self._ask(pa.array(parts)).flatten() for parts in ([_SPACING_PROBE], _SPACING_PROBE.split()))
-        self._ignores_spacing = whole.equals(by_word)
-        self._words = pa.array([], pa.string())
-        self._ids = self._ask(self._words)
+        self._parts = pa.array([], pa.string())
+        self._ids = self._ask(self._parts)
+        splitter, probe = self._tokenizer.pre_tokenizer, pa.array([_PROBE])
+        # How the tokenizer's model spells each letter.
+        self._alphabet = {ord(letter): splitter.pre_tokenize_str(letter)[0][0] for letter in _LETTERS if splitter}
+        self._goes_by_word = np.array_equal(self._encode_words(probe)[0], self._ask(probe).flatten())
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id`, and the offsets at which each text starts."""
         texts = texts.cast(pa.string()).fill_null("")
-        if self._ignores_spacing:
+        if self._goes_by_word:
             ids, offsets = self._encode_words(texts)
         else:
             lists = self._ask(texts)
@@ -75,31 +85,55 @@ class Encoder:
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        lists = self._ids_of(words.dictionary)
-        bounds, word = lists.offsets.to_numpy(), words.indices.to_numpy()
+        parts = _in_two_parts(words.dictionary).dictionary_encode()
+        lists = self._ids_of(parts.dictionary).take(parts.indices)
+        bounds, word = lists.offsets.to_numpy()[::2], words.indices.to_numpy()
         lengths = np.diff(bounds)[word]
         ids = lists.values.to_numpy()[ranges(bounds[word], lengths)]
         return ids, offsets_of(lengths)[offsets_of(split.value_lengths().to_numpy())]
 
-    def _ids_of(self, words: pa.Array) -> pa.ListArray:
-        """The ids of distinct words, from the cache, to which those that it lacks are added."""
-        while self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
-            # The words that came first are the frequent ones.
-            kept = len(self._words) * 3 // 4
-            self._words, self._ids = self._words[:kept], self._ids[:kept]
-        asked = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
-        rows = np.full(len(words), -1)
+    def _ids_of(self, parts: pa.Array) -> pa.ListArray:
+        """The ids of distinct parts of words, from the cache, to which those that it lacks are added."""
+        while self._parts.nbytes + self._ids.nbytes > CACHE_BYTES:
+            # The parts that came first are the frequent ones.
+            kept = len(self._parts) * 3 // 4
+            self._parts, self._ids = self._parts[:kept], self._ids[:kept]
+        asked = pc.index_in(self._parts, value_set=parts).fill_null(-1).to_numpy()
+        rows = np.full(len(parts), -1)
         rows[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-        unknown = words.filter(rows < 0)
-        rows[rows < 0] = len(self._words) + np.arange(len(unknown))
-        self._ids = pa.concat_arrays([self._ids[: len(self._words)], self._ask(unknown)])
-        self._words = pa.concat_arrays([self._words, unknown])
+
+        unknown = np.flatnonzero(rows < 0)
+        is_letters = _is_letters(parts.take(unknown)).to_numpy(zero_copy_only=False)
+        letters, others = unknown[is_letters], unknown[~is_letters]
+        rows[np.append(letters, others)] = len(self._parts) + np.arange(len(unknown))
+        letters, others = parts.take(letters), parts.take(others)
+        self._ids = pa.concat_arrays([self._ids[: len(self._parts)], self._ask_model(letters), self._ask(others)])
+        self._parts = pa.concat_arrays([self._parts, letters, others])
         return self._ids.take(rows)
 
     def _ask(self, texts: pa.Array) -> pa.ListArray:
-        lists = [pa.array([], pa.list_(pa.uint32()))]
+        lists = [pa.array([], _ID_LISTS)]
         for at in range(0, len(texts), _TEXTS_PER_CALL):
             part = texts[at : at + _TEXTS_PER_CALL].to_pylist()
             encodings = self._tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            lists.append(pa.array([encoding.ids for encoding in encodings], lists[0].type))
+            lists.append(pa.array([encoding.ids for encoding in encodings], _ID_LISTS))
         return pa.concat_arrays(lists)
+
+    def _ask_model(self, letters: pa.Array) -> pa.ListArray:
+        """Runs of lower-case letters need no normalising or splitting, which would take longer than the model does."""
+        tokenize = self._tokenizer.model.tokenize
+        spelled = (run.translate(self._alphabet) for run in letters.to_pylist())
+        return pa.array([[token.id for token in tokenize(run)] for run in spelled], _ID_LISTS)
+
+
+def _in_two_parts(words: pa.Array) -> pa.Array:
+    """For each plain word its letters in lower case and then its marks; for any other, itself and then nothing."""
+    stems = pc.ascii_rtrim(words, _MARKS)
+    plain = _is_letters(stems)
+    firsts = pc.if_else(plain, pc.utf8_lower(stems), words)
+    seconds = pc.if_else(plain, pc.utf8_ltrim(words, _LETTERS), "")
+    return pa.concat_arrays([firsts, seconds]).take(np.arange(2 * len(words)).reshape(2, -1).T.ravel())
+
+
+def _is_letters(texts: pa.Array) -> pa.BooleanArray:
+    return pc.and_(pc.not_equal(texts, ""), pc.equal(pc.utf8_ltrim(texts, _LETTERS), ""))

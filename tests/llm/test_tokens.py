@@ -54,6 +54,17 @@ def test_the_encoder_gives_the_librarys_ids_even_while_its_cache_overflows(name,
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
+def test_going_word_by_word_changes_no_id_in_a_jumble_of_letters_marks_and_special_tokens():
+    path, random = tokenizer_file(TOKENIZER), Random(0)
+    library, encoder = Tokenizer.from_file(path), Encoder(Path(path).read_text("utf-8"))
+    jumble = [*"abJÉßÿ×µİΣ1'<>.,!?$&    \n\xa0\x85\u0301\u030c", "'s", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts = ["".join(random.choices(jumble, k=30)) for _ in range(1_000)]
+    with patch.object(encoder, "_encode_words", wraps=encoder._encode_words) as by_word:
+        ids, _ = encoder.encode(pa.array(texts), end_id=2)
+    assert by_word.called
+    assert ids.tolist() == [token for text in texts for token in [*library.encode(text).ids, 2]]
+
+
 @given(st.lists(st.integers(0, 2**32 - 1) | st.sampled_from([255, 256, 65_535, 65_536, 2**24 - 1, 2**24])))
 @settings(deadline=None, database=None)
 def test_values_take_the_fewest_bytes_and_come_back(values):
