@@ -10,6 +10,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from gradmart.model.tables import Table
@@ -29,8 +30,7 @@ class UntrackedSourceError(RuntimeError):
 
 def read_arrivals(spark: SparkSession, folder: str, table: Table, files_per_batch: int = 1_000) -> DataFrame:
     """The Parquet files that are or come to be in `folder`, as a stream with the table's declared schema."""
-    reader = spark.readStream.schema(table.schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
-    return reader.parquet(folder)
+    return _file_stream(spark, table, files_per_batch).parquet(folder)
 
 
 def replay(warehouse: Warehouse, table: Table, staging: str | None = None, batches: int = REPLAY_BATCHES) -> DataFrame:
@@ -54,7 +54,12 @@ def replay(warehouse: Warehouse, table: Table, staging: str | None = None, batch
             deliveries = [*deliveries, _cut_up(rows, draft.root, batches)]
             draft.notes.update(taken=files, deliveries=deliveries)
     newest = spark.read.schema(table.schema).parquet(f"{draft.root}/{deliveries[-1]}").inputFiles()
-    return read_arrivals(spark, f"{draft.root}/{{{','.join(deliveries)}}}", table, max(ceil(len(newest) / batches), 1))
+    reader = _file_stream(spark, table, max(ceil(len(newest) / batches), 1)).option("recursiveFileLookup", True)
+    return reader.parquet(f"{draft.root}/{{{','.join(deliveries)}}}")
+
+
+def _file_stream(spark: SparkSession, table: Table, files_per_batch: int) -> DataStreamReader:
+    return spark.readStream.schema(table.schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
 
 
 def _rows_in(warehouse: Warehouse, table: Table, files: Sequence[str]) -> DataFrame:
@@ -65,9 +70,12 @@ def _rows_in(warehouse: Warehouse, table: Table, files: Sequence[str]) -> DataFr
     return reader.parquet(*map(unquote, files))
 
 
-def _cut_up(rows: DataFrame, parent: str, least_files: int) -> str:
+def _cut_up(rows: DataFrame, parent: str, slices: int) -> str:
+    """Let every task deal its rows to so many files, in a new folder whose name is returned."""
     name = uuid4().hex
-    rows.write.option("maxRecordsPerFile", ceil(rows.count() / least_files)).parquet(f"{parent}/{name}")
+    dealt = rows.withColumn("slice", F.monotonically_increasing_id() % slices)
+    # No rows would make no slice, and a view is started only by a file.
+    dealt.write.partitionBy([] if rows.isEmpty() else ["slice"]).parquet(f"{parent}/{name}")
     return name
 
 
