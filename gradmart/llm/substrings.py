@@ -46,14 +46,15 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS, m
     columns of the same names.
 
     A null, empty or too short text is returned as it is, and a text that goes entirely becomes empty. A row without
-    `doc_id` neither loses words nor costs any. Rows with one `doc_id` are not earlier than each other. No rows give
-    no rows. A text of any length is read whole.
+    `doc_id` neither loses words nor costs any. Repeated rows are not earlier than each other, and are cut alike;
+    different texts under one `doc_id` lose only what an earlier text has, but may keep some of it. No rows give no
+    rows. A text of any length is read whole.
     """
     if window < 1:
         raise ValueError("a window has at least one word")
     texts = identified_texts(documents)
     with workspace(documents.sparkSession, "substrings") as stage:
-        walks = stage(_walks(stage(_repeated_edges(texts, window))))
+        walks = stage(_covering(_walks(stage(_repeated_edges(texts, window))), window))
         unitigs = stage(_unitigs(texts.join(_junctions(walks), "doc_id"), window))
         claims = keep(_claims(walks, unitigs, window), "repeated-passages")
 
@@ -91,15 +92,29 @@ def _walks(edges: DataFrame) -> DataFrame:
     path = ["doc_id", "source_id", "shift"]
     tails = edges.select(*path, F.col("tail").alias("node"), F.lit(True).alias("leaves"))
     heads = edges.select(*path, (F.col("tail") + 1).alias("node"), F.lit(True).alias("arrives"))
-    ends = tails.join(heads, [*path, "node"], "full").where("leaves is null or arrives is null").distinct()
+    ends = tails.join(heads, [*path, "node"], "full").where("leaves is null or arrives is null")
+    ends = ends.repartition("doc_id").distinct()
     following = F.lead("node").over(Window.partitionBy(*path).orderBy("node"))
     return ends.withColumn("last", following).where("leaves").select(*path, F.col("node").alias("first"), "last")
 
 
+def _covering(walks: DataFrame, window: int) -> DataFrame:
+    """Enough of the walks to cover the same words.
+
+    Among near copies the source changes every few edges, and so many short walks would spell each word up to
+    `window` times. In an unbroken run of edges the first, the last and every `window`-th cover it all.
+    """
+    start, end = F.col("first") + F.col("shift"), F.col("last") + F.col("shift")
+    along = Window.partitionBy("doc_id").orderBy(start, end, "source_id", "shift")
+    inside = F.lag(end).over(along).eqNullSafe(start) & F.lead(start).over(along).eqNullSafe(end)
+    on_the_grid = start + F.pmod(-start, F.lit(window)) < end
+    return walks.withColumn("needed", ~inside | on_the_grid).where("needed").drop("needed")
+
+
 def _junctions(walks: DataFrame) -> DataFrame:
     """The nodes of each source at which the graph branches. A source has no more of them than words."""
-    ends = walks.select(F.col("source_id").alias("doc_id"), F.explode(F.array("first", "last")).alias("node"))
-    return ends.distinct().groupBy("doc_id").agg(F.sort_array(F.collect_list("node")).alias("junctions"))
+    junctions = F.sort_array(F.array_union(F.collect_set("first"), F.collect_set("last")))
+    return walks.groupBy(F.col("source_id").alias("doc_id")).agg(junctions.alias("junctions"))
 
 
 def _unitigs(sources: DataFrame, window: int) -> DataFrame:

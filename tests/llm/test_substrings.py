@@ -54,10 +54,23 @@ def test_edited_copies_and_shared_passages_in_a_corpus_that_is_dealt_twice(spark
 def test_a_graph_full_of_branches_and_cycles(spark):
     random = Random(2)
     rows = [(doc_id, " ".join(random.choices("aab", k=random.randint(0, 40)))) for doc_id in range(60)]
-    rows += [(30, "b " * 30), (70, "b " * 50), (71, "a b " * 20)]
+    rows += [rows[30], (69, "b " * 30), (70, "b " * 50), (71, "a b " * 20), (72, "b a " * 35)]
     assert outcome(remove_repeated_passages(frame(spark, rows), window=9)) == by_brute_force(rows, 9)
 
 
+def test_a_cycle_is_verified_once_per_window_and_not_once_per_turn(spark, monkeypatch):
+    claims, walks_claimed = substrings._claims, []
+
+    def watch(walks, *others):
+        walks_claimed.append(walks.count())
+        return claims(walks, *others)
+
+    monkeypatch.setattr(substrings, "_claims", watch)
+    cut = remove_repeated_passages(frame(spark, [(1, "la " * 13), (2, "x " + "la " * 1_311 + "y")]))
+    assert_rows(cut.where("doc_id = 2").select("text"), [("x y",)])
+    assert walks_claimed == [101]
+
+
 def test_odd_rows_keep_their_other_columns(spark):
     cut = remove_repeated_passages(frame(spark, odd_rows()))
     assert outcome(cut) == by_brute_force(odd_rows(), 13)
