@@ -18,7 +18,7 @@ from gradmart.llm.proximity_graph import SEARCHES_AT_ONCE, GraphSettings, Proxim
 from gradmart.llm.staging import keep
 from gradmart.sources.shipping import ship_library
 
-SHARD_VECTORS = 8_192
+SHARD_VECTORS = 4_096
 MIN_SHARDS = 4
 BLOCK_QUERIES = 16_384
 
@@ -105,7 +105,8 @@ def _search(index: DataFrame, queries: DataFrame, k: int, propose: Callable) ->
         answers = [pa.table({"query_id": np.empty(0, np.int64), "vec_id": np.empty(0, np.int64), "score": np.empty(0)})]
         if nodes.num_rows and asked.num_rows:
             nodes = nodes.sort_by("node")
-            nearest, vectors, ids = propose(nodes), lists_to_matrix(nodes["vector"]), nodes["vec_ids"].combine_chunks()
+            nearest, ids = propose(nodes), nodes["vec_ids"].combine_chunks()
+            vectors = _tamed(lists_to_matrix(nodes["vector"]))
             for part in asked.to_batches(SEARCHES_AT_ONCE):
                 points = lists_to_matrix(part["point"])
                 answers.append(_best(part["query_id"].to_numpy(), points, nearest(_unit(points)), vectors, ids, k))
@@ -137,8 +138,8 @@ def _best(
     """Score the proposed nodes exactly, and keep each query's `k` best rows."""
     query, column = np.nonzero(proposed >= 0)
     node = proposed[query, column]
-    left, right = _tamed(points)[query], _tamed(vectors[node])
-    score = (left * right).sum(axis=1) / (np.linalg.norm(left, axis=1) * np.linalg.norm(right, axis=1))
+    left, right = _tamed(points)[query], vectors[node]
+    score = _dots(left, right) / (np.sqrt(_dots(left, left)) * np.sqrt(_dots(right, right)))
 
     # A node's ids rise, and ties go to the smaller, so only its first k beside the query's own can win.
     bounds = ids.offsets.to_numpy()
@@ -158,6 +159,10 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     return rows.groupBy("vec_id").agg(F.max("vector").alias("vector")).withColumn("dimensions", F.size("vector"))
 
 
+def _dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", left, right)
+
+
 def _tamed(vectors: np.ndarray) -> np.ndarray:
     """Scale each vector by a power of two, which changes no cosine, so that its squares neither overflow nor vanish."""
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])

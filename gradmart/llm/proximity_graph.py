@@ -17,6 +17,8 @@ ENTRY_NODES = 16
 SEARCHES_AT_ONCE = 64
 EXPANSIONS_PER_STEP = 4
 
+_PAIRS_IN_CACHE = 480
+
 # A beam entry is one integer that sorts by distance: the bits of the distance, the node, and a mark for "expanded".
 _NOTHING = np.iinfo(np.int64).max
 
@@ -75,22 +77,23 @@ class ProximityGraph:
 
     def _search_together(self, queries: np.ndarray, width: int) -> np.ndarray:
         beams = np.full((len(queries), width), _NOTHING)
-        # Not zero once a search has met a node. The extra last node stands for -1.
-        met = np.zeros((len(queries), len(self.vectors) + 1), np.int32)
-        met[:, -1] = 1
+        # For each search a row that is not zero at the nodes it has met. An extra first cell stands for node -1.
+        most_offers = max(len(self.entries), EXPANSIONS_PER_STEP * self.edges.shape[1])
+        met = np.zeros(len(queries) * (len(self.vectors) + 1), np.min_scalar_type(most_offers))
+        met[:: len(self.vectors) + 1] = 1
         active, offered = np.arange(len(queries)), np.tile(self.entries, (len(queries), 1))
         while len(active):
-            row, column = np.nonzero(met[active[:, None], offered] == 0)
-            search, node = active[row], offered[row, column]
+            cells = (active * (len(self.vectors) + 1) + 1)[:, None] + offered
+            offer = np.flatnonzero(met.take(cells) == 0)
             # Of several offers of one node, the one whose mark is written last counts.
-            met[search, node] = column + 1
-            once = met[search, node] == column + 1
-            row, column, search, node = row[once], column[once], search[once], node[once]
+            cell, mark = cells.take(offer), (offer % offered.shape[1] + 1).astype(met.dtype)
+            met[cell] = mark
+            offer = offer[met.take(cell) == mark]
+            node = offered.take(offer)
 
-            apart = self.vectors.take(node, axis=0)
-            apart -= queries.take(search, axis=0)
+            distances = self._squared_distances(node, queries, active.take(offer // offered.shape[1]))
             found = np.full(offered.shape, _NOTHING)
-            found[row, column] = np.einsum("ij,ij->i", apart, apart).view(np.int32).astype(np.int64) << 32 | node << 1
+            found.put(offer, distances.view(np.int32).astype(np.int64) << 32 | node << 1)
             merged = np.sort(np.concatenate([beams[active], found], axis=1), axis=1)[:, :width]
 
             waiting = (merged & 1) == 0
@@ -104,6 +107,14 @@ class ProximityGraph:
             active, offered = active[unfinished], offered.reshape(len(offered), -1)[unfinished]
         return np.where(beams == _NOTHING, -1, _nodes(beams))
 
+    def _squared_distances(self, nodes: np.ndarray, queries: np.ndarray, asking: np.ndarray) -> np.ndarray:
+        distances = np.empty(len(nodes), np.float32)
+        for part in (slice(at, at + _PAIRS_IN_CACHE) for at in range(0, len(nodes), _PAIRS_IN_CACHE)):
+            apart = self.vectors.take(nodes[part], axis=0)
+            apart -= queries.take(asking[part], axis=0)
+            np.einsum("ij,ij->i", apart, apart, out=distances[part])
+        return distances
+
     def _link_back(self, nodes: np.ndarray, settings: GraphSettings) -> None:
         """Give every neighbour of the new nodes an edge back, and prune those that then have too many."""
         row, column = np.nonzero(self.edges[nodes] >= 0)
