@@ -33,7 +33,7 @@ from gradmart.llm.words import ASCII_LOWER, Words, small_batches
 from gradmart.operators.joins import lookup
 
 BITMAP_WORDS = 16
-# The documents that share a rare shingle are compared in lanes of about this many.
+# The documents that share rare shingles are compared in lanes of about this many.
 LANE_DOCUMENTS = 512
 
 
@@ -145,41 +145,42 @@ class _Join:
     def pairs_across(self, groups: DataFrame | None) -> DataFrame:
         """All pairs that could link and are not in one of `groups` yet.
 
-        Holders of a shingle that belong to its largest group are never compared with each other. The rest are
-        compared with all holders, lane by lane, and a pair leaves the join only if no bound rules it out.
+        Documents of a pool that belong to its largest group are never compared with each other. The rest are
+        compared with the whole pool, lane by lane, and a pair leaves the join only if no bound rules it out.
         """
-        holders = self._rare.withColumn("group", F.col("doc_id"))
-        if groups is not None:
-            holders = holders.join(groups, "doc_id", "left").withColumn("group", F.coalesce("component_id", "doc_id"))
-        disputed = (
-            holders.groupBy("shingle", "group")
-            .count()
-            .groupBy("shingle")
-            .agg(
-                F.max(F.struct("count", "group"))["group"].alias("largest"),
-                F.ceil(F.sum("count") / LANE_DOCUMENTS).alias("lanes"),
-                F.count("*").alias("groups"),
-            )
-            .where("groups > 1")
-        )
-        holders = lookup(holders, disputed, ["shingle"]).where(F.col("largest").isNotNull())
-        holder = F.struct("doc_id", "n_shingles", "rarer", "group", "bitmap").alias("one")
-        holders = self._stage(
-            holders.join(self._sets.select("doc_id", "bitmap"), "doc_id").select("shingle", "largest", "lanes", holder)
-        )
+        pooled = self._stage(self._disputed_pools(groups))
+        largest = F.max(F.struct("count", "group"))["group"].alias("largest")
+        lanes = F.ceil(F.sum("count") / LANE_DOCUMENTS).alias("lanes")
+        pools = pooled.groupBy("pool", "one.group").count().groupBy("pool").agg(largest, lanes)
+        holders = lookup(pooled, pools, ["pool"])
 
         every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
         own_lane = F.pmod(F.xxhash64("one.doc_id"), F.col("lanes")).alias("lane")
-        outsiders = holders.where("one.group != largest").select("shingle", every_lane, "largest", "one")
-        met = outsiders.join(holders.select("shingle", own_lane, F.col("one").alias("other")), ["shingle", "lane"])
+        outsiders = holders.where("one.group != largest").select("pool", every_lane, "largest", "one")
+        met = outsiders.join(holders.select("pool", own_lane, F.col("one").alias("other")), ["pool", "lane"])
         # A bit that differs stands for at least one shingle that only one of the two sets has.
         unshared = reduce(add, (F.expr(f"bit_count(one.bitmap[{i}] ^ other.bitmap[{i}])") for i in range(BITMAP_WORDS)))
         sizes = F.col("one.n_shingles"), F.col("other.n_shingles")
         close = self._similarity.allows(F.shiftright(add(*sizes) - unshared, 1), *sizes)
         return self._possible(met.where("other.group = largest or one.group < other.group").where(close))
 
+    def _disputed_pools(self, groups: DataFrame | None) -> DataFrame:
+        """The holders of the rare shingles that more than one group has, each `one` once per `pool`.
+
+        Near copies share dozens of rare shingles, and would be compared for each. So shingles are pooled by the
+        least hash among their holders, which is likely to be the same as far as their holders are.
+        """
+        holders = self._rare.withColumn("group", F.col("doc_id"))
+        if groups is not None:
+            holders = holders.join(groups, "doc_id", "left").withColumn("group", F.coalesce("component_id", "doc_id"))
+        pool = F.when(F.min("group") < F.max("group"), F.min(F.xxhash64("doc_id"))).alias("pool")
+        disputed = lookup(holders, holders.groupBy("shingle").agg(pool).dropna(), ["shingle"]).dropna(subset="pool")
+        pooled = disputed.groupBy("pool", "doc_id", "n_shingles", "group").agg(F.min("rarer").alias("rarer"))
+        holder = F.struct("doc_id", "n_shingles", "rarer", "group", "bitmap").alias("one")
+        return pooled.join(self._sets.select("doc_id", "bitmap"), "doc_id").select("pool", holder)
+
     def _possible(self, met: DataFrame) -> DataFrame:
-        """The distinct pairs that could link if the shingle on which they met is the rarest that they share."""
+        """The distinct pairs that could link even though they share none of their `rarer` shingles."""
         most = F.expr("least(one.n_shingles - one.rarer, other.n_shingles - other.rarer)")
         ids = "one.doc_id", "other.doc_id"
         possible = met.where(self._similarity.allows(most, F.col("one.n_shingles"), F.col("other.n_shingles")))
