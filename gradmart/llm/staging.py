@@ -1,8 +1,10 @@
 """Intermediate tables on shared storage, for jobs whose steps each move about as much as the corpus holds."""
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,31 +13,62 @@ from gradmart.sources.scratch import scratch_folder
 Stage = Callable[[DataFrame], DataFrame]
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Per session, the writes that are under way and the setting that the first of them found.
+_WRITES: Counter[SparkSession] = Counter()
+_FOUND: dict[SparkSession, str] = {}
+_COUNTING = Lock()
 
 
 @contextmanager
-def workspace(spark: SparkSession, purpose: str) -> Iterator[Stage]:
-    """A function that computes rows once into a table. The tables lie in a new folder that goes with the block."""
+def workspace(spark: SparkSession, purpose: str, only_last: bool = False) -> Iterator[Stage]:
+    """A function that computes rows once into a table. The tables lie in a new folder that goes with the block.
+
+    With `only_last`, for the state of a loop, each table goes as soon as the next one is written.
+    """
     folder, numbers = scratch_folder(spark, purpose), count()
+
+    def stage(rows: DataFrame) -> DataFrame:
+        number = next(numbers)
+        stored = _store(rows, f"{folder}/{number}")
+        if only_last and number:
+            _remove_own(spark, f"{folder}/{number - 1}")
+        return stored
+
     try:
-        yield lambda rows: _store(rows, f"{folder}/{next(numbers)}")
+        yield stage
     finally:
-        made_here = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
-        made_here.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made_here, True)
+        _remove_own(spark, folder)
 
 
-def keep(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows once into a table that stays, because the caller's result reads it."""
-    return _store(rows, scratch_folder(rows.sparkSession, purpose))
+def keep(rows: DataFrame, purpose: str, target: str | None = None) -> DataFrame:
+    """Compute rows once into a table that stays, because the caller's result reads it. A `target` must be new."""
+    return _store(rows, target or scratch_folder(rows.sparkSession, purpose))
 
 
 def _store(rows: DataFrame, folder: str) -> DataFrame:
-    """The table replaces the shuffles behind it, so Spark is told to drop those as soon as it is written."""
-    spark = rows.sparkSession
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _shuffles_dropped(rows.sparkSession):
         rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def _shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """A table replaces the shuffles behind it, so Spark is told to drop those as soon as it is written."""
+    with _COUNTING:
+        if not _WRITES[spark]:
+            _FOUND[spark] = spark.conf.get(_SHUFFLE_CLEANUP)
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        _WRITES[spark] += 1
+    try:
+        yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-    return spark.read.schema(rows.schema).parquet(folder)
+        with _COUNTING:
+            _WRITES[spark] -= 1
+            if not _WRITES[spark]:
+                del _WRITES[spark]
+                spark.conf.set(_SHUFFLE_CLEANUP, _FOUND.pop(spark))
+
+
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    made_here = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+    made_here.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made_here, True)
