@@ -1,19 +1,23 @@
 """The corpus operators with their production settings, each a function of (spark, source).
 
 `source` is a folder with `documents.parquet` and, as a job needs them, `labels.parquet` (`doc_id`, `quality`,
-`toxic`), `benchmark.parquet` (`item_id`, `text`) and `embeddings.parquet` (`vec_id`, `embedding`). Texts and token ids
-are reported as digests, so that two runs can be compared cheaply; call the operators for the data themselves.
+`toxic`), `benchmark.parquet` (`item_id`, `text`), `embeddings.parquet` (`vec_id`, `embedding`) and
+`conversations.parquet` (`conv_id`, `turn`, `role`, `text`). Texts and token ids are reported as digests, so that two
+runs can be compared cheaply; call the operators for the data themselves.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradmart.llm.collocations import mine_collocations
+from gradmart.llm.conversations import audit_conversations
 from gradmart.llm.decontamination import flag_contaminated
 from gradmart.llm.documents import known_labels
 from gradmart.llm.jaccard import near_duplicate_groups
 from gradmart.llm.neighbours import build_index, search_index
 from gradmart.llm.packing import cut_pieces, pack_pieces
 from gradmart.llm.quality import score_quality
+from gradmart.llm.quality_rules import apply_quality_rules, trusted_documents
 from gradmart.llm.sharding import write_shards
 from gradmart.llm.substrings import remove_repeated_passages
 from gradmart.llm.token_counts import count_tokens
@@ -119,6 +123,23 @@ def nearest_embeddings(spark: SparkSession, source: str) -> DataFrame:
     return search_index(build_index(embeddings), embeddings.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
 
 
+def conversation_audits(spark: SparkSession, source: str) -> DataFrame:
+    """The faults of each conversation, and the cheapest edits after which user and assistant take turns."""
+    return audit_conversations(read_table(spark, source, "conversations"))
+
+
+def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
+    """Whether each document is long and varied enough, and reads like those that are labelled as good."""
+    documents, labels = read_table(spark, source, "documents"), read_table(spark, source, "labels")
+    good = known_labels(labels, "quality").where("label = 1")
+    return apply_quality_rules(documents, trusted_documents(documents, good))
+
+
+def strongest_collocations(spark: SparkSession, source: str) -> DataFrame:
+    """Per language, the 2,000 phrases of two to five words and 100 or more uses that hold together most."""
+    return mine_collocations(read_table(spark, source, "documents"))
+
+
 def judge_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """`quality_scores` for any documents."""
     held_out = _fold(5) == 0
