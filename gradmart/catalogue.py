@@ -18,7 +18,7 @@ from gradmart.reports import (
     workplaces,
 )
 from gradmart.rollups import jobs as rollups
-from gradmart.rollups import policy
+from gradmart.rollups import policy, scoped
 from gradmart.streaming import jobs as streams
 
 JOBS_BY_TOPIC = {
@@ -108,6 +108,7 @@ JOBS_BY_TOPIC = {
         rollups.respondents_from_sketches,
         rollups.merge_latest_ratings,
         policy.change_policy,
+        scoped.rollups_per_principal,
     ),
     "Loading": (
         weekly.load_week,

@@ -26,20 +26,20 @@ def add_counts(counts: Column | str) -> Column:
     return F.coalesce(F.sum(counts), F.lit(0))
 
 
-_DIRECT = {"count": F.count, "sum": F.sum, "min": F.min, "max": F.max, DISTINCT: F.count_distinct}
-_ACCUMULATE = _DIRECT | {DISTINCT: lambda ids: F.bit_or(id_bit(ids))}
-_MERGE = _DIRECT | {"count": add_counts, DISTINCT: F.bit_or}
-_SETTLE = _MERGE | {DISTINCT: lambda bits: add_counts(F.bit_count(bits))}
+DIRECT = {"count": F.count, "sum": F.sum, "min": F.min, "max": F.max, DISTINCT: F.count_distinct}
+_ACCUMULATE = DIRECT | {DISTINCT: lambda ids: F.bit_or(id_bit(ids))}
+MERGE = DIRECT | {"count": add_counts, DISTINCT: F.bit_or}
+_SETTLE = MERGE | {DISTINCT: lambda bits: add_counts(F.bit_count(bits))}
 
 
-def _over_rows(functions: dict, rows: DataFrame, measures: Sequence[Measure]) -> list[Column]:
+def over_rows(functions: dict, rows: DataFrame, measures: Sequence[Measure]) -> list[Column]:
     return [
         functions[item.function](item.argument(rows.schema)).alias(item.name)
         for item in aggregates_of(measures)
     ]
 
 
-def _over_state(functions: dict, measures: Sequence[Measure]) -> list[Column]:
+def over_state(functions: dict, measures: Sequence[Measure]) -> list[Column]:
     return [functions[item.function](item.name).alias(item.name) for item in aggregates_of(measures)]
 
 
@@ -47,11 +47,17 @@ def _blocks(measures: Sequence[Measure]) -> list[str]:
     return [ID_BLOCK] if distinct_counts(measures) else []
 
 
-def _with_block(rows: DataFrame, measures: Sequence[Measure]) -> DataFrame:
+def counted_member(rows: DataFrame, measures: Sequence[Measure]) -> str | None:
+    """The member whose distinct values the measures count, if they do."""
     counted = sorted({item.member for item in distinct_counts(measures)})
     if len(counted) > 1 or not all(isinstance(rows.schema[name].dataType, T.IntegralType) for name in counted):
         raise ValueError(f"distinct counts can be merged for one integer member only, not for {counted}")
-    return rows.withColumn(ID_BLOCK, id_block(F.col(counted[0]))) if counted else rows
+    return next(iter(counted), None)
+
+
+def _with_block(rows: DataFrame, measures: Sequence[Measure]) -> DataFrame:
+    counted = counted_member(rows, measures)
+    return rows.withColumn(ID_BLOCK, id_block(F.col(counted))) if counted else rows
 
 
 def _at_every_depth(
@@ -66,18 +72,18 @@ def aggregate(rows: DataFrame, by: Sequence[str], measures: Sequence[Measure]) -
     """One row per group with its measures. Without measures, the distinct groups."""
     if not measures:
         return rows.select(*by).distinct()
-    return evaluate(rows.groupBy(*by).agg(*_over_rows(_DIRECT, rows, measures)), by, measures)
+    return evaluate(rows.groupBy(*by).agg(*over_rows(DIRECT, rows, measures)), by, measures)
 
 
 def accumulate(rows: DataFrame, by: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
     """Reduce rows to the mergeable state of the measures."""
     grouped = _with_block(rows, measures).groupBy(*by, *_blocks(measures))
-    return grouped.agg(*_over_rows(_ACCUMULATE, rows, measures))
+    return grouped.agg(*over_rows(_ACCUMULATE, rows, measures))
 
 
 def merge(state: DataFrame, by: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
     """Combine state, from finer groups or from several loads, into the state of the groups `by`."""
-    return state.groupBy(*by, *_blocks(measures)).agg(*_over_state(_MERGE, measures))
+    return state.groupBy(*by, *_blocks(measures)).agg(*over_state(MERGE, measures))
 
 
 def accumulate_levels(
@@ -85,21 +91,21 @@ def accumulate_levels(
 ) -> DataFrame:
     """Reduce rows to state at every depth of a hierarchy. `depth` tells a subtotal from a null label."""
     fixed = [*within, *_blocks(measures)]
-    return _at_every_depth(_with_block(rows, measures), fixed, levels, _over_rows(_ACCUMULATE, rows, measures))
+    return _at_every_depth(_with_block(rows, measures), fixed, levels, over_rows(_ACCUMULATE, rows, measures))
 
 
 def merge_levels(
     state: DataFrame, within: Sequence[str], levels: Sequence[str], measures: Sequence[Measure]
 ) -> DataFrame:
     """Like `accumulate_levels`, from the state of the lowest level."""
-    return _at_every_depth(state, [*within, *_blocks(measures)], levels, _over_state(_MERGE, measures))
+    return _at_every_depth(state, [*within, *_blocks(measures)], levels, over_state(MERGE, measures))
 
 
 def settle(state: DataFrame, by: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
     """One row per group of state that is already merged to `by`, with id sets replaced by their size."""
     if not distinct_counts(measures):
         return state
-    return state.groupBy(*by).agg(*_over_state(_SETTLE, measures))
+    return state.groupBy(*by).agg(*over_state(_SETTLE, measures))
 
 
 def evaluate(totals: DataFrame, by: Sequence[str], measures: Sequence[Measure]) -> DataFrame:

@@ -34,6 +34,12 @@ def granted_programmes(warehouse: Warehouse, grants: Grants) -> DataFrame:
     return offered.join(granted, ["attribute", "value"]).select("principal", "id_prodi").distinct()
 
 
+def visible_versions(warehouse: Warehouse, grants: Grants) -> DataFrame:
+    """One row per principal and prodi_sk: every version, current or not, of the programmes granted to them."""
+    versions = warehouse[PROGRAMMES].join(granted_programmes(warehouse, grants), "id_prodi")
+    return versions.select("principal", PROGRAMMES.key)
+
+
 def scoped(warehouse: Warehouse, grants: Grants, principals: str | Iterable[str]) -> Warehouse:
     """The warehouse with only the facts and submissions that the principals may see.
 

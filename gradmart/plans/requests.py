@@ -1,12 +1,12 @@
 """The main entry point: measures of one fact, grouped and filtered by members of its dimensions."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradmart.model.dimensions import GRADUATE
+from gradmart.model.dimensions import GRADUATE, Dimension
 from gradmart.model.measures import facts_of, resolve
 from gradmart.model.policy import Policy
 from gradmart.model.tables import Table
@@ -15,7 +15,7 @@ from gradmart.operators.filters import Filter
 from gradmart.operators.measures import Measure, aggregates_of, distinct_counts, is_count, members_of
 from gradmart.operators.ordering import number_rows, sort_order
 from gradmart.operators.rows import union_by_name
-from gradmart.plans.star import Versions, label, one_key_per_label, owners, table_rows, with_members
+from gradmart.plans.star import Versions, label, owners, table_rows, with_members
 from gradmart.sources.warehouse import Warehouse
 
 
@@ -79,32 +79,35 @@ def measure_state(
     where: Sequence[Filter] = (),
     versions: Versions = Versions.CURRENT,
 ) -> DataFrame:
-    """The mergeable state of the measures for each combination of the members `by`.
+    """The mergeable state of the measures for each combination of the members `by`."""
+    state = state_by_keys(warehouse, rows, measures, by, where, versions)
+    if _labelling_late(rows, measures, by, where):
+        return merge(state, by, measures)
+    return state
+
+
+def state_by_keys(
+    warehouse: Warehouse,
+    rows: DataFrame,
+    measures: Sequence[Measure],
+    by: Sequence[str],
+    where: Sequence[Filter] = (),
+    versions: Versions = Versions.CURRENT,
+    accumulate: Callable[[DataFrame, Sequence[str], Sequence[Measure]], DataFrame] = accumulate,
+) -> DataFrame:
+    """State with the members `by`, in a row for each combination of the keys that they come from.
 
     A dimension that only labels the groups is joined after the rows have been aggregated on its key. The
     fact is then grouped on a few integers instead of wide text, and a hot or missing employer shrinks to a
     handful of rows before it meets a join. That gains nothing where the aggregation would not shrink the
-    fact, so graduates are always joined first. Sets of ids hardly shrink it either, and must not be shuffled a
-    second time to merge keys with equal labels; for them, such keys are made one beforehand.
+    fact, so graduates are always joined first.
     """
-    inputs = members_of(measures)
-    needed_early = [GRADUATE, *owners(rows, [*inputs, *(item.member for item in where)])]
-    late = [item for item in owners(rows, by) if item not in needed_early]
-    if distinct_counts(measures):
-        late = [item for item in late if not item.table.grows and item.foreign_key not in (*by, *inputs)]
-    present = set(rows.columns)
+    late, present = _labelling_late(rows, measures, by, where), set(rows.columns)
     late_members = [member for dimension in late for member in dimension.owned(by) if member not in present]
     early_members = [member for member in by if member not in late_members]
     keys = list(dict.fromkeys([*early_members, *(dimension.foreign_key for dimension in late)]))
-
-    keyed = label(warehouse, rows, [*keys, *inputs], where, versions)
-    if distinct_counts(measures):
-        for dimension in late:
-            keyed = one_key_per_label(warehouse, keyed, dimension, dimension.owned(late_members), versions)
-    state = with_members(warehouse, accumulate(keyed, keys, measures), late_members, versions)
-    if late and not distinct_counts(measures):
-        return merge(state, by, measures)
-    return state.select(*by, *(column for column in state.columns if column not in (*by, *keys)))
+    keyed = label(warehouse, rows, [*keys, *members_of(measures)], where, versions)
+    return with_members(warehouse, accumulate(keyed, keys, measures), late_members, versions)
 
 
 def measured_rows(
@@ -139,6 +142,13 @@ def arrange(
     return number_rows(answer, columns, position) if position else answer.orderBy(*columns)
 
 
+def _labelling_late(
+    rows: DataFrame, measures: Sequence[Measure], by: Sequence[str], where: Sequence[Filter]
+) -> list[Dimension]:
+    needed_early = [GRADUATE, *owners(rows, [*members_of(measures), *(item.member for item in where)])]
+    return [item for item in owners(rows, by) if item not in needed_early]
+
+
 def _check_names(by: Sequence[str], measures: Sequence[Measure]) -> None:
     names = [*by, *(measure.name for measure in measures)]
     if not names:

@@ -1,12 +1,13 @@
 """The calendar of loads. It has one row per load, so it is read into Python under a checked bound."""
 
+from collections.abc import Collection
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradmart.model.tables import CALENDAR, Table
+from gradmart.model.tables import CALENDAR, FACTS, Table
 from gradmart.operators.rows import fetch_small
 from gradmart.sources.warehouse import Warehouse
 
@@ -16,6 +17,8 @@ MAX_SNAPSHOTS = 50_000
 # The note that lists, by snapshot key, the facts that a load left out.
 PARTIAL_LOADS = "partial_loads"
 
+_DATED = (CALENDAR, *FACTS)
+
 
 class Snapshot(NamedTuple):
     """A calendar row."""
@@ -46,6 +49,10 @@ class Calendar:
         """False if the snapshot was loaded without this fact, so that having no rows there means nothing."""
         return fact.name not in self._partial.get(str(snapshot.key), ())
 
+    @property
+    def keys(self) -> list[int]:
+        return [snapshot.key for snapshot in self.snapshots]
+
     @property
     def latest(self) -> Snapshot | None:
         return self.dated[-1] if self.dated else None
@@ -62,6 +69,17 @@ class Calendar:
         return [snapshot for snapshot in self.snapshots if week is not None and snapshot.week == week]
 
 
+def of_snapshots(rows: DataFrame, keys: Collection[int]) -> DataFrame:
+    """The fact rows of some snapshots. The filter reaches the scan as a list of keys."""
+    return rows.where(F.col(CALENDAR.key).isin(sorted(keys)))
+
+
 def at_week(warehouse: Warehouse, rows: DataFrame, week: str | None = None) -> DataFrame:
-    """The fact rows of a named week or of the latest one. The filter reaches the scan as a list of keys."""
-    return rows.where(F.col(CALENDAR.key).isin([load.key for load in Calendar(warehouse).of_week(week)]))
+    """The fact rows of a named week or of the latest one."""
+    return of_snapshots(rows, [load.key for load in Calendar(warehouse).of_week(week)])
+
+
+def without_snapshots(warehouse: Warehouse, keys: Collection[int]) -> Warehouse:
+    """The warehouse without some calendar rows, and without their facts."""
+    others = F.col(CALENDAR.key).isNull() | ~F.col(CALENDAR.key).isin(sorted(keys))
+    return warehouse.derived(lambda table: warehouse[table].where(others) if table in _DATED else warehouse[table])

@@ -3,8 +3,7 @@
 from collections.abc import Iterable, Sequence
 from enum import Enum
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from gradmart.functions.options import option_code
 from gradmart.model.dimensions import DIMENSIONS, OPTION_CODE, SNAPSHOT, Dimension, reachable
@@ -13,7 +12,7 @@ from gradmart.operators.filters import Filter, all_of
 from gradmart.operators.joins import lookup
 from gradmart.operators.rows import fetch_small
 from gradmart.operators.versions import current_versions, restated_versions
-from gradmart.plans.snapshots import MAX_SNAPSHOTS
+from gradmart.plans.snapshots import MAX_SNAPSHOTS, of_snapshots
 from gradmart.sources.warehouse import Warehouse
 
 
@@ -110,19 +109,6 @@ def with_members(
     return rows
 
 
-def one_key_per_label(
-    warehouse: Warehouse, rows: DataFrame, dimension: Dimension, members: Sequence[str], versions: Versions
-) -> DataFrame:
-    """The rows with a fixed dimension's foreign key replaced by the least one that has the same `members`.
-
-    Grouping by that key is grouping by the members, but far narrower. Where they are all null, so is the key.
-    """
-    key = dimension.foreign_key
-    labelled = dimension_members(warehouse, dimension, members, versions).dropna("all", subset=members)
-    stand_ins = labelled.select(key, F.min(key).over(Window.partitionBy(*members)).alias("_least"))
-    return lookup(rows, stand_ins, [key]).withColumn(key, F.col("_least")).drop("_least")
-
-
 def _missing(rows: DataFrame, members: Iterable[str]) -> list[str]:
     present = set(rows.columns)
     return [member for member in members if member not in present]
@@ -148,6 +134,5 @@ def _prune_snapshots(
     if on_calendar:
         calendar = dimension_members(warehouse, SNAPSHOT, SNAPSHOT.members)
         chosen = calendar.where(all_of(on_calendar, calendar.schema)).select(SNAPSHOT.foreign_key)
-        keys = [key for (key,) in fetch_small(chosen, MAX_SNAPSHOTS, "loads")]
-        rows = rows.where(F.col(SNAPSHOT.foreign_key).isin(keys))
+        rows = of_snapshots(rows, [key for (key,) in fetch_small(chosen, MAX_SNAPSHOTS, "loads")])
     return rows, [item for item in where if item not in on_calendar]

@@ -8,7 +8,10 @@ from gradmart.model.dimensions import HIERARCHY
 from gradmart.model.measures import resolve
 from gradmart.model.policy import STANDARD_POLICY, Policy
 from gradmart.model.tables import CHOICES, OUTCOMES, RATINGS, Table
-from gradmart.operators.measures import Measure
+from gradmart.operators.measures import Measure, members_of
+
+WEEK = "minggu_snapshot"
+PERIODS = (WEEK, "bulan_snapshot", "tahun_snapshot")
 
 
 @dataclass(frozen=True)
@@ -25,13 +28,23 @@ class Rollup:
     def measures(self) -> tuple[Measure, ...]:
         return tuple(resolve(self.asked, self.policy))
 
+    @property
+    def inputs(self) -> list[str]:
+        """The members that it groups by, and those that its measures read."""
+        return list(dict.fromkeys([*self.members, *members_of(self.measures)]))
+
+    @property
+    def period(self) -> str | None:
+        """The finest span of time that it is grouped by. Each is stored, replaced and read on its own."""
+        return next((member for member in PERIODS if member in self.members), None)
+
     def under(self, policy: Policy) -> "Rollup":
         return replace(self, policy=policy)
 
     @property
     def fingerprint(self) -> str:
         """Changes with the definition, so that a store built under an older one is never trusted."""
-        return sha256(repr((self.fact.name, self.members, self.measures)).encode()).hexdigest()
+        return sha256(repr((self.fact.name, self.period, self.members, self.measures)).encode()).hexdigest()
 
 
 def define(
@@ -46,7 +59,7 @@ def define(
 
 
 # Every dashboard can be filtered by programme, cohort and snapshot week, so every rollup has these members.
-GLOBAL_FILTERS = (*HIERARCHY, "tahun_lulus", "minggu_snapshot")
+GLOBAL_FILTERS = (*HIERARCHY, "tahun_lulus", WEEK)
 
 MAIN = define(
     "rollup_main",

@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradmart.model.dimensions import BUSINESS, EMPLOYER, Dimension
-from gradmart.model.tables import CALENDAR, CHOICES, RATINGS
+from gradmart.model.tables import CHOICES
 from gradmart.operators.filters import one_of
 from gradmart.operators.rows import union_by_name
-from gradmart.plans.snapshots import Calendar
+from gradmart.plans.snapshots import Calendar, without_snapshots
 from gradmart.rollups import definitions
 from gradmart.rollups.definitions import Rollup
+from gradmart.rollups.refresh import Upkeep, update_rollups
 from gradmart.rollups.sketches import estimate_graduates, sketch_graduates
 from gradmart.rollups.stored import MERGED_ROWS, StoredRollup
+from gradmart.sources.scratch import scratch_folder
 from gradmart.sources.store import TableStore
 from gradmart.sources.warehouse import Source, open_warehouse
 
@@ -113,17 +115,14 @@ def merge_latest_ratings(spark: SparkSession, source: Source, target: str | None
     """Merge the loads that the yearly ratings rollup lacks into it, reading no earlier ratings.
 
     A missing rollup is first built from all but the latest load. `merged_rows` says how many of a group's ratings
-    came by merging.
+    came by merging. A year is computed again only if one of its loads was rewritten, withdrawn or relabelled.
     """
-    warehouse = open_warehouse(spark, source)
-    calendar = Calendar(warehouse)
-    latest = calendar.latest
-    stored = StoredRollup(spark, definitions.YEARLY_SCORES, target)
-    if not stored.exists():
-        ratings = warehouse[RATINGS]
-        earlier = ratings.where(~F.col(CALENDAR.key).eqNullSafe(latest.key)) if latest else ratings
-        stored.build(warehouse, earlier, [snapshot for snapshot in calendar.snapshots if snapshot != latest])
-    stored.add_snapshots(warehouse, calendar.snapshots)
+    warehouse, folder = open_warehouse(spark, source), target or scratch_folder(spark, "rollups")
+    rollups = [definitions.YEARLY_SCORES]
+    if not StoredRollup(spark, *rollups, folder).exists():
+        latest = [snapshot.key for snapshot in Calendar(warehouse).dated[-1:]]
+        update_rollups(without_snapshots(warehouse, latest), folder, rollups)
+    (stored,) = update_rollups(warehouse, folder, rollups, Upkeep.CATCH_UP)
     return stored.rows(MERGED_ROWS.name)
 
 

@@ -13,7 +13,7 @@ from gradmart.operators.rows import union_by_name
 from gradmart.plans.hierarchy import drill, subtotals
 from gradmart.plans.requests import side_by_side, summarize
 from gradmart.rollups.definitions import DASHBOARD_ROLLUPS, JOB_WAIT, MAIN
-from gradmart.rollups.refresh import refresh_rollups
+from gradmart.rollups.refresh import update_rollups
 from gradmart.rollups.stored import StoredRollup
 from gradmart.sources.scratch import scratch_folder
 from gradmart.sources.warehouse import Source, Warehouse, open_warehouse
@@ -61,8 +61,8 @@ def _from_moved_rollups(present: Warehouse, changed: Warehouse, folder: str) ->
     spark, by = present.spark, HIERARCHY[:1]
     never_stored = [item for item in DASHBOARD_ROLLUPS if not StoredRollup(spark, item, folder).store.latest().number]
     if never_stored:
-        refresh_rollups(present, folder, never_stored)
-    refresh_rollups(changed, folder)
+        update_rollups(present, folder, never_stored)
+    update_rollups(changed, folder)
     answers = [
         StoredRollup(spark, rollup.under(changed.policy), folder).answer(list(names), by)
         for rollup, names in ((MAIN, HEADLINES), (JOB_WAIT, WAIT_BANDS))

@@ -1,30 +1,40 @@
 """Daily upkeep of the stored rollups."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from enum import Enum
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradmart.functions.logic import differs
+from gradmart.loading.load_versions import changed_loads, load_versions, rows_of_loads, with_rows
 from gradmart.model.dimensions import GRADUATE, HIERARCHY
-from gradmart.model.tables import Table
+from gradmart.model.tables import CALENDAR, PROGRAMMES, Table
 from gradmart.operators.aggregation import add_counts
-from gradmart.operators.measures import members_of
 from gradmart.operators.parallel import run_together
-from gradmart.operators.rows import union_by_name
+from gradmart.operators.rows import union_all, union_by_name
 from gradmart.operators.sizing import fits_broadcast
 from gradmart.plans.snapshots import Calendar
-from gradmart.plans.star import columns_behind, dimension_members, with_members
-from gradmart.rollups.definitions import DASHBOARD_ROLLUPS, Rollup
-from gradmart.rollups.stored import FACT_ROWS, MERGED_ROWS, StoredRollup
+from gradmart.plans.star import columns_behind, dimension_members, owners, with_members
+from gradmart.rollups.definitions import DASHBOARD_ROLLUPS, WEEK, Rollup
+from gradmart.rollups.labels import LabelHistory
+from gradmart.rollups.sources import Sources, Update, plan_update
+from gradmart.rollups.stored import FACT_ROWS, GROUPS, MERGED_ROWS, PERIOD, StoredRollup
 from gradmart.sources.scratch import materialize
 from gradmart.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-WEEK = "minggu_snapshot"
+
+class Upkeep(Enum):
+    """How a refresh finds out what to do. In a table store the last two are the same, and read only new folders."""
+
+    REBUILD = "build every rollup anew"
+    BY_DATE = "build a rollup anew if the latest load date has moved; on most days this reads only the calendar"
+    RELOAD = "compare every load's rows and labels with what a rollup holds, and write only the weeks that differ"
+    CATCH_UP = "like RELOAD, but do not read a load again that had rows, unless its folders or labels have changed"
 
 
 def refresh_rollups(
@@ -40,30 +50,13 @@ def refresh_rollups(
     published, so a run that stopped is finished by running it again.
 
     force: rebuild all. A change to a dimension relabels old facts without moving the key, so use it after one.
-    incremental: merge the loads that a rollup lacks, older ones too, at the cost of those rather than of all
-        history. The other weeks stay as they were; `rollup_drift` shows when they are due for a rebuild.
+    incremental: go by what the loads hold instead of by their dates, and write only the weeks that have changed. New,
+        completed, corrected, withdrawn and relabelled loads are all found, and the result equals a rebuild.
 
-    Returns one row per rollup: whether it was 'built', 'merged' or 'skipped', and what it now holds.
+    Returns one row per rollup: the action of `update_rollups`, and what the rollup now holds.
     """
-    calendar = Calendar(warehouse)
-
-    def action_for(item: StoredRollup) -> str:
-        if force or not item.exists():
-            return "built"
-        if item.is_fresh(calendar) and not (incremental and item.missing_loads(calendar)):
-            return "skipped"
-        return "merged" if incremental and item.only_lacks_loads(calendar) else "built"
-
-    stored = _stored(warehouse, folder, rollups)
-    actions = {item: action_for(item) for item in stored}
-    to_build, to_merge = ([item for item in stored if actions[item] == action] for action in ("built", "merged"))
-    logger.info("refresh key %s: %d rollups to build, %d to merge", calendar.refresh_key, len(to_build), len(to_merge))
-
-    facts = _facts_of(warehouse, [item.rollup for item in to_build])
-    builds = [partial(item.build, warehouse, facts[item.rollup.fact], calendar.snapshots) for item in to_build]
-    merges = [partial(item.add_snapshots, warehouse, calendar.snapshots) for item in to_merge]
-    run_together(warehouse.spark, [*builds, *merges])
-    return union_by_name(_report(item, action) for item, action in actions.items())
+    upkeep = Upkeep.REBUILD if force else Upkeep.RELOAD if incremental else Upkeep.BY_DATE
+    return union_all(_report(*done) for done in update_rollups(warehouse, folder, rollups, upkeep).items())
 
 
 def catch_up_rollups(warehouse: Warehouse, folder: str, rollups: Sequence[Rollup] = DASHBOARD_ROLLUPS) -> DataFrame:
@@ -72,8 +65,59 @@ def catch_up_rollups(warehouse: Warehouse, folder: str, rollups: Sequence[Rollup
     One row per rollup, week and measure: the `total` of that column over the week's `stored_rows` groups, and how
     many of the week's facts came by merging.
     """
-    refresh_rollups(warehouse, folder, rollups, incremental=True)
-    return union_by_name(map(_weekly_totals, _stored(warehouse, folder, rollups)))
+    merged = add_counts(MERGED_ROWS.name).alias(MERGED_ROWS.name)
+    updated = update_rollups(warehouse, folder, rollups, Upkeep.CATCH_UP)
+    return union_all(_weekly_totals(item, merged) for item in updated)
+
+
+def reload_rollups(warehouse: Warehouse, folder: str, rollups: Sequence[Rollup] = DASHBOARD_ROLLUPS) -> DataFrame:
+    """Make the rollups in `folder` equal to a rebuild, whatever has happened to the loads, and return control totals.
+
+    The totals are those of `catch_up_rollups`. `week_changed` says whether this run wrote the week's groups.
+    """
+    before = {item.rollup.name: item.store.latest().parts(GROUPS) for item in _stored(warehouse, folder, rollups)}
+    totals = []
+    for item in update_rollups(warehouse, folder, rollups, Upkeep.RELOAD):
+        written = item.store.latest().parts(GROUPS).items() - before[item.rollup.name].items()
+        is_written = F.col(PERIOD).isin([part.removeprefix(f"{PERIOD}=") for part, _ in sorted(written)])
+        totals.append(_weekly_totals(item, F.bool_or(is_written).alias("week_changed")))
+    return union_all(totals)
+
+
+def update_rollups(
+    warehouse: Warehouse, folder: str, rollups: Sequence[Rollup] = DASHBOARD_ROLLUPS, upkeep: Upkeep = Upkeep.BY_DATE
+) -> dict[StoredRollup, str]:
+    """Bring the rollups up to date side by side, and tell what was done to each.
+
+    It was 'built' whole, had some weeks 'reloaded', had new loads 'merged' into it, or was 'skipped'.
+    """
+    calendar, stored = Calendar(warehouse), _stored(warehouse, folder, rollups)
+    held = {item: item.sources() for item in stored if item.exists() and upkeep is not Upkeep.REBUILD}
+    dated_alike = [item for item in held if held[item].refresh_key == calendar.refresh_key]
+    due = [item for item in stored if upkeep is not Upkeep.BY_DATE or item not in dated_alike]
+
+    labels = LabelHistory(warehouse, folder, calendar.keys)
+    present = _present_sources(warehouse, calendar, labels, due, held, trust_held=upkeep is Upkeep.CATCH_UP)
+    updatable = [item for item in held if held[item].loads and upkeep is not Upkeep.BY_DATE]
+    updates = {item: _plan(item.rollup, labels, held[item], present[item]) for item in updatable}
+
+    reads = {item.rollup: updates[item].read if item in updates else set(present[item].loads) for item in due}
+    facts = {}
+    for fact in {rollup.fact for rollup in reads}:
+        readers = [rollup for rollup in reads if rollup.fact is fact and reads[rollup]]
+        rows = rows_of_loads(warehouse[fact], set().union(*map(reads.get, readers)), calendar.keys)
+        facts[fact] = _shared_rows(warehouse, rows, readers)
+
+    def bring_up_to_date(item: StoredRollup) -> str:
+        if item not in updates:
+            item.build(warehouse, facts[item.rollup.fact], present[item])
+            return "built"
+        item.update(warehouse, facts[item.rollup.fact], present[item], updates[item])
+        return "reloaded" if updates[item].replaced else "merged" if updates[item].added else "skipped"
+
+    done = dict(zip(due, run_together(warehouse.spark, [partial(bring_up_to_date, item) for item in due])))
+    logger.info("refresh key %s: %s", calendar.refresh_key, {item.rollup.name: done[item] for item in done})
+    return {item: done.get(item, "skipped") for item in stored}
 
 
 def rollup_drift(warehouse: Warehouse, folder: str, rollups: Sequence[Rollup] = DASHBOARD_ROLLUPS) -> DataFrame:
@@ -84,7 +128,8 @@ def rollup_drift(warehouse: Warehouse, folder: str, rollups: Sequence[Rollup] =
     by their exact sums and counts. Nothing is changed. A label that a rollup is not grouped by is null.
     """
     checked = _stored(warehouse, folder, rollups)
-    facts = _facts_of(warehouse, [item.rollup for item in checked])
+    of_fact = {rollup.fact: [other for other in rollups if other.fact is rollup.fact] for rollup in rollups}
+    facts = {fact: _shared_rows(warehouse, warehouse[fact], readers) for fact, readers in of_fact.items()}
     labels, stored, fresh = [*HIERARCHY, WEEK], F.col("stored"), F.col("fresh")
     findings = {
         "missing_groups": stored.isNull(),
@@ -108,39 +153,61 @@ def _stored(warehouse: Warehouse, folder: str, rollups: Sequence[Rollup]) -> lis
     return [StoredRollup(warehouse.spark, rollup.under(warehouse.policy), folder) for rollup in rollups]
 
 
-def _weekly_totals(stored: StoredRollup) -> DataFrame:
+def _present_sources(
+    warehouse: Warehouse,
+    calendar: Calendar,
+    labels: LabelHistory,
+    stored: Sequence[StoredRollup],
+    held: Mapping[StoredRollup, Sources],
+    trust_held: bool,
+) -> dict[StoredRollup, Sources]:
+    """What each rollup would be made from today. A fact is examined once, however many rollups it has."""
+    known = {item.rollup.fact: {} for item in stored}
+    for item in sorted(held, key=lambda item: len(held[item].loads)):
+        if item.rollup.fact in known:
+            known[item.rollup.fact] = held[item].loads
+    steps = [partial(load_versions, warehouse, fact, calendar.keys, known[fact], trust_held) for fact in known]
+    members = [member for item in stored for member in item.rollup.inputs]
+    versions, *loads = run_together(warehouse.spark, [partial(labels.record, members), *steps])
+    loads = dict(zip(known, loads))
+
+    def sources_of(rollup: Rollup) -> Sources:
+        used = {member: versions[member] for member in rollup.inputs if member in versions}
+        return Sources(calendar.snapshots, loads[rollup.fact], used)
+
+    return {item: sources_of(item.rollup) for item in stored}
+
+
+def _plan(rollup: Rollup, labels: LabelHistory, held: Sources, present: Sources) -> Update:
+    as_they_were = with_rows(held.loads) - changed_loads(held.loads, present.loads)
+    return plan_update(rollup, held, present, labels.relabelled(rollup.fact, as_they_were, held.labels, present.labels))
+
+
+def _weekly_totals(stored: StoredRollup, finding: Column) -> DataFrame:
+    """The totals of each week, with one more aggregate over its groups."""
     measures = [measure.name for measure in stored.rollup.measures]
-    sizes = [F.count("*").alias("stored_rows"), add_counts(MERGED_ROWS.name).alias(MERGED_ROWS.name)]
     totals = [F.sum(name).cast("double").alias(name) for name in measures]
-    return (
-        stored.rows(MERGED_ROWS.name)
-        .groupBy(WEEK)
-        .agg(*totals, *sizes)
-        .unpivot([WEEK, "stored_rows", MERGED_ROWS.name], measures, "measure", "total")
-        .select(F.lit(stored.rollup.name).alias("rollup_name"), WEEK, "measure", "total", "stored_rows", "merged_rows")
-    )
+    weeks = stored.rows(MERGED_ROWS.name, PERIOD).groupBy(WEEK).agg(F.count("*").alias("stored_rows"), finding, *totals)
+    _, *of_week = labels = weeks.columns[:3]
+    name = F.lit(stored.rollup.name).alias("rollup_name")
+    return weeks.unpivot(labels, measures, "measure", "total").select(name, WEEK, "measure", "total", *of_week)
 
 
 def _report(stored: StoredRollup, action: str) -> DataFrame:
     return stored.rows(FACT_ROWS.name).agg(
         F.lit(stored.rollup.name).alias("rollup_name"),
         F.lit(action).alias("action"),
-        F.lit(stored.refresh_key()).cast("date").alias("refresh_key"),
+        F.lit(stored.sources().refresh_key).cast("date").alias("refresh_key"),
         F.count("*").alias("stored_rows"),
         add_counts(FACT_ROWS.name).alias("fact_rows"),
     )
 
 
-def _facts_of(warehouse: Warehouse, rollups: Sequence[Rollup]) -> dict[Table, DataFrame]:
-    return {fact: _shared_rows(warehouse, fact, rollups) for fact in {rollup.fact for rollup in rollups}}
-
-
-def _shared_rows(warehouse: Warehouse, fact: Table, rollups: Sequence[Rollup]) -> DataFrame:
-    """The fact, joined to the graduates in advance if several rollups would each shuffle it for that."""
-    needs = [[*rollup.members, *members_of(rollup.measures)] for rollup in rollups if rollup.fact is fact]
-    members = [member for need in needs for member in need]
-    joining = sum(bool(GRADUATE.owned(need)) for need in needs)
+def _shared_rows(warehouse: Warehouse, rows: DataFrame, rollups: Sequence[Rollup]) -> DataFrame:
+    """The rows of a fact, joined to the graduates in advance if several rollups would each shuffle them for that."""
+    members = [PROGRAMMES.key, CALENDAR.key, *(member for rollup in rollups for member in rollup.inputs)]
+    joining = sum(GRADUATE in owners(rows, rollup.inputs) for rollup in rollups)
     if joining < 2 or fits_broadcast(dimension_members(warehouse, GRADUATE, GRADUATE.owned(members))):
-        return warehouse[fact]
-    joined = with_members(warehouse, warehouse[fact], GRADUATE.owned(members), probe=warehouse[fact])
+        return rows
+    joined = with_members(warehouse, rows, GRADUATE.owned(members), probe=rows)
     return materialize(joined.select(*columns_behind(joined, members)), "cohort-facts")

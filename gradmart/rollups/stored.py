@@ -1,101 +1,105 @@
-"""Building a rollup, adding a load to it, and answering requests from it."""
+"""Building a rollup, replacing some of its weeks, and answering requests from it."""
 
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import date
+from functools import partial
+from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from gradmart.loading.load_versions import load_folders, load_of_row, rows_of_loads
+from gradmart.model.dimensions import GRADUATE
 from gradmart.model.measures import resolve
-from gradmart.model.tables import CALENDAR
-from gradmart.operators.aggregation import ID_BLOCK, finish, merge, settle
-from gradmart.operators.filters import Filter, all_of
+from gradmart.model.tables import CALENDAR, PROGRAMMES, TEXT, fields
+from gradmart.operators import id_lists
+from gradmart.operators.aggregation import finish, merge
+from gradmart.operators.filters import Filter, all_of, one_of
 from gradmart.operators.measures import Formula, Measure, aggregates_of, count, distinct_counts
 from gradmart.operators.rows import fan_out, union_all, union_by_name
-from gradmart.plans.requests import arrange, measure_state
-from gradmart.plans.snapshots import Calendar, Snapshot
+from gradmart.operators.sizing import fits_broadcast
+from gradmart.plans.requests import arrange, state_by_keys, summarize
+from gradmart.plans.snapshots import Calendar
+from gradmart.plans.star import owners
 from gradmart.rollups.definitions import DASHBOARD_ROLLUPS, Rollup
+from gradmart.rollups.sources import Period, Sources, Update
 from gradmart.sources.inline import inline_rows
 from gradmart.sources.store import Draft, Edition, TableStore
 from gradmart.sources.warehouse import Warehouse
 
 GROUPS = "groups"
-ID_SETS = "id_sets"
+PERIOD = "period"
+SHARES = "shares"
 
 FACT_ROWS = count("fact_rows")
 MERGED_ROWS = count("merged_rows")
 
+# A period has a lane of id lists for each so many facts, which bounds any one list and what one task writes.
+LANE_FACTS = 1 << 20
+
 
 class StoredRollup:
     """A rollup in `<folder>/<its name>`, or without a folder in a new place on shared storage.
 
-    The table `groups` has one row per group: the measures, and the sums and counts behind each mean. A
-    rollup with a distinct count also keeps the table `id_sets`, from which that count can be merged exactly.
+    The table `groups` has a folder per week, or per month or year where that is the finest `period` of the rollup, and
+    a row per group: the measures, the sums and counts behind each mean, and the same once more in `shares`, one for
+    each programme version that the group's facts point to. A distinct count is kept there as a list of ids, from which
+    it can be merged exactly; in a period of over a million facts, a group then has a row for each lane of ids.
     """
 
     def __init__(self, spark: SparkSession, rollup: Rollup, folder: str | None = None):
         self.rollup = rollup
         self.store = TableStore(spark, folder and f"{folder}/{rollup.name}")
         self._kept = [*rollup.measures, FACT_ROWS, MERGED_ROWS]
+        self._share = list(dict.fromkeys([*rollup.members, PROGRAMMES.key]))
 
     def exists(self) -> bool:
         """False if the rollup is missing or was built under another definition."""
         return self.store.latest().notes.get("definition") == self.rollup.fingerprint
 
-    def refresh_key(self) -> date | None:
-        """The date of the latest load that the stored rollup covers."""
-        recorded = self.store.latest().notes.get("refresh_key")
-        return recorded and date.fromisoformat(recorded)
-
-    def is_fresh(self, calendar: Calendar) -> bool:
-        return self.exists() and self.refresh_key() == calendar.refresh_key
-
-    def missing_loads(self, calendar: Calendar) -> list[Snapshot]:
-        """The loads, however old, whose facts the stored rollup does not hold."""
-        covered = set(self.store.latest().notes.get("snapshots", ()))
-        return [snapshot for snapshot in calendar.snapshots if snapshot.key not in covered]
-
-    def only_lacks_loads(self, calendar: Calendar) -> bool:
-        """Whether merging can bring it up to date: no load that it covers has been withdrawn or dated anew."""
-        covered = set(self.store.latest().notes.get("snapshots", ()))
-        dates = [snapshot.loaded_on for snapshot in calendar.snapshots if snapshot.key in covered]
-        return len(dates) == len(covered) and max(filter(None, dates), default=None) == self.refresh_key()
+    def sources(self) -> Sources:
+        """What the stored rollup was made from. It is published together with the groups."""
+        return Sources.from_notes(self.store.latest().notes)
 
     def build(
-        self, warehouse: Warehouse, rows: DataFrame | None = None, snapshots: Iterable[Snapshot] | None = None
+        self, warehouse: Warehouse, rows: DataFrame | None = None, sources: Sources | None = None
     ) -> "StoredRollup":
-        """Build the rollup whole, from its fact or from the given `rows`, which cover `snapshots`.
+        """Build the rollup whole, from its fact or from the given `rows`, which `sources` describes.
 
         The previous build stays readable until this one is complete.
         """
-        snapshots = Calendar(warehouse).snapshots if snapshots is None else snapshots
-        state = self._state(warehouse, warehouse[self.rollup.fact] if rows is None else rows)
+        rows = warehouse[self.rollup.fact] if rows is None else rows
+        sources = sources or Sources(Calendar(warehouse).snapshots)
+        lanes = self._lanes(rows, sources)
         with self.store.edit() as draft:
+            draft.tables.clear()
             draft.notes.clear()
-            self._write(draft, state.withColumn(MERGED_ROWS.name, F.lit(0).cast("long")), snapshots)
+            self._write(draft, self._state(warehouse, rows, [], lanes), len(sources.snapshots) + 1, lanes)
+            draft.notes.update(sources.as_notes(), definition=self.rollup.fingerprint)
         return self
 
-    def add_snapshots(self, warehouse: Warehouse, snapshots: Iterable[Snapshot]) -> bool:
-        """Merge the facts of those loads that it does not cover yet into the stored groups, reading no others.
+    def update(self, warehouse: Warehouse, rows: DataFrame, sources: Sources, update: Update) -> None:
+        """Write anew the periods that `update` touches, from the fact's `rows`. All others keep their files.
 
-        The groups and the list of merged loads are published together, so a load that is offered again,
-        after a stop or not, is merged exactly once. Returns whether anything was done.
+        Of a period that only gains a load, just that load's facts are read.
         """
+        periods, lanes = sources.labelled(self.rollup.period), self._lanes(rows, sources)
+        extended = {periods[load] for load in update.added} - update.replaced
         with self.store.edit() as draft:
-            stored = self._read_state(draft, self._kept)
-            covered = set(draft.notes["snapshots"])
-            pending = [snapshot for snapshot in snapshots if snapshot.key not in covered]
-            if pending:
-                loads = warehouse[self.rollup.fact].where(F.col(CALENDAR.key).isin([load.key for load in pending]))
-                added = self._state(warehouse, loads).withColumn(MERGED_ROWS.name, FACT_ROWS.value())
-                both = stored.select(*added.columns).unionByName(added)
-                self._write(draft, merge(both, self.rollup.members, self._kept), pending)
-        return bool(pending)
+            for part in self._parts(draft, update.replaced):
+                draft.withdraw(GROUPS, part)
+            if update.read:
+                state = self._state(warehouse, rows_of_loads(rows, update.read, sources.keys), update.added, lanes)
+                if parts := self._parts(draft, extended):
+                    stored = self._shares(draft.read(GROUPS, parts))
+                    state = union_by_name([state, id_lists.deal_again(stored, self._share, self._kept, lanes)])
+                self._write(draft, state, len(extended | update.replaced), lanes)
+            draft.notes.update(sources.as_notes())
 
     def rows(self, *extra: str) -> DataFrame:
         """The stored groups with their measures, and any `extra` stored columns."""
-        measures = [measure.name for measure in self.rollup.measures]
-        return self._read_state(self.store.latest(), []).select(*self.rollup.members, *measures, *extra)
+        measures = (measure.value().alias(measure.name) for measure in self.rollup.measures)
+        return self._totals().select(*self.rollup.members, *measures, *extra)
 
     def lacks(
         self, measures: Sequence[str | Measure], by: Sequence[str] = (), where: Sequence[Filter] = ()
@@ -114,12 +118,22 @@ class StoredRollup:
         by: Sequence[str] = (),
         where: Sequence[Filter] = (),
         order: Mapping[str, str] | None = None,
+        visible: DataFrame | None = None,
     ) -> DataFrame:
-        """Answer a request from the store alone, with exactly the result that the fact would give."""
+        """Answer a request from the store alone, with exactly the result that the fact would give.
+
+        Only the weeks that pass the filters are opened. With `visible`, only the facts of the programme versions that
+        it lists as `prodi_sk` count. Any further column of it, such as whom a version is visible to, leads the groups.
+        """
         resolved = self._answerable(measures, by, where)
-        state = self._read_state(self.store.latest(), resolved)
-        chosen = state.where(all_of(where, state.schema))
-        return arrange(finish(chosen, by, resolved) if resolved else chosen.select(*by).distinct(), by, order)
+        state = self._read(self.store.latest(), where)
+        if visible is not None:
+            by = [*(column for column in visible.columns if column != PROGRAMMES.key), *by]
+            state = self._shares(state).join(visible, PROGRAMMES.key)
+        elif distinct_counts(resolved):
+            state = self._shares(state)
+        found = finish(id_lists.as_blocks(state, resolved), by, resolved) if resolved else state.select(*by).distinct()
+        return arrange(found, by, order)
 
     def answer_each(self, measures: Sequence[str | Measure], grains: Mapping[str, str | None]) -> DataFrame:
         """The measures by each of several members, from one scan: the `grain`, and its `member`'s value as text.
@@ -128,7 +142,9 @@ class StoredRollup:
         """
         members = [member for member in grains.values() if member]
         resolved, by = self._answerable(measures, members), ["grain", "member"]
-        state = self._read_state(self.store.latest(), resolved)
+        state = self._read(self.store.latest())
+        if distinct_counts(resolved):
+            state = id_lists.as_blocks(self._shares(state), resolved)
         entries = (
             {"grain": F.lit(grain), "member": (F.col(member) if member else F.lit(None)).cast("string")}
             for grain, member in grains.items()
@@ -138,12 +154,9 @@ class StoredRollup:
 
     def compared_with(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
         """Each group with its sums, counts and extremes as `stored`, and `fresh` from the `rows`; null if absent."""
-        members, measures = self.rollup.members, [*self.rollup.measures, FACT_ROWS]
-        states = {
-            "stored": self._read_state(self.store.latest(), []),
-            "fresh": settle(self._state(warehouse, rows), members, measures),
-        }
-        values = [item.name for item in aggregates_of(measures)]
+        members, aggregates = self.rollup.members, aggregates_of([*self.rollup.measures, FACT_ROWS])
+        states = {"stored": self._totals(), "fresh": summarize(warehouse, aggregates, members, over=rows)}
+        values = [item.name for item in aggregates]
         both = union_all(state.select(*members, *values, F.lit(side).alias("side")) for side, state in states.items())
 
         def values_on(side: str) -> Column:
@@ -159,28 +172,83 @@ class StoredRollup:
             raise ValueError(f"{self.rollup.name} cannot answer this request: it lacks {', '.join(lacking)}")
         return resolve(measures, self.rollup.policy)
 
-    def _state(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-        return measure_state(warehouse, rows, [*self.rollup.measures, FACT_ROWS], self.rollup.members)
-
-    def _read_state(self, edition: Edition, measures: Sequence[Measure]) -> DataFrame:
+    def _read(self, edition: Edition, where: Sequence[Filter] = ()) -> DataFrame:
         if edition.notes.get("definition") != self.rollup.fingerprint:
             raise FileNotFoundError(f"{self.rollup.name} has not been built, as now defined, in {edition.root}")
-        return edition.read(ID_SETS if distinct_counts(measures) else GROUPS)
-
-    def _write(self, draft: Draft, state: DataFrame, added: Iterable[Snapshot]) -> None:
-        if distinct_counts(self._kept):
-            # In this order a group's labels are stored once for all its blocks.
-            state = draft.replace(ID_SETS, state.sortWithinPartitions(*self.rollup.members, ID_BLOCK))
+        parts = None
+        if on_period := [item for item in where if item.member == self.rollup.period]:
+            periods = Sources.from_notes(edition.notes).labelled(self.rollup.period)
+            parts = self._parts(edition, periods.values(), on_period)
+        groups = edition.read(GROUPS, parts)
+        return groups.where(all_of(where, groups.schema)) if where else groups
+
+    def _totals(self) -> DataFrame:
+        """One row per group, with its aggregates."""
+        edition = self.store.latest()
+        if edition.notes.get("lanes", 1) == 1:
+            return self._read(edition)
+        return merge(self._read(edition), [*self.rollup.members, PERIOD], id_lists.across_lanes(self._kept))
+
+    def _shares(self, groups: DataFrame) -> DataFrame:
+        return groups.select(*(member for member in self.rollup.members if member != PROGRAMMES.key), F.inline(SHARES))
+
+    def _parts(self, edition: Edition, periods: Iterable[Period], where: Sequence[Filter] = ()) -> list[str]:
+        """The stored parts of those of the periods that pass the filters."""
+        member, labels = self.rollup.period or PERIOD, [[period] for period in set(periods)]
+        if not labels:
+            return []
+        listed = inline_rows(edition.spark, labels, fields(**{member: TEXT}))
+        chosen = listed.where(all_of(where, listed.schema)).select(_folder_name(F.col(member))).collect()
+        return sorted({f"{PERIOD}={name}" for (name,) in chosen} & set(edition.parts(GROUPS)))
+
+    def _lanes(self, rows: DataFrame, sources: Sources) -> int:
+        if not distinct_counts(self._kept):
+            return 1
+        sizes = {load: version.rows for load, version in sources.loads.items()}
+        if not sizes and not fits_broadcast(rows):
+            sizes = dict(rows.groupBy(load_of_row(sources.keys)).count().collect())
+        facts = Counter()
+        for load, period in sources.labelled(self.rollup.period).items():
+            facts[period] += sizes.get(load, 0)
+        return ceil(max(1, *facts.values()) / LANE_FACTS)
+
+    def _state(self, warehouse: Warehouse, rows: DataFrame, added: Iterable[int], lanes: int) -> DataFrame:
+        """The state of the shares. One may come in a few rows, where several keys of a small dimension look alike."""
+        merged = count(MERGED_ROWS.name, where=[one_of(CALENDAR.key, sorted(added))])
+        measures = [*self.rollup.measures, FACT_ROWS, merged]
+        listing = partial(id_lists.accumulate_lists, lanes=lanes)
+        state = state_by_keys(warehouse, rows, measures, self._share, accumulate=listing)
+        if any(item.table.grows and item is not GRADUATE for item in owners(rows, self._share)):
+            return id_lists.merge_lists(state, self._share, self._kept)
+        return state
+
+    def _write(self, draft: Draft, state: DataFrame, periods: int, lanes: int) -> None:
+        """One shuffle by period and lane serves to merge the shares, to gather them by group, and to make few files."""
+        period = self.rollup.period
+        if period:
+            tasks = min(int(draft.spark.conf.get("spark.sql.shuffle.partitions")), 2 * periods * lanes)
+            state = state.repartition(tasks, period, *id_lists.lane_column(self._kept))
+        share = F.struct(PROGRAMMES.key, *(item.name for item in aggregates_of(self._kept)))
+        shares = id_lists.merge_lists(state, self._share, self._kept)
+        groups = id_lists.count_lists(shares, self.rollup.members, self._kept, F.collect_list(share).alias(SHARES))
         formulas = {item.name: item.value() for item in self.rollup.measures if isinstance(item, Formula)}
-        draft.replace(GROUPS, settle(state, self.rollup.members, self._kept).withColumns(formulas))
-
-        added = list(added)
-        dates = [snapshot.loaded_on.isoformat() for snapshot in added if snapshot.loaded_on]
-        draft.notes.update(
-            definition=self.rollup.fingerprint,
-            refresh_key=max(filter(None, [draft.notes.get("refresh_key"), *dates]), default=None),
-            snapshots=sorted([*draft.notes.get("snapshots", []), *(snapshot.key for snapshot in added)]),
-        )
+        groups = groups.withColumns({**formulas, PERIOD: _folder_name(F.col(period) if period else F.lit(None))})
+        if GROUPS in draft:
+            groups = groups.to(draft.read(GROUPS, []).schema)
+        draft.put_each(GROUPS, groups, PERIOD, _save_gaps if distinct_counts(self._kept) else DataFrameWriter.parquet)
+        draft.notes["lanes"] = max(lanes, draft.notes.get("lanes", 1))
+
+
+def _folder_name(period: Column) -> Column:
+    """A period's label where that is safe in a path, and otherwise its hash."""
+    label = period.cast("string")
+    hashed = F.coalesce(F.concat(F.lit("x"), F.sha1(label)), F.lit("none"))
+    return F.when(label.rlike(r"\A[0-9A-Z-]{1,32}\z"), label).otherwise(hashed)
+
+
+def _save_gaps(writer: DataFrameWriter, path: str) -> None:
+    """Parquet's second version stores sorted numbers as bit-packed gaps."""
+    writer.option("parquet.writer.version", "v2").parquet(path)
 
 
 def covering_rollup(
@@ -192,12 +260,19 @@ def covering_rollup(
 ) -> StoredRollup | None:
     """The coarsest up-to-date rollup in `folder` that has everything a request names, if there is one.
 
-    Rollups hold every programme, so none is offered to a caller whose warehouse is restricted.
+    None is offered to a caller whose warehouse is restricted; `rollups.scoped` serves those.
     """
     coarsest_first = sorted(DASHBOARD_ROLLUPS, key=lambda rollup: len(rollup.members))
     stored = (StoredRollup(warehouse.spark, rollup.under(warehouse.policy), folder) for rollup in coarsest_first)
     covering = [item for item in stored if not item.lacks(measures, by, where)]
     if warehouse.restricted or not covering:
         return None
-    calendar = Calendar(warehouse)
-    return next((item for item in covering if item.is_fresh(calendar) and not item.missing_loads(calendar)), None)
+    snapshots = set(Calendar(warehouse).snapshots)
+
+    def is_current(item: StoredRollup) -> bool:
+        held = item.sources()
+        folders = load_folders(warehouse, item.rollup.fact, held.keys)
+        rewritten = any(version.folders != folders[load] for load, version in held.loads.items())
+        return set(held.snapshots) == snapshots and not rewritten
+
+    return next((item for item in covering if item.exists() and is_current(item)), None)

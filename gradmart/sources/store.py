@@ -12,12 +12,12 @@ A store expects one writer at a time.
 
 import json
 import logging
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import types as T
 
 from gradmart.operators.rows import union_by_name
@@ -29,6 +29,9 @@ logger = logging.getLogger(__name__)
 
 BULK = "bulk"
 
+# Writes Parquet files to a path.
+Save = Callable[[DataFrameWriter, str], None]
+
 
 class Edition:
     """The tables of a store at one moment, with the `notes` that jobs recorded about them."""
@@ -63,7 +66,10 @@ class Edition:
 
     def size(self, table: str, part: str) -> int:
         """The bytes that a part takes."""
-        return SharedPath(self.spark, self._resolve(self.parts(table)[part])).size()
+        return self.path(table, part).size()
+
+    def path(self, table: str, part: str) -> SharedPath:
+        return SharedPath(self.spark, self._resolve(self.parts(table)[part]))
 
     def _resolve(self, folder: str) -> str:
         """Own folders are listed relative to the root, so that a store can be moved; shared ones by their URI."""
@@ -111,9 +117,9 @@ class Draft(Edition):
         self.tables[table]["parts"][part] = folder
         return stored
 
-    def put_each(self, table: str, rows: DataFrame, column: str) -> DataFrame:
+    def put_each(self, table: str, rows: DataFrame, column: str, save: Save = DataFrameWriter.parquet) -> DataFrame:
         """Like `put`, with a part named `<column>=<value>` for each value that the rows have."""
-        folder, stored = self._write(table, rows, [column])
+        folder, stored = self._write(table, rows, [column], save)
         self.declare(table, stored.schema)
         for part in SharedPath(self.spark, self._resolve(folder)).folders():
             self.tables[table]["parts"][part] = f"{folder}/{part}"
@@ -123,10 +129,12 @@ class Draft(Edition):
         """Leave a part out of this edition, if it has it. Its files stay for the readers of earlier ones."""
         self.tables[table]["parts"].pop(part, None)
 
-    def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> tuple[str, DataFrame]:
+    def _write(
+        self, table: str, rows: DataFrame, partition_by: Sequence[str], save: Save = DataFrameWriter.parquet
+    ) -> tuple[str, DataFrame]:
         # Named like a partition, because Spark looks for partition folders only below other partition folders.
         folder = f"{table}/write={uuid4()}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
+        save(rows.write.partitionBy(*partition_by), f"{self.root}/{folder}")
         return folder, self.spark.read.schema(rows.schema).parquet(f"{self.root}/{folder}")
 
 

@@ -2,6 +2,7 @@
 
 import re
 from contextlib import redirect_stdout
+from functools import partial
 from io import StringIO
 from uuid import uuid4
 
@@ -9,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from gradmart import Warehouse, compare, equals, open_warehouse, summarize, tables
+from gradmart.operators.id_lists import accumulate_lists
 from gradmart.operators.joins import lookup, lookup_group
 from gradmart.operators.sizing import fits_broadcast, hot_values
-from gradmart.plans.requests import measure_state
+from gradmart.plans.requests import state_by_keys
 from gradmart.quality import grain, histories, keys, values
 from gradmart.reports import absorption, history, pay, ratings, reasons, selections, workplaces
 from gradmart.rollups.definitions import REASONS
@@ -186,9 +188,10 @@ def test_exact_quantiles_scan_the_outcomes_once(spark, sample):
     assert "ReusedExchange" in executed and executed.count("Scan parquet") == len(tables_read(percentiles))
 
 
-def test_id_sets_are_shuffled_once_under_narrow_keys_and_scanned_once_for_all_grains(spark, sample):
-    state = measure_state(sample, sample[tables.CHOICES], REASONS.measures, REASONS.members)
-    (shuffle,) = [keys for keys in re.findall(r"hashpartitioning\((.*)\)", plan_of(state)) if "id_block" in keys]
-    narrow = {"tahun_lulus", "prodi_sk", "id_waktu", "id_indikator_evaluasi", "id_block"}
+def test_ids_are_listed_under_narrow_keys_and_scanned_once_for_all_grains(spark, sample):
+    listing = partial(accumulate_lists, lanes=2)
+    state = state_by_keys(sample, sample[tables.CHOICES], REASONS.measures, REASONS.members, accumulate=listing)
+    (shuffle,) = re.findall(r"hashpartitioning\((.*)\)", plan_of(state))
+    narrow = {"tahun_lulus", "prodi_sk", "id_waktu", "id_indikator_evaluasi", "id_lane"}
     assert set(re.findall(r"(\w+)#", shuffle)) == narrow
     assert len(re.findall("Location: ", plan_of(respondents_from_rollup(spark, sample)))) == 1

@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from gradmart import Policy, equals, measure, none_of, open_warehouse, summarize, tables
-from gradmart.plans.snapshots import Calendar
+from gradmart.plans.snapshots import Calendar, without_snapshots
 from gradmart.rollups import definitions, jobs
 from gradmart.rollups.policy import change_policy
-from gradmart.rollups.refresh import catch_up_rollups, refresh_rollups, rollup_drift
+from gradmart.rollups.refresh import Upkeep, catch_up_rollups, refresh_rollups, rollup_drift, update_rollups
 from gradmart.rollups.sketches import estimate_graduates, sketch_graduates
 from gradmart.rollups.stored import StoredRollup, covering_rollup
 from gradmart.sources.files import SharedPath
@@ -29,8 +29,7 @@ def files_in(folder: str) -> set[Path]:
 
 
 def without_loads(warehouse, snapshots):
-    others = ~F.col("id_waktu").isin([snapshot.key for snapshot in snapshots]).eqNullSafe(True)
-    return warehouse.with_tables({table: warehouse[table].where(others) for table in (tables.CALENDAR, *tables.FACTS)})
+    return without_snapshots(warehouse, [snapshot.key for snapshot in snapshots])
 
 
 def a_week_later(warehouse):
@@ -94,11 +93,11 @@ def test_after_a_stop_the_old_rollup_serves_and_only_it_is_rebuilt(spark, dirty,
     with pytest.raises(Exception, match="disk lost"):
         refresh_rollups(failing, target, FEW)
 
-    assert rows_of(reasons.rows()) == before and reasons.refresh_key() == Calendar(dirty).refresh_key
+    assert rows_of(reasons.rows()) == before and reasons.sources().refresh_key == Calendar(dirty).refresh_key
     assert actions(refresh_rollups(later, target, FEW)) == ["skipped", "skipped", "built"]
 
 
-def test_an_incremental_refresh_merges_new_loads_and_rebuilds_after_a_withdrawn_one(spark, dirty, target):
+def test_new_loads_are_merged_without_the_earlier_facts_and_withdrawn_ones_taken_out(spark, dirty, target):
     calendar = Calendar(dirty)
     newest = [snapshot.key for snapshot in calendar.dated if snapshot.loaded_on == calendar.refresh_key]
     is_new = F.col("id_waktu").isin(newest).eqNullSafe(True)
@@ -106,12 +105,13 @@ def test_an_incremental_refresh_merges_new_loads_and_rebuilds_after_a_withdrawn_
     without_history = dirty.with_tables({fact: dirty[fact].where(is_new) for fact in tables.FACTS})
 
     assert actions(refresh_rollups(earlier, target, FEW, incremental=True)) == ["built"] * 3
-    assert actions(refresh_rollups(without_history, target, FEW, incremental=True)) == ["merged"] * 3
+    assert list(update_rollups(without_history, target, FEW, Upkeep.CATCH_UP).values()) == ["merged"] * 3
     for rollup in FEW:
         expected = summarize(dirty, rollup.measures, rollup.members, over=rollup.fact)
         assert_same(StoredRollup(spark, rollup, target).rows(), expected)
     assert actions(refresh_rollups(dirty, target, FEW, incremental=True)) == ["skipped"] * 3
-    assert actions(refresh_rollups(earlier, target, FEW, incremental=True)) == ["built"] * 3
+    assert actions(refresh_rollups(earlier, target, FEW, incremental=True)) == ["reloaded"] * 3
+    assert rollup_drift(earlier, target, FEW).isEmpty()
 
 
 def test_late_rows_and_renamed_programmes_show_as_drift(spark, folder_of, target):
@@ -153,25 +153,29 @@ def test_rollups_that_share_the_graduate_join_are_unchanged(spark, dirty, target
         assert_same(StoredRollup(spark, rollup, target).rows(), expected)
 
 
-def test_loads_merge_once_each_even_after_a_stop(spark, dirty, monkeypatch):
+def test_loads_merge_once_each_even_after_a_stop(spark, dirty, target, monkeypatch):
     rollup = definitions.define("own", tables.OUTCOMES, ["jenjang"], ["graduates", "pay_avg", "pay_min"])
-    snapshots = Calendar(dirty).snapshots
-    pending = F.col("id_waktu").isin([snapshot.key for snapshot in snapshots[:2]]).eqNullSafe(True)
-    stored = StoredRollup(spark, rollup).build(dirty, dirty[tables.OUTCOMES].where(~pending), snapshots[2:])
+    snapshots, stored = Calendar(dirty).snapshots, StoredRollup(spark, rollup, target)
+
+    def catch_up(withheld: int) -> str:
+        visible = without_loads(dirty, snapshots[:withheld])
+        (action,) = update_rollups(visible, target, [rollup], Upkeep.CATCH_UP).values()
+        return action
 
     def stop(path, text):
         raise ConnectionError
 
+    assert catch_up(withheld=2) == "built"
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(SharedPath, "create_text", stop)
-        stored.add_snapshots(dirty, snapshots[:1])
+        catch_up(withheld=1)
 
-    offered = [snapshots[0], snapshots[0], snapshots[1], snapshots[0], snapshots[2]]
-    assert [stored.add_snapshots(dirty, [snapshot]) for snapshot in offered] == [True, False, True, False, False]
+    assert [catch_up(withheld) for withheld in (1, 1, 0, 0)] == ["merged", "skipped", "merged", "skipped"]
     assert_same(stored.rows(), summarize(dirty, rollup.measures, rollup.members, over=rollup.fact))
+    pending = F.col("id_waktu").isin([snapshot.key for snapshot in snapshots[:2]])
     merged = sum(row.merged_rows for row in stored.rows("merged_rows").collect())
     assert merged == dirty[tables.OUTCOMES].where(pending).count()
-    assert stored.is_fresh(Calendar(dirty))
+    assert stored.sources().refresh_key == Calendar(dirty).refresh_key
 
 
 def test_merging_the_latest_load_again_writes_nothing(spark, dirty, target):
