@@ -10,22 +10,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradmart.functions.logic import differs
-from gradmart.loading.working_copy import copy_tables, replace_parts, snapshots_apart
-from gradmart.model.tables import FACTS, GRADUATES, WAREHOUSE_TABLES, Table
-from gradmart.operators.measures import count
+from gradmart.loading.load_versions import (
+    STRAYS,
+    as_note,
+    changed_loads,
+    from_note,
+    load_versions,
+    rows_of_loads,
+    with_rows,
+)
+from gradmart.loading.working_copy import copy_tables, replace_parts, snapshot_part, snapshots_apart
+from gradmart.model.tables import CALENDAR, FACTS, GRADUATES, WAREHOUSE_TABLES, Table
+from gradmart.operators.aggregation import aggregate
+from gradmart.operators.filters import equals
+from gradmart.operators.joins import lookup
+from gradmart.operators.measures import count, count_distinct, members_of, total
 from gradmart.operators.parallel import run_together
 from gradmart.operators.rows import union_by_name
 from gradmart.operators.sizing import fits_broadcast
 from gradmart.plans.requests import summarize
-from gradmart.plans.star import with_members
-from gradmart.sources.store import BULK, Draft, TableStore
+from gradmart.plans.snapshots import Calendar
+from gradmart.plans.star import label, with_members
+from gradmart.sources.store import BULK, Draft, Edition, TableStore
 from gradmart.sources.warehouse import CORRECTIONS, SERVING_EDITION, Source, Warehouse, open_warehouse
 
 CARRIED_MEMBERS = ("tahun_lulus", "label_sumber_biaya")
 
-# The table of what the copy's facts say of each graduate, and the note of the source's folders behind those facts.
+# The table of what the copy's facts say of each graduate, and the note of the versions of the loads that it holds.
 CARRIED = "carried_members"
-COPIED_PARTS = "copied_parts"
+COPIED_LOADS = "copied_loads"
+
+_TOTALS = (
+    count("fact_rows"),
+    count_distinct("graduates", GRADUATES.key),
+    total("pay_total", "take_home_pay"),
+    total("rating_sum", "skor"),
+    count("written_rows", where=[equals("is_written", True)]),
+    count("relabelled_rows", where=[equals("is_relabelled", True), equals("was_published", True)]),
+)
 
 
 def publish_serving_copy(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -34,28 +56,52 @@ def publish_serving_copy(spark: SparkSession, source: Source, target: str | None
     Open `target` like any other warehouse. It gives the same answers, and a request or rollup that needs no more
     of the graduates is a scan with a map-side aggregation. Only a distinct count still shuffles their ids.
 
-    Publish it again after each load. From a table store only new and changed snapshots are then copied. Graduates
-    whose details have changed go to a table of corrections, which readers apply; when that outgrows a broadcast,
-    all snapshots are copied anew.
+    Publishing again works as `refresh_serving_copy` does, except that all snapshots are copied anew once the
+    corrections have outgrown a broadcast.
 
     Returns the copy's rows per fact, cohort and funding, as control totals.
     """
-    warehouse = open_warehouse(spark, source)
-    with TableStore(spark, target).edit() as draft:
+    edition = _publish(open_warehouse(spark, source), TableStore(spark, target), may_start_afresh=True)
+    copy = Warehouse.from_edition(edition)
+    totals = {fact.name: summarize(copy, [count("fact_rows")], CARRIED_MEMBERS, over=fact) for fact in FACTS}
+    return union_by_name(rows.select(F.lit(name).alias("fact_table"), "*") for name, rows in totals.items())
+
+
+def refresh_serving_copy(warehouse: Warehouse, target: str) -> DataFrame:
+    """Publish a warehouse to a new or an existing serving copy, writing only the loads that are new or have changed.
+
+    Graduates whose cohort or funding has changed go to a table of corrections, which readers apply to the earlier
+    facts. The previous publication stays readable until this one is complete.
+
+    Returns control totals from the copy, per fact, load date, cohort and funding: its rows, graduates, pay and scores,
+    the `written_rows` of this publication, and the `relabelled_rows` that the previous one showed under other labels.
+    """
+    store = TableStore(warehouse.spark, target)
+    before, after = store.latest(), _publish(warehouse, store, may_start_afresh=False)
+    copy, by = Warehouse.from_edition(after), ["tanggal_refresh", *CARRIED_MEMBERS]
+    totals = []
+    for fact in FACTS:
+        rows = _with_history(copy[fact], fact, before, after)
+        measures = [measure for measure in _TOTALS if measure.member in (None, *fact.columns)]
+        labelled = label(copy, rows, [*by, *members_of(measures)])
+        totals.append(aggregate(labelled, by, measures).withColumn("fact_table", F.lit(fact.name)))
+    return union_by_name(totals).select("fact_table", *by, *(measure.name for measure in _TOTALS))
+
+
+def _publish(warehouse: Warehouse, store: TableStore, may_start_afresh: bool) -> Edition:
+    snapshots = Calendar(warehouse).keys
+    with store.edit() as draft:
         copy_tables(warehouse, draft, [table for table in WAREHOUSE_TABLES if table not in FACTS])
-        continued = warehouse.edition and CARRIED in draft and draft.notes.get(SERVING_EDITION) == draft.number - 1
-        if not (continued and _store_corrections(draft)):
-            draft.notes[COPIED_PARTS] = {}
+        continued = COPIED_LOADS in draft.notes and draft.notes.get(SERVING_EDITION) == draft.number - 1
+        if not continued or not _store_corrections(draft) and may_start_afresh:
+            draft.notes[COPIED_LOADS] = {}
             for name in (CARRIED, CORRECTIONS, *(fact.name for fact in FACTS)):
                 draft.tables.pop(name, None)
-        copies = run_together(spark, [partial(_copy_changed_parts, warehouse, draft, fact) for fact in FACTS])
-        if warehouse.edition:
-            said = [*copies, draft.read(CARRIED)] if CARRIED in draft else copies
-            draft.replace(CARRIED, union_by_name(said).select(GRADUATES.key, *CARRIED_MEMBERS).distinct())
+        steps = [partial(_copy_changed_loads, warehouse, draft, fact, snapshots) for fact in FACTS]
+        said = run_together(warehouse.spark, steps) + ([draft.read(CARRIED)] if CARRIED in draft else [])
+        draft.replace(CARRIED, union_by_name(said).select(GRADUATES.key, *CARRIED_MEMBERS).distinct())
         draft.notes[SERVING_EDITION] = draft.number
-    copy = Warehouse.from_edition(draft)
-    totals = {fact.name: summarize(copy, [count("fact_rows")], CARRIED_MEMBERS, over=fact) for fact in FACTS}
-    return union_by_name(rows.select(F.lit(name).alias("fact_table"), "*") for name, rows in totals.items())
+    return draft
 
 
 def _store_corrections(draft: Draft) -> bool:
@@ -67,16 +113,38 @@ def _store_corrections(draft: Draft) -> bool:
     return fits_broadcast(draft.replace(CORRECTIONS, outdated.distinct()))
 
 
-def _copy_changed_parts(warehouse: Warehouse, draft: Draft, fact: Table) -> DataFrame:
-    """Copy the parts that the source has written since the last time, or all of a source that has no parts."""
-    changed, rows = [BULK], warehouse[fact]
-    if warehouse.edition:
-        copied, parts = draft.notes[COPIED_PARTS].get(fact.name, {}), warehouse.edition.parts(fact.name)
-        changed = [part for part, folder in parts.items() if copied.get(part) != folder]
-        rows = warehouse.edition.read(fact.name, changed).select(*fact.columns)
-        for part in set(copied) - set(parts):
-            draft.withdraw(fact.name, part)
-        draft.notes[COPIED_PARTS][fact.name] = parts
-    rows = with_members(warehouse, rows, CARRIED_MEMBERS, probe=rows)
+def _copy_changed_loads(warehouse: Warehouse, draft: Draft, fact: Table, snapshots: list[int]) -> DataFrame:
+    """Copy the loads whose rows differ from those that were copied last time, and return them as stored."""
+    held = from_note(draft.notes[COPIED_LOADS].get(fact.name, ()))
+    present = load_versions(warehouse, fact, snapshots, held)
+    draft.notes[COPIED_LOADS][fact.name] = as_note(present)
+    parts = {load: BULK if load is STRAYS else snapshot_part(load) for load in changed_loads(held, present)}
+    due = set(parts) & with_rows(present)
+
+    rows = rows_of_loads(warehouse[fact], due, snapshots).select(*fact.columns)
+    rows = with_members(warehouse, rows, CARRIED_MEMBERS, probe=rows).select(*fact.columns, *CARRIED_MEMBERS)
     draft.declare(fact.name, rows.schema)
-    return replace_parts(draft, fact, rows, changed, snapshots_apart(changed)) if changed else rows
+    for part in parts.values():
+        draft.withdraw(fact.name, part)
+    return replace_parts(draft, fact, rows, [parts[load] for load in due], due - {STRAYS}) if due else rows
+
+
+def _with_history(rows: DataFrame, fact: Table, before: Edition, after: Edition) -> DataFrame:
+    """Add whether a row of the copy `is_written` anew, `was_published` before, and its graduate `is_relabelled`."""
+    earlier, parts, load = before.parts(fact.name), after.parts(fact.name), F.col(CALENDAR.key)
+    written = [part for part in parts if parts[part] != earlier.get(part)]
+    is_written = F.when(load.isin(snapshots_apart(parts)), load.isin(snapshots_apart(written)))
+    found = rows.withColumn("is_written", is_written.otherwise(BULK in written))
+    if GRADUATES.name not in before:
+        return found.withColumns({"was_published": F.lit(False), "is_relabelled": F.lit(False)})
+
+    was_published = ~F.col("is_written")
+    if replaced := [part for part in earlier if parts.get(part) != earlier[part]]:
+        found = lookup(found, before.read(fact.name, replaced).select(fact.key, F.lit(True).alias("known")), [fact.key])
+        was_published |= F.col("known")
+    former = [f"former_{member}" for member in CARRIED_MEMBERS]
+    then, now = (edition.read(GRADUATES.name).select(GRADUATES.key, *CARRIED_MEMBERS) for edition in (before, after))
+    both = then.toDF(GRADUATES.key, *former).join(now, GRADUATES.key, "full")
+    changed = both.where(differs(F.array(*former), F.array(*CARRIED_MEMBERS)))
+    flagged = changed.select(GRADUATES.key, F.lit(True).alias("is_relabelled"))
+    return lookup(found.withColumn("was_published", was_published), flagged, [GRADUATES.key], probe=rows)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gradmart.model.tables import CALENDAR, FACTS, Table
 from gradmart.operators.rows import fetch_small
-from gradmart.sources.warehouse import Warehouse
+from gradmart.sources.warehouse import LOAD_FOLDER, NO_LOAD, Warehouse
 
 # Daily loads for well over a century.
 MAX_SNAPSHOTS = 50_000
@@ -71,6 +71,8 @@ class Calendar:
 
 def of_snapshots(rows: DataFrame, keys: Collection[int]) -> DataFrame:
     """The fact rows of some snapshots. The filter reaches the scan as a list of keys."""
+    if LOAD_FOLDER in rows.columns:
+        rows = rows.where(F.col(LOAD_FOLDER).isin([NO_LOAD, *map(str, sorted(keys))]))
     return rows.where(F.col(CALENDAR.key).isin(sorted(keys)))
 
 

@@ -6,14 +6,14 @@ from enum import Enum
 from pyspark.sql import DataFrame
 
 from gradmart.functions.options import option_code
-from gradmart.model.dimensions import DIMENSIONS, OPTION_CODE, SNAPSHOT, Dimension, reachable
+from gradmart.model.dimensions import DIMENSIONS, GRADUATE, OPTION_CODE, SNAPSHOT, Dimension, reachable
 from gradmart.model.tables import Table, VersionedTable
 from gradmart.operators.filters import Filter, all_of
 from gradmart.operators.joins import lookup
 from gradmart.operators.rows import fetch_small
 from gradmart.operators.versions import current_versions, restated_versions
 from gradmart.plans.snapshots import MAX_SNAPSHOTS, of_snapshots
-from gradmart.sources.warehouse import Warehouse
+from gradmart.sources.warehouse import BUCKET_KEYS, GRADUATE_LANE, Warehouse
 
 
 class Versions(Enum):
@@ -81,6 +81,7 @@ def label(
     members = list(dict.fromkeys(members))
     rows, where = _prune_snapshots(warehouse, rows, where)
     tested = [item.member for item in where]
+    rows = _beside_graduates(warehouse, rows, [*members, *tested])
     missing = _missing(rows, [*members, *tested])
     rows = unjoined = _passing(rows, where, rows.columns)
     for dimension in sorted(owners(rows, missing), key=lambda dimension: _join_rank(dimension, tested)):
@@ -102,6 +103,8 @@ def with_members(
     Unlike `label`, this does not read the rows a second time to find hot keys, so it suits the output of an
     aggregation. Where hot keys remain, give as `probe` the table that they come from.
     """
+    members = list(members)
+    rows = _beside_graduates(warehouse, rows, members)
     missing = _missing(rows, members)
     for dimension in sorted(owners(rows, missing), key=_join_rank):
         labels = dimension_members(warehouse, dimension, dimension.owned(missing), versions)
@@ -109,6 +112,20 @@ def with_members(
     return rows
 
 
+def lies_with_graduates(warehouse: Warehouse, rows: DataFrame) -> bool:
+    """Whether the rows are those of a bucketed copy, which need no shuffle to meet their graduates."""
+    return warehouse.bucketed_graduates is not None and GRADUATE_LANE in rows.columns
+
+
+def _beside_graduates(warehouse: Warehouse, rows: DataFrame, members: Sequence[str]) -> DataFrame:
+    """In a bucketed copy the graduates are joined before any other join can move the rows."""
+    if not (lies_with_graduates(warehouse, rows) and (owned := GRADUATE.owned(_missing(rows, members)))):
+        return rows
+    graduates = warehouse.bucketed_graduates.select(*BUCKET_KEYS, *map(GRADUATE.members.get, owned))
+    # Hashing a bucket of graduates spares sorting the fact.
+    return rows.join(graduates.toDF(*BUCKET_KEYS, *owned).hint("shuffle_hash"), list(BUCKET_KEYS), "left")
+
+
 def _missing(rows: DataFrame, members: Iterable[str]) -> list[str]:
     present = set(rows.columns)
     return [member for member in members if member not in present]

@@ -17,7 +17,7 @@ from gradmart.operators.parallel import run_together
 from gradmart.operators.rows import union_all, union_by_name
 from gradmart.operators.sizing import fits_broadcast
 from gradmart.plans.snapshots import Calendar
-from gradmart.plans.star import columns_behind, dimension_members, owners, with_members
+from gradmart.plans.star import columns_behind, dimension_members, lies_with_graduates, owners, with_members
 from gradmart.rollups.definitions import DASHBOARD_ROLLUPS, WEEK, Rollup
 from gradmart.rollups.labels import LabelHistory
 from gradmart.rollups.sources import Sources, Update, plan_update
@@ -207,7 +207,9 @@ def _shared_rows(warehouse: Warehouse, rows: DataFrame, rollups: Sequence[Rollup
     """The rows of a fact, joined to the graduates in advance if several rollups would each shuffle them for that."""
     members = [PROGRAMMES.key, CALENDAR.key, *(member for rollup in rollups for member in rollup.inputs)]
     joining = sum(GRADUATE in owners(rows, rollup.inputs) for rollup in rollups)
-    if joining < 2 or fits_broadcast(dimension_members(warehouse, GRADUATE, GRADUATE.owned(members))):
+    if joining < 2 or lies_with_graduates(warehouse, rows):
+        return rows
+    if fits_broadcast(dimension_members(warehouse, GRADUATE, GRADUATE.owned(members))):
         return rows
     joined = with_members(warehouse, rows, GRADUATE.owned(members), probe=rows)
     return materialize(joined.select(*columns_behind(joined, members)), "cohort-facts")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gradmart.model.policy import STANDARD_POLICY, Policy
 from gradmart.model.tables import FACTS, GRADUATES, QUARANTINE, SUBMISSIONS, WAREHOUSE_TABLES, Table
 from gradmart.operators.joins import lookup
+from gradmart.sources.buckets import read_bucketed
 from gradmart.sources.export import Export
 from gradmart.sources.jdbc import Database
 from gradmart.sources.parquet import read_parquet, table_path
@@ -22,6 +23,13 @@ SERVING_EDITION = "serving_edition"
 # That edition's table of the few graduates whose members have been `corrected` since their facts were written.
 CORRECTIONS = "corrected_members"
 
+# The note of how many buckets a bucketed copy has, and the two columns that its facts and graduates gain.
+BUCKETS = "buckets"
+GRADUATE_LANE = "graduate_lane"
+LOAD_FOLDER = "load_folder"
+NO_LOAD = "none"
+BUCKET_KEYS = (GRADUATES.key, GRADUATE_LANE)
+
 
 class Warehouse:
     """`warehouse[table]` gives a table's rows in its declared schema, all versions and repeats included.
@@ -29,7 +37,8 @@ class Warehouse:
     `tables` are those that a copy of the warehouse needs. `paths` locates the ones that are plain Parquet, and
     `edition` is the stored edition, if the tables are exactly one. `notes` are what loads recorded about them.
     A `restricted` warehouse shows one caller's share of the facts, so nothing stored for everyone may stand in.
-    Every job takes its code lists and thresholds from `policy`.
+    Every job takes its code lists and thresholds from `policy`. A bucketed copy also offers `bucketed_graduates`,
+    which its facts join on `BUCKET_KEYS` without a shuffle.
     """
 
     def __init__(
@@ -47,6 +56,7 @@ class Warehouse:
         self.notes = edition.notes if edition else {}
         self.restricted = False
         self.policy = STANDARD_POLICY
+        self.bucketed_graduates: DataFrame | None = None
         self._read = read
         self._opened: dict[Table, DataFrame] = {}
 
@@ -65,6 +75,10 @@ class Warehouse:
     def from_edition(cls, edition: Edition) -> Warehouse:
         """The tables of one edition of a store, which always belong together."""
         tables = [*WAREHOUSE_TABLES, QUARANTINE] if QUARANTINE.name in edition else WAREHOUSE_TABLES
+        if BUCKETS in edition.notes:
+            bucketed = cls(edition.spark, lambda table: _in_buckets(edition, table), tables, edition=edition)
+            bucketed.bucketed_graduates = _bucketed(edition, GRADUATES)
+            return bucketed
         if edition.notes.get(SERVING_EDITION) == edition.number:
             return cls(edition.spark, lambda table: _served(edition, table), tables, edition=edition)
         return cls(edition.spark, lambda table: conform(table, edition.read(table.name)), tables, edition=edition)
@@ -98,6 +112,8 @@ class Warehouse:
         """A warehouse whose tables `read` makes from this one's. Policy, notes and any restriction carry over."""
         derived = Warehouse(self.spark, read, self.tables, paths)
         derived.policy, derived.notes, derived.restricted = self.policy, self.notes, self.restricted
+        if self.bucketed_graduates is not None and derived[GRADUATES] is self[GRADUATES]:
+            derived.bucketed_graduates = self.bucketed_graduates
         return derived
 
     def under(self, policy: Policy) -> Warehouse:
@@ -120,6 +136,17 @@ class Warehouse:
         return self.spark.sql(f"WITH {bindings} SELECT * FROM (\n{body}\n)", **named)
 
 
+def _bucketed(edition: Edition, table: Table) -> DataFrame:
+    return read_bucketed(edition, table.name, LOAD_FOLDER, BUCKET_KEYS, edition.notes[BUCKETS])
+
+
+def _in_buckets(edition: Edition, table: Table) -> DataFrame:
+    if table in FACTS:
+        return _bucketed(edition, table)
+    rows = edition.read(table.name)
+    return conform(table, rows.where(F.col(GRADUATE_LANE) == 0) if table is GRADUATES else rows)
+
+
 def _served(edition: Edition, table: Table) -> DataFrame:
     rows = edition.read(table.name)
     if table not in FACTS or CORRECTIONS not in edition:
