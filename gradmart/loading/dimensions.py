@@ -1,10 +1,10 @@
 """Updating the dimensions from submissions.
 
 The `*_after` functions give a dimension's next state. The `load_*` jobs store it in the table store `target`,
-continuing from what is there or else from `source`. Applying the same submissions again changes nothing.
+continuing from what is there or else from `source`. Applying the same submissions again changes nothing. Of the
+dimensions that grow, only the key ranges that the submissions name are read, and only those that change are written.
 """
 
-from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from gradmart.functions.dates import utc_date
 from gradmart.functions.logic import all_set
-from gradmart.loading.keys_in_use import highest_keys
+from gradmart.loading.key_ranges import upsert_ranges
+from gradmart.loading.keys_in_use import room_above
 from gradmart.loading.submissions import FILLING_ORDER, QUESTIONS, STUDY_KEY, chosen_option, last_submitted
 from gradmart.loading.working_copy import rewrite, working_copy
 from gradmart.model.tables import (
@@ -23,14 +24,14 @@ from gradmart.model.tables import (
     QUESTIONNAIRE,
     STUDIES,
     SUBMISSIONS,
-    Table,
     VersionedTable,
 )
 from gradmart.operators.ordering import assign_keys
 from gradmart.operators.rows import fan_out, first_per_key, union_by_name
 from gradmart.operators.upserts import overwrite_matching, unseen
 from gradmart.operators.versions import add_versions
-from gradmart.sources.warehouse import Source, open_warehouse
+from gradmart.sources.store import Draft
+from gradmart.sources.warehouse import Source, Warehouse, open_warehouse
 
 # The struct in which a submission reports each versioned dimension.
 REPORTED_IN = {EMPLOYERS: "perusahaan", BUSINESSES: "wirausaha"}
@@ -81,6 +82,23 @@ def versions_after(
     return add_versions(stored, reports, table, keys_above, skip_stale=as_of is None)
 
 
+def upsert_graduates(draft: Draft, submissions: DataFrame) -> DataFrame:
+    """Store `graduates_after` the submissions, and return them all."""
+    next_state, is_change = partial(graduates_after, submissions=submissions), F.col("action") != "unchanged"
+    touched, untouched = upsert_ranges(draft, GRADUATES, submissions.select(GRADUATES.key), next_state, is_change)
+    return union_by_name([touched, untouched.withColumn("action", F.lit("unchanged"))])
+
+
+def upsert_versions(
+    draft: Draft, table: VersionedTable, submissions: DataFrame, keys_above: int, as_of: date | None = None
+) -> DataFrame:
+    """Store `versions_after` the submissions, and return them all. A version is only ever closed by a new one."""
+    reported = submissions.select(f"{REPORTED_IN[table]}.{table.business_key}")
+    next_state = partial(versions_after, submissions=submissions, keys_above=keys_above, table=table, as_of=as_of)
+    touched, untouched = upsert_ranges(draft, table, reported, next_state, F.isnull("old_sk"))
+    return union_by_name([touched, untouched.withColumn("old_sk", F.col(table.key))])
+
+
 def load_graduates(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Upsert the graduates, and return all of them with what happened to each.
 
@@ -89,7 +107,7 @@ def load_graduates(spark: SparkSession, source: Source, target: str | None = Non
     """
     warehouse = open_warehouse(spark, source)
     with working_copy(warehouse, target, [GRADUATES]) as draft:
-        return rewrite(draft, GRADUATES, graduates_after(draft.read(GRADUATES.name), warehouse[SUBMISSIONS]))
+        return upsert_graduates(draft, warehouse[SUBMISSIONS])
 
 
 def load_further_study(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -98,7 +116,10 @@ def load_further_study(spark: SparkSession, source: Source, target: str | None =
     The dimension keeps no history: the last report overwrites a place's funding, and another spelling is another
     place. `old_id` is null for a row that is new.
     """
-    return _load_keyed(spark, source, target, STUDIES, studies_after)
+    warehouse = open_warehouse(spark, source)
+    with working_copy(warehouse, target, [STUDIES]) as draft:
+        keys_above = room_above(draft, [STUDIES])[STUDIES]
+        return rewrite(draft, STUDIES, studies_after(draft.read(STUDIES.name), warehouse[SUBMISSIONS], keys_above))
 
 
 def load_employers(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -108,7 +129,7 @@ def load_employers(spark: SparkSession, source: Source, target: str | None = Non
     new one. Reports that are not later than the newest stored version are ignored, so history is never rewritten.
     `old_sk` is null for a new version.
     """
-    return _load_keyed(spark, source, target, EMPLOYERS, partial(versions_after, table=EMPLOYERS))
+    return _load_versions(open_warehouse(spark, source), target, EMPLOYERS)
 
 
 def load_businesses(
@@ -119,8 +140,7 @@ def load_businesses(
     Only the last report of a business counts. If it differs from the current version, or there is none, all current
     versions are closed and exactly one is opened. `old_sk` is null for a new version.
     """
-    next_state = partial(versions_after, table=BUSINESSES, as_of=load_date)
-    return _load_keyed(spark, source, target, BUSINESSES, next_state)
+    return _load_versions(open_warehouse(spark, source), target, BUSINESSES, load_date)
 
 
 def load_new_options(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -131,20 +151,14 @@ def load_new_options(spark: SparkSession, source: Source, target: str | None = N
     """
     warehouse = open_warehouse(spark, source)
     with working_copy(warehouse, target, [QUESTIONNAIRE]) as draft:
-        keys_above = highest_keys(draft, [QUESTIONNAIRE])[QUESTIONNAIRE]
+        keys_above = room_above(draft, [QUESTIONNAIRE])[QUESTIONNAIRE]
         options = new_options(draft.read(QUESTIONNAIRE.name), warehouse[SUBMISSIONS], keys_above)
         appended = draft.put(QUESTIONNAIRE.name, f"keys-above-{keys_above}", options)
     return appended.select(QUESTIONNAIRE.key, "jenis", "kode_field", "label")
 
 
-def _load_keyed(
-    spark: SparkSession,
-    source: Source,
-    target: str | None,
-    table: Table,
-    next_state: Callable[[DataFrame, DataFrame, int], DataFrame],
+def _load_versions(
+    warehouse: Warehouse, target: str | None, table: VersionedTable, as_of: date | None = None
 ) -> DataFrame:
-    warehouse = open_warehouse(spark, source)
     with working_copy(warehouse, target, [table]) as draft:
-        keys_above = highest_keys(draft, [table])[table]
-        return rewrite(draft, table, next_state(draft.read(table.name), warehouse[SUBMISSIONS], keys_above))
+        return upsert_versions(draft, table, warehouse[SUBMISSIONS], room_above(draft, [table])[table], as_of)

@@ -6,15 +6,18 @@ from itertools import product
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gradmart.loading.working_copy import snapshot_part, snapshots_apart
 from gradmart.model.dimensions import reachable
-from gradmart.model.tables import CALENDAR, FACTS, Table
+from gradmart.model.tables import FACTS, Table
+from gradmart.operators.free_keys import GREATEST_KEY, KeyRange, free_ranges, take_keys
 from gradmart.operators.rows import union_all
 from gradmart.sources.store import Draft
 
 NOTE = "folder_summaries"
 ROWS = "rows"
 
+# The consecutive keys that are set aside for what one load adds to a dimension.
+DIMENSION_ROOM = 1 << 36
+
 
 def highest_keys(draft: Draft, tables: Sequence[Table]) -> dict[Table, int]:
     """For each table, the greatest of its keys that is in use; at least 0.
@@ -31,6 +34,27 @@ def highest_keys(draft: Draft, tables: Sequence[Table]) -> dict[Table, int]:
     return highest
 
 
+def unused_keys(draft: Draft, table: Table, count: int, highest: int, seed: int = 0) -> list[KeyRange]:
+    """So many keys that are not in use: those above the table's `highest`, which takes no reading.
+
+    Where there is no room above, as with hashed keys, the table's key columns are scanned once for free ranges.
+    """
+    if count <= GREATEST_KEY - highest:
+        return [KeyRange(min(highest + 1, GREATEST_KEY), count)]
+    return take_keys(_free_ranges(draft, table, seed), count)
+
+
+def room_above(draft: Draft, tables: Sequence[Table]) -> dict[Table, int]:
+    """For each dimension, a key above which `DIMENSION_ROOM` keys are unused; as a rule its highest."""
+    found = highest_keys(draft, tables)
+    for table in tables:
+        room, *further = unused_keys(draft, table, DIMENSION_ROOM, found[table])
+        if further:
+            raise OverflowError(f"{table.name} has no {DIMENSION_ROOM:,} unused keys in a row; renumber it")
+        found[table] = room.first - 1
+    return found
+
+
 def row_counts(draft: Draft, tables: Sequence[Table]) -> dict[Table, int]:
     """How many rows each table has in its files."""
     summaries = _folder_summaries(draft, tables)
@@ -43,6 +67,12 @@ def _key_columns(table: Table) -> dict[str, Table]:
     return {table.key: table} | {dimension.foreign_key: dimension.table for dimension in links}
 
 
+def _free_ranges(draft: Draft, table: Table, seed: int) -> list[KeyRange]:
+    holders = [holder for holder in dict.fromkeys([table, *FACTS]) if holder.name in draft]
+    columns = [(holder, name) for holder in holders for name, owner in _key_columns(holder).items() if owner is table]
+    return free_ranges(union_all(draft.read(holder.name).select(name) for holder, name in columns), seed)
+
+
 def _folder_summaries(draft: Draft, tables: Sequence[Table]) -> dict[str, dict[str, int | None]]:
     """The number of rows, and the greatest value of each key column, in each of the tables' folders.
 
@@ -54,19 +84,23 @@ def _folder_summaries(draft: Draft, tables: Sequence[Table]) -> dict[str, dict[s
     unread = []
     for table in tables:
         parts = {part: folder for part, folder in draft.parts(table.name).items() if folder not in known}
-        apart = {key: snapshot_part(key) for key in snapshots_apart(parts)}
-        for part in set(parts) - set(apart.values()):
-            unread.append(draft.read(table.name, [part]).agg(F.lit(parts[part]), _summary(table)))
+        # Parts that are named like a partition lie in a folder of that name, so one scan can tell them apart.
+        apart = [part for part in parts if "=" in part]
+        for part in set(parts) - set(apart):
+            unread.append(draft.read(table.name, [part]).agg(F.lit(table.name), F.lit(part), _summary(table)))
         if apart:
-            folders = F.map_from_arrays(F.lit(list(apart)), F.lit([parts[part] for part in apart.values()]))
-            by_snapshot = draft.read(table.name, apart.values()).groupBy(CALENDAR.key).agg(_summary(table))
-            unread.append(by_snapshot.select(folders.cast("map<long,string>")[F.col(CALENDAR.key)], "summary"))
+            placed = draft.read(table.name, apart).withColumn("part", _folder_name())
+            unread.append(placed.groupBy(F.lit(table.name), "part").agg(_summary(table)))
     if unread:
-        known |= dict(union_all(unread).collect())
+        known |= {draft.parts(name)[part]: summary for name, part, summary in union_all(unread).collect()}
     draft.notes[NOTE] = known
     return known
 
 
+def _folder_name() -> Column:
+    return F.substring_index(F.substring_index(F.input_file_name(), "/", -2), "/", 1)
+
+
 def _summary(table: Table) -> Column:
     keys = list(_key_columns(table))
     return F.map_from_arrays(F.lit([ROWS, *keys]), F.array(F.count("*"), *map(F.max, keys))).alias("summary")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradmart.functions.logic import all_set
-from gradmart.loading.keys_in_use import highest_keys
+from gradmart.loading.keys_in_use import room_above
 from gradmart.loading.wages import WAGE_IDENTITY, wages_in_force
 from gradmart.loading.working_copy import rewrite, working_copy
 from gradmart.model.tables import PROGRAMME_EXTRACTS, PROGRAMME_LIST, PROGRAMMES, WAGE_LIST, WAGES, Table
@@ -34,7 +34,7 @@ def load_programmes(warehouse: Warehouse, listed: DataFrame, target: str, effect
     if listed.isEmpty():
         raise ValueError("an empty list would close every programme")
     with working_copy(warehouse, target) as draft:
-        keys_above = highest_keys(draft, [PROGRAMMES])[PROGRAMMES]
+        keys_above = room_above(draft, [PROGRAMMES])[PROGRAMMES]
         reports = listed.withColumn("valid_from", F.lit(effective))
         versions = add_versions(draft.read(PROGRAMMES.name), reports, PROGRAMMES, keys_above, skip_stale=False)
         still_listed = listed.select(PROGRAMMES.business_key, F.lit(True).alias("listed"))
@@ -54,7 +54,7 @@ def load_programme_history(spark: SparkSession, source: Source, target: str | No
     dates = [day for (day,) in fetch_small(lines.select("valid_from").distinct(), MAX_SNAPSHOTS, "lists")]
     entries = last_per_key(lines.where(all_set(key)), [key, "valid_from"], [PROGRAMME_EXTRACTS.key])
     with working_copy(warehouse, target) as draft:
-        keys_above = highest_keys(draft, [PROGRAMMES])[PROGRAMMES]
+        keys_above = room_above(draft, [PROGRAMMES])[PROGRAMMES]
         versions = follow_lists(draft.read(PROGRAMMES.name), entries, dates, PROGRAMMES, keys_above)
         return rewrite(draft, PROGRAMMES, versions)
 
@@ -67,7 +67,7 @@ def load_wages(warehouse: Warehouse, listed: DataFrame, target: str) -> DataFram
     """
     stated = _checked(listed, WAGE_LIST, WAGE_IDENTITY).where(all_set("nilai_ump"))
     with working_copy(warehouse, target) as draft:
-        keys_above = highest_keys(draft, [WAGES])[WAGES]
+        keys_above = room_above(draft, [WAGES])[WAGES]
         stored = draft.read(WAGES.name)
         changes = unseen(wages_in_force(stored), stated, [*WAGE_IDENTITY, "nilai_ump"])
         added = assign_keys(changes, WAGES.key, keys_above, WAGE_IDENTITY)

@@ -8,9 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradmart.functions.logic import all_set
-from gradmart.loading.dimensions import graduates_after, new_options, studies_after, versions_after
+from gradmart.loading.dimensions import (
+    graduates_after,
+    new_options,
+    studies_after,
+    upsert_graduates,
+    upsert_versions,
+    versions_after,
+)
 from gradmart.loading.facts import fact_rows, with_outcome_keys
-from gradmart.loading.keys_in_use import highest_keys, row_counts
+from gradmart.loading.keys_in_use import highest_keys, room_above, row_counts, unused_keys
 from gradmart.loading.submissions import answers_of, last_submitted, without_copies
 from gradmart.loading.working_copy import parts_holding, rewrite, snapshot_part, working_copy
 from gradmart.model.policy import Policy
@@ -28,8 +35,9 @@ from gradmart.model.tables import (
     SUBMISSIONS,
     Table,
 )
+from gradmart.operators.free_keys import nth_key
 from gradmart.operators.joins import lookup
-from gradmart.operators.ordering import assign_keys
+from gradmart.operators.ordering import assign_keys, number_as_they_lie
 from gradmart.operators.parallel import run_together
 from gradmart.operators.rows import last_per_key, union_by_name
 from gradmart.plans.snapshots import PARTIAL_LOADS, Calendar, Snapshot
@@ -74,7 +82,9 @@ class SnapshotLoad:
         if replaced:
             self._withdraw(replaced, [fact for fact in facts if fact in loaded_before])
         self.before = Warehouse.from_edition(draft.as_it_stands())
-        self._keys_above = highest_keys(draft, [*facts, *SUBMITTED_DIMENSIONS, CALENDAR])
+        # Graduates bring their own keys.
+        self._keys_above = room_above(draft, [STUDIES, QUESTIONNAIRE, EMPLOYERS, BUSINESSES, CALENDAR])
+        self._highest = highest_keys(draft, facts)
         self.snapshot = Snapshot.of(replaced.key if replaced else self._keys_above[CALENDAR] + 1, load_date)
         self._left_out = [fact.name for fact in FACTS if fact not in (*facts, *loaded_before)]
 
@@ -85,7 +95,14 @@ class SnapshotLoad:
         self._draft.put(QUARANTINE.name, self._part, rejected.join(known, SUBMISSIONS.key, "left_anti"))
 
     def update_dimension(self, table: Table, submissions: DataFrame) -> None:
-        rewrite(self._draft, table, dimension_after(table, self.before[table], submissions, self._keys_above[table]))
+        """Of a dimension that grows, only the key ranges that change are written."""
+        keys_above = self._keys_above.get(table)
+        if table is GRADUATES:
+            upsert_graduates(self._draft, submissions)
+        elif table.grows:
+            upsert_versions(self._draft, table, submissions, keys_above)
+        else:
+            rewrite(self._draft, table, dimension_after(table, self.before[table], submissions, keys_above))
 
     def with_keys(self, answers: DataFrame, policy: Policy) -> DataFrame:
         """The answers with an `answer_no`, and their foreign keys into the dimensions as updated so far."""
@@ -95,17 +112,19 @@ class SnapshotLoad:
     def write_fact(self, fact: Table, answers: DataFrame) -> DataFrame:
         """Add the fact's new snapshot, and return it with each row's `origin`: 'submitted' or 'carried'.
 
-        Carried rows, most of the snapshot, take their former keys plus a constant, and submitted rows come after
-        them. So no row is sorted for its key, and a carried one is shuffled once.
+        The snapshot takes exactly as many unused keys as it has rows, however the earlier keys are spread. Carried
+        rows, most of it, are numbered where their one shuffle leaves them.
         """
-        previous = self._previous_rows(fact)
-        least, greatest = previous.agg(F.min(fact.key), F.max(fact.key)).fillna(0).first()
-        first_key = self._keys_above[fact] + 1
-        carried = self._without_submitters(fact, previous, answers).withColumn("row_no", F.col(fact.key) - greatest)
-        origins = {"submitted": fact_rows(fact, answers, self.before[QUESTIONNAIRE]), "carried": carried}
-        rows = union_by_name(part.withColumn("origin", F.lit(origin)) for origin, part in origins.items())
-        keys = {fact.key: F.col("row_no") + (first_key + greatest - least), CALENDAR.key: F.lit(self.snapshot.key)}
-        keyed = rows.withColumns({name: key.cast("long") for name, key in keys.items()})
+        origins = {
+            "submitted": fact_rows(fact, answers, self.before[QUESTIONNAIRE]).withColumn(fact.key, F.col("row_no")),
+            "carried": self._without_submitters(fact, self._previous_rows(fact), answers),
+        }
+        values = [column for column in fact.columns if column != CALENDAR.key]
+        rows = union_by_name(part.select(*values, F.lit(origin).alias("origin")) for origin, part in origins.items())
+        numbered, count = number_as_they_lie(rows.sortWithinPartitions(fact.key), fact.key)
+        unused = unused_keys(self._draft, fact, count, self._highest[fact], self.snapshot.loaded_on.toordinal())
+        keys = {fact.key: nth_key(F.col(fact.key), unused), CALENDAR.key: F.lit(self.snapshot.key).cast("long")}
+        keyed = numbered.withColumns(keys)
         return self._draft.put_each(fact.name, keyed.select(*fact.columns, "origin"), CALENDAR.key)
 
     def write_calendar_row(self) -> None:

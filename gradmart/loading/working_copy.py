@@ -11,12 +11,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gradmart.loading.key_ranges import RANGED, store_in_ranges
 from gradmart.model.tables import CALENDAR, FACTS, Table
 from gradmart.operators.parallel import run_together
 from gradmart.operators.rows import union_by_name
 from gradmart.plans.snapshots import PARTIAL_LOADS, Calendar
 from gradmart.sources.store import BULK, Draft, Edition, TableStore
-from gradmart.sources.warehouse import Warehouse
+from gradmart.sources.warehouse import BUCKETS, Warehouse
 
 _SNAPSHOT_PART = f"{CALENDAR.key}="
 
@@ -29,6 +30,8 @@ def working_copy(source: Warehouse, target: str | None, tables: Sequence[Table]
     costs what it changes and not the size of the warehouse. Other tables are copied.
     """
     with TableStore(source.spark, target).edit() as draft:
+        if BUCKETS in draft.notes:
+            raise ValueError(f"{target} is a bucketed copy; change its source and publish it again")
         missing = [table for table in tables or source.tables if table.name not in draft]
         for table in missing:
             if table in source.paths:
@@ -40,7 +43,8 @@ def working_copy(source: Warehouse, target: str | None, tables: Sequence[Table]
 def import_warehouse(source: Warehouse, store: TableStore) -> None:
     """Copy a warehouse into a store in full, for instance to move it out of a relational database."""
     with store.edit() as draft:
-        copy_tables(source, draft, source.tables)
+        copy_tables(source, draft, [table for table in source.tables if table not in RANGED])
+        run_together(source.spark, [partial(store_in_ranges, draft, table, source[table]) for table in RANGED])
 
 
 def copy_tables(source: Warehouse, draft: Draft, tables: Sequence[Table]) -> None:

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradmart.sources.scratch import checkpoint
+from gradmart.sources.scratch import checkpoint, materialize
 
 # monotonically_increasing_id() holds the partition number above this many bits of row number.
 _ROW_BITS = 33
@@ -30,15 +30,26 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFram
     sorted rows are checkpointed, so the ranges cannot move when a task is run again.
     """
     ranged = checkpoint(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
-    ranges = ranged.rdd.getNumPartitions()
-    if ranges <= 1:
+    if ranged.rdd.getNumPartitions() <= 1:
         return ranged.withColumn(name, F.col(name) + 1)
+    return _close_gaps(ranged, name, first=1)[0]
+
+
+def number_as_they_lie(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """Number the rows from 0 without gaps and without a shuffle, in the order of their partitions; and count them.
+
+    They are stored first, so that no number can change when a task is run again.
+    """
+    return _close_gaps(materialize(rows.withColumn(name, F.monotonically_increasing_id()), "numbered"), name, first=0)
+
+
+def _close_gaps(rows: DataFrame, name: str, first: int) -> tuple[DataFrame, int]:
     range_no = F.shiftright(name, _ROW_BITS).cast("int")
-    sizes = dict(ranged.groupBy(range_no).count().collect())
-    starts = accumulate((sizes.get(number, 0) for number in range(ranges)), initial=1)
+    sizes = dict(rows.groupBy(range_no).count().collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=first)
     # One text literal, because a list would become an expression with a child for each of thousands of ranges.
     start = F.from_json(F.lit(str(list(starts))), "array<bigint>")[range_no]
-    return ranged.withColumn(name, start + F.col(name).bitwiseAND((1 << _ROW_BITS) - 1))
+    return rows.withColumn(name, start + F.col(name).bitwiseAND((1 << _ROW_BITS) - 1)), sum(sizes.values())
 
 
 def assign_keys(

@@ -42,7 +42,7 @@ def with_merged_questionnaire(split: Warehouse) -> Warehouse:
             items = union_by_name(_as_items(split[part], kind) for kind, part in SPLIT_TABLES.items())
             return items.select(*QUESTIONNAIRE.columns)
         if table in FACTS:
-            return split[table].withColumns({key: _item_key(key) for key in _KEYS if key in table.columns})
+            return split[table].withColumns({key: _reference(key) for key in _KEYS if key in table.columns})
         return split[table]
 
     return split.derived(read)
@@ -61,3 +61,8 @@ def _as_items(rows: DataFrame, kind: str) -> DataFrame:
 
 def _item_key(key: str) -> Column:
     return F.col(key) * len(_KEYS) + _KEYS.index(key)
+
+
+def _reference(key: str) -> Column:
+    """A fact's key that is too large to be renumbered can match no item, and becomes null."""
+    return F.when(F.try_multiply(F.col(key), F.lit(len(_KEYS))).isNotNull(), _item_key(key))

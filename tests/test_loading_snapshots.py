@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gradmart import TableStore, Versions, label, open_warehouse, summarize, tables
+from gradmart.loading import weekly
 from gradmart.loading.keys_in_use import highest_keys
 from gradmart.loading.rebuild import control_totals, rebuild_warehouse
 from gradmart.loading.serving import publish_serving_copy
@@ -250,17 +251,17 @@ def test_a_full_load_after_one_of_outcomes_alone_keeps_everyones_ratings_and_cho
 
 
 def test_carried_rows_are_shuffled_once(spark, source, target, as_if_large, monkeypatch):
-    put_each, plans = Draft.put_each, {}
+    number, plans = weekly.number_as_they_lie, {}
 
-    def watch(draft, table, rows, column):
-        plans[table] = rows._jdf.queryExecution().executedPlan().toString()
-        return put_each(draft, table, rows, column)
+    def watch(rows, key):
+        plans[key] = rows._jdf.queryExecution().executedPlan().toString()
+        return number(rows, key)
 
-    monkeypatch.setattr(Draft, "put_each", watch)
+    monkeypatch.setattr(weekly, "number_as_they_lie", watch)
     load_week(spark, source, target)
     # The second exchange is that of the submitters' ids.
     assert [plan.count("Exchange hashpartitioning(id_alumni") for plan in plans.values()] == [2, 2, 2]
-    assert plans[tables.OUTCOMES.name].count("Exchange") == 2 and not any("Window" in plan for plan in plans.values())
+    assert plans[tables.OUTCOMES.key].count("Exchange") == 2 and not any("Window" in plan for plan in plans.values())
 
 
 def test_a_restatement_rewrites_only_the_snapshots_that_change_and_a_second_none(spark, folder_of, target):
