@@ -10,6 +10,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -30,7 +31,7 @@ class UntrackedSourceError(RuntimeError):
 
 def read_arrivals(spark: SparkSession, folder: str, table: Table, files_per_batch: int = 1_000) -> DataFrame:
     """The Parquet files that are or come to be in `folder`, as a stream with the table's declared schema."""
-    return _file_stream(spark, table, files_per_batch).parquet(folder)
+    return _file_stream(spark, table.schema, files_per_batch).parquet(folder)
 
 
 def replay(warehouse: Warehouse, table: Table, staging: str | None = None, batches: int = REPLAY_BATCHES) -> DataFrame:
@@ -51,15 +52,31 @@ def replay(warehouse: Warehouse, table: Table, staging: str | None = None, batch
         new = sorted(set(files) - set(taken))
         if new or not deliveries:
             rows = _rows_in(warehouse, table, new) if taken else warehouse[table]
-            deliveries = [*deliveries, _cut_up(rows, draft.root, batches)]
+            deliveries = [*deliveries, deliver(rows, draft.root, batches, rows.isEmpty())]
             draft.notes.update(taken=files, deliveries=deliveries)
-    newest = spark.read.schema(table.schema).parquet(f"{draft.root}/{deliveries[-1]}").inputFiles()
-    reader = _file_stream(spark, table, max(ceil(len(newest) / batches), 1)).option("recursiveFileLookup", True)
-    return reader.parquet(f"{draft.root}/{{{','.join(deliveries)}}}")
+    return read_deliveries(spark, table.schema, draft.root, deliveries, batches)
 
 
-def _file_stream(spark: SparkSession, table: Table, files_per_batch: int) -> DataStreamReader:
-    return spark.readStream.schema(table.schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+def deliver(rows: DataFrame, parent: str, slices: int, is_empty: bool) -> str:
+    """Let every task deal its rows to so many files, in a new folder whose name is returned."""
+    name = uuid4().hex
+    dealt = rows.withColumn("slice", F.monotonically_increasing_id() % slices)
+    # No rows would make no slice, and a view is started only by a file.
+    dealt.write.partitionBy([] if is_empty else ["slice"]).parquet(f"{parent}/{name}")
+    return name
+
+
+def read_deliveries(
+    spark: SparkSession, schema: T.StructType, parent: str, deliveries: Sequence[str], batches: int
+) -> DataFrame:
+    """All deliveries as one stream, in which the newest makes about so many batches."""
+    newest = spark.read.schema(schema).parquet(f"{parent}/{deliveries[-1]}").inputFiles()
+    reader = _file_stream(spark, schema, max(ceil(len(newest) / batches), 1)).option("recursiveFileLookup", True)
+    return reader.parquet(f"{parent}/{{{','.join(deliveries)}}}")
+
+
+def _file_stream(spark: SparkSession, schema: T.StructType, files_per_batch: int) -> DataStreamReader:
+    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
 
 
 def _rows_in(warehouse: Warehouse, table: Table, files: Sequence[str]) -> DataFrame:
@@ -70,15 +87,6 @@ def _rows_in(warehouse: Warehouse, table: Table, files: Sequence[str]) -> DataFr
     return reader.parquet(*map(unquote, files))
 
 
-def _cut_up(rows: DataFrame, parent: str, slices: int) -> str:
-    """Let every task deal its rows to so many files, in a new folder whose name is returned."""
-    name = uuid4().hex
-    dealt = rows.withColumn("slice", F.monotonically_increasing_id() % slices)
-    # No rows would make no slice, and a view is started only by a file.
-    dealt.write.partitionBy([] if rows.isEmpty() else ["slice"]).parquet(f"{parent}/{name}")
-    return name
-
-
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The first row of each key, however long after it a copy comes."""
     return _one_per_nearby_key(stream, keys).dropDuplicates(list(keys))

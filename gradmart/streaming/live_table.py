@@ -19,6 +19,8 @@ CATCH_UP: Trigger = {"availableNow": True}
 
 BATCH = "_batch"
 COMPACT_AFTER = 16
+# In a table that has this column, a key is removed by upserting it with a count of 0.
+LIVE_ROWS = "live_rows"
 
 # No row is ever dropped for being late, so state cannot expire and must not have to fit on the heap.
 STATE_SETTINGS = {
@@ -52,19 +54,23 @@ class LiveTable:
         self.keys = list(keys)
         self.compact_after = compact_after
 
-    def read(self, edition: Edition | None = None) -> DataFrame:
-        """The current rows."""
+    def read(self, edition: Edition | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that agree with a row of `among` on its columns, which are some of the keys."""
         edition = edition or self.store.latest()
         versions = edition.read(self.name)
+        if among is not None:
+            wanted = among.select(F.struct(*among.columns).alias("_wanted"))
+            versions = versions.join(wanted, F.struct(*among.columns) == F.col("_wanted"), "left_semi")
         if len(edition.parts(self.name)) > 1:
             versions = last_per_key(versions, self.keys, [BATCH])
-        return versions.drop(BATCH)
+        return _without_removed(versions).drop(BATCH)
 
-    def upsert(self, draft: Draft, changes: DataFrame, batch_id: int) -> None:
-        """Insert or replace the rows of `changes`, which has one per key."""
-        draft.put(self.name, f"batch-{batch_id:012d}", changes.withColumn(BATCH, F.lit(batch_id).cast("long")))
+    def upsert(self, draft: Draft, changes: DataFrame, batch_id: int) -> DataFrame:
+        """Insert or replace the rows of `changes`, which has one per key, and return them as stored."""
+        stored = draft.put(self.name, f"batch-{batch_id:012d}", changes.withColumn(BATCH, F.lit(batch_id).cast("long")))
         if len(draft.parts(self.name)) > self.compact_after:
             self._compact(draft)
+        return stored.drop(BATCH)
 
     def _compact(self, draft: Draft) -> None:
         *older, last_but_one, last = sorted(draft.parts(self.name))
@@ -74,7 +80,7 @@ class LiveTable:
         versions = last_per_key(draft.read(self.name, folded), self.keys, [BATCH])
         for part in folded:
             draft.withdraw(self.name, part)
-        draft.put(self.name, last, versions)
+        draft.put(self.name, last, versions if older else _without_removed(versions))
 
     def follow(
         self,
@@ -102,6 +108,10 @@ class LiveTable:
             return writer.option("checkpointLocation", f"{self.store.root}/_progress").start()
 
 
+def _without_removed(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col(LIVE_ROWS) > 0) if LIVE_ROWS in rows.columns else rows
+
+
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Supply those that the session has not set. A stream copies them when it starts, so that moment is enough."""

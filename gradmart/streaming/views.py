@@ -19,14 +19,16 @@ from gradmart.loading.submissions import FILLING_ORDER, without_copies
 from gradmart.model.dimensions import HIERARCHY
 from gradmart.model.measures import resolve
 from gradmart.model.tables import CHOICES, OUTCOMES, SUBMISSIONS, Table
-from gradmart.operators.aggregation import accumulate, aggregate, evaluate, merge
+from gradmart.operators.aggregation import accumulate, evaluate, merge
 from gradmart.operators.measures import Measure, aggregates_of, count, members_of, ratio
 from gradmart.operators.rows import union_by_name
 from gradmart.plans.star import label
 from gradmart.sources.store import Draft
 from gradmart.sources.warehouse import Warehouse
 from gradmart.streaming.arrivals import first_arrivals, replacements, replay
+from gradmart.streaming.change_feed import SIGN, replay_changes
 from gradmart.streaming.live_table import CATCH_UP, LiveTable, Trigger
+from gradmart.streaming.signed import TAKEN_BACK, SignedMeasures
 
 LATE_AFTER = timedelta(hours=24)
 
@@ -41,10 +43,11 @@ class LiveView(ABC):
     feeds_on: Table
     keys: tuple[str, ...]
     measures: Sequence[Measure] = ()
+    layout: tuple[str, ...] = ()
 
     def __init__(self, warehouse: Warehouse, folder: str | None = None):
         self.warehouse = warehouse
-        definition = sha256(repr((self.keys, tuple(self.measures))).encode()).hexdigest()[:16]
+        definition = sha256(repr((self.keys, tuple(self.measures), *self.layout)).encode()).hexdigest()[:16]
         self.table = LiveTable(warehouse.spark, folder, f"{self.name}-{definition}", self.keys)
 
     @abstractmethod
@@ -75,10 +78,15 @@ class LiveView(ABC):
 
 
 class LiveOutcomes(LiveView):
-    """Outcome measures by any members; by default the headline ones per programme and week."""
+    """Outcome measures by any members; by default the headline ones per programme and week.
+
+    A row of the stream that has `sign` -1 takes back an earlier one. `fill` sends such rows for the stored outcomes
+    that have been corrected or deleted since it last ran, so the view equals the batch result without being rebuilt.
+    """
 
     name = "live_outcomes"
     feeds_on = OUTCOMES
+    layout = ("signed",)
 
     def __init__(
         self,
@@ -89,10 +97,33 @@ class LiveOutcomes(LiveView):
     ):
         self.keys, self.measures = tuple(by), resolve(measures, warehouse.policy)
         super().__init__(warehouse, folder)
+        self._signed = SignedMeasures(self.table, self.measures)
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        labelled = label(self.warehouse, stream, [*self.keys, *members_of(self.measures)])
-        return aggregate(labelled, self.keys, self.measures)
+        signed = stream if SIGN in stream.columns else stream.withColumn(SIGN, F.lit(1))
+        return self._signed.changes(label(self.warehouse, signed, [*self.keys, *members_of(self.measures), SIGN]))
+
+    def follow(self, stream: DataFrame, trigger: Trigger = CATCH_UP) -> list[StreamingQuery]:
+        return [self.table.follow(self.changes(stream), trigger, self._signed.apply)]
+
+    def read(self) -> DataFrame:
+        return self._signed.read()
+
+    def fill(self) -> DataFrame:
+        return self.catch_up(replay_changes(self.warehouse, self.feeds_on, f"{self.table.store.root}/replay"))
+
+
+class LivePay(LiveOutcomes):
+    """The headline measures with the range of pay and the wage counts, and how many rows were `taken_back`."""
+
+    name = "live_pay"
+
+    def __init__(self, warehouse: Warehouse, folder: str | None = None):
+        pay = ("pay_avg", "pay_min", "pay_max", "wage_above", "wage_comparable")
+        super().__init__(warehouse, folder, ("responses", "absorbed", "fast_placement", *pay))
+
+    def read(self) -> DataFrame:
+        return self._signed.read(TAKEN_BACK)
 
 
 class LiveChoices(LiveView):
@@ -198,7 +229,7 @@ class LiveAbsorption(LiveView):
 
 
 LIVE_VIEWS = {
-    view.name: view for view in (LiveOutcomes, LiveChoices, LiveSubmissionCounts, LiveAnswers, LiveAbsorption)
+    view.name: view for view in (LiveOutcomes, LivePay, LiveChoices, LiveSubmissionCounts, LiveAnswers, LiveAbsorption)
 }
 
 
