@@ -3,7 +3,18 @@
 from gradmart.learning import absorption as absorption_model
 from gradmart.learning import imputation, segments
 from gradmart.learning import pay as pay_effects
-from gradmart.loading import dimensions, facts, master_data, rebuild, rekeying, serving, validation, wages, weekly
+from gradmart.loading import (
+    bucketed,
+    dimensions,
+    facts,
+    master_data,
+    rebuild,
+    rekeying,
+    serving,
+    validation,
+    wages,
+    weekly,
+)
 from gradmart.quality import database, duplicates, grain, histories, keys, profile, values
 from gradmart.reports import (
     absorption,
@@ -92,6 +103,7 @@ JOBS_BY_TOPIC = {
         exports.export_choices,
         exports.coded_answers,
         serving.publish_serving_copy,
+        bucketed.ratings_from_bucketed_copy,
     ),
     "Rollups": (
         rollups.rollup_main,

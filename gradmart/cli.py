@@ -13,14 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 import gradmart
 from gradmart.catalogue import JOBS, JOBS_BY_TOPIC
 from gradmart.dashboard import answer_request
+from gradmart.loading.bucketed import publish_bucketed_copy
 from gradmart.loading.master_data import load_programmes, load_wages
 from gradmart.loading.rebuild import rebuild_warehouse
+from gradmart.loading.serving import refresh_serving_copy
 from gradmart.loading.weekly import load_week
 from gradmart.loading.working_copy import import_warehouse
 from gradmart.model.policy import Policy
 from gradmart.model.tables import PROGRAMME_LIST, SUBMISSIONS, WAGE_LIST
 from gradmart.plans.access import scoped
+from gradmart.quality.comparison import compare_warehouses
 from gradmart.rollups.refresh import refresh_rollups, rollup_drift
+from gradmart.rollups.scoped import ROLLUPS_BY_NAME, answer_within_grants
 from gradmart.session import build_session
 from gradmart.sources.export import Export
 from gradmart.sources.jdbc import Database
@@ -111,6 +115,23 @@ def _drift(warehouse: Warehouse, options: Namespace) -> DataFrame:
     return rollup_drift(warehouse, options.rollups)
 
 
+def _answer(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    request = (options.rollup, options.measures, options.by, options.week)
+    return answer_within_grants(warehouse, options.rollups, options.grants, options.principal, *request)
+
+
+def _serve(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    return refresh_serving_copy(warehouse, options.target)
+
+
+def _bucket(warehouse: Warehouse, options: Namespace) -> None:
+    publish_bucketed_copy(warehouse, options.target, options.buckets)
+
+
+def _compare(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    return compare_warehouses(warehouse, open_warehouse(warehouse.spark, options.rebuilt))
+
+
 def _follow(warehouse: Warehouse, options: Namespace) -> DataFrame:
     view = LIVE_VIEWS[options.view](warehouse, options.target)
     stream = read_arrivals(warehouse.spark, options.arrivals, view.feeds_on)
@@ -175,11 +196,29 @@ def _parser() -> ArgumentParser:
     refresh.add_argument("--target", required=True, help="the folder of the rollups")
     how = refresh.add_mutually_exclusive_group()
     how.add_argument("--force", action="store_true", help="rebuild all, as after a change to a dimension")
-    how.add_argument("--incremental", action="store_true", help="merge the missing loads instead of rebuilding")
+    how.add_argument("--incremental", action="store_true", help="write only the weeks whose facts or labels changed")
 
     drift = command("drift", _drift, "list where late rows, corrections or renames have outdated the rollups")
     drift.add_argument("--rollups", required=True, help="the folder of the rollups")
 
+    answer = command("answer", _answer, "answer a caller who may see only some programmes from a stored rollup")
+    answer.add_argument("rollup", choices=ROLLUPS_BY_NAME)
+    answer.add_argument("--rollups", required=True, help="the folder of the rollups")
+    answer.add_argument("--principal", required=True)
+    answer.add_argument("--grants", required=True, type=_json_file, help="JSON file of [column, value] pairs")
+    answer.add_argument("--measures", required=True, nargs="+")
+    answer.add_argument("--by", nargs="*", default=[], help="members to group by")
+    answer.add_argument("--week", help="as 2026-W06; by default all weeks")
+
+    publish = command("publish", _serve, "bring the copy whose facts carry cohort and funding up to date")
+    bucket = command("bucket", _bucket, "bring the copy that is bucketed by graduate up to date")
+    bucket.add_argument("--buckets", type=int, help="by default as before, or by the size of the tables")
+    for copy in (publish, bucket):
+        copy.add_argument("--target", required=True, help="the folder of the copy")
+
+    compare = command("compare", _compare, "list the facts in which a rebuilt warehouse differs, whatever its keys")
+    compare.add_argument("rebuilt", help="a folder of Parquet tables or a table store")
+
     follow = command("follow", _follow, "bring a live view up to date with arriving files")
     follow.add_argument("view", choices=LIVE_VIEWS)
     follow.add_argument("--arrivals", required=True, help="the folder in which Parquet files arrive")
