@@ -2,8 +2,10 @@
 
 Each item sets a window size close to its own length, and every document is fingerprinted by SimHash in windows of
 those sizes. An item is indexed at all of its offsets, so a copy has a window at distance zero wherever it starts.
-Multi-index Hamming blocks find every window within the radius, which lets edited copies through as well. Each
-match is widened to the item's full length and verified on the words themselves, by weighted shingles.
+Multi-index Hamming blocks find every window within the radius, which lets edited copies through as well. A few
+inserted words can move such a window further than that, so an item is also indexed in windows as short as the longest
+run that an edited copy must leave whole. Each match is widened to well beyond the item's length, neighbouring ones are
+merged, and the words themselves are verified by weighted shingles.
 
 The corpus is read once and never shuffled; only the matched passages are.
 """
@@ -20,7 +22,7 @@ from gradmart.llm.simhash import simhash, window_fingerprints, window_size, with
 from gradmart.llm.staging import keep, workspace
 from gradmart.operators.joins import lookup
 
-# Index rows are five numbers wide. A larger index is broadcast in slices, at a pass over the corpus for each.
+# Index rows are six numbers wide. A larger index is broadcast in slices, at a pass over the corpus for each.
 MAX_BROADCAST_ROWS = 2_000_000
 
 
@@ -35,10 +37,12 @@ def find_benchmark_passages(
     """Each document's best passage for each item it holds: `doc_id`, `item_id`, `start`, `n_words`, `similarity`.
 
     `benchmark` has `item_id` and `text`. Words are runs of letters and digits in lower case, and `start` counts
-    them from 0. `similarity` is the weight of the item's shingles that the passage has, over that of all of them;
-    a shingle weighs less the more items have it. A copy of an item is always found, whatever its case, punctuation
-    and spacing. An edited one is found if a window's fingerprint stays within `radius` bits. Of equally good
-    passages the first is given.
+    them from 0. The passage runs from the first to the last of the item's shingles that it has, and may be half as
+    long again as the item. `similarity` is the weight of those shingles over that of all the item's; a shingle weighs
+    less the more items have it. A copy of an item is always found, whatever its case, punctuation and spacing. So is
+    one in which words were replaced, deleted or inserted, if it keeps the `threshold` share of the shingles by number
+    as well as by weight, and any other if a window's fingerprint stays within `radius` bits. Of equally good passages
+    the first is given.
 
     Texts and items without words match nothing, and an item shorter than a shingle is one shingle. Items with the
     same words count once, under the least `item_id`. Rows without `doc_id` are left out; rows with one `doc_id` are
@@ -48,15 +52,15 @@ def find_benchmark_passages(
     words = identified_texts(documents).select("doc_id", _words("text").alias("words"))
     with workspace(documents.sparkSession, "decontamination") as stage:
         items = stage(_items(benchmark))
-        items_by_size = dict(items.groupBy("size").count().collect())
-        windows = with_block_keys(window_fingerprints(words, items_by_size or [1]))
-        slices = _broadcast_slices(stage(_index(items, radius)), max_broadcast_rows)
-        candidates = reduce(lambda a, b: a.union(b), (stage(_candidates(windows, part, radius)) for part in slices))
-
-        weights = _shingle_weights(items, shingle_words, sum(items_by_size.values()))
-        scored = _with_similarity(lookup(candidates, weights, ["item"]), shingle_words)
-        best = F.max(F.struct("similarity", (-F.col("start")).alias("earliness"), "n_words")).alias("best")
-        found = scored.groupBy("doc_id", "item", "item_id").agg(best).where(F.col("best.similarity") >= threshold)
+        sized = _with_window_sizes(items, shingle_words, threshold, radius)
+        sizes = [size for (size,) in sized.select("size").distinct().collect()]
+        windows = with_block_keys(window_fingerprints(words, sizes or [1]))
+        slices = _broadcast_slices(stage(_index(sized, radius)), max_broadcast_rows)
+        candidates = reduce(lambda a, b: a.union(b), (stage(_candidates(windows, part)) for part in slices))
+
+        weights = _shingle_weights(items, shingle_words, items.count())
+        scored = _verified(lookup(candidates, weights, ["item"]), threshold)
+        found = scored.groupBy("doc_id", "item", "item_id").agg(F.max("match").alias("best")).dropna(subset="best")
         start = (-F.col("best.earliness")).alias("start")
         return keep(found.select("doc_id", "item_id", start, "best.n_words", "best.similarity"), "benchmark-passages")
 
@@ -69,28 +73,61 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, **options) ->
     return flagged.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "similarity")
 
 
+def find_remnants(documents: DataFrame, benchmark: DataFrame, found: DataFrame, shingle_words: int = 5) -> DataFrame:
+    """Those pairs of `doc_id` and `item_id` in `found` whose document still has a shingle of the item.
+
+    For texts that were cut after they had been searched. Odd rows are handled as in `find_benchmark_passages`.
+    """
+    width = F.least(F.size("words"), F.lit(shingle_words))
+    items = _items(benchmark).select("item_id", width.alias("width"), _shingles(F.col("words"), width).alias("own"))
+    suspects = identified_texts(documents).join(found.select("doc_id", F.col("item_id").alias("held")), "doc_id")
+    pairs = suspects.join(items, F.col("held").eqNullSafe(F.col("item_id")))
+    remaining = pairs.where(F.arrays_overlap("own", _shingles(_words("text"), F.col("width"))))
+    return remaining.select("doc_id", "item_id").distinct()
+
+
 def _words(text: str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
-def _shingles(words: str, length: int) -> Column:
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - length + 1, F.lit(1)))
-    return F.array_distinct(F.transform(starts, lambda start: F.array_join(F.slice(words, start, length), " ")))
+def _shingles(words: Column, width: Column) -> Column:
+    """All shingles in order. The words pass through a one-element array so that they are computed only once."""
+
+    def of(listed: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(listed) - width + 1, F.lit(1)))
+        return F.transform(starts, lambda start: F.array_join(F.slice(listed, start, width), " "))
+
+    return F.transform(F.array(words), of)[0]
 
 
 def _items(benchmark: DataFrame) -> DataFrame:
     items = benchmark.select("item_id", _words("text").alias("words")).where(F.size("words") > 0)
-    items = items.groupBy("words").agg(F.min("item_id").alias("item_id"))
-    return items.withColumns({"item": F.xxhash64("words"), "size": window_size(F.size("words"))})
+    return items.groupBy("words").agg(F.min("item_id").alias("item_id")).withColumn("item", F.xxhash64("words"))
+
+
+def _with_window_sizes(items: DataFrame, shingle_words: int, threshold: float, radius: int) -> DataFrame:
+    """Each item with the `size` of its own windows and their `radius`, and with any shorter size to match exactly.
+
+    Two runs of surviving shingles are parted by at least `shingle_words - 1` lost ones. That bounds how many runs a
+    copy at the threshold can have, and so how short its longest can be.
+    """
+    shingles = F.greatest(F.size("words") - shingle_words + 1, F.lit(1))
+    surviving = F.ceil(F.round(shingles * threshold, 6))
+    runs = F.floor((shingles - surviving) / max(shingle_words - 1, 1)) + 1
+    whole_run = F.least(F.ceil(surviving / runs) + shingle_words - 1, F.size("words"))
+    sizes = F.array_distinct(F.array_compact(F.array(window_size(F.size("words")), window_size(whole_run))))
+    sized = items.select("*", F.posexplode(sizes).alias("shorter", "size"))
+    return sized.withColumn("radius", F.when(F.col("shorter") == 0, radius).otherwise(0))
 
 
 def _index(items: DataFrame, radius: int) -> DataFrame:
     """The fingerprint of every window of every item, under each key by which a near one would ask for it."""
     offsets = items.withColumn("offset", F.explode(F.sequence(F.lit(0), F.size("words") - F.col("size"))))
     window = F.slice("words", F.col("offset") + 1, F.col("size")).alias("window")
-    windows = offsets.select("item", "size", "offset", F.size("words").alias("length"), window)
-    keyed = with_block_keys(windows.withColumn("fingerprint", simhash(F.col("window"))), radius)
-    return keyed.select("key", F.col("fingerprint").alias("indexed"), "item", "offset", "length")
+    windows = offsets.select("item", "size", "radius", "offset", F.size("words").alias("length"), window)
+    windows = windows.withColumn("fingerprint", simhash(F.col("window")))
+    keyed = with_block_keys(windows.where("radius > 0"), radius).union(with_block_keys(windows.where("radius = 0")))
+    return keyed.select("key", F.col("fingerprint").alias("indexed"), "radius", "item", "offset", "length")
 
 
 def _broadcast_slices(index: DataFrame, max_rows: int) -> list[DataFrame]:
@@ -104,30 +141,42 @@ def _broadcast_slices(index: DataFrame, max_rows: int) -> list[DataFrame]:
         slices = ceil(slices * largest / max_rows)
 
 
-def _candidates(windows: DataFrame, index: DataFrame, radius: int) -> DataFrame:
-    """The words that an item would cover if it lay where one of its windows has a near fingerprint."""
-    near = windows.join(F.broadcast(index), "key").where(F.expr("bit_count(fingerprint ^ indexed)") <= radius)
-    start = F.greatest(F.col("position") - F.col("offset"), F.lit(0))
-    passage = F.array_join(F.slice("words", start + 1, F.col("length")), " ")
+def _candidates(windows: DataFrame, index: DataFrame) -> DataFrame:
+    """The words around where an item would lie if one of its windows were at a near fingerprint.
+
+    That place is rounded down to a quarter of the item's length, so that neighbouring matches give one passage. This
+    has half the length to spare on either side.
+    """
+    near = windows.join(F.broadcast(index), "key").where("bit_count(fingerprint ^ indexed) <= radius")
+    quarter, place = F.shiftright(F.col("length") + 3, 2), F.col("position") - F.col("offset")
+    start = F.greatest(place - F.pmod(place, quarter) - 2 * quarter, F.lit(0))
+    passage = F.array_join(F.slice("words", start + 1, F.col("length") + 5 * quarter), " ")
     return near.groupBy("doc_id", "item", passage.alias("passage")).agg(F.min(start).alias("start"))
 
 
 def _shingle_weights(items: DataFrame, shingle_words: int, item_count: int) -> DataFrame:
-    """Each item's shingles, grouped by their weight: the inverse frequency among the items."""
-    held = items.select("item", "item_id", F.explode(_shingles("words", shingle_words)).alias("shingle"))
+    """Each item's shingles of `width` words, grouped by their weight: the inverse frequency among the items."""
+    item, width = ["item", "item_id", "width"], F.least(F.size("words"), F.lit(shingle_words))
+    shingles = F.array_distinct(_shingles(F.col("words"), width))
+    held = items.withColumn("width", width).select(*item, F.explode(shingles).alias("shingle"))
     weights = held.groupBy("shingle").agg(F.log1p(item_count / F.count("*")).alias("weight"))
-    groups = lookup(held, weights, ["shingle"]).groupBy("item", "item_id", "weight")
-    groups = groups.agg(F.collect_list("shingle").alias("shingles")).groupBy("item", "item_id")
+    groups = lookup(held, weights, ["shingle"]).groupBy(*item, "weight")
+    groups = groups.agg(F.collect_list("shingle").alias("shingles")).groupBy(*item)
     return groups.agg(F.sort_array(F.collect_list(F.struct("weight", "shingles"))).alias("weighted"))
 
 
-def _with_similarity(candidates: DataFrame, shingle_words: int) -> DataFrame:
+def _verified(candidates: DataFrame, threshold: float) -> DataFrame:
+    """Add the `match`, which is null below the threshold. Of two matches the greater is the better."""
+
     def weight_of(chosen: Callable[[Column], Column]) -> Column:
         return F.aggregate(
             "weighted", F.lit(0.0), lambda total, group: total + group["weight"] * F.size(chosen(group["shingles"]))
         )
 
-    passages = candidates.withColumn("words", F.split("passage", " "))
-    passages = passages.withColumns({"n_words": F.size("words"), "held": _shingles("words", shingle_words)})
-    found = weight_of(lambda shingles: F.array_intersect(shingles, "held"))
-    return passages.withColumn("similarity", found / weight_of(lambda shingles: shingles))
+    passages = candidates.withColumn("held", _shingles(F.split("passage", " "), F.col("width")))
+    found = weight_of(lambda shingles: F.array_intersect("held", shingles))
+    passages = passages.withColumn("similarity", found / weight_of(lambda shingles: shingles))
+    shared = F.array_intersect("held", F.flatten("weighted.shingles"))
+    first, last = (F.array_position("held", F.try_element_at(shared, F.lit(end))).cast("int") - 1 for end in (1, -1))
+    span = (-(F.col("start") + first)).alias("earliness"), (last - first + F.col("width")).alias("n_words")
+    return passages.withColumn("match", F.when(F.col("similarity") >= threshold, F.struct("similarity", *span)))

@@ -1,12 +1,14 @@
 """Fingerprints follow their definition, the index misses nothing within its radius, and planted items are found."""
 
+import re
+from collections import Counter
 from math import log1p
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from gradmart.llm import staging
+from gradmart.llm import jobs, staging
 from gradmart.llm.decontamination import find_benchmark_passages, flag_contaminated
 from gradmart.llm.simhash import STRIDES, simhash, window_fingerprints, with_block_keys
 from gradmart.sources.inline import inline_rows
@@ -22,6 +24,24 @@ def majority(hashes: list[int]) -> int:
     return signed(sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes)))
 
 
+def passages_by_brute_force(documents, items) -> list[tuple]:
+    """The weighted share of each item's shingles that each whole document has, where that is 0.8 or more."""
+
+    def shingles(text: str) -> set[tuple]:
+        found = re.findall(r"[^\W_]+", text.lower())
+        return set(zip(*(found[shift:] for shift in range(5))))
+
+    wanted, held = ({key: shingles(text) for key, text in rows} for rows in (items, documents))
+    holders = Counter(shingle for item in wanted.values() for shingle in item)
+
+    def weight(chosen: set[tuple]) -> float:
+        return sum(count * log1p(len(wanted) / times) for times, count in Counter(map(holders.get, chosen)).items())
+
+    pairs = ((key, item, own & held[key]) for item, own in wanted.items() for key in held)
+    shares = [(key, item, weight(shared) / weight(wanted[item])) for key, item, shared in pairs if shared]
+    return [found for found in shares if found[2] >= 0.8]
+
+
 def benchmark_of(spark, items):
     return inline_rows(spark, items, "item_id long, text string").withColumns({"size": F.lit(0), "doc_id": F.lit(1)})
 
@@ -89,7 +109,7 @@ def test_an_edit_costs_the_weight_of_its_shingles_and_a_template_weighs_less(spa
         frame(spark, [(doc_id, " ".join(text)) for doc_id, text in rows]),
         benchmark_of(spark, [(item_id, " ".join(text)) for item_id, text in items]),
     )
-    assert_rows(found, [(1, 1, 0, 100, 1 - shared / total), (2, 1, 0, 100, 1 - own / total)])
+    assert_rows(found, [(1, 1, 1, 99, 1 - shared / total), (2, 1, 0, 99, 1 - own / total)])
 
 
 def test_nearly_all_copies_with_a_changed_word_are_found(spark):
@@ -102,6 +122,39 @@ def test_nearly_all_copies_with_a_changed_word_are_found(spark):
     assert flagged.where("contaminated").count() >= 38
 
 
+def test_edited_copies_of_short_and_long_items_are_found_as_by_brute_force(spark):
+    random, texts = Random(4), []
+    items = [words(random, length) for length in (*range(24, 70, 3), 130, 280, 600)]
+    for item in items:
+        for removed, inserted in [(1, 1), (1, 0), (3, 0), (0, 1), (0, 3), (0, 10)]:
+            for places in ([len(item) // 2], range(random.randrange(5, 24), len(item) - 5, 28)):
+                copy = list(item)
+                for at in reversed(places):
+                    copy[at : at + removed] = words(random, inserted)
+                texts.append(" ".join([*words(random, random.randrange(40)), *copy, *words(random, 9)]))
+    documents, benchmark = list(enumerate(texts)), list(enumerate(map(" ".join, items)))
+    expected = passages_by_brute_force(documents, benchmark)
+    found = find_benchmark_passages(frame(spark, documents), benchmark_of(spark, benchmark))
+    assert_rows(found.select("doc_id", "item_id", "similarity"), expected)
+    assert 170 < len(expected) < len(texts)
+
+
+def test_the_job_flags_the_sample_as_brute_force_does(spark, sample_folder):
+    documents = jobs.read_table(spark, sample_folder, "documents").select("doc_id", "text").collect()
+    found = passages_by_brute_force(documents, jobs.read_table(spark, sample_folder, "benchmark").collect())
+    shares = {key: [share for holder, _, share in found if holder == key] for key, _ in documents}
+    expected = [(key, bool(held), len(held), max(held, default=0.0)) for key, held in shares.items()]
+    assert_rows(jobs.benchmark_contamination(spark, sample_folder), expected)
+
+
+def test_of_equally_good_passages_the_first_is_given(spark):
+    random = Random(5)
+    item = words(random, 30)
+    text = [*item[:-1], *words(random, 100), *item, *item, *words(random, 100), *item]
+    found = find_benchmark_passages(frame(spark, [(1, " ".join(text))]), benchmark_of(spark, [(7, " ".join(item))]))
+    assert_rows(found, [(1, 7, 129, 30, 1.0)])
+
+
 def test_odd_documents_and_odd_items(spark):
     texts = dict(odd_rows())
     ending = " ".join(texts[8].split()[-30:])
