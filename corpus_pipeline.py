@@ -2,17 +2,18 @@
 
 Each stage takes (spark, docs, sf_dir) and works on everything that the stage before it kept. `sf_dir` is the folder
 with `documents.parquet`, `labels.parquet` and `benchmark.parquet`. All stages but the last return the columns of
-`docs`, whatever those are called, and all turn an empty table into an empty one. The filtering stages decide by
-`doc_id`: rows that share an id stay or go together, and rows without one pass unchanged. Texts are read whole.
+`docs`, whatever those are called, and all turn an empty table into an empty one. Passages are cut row by row; the
+other filters decide by `doc_id`, so that rows which share an id stay or go together. Rows without an id pass unchanged,
+and texts are read whole.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradmart.llm.decontamination import find_benchmark_passages
-from gradmart.llm.documents import quoted
+from gradmart.llm.decontamination import find_benchmark_passages, find_remnants
+from gradmart.llm.documents import identified_texts, quoted
 from gradmart.llm.jaccard import near_duplicate_groups
-from gradmart.llm.jobs import judge_quality, plan_sequences, read_table
+from gradmart.llm.jobs import judge_quality, read_table, training_sequences
 from gradmart.llm.staging import keep, workspace
 from gradmart.llm.substrings import remove_repeated_passages
 
@@ -42,13 +43,26 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. Texts without words hold none, and stay."""
-    return _without(docs, find_benchmark_passages(docs, read_table(spark, sf_dir, "benchmark")))
+    """Drop the documents that hold a benchmark item, or held one before passages were cut and keep a part of it.
+
+    What is left of an item can be too little to be recognised, so a shortened text is also searched as it was given.
+    Texts without words hold no item, and stay.
+    """
+    texts, benchmark = identified_texts(docs), read_table(spark, sf_dir, "benchmark")
+    with workspace(spark, "uncut") as stage:
+        sizes = stage(texts.select(F.col("doc_id").alias("kept_id"), F.octet_length("text").alias("kept_bytes")))
+        was_cut = (F.col("doc_id") == F.col("kept_id")) & (F.octet_length("text") > F.col("kept_bytes"))
+        uncut = identified_texts(read_table(spark, sf_dir, "documents")).join(sizes, was_cut, "left_semi")
+        found = find_benchmark_passages(texts.union(stage(uncut)), benchmark)
+    return _without(docs, keep(find_remnants(texts, benchmark, found), "contaminated"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row, or each piece of a long one, in a sequence. A null or empty text is its end token alone."""
-    return plan_sequences(docs)
+    """One row per training sequence: its token `ids`, and the `doc_ids` and `offsets` of the pieces in it.
+
+    Every row is packed, a long one in several pieces. A null or empty text is its end token alone.
+    """
+    return training_sequences(docs)
 
 
 STAGES = [
@@ -60,14 +74,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of `sf_dir`, each to the stored result of the one before."""
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Apply all stages to the documents of `sf_dir`, each to the stored result of the one before.
+
+    The sequences are written as Parquet to the new folder `target`, by default one on shared storage, and returned.
+    """
     docs = read_table(spark, sf_dir, "documents")
     *filters, (last_name, last_step) = STAGES
     with workspace(spark, "corpus") as store:
         for _, step in filters:
             docs = store(step(spark, docs, sf_dir))
-        return keep(last_step(spark, docs, sf_dir), last_name)
+        return keep(last_step(spark, docs, sf_dir), last_name, target)
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from gradmart.llm.decontamination import flag_contaminated
 from gradmart.llm.documents import known_labels
 from gradmart.llm.jaccard import near_duplicate_groups
 from gradmart.llm.neighbours import build_index, search_index
-from gradmart.llm.packing import cut_pieces, pack_pieces
+from gradmart.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from gradmart.llm.quality import score_quality
 from gradmart.llm.quality_rules import apply_quality_rules, trusted_documents
 from gradmart.llm.sharding import write_shards
@@ -114,7 +114,8 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
     """The place of every document, or piece of a long one, in training sequences of at most 4,096 tokens."""
-    return plan_sequences(read_table(spark, source, "documents"), tokenizers)
+    pieces = _pieces(read_table(spark, source, "documents"), tokenizers)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def nearest_embeddings(spark: SparkSession, source: str) -> DataFrame:
@@ -146,10 +147,13 @@ def judge_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return _predictions(score_quality(documents, labels.where(~held_out)), held_out, QUALITY_THRESHOLD)
 
 
-def plan_sequences(documents: DataFrame, tokenizers: str | None = None) -> DataFrame:
-    """`packed_sequences` for any documents."""
-    pieces = cut_pieces(documents, tokenizer_file(TOKENIZER, tokenizers), SEQUENCE_END_ID, SEQUENCE_TOKENS)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+def training_sequences(documents: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """The sequences that `packed_sequences` lays out, with their token ids, for any documents."""
+    return assemble_sequences(pack_pieces(_pieces(documents, tokenizers), SEQUENCE_TOKENS))
+
+
+def _pieces(documents: DataFrame, tokenizers: str | None) -> DataFrame:
+    return cut_pieces(documents, tokenizer_file(TOKENIZER, tokenizers), SEQUENCE_END_ID, SEQUENCE_TOKENS)
 
 
 def _fold(folds: int) -> Column:

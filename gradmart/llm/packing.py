@@ -80,7 +80,11 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIEC
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per `sequence_id` with its `ids`, and the `doc_ids` and `offsets` of its pieces for attention masks."""
+    """One row per `sequence_id` with its `ids`, and the `doc_ids` and `offsets` of its pieces for attention masks.
+
+    A null `doc_id` stays in its place in the list, equal pieces all count, other columns are ignored, and no pieces
+    give no rows. A group is one sequence, so it never holds more than the capacity.
+    """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     return (
         packed.groupBy("sequence_id")

@@ -1,16 +1,22 @@
 """The ready-made jobs and the pipeline, on the sample tables and on planted cases."""
 
+from collections import defaultdict
+from functools import partial
 from pathlib import Path
 from random import Random
 from zlib import crc32
 
 import duckdb
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from gradmart.llm import jobs
 from gradmart.llm.staging import keep, workspace
+from gradmart.llm.tokenizing import tokenizer_file
+from gradmart.operators.parallel import run_together
 from gradmart.sources.inline import inline_rows
 from gradmart.sql_files import sql_for
 from tests.comparing import assert_rows, assert_same, rows_of
@@ -25,6 +31,14 @@ def write_tables(spark, folder: Path, documents, labels, items) -> str:
     return str(folder)
 
 
+def tokens_by_document(sequences) -> dict[int | None, list[int]]:
+    tokens = defaultdict(list)
+    for row in sequences.collect():
+        for doc_id, piece in zip(row.doc_ids, np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:]), strict=True):
+            tokens[doc_id] += piece.tolist()
+    return tokens
+
+
 @pytest.mark.parametrize("job", [jobs.near_duplicates, jobs.repeated_passages])
 def test_a_job_returns_what_its_sql_does(spark, data_root, job):
     with duckdb.connect() as connection:
@@ -44,6 +58,9 @@ def test_a_classifier_is_right_on_held_out_labels_and_never_reads_them(
     assert all(held_out == (crc32(str(doc_id).encode()) % folds == fold) for doc_id, held_out, *_ in scored)
     right = [predicted == truth[doc_id] for doc_id, held_out, _, predicted in scored if held_out and doc_id in truth]
     assert sum(right) >= least_right * len(right)
+    marked = {doc_id for doc_id, held_out, *_ in scored if held_out and truth.get(doc_id)}
+    flagged = {doc_id for doc_id, held_out, _, predicted in scored if held_out and predicted and doc_id in truth}
+    assert len(marked & flagged) >= 0.8 * len(marked) and len(marked & flagged) >= 0.9 * len(flagged)
 
     is_held_out = F.crc32(F.col("doc_id").cast("string")) % folds == fold
     flipped = labels.withColumn(label, F.when(is_held_out, 1 - F.col(label)).otherwise(F.col(label)))
@@ -85,7 +102,40 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
         assert docs.dtypes == columns and {row.doc_id for row in docs.collect()} == remaining
     texts = clean | {202: planted[202], 203: own}
     assert_rows(docs.select("doc_id", "text", "n_chars"), [(key, text, len(text)) for key, text in texts.items()])
-    assert {row.doc_id for row in corpus_pipeline.pack_sequences(spark, docs, source).collect()} == remaining
+    assert set(tokens_by_document(corpus_pipeline.pack_sequences(spark, docs, source))) == remaining
+
+
+def test_no_part_of_a_benchmark_item_reaches_the_written_sequences(spark, tmp_path):
+    random = Random(2)
+    quoted, repeated, own = prose(random, 40), prose(random, 40), [prose(random, 60) for _ in range(4)]
+    half = " ".join(quoted.split()[:20])
+    texts = [f"{own[0]} {half}", f"{own[1]} {quoted}", f"{own[2]} {repeated}", f"{own[3]} {repeated}"]
+    source = write_tables(spark, tmp_path, frame(spark, enumerate(texts)), [], [(1, quoted), (None, repeated)])
+    corpus_pipeline.run(spark, source, str(tmp_path / "sequences"))
+
+    tokenizer = Tokenizer.from_file(str(tokenizer_file(jobs.TOKENIZER, None)))
+    encoded = {key: tokenizer.encode(text, add_special_tokens=False).ids for key, text in ((0, texts[0]), (3, own[3]))}
+    written = tokens_by_document(spark.read.parquet(str(tmp_path / "sequences")))
+    assert written == {key: [*ids, jobs.SEQUENCE_END_ID] for key, ids in encoded.items()}
+
+
+def test_each_stage_on_its_own_handles_odd_rows(spark, tmp_path):
+    rows = odd_rows()
+    docs, first_and_last = frame(spark, rows), (-(2**63), 2**63 - 1)
+    source = write_tables(spark, tmp_path, docs, [(None, 1), (1, None)], [(None, None), (1, dict(rows)[10])])
+    dropped = {
+        "quality": (),
+        "near_duplicates": (5, 8, 10, 2**63 - 1),
+        "repeated_passages": (8, 10, 2**63 - 1),
+        "decontamination": (10, *first_and_last),
+    }
+
+    def check(name: str, stage) -> None:
+        kept, left_of_cut = stage(spark, docs, source), [(8, "and more")] * (name == "repeated_passages")
+        assert kept.dtypes == docs.dtypes
+        assert_rows(kept.select("doc_id", "text"), [row for row in rows if row[0] not in dropped[name]] + left_of_cut)
+
+    run_together(spark, [partial(check, *stage) for stage in corpus_pipeline.STAGES[:-1]])
 
 
 @pytest.mark.parametrize(
@@ -93,7 +143,7 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
 )
 def test_the_pipeline_runs_on_odd_and_on_no_documents(spark, tmp_path, rows, packed):
     source = write_tables(spark, tmp_path, frame(spark, rows), [(None, 1), (1, None)], [(None, None)])
-    assert {row.doc_id for row in corpus_pipeline.run(spark, source).collect()} == packed
+    assert set(tokens_by_document(corpus_pipeline.run(spark, source))) == packed
 
 
 def test_a_workspace_removes_its_own_tables_even_after_a_failure(spark):
