@@ -73,31 +73,30 @@ def _encode(batch: pa.RecordBatch, shard: int) -> pa.RecordBatch:
     )
 
 
-class FrequentSince:
-    """For each slot of a table of fixed size, the first scan before which a phrase of that slot was known as frequent.
+class SlotTable:
+    """A byte for each phrase key, in a table of fixed size in which keys may share a slot. It starts as all zeros.
 
     It stands in for the set of frequent phrases, which grows with the corpus and could not be broadcast. Phrases that
     share a slot only make longer ones be counted early or needlessly; none is missed, and no count changes.
     """
 
     def __init__(self, bits: int):
-        self._scans = np.zeros(1 << bits, np.uint8)
+        self._bytes = np.zeros(1 << bits, np.uint8)
 
     def __getstate__(self) -> tuple[int, bytes]:
-        return len(self._scans), pa.compress(self._scans, "lz4", asbytes=True)
+        return len(self._bytes), pa.compress(self._bytes, "lz4", asbytes=True)
 
     def __setstate__(self, state: tuple[int, bytes]) -> None:
-        self._scans = np.frombuffer(pa.decompress(state[1], state[0], "lz4"), np.uint8)
+        self._bytes = np.frombuffer(pa.decompress(state[1], state[0], "lz4"), np.uint8)
 
     def __getitem__(self, keys: np.ndarray) -> np.ndarray:
-        """The scan of each key's slot; 0 if it has none yet."""
-        return self._scans[keys.view(np.int64) & (len(self._scans) - 1)]
+        return self._bytes[keys.view(np.int64) & (len(self._bytes) - 1)]
 
-    def mark(self, slots: np.ndarray, scan: int) -> bool:
-        """Give this scan to those of the slots that have none, and tell whether there were any."""
-        new = slots[self._scans[slots] == 0]
-        self._scans[new] = scan
-        return bool(len(new))
+    def mark(self, slots: np.ndarray, values: np.ndarray | int) -> bool:
+        """Give their values to those of the slots that are still zero, and tell whether there were any."""
+        is_new = self._bytes[slots] == 0
+        self._bytes[slots] = np.where(is_new, values, self._bytes[slots])
+        return bool(is_new.any())
 
 
 @dataclass(frozen=True)
@@ -123,8 +122,15 @@ class Block:
     def each(cls, batches: Iterable[pa.RecordBatch]) -> Iterator["Block"]:
         return (cls(batch.slice(row, 1)) for batch in batches for row in range(batch.num_rows))
 
-    def phrases(self, frequent: FrequentSince, max_words: int) -> Iterator[Phrases]:
-        """All words, and then of each length the phrases whose two longest parts are both marked as frequent."""
+    @property
+    def shard(self) -> int:
+        return self._row["shard"][0].as_py()
+
+    def phrases(self, frequent: SlotTable, max_words: int) -> Iterator[Phrases]:
+        """All words, and then of each length the phrases whose two longest parts are both `frequent`.
+
+        That table holds the first scan before which a phrase was known to be so.
+        """
         found = Phrases(1, np.arange(len(self._keys)), self._keys, np.zeros(len(self._keys), np.uint8))
         yield found
         for length in range(2, max_words + 1):

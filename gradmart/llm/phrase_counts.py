@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradmart.llm.arrays import from_binary, runs, to_binary, to_lists
-from gradmart.llm.phrase_blocks import Block, FrequentSince, encode_blocks
+from gradmart.llm.phrase_blocks import Block, SlotTable, encode_blocks
 from gradmart.llm.staging import Stage, keep, workspace
 from gradmart.sources.shipping import ship_library
 
@@ -31,7 +31,8 @@ _FLUSH_KEYS = 1 << 23
 
 _GROUP = ("length", "started", "bucket")
 _COUNTERS = "length long, started long, bucket long, keys binary, counts binary"
-_MERGED = f"{_COUNTERS}, frequent array<struct<key: long, count: long>>"
+# The counters at or over the threshold are listed once more, each with the scan in which it reached that.
+_MERGED = f"{_COUNTERS}, frequent array<struct<key: long, count: long, reached: long>>"
 
 
 def count_phrases(
@@ -69,8 +70,7 @@ def count_phrases(
         counting = _Counting(blocks, shards, min_count, max_words, filter_bits, buckets)
         counters = counting.run(pass_on)
         counts = counters.select("length", F.inline("frequent"))
-        spelled = counting.spellings(counters).join(counts, "key")
-        phrases = spelled.select("lang", F.col("phrase").cast("string"), "length", "count").distinct()
+        phrases = counts.join(counting.spellings(counts), "key").select("lang", "phrase", "length", "count")
         return keep(phrases, "frequent-phrases"), sizes
 
 
@@ -80,7 +80,7 @@ class _Counting:
     def __init__(self, blocks: DataFrame, shards: int, min_count: int, max_words: int, bits: int, buckets: int):
         self._blocks, self._shards, self._min_count = blocks, shards, min_count
         self._max_words, self._bits, self._buckets = max_words, bits, buckets
-        self._frequent = FrequentSince(bits)
+        self._frequent = SlotTable(bits)
 
     def run(self, pass_on: Stage) -> DataFrame:
         """Scan until every counter has seen all shards, and return the counters."""
@@ -89,34 +89,40 @@ class _Counting:
             frequent = self._blocks.sparkSession.sparkContext.broadcast(self._frequent)
             counters = pass_on(self._scan(scan, frequent, counters))
             frequent.destroy()
+            extendable = counters.where(F.col("length") < self._max_words).select(F.inline("frequent"))
+            slots, _ = self._slots(extendable.where(F.col("reached") == scan))
             scan += 1
-            extendable = (F.col("length") < self._max_words) & (F.col("started") >= scan - self._shards)
-            if self._frequent.mark(self._slots(counters.where(extendable)), scan):
+            if self._frequent.mark(slots, scan):
                 scans = scan + self._shards
         return counters
 
-    def spellings(self, counters: DataFrame) -> DataFrame:
-        """`key`, `lang` and `phrase` of every frequent phrase and of a few others, at most once per task."""
-        self._frequent.mark(self._slots(counters.where(F.col("length") == self._max_words)), 1)
-        frequent = self._blocks.sparkSession.sparkContext.broadcast(self._frequent)
-        spell = partial(_spell, frequent=frequent, max_words=self._max_words)
-        return self._blocks.mapInArrow(spell, "key long, lang string, phrase binary")
+    def spellings(self, frequent: DataFrame) -> DataFrame:
+        """`key`, `lang` and `phrase` of each of the `frequent` counters, and of a few other phrases.
+
+        A phrase occurs in the shard that took it over the threshold, so it is spelled in no other.
+        """
+        wanted = SlotTable(self._bits)
+        wanted.mark(*self._slots(frequent))
+        tables = self._blocks.sparkSession.sparkContext.broadcast((self._frequent, wanted))
+        spell = partial(_spell, tables=tables, max_words=self._max_words)
+        spelled = self._blocks.mapInArrow(spell, "key long, lang string, phrase binary")
+        return spelled.withColumn("phrase", F.col("phrase").cast("string")).distinct()
 
     def _scan(self, scan: int, frequent: Broadcast, counters: DataFrame | None) -> DataFrame:
         """The counters after one more shard. Those that started at `oldest` complete their cycle with it."""
         oldest, min_count = scan - self._shards + 1, self._min_count
         shard = self._blocks.where(F.col("shard") == scan % self._shards).select("codes", "word_keys")
         count = partial(_count, frequent=frequent, max_words=self._max_words, oldest=oldest, buckets=self._buckets)
-        counted, is_open = shard.mapInArrow(count, _COUNTERS), F.col("started") >= oldest
+        counted = shard.mapInArrow(count, _COUNTERS)
         if counters is not None:
-            counted = counted.union(counters.where(is_open).drop("frequent"))
-        merged = counted.groupBy(*_GROUP).applyInArrow(lambda parts: _merge(parts, oldest, min_count), _MERGED)
-        return merged if counters is None else merged.union(counters.where(~is_open).hint("rebalance"))
+            counted = counted.unionByName(counters, allowMissingColumns=True)
+        return counted.groupBy(*_GROUP).applyInArrow(lambda parts: _merge(parts, scan, oldest, min_count), _MERGED)
 
-    def _slots(self, counters: DataFrame) -> np.ndarray:
-        """The slots of the counters that have reached the threshold. There are no more than the table has."""
-        keys = counters.select(F.explode("frequent.key").alias("key"))
-        return keys.select(F.col("key").bitwiseAND((1 << self._bits) - 1)).distinct().toArrow().column(0).to_numpy()
+    def _slots(self, frequent: DataFrame) -> list[np.ndarray]:
+        """The slots of frequent counters, no more than the table has, and bits for the shards that made them so."""
+        shards = F.expr(f"bit_or(shiftleft(1, int(reached % {self._shards} % 8)))")
+        slots = frequent.groupBy(F.col("key").bitwiseAND((1 << self._bits) - 1)).agg(shards)
+        return [column.to_numpy() for column in slots.toArrow().columns]
 
 
 def _count(
@@ -147,15 +153,21 @@ def _count(
     yield from send()
 
 
-def _merge(parts: pa.Table, oldest: int, min_count: int) -> pa.Table:
+def _merge(parts: pa.Table, scan: int, oldest: int, min_count: int) -> pa.Table:
     """One bucket's counters added up. Of those that are complete only the frequent remain."""
+    if (started := parts["started"][0].as_py()) < oldest:
+        return parts
     keys, counts = (from_binary(parts[name].combine_chunks(), np.int64)[0] for name in ("keys", "counts"))
     order = np.argsort(keys)
     firsts, _ = runs(keys := keys[order])
     keys, counts = keys[firsts], np.add.reduceat(counts[order], firsts)
-    reached = np.flatnonzero(counts >= min_count)
-    frequent = pa.StructArray.from_arrays([pa.array(keys[reached]), pa.array(counts[reached])], ["key", "count"])
-    still_open = np.array([0, 0 if parts["started"][0].as_py() == oldest else len(keys)])
+    enough = np.flatnonzero(counts >= min_count)
+    reached = np.full(len(enough), scan)
+    if scan:
+        earlier = parts["frequent"].combine_chunks().flatten()
+        reached[np.searchsorted(keys[enough], earlier.field("key"))] = earlier.field("reached")
+    frequent = pa.record_batch({"key": keys[enough], "count": counts[enough], "reached": reached}).to_struct_array()
+    still_open = np.array([0, 0 if started == oldest else len(keys)])
     return pa.table(
         {
             **{name: parts[name][:1] for name in _GROUP},
@@ -166,11 +178,11 @@ def _merge(parts: pa.Table, oldest: int, min_count: int) -> pa.Table:
     )
 
 
-def _spell(batches: Iterator[pa.RecordBatch], frequent: Broadcast, max_words: int) -> Iterator[pa.RecordBatch]:
-    spelled = pa.array([], pa.int64())
+def _spell(batches: Iterator[pa.RecordBatch], tables: Broadcast, max_words: int) -> Iterator[pa.RecordBatch]:
+    (frequent, wanted), spelled = tables.value, pa.array([], pa.int64())
     for block in Block.each(batches):
-        phrases = block.phrases(frequent.value, max_words)
-        marked = [(found, np.flatnonzero(frequent.value[found.keys])) for found in phrases]
+        here = 1 << block.shard % 8
+        marked = [(found, np.flatnonzero(wanted[found.keys] & here)) for found in block.phrases(frequent, max_words)]
         places = np.concatenate([found.places[chosen] for found, chosen in marked])
         lengths = np.repeat([found.length for found, _ in marked], [len(chosen) for _, chosen in marked])
         keys = np.concatenate([found.keys[chosen] for found, chosen in marked])
