@@ -10,12 +10,15 @@ from string import ascii_lowercase, ascii_uppercase
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from gradmart.llm.arrays import GOLDEN_GAMMA, mix, offsets_of, owners, ranges, to_binary, to_lists
 from gradmart.llm.words import Words, small_batches
 
 BLOCK_BYTES = 1 << 21
+# So many successive blocks of a shard form a bundle, whose phrases are counted together.
+BUNDLE_BLOCKS = 8
 
 # No phrase runs across one of these.
 BREAKS = ".,;:!?\n\x0b\x0c\r"
@@ -24,7 +27,7 @@ _FOLDED = bytes.maketrans((ascii_uppercase + BREAKS).encode(), (ascii_lowercase
 # `word_keys`, `spellings` and `word_langs` describe the block's distinct words, and `lang_words` counts per `langs`.
 # A code is twice the number of a word, plus one if the next word follows it without a break.
 _SCHEMA = (
-    "shard int, langs array<string>, lang_words array<long>, codes binary, word_keys binary, "
+    "shard int, bundle long, langs array<string>, lang_words array<long>, codes binary, word_keys binary, "
     "word_langs binary, spellings binary"
 )
 
@@ -33,16 +36,18 @@ def encode_blocks(texts: DataFrame, shards: int, block_bytes: int = BLOCK_BYTES)
     """Deal rows of `lang`, `lang_key` and `text` to the shards in turn, in blocks of about so many bytes of text."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        dealt = 0
-        for batch in small_batches(batches, size=shards * block_bytes):
+        dealt, first_bundle = 0, TaskContext.get().partitionId() << 32
+        for number, batch in enumerate(small_batches(batches, size=shards * block_bytes)):
             for first in range(min(shards, batch.num_rows)):
-                yield _encode(batch.take(np.arange(first, batch.num_rows, shards)), (dealt + first) % shards)
+                shard = (dealt + first) % shards
+                bundle = first_bundle + number // BUNDLE_BLOCKS * shards + shard
+                yield _encode(batch.take(np.arange(first, batch.num_rows, shards)), shard, bundle)
             dealt += batch.num_rows
 
     return texts.mapInArrow(encode, _SCHEMA)
 
 
-def _encode(batch: pa.RecordBatch, shard: int) -> pa.RecordBatch:
+def _encode(batch: pa.RecordBatch, shard: int, bundle: int) -> pa.RecordBatch:
     words, langs = Words(batch["text"], _FOLDED), batch["lang"].dictionary_encode()
     text_of_word = owners(words.counts)
     lang_of_word = langs.indices.to_numpy()[text_of_word]
@@ -66,6 +71,7 @@ def _encode(batch: pa.RecordBatch, shard: int) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "shard": pa.array([shard], pa.int32()),
+            "bundle": pa.array([bundle], pa.int64()),
             "langs": to_lists(langs.dictionary, listed),
             "lang_words": to_lists(np.bincount(lang_of_word, minlength=len(langs.dictionary)), listed),
             **{name: to_binary(values, np.array([0, len(values)])) for name, values in arrays.items()},
@@ -92,11 +98,11 @@ class SlotTable:
     def __getitem__(self, keys: np.ndarray) -> np.ndarray:
         return self._bytes[keys.view(np.int64) & (len(self._bytes) - 1)]
 
-    def mark(self, slots: np.ndarray, values: np.ndarray | int) -> bool:
-        """Give their values to those of the slots that are still zero, and tell whether there were any."""
-        is_new = self._bytes[slots] == 0
-        self._bytes[slots] = np.where(is_new, values, self._bytes[slots])
-        return bool(is_new.any())
+    def mark(self, slots: np.ndarray, value: int) -> bool:
+        """Give the value to those of the slots that are still zero, and tell whether there were any."""
+        new = slots[self._bytes[slots] == 0]
+        self._bytes[new] = value
+        return bool(len(new))
 
 
 @dataclass(frozen=True)
@@ -110,10 +116,10 @@ class Phrases:
 
 
 class Block:
-    """One row of `encode_blocks`. Only `codes` and `word_keys` are needed unless phrases are spelled."""
+    """One row of `encode_blocks`. Only `bundle`, `codes` and `word_keys` are needed unless phrases are spelled."""
 
     def __init__(self, row: pa.RecordBatch):
-        self._row = row
+        self.row, self.bundle = row, row["bundle"][0].as_py()
         codes = self._array("codes", np.int32)
         self._numbers, self._continues = codes >> 1, (codes & 1).astype(bool)
         self._keys = self._array("word_keys", np.uint64)[self._numbers]
@@ -122,10 +128,6 @@ class Block:
     def each(cls, batches: Iterable[pa.RecordBatch]) -> Iterator["Block"]:
         return (cls(batch.slice(row, 1)) for batch in batches for row in range(batch.num_rows))
 
-    @property
-    def shard(self) -> int:
-        return self._row["shard"][0].as_py()
-
     def phrases(self, frequent: SlotTable, max_words: int) -> Iterator[Phrases]:
         """All words, and then of each length the phrases whose two longest parts are both `frequent`.
 
@@ -145,10 +147,10 @@ class Block:
 
     def spell(self, places: np.ndarray, lengths: np.ndarray) -> tuple[pa.Array, pa.Array]:
         """The language and the bytes of the phrases of so many words that begin at these places."""
-        spellings = pc.split_pattern(self._row["spellings"], b" ").flatten()
+        spellings = pc.split_pattern(self.row["spellings"], b" ").flatten()
         words = to_lists(spellings.take(self._numbers[ranges(places, lengths)]), offsets_of(lengths))
-        langs = self._row["langs"].flatten().take(self._array("word_langs", np.int32)[self._numbers[places]])
+        langs = self.row["langs"].flatten().take(self._array("word_langs", np.int32)[self._numbers[places]])
         return langs, pc.binary_join(words, b" ")
 
     def _array(self, column: str, dtype: type) -> np.ndarray:
-        return np.frombuffer(self._row[column][0].as_py(), dtype)
+        return np.frombuffer(self.row[column][0].as_py(), dtype)

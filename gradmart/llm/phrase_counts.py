@@ -5,13 +5,16 @@ is counted from the scan after both of its longest parts have reached the thresh
 complete, so phrases of all lengths are counted side by side. Each is counted over one full cycle, wherever that
 begins, and the scans end when no counter is open.
 
-Counters are never gathered in one place: they lie in a table, as sorted arrays per bucket of keys.
+Counters are never gathered in one place: they lie in a table, as sorted arrays per bucket of keys. They hold no
+text. One that reaches the threshold notes a bundle of blocks in which its phrase occurs, and is spelled from there.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
 from math import ceil
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +26,16 @@ from pyspark.sql import functions as F
 from gradmart.llm.arrays import from_binary, runs, to_binary, to_lists
 from gradmart.llm.phrase_blocks import Block, SlotTable, encode_blocks
 from gradmart.llm.staging import Stage, keep, workspace
+from gradmart.operators.joins import lookup
 from gradmart.sources.shipping import ship_library
 
-# A bucket holds the counters that so many words of the corpus can open, and a task sends on so many at a time.
+# A bucket holds the counters that so many words of the corpus can open.
 BUCKET_WORDS = 1 << 21
-_FLUSH_KEYS = 1 << 23
 
 _GROUP = ("length", "started", "bucket")
 _COUNTERS = "length long, started long, bucket long, keys binary, counts binary"
-# The counters at or over the threshold are listed once more, each with the scan in which it reached that.
-_MERGED = f"{_COUNTERS}, frequent array<struct<key: long, count: long, reached: long>>"
+# The counters at or over the threshold are listed once more, with the scan and a bundle that took them there.
+_MERGED = f"{_COUNTERS}, frequent array<struct<key: long, count: long, reached: long, bundle: long>>"
 
 
 def count_phrases(
@@ -68,10 +71,7 @@ def count_phrases(
         buckets = ceil((sizes.agg(F.sum("n_words")).first()[0] or 1) / bucket_words)
 
         counting = _Counting(blocks, shards, min_count, max_words, filter_bits, buckets)
-        counters = counting.run(pass_on)
-        counts = counters.select("length", F.inline("frequent"))
-        phrases = counts.join(counting.spellings(counts), "key").select("lang", "phrase", "length", "count")
-        return keep(phrases, "frequent-phrases"), sizes
+        return keep(counting.spell(counting.run(pass_on), stage), "frequent-phrases"), sizes
 
 
 class _Counting:
@@ -90,106 +90,93 @@ class _Counting:
             counters = pass_on(self._scan(scan, frequent, counters))
             frequent.destroy()
             extendable = counters.where(F.col("length") < self._max_words).select(F.inline("frequent"))
-            slots, _ = self._slots(extendable.where(F.col("reached") == scan))
+            slot = F.col("key").bitwiseAND((1 << self._bits) - 1)
+            # There are no more distinct slots than the table has.
+            slots = extendable.where(F.col("reached") == scan).select(slot).distinct().toArrow().column(0).to_numpy()
             scan += 1
             if self._frequent.mark(slots, scan):
                 scans = scan + self._shards
         return counters
 
-    def spellings(self, frequent: DataFrame) -> DataFrame:
-        """`key`, `lang` and `phrase` of each of the `frequent` counters, and of a few other phrases.
-
-        A phrase occurs in the shard that took it over the threshold, so it is spelled in no other.
-        """
-        wanted = SlotTable(self._bits)
-        wanted.mark(*self._slots(frequent))
-        tables = self._blocks.sparkSession.sparkContext.broadcast((self._frequent, wanted))
-        spell = partial(_spell, tables=tables, max_words=self._max_words)
-        spelled = self._blocks.mapInArrow(spell, "key long, lang string, phrase binary")
+    def spell(self, counters: DataFrame, stage: Stage) -> DataFrame:
+        """`lang`, `phrase`, `length` and `count` of the frequent counters. A bundle is asked only for its own."""
+        listed = F.collect_list(F.struct("key", "count")).alias("asked")
+        asked = stage(counters.select(F.inline("frequent")).groupBy("bundle").agg(listed))
+        frequent = self._blocks.sparkSession.sparkContext.broadcast(self._frequent)
+        spell = partial(_spell, frequent=frequent, max_words=self._max_words)
+        blocks = lookup(self._blocks, asked, ["bundle"]).dropna(subset="asked")
+        spelled = blocks.mapInArrow(spell, "lang string, phrase binary, length long, count long")
         return spelled.withColumn("phrase", F.col("phrase").cast("string")).distinct()
 
     def _scan(self, scan: int, frequent: Broadcast, counters: DataFrame | None) -> DataFrame:
         """The counters after one more shard. Those that started at `oldest` complete their cycle with it."""
         oldest, min_count = scan - self._shards + 1, self._min_count
-        shard = self._blocks.where(F.col("shard") == scan % self._shards).select("codes", "word_keys")
+        shard = self._blocks.where(F.col("shard") == scan % self._shards).select("bundle", "codes", "word_keys")
         count = partial(_count, frequent=frequent, max_words=self._max_words, oldest=oldest, buckets=self._buckets)
-        counted = shard.mapInArrow(count, _COUNTERS)
+        counted = shard.mapInArrow(count, f"{_COUNTERS}, bundle long")
         if counters is not None:
             counted = counted.unionByName(counters, allowMissingColumns=True)
         return counted.groupBy(*_GROUP).applyInArrow(lambda parts: _merge(parts, scan, oldest, min_count), _MERGED)
 
-    def _slots(self, frequent: DataFrame) -> list[np.ndarray]:
-        """The slots of frequent counters, no more than the table has, and bits for the shards that made them so."""
-        shards = F.expr(f"bit_or(shiftleft(1, int(reached % {self._shards} % 8)))")
-        slots = frequent.groupBy(F.col("key").bitwiseAND((1 << self._bits) - 1)).agg(shards)
-        return [column.to_numpy() for column in slots.toArrow().columns]
-
 
 def _count(
     batches: Iterator[pa.RecordBatch], frequent: Broadcast, max_words: int, oldest: int, buckets: int
 ) -> Iterator[pa.RecordBatch]:
-    """A task's counts of the phrases whose counters are open."""
-    seen, held = defaultdict(list), 0
-
-    def send() -> Iterator[pa.RecordBatch]:
+    """Each bundle's counts of the phrases whose counters are open."""
+    for bundle, blocks in groupby(Block.each(batches), attrgetter("bundle")):
+        seen = defaultdict(list)
+        for found in (found for block in blocks for found in block.phrases(frequent.value, max_words)):
+            for started in range(max(oldest, 0), int(found.started.max(initial=0)) + 1):
+                if len(keys := found.keys[found.started == started]):
+                    seen[found.length, started].append(keys)
         while seen:
             (length, started), parts = seen.popitem()
             keys, counts = np.unique(np.concatenate(parts), return_counts=True)
             bucket = (((keys >> 32) * buckets) >> 32).view(np.int64)
             firsts, _ = runs(bucket)
-            bounds, group = np.append(firsts, len(keys)), np.broadcast_arrays(length, started, bucket[firsts])
-            columns = [*group, to_binary(keys, bounds), to_binary(counts, bounds)]
-            yield pa.record_batch(columns, [*_GROUP, "keys", "counts"])
-
-    for block in Block.each(batches):
-        for found in block.phrases(frequent.value, max_words):
-            for started in range(max(oldest, 0), int(found.started.max(initial=0)) + 1):
-                if len(keys := found.keys[found.started == started]):
-                    seen[found.length, started].append(keys)
-                    held += len(keys)
-        if held >= _FLUSH_KEYS:
-            yield from send()
-            held = 0
-    yield from send()
+            *group, bundles = np.broadcast_arrays(length, started, bucket[firsts], bundle)
+            bounds = np.append(firsts, len(keys))
+            columns = [*group, to_binary(keys, bounds), to_binary(counts, bounds), bundles]
+            yield pa.record_batch(columns, [*_GROUP, "keys", "counts", "bundle"])
 
 
 def _merge(parts: pa.Table, scan: int, oldest: int, min_count: int) -> pa.Table:
     """One bucket's counters added up. Of those that are complete only the frequent remain."""
     if (started := parts["started"][0].as_py()) < oldest:
-        return parts
-    keys, counts = (from_binary(parts[name].combine_chunks(), np.int64)[0] for name in ("keys", "counts"))
+        return parts.drop_columns(["bundle"])
+    (keys, offsets), (counts, _) = (from_binary(parts[name].combine_chunks(), np.int64) for name in ("keys", "counts"))
     order = np.argsort(keys)
     firsts, _ = runs(keys := keys[order])
     keys, counts = keys[firsts], np.add.reduceat(counts[order], firsts)
     enough = np.flatnonzero(counts >= min_count)
-    reached = np.full(len(enough), scan)
+
+    # A key comes once at most from the stored counters, which have no bundle. So its first or last entry has one.
+    ends = order[[firsts[enough], np.append(firsts, len(order))[enough + 1] - 1]]
+    bundle = parts["bundle"].fill_null(-1).to_numpy()[np.searchsorted(offsets, ends, "right") - 1].max(axis=0)
+    frequent = {"key": keys[enough], "count": counts[enough], "reached": np.full(len(enough), scan), "bundle": bundle}
     if scan:
         earlier = parts["frequent"].combine_chunks().flatten()
-        reached[np.searchsorted(keys[enough], earlier.field("key"))] = earlier.field("reached")
-    frequent = pa.record_batch({"key": keys[enough], "count": counts[enough], "reached": reached}).to_struct_array()
+        for name in ("reached", "bundle"):
+            frequent[name][np.searchsorted(frequent["key"], earlier.field("key"))] = earlier.field(name)
     still_open = np.array([0, 0 if started == oldest else len(keys)])
     return pa.table(
         {
             **{name: parts[name][:1] for name in _GROUP},
             "keys": to_binary(keys[: still_open[1]], still_open),
             "counts": to_binary(counts[: still_open[1]], still_open),
-            "frequent": to_lists(frequent, np.array([0, len(reached)])),
+            "frequent": to_lists(pa.record_batch(frequent).to_struct_array(), np.array([0, len(enough)])),
         }
     )
 
 
-def _spell(batches: Iterator[pa.RecordBatch], tables: Broadcast, max_words: int) -> Iterator[pa.RecordBatch]:
-    (frequent, wanted), spelled = tables.value, pa.array([], pa.int64())
+def _spell(batches: Iterator[pa.RecordBatch], frequent: Broadcast, max_words: int) -> Iterator[pa.RecordBatch]:
     for block in Block.each(batches):
-        here = 1 << block.shard % 8
-        marked = [(found, np.flatnonzero(wanted[found.keys] & here)) for found in block.phrases(frequent, max_words)]
-        places = np.concatenate([found.places[chosen] for found, chosen in marked])
-        lengths = np.repeat([found.length for found, _ in marked], [len(chosen) for _, chosen in marked])
-        keys = np.concatenate([found.keys[chosen] for found, chosen in marked])
-        distinct = pa.array(keys.view(np.int64)).dictionary_encode()
-        example = np.empty(len(distinct.dictionary), np.int64)
-        example[distinct.indices.to_numpy()] = np.arange(len(keys))
-        new = example[~pc.is_in(distinct.dictionary, spelled).to_numpy(zero_copy_only=False)]
-        key, (lang, phrase) = pa.array(keys[new].view(np.int64)), block.spell(places[new], lengths[new])
-        spelled = pa.concat_arrays([spelled, key])
-        yield pa.record_batch({"key": key, "lang": lang, "phrase": phrase})
+        asked = block.row["asked"].flatten()
+        for found in block.phrases(frequent.value, max_words):
+            wanted = pc.index_in(found.keys.view(np.int64), asked.field("key")).fill_null(-1).to_numpy()
+            place = np.full(len(asked), -1)
+            place[wanted[wanted >= 0]] = found.places[wanted >= 0]
+            if len(here := np.flatnonzero(place >= 0)):
+                lengths = np.full(len(here), found.length)
+                columns = [*block.spell(place[here], lengths), lengths, asked.field("count").take(here)]
+                yield pa.record_batch(columns, ["lang", "phrase", "length", "count"])
