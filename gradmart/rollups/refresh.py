@@ -1,7 +1,8 @@
 """Daily upkeep of the stored rollups."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections import ChainMap
+from collections.abc import Sequence
 from enum import Enum
 from functools import partial
 
@@ -97,25 +98,25 @@ def update_rollups(
     due = [item for item in stored if upkeep is not Upkeep.BY_DATE or item not in dated_alike]
 
     labels = LabelHistory(warehouse, folder, calendar.keys)
-    present = _present_sources(warehouse, calendar, labels, due, held, trust_held=upkeep is Upkeep.CATCH_UP)
-    updatable = [item for item in held if held[item].loads and upkeep is not Upkeep.BY_DATE]
-    updates = {item: _plan(item.rollup, labels, held[item], present[item]) for item in updatable}
-
-    reads = {item.rollup: updates[item].read if item in updates else set(present[item].loads) for item in due}
-    facts = {}
-    for fact in {rollup.fact for rollup in reads}:
-        readers = [rollup for rollup in reads if rollup.fact is fact and reads[rollup]]
-        rows = rows_of_loads(warehouse[fact], set().union(*map(reads.get, readers)), calendar.keys)
-        facts[fact] = _shared_rows(warehouse, rows, readers)
-
-    def bring_up_to_date(item: StoredRollup) -> str:
-        if item not in updates:
-            item.build(warehouse, facts[item.rollup.fact], present[item])
-            return "built"
-        item.update(warehouse, facts[item.rollup.fact], present[item], updates[item])
-        return "reloaded" if updates[item].replaced else "merged" if updates[item].added else "skipped"
-
-    done = dict(zip(due, run_together(warehouse.spark, [partial(bring_up_to_date, item) for item in due])))
+    versions = labels.record(member for item in due for member in item.rollup.inputs)
+
+    def update_fact(fact: Table) -> dict[StoredRollup, str]:
+        """A fact is examined once for all its rollups, and one that cannot be read holds up no other."""
+        items = [item for item in due if item.rollup.fact is fact]
+        known = max((held[item].loads for item in items if item in held), key=len, default={})
+        loads = load_versions(warehouse, fact, calendar.keys, known, trust_held=upkeep is Upkeep.CATCH_UP)
+        present = {item: Sources.of(item.rollup, calendar.snapshots, loads, versions) for item in items}
+        updatable = [item for item in items if item in held and held[item].loads and upkeep is not Upkeep.BY_DATE]
+        updates = {item: _plan(item.rollup, labels, held[item], present[item]) for item in updatable}
+
+        reads = {item.rollup: updates[item].read if item in updates else set(loads) for item in items}
+        rows = rows_of_loads(warehouse[fact], set().union(*reads.values()), calendar.keys)
+        rows = _shared_rows(warehouse, rows, [rollup for rollup in reads if reads[rollup]])
+        steps = [partial(_apply, item, warehouse, rows, present[item], updates.get(item)) for item in items]
+        return dict(zip(items, run_together(warehouse.spark, steps)))
+
+    facts = {item.rollup.fact for item in due}
+    done = ChainMap(*run_together(warehouse.spark, [partial(update_fact, fact) for fact in facts]))
     logger.info("refresh key %s: %s", calendar.refresh_key, {item.rollup.name: done[item] for item in done})
     return {item: done.get(item, "skipped") for item in stored}
 
@@ -153,36 +154,19 @@ def _stored(warehouse: Warehouse, folder: str, rollups: Sequence[Rollup]) -> lis
     return [StoredRollup(warehouse.spark, rollup.under(warehouse.policy), folder) for rollup in rollups]
 
 
-def _present_sources(
-    warehouse: Warehouse,
-    calendar: Calendar,
-    labels: LabelHistory,
-    stored: Sequence[StoredRollup],
-    held: Mapping[StoredRollup, Sources],
-    trust_held: bool,
-) -> dict[StoredRollup, Sources]:
-    """What each rollup would be made from today. A fact is examined once, however many rollups it has."""
-    known = {item.rollup.fact: {} for item in stored}
-    for item in sorted(held, key=lambda item: len(held[item].loads)):
-        if item.rollup.fact in known:
-            known[item.rollup.fact] = held[item].loads
-    steps = [partial(load_versions, warehouse, fact, calendar.keys, known[fact], trust_held) for fact in known]
-    members = [member for item in stored for member in item.rollup.inputs]
-    versions, *loads = run_together(warehouse.spark, [partial(labels.record, members), *steps])
-    loads = dict(zip(known, loads))
-
-    def sources_of(rollup: Rollup) -> Sources:
-        used = {member: versions[member] for member in rollup.inputs if member in versions}
-        return Sources(calendar.snapshots, loads[rollup.fact], used)
-
-    return {item: sources_of(item.rollup) for item in stored}
-
-
 def _plan(rollup: Rollup, labels: LabelHistory, held: Sources, present: Sources) -> Update:
     as_they_were = with_rows(held.loads) - changed_loads(held.loads, present.loads)
     return plan_update(rollup, held, present, labels.relabelled(rollup.fact, as_they_were, held.labels, present.labels))
 
 
+def _apply(item: StoredRollup, warehouse: Warehouse, rows: DataFrame, present: Sources, update: Update | None) -> str:
+    if update is None:
+        item.build(warehouse, rows, present)
+        return "built"
+    item.update(warehouse, rows, present, update)
+    return "reloaded" if update.replaced else "merged" if update.added else "skipped"
+
+
 def _weekly_totals(stored: StoredRollup, finding: Column) -> DataFrame:
     """The totals of each week, with one more aggregate over its groups."""
     measures = [measure.name for measure in stored.rollup.measures]

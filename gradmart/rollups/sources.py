@@ -24,6 +24,11 @@ class Sources:
     loads: LoadVersions = field(default_factory=dict)
     labels: Mapping[str, str] = field(default_factory=dict)
 
+    @classmethod
+    def of(cls, rollup: Rollup, snapshots: Sequence[Snapshot], loads: LoadVersions, labels: Mapping) -> "Sources":
+        """With those of the `labels` that the rollup uses."""
+        return cls(snapshots, loads, {member: labels[member] for member in rollup.inputs if member in labels})
+
     @classmethod
     def from_notes(cls, notes: Mapping) -> "Sources":
         snapshots = [Snapshot(*labels, day and date.fromisoformat(day)) for *labels, day in notes.get("calendar", ())]
