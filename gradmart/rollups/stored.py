@@ -8,6 +8,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from gradmart.functions.search import SortedValues
 from gradmart.loading.load_versions import load_folders, load_of_row, rows_of_loads
 from gradmart.model.dimensions import GRADUATE
 from gradmart.model.measures import resolve
@@ -15,6 +16,7 @@ from gradmart.model.tables import CALENDAR, PROGRAMMES, TEXT, fields
 from gradmart.operators import id_lists
 from gradmart.operators.aggregation import finish, merge
 from gradmart.operators.filters import Filter, all_of, one_of
+from gradmart.operators.joins import lookup
 from gradmart.operators.measures import Formula, Measure, aggregates_of, count, distinct_counts
 from gradmart.operators.rows import fan_out, union_all, union_by_name
 from gradmart.operators.sizing import fits_broadcast
@@ -70,11 +72,11 @@ class StoredRollup:
         """
         rows = warehouse[self.rollup.fact] if rows is None else rows
         sources = sources or Sources(Calendar(warehouse).snapshots)
-        lanes = self._lanes(rows, sources)
+        periods, lanes = sources.labelled(self.rollup.period), self._lanes(rows, sources)
         with self.store.edit() as draft:
             draft.tables.clear()
             draft.notes.clear()
-            self._write(draft, self._state(warehouse, rows, [], lanes), len(sources.snapshots) + 1, lanes)
+            self._write(draft, self._state(warehouse, rows, [], lanes), set(periods.values()), lanes)
             draft.notes.update(sources.as_notes(), definition=self.rollup.fingerprint)
         return self
 
@@ -93,7 +95,7 @@ class StoredRollup:
                 if parts := self._parts(draft, extended):
                     stored = self._shares(draft.read(GROUPS, parts))
                     state = union_by_name([state, id_lists.deal_again(stored, self._share, self._kept, lanes)])
-                self._write(draft, state, len(extended | update.replaced), lanes)
+                self._write(draft, state, extended | update.replaced, lanes)
             draft.notes.update(sources.as_notes())
 
     def rows(self, *extra: str) -> DataFrame:
@@ -218,21 +220,29 @@ class StoredRollup:
         measures = [*self.rollup.measures, FACT_ROWS, merged]
         listing = partial(id_lists.accumulate_lists, lanes=lanes)
         state = state_by_keys(warehouse, rows, measures, self._share, accumulate=listing)
+        if PROGRAMMES.key not in self.rollup.members:
+            # Facts of no known version are visible to nobody, and have one share however many keys they bear.
+            known = warehouse[PROGRAMMES].select(F.col(PROGRAMMES.key).alias("_borne"), PROGRAMMES.key)
+            state = lookup(state.withColumnRenamed(PROGRAMMES.key, "_borne"), known, ["_borne"])
         if any(item.table.grows and item is not GRADUATE for item in owners(rows, self._share)):
             return id_lists.merge_lists(state, self._share, self._kept)
         return state
 
-    def _write(self, draft: Draft, state: DataFrame, periods: int, lanes: int) -> None:
+    def _write(self, draft: Draft, state: DataFrame, periods: set[Period], lanes: int) -> None:
         """One shuffle by period and lane serves to merge the shares, to gather them by group, and to make few files."""
-        period = self.rollup.period
+        period, dealt_by = self.rollup.period, []
         if period:
-            tasks = min(int(draft.spark.conf.get("spark.sql.shuffle.partitions")), 2 * periods * lanes)
-            state = state.repartition(tasks, period, *id_lists.lane_column(self._kept))
-        share = F.struct(PROGRAMMES.key, *(item.name for item in aggregates_of(self._kept)))
-        shares = id_lists.merge_lists(state, self._share, self._kept)
-        groups = id_lists.count_lists(shares, self.rollup.members, self._kept, F.collect_list(share).alias(SHARES))
+            # Periods are too few to be spread evenly by a hash, so they take turns.
+            tasks = min(int(draft.spark.conf.get("spark.sql.shuffle.partitions")), len(periods) * lanes)
+            turn = F.coalesce(F.array_position(SortedValues(periods, TEXT).array, F.col(period)), F.lit(0))
+            task = sum(map(F.col, id_lists.lane_column(self._kept)), turn * lanes) % tasks
+            state, dealt_by = state.withColumn("_task", task.cast("int")).repartitionById(tasks, "_task"), ["_task"]
+        shares = F.collect_list(F.struct(PROGRAMMES.key, *(item.name for item in aggregates_of(self._kept))))
+        state = id_lists.merge_lists(state, [*self._share, *dealt_by], self._kept)
+        groups = id_lists.count_lists(state, [*self.rollup.members, *dealt_by], self._kept, shares.alias(SHARES))
         formulas = {item.name: item.value() for item in self.rollup.measures if isinstance(item, Formula)}
-        groups = groups.withColumns({**formulas, PERIOD: _folder_name(F.col(period) if period else F.lit(None))})
+        folder = _folder_name(F.col(period) if period else F.lit(None))
+        groups = groups.withColumns({**formulas, PERIOD: folder}).drop(*dealt_by)
         if GROUPS in draft:
             groups = groups.to(draft.read(GROUPS, []).schema)
         draft.put_each(GROUPS, groups, PERIOD, _save_gaps if distinct_counts(self._kept) else DataFrameWriter.parquet)
