@@ -56,6 +56,21 @@ def test_import_load_refresh_and_request(spark, dirty_folder, tmp_path, capsys):
     assert_same(answer, summarize(open_warehouse(spark, store), ["absorption_rate"], ["minggu_snapshot"]))
 
 
+def test_copies_are_published_and_compared_and_a_rollup_answers_a_principal(spark, folder_of, tmp_path):
+    source = folder_of({tables.PROGRAMMES: [{"id_prodi": 501}], tables.OUTCOMES: [{"prodi_sk": 1}, {}]})
+    serving, bucketed, rollups, out = (str(tmp_path / name) for name in ("serving", "bucketed", "rollups", "out"))
+    main(["publish", source, "--target", serving])
+    main(["bucket", source, "--target", bucketed, "--buckets", "2"])
+    main(["compare", serving, bucketed, "--out", f"{out}/differences"])
+    assert spark.read.parquet(f"{out}/differences").isEmpty()
+
+    (grants := tmp_path / "grants.json").write_text(json.dumps({"head": [["id_prodi", 501]]}))
+    main(["run", bucketed, "rollup_pay", "--target", rollups])
+    caller = ["--grants", str(grants), "--principal", "head", "--measures", "responses"]
+    main(["answer", source, "rollup_pay", "--rollups", rollups, *caller, "--out", f"{out}/answer"])
+    assert_rows(spark.read.parquet(f"{out}/answer"), [(1,)])
+
+
 def test_run_and_follow(spark, dirty_folder, tmp_path, capsys):
     main(["run", dirty_folder, "pay_bands"])
     assert "implausible" in capsys.readouterr().out

@@ -37,7 +37,7 @@ def bucketed(spark, dirty_folder, tmp_path_factory):
 
 
 def exchanged_by(rows) -> set[str]:
-    return {key for keys in re.findall(r"hashpartitioning\((.*)\)", plan_of(rows)) for key in re.findall(r"(\w+)#", keys)}
+    return set(re.findall(r"(\w+)#", " ".join(re.findall(r"hashpartitioning\((.*)\)", plan_of(rows)))))
 
 
 def test_a_request_by_cohort_exchanges_only_its_groups(bucketed, dirty):
@@ -78,8 +78,8 @@ def test_a_hot_and_a_missing_graduate_are_spread_and_only_changed_loads_are_buck
         graduate = F.expr("CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN NULL ELSE id END")
         load = F.when(F.col("id") < 60_000, 1).otherwise(2).cast("long")
         ratings = spark.range(60_010).select("id", "id", graduate, load, "id", F.when(load == 2, score))
-        warehouse = open_warehouse(spark, folder_of({tables.CALENDAR: LOADS, tables.GRADUATES: [{"tahun_lulus": cohort}]}))
-        return warehouse.with_tables({tables.RATINGS: ratings.toDF(*tables.RATINGS.columns)})
+        folder = folder_of({tables.CALENDAR: LOADS, tables.GRADUATES: [{"tahun_lulus": cohort}]})
+        return open_warehouse(spark, folder).with_tables({tables.RATINGS: ratings.toDF(*tables.RATINGS.columns)})
 
     first, second = (publish_bucketed_copy(source(*state), target) for state in (("2024", 1), ("2025", 5)))
     before, after = (copy.edition.parts(tables.RATINGS.name) for copy in (first, second))
@@ -125,10 +125,11 @@ def test_renumbering_alone_makes_no_difference(dirty):
 def test_each_kind_of_difference_is_told_apart(spark, folder_of):
     def warehouse(programmes: list[str | None], ratings: list[tuple]):
         rows = [dict(zip(["id_alumni", "prodi_sk", "skor"], rating), id_waktu=1) for rating in ratings]
-        named = [{"nama_prodi": name} for name in programmes]
-        return open_warehouse(spark, folder_of({tables.CALENDAR: LOADS, tables.PROGRAMMES: named, tables.RATINGS: rows}))
+        dimensions = {tables.CALENDAR: LOADS, tables.PROGRAMMES: [{"nama_prodi": name} for name in programmes]}
+        return open_warehouse(spark, folder_of(dimensions | {tables.RATINGS: rows}))
 
-    stored = warehouse(["A", "B", None], [(1, 1, 5), (1, 1, 5), (2, 1, 4), (3, 1, 1), (3, 2, 2), (4, 3, 1), (None, 1, 1)])
+    given = [(1, 1, 5), (1, 1, 5), (2, 1, 4), (3, 1, 1), (3, 2, 2), (4, 3, 1), (None, 1, 1)]
+    stored = warehouse(["A", "B", None], given)
     rebuilt = warehouse(["B", "A", "A"], [(1, 3, 5), (2, 1, None), (3, 2, 2), (3, 1, 1), (4, 99, 1)])
     assert_rows(
         compare_warehouses(stored, rebuilt).drop("fact_table"),
