@@ -18,13 +18,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradmart.llm.documents import identified_texts
-from gradmart.llm.simhash import simhash, window_fingerprints, window_size, with_block_keys
+from gradmart.llm.simhash import STRIDES, simhash, window_fingerprints, window_size, with_block_keys
 from gradmart.llm.staging import keep, workspace
 from gradmart.operators.joins import lookup
 
 # Index rows are six numbers wide. A larger index is broadcast in slices, at a pass over the corpus for each.
 MAX_BROADCAST_ROWS = 2_000_000
 
+# A window that must match exactly is selective enough at this size, and at a stride as long it is cheap.
+EXACT_WORDS = 8
+
 
 def find_benchmark_passages(
     documents: DataFrame,
@@ -53,8 +56,7 @@ def find_benchmark_passages(
     with workspace(documents.sparkSession, "decontamination") as stage:
         items = stage(_items(benchmark))
         sized = _with_window_sizes(items, shingle_words, threshold, radius)
-        sizes = [size for (size,) in sized.select("size").distinct().collect()]
-        windows = with_block_keys(window_fingerprints(words, sizes or [1]))
+        windows = with_block_keys(window_fingerprints(words, _strides(sized) or {1: 1}))
         slices = _broadcast_slices(stage(_index(sized, radius)), max_broadcast_rows)
         candidates = reduce(lambda a, b: a.union(b), (stage(_candidates(windows, part)) for part in slices))
 
@@ -115,9 +117,17 @@ def _with_window_sizes(items: DataFrame, shingle_words: int, threshold: float, r
     surviving = F.ceil(F.round(shingles * threshold, 6))
     runs = F.floor((shingles - surviving) / max(shingle_words - 1, 1)) + 1
     whole_run = F.least(F.ceil(surviving / runs) + shingle_words - 1, F.size("words"))
-    sizes = F.array_distinct(F.array_compact(F.array(window_size(F.size("words")), window_size(whole_run))))
-    sized = items.select("*", F.posexplode(sizes).alias("shorter", "size"))
-    return sized.withColumn("radius", F.when(F.col("shorter") == 0, radius).otherwise(0))
+    sizes = F.array(window_size(F.size("words")), F.least(window_size(whole_run), F.lit(EXACT_WORDS)))
+    sized = items.select("*", F.posexplode(F.array_distinct(sizes)).alias("shorter", "size"))
+    is_own = F.col("shorter") == 0
+    room = F.when(is_own, F.size("words")).otherwise(whole_run)
+    return sized.withColumns({"radius": F.when(is_own, radius).otherwise(0), "room": room})
+
+
+def _strides(sized: DataFrame) -> dict[int, int]:
+    """The stride of each size, such that the least `room` of its items holds a whole window wherever it starts."""
+    rooms = sized.groupBy("size").min("room").collect()
+    return {size: size if size == EXACT_WORDS and room >= 2 * size - 1 else STRIDES[size] for size, room in rooms}
 
 
 def _index(items: DataFrame, radius: int) -> DataFrame:

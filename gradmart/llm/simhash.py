@@ -5,7 +5,7 @@ expression. The 64 counts of a window are held bit-sliced, as a list of 64-bit p
 up, so that a few bitwise operations add all of them at once.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Mapping, Sequence
 from itertools import combinations, zip_longest
 
 from pyspark.sql import Column, DataFrame
@@ -39,13 +39,13 @@ def simhash(words: Column) -> Column:
     )
 
 
-def window_fingerprints(rows: DataFrame, sizes: Collection[int]) -> DataFrame:
-    """The rows with `size`, `position` and `fingerprint` of each window of their `words`, for the given sizes.
+def window_fingerprints(rows: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
+    """The rows with `size`, `position` and `fingerprint` of each window of their `words`, for sizes and their strides.
 
     A window is a few strides long, so windows that start together share their partial sums.
     """
-    carried, widest = rows.columns, max(STRIDES[size] for size in sizes)
-    lengths = sorted({size // STRIDES[size] for size in sizes})
+    carried, widest = rows.columns, max(sizes.values())
+    lengths = sorted({size // stride for size, stride in sizes.items()})
     planes = [f"plane_{plane}" for plane in range(widest.bit_length())]
     rows = _counts_per_stride(rows, sizes, planes)
     rows = rows.withColumn("step", F.explode(F.sequence(F.lit(0), F.size(planes[-1]))))
@@ -93,13 +93,13 @@ def with_block_keys(windows: DataFrame, radius: int = 0) -> DataFrame:
     return varied.withColumn("key", F.col("key").bitwiseXOR(F.col("flip"))).drop("flip")
 
 
-def _counts_per_stride(rows: DataFrame, sizes: Collection[int], planes: Sequence[str]) -> DataFrame:
+def _counts_per_stride(rows: DataFrame, sizes: Mapping[int, int], planes: Sequence[str]) -> DataFrame:
     """A row per `stride`, whose `planes` hold the counts of every so many words. `wanted` marks its window lengths.
 
     The counts are found by doubling. Those of finer strides are scaled up to the widest, by leaving the low planes
     null, so that one expression serves all strides in one pass.
     """
-    carried, strides = rows.columns, sorted({STRIDES[size] for size in sizes})
+    carried, strides = rows.columns, sorted(set(sizes.values()))
     names = {1: ["counts_1_0"]}
     rows = rows.withColumn("counts_1_0", F.transform("words", lambda word: F.xxhash64(word)))
     while (stride := max(names)) < strides[-1]:
@@ -109,7 +109,7 @@ def _counts_per_stride(rows: DataFrame, sizes: Collection[int], planes: Sequence
     levels = []
     for stride in strides:
         scaled = [F.lit(None).cast("array<long>")] * (len(planes) - len(names[stride])) + [*map(F.col, names[stride])]
-        wanted = sum(1 << size // stride for size in sizes if STRIDES[size] == stride)
+        wanted = sum(1 << size // stride for size in sizes if sizes[size] == stride)
         fields = {"stride": F.lit(stride), "wanted": F.lit(wanted), **dict(zip(planes, scaled))}
         levels.append(F.struct(*(value.alias(name) for name, value in fields.items())))
     return rows.select(*carried, F.inline(F.array(*levels)))

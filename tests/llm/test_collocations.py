@@ -49,7 +49,8 @@ def collocations_by_hand(rows, min_count: int, top: int) -> list[tuple]:
 
 def random_rows(seed: int) -> list[tuple]:
     random = Random(seed)
-    parts = ["a", "A", "b", "c", "é", "É", "ｚ", "\U0001f393", "new york city", "one two three four five six", "x x x"]
+    parts = ["a", "A", "b", "c", "é", "É", "ｚ", "\U0001f393"]
+    parts += ["new york city", "one two three four five six", "x x x"]
     gaps = [" "] * 20 + ["\t", "  ", ".", ", ", "\n", "\r", "\x0b", "?!", "\xa0"]
     texts = ("".join(random.choice(parts) + random.choice(gaps) for _ in range(size)) for size in range(70))
     return [(random.choice(["en", "en", "und", "", None]), text) for text in (*texts, None)]

@@ -54,7 +54,7 @@ def test_window_fingerprints_are_the_bitwise_majority_of_their_words(spark, size
     hashed = rows.select("doc_id", word_hashes, simhash(F.col("words"))).collect()
     assert all(whole == majority(hashes) for _, hashes, whole in hashed)
     assert_rows(
-        window_fingerprints(rows, sizes).drop("words"),
+        window_fingerprints(rows, {size: STRIDES[size] for size in sizes}).drop("words"),
         [
             (doc_id, size, at, majority(hashes[at : at + size]))
             for doc_id, hashes, _ in hashed
