@@ -5,6 +5,8 @@ is that on the unlabelled less `prior` times that on the positives. A model that
 this estimate below zero, which no true risk can be; training then steps back until it is zero again.
 """
 
+from dataclasses import dataclass
+
 import numpy as np
 
 STEPS = 200
@@ -14,6 +16,31 @@ MOMENTUM = 0.9
 SQUARE_MOMENTUM = 0.99
 
 
+@dataclass(frozen=True)
+class SparseMatrix:
+    """The cells of a matrix that are not zero. It can be multiplied by a vector on either side."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    shape: tuple[int, int]
+
+    # Makes numpy leave `vector @ matrix` to this class.
+    __array_ufunc__ = None
+
+    def __matmul__(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, self.values * vector[self.columns], self.shape[0])
+
+    def __rmatmul__(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self.columns, self.values * vector[self.rows], self.shape[1])
+
+    def __mul__(self, scales: np.ndarray) -> "SparseMatrix":
+        return SparseMatrix(self.rows, self.columns, self.values * scales[self.columns], self.shape)
+
+
+Examples = np.ndarray | SparseMatrix
+
+
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
@@ -23,7 +50,7 @@ def risks(positive_scores: np.ndarray, unlabelled_scores: np.ndarray, prior: flo
     return prior * (1 - positive_scores.mean()), unlabelled_scores.mean() - prior * positive_scores.mean()
 
 
-def fit_non_negative(positives: np.ndarray, unlabelled: np.ndarray, prior: float, penalty: float) -> np.ndarray:
+def fit_non_negative(positives: Examples, unlabelled: Examples, prior: float, penalty: float) -> np.ndarray:
     """A weight for each column, then the bias, that minimise positive risk + max(0, negative risk).
 
     Every column is taken as evidence for the positive class, so weights are not negative; `penalty` is the price
@@ -31,10 +58,10 @@ def fit_non_negative(positives: np.ndarray, unlabelled: np.ndarray, prior: float
     """
     weights, mean, square = np.zeros((3, positives.shape[1] + 1))
 
-    def scores_and_slope(examples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        scores = sigmoid(examples @ weights[:-1].astype(examples.dtype) + weights[-1])
-        slopes = scores * (1 - scores) / len(examples)
-        return scores, np.append(slopes.astype(examples.dtype) @ examples, slopes.sum())
+    def scores_and_slope(examples: Examples) -> tuple[np.ndarray, np.ndarray]:
+        scores = sigmoid(examples @ weights[:-1] + weights[-1])
+        slopes = scores * (1 - scores) / len(scores)
+        return scores, np.append(slopes @ examples, slopes.sum())
 
     for step in range(1, STEPS + 1):
         positive_scores, positive_slope = scores_and_slope(positives)

@@ -1,13 +1,14 @@
 """A toxicity classifier that needs confirmed toxic documents, but no confirmed clean ones.
 
 The features are the terms that the confirmed documents hold more often than the corpus does: whole words, and the
-beginnings of words, since abuse is inflected. The whole corpus is the unlabelled set. It is dealt into random bags,
-a task fits one positive-unlabelled classifier to each bag, and the classifiers are averaged.
+beginnings of words, since abuse is inflected. Every term is counted in the whole corpus and weighed, however rare it
+is. The whole corpus is also the unlabelled set. It is dealt into random bags, a task fits one positive-unlabelled
+classifier to each bag, and the classifiers are averaged.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, log
 from string import punctuation
 
 import numpy as np
@@ -18,21 +19,40 @@ from pyspark.sql import functions as F
 
 from gradmart.llm.arrays import from_binary, offsets_of, owners, ranges, run_starts, runs, to_binary
 from gradmart.llm.documents import decodable, texts_of
-from gradmart.llm.positive_unlabelled import fit_non_negative, sigmoid
-from gradmart.llm.staging import keep, workspace
+from gradmart.llm.positive_unlabelled import SparseMatrix, fit_non_negative, sigmoid
+from gradmart.llm.staging import Stage, keep, workspace
 from gradmart.llm.words import Words, small_batches
 from gradmart.sources.shipping import ship_library
 
 STEM_BYTES = range(3, 9)
-# The commonest terms of the confirmed documents, whose frequency in the corpus is then counted.
-CANDIDATE_TERMS = 32_768
-# One use of a term may be a mention. Beyond this many, more say nothing new.
-TELLING_USES = 3
-BAG_DOCUMENTS = 20_000
 
 _BATCH_BYTES = 1 << 21
 _TYPICAL_WORDS = 256
 _BLANK_PUNCTUATION = bytes.maketrans(punctuation.encode(), b" " * len(punctuation))
+_USE = np.dtype([("term", "<u4"), ("times", "u1")])
+
+
+@dataclass(frozen=True)
+class Training:
+    """What keeps a fit from learning chance, and the size of its tasks.
+
+    A term is sure if over `sure_share` of its holders seem toxic, by more evidence than chance gives any term. All
+    sure terms are features. Other terms are, if they rank among the first `doubtful_terms` by evidence and the first
+    `terms_per_positive` for each confirmed document; more would single out each of a few by chance. One use of a
+    term may be a mention, but beyond `telling_uses` more say nothing new. `penalty` is the price of a unit of weight,
+    and a task fits a bag of about `bag_documents`.
+    """
+
+    sure_share: float = 0.75
+    doubtful_terms: int = 384
+    terms_per_positive: int = 4
+    telling_uses: int = 3
+    penalty: float = 3e-6
+    bag_documents: int = 20_000
+
+    def __post_init__(self):
+        if min(self.doubtful_terms, self.terms_per_positive, self.bag_documents) < 1 or not 0 < self.telling_uses < 256:
+            raise ValueError("need at least one term and one document a bag, and from 1 to 255 telling uses")
 
 
 @dataclass(frozen=True)
@@ -41,6 +61,7 @@ class ToxicityModel:
 
     terms: np.ndarray
     weights: np.ndarray
+    telling_uses: int = Training.telling_uses
 
     @classmethod
     def constant(cls, score: float) -> "ToxicityModel":
@@ -50,12 +71,12 @@ class ToxicityModel:
     def score(self, documents: DataFrame) -> DataFrame:
         """`doc_id` and `score`, from 0 to 1, for each row of any corpus."""
         ship_library(documents.sparkSession)
-        return self.score_uses(_count_uses(decodable(texts_of(documents)), self.terms))
+        return self.score_uses(_count_uses(decodable(texts_of(documents)), self.terms, self.telling_uses))
 
     def score_uses(self, counted: DataFrame) -> DataFrame:
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                margins = _features(batch) @ self.weights[:-1] + self.weights[-1]
+                margins = _features(batch, len(self.terms)) @ self.weights[:-1] + self.weights[-1]
                 yield pa.record_batch({"doc_id": batch["doc_id"], "score": sigmoid(margins)})
 
         return counted.mapInArrow(apply, "doc_id long, score double")
@@ -66,14 +87,13 @@ def score_toxicity(
     confirmed: DataFrame,
     prior: float,
     max_positives: int = 10_000,
-    max_terms: int = 384,
-    penalty: float = 3e-6,
+    training: Training = Training(),
 ) -> tuple[DataFrame, ToxicityModel]:
     """Learn from the documents whose `doc_id` is in `confirmed`; return each row's `doc_id` and `score`, and the model.
 
     `prior` is the share of toxic documents in the corpus. At most `max_positives` confirmed documents are used,
-    chosen by a hash of their ids, and at most `max_terms` terms; all documents are used as unlabelled ones. Only the
-    text is an input of the score, and it is read whole, without regard to case and ASCII punctuation.
+    chosen by a hash of their ids, which also bounds the model's terms; all documents are used as unlabelled ones. Only
+    the text is an input of the score, and it is read whole, without regard to case and ASCII punctuation.
 
     A null or empty text scores as one without telling terms. Every row is scored, even one with a null or repeated
     `doc_id`; repeated and unknown confirmations add nothing. Without confirmed documents, or with a prior of 0 or 1,
@@ -91,10 +111,10 @@ def score_toxicity(
         if not positive_count or prior in (0, 1):
             model = ToxicityModel.constant(prior)
             return model.score(documents), model
-        terms, evidence = _telling_terms(positives, positive_count, texts, max_terms)
-        (examples,) = _count_uses(positives, terms).toArrow().sort_by("doc_id").combine_chunks().to_batches()
-    counted = keep(_count_uses(texts, terms), "toxic-terms")
-    model = ToxicityModel(terms, _average_over_bags(examples, counted, evidence, prior, penalty))
+        terms, scales = _telling_terms(_weighed_terms(positives, texts, prior, stage), positive_count, training)
+        examples = _count_uses(positives, terms, training.telling_uses).toArrow()
+    counted = keep(_count_uses(texts, terms, training.telling_uses), "toxic-terms")
+    model = ToxicityModel(terms, _average_over_bags(examples, counted, scales, prior, training), training.telling_uses)
     return model.score_uses(counted), model
 
 
@@ -126,78 +146,80 @@ class _Terms:
         return np.bincount(cells[run_starts(cells)] % max(len(vocabulary), 1), minlength=len(vocabulary))
 
 
-def _telling_terms(
-    positives: DataFrame, positive_count: int, texts: DataFrame, max_terms: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The terms whose frequency among the positives the corpus explains least, and each one's likelihood ratio."""
+def _holders(texts: DataFrame) -> DataFrame:
+    """Every `term` of the texts, and the number of its `holders`."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for terms in map(_Terms, small_batches(batches, size=_BATCH_BYTES)):
             vocabulary = terms.hashes.unique().to_numpy()
             yield pa.record_batch({"term": vocabulary, "holders": terms.holders(vocabulary)})
 
-    counts = positives.mapInArrow(count, "term long, holders long").groupBy("term").agg(F.sum("holders").alias("count"))
-    candidates = counts.orderBy(F.desc("count"), "term").limit(CANDIDATE_TERMS).toArrow()
-    terms, among_positives = candidates["term"].to_numpy(), candidates["count"].to_numpy() / (positive_count + 0.5)
-    holders, documents = _document_frequencies(texts, terms)
-    in_corpus = (holders + 0.5) / (documents + 1)
-    evidence = among_positives * np.log(among_positives / in_corpus)
-    evidence += (1 - among_positives) * np.log((1 - among_positives) / (1 - in_corpus))
-    ranked = np.argsort(-evidence, kind="stable")
-    # With few positives, many terms would single each of them out by chance.
-    best = ranked[((among_positives > in_corpus) & (evidence > 0))[ranked]][: min(max_terms, 4 * positive_count)]
-    return terms[best], evidence[best]
+    return texts.mapInArrow(count, "term long, holders long").groupBy("term").agg(F.sum("holders").alias("holders"))
 
 
-def _document_frequencies(texts: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, int]:
-    """How many documents hold each term, and how many there are."""
+def _weighed_terms(positives: DataFrame, texts: DataFrame, prior: float, stage: Stage) -> DataFrame:
+    """Each `term` that positives favour, its log-likelihood ratio as `evidence`, and its holders' `toxic_share`."""
+    positive_count = positives.count()
+    counts = _holders(positives).toDF("term", "confirmed").join(_holders(texts), "term")
+    among, overall = F.col("confirmed") / (positive_count + 0.5), (F.col("holders") + 0.5) / (texts.count() + 1)
+    evidence = positive_count * (among * F.log(among / overall) + (1 - among) * F.log((1 - among) / (1 - overall)))
+    favoured = counts.where((among > overall) & (evidence > 0))
+    return stage(favoured.select("term", evidence.alias("evidence"), (prior * among / overall).alias("toxic_share")))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(vocabulary) + 1, np.int64)
-        for batch in small_batches(batches, size=_BATCH_BYTES):
-            counts += np.append(_Terms(batch).holders(vocabulary), batch.num_rows)
-        yield pa.record_batch({"slot": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    totals = texts.mapInArrow(count, "slot long, count long").groupBy("slot").sum("count").toArrow()
-    counts = np.zeros(len(vocabulary) + 1, np.int64)
-    counts[totals.column(0).to_numpy()] = totals.column(1).to_numpy()
-    return counts[:-1], int(counts[-1])
+def _telling_terms(weighed: DataFrame, positive_count: int, training: Training) -> tuple[np.ndarray, np.ndarray]:
+    """The features and their scales. A doubtful term's is small, so it gains weight only where no other will do."""
+    sure = (F.col("toxic_share") > training.sure_share) & (F.col("evidence") > log(1 + weighed.count()))
+    marked, by_evidence = weighed.select("term", "evidence", sure.alias("sure")), (F.desc("evidence"), "term")
+    doubtful = min(training.doubtful_terms, training.terms_per_positive * positive_count)
+    best = marked.orderBy(*by_evidence).limit(doubtful)
+    chosen = best.union(marked.where("sure")).distinct().orderBy(*by_evidence).toArrow()
+    evidence = chosen["evidence"].to_numpy()
+    return chosen["term"].to_numpy(), np.where(chosen["sure"].to_numpy(), 1, evidence / evidence[:1])
 
 
-def _count_uses(texts: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-    """`doc_id`, `n_words` and `uses`: a byte for each term of the vocabulary that says how often the text has it."""
+def _count_uses(texts: DataFrame, vocabulary: np.ndarray, telling_uses: int) -> DataFrame:
+    """`doc_id`, `n_words` and `uses`: which terms of the vocabulary the text has, and how often."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, size=_BATCH_BYTES):
-            terms, matrix = _Terms(batch), np.zeros(batch.num_rows * len(vocabulary), np.uint8)
+            terms = _Terms(batch)
             cells = terms.uses(vocabulary)
             firsts, times = runs(cells)
-            matrix[cells[firsts]] = np.minimum(times, TELLING_USES)
-            uses = to_binary(matrix, np.arange(batch.num_rows + 1) * len(vocabulary))
+            found = np.empty(len(firsts), _USE)
+            text, found["term"] = np.divmod(cells[firsts], max(len(vocabulary), 1))
+            found["times"] = np.minimum(times, telling_uses)
+            uses = to_binary(found, offsets_of(np.bincount(text, minlength=batch.num_rows)))
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_words": terms.word_counts, "uses": uses})
 
     return texts.mapInArrow(count, "doc_id long, n_words long, uses binary")
 
 
 def _average_over_bags(
-    positives: pa.RecordBatch, counted: DataFrame, evidence: np.ndarray, prior: float, penalty: float
+    positives: pa.Table, counted: DataFrame, term_scales: np.ndarray, prior: float, training: Training
 ) -> np.ndarray:
-    """Each term is scaled by its evidence, so that a doubtful one gains weight only where no sure one will do."""
-    scales = np.append(evidence / evidence[:1], 1).astype(np.float32)
+    scales = np.append(term_scales, 1)
+
+    def scaled(rows: pa.Table) -> SparseMatrix:
+        (batch,) = rows.sort_by("doc_id").combine_chunks().to_batches()
+        return _features(batch, len(term_scales)) * scales
 
     def fit(bag: pa.Table) -> pa.Table:
-        (unlabelled,) = bag.sort_by("doc_id").combine_chunks().to_batches()
-        weights = fit_non_negative(_features(positives) * scales, _features(unlabelled) * scales, prior, penalty)
+        weights = fit_non_negative(scaled(positives), scaled(bag), prior, training.penalty)
         return pa.table({"slot": np.arange(len(weights)), "weight": weights * np.append(scales, 1)})
 
-    bags = ceil(counted.count() / BAG_DOCUMENTS)
+    bags = ceil(counted.count() / training.bag_documents)
     dealt = counted.distinct().withColumn("bag", F.pmod(F.xxhash64(*counted.columns), F.lit(bags)).cast("int"))
     fitted = dealt.repartitionById(bags, "bag").groupBy("bag").applyInArrow(fit, "slot long, weight double")
     return np.array([weight for _, weight in sorted(fitted.groupBy("slot").avg("weight").collect())])
 
 
-def _features(counted: pa.RecordBatch) -> np.ndarray:
+def _features(counted: pa.RecordBatch, terms: int) -> SparseMatrix:
     """The uses of each term, and brevity: a long text holds more terms by chance."""
-    uses, offsets = from_binary(counted["uses"])
-    brevity = -np.log1p(counted["n_words"].to_numpy() / _TYPICAL_WORDS).astype(np.float32)
-    return np.column_stack([uses.reshape(counted.num_rows, offsets[1]), brevity])
+    uses, offsets = from_binary(counted["uses"], _USE)
+    return SparseMatrix(
+        rows=np.append(owners(np.diff(offsets)), np.arange(counted.num_rows)),
+        columns=np.append(uses["term"], np.full(counted.num_rows, terms)),
+        values=np.append(uses["times"], -np.log1p(counted["n_words"].to_numpy() / _TYPICAL_WORDS)),
+        shape=(counted.num_rows, terms + 1),
+    )

@@ -1,5 +1,6 @@
 """The classifiers are right on documents whose labels they never saw, and defined on all others."""
 
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -7,11 +8,20 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from gradmart.llm.positive_unlabelled import fit_non_negative, risks, sigmoid
-from gradmart.llm.quality import FourierFeatures, isotonic_curve, normal_equations, score_quality
+from gradmart.llm import toxicity
+from gradmart.llm.positive_unlabelled import SparseMatrix, fit_non_negative, risks, sigmoid
+from gradmart.llm.quality import (
+    FourierFeatures,
+    describe_documents,
+    fit_quality,
+    isotonic_curve,
+    normal_equations,
+    score_quality,
+)
 from gradmart.llm.text_statistics import STATISTICS, text_statistics
-from gradmart.llm.toxicity import score_toxicity
+from gradmart.llm.toxicity import Training, score_toxicity
 from gradmart.sources.inline import inline_rows
+from gradmart.sources.shipping import ship_library
 from tests.comparing import assert_rows
 from tests.llm.corpora import frame, odd_rows, prose, words
 
@@ -68,6 +78,24 @@ def test_statistics_are_those_worked_out_by_hand_whatever_the_neighbours():
     assert {name: found[name] ** 2 for name in shares} == pytest.approx(shares)
 
 
+def test_quality_equals_a_plain_fit_calibrated_by_fitting_again_without_each_label(spark):
+    random = Random(8)
+    texts = [prose(random, random.randint(30, 200)) if key % 3 else junk(random) for key in range(90)]
+    marks = np.array([(key % 3 > 0) != (key % 11 == 0) for key in range(60)], int)
+    described = describe_documents(frame(spark, enumerate(texts)))
+    model = fit_quality(described, labels_of(spark, enumerate(marks.tolist())), feature_count=24, ridge=0.1)
+    rows = model.features(text_statistics(pa.array(texts)))
+
+    def ridge(known: np.ndarray) -> np.ndarray:
+        return np.linalg.solve(rows[known].T @ rows[known] + 0.1 * np.eye(25), marks[known] @ rows[known])
+
+    left_out = np.round([rows[key] @ ridge(np.delete(np.arange(60), key)) for key in range(60)], 3)
+    steps, step = np.unique(left_out, return_inverse=True)
+    curve = isotonic_curve(steps, np.bincount(step), np.bincount(step, marks))
+    scores = [score for _, score in sorted(model.score(described).collect())]
+    assert scores == pytest.approx(np.interp(rows @ ridge(np.arange(60)), *curve), abs=1e-6)
+
+
 def test_quality_is_right_on_unlabelled_documents_and_defined_on_odd_ones(spark):
     random = Random(3)
     rows = [(key, prose(random, random.randint(30, 200)) if key % 4 else junk(random)) for key in range(100, 500)]
@@ -124,6 +152,44 @@ def test_toxicity_without_anything_to_learn_is_the_prior(spark, rows, keys, prio
     assert_rows(scores, [(key, float(prior)) for key, _ in rows])
 
 
+def test_a_fit_to_sparse_examples_is_that_to_dense_ones():
+    dense = [np.random.default_rng(5).poisson(rate, (60, 4)) for rate in ([2, 0.2, 1, 0], [0.5, 0.2, 0.3, 0])]
+    sparse = [SparseMatrix(*rows.nonzero(), rows[rows > 0], rows.shape) for rows in dense]
+    assert fit_non_negative(*sparse, 0.25, 1e-3) == pytest.approx(fit_non_negative(*dense, 0.25, 1e-3), abs=1e-6)
+
+
+def test_the_holders_of_words_and_stems_are_those_of_a_plain_count(spark):
+    ship_library(spark)
+    texts = [" ".join(words(Random(seed), 30)) for seed in range(50)]
+    expected = Counter()
+    for text in (text.encode().split() for text in texts):
+        expected.update({*text, *((word[:size],) for word in text for size in range(3, min(len(word), 8) + 1))})
+    found = toxicity._holders(frame(spark, enumerate(texts)).select("text")).collect()
+    assert sorted(row.holders for row in found) == sorted(expected.values())
+
+
+def test_a_telling_word_is_learnt_although_forty_thousand_are_commoner(spark):
+    random = Random(6)
+    # Sixty topics of 700 made-up words each. Ten confirmed texts have each topic, but only nine the rare insult.
+    topics = [" ".join(f"{word:03}{topic:02}" for word in range(700)) for topic in range(60)]
+    rare = {*range(9), *range(600, 603)}
+    insults = ["qqzzv " * 3 if key in rare else f"{random.choice(ABUSE)} " * 3 for key in range(800)]
+    rows = [(key, f"{topics[key % 60]} {insults[key] if key < 800 else ''}") for key in range(9_000)]
+    scores, _ = score_toxicity(frame(spark, rows), spark.range(600).toDF("doc_id"), prior=800 / 9_000)
+    assert {row.doc_id for row in scores.where("score >= 0.7").collect()} == set(range(800))
+
+
+def test_several_bags_decide_as_one_plain_fit_does(spark):
+    random = Random(7)
+    rows = [(key, prose(random, random.randint(20, 200)) if key % 5 else abusive(random)) for key in range(2_000)]
+    documents, confirmed = frame(spark, rows), spark.range(0, 500, 5).toDF("doc_id")
+    plain, bagged = (
+        dict(score_toxicity(documents, confirmed, 0.2, training=Training(bag_documents=size))[0].collect())
+        for size in (2_000, 400)
+    )
+    assert sum((plain[key] >= 0.7) == (bagged[key] >= 0.7) == (key % 5 == 0) for key in plain) >= 1_990
+
+
 def test_toxicity_from_confirmed_documents_without_words_is_still_a_score(spark):
     scores, _ = score_toxicity(frame(spark, [(1, None), (2, "")]), inline_rows(spark, [(1,)], "doc_id long"), 0.1)
     assert [0 <= row.score < 0.7 for row in scores.collect()] == [True, True]
