@@ -1,15 +1,17 @@
 """Approximate nearest neighbours by cosine, from one proximity graph per shard of the vectors.
 
-Vectors are dealt to shards by a hash of their ids, so shards are even however the vectors cluster. Queries go to
-every shard in blocks, beam search proposes candidates there, these are scored exactly, and the best of all shards
-are kept. A task holds one shard and one block.
+Vectors are dealt to shards by a hash of their ids, so shards are even however the vectors cluster. A search visits
+about as many nodes as the square root of a shard's size times a constant, so shards are as large as a task's memory
+allows. Queries are packed into blocks that go to every shard, beam search proposes candidates there, these are scored
+exactly, and the best of all shards are kept. A task holds one shard and one block.
 """
 
 from collections.abc import Callable
-from math import ceil
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,17 +20,24 @@ from gradmart.llm.proximity_graph import SEARCHES_AT_ONCE, GraphSettings, Proxim
 from gradmart.llm.staging import keep
 from gradmart.sources.shipping import ship_library
 
-SHARD_VECTORS = 4_096
+# The nodes of a shard and the queries of a block, as stored. A task needs some six times a shard.
+SHARD_BYTES = 96 << 20
+BLOCK_BYTES = 16 << 20
 MIN_SHARDS = 4
-BLOCK_QUERIES = 16_384
+# The default beam: enough for a recall above 0.9 even on vectors of 64 independent components.
+BEAM_PER_ROOT_NODE = 0.75
+LEAST_BEAM = 64
 
+# What a node takes beside its vector: its edges and ids.
+_NODE_OVERHEAD_BYTES = 224
+_PARCEL = "dimensions int, block int, query_ids binary, points binary"
 _NODE = (
     "dimensions int, shard int, node int, vec_ids array<long>, vector array<double>, edges array<int>, entry boolean"
 )
 
 
 def build_index(
-    embeddings: DataFrame, settings: GraphSettings = GraphSettings(), shard_vectors: int = SHARD_VECTORS
+    embeddings: DataFrame, settings: GraphSettings = GraphSettings(), shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
     """A stored graph over all rows of `vec_id` and `embedding`: one row per node, with its `vec_ids` and `edges`.
 
@@ -55,28 +64,44 @@ def build_index(
         )
 
     ship_library(embeddings.sparkSession)
-    shards = max(MIN_SHARDS, ceil(embeddings.count() / shard_vectors))
+    shards = max(MIN_SHARDS, ceil(_stored_bytes(embeddings) / shard_bytes))
     dealt = _usable(embeddings).withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
     graphs = dealt.repartitionById(shards, "shard").groupBy("dimensions", "shard").applyInArrow(build, _NODE)
     return keep(graphs, "vector-index")
 
 
-def search_index(index: DataFrame, queries: DataFrame, k: int = 5, beam: int = 96) -> DataFrame:
+def search_index(
+    index: DataFrame, queries: DataFrame, k: int = 5, beam: int | None = None, visits: Accumulator | None = None
+) -> DataFrame:
     """The `k` nearest rows found for each query: `query_id`, `rank` from 1, `vec_id` and `score`.
 
     Queries have `vec_id` and `embedding`, and odd ones count as in `build_index`. A row with the query's own id is
     no candidate. `score` is the cosine of the original vectors in double precision, and ties go to the smaller id.
-    With fewer than `k` candidates all are returned. A wider `beam` finds more of the true neighbours.
+    With fewer than `k` candidates all are returned. A wider `beam` finds more of the true neighbours; by default it
+    grows with the shard. `visits` is raised by the distances computed, also by a task that is run again.
     """
 
     def propose(nodes: pa.Table) -> Callable[[np.ndarray], np.ndarray]:
         vectors, edges = _unit(lists_to_matrix(nodes["vector"])), lists_to_matrix(nodes["edges"])
         graph = ProximityGraph(vectors, edges, np.flatnonzero(nodes["entry"].to_numpy()))
-        return lambda asked: graph.search(asked, max(beam, k + 1))
+        width = max(beam or default_beam(nodes.num_rows), k + 1)
+
+        def nearest(asked: np.ndarray) -> np.ndarray:
+            before = graph.visits
+            found = graph.search(asked, width)
+            if visits is not None:
+                visits.add(graph.visits - before)
+            return found
+
+        return nearest
 
     return _search(index, queries, k, propose)
 
 
+def default_beam(nodes: int) -> int:
+    return max(LEAST_BEAM, ceil(BEAM_PER_ROOT_NODE * sqrt(nodes)))
+
+
 def search_exhaustively(index: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """Like `search_index`, but each block of queries is compared with every vector: the yardstick for recall."""
 
@@ -85,7 +110,8 @@ def search_exhaustively(index: DataFrame, queries: DataFrame, k: int = 5) -> Dat
 
         def nearest(asked: np.ndarray) -> np.ndarray:
             cosines = asked @ vectors.T
-            least = np.sort(cosines, axis=1)[:, -min(k + 1, len(vectors)), None]
+            place = -min(k + 1, len(vectors))
+            least = np.partition(cosines, place, axis=1)[:, place, None]
             return np.where(cosines >= least - 1e-12, np.arange(len(vectors)), -1)
 
         return nearest
@@ -107,9 +133,10 @@ def _search(index: DataFrame, queries: DataFrame, k: int, propose: Callable) ->
             nodes = nodes.sort_by("node")
             nearest, ids = propose(nodes), nodes["vec_ids"].combine_chunks()
             vectors = _tamed(lists_to_matrix(nodes["vector"]))
-            for part in asked.to_batches(SEARCHES_AT_ONCE):
-                points = lists_to_matrix(part["point"])
-                answers.append(_best(part["query_id"].to_numpy(), points, nearest(_unit(points)), vectors, ids, k))
+            for packed_ids, packed_points in zip(asked["query_ids"], asked["points"]):
+                query_ids = np.frombuffer(packed_ids.as_py(), np.int64)
+                points = np.frombuffer(packed_points.as_py()).reshape(len(query_ids), -1)
+                answers.append(_best(query_ids, points, nearest(_unit(points)), vectors, ids, k))
         return pa.concat_tables(answers)
 
     def by_cell(rows: DataFrame):
@@ -118,20 +145,37 @@ def _search(index: DataFrame, queries: DataFrame, k: int, propose: Callable) ->
 
     ship_library(index.sparkSession)
     shards = 1 + index.agg(F.coalesce(F.max("shard"), F.lit(0))).first()[0]
-    blocks = max(1, ceil(queries.count() / BLOCK_QUERIES))
+    blocks = max(1, ceil(_stored_bytes(queries) / BLOCK_BYTES))
     nodes = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    asked = _usable(queries).select(
-        "dimensions",
-        F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"),
-        F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"),
-        F.col("vec_id").alias("query_id"),
-        F.col("vector").alias("point"),
-    )
+    asked = _parcels(queries, blocks).withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     found = by_cell(nodes).cogroup(by_cell(asked)).applyInArrow(answer, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def _parcels(queries: DataFrame, blocks: int) -> DataFrame:
+    """The queries, dealt into blocks, with one row for those that are searched together."""
+
+    def pack(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        parts = rows.sort_by("vec_id").combine_chunks().to_batches(SEARCHES_AT_ONCE)
+        return pa.table(
+            {
+                "dimensions": pa.repeat(key[0], len(parts)),
+                "block": pa.repeat(key[1], len(parts)),
+                "query_ids": [part["vec_id"].to_numpy().tobytes() for part in parts],
+                "points": [lists_to_matrix(part["vector"]).tobytes() for part in parts],
+            }
+        )
+
+    dealt = _usable(queries).withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
+    return dealt.groupBy("dimensions", "block").applyInArrow(pack, _PARCEL)
+
+
+def _stored_bytes(embeddings: DataFrame) -> int:
+    (size,) = embeddings.agg(F.sum(8 * F.array_size("embedding").cast("long") + _NODE_OVERHEAD_BYTES)).first()
+    return size or 0
+
+
 def _best(
     query_ids: np.ndarray, points: np.ndarray, proposed: np.ndarray, vectors: np.ndarray, ids: pa.ListArray, k: int
 ) -> pa.Table:

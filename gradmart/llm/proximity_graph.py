@@ -34,10 +34,14 @@ class GraphSettings:
 
 
 class ProximityGraph:
-    """Row `i` of `edges` lists the neighbours of node `i`, filled up with -1. Searches begin at all `entries`."""
+    """Row `i` of `edges` lists the neighbours of node `i`, filled up with -1. Searches begin at all `entries`.
+
+    `visits` counts the distances that searches have computed.
+    """
 
     def __init__(self, vectors: np.ndarray, edges: np.ndarray, entries: np.ndarray):
         self.vectors, self.edges, self.entries = vectors.astype(np.float32), edges, entries
+        self.visits = 0
 
     @classmethod
     def build(cls, vectors: np.ndarray, settings: GraphSettings) -> "ProximityGraph":
@@ -108,6 +112,7 @@ class ProximityGraph:
         return np.where(beams == _NOTHING, -1, _nodes(beams))
 
     def _squared_distances(self, nodes: np.ndarray, queries: np.ndarray, asking: np.ndarray) -> np.ndarray:
+        self.visits += len(nodes)
         distances = np.empty(len(nodes), np.float32)
         for part in (slice(at, at + _PAIRS_IN_CACHE) for at in range(0, len(nodes), _PAIRS_IN_CACHE)):
             apart = self.vectors.take(nodes[part], axis=0)

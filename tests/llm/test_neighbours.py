@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gradmart.llm import neighbours
-from gradmart.llm.neighbours import build_index, recall, search_exhaustively, search_index
+from gradmart.llm import jobs, neighbours
+from gradmart.llm.neighbours import build_index, default_beam, recall, search_exhaustively, search_index
 from gradmart.llm.proximity_graph import GraphSettings, ProximityGraph
 from gradmart.sources.inline import inline_rows
 from tests.comparing import assert_rows
@@ -43,7 +43,7 @@ def test_every_node_can_be_reached_even_with_very_few_edges():
 
 
 def test_recall_where_a_third_of_the_vectors_are_nearly_equal(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 100)
+    monkeypatch.setattr(neighbours, "BLOCK_BYTES", 48_000)
     generator = np.random.default_rng(1)
     vectors = generator.normal(size=(6_000, 32)) * generator.uniform(0.1, 10, (6_000, 1))
     vectors[::3] = vectors[1] / np.linalg.norm(vectors[1]) + generator.normal(size=(2_000, 32)) / 200
@@ -56,6 +56,34 @@ def test_recall_where_a_third_of_the_vectors_are_nearly_equal(spark, monkeypatch
     assert recall(search_index(index, queries), true) >= 0.95
 
 
+def test_a_graph_of_four_times_the_nodes_costs_about_twice_the_visits():
+    vectors = np.random.default_rng(2).normal(size=(32_100, 24))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    queries, visits = vectors[-100:], []
+    for size in (8_000, 32_000):
+        graph = ProximityGraph.build(vectors[:size], GraphSettings())
+        graph.visits = 0
+        found, true = graph.search(queries, default_beam(size)), np.argsort(-queries @ vectors[:size].T)
+        assert np.mean([np.isin(best[:5], near[:5]) for best, near in zip(true, found)]) >= 0.95
+        visits.append(graph.visits / len(queries))
+    assert visits[1] < 2.5 * visits[0] and visits[1] < 32_000 / 8
+
+
+def test_shards_follow_the_bytes_and_queries_travel_in_parcels(spark):
+    embeddings = embeddings_of(spark, enumerate(np.random.default_rng(3).normal(size=(640, 4)).tolist()))
+    index, visits = build_index(embeddings, shard_bytes=64 * 256), spark.sparkContext.accumulator(0)
+    assert index.select("shard").distinct().count() == neighbours._parcels(embeddings, 1).count() == 10
+    assert len(search_index(index, embeddings, visits=visits).collect()) == 5 * 640
+    assert 5 * 640 < visits.value <= 640**2
+
+
+def test_the_job_finds_the_true_neighbours_in_the_sample(spark, sample_folder):
+    embeddings = jobs.read_table(spark, sample_folder, "embeddings")
+    true = search_exhaustively(build_index(embeddings), embeddings.where("vec_id % 50 = 0"))
+    found = jobs.nearest_embeddings(spark, sample_folder)
+    assert found.count() == true.count() > 0 and recall(found, true) >= 0.98
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     copies = [(key, [3.0, 4.0]) for key in range(100, 160)]
