@@ -1,6 +1,7 @@
 """Shards have exact sizes, and the shuffle behind them is uniform."""
 
 from collections import Counter
+from itertools import permutations
 from math import comb
 from pathlib import Path
 
@@ -35,6 +36,18 @@ def test_an_entry_is_hypergeometric(limit, monkeypatch):
         assert seen[count] / 1_500 == pytest.approx(comb(8, count) * comb(12, 6 - count) / comb(20, 6), abs=0.035)
 
 
+def test_whole_matrices_are_as_frequent_as_among_all_permutations():
+    sent, received = np.array([1, 2, 3]), np.array([2, 2, 2])
+    senders, receivers = np.repeat(range(3), sent), np.repeat(range(3), received)
+    exact = Counter(tuple(np.bincount(3 * senders + order, minlength=9)) for order in permutations(receivers))
+    drawn = Counter(
+        tuple(np.concatenate([matrix_row(sent, received, sender, seed) for sender in range(3)]))
+        for seed in range(2_000)
+    )
+    shares = {matrix: count / 2_000 for matrix, count in drawn.items()}
+    assert shares == pytest.approx({matrix: count / 720 for matrix, count in exact.items()}, abs=0.025)
+
+
 def test_a_sorted_table_is_mixed_evenly_over_shards_that_span_several_tasks(spark, target):
     stored = write_shards(numbered(spark, 6_002, partitions=7), target, shards=3)
     doc_id, shard, slot = np.array(stored.select("doc_id", "shard", "slot").orderBy("shard", "slot").collect()).T

@@ -80,6 +80,18 @@ def test_odd_rows_keep_their_other_columns(spark):
     assert_rows(untouched, [(text, None, "other") for _, text in odd_rows()[1:4]])
 
 
+def test_different_texts_under_one_id_lose_only_what_an_earlier_text_has(spark):
+    rows = [(1, "a b c d"), (2, "a b c d x"), (2, "p q r s t")]
+    cut = remove_repeated_passages(frame(spark, rows), window=3)
+    assert_rows(cut.select("doc_id", "text"), [(1, "a b c d"), (2, "x"), (2, "p q r s t")])
+
+
+def test_a_passage_at_the_end_of_a_text_beyond_a_batch_is_cut(spark):
+    passage = prose(Random(9), 20)
+    rows = [(1, passage), (2, " ".join([*(f"{at:0100}" for at in range(50_000)), passage]))]
+    assert outcome(remove_repeated_passages(frame(spark, rows))) == by_brute_force(rows, 13)
+
+
 def test_spans_white_space_and_the_least_length(spark):
     rows = [(1, "a b c d e"), (2, " x\na b c d\ty\n\nz a  b c"), (3, "a b c q"), (4, "w\nb c d e\n")]
     cut = remove_repeated_passages(frame(spark, rows), window=3, min_words=4).orderBy("doc_id").collect()

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from tokenizers.models import Unigram
 
 from gradmart.llm import token_files, tokenizing, varbyte
-from gradmart.llm.jobs import PIECES, TOKENIZER
+from gradmart.llm.jobs import PIECES, TOKENIZER, unigram_token_counts
 from gradmart.llm.token_counts import count_tokens
 from gradmart.llm.token_files import pack_block, read_token_files, unpack_block, write_token_files
 from gradmart.llm.tokenizing import Encoder, tokenizer_file
@@ -144,3 +144,11 @@ def test_documents_count_the_tokens_of_their_words(spark, pieces, rows):
         cost, count = map(sum, zip((0, 0), *best))
         expected.append((doc_id, len(best), count, -cost / COST_SCALE))
     assert_rows(count_tokens(frame(spark, rows), pieces), expected)
+
+
+def test_the_counting_job_reads_a_text_beyond_a_batch_whole(spark, pieces, tmp_path):
+    word, uses = "internationalisation", 900_000
+    frame(spark, [(1, f"{word} " * uses), (2, None)]).write.parquet(str(tmp_path / "documents.parquet"))
+    cost, count = viterbi((WORD_START + word).encode(), costs_of(pieces), UnigramModel(pieces).fallback_cost)
+    expected = [(1, uses, uses * count, -uses * cost / COST_SCALE), (2, 0, 0, 0.0)]
+    assert_rows(unigram_token_counts(spark, str(tmp_path)), expected)
