@@ -8,13 +8,13 @@ Data Analytics", 2017). Filters that can lose no link decide which pairs are wor
 1. A document is dropped if too few of the first shingles of its set occur anywhere else.
 2. Documents with equal sets are represented by one of them.
 3. Two linked sets share one of their rarest shingles, so boilerplate brings no pairs together.
-4. Their sizes, the rank of that shingle and a parity bitmap each bound the overlap.
+4. Their sizes, the rank of that shingle and a parity bitmap that grows with the set each bound the overlap.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
+from functools import partial
 from hashlib import blake2b
 from itertools import pairwise
 from operator import add
@@ -25,16 +25,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradmart.llm.arrays import mix, offsets_of, owners, ranges, row_sums, run_starts, runs, to_lists
+from gradmart.llm.bitmaps import Bitmaps, parity_bitmaps
 from gradmart.llm.clusters import clusters_of
 from gradmart.llm.documents import identified_texts
+from gradmart.llm.overlaps import LANE_DOCUMENTS, count_overlaps
 from gradmart.llm.repeats import Occurrences, Repeats, find_repeats
 from gradmart.llm.staging import Stage, keep, workspace
 from gradmart.llm.words import ASCII_LOWER, Words, small_batches
 from gradmart.operators.joins import lookup
 
-BITMAP_WORDS = 16
-# The documents that share rare shingles are compared in lanes of about this many.
-LANE_DOCUMENTS = 512
+Numbers = Column | np.ndarray
+
+_PAIR = "left_id", "left_size", "right_id", "right_size"
+_PAIRS_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -62,7 +65,7 @@ class Similarity:
         above, below = self.ratio
         return -(-sizes * above // below)
 
-    def allows(self, overlap: Column, left_size: Column, right_size: Column) -> Column:
+    def allows(self, overlap: Numbers, left_size: Numbers, right_size: Numbers) -> Numbers:
         above, below = self.ratio
         return overlap * below >= (left_size + right_size - overlap) * above
 
@@ -126,12 +129,7 @@ class _Join:
 
     def count(self, pairs: DataFrame) -> DataFrame:
         """The links among `pairs`: count each fragment's overlap where its segments meet, and sum per pair."""
-        segments = self._sets.select("doc_id", "n_shingles", F.posexplode("segments").alias("fragment", "segment"))
-        met = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit(self._similarity.fragments - 1))))
-        for side in ("left", "right"):
-            met = met.join(segments.toDF(f"{side}_id", f"{side}_size", "fragment", side), [f"{side}_id", "fragment"])
-        per_pair = met.groupBy("left_id", "right_id", "left_size", "right_size")
-        summed = per_pair.agg(F.sum(F.size(F.array_intersect("left", "right"))).alias("overlap"))
+        summed = count_overlaps(pairs, self._sets, self._similarity.fragments, self._stage)
         overlap, sizes = F.col("overlap"), (F.col("left_size"), F.col("right_size"))
         jaccard = (overlap / (add(*sizes) - overlap)).alias("jaccard")
         return summed.where(self._similarity.allows(overlap, *sizes)).select("left_id", "right_id", "overlap", jaccard)
@@ -140,7 +138,12 @@ class _Join:
         """Each holder of a rare shingle with the one that has the fewest rarer shingles: at most a pair per holder."""
         centres = self._rare.groupBy("shingle").agg(F.min(F.struct("rarer", "doc_id", "n_shingles")).alias("other"))
         held = self._rare.select("shingle", F.struct("rarer", "doc_id", "n_shingles").alias("one"))
-        return self._possible(lookup(held, centres, ["shingle"]).where("one.doc_id != other.doc_id"))
+        most = F.expr("least(one.n_shingles - one.rarer, other.n_shingles - other.rarer)")
+        possible = self._similarity.allows(most, F.col("one.n_shingles"), F.col("other.n_shingles"))
+        met = lookup(held, centres, ["shingle"]).where("one.doc_id != other.doc_id").where(possible)
+        ends = [F.struct(f"{side}.doc_id", f"{side}.n_shingles") for side in ("one", "other")]
+        ordered = met.select(F.least(*ends).alias("left"), F.greatest(*ends).alias("right"), "other.doc_id")
+        return _in_one_pool(ordered.select("left.*", "right.*", "doc_id").toDF(*_PAIR, "pool"))
 
     def pairs_across(self, groups: DataFrame | None) -> DataFrame:
         """All pairs that could link and are not in one of `groups` yet.
@@ -151,18 +154,19 @@ class _Join:
         pooled = self._stage(self._disputed_pools(groups))
         largest = F.max(F.struct("count", "group"))["group"].alias("largest")
         lanes = F.ceil(F.sum("count") / LANE_DOCUMENTS).alias("lanes")
-        pools = pooled.groupBy("pool", "one.group").count().groupBy("pool").agg(largest, lanes)
+        outer_lanes = F.ceil((F.sum("count") - F.max("count")) / LANE_DOCUMENTS).alias("outer_lanes")
+        pools = pooled.groupBy("pool", "one.group").count().groupBy("pool").agg(largest, lanes, outer_lanes)
         holders = lookup(pooled, pools, ["pool"])
 
-        every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
-        own_lane = F.pmod(F.xxhash64("one.doc_id"), F.col("lanes")).alias("lane")
-        outsiders = holders.where("one.group != largest").select("pool", every_lane, "largest", "one")
-        met = outsiders.join(holders.select("pool", own_lane, F.col("one").alias("other")), ["pool", "lane"])
-        # A bit that differs stands for at least one shingle that only one of the two sets has.
-        unshared = reduce(add, (F.expr(f"bit_count(one.bitmap[{i}] ^ other.bitmap[{i}])") for i in range(BITMAP_WORDS)))
-        sizes = F.col("one.n_shingles"), F.col("other.n_shingles")
-        close = self._similarity.allows(F.shiftright(add(*sizes) - unshared, 1), *sizes)
-        return self._possible(met.where("other.group = largest or one.group < other.group").where(close))
+        def by_lane(rows: DataFrame, count: str, name: str) -> DataFrame:
+            lane = F.pmod(F.hash("one.doc_id"), F.col(count)).alias("lane")
+            return rows.groupBy("pool", "largest", "lanes", lane).agg(F.collect_list("one").alias(name))
+
+        every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+        outsiders = by_lane(holders.where("one.group != largest"), "outer_lanes", "ones").withColumn("lane", every_lane)
+        met = outsiders.join(by_lane(holders, "lanes", "others"), ["pool", "largest", "lanes", "lane"])
+        schema = ", ".join(f"{name} long" for name in (*_PAIR, "pool"))
+        return _in_one_pool(met.mapInArrow(partial(_compare_lanes, similarity=self._similarity), schema))
 
     def _disputed_pools(self, groups: DataFrame | None) -> DataFrame:
         """The holders of the rare shingles that more than one group has, each `one` once per `pool`.
@@ -179,13 +183,6 @@ class _Join:
         holder = F.struct("doc_id", "n_shingles", "rarer", "group", "bitmap").alias("one")
         return pooled.join(self._sets.select("doc_id", "bitmap"), "doc_id").select("pool", holder)
 
-    def _possible(self, met: DataFrame) -> DataFrame:
-        """The distinct pairs that could link even though they share none of their `rarer` shingles."""
-        most = F.expr("least(one.n_shingles - one.rarer, other.n_shingles - other.rarer)")
-        ids = "one.doc_id", "other.doc_id"
-        possible = met.where(self._similarity.allows(most, F.col("one.n_shingles"), F.col("other.n_shingles")))
-        return possible.select(F.least(*ids).alias("left_id"), F.greatest(*ids).alias("right_id")).distinct()
-
     def _rarest_shingles(self) -> DataFrame:
         """The shared shingles of each set that have so few `rarer` ones before them that the rest could link it."""
         held = self._sets.select("doc_id", "n_shingles", F.explode(F.flatten("segments")).alias("shingle"))
@@ -197,6 +194,30 @@ class _Join:
         return ranked.where(early & F.col("count").isNotNull()).select("shingle", "doc_id", "n_shingles", "rarer")
 
 
+def _in_one_pool(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy(*_PAIR).agg(F.min("pool").alias("pool"))
+
+
+def _compare_lanes(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    """The pairs of each row's `ones` and `others` that their groups, `rarer` shingles and bitmaps leave possible."""
+    for batch in batches:
+        holders = pa.concat_arrays([batch["ones"].flatten(), batch["others"].flatten()])
+        ids, sizes, rarer, group = (holders.field(key).to_numpy() for key in ("doc_id", "n_shingles", "rarer", "group"))
+        bitmaps, most = Bitmaps(holders.field("bitmap")), sizes - rarer
+        row, others = owners(batch["ones"].value_lengths().to_numpy()), batch["others"].value_lengths().to_numpy()
+        pool, largest = batch["pool"].to_numpy()[row], batch["largest"].to_numpy()[row]
+        starts, partners = len(row) + offsets_of(others)[row], others[row]
+        for first, count in zip(*runs(offsets_of(partners)[:-1] // _PAIRS_AT_ONCE)):
+            part = slice(first, first + count)
+            one, other = pairs = np.stack([first + owners(partners[part]), ranges(starts[part], partners[part])])
+            pairs = pairs[:, (group[other] == largest[one]) | (group[one] < group[other])]
+            pairs = pairs[:, similarity.allows(np.minimum(*most[pairs]), *sizes[pairs])]
+            bound = (add(*sizes[pairs]) - bitmaps.differing_bits(*pairs)) // 2
+            pairs = pairs[:, similarity.allows(bound, *sizes[pairs])]
+            left, right = np.where(np.less(*ids[pairs]), pairs, pairs[::-1])
+            yield pa.record_batch([ids[left], sizes[left], ids[right], sizes[right], pool[pairs[0]]], [*_PAIR, "pool"])
+
+
 def _shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     """The sets of all texts, each in the global order, and their sizes."""
     shingles, counts = Words(texts, ASCII_LOWER).ngrams(words, keep_short=True)
@@ -248,20 +269,19 @@ def _segmented_sets(texts: DataFrame, shared_leaders: DataFrame, similarity: Sim
             yield described.add_column(0, "doc_id", batch["doc_id"]).add_column(1, "n_shingles", pa.array(sizes))
 
     one_each = texts.groupBy("doc_id").agg(F.max("text").alias("text"))
-    schema = "doc_id long, n_shingles long, digest binary, segments array<array<long>>, bitmap array<long>"
+    schema = "doc_id long, n_shingles long, digest binary, segments array<array<long>>, bitmap binary"
     return one_each.join(shared_leaders, "doc_id", "left").mapInArrow(cut, schema)
 
 
 def _describe(shingles: np.ndarray, sizes: np.ndarray, fragments: int) -> pa.RecordBatch:
-    owner, rows, bits = owners(sizes), np.arange(len(sizes) + 1), 64 * BITMAP_WORDS
+    owner, rows = owners(sizes), np.arange(len(sizes) + 1)
     fragment = ((shingles >> 32) * fragments >> 32).view(np.int64)
     segment_sizes = np.bincount(owner * fragments + fragment, minlength=len(sizes) * fragments)
-    parity = np.bincount(owner * bits + (shingles % bits).view(np.int64), minlength=len(sizes) * bits) % 2
     digests = [blake2b(shingles[start:end], digest_size=16).digest() for start, end in pairwise(offsets_of(sizes))]
     return pa.record_batch(
         {
             "digest": pa.array(digests, pa.binary()),
             "segments": to_lists(to_lists(shingles.view(np.int64), offsets_of(segment_sizes)), rows * fragments),
-            "bitmap": to_lists(np.packbits(parity).view(np.int64), rows * BITMAP_WORDS),
+            "bitmap": parity_bitmaps(shingles, sizes),
         }
     )

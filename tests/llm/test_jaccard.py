@@ -4,9 +4,12 @@ from fractions import Fraction
 from itertools import combinations
 from random import Random
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from gradmart.llm import clusters, jaccard
+from gradmart.llm import clusters, jaccard, overlaps
+from gradmart.llm.bitmaps import Bitmaps, parity_bitmaps
 from gradmart.llm.jaccard import Similarity, near_duplicate_groups, similar_pairs
 from gradmart.sources.inline import inline_rows
 from tests.comparing import assert_rows
@@ -52,6 +55,8 @@ def families(seed: int) -> list[tuple]:
 
 def test_groups_equal_those_of_all_pairs(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(jaccard, "LANE_DOCUMENTS", 7)
+    monkeypatch.setattr(overlaps, "LANE_SHINGLES", 500)
+    monkeypatch.setattr(overlaps, "BUNDLE_SIZE", 5_000)
     rows = families(seed=1)
     expected = groups_by_brute_force(rows)
     assert 20 < len({component for *_, component in expected}) < 200
@@ -91,6 +96,71 @@ def test_the_pairs_counted_for_near_copies_grow_with_their_number(spark, monkeyp
     assert sum(counted) < 10 * len(rows)
 
 
+def filled_forms(count: int, length: int) -> list[tuple]:
+    """One form in which every fifteenth word is one of two, so that all texts are alike and hardly any link."""
+    random = Random(6)
+    form = words(random, length)
+    return [
+        (doc_id, " ".join(word + random.choice("xy") * (at % 15 == 0) for at, word in enumerate(form)))
+        for doc_id in range(count)
+    ]
+
+
+def pairs_of(spark, ends: str, count: int):
+    """Pairs of one pool, numbered by `id`, between sets of 3,000 shingles."""
+    sizes = "3000L left_size, 3000L right_size"
+    return spark.sql(f"select {ends}, {sizes}, 0L pool from range({count})").where("left_id < right_id")
+
+
+def test_long_texts_from_one_form_are_ruled_out_before_they_are_paired(spark, monkeypatch):
+    random, count, counted = Random(7), jaccard._Join.count, []
+    monkeypatch.setattr(jaccard._Join, "count", lambda join, pairs: counted.append(pairs.count()) or count(join, pairs))
+    rows = filled_forms(120, 2_000)
+    # These are long enough for bitmaps of twice the width.
+    rows += [(1_000 + doc_id, f"{text} {prose(random, 440 + 20 * doc_id)}") for doc_id, text in rows[:6]]
+    expected = groups_by_brute_force(rows)
+    assert len({component for *_, component in expected}) == 122
+    assert_rows(near_duplicate_groups(frame(spark, rows)), expected)
+    assert counted[0] < 20 * len(rows) and counted[1] < len(rows)
+
+
+@pytest.mark.parametrize("documents, journeys", [(400, 1), (800, 2)])
+def test_a_set_travels_once_per_lane_even_if_all_pairs_are_counted(spark, documents, journeys):
+    pairs = pairs_of(spark, f"id div {documents} left_id, id % {documents} right_id", documents**2)
+    (sent,) = overlaps._ends(overlaps._bundled(pairs), "bundle").agg(F.sum("size")).first()
+    assert sent <= journeys * documents * 3_000
+
+
+def test_the_partners_of_a_central_document_are_spread_over_bundles(spark):
+    bundles = overlaps._bundled(pairs_of(spark, "0L left_id, id right_id", 50_000)).groupBy("bundle").count()
+    assert max(count for _, count in bundles.collect()) < 5_000
+
+
+def test_bitmaps_of_any_two_widths_never_overstate_a_difference():
+    hashes = np.random.default_rng(0).integers(2**64, size=80_000, dtype=np.uint64)
+    sizes = np.array([0, 3, 500, 520, 2_040, 2_060, 9_000, 79_980, 80_000])
+    bitmaps = Bitmaps(parity_bitmaps(np.concatenate([hashes[:size] for size in sizes]), sizes))
+    left, right = np.indices((len(sizes), len(sizes))).reshape(2, -1)
+    found, true = bitmaps.differing_bits(left, right), np.abs(sizes[left] - sizes[right])
+    assert (found <= true).all() and (found >= np.minimum(true, 16)).all()
+
+
+def test_shared_values_are_the_sizes_of_the_intersections(monkeypatch):
+    monkeypatch.setattr(overlaps, "_PROBES_AT_ONCE", 3_000)
+    random = Random(8)
+    rows = [random.sample(range(40), random.randint(0, 30)) for _ in range(200)]
+    left, right = np.array([random.choices(range(200), k=900) for _ in range(2)])
+    found = overlaps.shared_values(np.array(sum(rows, [])), np.array([*map(len, rows)]), left, right)
+    assert found.tolist() == [len({*rows[one]} & {*rows[other]}) for one, other in zip(left, right)]
+
+
+def test_the_greatest_text_of_an_id_counts_and_one_beyond_a_batch_is_read_whole(spark):
+    long = " ".join(f"{at:0100}" for at in range(50_000))
+    rows = [(1, "a b"), (1, "z y"), (2, "a b"), (3, "z y"), (4, long), (5, f"{long} end")]
+    expected = [(1, 1, 1), (2, 1, 2), (3, 1, 1), (4, 49_996, 4), (5, 49_997, 4)]
+    assert_rows(near_duplicate_groups(frame(spark, rows)), expected)
+
+
 def test_a_chain_that_spans_many_blocks_is_one_cluster(spark, monkeypatch):
     monkeypatch.setattr(clusters, "LINKS_PER_BLOCK", 8)
     chain = Random(5).sample(range(1, 100), 24)
