@@ -1,4 +1,4 @@
-"""The labels that stored rollups were built with, to find the loads that a change to a dimension has relabelled.
+"""The labels that rollups and live views were built with, to find what a change to a dimension has relabelled.
 
 A corrected cohort, a closed version or a renamed programme moves old facts to other groups without touching them.
 """
@@ -9,6 +9,7 @@ from functools import cache
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gradmart.functions.logic import some
 from gradmart.loading.load_versions import Load, load_of_row, rows_of_loads
 from gradmart.model.dimensions import DIMENSIONS, SNAPSHOT, Dimension
 from gradmart.model.tables import CALENDAR, Table
@@ -56,13 +57,20 @@ class LabelHistory:
 
         If no version differs, nothing is read. Otherwise two columns of the fact are, for each changed dimension.
         """
-        changed, found = [member for member in present if held[member] != present[member]], set()
-        for dimension in DIMENSIONS:
-            versions = frozenset(side[member] for member in dimension.owned(changed) for side in (held, present))
-            if versions and (open_loads := frozenset(loads) - found):
-                found |= self._loads_using(fact, open_loads, dimension.foreign_key, versions)
+        found = set()
+        for key, versions in _changed_versions(held, present).items():
+            if open_loads := frozenset(loads) - found:
+                found |= self._loads_using(fact, open_loads, key, versions)
         return found
 
+    def relabelled_rows(self, rows: DataFrame, held: Mapping[str, str], present: Mapping[str, str]) -> DataFrame:
+        """Those of a fact's `rows` whose labels differ between two sets of versions."""
+        marked, marks = rows, []
+        for key, versions in _changed_versions(held, present).items():
+            marks.append(f"_changed_{key}")
+            marked = lookup(marked, self._changed_keys(versions).toDF(key, marks[-1]), [key], probe=rows)
+        return marked.where(some(map(F.col, marks))).select(*rows.columns)
+
     def _labels(self, dimension: Dimension, members: list[str]) -> DataFrame:
         rows = dimension_members(self._warehouse, dimension, members)
         hashes = (F.when(F.isnotnull(member), F.xxhash64(member)).alias(member) for member in members)
@@ -81,5 +89,15 @@ class LabelHistory:
         return {load for (load,) in matched.where("changed").select(load_of_row(self._snapshots)).distinct().collect()}
 
 
+def _changed_versions(held: Mapping[str, str], present: Mapping[str, str]) -> dict[str, frozenset[str]]:
+    """By foreign key, the old and the new versions of those of its members that have changed."""
+    changed = [member for member in present if held[member] != present[member]]
+    return {
+        dimension.foreign_key: frozenset(side[member] for member in owned for side in (held, present))
+        for dimension in DIMENSIONS
+        if (owned := dimension.owned(changed))
+    }
+
+
 def _part(version: str) -> str:
     return f"version={version}"

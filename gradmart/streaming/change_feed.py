@@ -1,12 +1,19 @@
-"""A stored fact and all later changes to it, as a stream of rows that are added or taken back."""
+"""A stored fact and all later changes to it and to its labels, as a stream of rows that are added or taken back."""
+
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from gradmart.loading.load_versions import STRAYS, as_note, changed_loads, from_note, load_versions, rows_of_loads
+from gradmart.loading.load_versions import Load, changed_loads, load_versions, rows_of_loads, with_rows
+from gradmart.model.dimensions import SNAPSHOT
 from gradmart.model.tables import Table
+from gradmart.operators.rows import union_all
 from gradmart.plans.snapshots import Calendar
+from gradmart.plans.star import label
+from gradmart.rollups.labels import LabelHistory
+from gradmart.rollups.sources import Sources
 from gradmart.sources.store import TableStore
 from gradmart.sources.warehouse import Warehouse
 from gradmart.streaming.arrivals import REPLAY_BATCHES, deliver, read_deliveries
@@ -15,34 +22,65 @@ SIGN = "sign"
 
 
 def replay_changes(
-    warehouse: Warehouse, fact: Table, staging: str | None = None, batches: int = REPLAY_BATCHES
+    warehouse: Warehouse,
+    fact: Table,
+    staging: str | None = None,
+    batches: int = REPLAY_BATCHES,
+    members: Sequence[str] = (),
 ) -> DataFrame:
     """The fact's rows with `sign` 1, and then whatever has changed between calls with the same `staging` folder.
 
-    A deleted row comes again with `sign` -1, and a corrected one both so and in its new form. Each call's changes are
-    cut into about `batches` batches and recorded in the same step, so none is lost or doubled by a stop.
+    A deleted row comes again with `sign` -1, and a corrected one both so and in its new form. Rows carry `members`,
+    which must be the same in every call. A row is taken back under the labels that it was sent with, and one that a
+    change to a dimension has relabelled counts as corrected. Each call's changes are cut into about `batches` batches
+    and recorded in the same step, so none is lost or doubled by a stop.
 
-    Changes are found by the version of each load. A new load is passed on as it is, and only a load that has changed
-    is compared with what was delivered of it. The feed needs no earlier file of the source, which may therefore be
-    rewritten in place or be a database; of a table store, only new folders are read.
+    Changes are found by the versions of the loads and labels. A new load is passed on as it is, and a changed one is
+    compared with what was delivered of it. Of all others, only the rows with a relabelled key are. The feed needs no
+    earlier file of the source, which may therefore be rewritten in place or be a database; of a table store whose
+    labels stand still, only new folders are read.
     """
-    spark, snapshots = warehouse.spark, Calendar(warehouse).keys
-    schema = T.StructType([*fact.schema, T.StructField(SIGN, T.IntegerType())])
+    spark, calendar = warehouse.spark, Calendar(warehouse)
+    columns = list(dict.fromkeys([*fact.columns, *members]))
+
+    def as_added(rows: DataFrame) -> DataFrame:
+        return label(warehouse, rows, columns).withColumn(SIGN, F.lit(1))
+
     with TableStore(spark, staging).edit() as draft:
-        held, deliveries = from_note(draft.notes.get("loads", ())), draft.notes.get("deliveries", [])
-        present = load_versions(warehouse, fact, snapshots, held)
-        changed = changed_loads(held, present)
-        corrected = {load for load in changed if load in held and held[load].rows}
-
-        signed = warehouse[fact].select(*fact.columns, F.lit(1).alias(SIGN))
-        changes = rows_of_loads(signed, changed - corrected, snapshots)
-        if corrected:
-            reader = spark.read.schema(schema).option("recursiveFileLookup", True)
+        if draft.notes.setdefault("columns", columns) != columns:
+            raise ValueError(f"{draft.root} holds a feed with other members; give this one a folder of its own")
+        held, deliveries = Sources.from_notes(draft.notes), draft.notes.get("deliveries", [])
+        history = LabelHistory(warehouse, draft.root, calendar.keys)
+        loads = load_versions(warehouse, fact, calendar.keys, held.loads)
+        present = Sources(calendar.snapshots, loads, history.record(members))
+        changed = changed_loads(held.loads, loads) | _redated(held, present, members)
+        sent = with_rows(held.loads)
+        added = as_added(rows_of_loads(warehouse[fact], changed - sent, present.keys))
+
+        def differences(compared: set[Load], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+            reader = spark.read.schema(added.schema).option("recursiveFileLookup", True)
             delivered = reader.parquet(*(f"{draft.root}/{delivery}" for delivery in deliveries))
-            undone = rows_of_loads(delivered, corrected, set(held) - {STRAYS}).withColumn(SIGN, -F.col(SIGN))
-            both = rows_of_loads(signed, corrected, snapshots).union(undone).groupBy(*fact.columns)
-            changes = changes.union(both.agg(F.sum(SIGN).cast("int").alias(SIGN)).where(F.col(SIGN) != 0))
-        if changed or not deliveries:
-            deliveries = [*deliveries, deliver(changes, draft.root, batches, is_empty=not changed)]
-        draft.notes.update(loads=as_note(present), deliveries=deliveries)
-    return read_deliveries(spark, schema, draft.root, deliveries, batches)
+            undone = narrow(rows_of_loads(delivered, compared, held.keys)).withColumn(SIGN, -F.col(SIGN))
+            both = as_added(narrow(rows_of_loads(warehouse[fact], compared, present.keys))).unionByName(undone)
+            return both.groupBy(*columns).agg(F.sum(SIGN).cast("int").alias(SIGN)).where(F.col(SIGN) != 0)
+
+        changes = [added]
+        if changed & sent:
+            changes.append(differences(changed & sent))
+        if sent - changed and held.labels != present.labels:
+            relabelled = partial(history.relabelled_rows, held=held.labels, present=present.labels)
+            changes.append(differences(sent - changed, relabelled))
+        is_empty = not changed and len(changes) == 1
+        if not is_empty or not deliveries:
+            deliveries = [*deliveries, deliver(union_all(changes), draft.root, batches, is_empty)]
+        draft.notes.update(present.as_notes(), deliveries=deliveries)
+    return read_deliveries(spark, added.schema, draft.root, deliveries, batches)
+
+
+def _redated(held: Sources, present: Sources, members: Sequence[str]) -> set[Load]:
+    """The loads that were sent under another week, or other member of the calendar, than they have now."""
+    redated = set()
+    for member in SNAPSHOT.owned(members):
+        before, now = (sources.labelled(SNAPSHOT.members[member]) for sources in (held, present))
+        redated |= {load for load in with_rows(held.loads) if before[load] != now.get(load)}
+    return redated

@@ -1,7 +1,8 @@
 """Jobs that fill a live view by streaming a stored table through it, and return the view.
 
 `target` is the folder of the live views. A job that is run again with the same one resumes after its last
-complete batch, takes the files that have been added since, and neither loses nor doubles a row.
+complete batch, takes the files that have been added since, and neither loses nor doubles a row. The views of facts
+also take back the rows that have been corrected, deleted or relabelled since.
 """
 
 from pyspark.sql import DataFrame, SparkSession

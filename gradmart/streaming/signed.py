@@ -1,8 +1,12 @@
 """Measures over a stream in which a row can be taken back, after which it leaves no trace.
 
-Counts and sums are added up with their signs. An extreme cannot be subtracted, so the stream also counts how often
-each group holds each value. A batch settles an extreme from the stored one and its own values; only if it takes away
-the last copy of the extreme itself are that group's other values read.
+Counts and sums are added up with their signs. An extreme or a distinct count cannot be subtracted from, so the stream
+also counts how often each group holds each value.
+
+A batch settles an extreme from the stored one and its own values; only if it takes away the last copy of the extreme
+itself are that group's other values read. A distinct count moves by the batch's values that the group holds now, less
+those that it held before. The stream's state tells which those are, unless the value has ever been taken back; only
+then is it looked up. So a stream that only adds rows never searches the stored values.
 """
 
 from collections.abc import Sequence
@@ -14,27 +18,32 @@ from gradmart.functions.logic import some
 from gradmart.operators.aggregation import add_counts
 from gradmart.operators.measures import Aggregate, Measure, aggregates_of, distinct_counts
 from gradmart.operators.rows import union_by_name
-from gradmart.sources.store import Draft
+from gradmart.sources.store import Draft, Edition
 from gradmart.streaming.change_feed import SIGN
 from gradmart.streaming.live_table import LIVE_ROWS, LiveTable
 
 TAKEN_BACK = "taken_back"
 
 _EXTREMES = {"min": F.min, "max": F.max}
+_SEEN_BEFORE = "_seen_before"
 
 
 class SignedMeasures:
-    """Keeps `measures` per key of a live `table`, with the number of rows that each group has had `taken_back`."""
+    """Keeps `measures` per key of a live `table`, with the number of rows that each group has had `taken_back`.
+
+    A row may be taken back before it arrives. Its group is then right again as soon as both have come.
+    """
 
     def __init__(self, table: LiveTable, measures: Sequence[Measure]):
-        if distinct_counts(measures):
-            raise ValueError("a distinct count cannot be kept over rows that may be taken back")
         self._table, self._measures, self._keys = table, measures, table.keys
         self._extremes = [item for item in aggregates_of(measures) if item.function in _EXTREMES]
-        self._additive = [item for item in aggregates_of(measures) if item.function not in _EXTREMES]
-        # The least and the greatest of the same values share one column of them.
-        inputs = list(dict.fromkeys((item.member, item.where) for item in self._extremes))
-        self._value_of = {item: f"_value_{inputs.index((item.member, item.where))}" for item in self._extremes}
+        self._distinct = distinct_counts(measures)
+        by_value = [*self._extremes, *self._distinct]
+        self._additive = [item for item in aggregates_of(measures) if item not in by_value]
+        self._totals = [LIVE_ROWS, TAKEN_BACK, *(item.name for item in self._additive)]
+        # Measures of the same values, such as their least and their greatest, share one column of them.
+        inputs = list(dict.fromkeys((item.member, item.where) for item in by_value))
+        self._value_of = {item: f"_value_{inputs.index((item.member, item.where))}" for item in by_value}
         self._inputs = {column: item for item, column in self._value_of.items()}
         self._counts = LiveTable(table.store.spark, table.store.root, "value_counts", [*self._keys, *self._inputs])
 
@@ -49,12 +58,19 @@ class SignedMeasures:
             values = {name: F.when(copy == name, item.argument(schema)) for name, item in self._inputs.items()}
             signed = signed.withColumn("_copy", F.explode(F.lit(["", *values]))).withColumns(values)
             signed = signed.where((copy == "") | self._is_value())
+        if self._distinct:
+            # In a stream this is the time of the batch, which is logged and so stays the same if the batch is rerun.
+            signed = signed.withColumn("_batch_time", F.current_timestamp())
+            totals.append((F.min("_batch_time") < F.max("_batch_time")).alias(_SEEN_BEFORE))
         return signed.groupBy(*self._keys, *self._inputs).agg(*totals)
 
     def apply(self, draft: Draft, changes: DataFrame, batch_id: int) -> None:
         """Upsert one batch of `changes`."""
         if self._inputs:
-            changes = self._with_extremes(draft, self._counts.upsert(draft, changes, batch_id))
+            before = draft.as_it_stands()
+            changes = self._touched_groups(before, self._counts.upsert(draft, changes, batch_id))
+        if self._extremes:
+            changes = self._with_sure_extremes(draft, changes)
         self._table.upsert(draft, changes, batch_id)
 
     def read(self, *extra: str) -> DataFrame:
@@ -65,36 +81,55 @@ class SignedMeasures:
     def _is_value(self) -> Column:
         return some(map(F.isnotnull, self._inputs))
 
-    def _as_extremes(self, counts: DataFrame, suffix: str = "") -> DataFrame:
-        offered = (F.col(value).alias(item.name + suffix) for item, value in self._value_of.items())
-        return counts.select(*self._keys, *offered)
-
-    def _with_extremes(self, draft: Draft, changes: DataFrame) -> DataFrame:
-        totals, is_held = [LIVE_ROWS, TAKEN_BACK, *(item.name for item in self._additive)], F.col(LIVE_ROWS) > 0
-        offers = [
-            changes.where(~self._is_value()).select(*self._keys, *totals),
-            self._as_extremes(changes.where(is_held)),
-            self._as_extremes(changes.where(~is_held), "_gone"),
-        ]
-        if self._table.name in draft:
-            offers.append(self._table.read(draft).drop(*totals))
-
-        def combined(parts: list[DataFrame], *suffixes: str) -> DataFrame:
-            columns = {name: F.max(name) for name in totals}
-            for item in self._extremes:
-                columns |= {item.name + end: _EXTREMES[item.function](item.name + end) for end in ("", *suffixes)}
-            groups = union_by_name(parts).groupBy(*self._keys)
-            return groups.agg(*(value.alias(name) for name, value in columns.items())).where(F.isnotnull(LIVE_ROWS))
-
+    def _as_extremes(self, suffix: str = "") -> list[Column]:
+        return [F.col(self._value_of[item]).alias(item.name + suffix) for item in self._extremes]
+
+    def _as_distinct(self, sign: int = 1) -> list[Column]:
+        return [F.when(F.isnotnull(self._value_of[item]), sign).alias(item.name) for item in self._distinct]
+
+    def _touched_groups(self, before: Edition, changes: DataFrame) -> DataFrame:
+        """The stored groups moved by a batch, with the most extreme value that each has lost as `<extreme>_gone`."""
+        groups, values = changes.where(~self._is_value()), changes.where(self._is_value())
+        is_held, was_taken_back = F.col(LIVE_ROWS) > 0, F.col(TAKEN_BACK) > 0
+        as_held = [*self._keys, *self._as_extremes(), *self._as_distinct()]
+        parts = [groups.select(*self._keys, *self._totals), values.where(is_held).select(as_held)]
+        if self._extremes:
+            parts.append(values.where(~is_held).select(*self._keys, *self._as_extremes("_gone")))
+        if self._table.name not in before:
+            return self._combined(parts, "_gone")
+
+        stored = self._table.read(before)
+        parts.append(stored.drop(*self._totals))
+        if self._distinct:
+            repeated = values.where(F.col(_SEEN_BEFORE) & ~was_taken_back)
+            parts.append(repeated.select(*self._keys, *self._as_distinct(-1)))
+        if not groups.where(was_taken_back).isEmpty():
+            # Taking back a row that has yet to come can remove a group that still holds values.
+            returning = groups.where(was_taken_back).select(self._keys).subtract(stored.select(self._keys))
+            parts.append(self._counts.read(before, among=returning).select(as_held))
+            if self._distinct:
+                held_before = self._counts.read(before, among=values.where(was_taken_back).select(self._counts.keys))
+                parts.append(held_before.select(*self._keys, *self._as_distinct(-1)))
+        return self._combined(parts, "_gone")
+
+    def _with_sure_extremes(self, draft: Draft, touched: DataFrame) -> DataFrame:
         def may_be_gone(item: Aggregate) -> Column:
             gone = F.col(f"{item.name}_gone")
             return gone <= item.value() if item.function == "min" else gone >= item.value()
 
-        touched = combined(offers, "_gone")
         doubtful = touched.where(some(map(may_be_gone, self._extremes))).select(self._keys)
-        remaining = self._counts.read(draft, among=doubtful)
+        remaining = self._counts.read(draft, among=doubtful).select(*self._keys, *self._as_extremes())
         sure = {item.name: F.when(may_be_gone(item), None).otherwise(item.value()) for item in self._extremes}
-        return combined([touched.withColumns(sure), self._as_extremes(remaining)])
+        return self._combined([touched.withColumns(sure), remaining])
+
+    def _combined(self, parts: list[DataFrame], *suffixes: str) -> DataFrame:
+        """One row for each group that one of the `parts` gives totals."""
+        columns = {name: F.max(name) for name in self._totals}
+        columns |= {item.name: add_counts(item.name) for item in self._distinct}
+        for item in self._extremes:
+            columns |= {item.name + end: _EXTREMES[item.function](item.name + end) for end in ("", *suffixes)}
+        groups = union_by_name(parts).groupBy(*self._keys)
+        return groups.agg(*(value.alias(name) for name, value in columns.items())).where(F.isnotnull(LIVE_ROWS))
 
 
 def _with_signs(item: Aggregate, argument: Column) -> Column:

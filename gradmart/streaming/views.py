@@ -18,7 +18,7 @@ from gradmart.functions.logic import all_set
 from gradmart.loading.submissions import FILLING_ORDER, without_copies
 from gradmart.model.dimensions import HIERARCHY
 from gradmart.model.measures import resolve
-from gradmart.model.tables import CHOICES, OUTCOMES, SUBMISSIONS, Table
+from gradmart.model.tables import CHOICES, OUTCOMES, RATINGS, SUBMISSIONS, Table
 from gradmart.operators.aggregation import accumulate, evaluate, merge
 from gradmart.operators.measures import Measure, aggregates_of, count, members_of, ratio
 from gradmart.operators.rows import union_by_name
@@ -34,7 +34,7 @@ LATE_AFTER = timedelta(hours=24)
 
 
 class LiveView(ABC):
-    """A result that is kept current from a stream of `feeds_on` rows. The dimensions stand still meanwhile.
+    """A result that is kept current from a stream of `feeds_on` rows. The dimensions stand still while it runs.
 
     Its folder is named after its definition, so under a policy that changes a measure it starts afresh.
     """
@@ -42,7 +42,7 @@ class LiveView(ABC):
     name: str
     feeds_on: Table
     keys: tuple[str, ...]
-    measures: Sequence[Measure] = ()
+    measures: Sequence[str | Measure] = ()
     layout: tuple[str, ...] = ()
 
     def __init__(self, warehouse: Warehouse, folder: str | None = None):
@@ -77,31 +77,32 @@ class LiveView(ABC):
         return self.read()
 
 
-class LiveOutcomes(LiveView):
-    """Outcome measures by any members; by default the headline ones per programme and week.
+class LiveMeasures(LiveView):
+    """Any measures of one fact by any members; by default the `measures` and `keys` of the class.
 
-    A row of the stream that has `sign` -1 takes back an earlier one. `fill` sends such rows for the stored outcomes
-    that have been corrected or deleted since it last ran, so the view equals the batch result without being rebuilt.
+    A row of the stream that has `sign` -1 takes back an earlier one. `fill` sends such rows for the stored facts that
+    have been corrected, deleted or relabelled by a dimension since it last ran, so the view equals the batch result
+    without being rebuilt. In any other stream, a row that lacks a member gets the label that holds when it arrives.
     """
 
-    name = "live_outcomes"
-    feeds_on = OUTCOMES
-    layout = ("signed",)
+    layout = ("signed", "labelled")
 
     def __init__(
         self,
         warehouse: Warehouse,
         folder: str | None = None,
-        measures: Sequence[str | Measure] = ("responses", "absorbed", "fast_placement", "pay_avg"),
-        by: Sequence[str] = (*HIERARCHY, "minggu_snapshot"),
+        measures: Sequence[str | Measure] | None = None,
+        by: Sequence[str] | None = None,
     ):
-        self.keys, self.measures = tuple(by), resolve(measures, warehouse.policy)
+        self.keys = self.keys if by is None else tuple(by)
+        self.measures = resolve(self.measures if measures is None else measures, warehouse.policy)
         super().__init__(warehouse, folder)
+        self._members = [*self.keys, *members_of(self.measures)]
         self._signed = SignedMeasures(self.table, self.measures)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         signed = stream if SIGN in stream.columns else stream.withColumn(SIGN, F.lit(1))
-        return self._signed.changes(label(self.warehouse, signed, [*self.keys, *members_of(self.measures), SIGN]))
+        return self._signed.changes(label(self.warehouse, signed, [*self._members, SIGN]))
 
     def follow(self, stream: DataFrame, trigger: Trigger = CATCH_UP) -> list[StreamingQuery]:
         return [self.table.follow(self.changes(stream), trigger, self._signed.apply)]
@@ -110,36 +111,45 @@ class LiveOutcomes(LiveView):
         return self._signed.read()
 
     def fill(self) -> DataFrame:
-        return self.catch_up(replay_changes(self.warehouse, self.feeds_on, f"{self.table.store.root}/replay"))
+        staging = f"{self.table.store.root}/replay"
+        return self.catch_up(replay_changes(self.warehouse, self.feeds_on, staging, members=self._members))
+
+
+class LiveOutcomes(LiveMeasures):
+    """The headline outcome measures per programme and week."""
+
+    name = "live_outcomes"
+    feeds_on = OUTCOMES
+    keys = (*HIERARCHY, "minggu_snapshot")
+    measures = ("responses", "absorbed", "fast_placement", "pay_avg")
 
 
 class LivePay(LiveOutcomes):
     """The headline measures with the range of pay and the wage counts, and how many rows were `taken_back`."""
 
     name = "live_pay"
-
-    def __init__(self, warehouse: Warehouse, folder: str | None = None):
-        pay = ("pay_avg", "pay_min", "pay_max", "wage_above", "wage_comparable")
-        super().__init__(warehouse, folder, ("responses", "absorbed", "fast_placement", *pay))
+    measures = (*LiveOutcomes.measures, "pay_min", "pay_max", "wage_above", "wage_comparable")
 
     def read(self) -> DataFrame:
         return self._signed.read(TAKEN_BACK)
 
 
-class LiveChoices(LiveView):
+class LiveRatings(LiveMeasures):
+    """The number, mean and range of the scores per indicator and week."""
+
+    name = "live_ratings"
+    feeds_on = RATINGS
+    keys = ("kode_field", "minggu_snapshot")
+    measures = ("rating_count", "rating_avg", "rating_min", "rating_max")
+
+
+class LiveChoices(LiveMeasures):
     """Ticks and exact distinct graduates per reason and month."""
 
     name = "live_choices"
     feeds_on = CHOICES
     keys = ("kode_field", "bulan_snapshot")
-
-    def changes(self, stream: DataFrame) -> DataFrame:
-        ticks = label(self.warehouse, stream, [*self.keys, "id_alumni"])
-        newcomers = first_arrivals(ticks.where(all_set("id_alumni")), ticks.columns)
-        events = ticks.withColumn("is_tick", F.lit(True)).union(newcomers.withColumn("is_tick", F.lit(False)))
-        return events.groupBy(*self.keys).agg(
-            F.count_if("is_tick").alias("choice_count"), F.count_if(~F.col("is_tick")).alias("choice_respondents")
-        )
+    measures = ("choice_count", "choice_respondents")
 
 
 class LiveSubmissionCounts(LiveView):
@@ -229,7 +239,8 @@ class LiveAbsorption(LiveView):
 
 
 LIVE_VIEWS = {
-    view.name: view for view in (LiveOutcomes, LivePay, LiveChoices, LiveSubmissionCounts, LiveAnswers, LiveAbsorption)
+    view.name: view
+    for view in (LiveOutcomes, LivePay, LiveRatings, LiveChoices, LiveSubmissionCounts, LiveAnswers, LiveAbsorption)
 }
 
 

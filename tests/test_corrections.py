@@ -1,20 +1,25 @@
-"""Live views take back stored outcomes that are corrected or deleted. The outcomes here are made up for the tests."""
+"""Live views take back facts that are corrected, deleted or relabelled. The facts here are made up for the tests."""
+
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from gradmart import open_warehouse, summarize, tables
+from gradmart import TableStore, open_warehouse, summarize, tables
 from gradmart.loading.wages import restate_wage_flags
 from gradmart.loading.working_copy import working_copy
-from gradmart.operators.measures import total
+from gradmart.operators.filters import compare
+from gradmart.operators.measures import count_distinct, total
+from gradmart.operators.parallel import run_together
 from gradmart.sources.inline import inline_rows
 from gradmart.sources.parquet import table_path
 from gradmart.streaming import jobs
+from gradmart.streaming.change_feed import replay_changes
 from gradmart.streaming.live_table import LIVE_ROWS, LiveTable
-from gradmart.streaming.views import LiveOutcomes, LivePay
+from gradmart.streaming.views import LiveChoices, LiveOutcomes, LivePay, LiveRatings
 from tests.comparing import assert_rows, assert_same
-from tests.warehouses import calendar, write_table
+from tests.warehouses import calendar, dirty_rows, write_table
 
 
 def test_the_view_resumes_after_a_restatement_and_equals_the_batch(spark, dirty, target, tmp_path):
@@ -43,8 +48,70 @@ def test_a_value_that_is_taken_back_leaves_no_trace(spark, dirty, target, tmp_pa
     for changes, expected in steps:
         inline_rows(spark, changes, schema).coalesce(1).write.mode("append").parquet(inbox)
         assert_rows(view.catch_up(spark.readStream.schema(schema).parquet(inbox)), [*expected, (2, 1, 4, 4, 4, 4)])
-    with pytest.raises(ValueError, match="distinct"):
-        LiveOutcomes(dirty, target, ["graduates"])
+
+
+def test_distinct_counts_stay_exact_even_if_a_row_is_taken_back_before_it_comes(spark, dirty, target, tmp_path):
+    well_paid = count_distinct("well_paid", "id_alumni", [compare("take_home_pay", ">", 4)])
+    view, inbox = LiveOutcomes(dirty, target, ["graduates", well_paid, "pay_max"], ["id_waktu"]), str(tmp_path / "in")
+    schema = "id_waktu long, id_alumni long, take_home_pay long, sign int"
+    steps = [
+        ([(None, 7, 5, 1), (None, 7, 1, 1), (None, None, 2, 1), (2, 8, 9, 1)], [(None, 1, 1, 5), (2, 1, 1, 9)]),
+        ([(None, 7, 5, -1), (None, 2**62, 1, 1), (2, 6, 3, -1)], [(None, 2, 0, 2)]),
+        ([(None, 7, 1, -1), (None, 2**62, 1, 1), (2, 6, 3, 1)], [(None, 1, 0, 2), (2, 1, 1, 9)]),
+        ([(None, 7, 5, 1), (2, 8, 9, 1)], [(None, 2, 1, 5), (2, 1, 1, 9)]),
+    ]
+    for changes, expected in steps:
+        inline_rows(spark, changes, schema).coalesce(1).write.mode("append").parquet(inbox)
+        assert_rows(view.catch_up(spark.readStream.schema(schema).parquet(inbox)), expected)
+
+
+def test_a_stream_that_only_adds_never_searches_the_stored_graduates(dirty, target, monkeypatch):
+    read, opened = LiveTable.read, set()
+
+    def noting(table, *arguments, **options):
+        opened.add(table.name)
+        return read(table, *arguments, **options)
+
+    monkeypatch.setattr(LiveTable, "read", noting)
+    view = LiveChoices(dirty, target)
+    assert_same(view.fill(), summarize(dirty, view.measures, view.keys))
+    assert opened == {view.table.name}
+
+
+def test_views_of_every_fact_equal_the_batch_after_facts_and_dimensions_change(spark, dirty, folder_of, target):
+    rows, other = dirty_rows(seed=1), dirty_rows(seed=2)
+    changed = rows | {table: other[table] for table in (tables.PROGRAMMES, tables.GRADUATES, tables.QUESTIONNAIRE)}
+    moved = {"minggu_snapshot": "2030-W01", "bulan_snapshot": "2030-01"}
+    kept = [load | moved if load["id_waktu"] == 2 else load for load in rows[tables.CALENDAR] if load["id_waktu"] != 3]
+    changed[tables.CALENDAR] = [*kept, {"id_waktu": 9, **moved}]
+    for fact in tables.FACTS:
+        changed[fact] = [row for row in rows[fact] if row["id_waktu"] != 1 or row[fact.key] % 2]
+    later = open_warehouse(spark, folder_of(changed))
+
+    def follow(kind) -> None:
+        for warehouse in (dirty, later):
+            view = kind(warehouse, target, by=[*kind.keys, "tahun_lulus"])
+            filled = view.fill()
+        assert_same(filled, summarize(later, view.measures, view.keys))
+
+    run_together(spark, [partial(follow, kind) for kind in (LiveOutcomes, LiveRatings, LiveChoices)])
+
+
+def test_only_relabelled_rows_are_sent_again_and_are_taken_back_under_their_old_labels(spark, folder_of, target):
+    outcomes = [{"id_waktu": load, "id_alumni": graduate} for load in (1, 2) for graduate in (1, 2)]
+    facts = {tables.CALENDAR: calendar("2026-01-26", "2026-02-02"), tables.OUTCOMES: outcomes}
+
+    def sent_for(*cohorts: str | None):
+        source = open_warehouse(spark, folder_of(facts | {tables.GRADUATES: [{"tahun_lulus": c} for c in cohorts]}))
+        stream = replay_changes(source, tables.OUTCOMES, target, members=["tahun_lulus"])
+        newest = TableStore(spark, target).latest().notes["deliveries"][-1]
+        return spark.read.schema(stream.schema).parquet(f"{target}/{newest}").select("id_fact", "tahun_lulus", "sign")
+
+    assert sent_for("2020", "2021", "2022").count() == 4
+    assert_rows(sent_for("2020", None, "2022"), [(2, "2021", -1), (4, "2021", -1), (2, None, 1), (4, None, 1)])
+    assert_rows(sent_for("2020", None, "2023"), [])
+    with pytest.raises(ValueError, match="other members"):
+        replay_changes(open_warehouse(spark, folder_of(facts)), tables.OUTCOMES, target, members=["jenjang"])
 
 
 def test_a_file_corrected_in_place_is_followed_through_a_stop(spark, folder_of, target, monkeypatch):
