@@ -103,8 +103,9 @@ class LiveTable:
                     (apply or self.upsert)(draft, batch, batch_id)
                     draft.notes["last_batch"] = batch_id
 
-        writer = changes.writeStream.outputMode("update").foreachBatch(apply_once).trigger(**trigger)
         with _STARTING, _state_settings(changes.sparkSession):
+            # The first foreachBatch of a process sets up PySpark's calls back from the JVM, which is not thread-safe.
+            writer = changes.writeStream.outputMode("update").foreachBatch(apply_once).trigger(**trigger)
             return writer.option("checkpointLocation", f"{self.store.root}/_progress").start()
 
 
