@@ -1,22 +1,17 @@
 """Intermediate tables on shared storage, for jobs whose steps each move about as much as the corpus holds."""
 
-from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gradmart.sources.scratch import scratch_folder
+from gradmart.sources.settings import session_setting
 
 Stage = Callable[[DataFrame], DataFrame]
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-# Per session, the writes that are under way and the setting that the first of them found.
-_WRITES: Counter[SparkSession] = Counter()
-_FOUND: dict[SparkSession, str] = {}
-_COUNTING = Lock()
 
 
 @contextmanager
@@ -46,29 +41,12 @@ def keep(rows: DataFrame, purpose: str, target: str | None = None) -> DataFrame:
 
 
 def _store(rows: DataFrame, folder: str) -> DataFrame:
-    with _shuffles_dropped(rows.sparkSession):
+    """A table replaces the shuffles behind it, so Spark is told to drop those as soon as it is written."""
+    with session_setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
         rows.write.parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-@contextmanager
-def _shuffles_dropped(spark: SparkSession) -> Iterator[None]:
-    """A table replaces the shuffles behind it, so Spark is told to drop those as soon as it is written."""
-    with _COUNTING:
-        if not _WRITES[spark]:
-            _FOUND[spark] = spark.conf.get(_SHUFFLE_CLEANUP)
-            spark.conf.set(_SHUFFLE_CLEANUP, "true")
-        _WRITES[spark] += 1
-    try:
-        yield
-    finally:
-        with _COUNTING:
-            _WRITES[spark] -= 1
-            if not _WRITES[spark]:
-                del _WRITES[spark]
-                spark.conf.set(_SHUFFLE_CLEANUP, _FOUND.pop(spark))
-
-
 def _remove_own(spark: SparkSession, folder: str) -> None:
     made_here = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
     made_here.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made_here, True)

@@ -71,8 +71,8 @@ def publish_bucketed_copy(warehouse: Warehouse, target: str | None = None, bucke
         fact_rows = max(sum(version.rows for version in versions.values()) for versions in found)
         buckets = buckets or draft.notes.get(BUCKETS) or _buckets_for(fact_rows, warehouse[GRADUATES].count())
 
-        def put(table: Table, rows: DataFrame) -> None:
-            put_bucketed(draft, table.name, rows, LOAD_FOLDER, BUCKET_KEYS, buckets)
+        def put(table: Table, rows: DataFrame, loads: int = 1) -> None:
+            put_bucketed(draft, table.name, rows, LOAD_FOLDER, BUCKET_KEYS, buckets, loads)
 
         def copy_fact(fact: Table) -> list[int]:
             """Returns the graduates whose rows it has dealt to lanes."""
@@ -86,7 +86,7 @@ def publish_bucketed_copy(warehouse: Warehouse, target: str | None = None, bucke
             dealt = F.pmod(F.xxhash64(fact.key), F.lit(LANES_PER_BUCKET * buckets)).cast("int")
             lane = F.when(graduate.isNull() | graduate.isin(hot), dealt).otherwise(0)
             folder = F.coalesce(load_of_row(snapshots).cast("string"), F.lit(NO_LOAD))
-            put(fact, rows.withColumns({GRADUATE_LANE: lane, LOAD_FOLDER: folder}))
+            put(fact, rows.withColumns({GRADUATE_LANE: lane, LOAD_FOLDER: folder}), len(changed))
             return hot
 
         others = [table for table in WAREHOUSE_TABLES if table not in (*FACTS, GRADUATES)]

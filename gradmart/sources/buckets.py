@@ -5,6 +5,7 @@ Spark knows of buckets only through its catalog. The entries made here are exter
 
 from collections.abc import Sequence
 from hashlib import sha256
+from math import ceil
 from threading import Lock
 from uuid import uuid4
 
@@ -14,18 +15,25 @@ from pyspark.sql import functions as F
 from gradmart.sources.files import SharedPath
 from gradmart.sources.store import Draft, Edition
 
+# A task writes one bucket of about this many folders, few enough to have all its files open at once.
+FOLDERS_PER_TASK = 6
+
 _REGISTERING = Lock()
 
 
-def put_bucketed(draft: Draft, table: str, rows: DataFrame, folder: str, by: Sequence[str], buckets: int) -> None:
-    """Add a part for each value of the text column `folder`, with one file per bucket."""
+def put_bucketed(
+    draft: Draft, table: str, rows: DataFrame, folder: str, by: Sequence[str], buckets: int, folders: int = 1
+) -> None:
+    """Add a part for each of the about `folders` values of the text column `folder`, with one file per bucket."""
 
     def save(writer: DataFrameWriter, path: str) -> None:
         entry = f"gradmart_writing_{uuid4().hex}"
         writer.bucketBy(buckets, *by).saveAsTable(entry, "parquet", path=SharedPath(draft.spark, path).uri())
         draft.spark.sql(f"DROP TABLE {entry}")
 
-    draft.put_each(table, rows.repartitionById(buckets, _bucket(by, buckets)), folder, save)
+    turns = max(ceil(folders / FOLDERS_PER_TASK), 1)
+    task = F.pmod(F.hash(folder), F.lit(turns)) * buckets + _bucket(by, buckets)
+    draft.put_each(table, rows.repartitionById(turns * buckets, task), folder, save)
 
 
 def read_bucketed(edition: Edition, table: str, folder: str, by: Sequence[str], buckets: int) -> DataFrame:

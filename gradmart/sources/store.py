@@ -12,7 +12,7 @@ A store expects one writer at a time.
 
 import json
 import logging
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from uuid import uuid4
@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from gradmart.operators.rows import union_by_name
 from gradmart.sources.files import SharedPath
+from gradmart.sources.folders import Save, write_folders
 from gradmart.sources.inline import inline_rows
 from gradmart.sources.scratch import scratch_folder
 
@@ -29,9 +30,6 @@ logger = logging.getLogger(__name__)
 
 BULK = "bulk"
 
-# Writes Parquet files to a path.
-Save = Callable[[DataFrameWriter, str], None]
-
 
 class Edition:
     """The tables of a store at one moment, with the `notes` that jobs recorded about them."""
@@ -134,7 +132,7 @@ class Draft(Edition):
     ) -> tuple[str, DataFrame]:
         # Named like a partition, because Spark looks for partition folders only below other partition folders.
         folder = f"{table}/write={uuid4()}"
-        save(rows.write.partitionBy(*partition_by), f"{self.root}/{folder}")
+        write_folders(rows, f"{self.root}/{folder}", partition_by, save)
         return folder, self.spark.read.schema(rows.schema).parquet(f"{self.root}/{folder}")
 
 
