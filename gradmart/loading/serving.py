@@ -31,6 +31,7 @@ from gradmart.operators.sizing import fits_broadcast
 from gradmart.plans.requests import summarize
 from gradmart.plans.snapshots import Calendar
 from gradmart.plans.star import label, with_members
+from gradmart.sources.folders import OPEN_FILES
 from gradmart.sources.store import BULK, Draft, Edition, TableStore
 from gradmart.sources.warehouse import CORRECTIONS, SERVING_EDITION, Source, Warehouse, open_warehouse
 
@@ -123,6 +124,9 @@ def _copy_changed_loads(warehouse: Warehouse, draft: Draft, fact: Table, snapsho
 
     rows = rows_of_loads(warehouse[fact], due, snapshots).select(*fact.columns)
     rows = with_members(warehouse, rows, CARRIED_MEMBERS, probe=rows).select(*fact.columns, *CARRIED_MEMBERS)
+    if len(due) > OPEN_FILES:
+        # A task that met so many loads would have to sort its rows.
+        rows = rows.hint("rebalance", CALENDAR.key)
     draft.declare(fact.name, rows.schema)
     for part in parts.values():
         draft.withdraw(fact.name, part)

@@ -7,24 +7,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradmart.functions.logic import all_set
-from gradmart.operators.sizing import fits_broadcast, hot_values
+from gradmart.operators.sizing import fits_broadcast, fits_hashing, hot_values
 
 logger = logging.getLogger(__name__)
 
 LANES = 1_024
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], probe: DataFrame | None = None) -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], probe: DataFrame | None = None, stored: bool = False
+) -> DataFrame:
     """Add the columns of `table`, which has at most one row per key, to every row. Null matches nothing.
 
     A table that is known to be small is broadcast. Otherwise `probe` is sampled for hot keys. It is anything
     with the same keys that is cheap to read, such as the fact before any join; leave it out for rows that are
     already aggregated. Evenly spread keys get a plain join, which needs no shuffle if both sides are bucketed.
     Hot and null keys are salted. The sample only decides where rows meet, never the result.
+
+    A table that is read as it is `stored` has a known size. If that allows, it is hashed partition by partition, so
+    that no task has to sort the rows.
     """
     keys = list(keys)
     if fits_broadcast(table, to=probe):
         return rows.join(F.broadcast(table), keys, "left")
+    if stored and probe is not None and fits_hashing(table):
+        table = table.hint("shuffle_hash")
 
     fingerprint = F.xxhash64(*(F.col(key).cast(table.schema[key].dataType) for key in keys))
     if probe is None or probe.isStreaming or fits_broadcast(probe.select(*keys)):

@@ -10,6 +10,10 @@ MIN_SIZE_RATIO = 4
 # What a value takes in a broadcast row besides its text.
 BYTES_PER_VALUE = 16
 
+# Of a stored table's files, a task may hash this much. The total is bounded too, as buckets may be fewer than tasks.
+HASHED_BYTES_PER_TASK = 8 << 20
+MAX_HASHED_BYTES = 256 << 20
+
 SAMPLE_FRACTION = 0.01
 # A key that is sampled less often than this may be frequent by chance.
 MIN_SAMPLED_ROWS = 20
@@ -32,6 +36,12 @@ def fits_broadcast(table: DataFrame, to: DataFrame | None = None) -> bool:
     return estimate <= limit and estimate * MIN_SIZE_RATIO <= _estimated_bytes(to) and _measured_bytes(table) <= limit
 
 
+def fits_hashing(table: DataFrame) -> bool:
+    """Whether a task can hold one shuffle partition of a stored table in a hash table, which cannot spill."""
+    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _estimated_bytes(table) <= min(partitions * HASHED_BYTES_PER_TASK, MAX_HASHED_BYTES)
+
+
 def hot_values(rows: DataFrame, value: Column, partitions: int) -> list:
     """The values, null included, that by a sample would each fill one of so many partitions on their own."""
     sampled = rows.select(value.alias("value")).sample(SAMPLE_FRACTION, seed=0)

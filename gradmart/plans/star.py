@@ -87,7 +87,7 @@ def label(
     for dimension in sorted(owners(rows, missing), key=lambda dimension: _join_rank(dimension, tested)):
         owned = dimension.owned(missing)
         labels = dimension_members(warehouse, dimension, owned, versions)
-        rows = _passing(lookup(rows, labels, [dimension.foreign_key], probe=unjoined), where, owned)
+        rows = _passing(lookup(rows, labels, [dimension.foreign_key], probe=unjoined, stored=True), where, owned)
     return rows.select(*members)
 
 
@@ -108,7 +108,7 @@ def with_members(
     missing = _missing(rows, members)
     for dimension in sorted(owners(rows, missing), key=_join_rank):
         labels = dimension_members(warehouse, dimension, dimension.owned(missing), versions)
-        rows = lookup(rows, labels, [dimension.foreign_key], probe)
+        rows = lookup(rows, labels, [dimension.foreign_key], probe, stored=True)
     return rows
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from gradmart import open_warehouse, tables
 from gradmart.loading.bucketed import publish_bucketed_copy
+from gradmart.loading.serving import publish_serving_copy
 from gradmart.sources.folders import OPEN_FILES
-from tests.comparing import assert_same
+from tests.comparing import assert_rows, assert_same
 from tests.test_plans import plan_of
 from tests.warehouses import calendar
 
@@ -48,3 +49,9 @@ def test_a_bucket_is_written_without_sorting_it(spark, long_history, sorts):
     assert sorts == [False] and spark.conf.get(WRITERS) == "0"
     assert len(copy.edition.read(tables.RATINGS.name).inputFiles()) == WEEKS
     assert_same(copy[tables.RATINGS].select(*tables.RATINGS.columns), long_history[tables.RATINGS])
+
+
+def test_the_serving_copy_sorts_no_fact_to_meet_the_graduates_or_to_be_written(spark, long_history, sorts, as_if_large):
+    totals = publish_serving_copy(spark, long_history)
+    assert sorts == [False]
+    assert_rows(totals, [(tables.RATINGS.name, "2024", None, WEEKS)])
