@@ -8,6 +8,7 @@ from uuid import uuid4
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +21,8 @@ from gradmart.sources.store import TableStore
 from gradmart.sources.warehouse import Warehouse
 
 REPLAY_BATCHES = 3
+# A prime, so that keys which rise in regular steps are spread evenly too.
+STATE_BUCKETS = 4_099
 
 # By default Spark passes over a file that is dated a week before the newest, such as one moved in from an archive.
 _ANY_AGE = "36500d"
@@ -92,29 +95,43 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _one_per_nearby_key(stream, keys).dropDuplicates(list(keys))
 
 
-def replacements(stream: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+def replacements(stream: DataFrame, key: str, order: Sequence[str], buckets: int = STATE_BUCKETS) -> DataFrame:
     """What each batch changes in the last row per key: the new row with `sign` 1, and the one it replaces with -1.
 
     `key` and the `order` columns are whole numbers that are never null, and are left out of the result. The last
-    row is kept in the stream's keyed state, so a batch touches only its own keys.
+    rows are kept in the stream's keyed state. Every entry of that costs a call of Python, so the keys share a number
+    of `buckets`, which must stay the same when the stream resumes. A batch touches only the buckets of its own keys.
     """
     values = F.struct(*(column for column in stream.columns if column not in (key, *order)))
     # As text, because pandas would turn whole numbers into floats as soon as one is null.
     packed = stream.select(key, *order, F.to_json(values).alias("row"))
+    last_first = [(column, "descending") for column in (key, *order, "_held", "row")]
 
     def replace(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        *place, row = max(offer[1:] for batch in batches for offer in batch.to_numpy(object).tolist())
-        *held_place, held = state.get if state.exists else [None]
-        if place > held_place:
-            state.update((*place, row))
-            yield pd.DataFrame({"row": [row, held], "sign": [1, -1]})
-
-    latest = _one_per_nearby_key(packed, [key], order).groupBy(key)
-    changed = latest.applyInPandasWithState(
-        replace, "row string, sign int", packed.drop(key).schema, "update", GroupStateTimeout.NoTimeout
+        held = [pa.ipc.open_stream(state.get[0]).read_all()] if state.exists else []
+        offers = (pa.table({name: batch[name].to_numpy() for name in (key, *order, "row")}) for batch in batches)
+        rows = pa.concat_tables([*held, *filter(len, offers)])
+        was_last, is_last = np.arange(len(rows)) < sum(map(len, held)), np.zeros(len(rows), bool)
+        ranked = pc.sort_indices(rows.append_column("_held", [was_last]), last_first).to_numpy()
+        is_last[ranked[np.unique(rows[key].to_numpy()[ranked], return_index=True)[1]]] = True
+        if (changed := is_last != was_last).any():
+            state.update((_serialized(rows.filter(is_last)),))
+            signs = np.where(is_last[changed], 1, -1)
+            yield pd.DataFrame({"row": rows["row"].filter(changed).to_numpy(), "sign": signs})
+
+    latest = _one_per_nearby_key(packed, [key], order).withColumn("_bucket", F.pmod(key, F.lit(buckets)))
+    changed = latest.groupBy("_bucket").applyInPandasWithState(
+        replace, "row string, sign int", "last_rows binary", "update", GroupStateTimeout.NoTimeout
     )
     unpacked = F.from_json("row", stream.select(values).schema[0].dataType).alias("row")
-    return changed.dropna().select(unpacked, "sign").select("row.*", "sign")
+    return changed.select(unpacked, "sign").select("row.*", "sign")
+
+
+def _serialized(rows: pa.Table) -> bytes:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+        writer.write_table(rows.combine_chunks())
+    return sink.getvalue().to_pybytes()
 
 
 def _one_per_nearby_key(stream: DataFrame, keys: Sequence[str], greatest: Sequence[str] = ()) -> DataFrame:

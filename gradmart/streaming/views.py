@@ -25,7 +25,7 @@ from gradmart.operators.rows import union_by_name
 from gradmart.plans.star import label
 from gradmart.sources.store import Draft
 from gradmart.sources.warehouse import Warehouse
-from gradmart.streaming.arrivals import first_arrivals, replacements, replay
+from gradmart.streaming.arrivals import STATE_BUCKETS, first_arrivals, replacements, replay
 from gradmart.streaming.change_feed import SIGN, replay_changes
 from gradmart.streaming.live_table import CATCH_UP, LiveTable, Trigger
 from gradmart.streaming.signed import TAKEN_BACK, SignedMeasures
@@ -206,12 +206,13 @@ class LiveAbsorption(LiveView):
     """Absorption per programme over each graduate's last submission.
 
     The store holds each programme's sums and counts, and the stream's state each graduate's answer. A batch adds
-    its graduates' new answers and subtracts the ones they replace, so no other graduate is read.
+    its graduates' new answers and subtracts the ones they replace, so only their buckets of the state are read.
     """
 
     name = "live_absorption"
     feeds_on = SUBMISSIONS
     keys = ("id_prodi",)
+    layout = (f"{STATE_BUCKETS} buckets",)
 
     def __init__(self, warehouse: Warehouse, folder: str | None = None):
         graduates, absorbed, pay_avg = resolve([count("graduates"), "absorbed", "pay_avg"], warehouse.policy)

@@ -15,7 +15,7 @@ from gradmart.sources.inline import inline_rows
 from gradmart.sources.parquet import table_path
 from gradmart.sql_files import sql_for
 from gradmart.streaming import jobs, views
-from gradmart.streaming.arrivals import UntrackedSourceError, read_arrivals, replay
+from gradmart.streaming.arrivals import STATE_BUCKETS, UntrackedSourceError, read_arrivals, replay
 from gradmart.streaming.live_table import STATE_SETTINGS, LiveTable
 from tests.comparing import assert_rows, assert_same, run_sql
 from tests.warehouses import dirty_rows, submission, write_table
@@ -188,6 +188,20 @@ def test_a_small_batch_touches_only_its_own_graduates_however_old_its_file(dirty
         views.LiveAbsorption(dirty.under(Policy(absorbed=("4",))), target).read()
 
 
+def test_graduates_share_an_entry_of_state_and_are_still_replaced_one_by_one(dirty, inbox, target):
+    view = views.LiveAbsorption(dirty, target)
+    one, two, three, four = (5 + step * STATE_BUCKETS for step in (-1, 0, 1, 2**48))
+    deliver(inbox, tables.SUBMISSIONS, [submission(*ids, id_prodi=1) for ids in enumerate([one, two, three], 11)])
+    catch_up(view, inbox)
+    newer, older, new = (submission(*ids, id_prodi=2, f8={"kode": "1"}) for ids in ((21, one), (1, two), (22, four)))
+    deliver(inbox, tables.SUBMISSIONS, [newer, older, new, submission(13, three, id_prodi=1)])
+    (query,) = view.follow(read_arrivals(dirty.spark, str(inbox), tables.SUBMISSIONS))
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.numRowsUpdated) == (1, 1)
+    assert_rows(view.read(), [(1, 2, 0, 0.0, None), (2, 2, 2, 1.0, None)])
+
+
 def test_compaction_leaves_a_large_part_alone(spark, target):
     table = LiveTable(spark, target, "latest", ["id"], compact_after=2)
     for batch, size in enumerate([50_000, 1, 2, 1]):
