@@ -75,7 +75,8 @@ def export(warehouse: Warehouse, rows: DataFrame, members: Sequence[str], store:
 
     Facts lie in load order, so while every dimension can be broadcast each task writes a week or two and
     nothing is shuffled. A join that has to shuffle scatters the weeks over all tasks. The rows are then
-    rebalanced by week, which gives few, evenly sized files, before the small dimensions add their text.
+    rebalanced by week, which gives few, evenly sized files, before the small dimensions add their text. Either
+    way a task meets few weeks, so the wide rows go straight to their files and are never sorted.
     """
     growing = [dimension for dimension in owners(rows, members) if dimension.table.grows]
     shuffled = [

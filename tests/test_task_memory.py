@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from gradmart import open_warehouse, tables
 from gradmart.loading.bucketed import publish_bucketed_copy
 from gradmart.loading.serving import publish_serving_copy
+from gradmart.reports.exports import export_ratings
 from gradmart.sources.folders import OPEN_FILES
 from tests.comparing import assert_rows, assert_same
 from tests.test_plans import plan_of
-from tests.warehouses import calendar
+from tests.warehouses import AS_IF_LARGE, calendar
 
 WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 WEEKS = OPEN_FILES + 4
@@ -55,3 +56,10 @@ def test_the_serving_copy_sorts_no_fact_to_meet_the_graduates_or_to_be_written(s
     totals = publish_serving_copy(spark, long_history)
     assert sorts == [False]
     assert_rows(totals, [(tables.RATINGS.name, "2024", None, WEEKS)])
+
+
+@pytest.mark.parametrize("planning", [{}, AS_IF_LARGE], ids=["broadcast", "shuffled"])
+def test_an_export_never_sorts_its_wide_rows(spark, dirty, sorts, settings, planning):
+    with settings(planning):
+        exported = export_ratings(spark, dirty)
+    assert sorts == [False] and exported.count() == dirty[tables.RATINGS].count()
