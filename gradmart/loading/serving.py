@@ -32,6 +32,7 @@ from gradmart.plans.requests import summarize
 from gradmart.plans.snapshots import Calendar
 from gradmart.plans.star import label, with_members
 from gradmart.sources.folders import OPEN_FILES
+from gradmart.sources.scratch import materialize
 from gradmart.sources.store import BULK, Draft, Edition, TableStore
 from gradmart.sources.warehouse import CORRECTIONS, SERVING_EDITION, Source, Warehouse, open_warehouse
 
@@ -80,9 +81,9 @@ def refresh_serving_copy(warehouse: Warehouse, target: str) -> DataFrame:
     store = TableStore(warehouse.spark, target)
     before, after = store.latest(), _publish(warehouse, store, may_start_afresh=False)
     copy, by = Warehouse.from_edition(after), ["tanggal_refresh", *CARRIED_MEMBERS]
-    totals = []
+    relabelled, totals = _relabelled(before, after) if GRADUATES.name in before else None, []
     for fact in FACTS:
-        rows = _with_history(copy[fact], fact, before, after)
+        rows = _with_history(copy[fact], fact, before, after, relabelled)
         measures = [measure for measure in _TOTALS if measure.member in (None, *fact.columns)]
         labelled = label(copy, rows, [*by, *members_of(measures)])
         totals.append(aggregate(labelled, by, measures).withColumn("fact_table", F.lit(fact.name)))
@@ -133,22 +134,29 @@ def _copy_changed_loads(warehouse: Warehouse, draft: Draft, fact: Table, snapsho
     return replace_parts(draft, fact, rows, [parts[load] for load in due], due - {STRAYS}) if due else rows
 
 
-def _with_history(rows: DataFrame, fact: Table, before: Edition, after: Edition) -> DataFrame:
+def _with_history(
+    rows: DataFrame, fact: Table, before: Edition, after: Edition, relabelled: DataFrame | None
+) -> DataFrame:
     """Add whether a row of the copy `is_written` anew, `was_published` before, and its graduate `is_relabelled`."""
     earlier, parts, load = before.parts(fact.name), after.parts(fact.name), F.col(CALENDAR.key)
     written = [part for part in parts if parts[part] != earlier.get(part)]
     is_written = F.when(load.isin(snapshots_apart(parts)), load.isin(snapshots_apart(written)))
     found = rows.withColumn("is_written", is_written.otherwise(BULK in written))
-    if GRADUATES.name not in before:
+    if relabelled is None:
         return found.withColumns({"was_published": F.lit(False), "is_relabelled": F.lit(False)})
 
     was_published = ~F.col("is_written")
     if replaced := [part for part in earlier if parts.get(part) != earlier[part]]:
         found = lookup(found, before.read(fact.name, replaced).select(fact.key, F.lit(True).alias("known")), [fact.key])
         was_published |= F.col("known")
+    found = found.withColumn("was_published", was_published)
+    return lookup(found, relabelled, [GRADUATES.key], probe=after.read(fact.name), stored=True)
+
+
+def _relabelled(before: Edition, after: Edition) -> DataFrame:
+    """The graduates whose labels differ between two editions. They are stored, so that joins know how few they are."""
     former = [f"former_{member}" for member in CARRIED_MEMBERS]
     then, now = (edition.read(GRADUATES.name).select(GRADUATES.key, *CARRIED_MEMBERS) for edition in (before, after))
     both = then.toDF(GRADUATES.key, *former).join(now, GRADUATES.key, "full")
     changed = both.where(differs(F.array(*former), F.array(*CARRIED_MEMBERS)))
-    flagged = changed.select(GRADUATES.key, F.lit(True).alias("is_relabelled"))
-    return lookup(found.withColumn("was_published", was_published), flagged, [GRADUATES.key], probe=rows)
+    return materialize(changed.select(GRADUATES.key, F.lit(True).alias("is_relabelled")), "relabelled-graduates")

@@ -151,8 +151,8 @@ def _served(edition: Edition, table: Table) -> DataFrame:
     rows = edition.read(table.name)
     if table not in FACTS or CORRECTIONS not in edition:
         return rows
-    matched, corrected = lookup(rows, edition.read(CORRECTIONS), [GRADUATES.key], probe=rows), F.col("corrected")
-    members = matched.schema["corrected"].dataType.names
+    matched = lookup(rows, edition.read(CORRECTIONS), [GRADUATES.key], probe=rows, stored=True)
+    corrected, members = F.col("corrected"), matched.schema["corrected"].dataType.names
     values = {member: F.when(corrected.isNull(), F.col(member)).otherwise(corrected[member]) for member in members}
     return matched.withColumns(values).select(*rows.columns)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gradmart import open_warehouse, tables
 from gradmart.loading.bucketed import publish_bucketed_copy
-from gradmart.loading.serving import publish_serving_copy
+from gradmart.loading.serving import publish_serving_copy, refresh_serving_copy
 from gradmart.reports.exports import export_ratings
 from gradmart.sources.folders import OPEN_FILES
 from tests.comparing import assert_rows, assert_same
@@ -63,3 +63,14 @@ def test_an_export_never_sorts_its_wide_rows(spark, dirty, sorts, settings, plan
     with settings(planning):
         exported = export_ratings(spark, dirty)
     assert sorts == [False] and exported.count() == dirty[tables.RATINGS].count()
+
+
+@pytest.mark.parametrize("planning", [{}, AS_IF_LARGE], ids=["broadcast", "shuffled"])
+def test_a_refresh_sorts_no_fact_to_count_the_relabelled_rows(spark, folder_of, target, settings, planning):
+    rows = {tables.CALENDAR: calendar("2026-01-26"), tables.RATINGS: [{"id_alumni": 1, "id_waktu": 1}]}
+    with settings(planning):
+        for cohort in ("2024", "2025"):
+            source = open_warehouse(spark, folder_of(rows | {tables.GRADUATES: [{"tahun_lulus": cohort}]}))
+            totals = refresh_serving_copy(source, target)
+        assert "SortMergeJoin" not in plan_of(totals)
+        assert_rows(totals.select("tahun_lulus", "written_rows", "relabelled_rows"), [("2025", 0, 1)])
