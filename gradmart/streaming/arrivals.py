@@ -17,6 +17,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from gradmart.model.tables import Table
 from gradmart.sources.files import SharedPath
+from gradmart.sources.folders import write_folders
 from gradmart.sources.store import TableStore
 from gradmart.sources.warehouse import Warehouse
 
@@ -65,7 +66,7 @@ def deliver(rows: DataFrame, parent: str, slices: int, is_empty: bool) -> str:
     name = uuid4().hex
     dealt = rows.withColumn("slice", F.monotonically_increasing_id() % slices)
     # No rows would make no slice, and a view is started only by a file.
-    dealt.write.partitionBy([] if is_empty else ["slice"]).parquet(f"{parent}/{name}")
+    write_folders(dealt, f"{parent}/{name}", [] if is_empty else ["slice"])
     return name
 
 

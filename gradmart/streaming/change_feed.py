@@ -6,14 +6,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gradmart.functions.digests import row_hash
 from gradmart.loading.load_versions import Load, changed_loads, load_versions, rows_of_loads, with_rows
 from gradmart.model.dimensions import SNAPSHOT
 from gradmart.model.tables import Table
 from gradmart.operators.rows import union_all
+from gradmart.operators.sieve import Sieve
 from gradmart.plans.snapshots import Calendar
 from gradmart.plans.star import label
 from gradmart.rollups.labels import LabelHistory
 from gradmart.rollups.sources import Sources
+from gradmart.sources.scratch import materialize
 from gradmart.sources.store import TableStore
 from gradmart.sources.warehouse import Warehouse
 from gradmart.streaming.arrivals import REPLAY_BATCHES, deliver, read_deliveries
@@ -62,7 +65,7 @@ def replay_changes(
             delivered = reader.parquet(*(f"{draft.root}/{delivery}" for delivery in deliveries))
             undone = narrow(rows_of_loads(delivered, compared, held.keys)).withColumn(SIGN, -F.col(SIGN))
             both = as_added(narrow(rows_of_loads(warehouse[fact], compared, present.keys))).unionByName(undone)
-            return both.groupBy(*columns).agg(F.sum(SIGN).cast("int").alias(SIGN)).where(F.col(SIGN) != 0)
+            return net_changes(both, fact.key)
 
         changes = [added]
         if changed & sent:
@@ -77,6 +80,21 @@ def replay_changes(
     return read_deliveries(spark, added.schema, draft.root, deliveries, batches)
 
 
+def net_changes(signed: DataFrame, key: str) -> DataFrame:
+    """The distinct rows whose signs do not cancel out, each with the sum of its signs.
+
+    Most do cancel, and cross the shuffle only as their `key` and a 64-bit hash. The others are then compared in full.
+    """
+
+    def uncancelled(rows: DataFrame) -> DataFrame:
+        sums = rows.groupBy(*rows.drop(SIGN).columns).agg(F.sum(SIGN).cast("int").alias(SIGN))
+        return sums.where(F.col(SIGN) != 0)
+
+    hashed = signed.select(key, row_hash(*signed.drop(SIGN).columns).alias("_hash"), SIGN)
+    changed = Sieve(materialize(uncancelled(hashed).select(key), "changed-keys"))
+    return uncancelled(changed.candidates(signed))
+
+
 def _redated(held: Sources, present: Sources, members: Sequence[str]) -> set[Load]:
     """The loads that were sent under another week, or other member of the calendar, than they have now."""
     redated = set()

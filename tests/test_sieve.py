@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from gradmart.operators.sieve import Sieve
-from tests.comparing import assert_same
+from gradmart.streaming.change_feed import net_changes
+from tests.comparing import assert_rows, assert_same
+from tests.test_plans import plan_of
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -17,3 +19,11 @@ def test_a_sieve_loses_no_match_however_little_room_it_has(spark, settings, thre
         sieve = Sieve(matching.select("key"))
     assert matching.exceptAll(sieve.candidates(rows)).count() == 0 and sieve.candidates(rows).count() <= most
     assert_same(sieve.candidates(rows).union(sieve.others(rows)), rows)
+
+
+def test_only_rows_whose_hashes_do_not_cancel_are_compared_in_full(spark):
+    sent = spark.range(1_000).selectExpr("id", "'a' AS one", "CAST(NULL AS STRING) AS other", "-1 AS sign")
+    moved = ["id", "IF(id = 7, other, one)", "IF(id = 7, one, other)", "1"]
+    changes = net_changes(sent.union(sent.where("id != 3").selectExpr(*moved)), "id")
+    assert "LeftSemi" in plan_of(changes)
+    assert_rows(changes, [(3, "a", None, -1), (7, "a", None, -1), (7, None, "a", 1)])
