@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradmart.operators.rows import union_by_name
+from gradmart.operators.sieve import Sieve
 from gradmart.operators.sizing import fits_broadcast
 from gradmart.sources.scratch import materialize
 
@@ -13,12 +14,16 @@ from gradmart.sources.scratch import materialize
 def collapse_repeats(rows: DataFrame, suspects: DataFrame, collapse: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows after `collapse` has merged their repeats, all of which match a row of `suspects` on its columns.
 
-    While the suspects are few enough to broadcast, only their rows are shuffled. The rest pass straight through,
-    with nulls in any column that `collapse` adds. Beyond that, all rows go through `collapse`.
+    Only the suspects' rows are shuffled, and a few more once the suspects are too many to broadcast. The rest pass
+    straight through, with nulls in any column that `collapse` adds. With broadcasts off, all go through `collapse`.
     """
     suspects = materialize(suspects, "repeats")
-    if not fits_broadcast(suspects, to=rows):
+    if fits_broadcast(suspects, to=rows):
+        listed = F.broadcast(suspects)
+        doubtful, sound = (rows.join(listed, suspects.columns, how) for how in ("left_semi", "left_anti"))
+    elif (sieve := Sieve(suspects)).is_open:
         return collapse(rows)
-    doubtful, sound = (rows.join(F.broadcast(suspects), suspects.columns, how) for how in ("left_semi", "left_anti"))
+    else:
+        doubtful, sound = sieve.candidates(rows), sieve.others(rows)
     collapsed = collapse(doubtful)
     return union_by_name([collapsed, sound]).select(*collapsed.columns)

@@ -1,17 +1,19 @@
 """Do two warehouses hold the same facts, whatever their surrogate keys? Ask before switching to a rebuilt one."""
 
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradmart.functions.digests import content_id, row_hash
 from gradmart.functions.logic import differs, some
-from gradmart.model.dimensions import GRADUATE, SNAPSHOT, reachable
-from gradmart.model.tables import FACTS, GRADUATES, Table
+from gradmart.model.dimensions import GRADUATE, reachable
+from gradmart.model.tables import CALENDAR, FACTS, GRADUATES, Table
 from gradmart.operators.joins import lookup, lookup_group
 from gradmart.operators.parallel import run_together
 from gradmart.operators.rows import fan_out, union_all
+from gradmart.operators.sieve import Sieve
 from gradmart.sources.scratch import materialize
 from gradmart.sources.warehouse import Warehouse
 
@@ -30,21 +32,32 @@ def compare_warehouses(stored: Warehouse, rebuilt: Warehouse) -> DataFrame:
     differ between the sides; it is empty if, say, one side merely has a row twice.
 
     Each graduate's rows of one date are first weighed against each other by the sum of their 64-bit hashes, which
-    crosses the shuffle as one row. Only those that do not balance are compared row by row.
+    crosses the shuffle as one row. Only those that do not balance are picked from the facts again, before any join
+    can shuffle them, and compared row by row.
     """
     return union_all(run_together(stored.spark, [partial(_compare_fact, stored, rebuilt, fact) for fact in FACTS]))
 
 
 def _compare_fact(stored: Warehouse, rebuilt: Warehouse, fact: Table) -> DataFrame:
     columns, side = fact.columns[1:], F.col("side")
-    both = union_all([_contents(stored, fact, STORED), _contents(rebuilt, fact, REBUILT)])
-    hashed = row_hash(*columns)
+
+    def both_sides(digest: Callable[..., Column], pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return union_all(
+            _contents(warehouse, pick(_dated(warehouse, fact)), digest).withColumn("side", F.lit(sign))
+            for warehouse, sign in ((stored, STORED), (rebuilt, REBUILT))
+        )
+
+    both, hashed = both_sides(_content_hash, lambda rows: rows), row_hash(*columns)
     weights = {"rows": F.lit(1), "high": F.shiftright(hashed, 32), "low": hashed.bitwiseAND((1 << 32) - 1)}
     balances = both.groupBy(*SHEET).agg(*(F.try_sum(side * weight).alias(name) for name, weight in weights.items()))
     unbalanced = balances.where(some(differs(F.col(name), F.lit(0)) for name in weights))
     suspects = materialize(unbalanced.select(*SHEET, F.lit(True).alias("suspect")), "unbalanced-sheets")
 
-    rows = lookup_group(both, suspects, SHEET, probe=both).where("suspect")
+    # A sheet that balances may pass the sieve too. It passes whole, and so pairs off below.
+    sieve = Sieve(suspects.select(*SHEET))
+    rows = both_sides(content_id, sieve.candidates)
+    if sieve.is_open:
+        rows = lookup_group(rows, suspects, SHEET, probe=rows).where("suspect")
     copies = rows.groupBy(LOADED_ON, *columns).agg(
         F.count_if(side == STORED).alias("stored"), F.count_if(side == REBUILT).alias("rebuilt")
     )
@@ -67,13 +80,23 @@ def _compare_fact(stored: Warehouse, rebuilt: Warehouse, fact: Table) -> DataFra
     )
 
 
-def _contents(warehouse: Warehouse, fact: Table, side: int) -> DataFrame:
-    """The fact's rows with their load date, and in each foreign key a hash of what it points to."""
-    rows = unjoined = warehouse[fact].select(*fact.columns[1:])
-    for dimension in reachable(fact.columns):
+def _dated(warehouse: Warehouse, fact: Table) -> DataFrame:
+    rows = warehouse[fact].select(*fact.columns[1:])
+    return lookup(rows, warehouse[CALENDAR].select(CALENDAR.key, LOADED_ON), [CALENDAR.key], probe=rows)
+
+
+def _contents(warehouse: Warehouse, facts: DataFrame, digest: Callable[..., Column]) -> DataFrame:
+    """The rows with, in each foreign key, a `digest` of what it points to."""
+    rows = facts
+    for dimension in reachable(facts.columns):
         if dimension is not GRADUATE:
             table, key = dimension.table, dimension.foreign_key
-            pointed_to = [F.col(table.key).alias(key), content_id(*table.columns[1:]).alias("content")]
-            contents = warehouse[table].select(*pointed_to, *([LOADED_ON] if dimension is SNAPSHOT else []))
-            rows = lookup(rows, contents, [key], probe=unjoined).withColumn(key, F.col("content")).drop("content")
-    return rows.select(LOADED_ON, *fact.columns[1:], F.lit(side).alias("side"))
+            contents = warehouse[table].select(F.col(table.key).alias(key), digest(*table.columns[1:]).alias("content"))
+            rows = lookup(rows, contents, [key], probe=facts, stored=True)
+            rows = rows.withColumn(key, F.col("content")).drop("content")
+    return rows.select(*facts.columns)
+
+
+def _content_hash(*columns: str) -> Column:
+    """Like `content_id`, in the 64 bits that are enough for weighing."""
+    return F.when(some(map(F.isnotnull, columns)), row_hash(*columns))

@@ -3,7 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from gradmart import tables
 from gradmart.operators.sieve import Sieve
+from gradmart.quality.comparison import compare_warehouses
+from gradmart.quality.grain import at_grain
 from gradmart.streaming.change_feed import net_changes
 from tests.comparing import assert_rows, assert_same
 from tests.test_plans import plan_of
@@ -27,3 +30,20 @@ def test_only_rows_whose_hashes_do_not_cancel_are_compared_in_full(spark):
     changes = net_changes(sent.union(sent.where("id != 3").selectExpr(*moved)), "id")
     assert "LeftSemi" in plan_of(changes)
     assert_rows(changes, [(3, "a", None, -1), (7, "a", None, -1), (7, None, "a", 1)])
+
+
+def test_repeats_that_are_too_many_to_broadcast_leave_the_other_rows_unshuffled(dirty, settings):
+    few = at_grain(dirty[tables.RATINGS], tables.RATINGS)
+    with settings({THRESHOLD: "32"}):
+        many = at_grain(dirty[tables.RATINGS], tables.RATINGS)
+        assert "LeftAnti" in plan_of(many)
+        assert_same(many, few)
+
+
+def test_sheets_that_balance_are_not_joined_to_those_that_do_not(dirty):
+    ratings = dirty[tables.RATINGS]
+    (first,) = ratings.agg(F.min(tables.RATINGS.key)).first()
+    rebuilt = dirty.with_tables({tables.RATINGS: ratings.where(F.col(tables.RATINGS.key) != first)})
+    found = compare_warehouses(dirty, rebuilt)
+    assert not any("unbalanced-sheets" in file for file in found.inputFiles())
+    assert_rows(found.select("fact_table", "only_stored", "only_rebuilt"), [(tables.RATINGS.name, 1, 0)])
