@@ -16,6 +16,7 @@ from gradmart.llm.jaccard import near_duplicate_groups
 from gradmart.llm.jobs import judge_quality, read_table, training_sequences
 from gradmart.llm.staging import keep, workspace
 from gradmart.llm.substrings import remove_repeated_passages
+from gradmart.operators.sieve import Sieve, without_keys
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,11 +51,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """
     texts, benchmark = identified_texts(docs), read_table(spark, sf_dir, "benchmark")
     with workspace(spark, "uncut") as stage:
-        sizes = stage(texts.select(F.col("doc_id").alias("kept_id"), F.octet_length("text").alias("kept_bytes")))
-        was_cut = (F.col("doc_id") == F.col("kept_id")) & (F.octet_length("text") > F.col("kept_bytes"))
-        uncut = identified_texts(read_table(spark, sf_dir, "documents")).join(sizes, was_cut, "left_semi")
+        given = identified_texts(read_table(spark, sf_dir, "documents")).withColumn("bytes", F.octet_length("text"))
+        sizes = texts.select(F.col("doc_id").alias("kept_id"), F.octet_length("text").alias("kept_bytes"))
+        was_cut = (F.col("doc_id") == F.col("kept_id")) & (F.col("bytes") > F.col("kept_bytes"))
+        cut = stage(given.drop("text").join(sizes, was_cut, "left_semi"))
+        uncut = Sieve(cut).candidates(given).join(cut, cut.columns, "left_semi").drop("bytes")
         found = find_benchmark_passages(texts.union(stage(uncut)), benchmark)
-    return _without(docs, keep(find_remnants(texts, benchmark, found), "contaminated"))
+    return _without(docs, find_remnants(texts, benchmark, found))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -88,4 +91,5 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*map(quoted, docs.columns))
+    ids = keep(dropped.select("doc_id"), "dropped")
+    return without_keys(docs, ids).select(*map(quoted, docs.columns))

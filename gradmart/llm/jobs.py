@@ -149,7 +149,8 @@ def judge_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 def training_sequences(documents: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """The sequences that `packed_sequences` lays out, with their token ids, for any documents."""
-    return assemble_sequences(pack_pieces(_pieces(documents, tokenizers), SEQUENCE_TOKENS))
+    packed = pack_pieces(_pieces(documents, tokenizers), SEQUENCE_TOKENS, group_as="group")
+    return assemble_sequences(packed, within=["group"])
 
 
 def _pieces(documents: DataFrame, tokenizers: str | None) -> DataFrame:

@@ -4,12 +4,12 @@ The rule keeps the number of open sequences with each amount of room as even as
 find a gap that they fill exactly. Only documents longer than a sequence are cut.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradmart.llm.arrays import owners, ranges, to_binary
@@ -51,12 +51,17 @@ def cut_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: int)
     return decodable(texts_of(documents)).mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIECES) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIECES, group_as: str | None = None
+) -> DataFrame:
     """Add to each piece the `sequence_id` that takes it and its `offset` there, replacing columns of those names.
 
     Only `length` is read, which must be from 1 to `capacity`; the other columns never reach the packer. Equal
     pieces are all placed, and no pieces give no rows. The pieces are stored first, so that a task that is run again
     packs the same ones in the same way.
+
+    The result lies in one partition per group, and no sequence spans two. `group_as` names a further column for the
+    group, `within` which `assemble_sequences` needs no shuffle.
     """
     ship_library(pieces.sparkSession)
     kept = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
@@ -73,21 +78,29 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIEC
         bins, offsets = sum_of_squares(group["length"].to_numpy(), capacity)
         return pa.table({"number": group["number"], "sequence_id": bins * groups + key[0].as_py(), "offset": offsets})
 
-    dealt = numbered.select("number", "length", F.pmod(F.xxhash64("number"), F.lit(groups)).cast("int").alias("group"))
-    places = dealt.repartitionById(groups, "group").groupBy("group")
+    def dealt(rows: DataFrame) -> DataFrame:
+        group = F.pmod(F.xxhash64("number"), F.lit(groups)).cast("int")
+        return rows.withColumn("group", group).repartitionById(groups, "group")
+
+    places = dealt(numbered.select("number", "length")).groupBy("group")
     places = places.applyInArrow(pack, "number long, sequence_id long, offset long")
-    return numbered.join(places, "number").select("row.*", "sequence_id", "offset")
+    # A join would deal the pieces by their number. This way they meet their places in their groups.
+    both = dealt(numbered.unionByName(places, allowMissingColumns=True))
+    place = {name: F.max(name).over(Window.partitionBy("group", "number")) for name in ("sequence_id", "offset")}
+    placed = both.withColumns(place).where(F.col("length").isNotNull())
+    return placed.select("row.*", *place, *([F.col("group").alias(group_as)] if group_as else []))
 
 
-def assemble_sequences(packed: DataFrame) -> DataFrame:
+def assemble_sequences(packed: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per `sequence_id` with its `ids`, and the `doc_ids` and `offsets` of its pieces for attention masks.
 
     A null `doc_id` stays in its place in the list, equal pieces all count, other columns are ignored, and no pieces
-    give no rows. A group is one sequence, so it never holds more than the capacity.
+    give no rows. A group is one sequence, so it never holds more than the capacity. Pieces that are partitioned by
+    the columns `within`, in which those of a sequence agree, are not shuffled again.
     """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     return (
-        packed.groupBy("sequence_id")
+        packed.groupBy(*within, "sequence_id")
         .agg(pieces)
         .select(
             "sequence_id",

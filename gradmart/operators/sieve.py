@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradmart.functions.idsets import BLOCK_BITS, id_bit
-from gradmart.operators.sizing import BYTES_PER_VALUE, broadcast_allowance
+from gradmart.operators.sizing import BYTES_PER_VALUE, broadcast_allowance, fits_broadcast
 from gradmart.sources.scratch import materialize
 
 # While the filter has room, about one in 200 of the rows without a match gets through.
@@ -22,15 +22,15 @@ BITS_PER_KEY = 4
 class Sieve:
     """Parts rows, without a shuffle, by whether they may equal a row of `keys` in its columns. Null may equal null.
 
-    `keys` is read twice, so it should be stored, and its columns must have the same types as those of the rows.
-    Where broadcasts are off, the sieve `is_open` and all rows are candidates.
+    `keys` is read twice, so it should be stored. Rows are compared in its types. Where broadcasts are off, the
+    sieve `is_open` and all rows are candidates.
     """
 
     def __init__(self, keys: DataFrame):
         room = broadcast_allowance(keys.sparkSession) // (2 * BYTES_PER_VALUE)
         self.is_open = not room
         if room:
-            hashed = F.xxhash64(*keys.columns)
+            hashed = F.xxhash64(*(F.col(field.name).try_cast(field.dataType) for field in keys.schema))
             words = min(ceil(keys.count() / KEYS_PER_WORD) or 1, room)
             word = F.pmod(F.shiftright(hashed, BITS_PER_KEY * BLOCK_BITS), F.lit(words))
             places = (F.shiftright(hashed, bit * BLOCK_BITS) for bit in range(BITS_PER_KEY))
@@ -45,3 +45,11 @@ class Sieve:
     def others(self, rows: DataFrame) -> DataFrame:
         """The rows that are not `candidates`."""
         return rows.limit(0) if self.is_open else rows.join(F.broadcast(self._words), self._passes, "left_anti")
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """An anti-join with the stored `keys` on their columns, which shuffles little more than the rows that it drops."""
+    if fits_broadcast(keys, to=rows):
+        return rows.join(F.broadcast(keys), keys.columns, "left_anti")
+    sieve = Sieve(keys)
+    return sieve.candidates(rows).join(keys, keys.columns, "left_anti").unionByName(sieve.others(rows))

@@ -1,5 +1,6 @@
 """Packing follows the sum-of-squares rule, wastes next to nothing, and loses no token."""
 
+import re
 from collections import Counter
 from math import ceil
 from random import Random
@@ -14,8 +15,9 @@ from tokenizers import Tokenizer
 from gradmart.llm.jobs import TOKENIZER
 from gradmart.llm.packing import assemble_sequences, cut_pieces, pack_pieces, sum_of_squares
 from gradmart.llm.tokenizing import tokenizer_file
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, assert_same
 from tests.llm.corpora import frame, odd_rows, prose
+from tests.test_plans import plan_of
 
 
 def squares(gaps: list[int]) -> int:
@@ -77,3 +79,12 @@ def test_sequences_hold_every_token_of_odd_documents(spark):
 def test_no_documents_give_no_sequences(spark):
     pieces = cut_pieces(frame(spark, []), tokenizer_file(TOKENIZER), end_id=1, capacity=8)
     assert assemble_sequences(pack_pieces(pieces, 8)).isEmpty()
+
+
+def test_token_ids_cross_one_shuffle_on_their_way_into_sequences(spark):
+    pieces = spark.range(300).selectExpr("id AS doc_id", "id % 7 + 1 AS length", "binary(string(id)) AS ids")
+    packed = pack_pieces(pieces, 10, group_pieces=100, group_as="group")
+    sequences = assemble_sequences(packed, within=["group"])
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(sequences))
+    assert sum(bool(re.search(r"\b(row|ids|buf|_extract_ids)#", columns)) for columns in shuffled) == 1
+    assert_same(sequences, assemble_sequences(packed.drop("group")))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gradmart import tables
-from gradmart.operators.sieve import Sieve
+from gradmart.operators.sieve import Sieve, without_keys
 from gradmart.quality.comparison import compare_warehouses
 from gradmart.quality.grain import at_grain
 from gradmart.streaming.change_feed import net_changes
@@ -47,3 +47,12 @@ def test_sheets_that_balance_are_not_joined_to_those_that_do_not(dirty):
     found = compare_warehouses(dirty, rebuilt)
     assert not any("unbalanced-sheets" in file for file in found.inputFiles())
     assert_rows(found.select("fact_table", "only_stored", "only_rebuilt"), [(tables.RATINGS.name, 1, 0)])
+
+
+def test_rows_are_dropped_exactly_by_keys_that_are_too_many_to_broadcast(spark, settings):
+    rows = spark.range(4_000).selectExpr("CAST(nullif(id div 2, 0) AS INT) AS key", "id AS `a.b`")
+    keys = spark.range(0, 3_000, 9).toDF("key")
+    with settings({THRESHOLD: "100"}):
+        kept = without_keys(rows, keys)
+        assert "BroadcastHashJoin LeftAnti" in plan_of(kept)
+        assert_same(kept, rows.join(keys, "key", "left_anti"))
